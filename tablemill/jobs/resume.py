@@ -1,0 +1,95 @@
+"""A training run that can be stopped at any moment and picked up from its saved files."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablemill.execution import union_all
+from tablemill.jobs.features import PREPARATION, PREPARED, feature_job
+from tablemill.jobs.workspace import Run
+from tablemill.models.baselines import ConstantModel
+from tablemill.operators.metrics import score
+from tablemill.operators.splitting import SPLITS, TEST, TRAIN, in_split
+from tablemill.plans.model_plan import ModelPlan
+from tablemill.sources.artifacts import load_state, save_state
+from tablemill.sources.storage import Snapshots
+
+STAGES = ("prepare", "train", "predict", "evaluate")
+
+
+class ResumableRun:
+    """The stages prepare, train, predict and evaluate, each reading only what the ones before it saved.
+
+    A stage is finished once its log entry is complete, and that is written after its output. Output becomes
+    visible only when whole, so half-written files are never used or counted. Prediction, the longest stage,
+    saves each split by itself, and a new attempt redoes only the splits that are missing.
+    """
+
+    def __init__(self, rows: DataFrame, plan: ModelPlan, run: Run):
+        self.rows, self.plan, self.run = rows, plan, run
+
+    def attempt(self, stop_after: str | None = None) -> None:
+        """Do what is still to do. ``stop_after`` names a stage, or ``predict/<split>``, at which to pause."""
+        for done in self._work():
+            if done == stop_after:
+                return
+
+    def log(self) -> DataFrame:
+        """Per finished stage: ``stage``, the ``attempt`` that finished it, ``n_rows`` and its ``result``."""
+        return union_all(self._entry(stage).read() for stage in STAGES if self._entry(stage).exists())
+
+    def predictions(self) -> DataFrame:
+        """All predictions; an error while any split is missing."""
+        return union_all(self._predicted(split).read() for split in SPLITS)
+
+    def _entry(self, stage: str) -> Snapshots:
+        return Snapshots(self.run.location / "stages" / stage)
+
+    def _predicted(self, split: str) -> Snapshots:
+        return Snapshots(self.run.location / "predictions" / split)
+
+    def _work(self) -> Iterator[str]:
+        attempt = self.run.table("attempts").publish(lambda _: {}).number
+        finish = {"prepare": self._prepare, "train": self._train, "evaluate": self._evaluate}
+        for stage in STAGES:
+            if self._entry(stage).exists():
+                continue
+            if stage == "predict":
+                yield from self._predict_missing_splits()
+                outcome = _counted(self.predictions())
+            else:
+                outcome = finish[stage]()
+            entry = outcome.select(F.lit(stage).alias("stage"), F.lit(attempt).alias("attempt"), "*")
+            self._entry(stage).write(entry)
+            yield stage
+
+    def _prepare(self) -> DataFrame:
+        return _counted(feature_job(self.rows, self.plan.preparation, self.run).rows)
+
+    def _train(self) -> DataFrame:
+        """The stage's result is the model's prediction, where that is a single number."""
+        train = self.run.table(PREPARED).read().where(in_split(TRAIN))
+        model = self.plan.learner.fit(train, self.plan.roles)
+        save_state(self.plan.trained(load_state(self.run.table(PREPARATION)), model), self.run.table("model"))
+        return _counted(self.plan.roles.usable(train), model.value if isinstance(model, ConstantModel) else None)
+
+    def _predict_missing_splits(self) -> Iterator[str]:
+        prepared, trained = self.run.table(PREPARED).read(), load_state(self.run.table("model"))
+        for split in SPLITS:
+            if not self._predicted(split).exists():
+                predicted = trained.model.predict(prepared.where(in_split(split)))
+                self._predicted(split).write(predicted.drop(*trained.roles.features))
+                yield f"predict/{split}"
+
+    def _evaluate(self) -> DataFrame:
+        """The stage's result is the plan's first metric on the test split."""
+        scores = score(self._predicted(TEST).read(), self.plan.roles.label, self.plan.metrics)
+        first = self.run.table("metrics").write(scores).where(F.col("metric") == next(iter(self.plan.metrics)))
+        return first.select(F.col("n_pairs").alias("n_rows"), F.col("metric_value").alias("result"))
+
+
+def _counted(rows: DataFrame, result: object = None) -> DataFrame:
+    return rows.agg(F.count("*").alias("n_rows"), F.lit(result).try_cast("double").alias("result"))
