@@ -66,39 +66,35 @@ class Materialized:
         return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
 
 
-def materialize(rows: DataFrame) -> Materialized:
-    """Checkpoint rows to the shared folder and measure them in the same pass.
-
-    The lineage ends here, so a lost executor never causes the rows to be computed again.
-    """
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Save rows in the shared folder. The lineage ends there, so losing an executor recomputes nothing."""
     shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> Materialized:
+    """:func:`checkpoint` rows and measure them in the same pass."""
     measures = Observation()
-    row_bytes = _struct_bytes(rows, rows.schema)
-    saved = rows.observe(measures, F.count("*").alias("count"), F.sum(row_bytes).alias("size")).checkpoint()
+    size = F.sum(F.lit(_content_bytes(rows, rows.schema)))
+    saved = checkpoint(rows.observe(measures, F.count("*").alias("count"), size.alias("size")))
     measured = measures.get
     return Materialized(saved, measured["count"], measured["size"] or 0)
 
 
-def _struct_bytes(parent: DataFrame | Column, schema: T.StructType) -> Column:
-    """Eight bytes per field, plus the contents of the fields whose length varies."""
-    contents = (_content_bytes(parent[f.name], f.dataType) for f in schema if _varies(f.dataType))
-    return sum(contents, F.lit(8 * len(schema)))
-
-
-def _varies(data_type: T.DataType) -> bool:
-    return isinstance(data_type, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType))
-
-
-def _content_bytes(value: Column, data_type: T.DataType) -> Column:
+def _content_bytes(value: DataFrame | Column, data_type: T.DataType) -> Column | int:
+    """The bytes of a value beyond its own eight-byte slot; a plain number where all values are alike."""
     if isinstance(data_type, T.StructType):
-        return _struct_bytes(value, data_type)
+        return sum(8 + _content_bytes(value[field.name], field.dataType) for field in data_type)
     if isinstance(data_type, T.ArrayType):
-        size, element = F.array_size(value) * 8, data_type.elementType
-        if _varies(element):
-            size = F.aggregate(value, size, lambda total, item: total + _content_bytes(item, element))
-    else:
-        size = F.octet_length(value.cast("string"))
-    return F.coalesce(size, F.lit(0))
+        element = data_type.elementType
+        if isinstance(each := _content_bytes(value[0], element), int):
+            size = F.array_size(value) * (8 + each)
+        else:
+            size = F.aggregate(value, F.lit(0), lambda total, item: total + 8 + _content_bytes(item, element))
+        return F.coalesce(size, F.lit(0))
+    if isinstance(data_type, (T.StringType, T.BinaryType, T.MapType)):
+        return F.coalesce(F.octet_length(value.cast("string")), F.lit(0))
+    return 0
 
 
 @contextmanager
@@ -149,3 +145,9 @@ def side_by_side(spark: SparkSession, *tasks: Callable[[], Result]) -> list[Resu
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give costly work per row to all task slots, even if the rows come from only a few files."""
+    slots = task_slots(rows.sparkSession)
+    return rows.repartition(slots) if len(rows.inputFiles()) < slots else rows

@@ -1,4 +1,8 @@
-"""Arithmetic that is safe on dirty numbers: nothing here raises, and null gives null."""
+"""Arithmetic that is safe on dirty numbers: nothing here raises, and null gives null.
+
+The expressions that stages chain name their input only once. Catalyst copies a whole chain into any filter on
+its result, so naming the input three times in each of four stages would evaluate the first one 81 times.
+"""
 
 from __future__ import annotations
 
@@ -18,24 +22,26 @@ def is_finite(value: Column) -> Column:
 
 
 def _is_finite_text(name: str) -> str:
-    return f"{identifier(name)} > {number(-math.inf)} AND {identifier(name)} < {number(math.inf)}"
+    return f"abs(double({identifier(name)})) < {number(math.inf)}"
 
 
 def all_finite(columns: Sequence[str]) -> Column:
-    """True if every column holds a finite number. As a filter it reaches the Parquet scan."""
+    """True if every column holds a finite number."""
     return F.expr(" AND ".join(map(_is_finite_text, columns)) or "true")
 
 
 def finite(column: str) -> Column:
-    """The column as a double, with NaN and infinities turned to null."""
-    return F.expr(f"IF({_is_finite_text(column)}, double({identifier(column)}), NULL)")
+    """The column as a double, with NaN and infinities turned to null.
+
+    The remainder by infinity leaves a finite number as it is and turns an infinite one to NaN.
+    """
+    return F.expr(f"nanvl({identifier(column)} % {number(math.inf)}, NULL)")
 
 
 def present(rows: DataFrame, column: str) -> Column:
     """A column of any type, keeping its type, with NaN and infinities turned to null."""
-    if isinstance(rows.schema[column].dataType, (T.FloatType, T.DoubleType)):
-        return F.when(all_finite([column]), F.col(column))
-    return F.col(column)
+    data_type = rows.schema[column].dataType
+    return finite(column).cast(data_type) if isinstance(data_type, (T.FloatType, T.DoubleType)) else F.col(column)
 
 
 def count_true(conditions: Sequence[Column]) -> Column:
@@ -55,14 +61,23 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
 
 
 def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range. Unlike ``least`` and ``greatest`` it leaves a null alone."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    """Limit a double to a range. ``greatest`` would fill a null, so it passes through as NaN, which wins."""
+    raised = F.greatest(F.coalesce(value, F.lit(math.nan)), F.lit(low))
+    return F.nanvl(-F.greatest(-raised, F.lit(-high)), F.lit(None))
 
 
 def bin_of(column: str, edges: Sequence[float]) -> Column:
     """The number of edges strictly below the value, so bins count from 0 and are closed on the right."""
-    below = " + ".join(f"int({identifier(column)} > {number(edge)})" for edge in edges) or "0"
-    return F.expr(f"IF({_is_finite_text(column)}, {below}, NULL)")
+    rising = sorted(edges)
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        is_above = f"{identifier(column)} > {number(rising[middle])}"
+        return f"IF({is_above}, {search(middle + 1, last)}, {search(first, middle)})"
+
+    return F.expr(f"IF({_is_finite_text(column)}, {search(0, len(rising))}, NULL)")
 
 
 def weighted_sum(

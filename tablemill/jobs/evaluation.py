@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import materialize, side_by_side, union_all
+from tablemill.execution import checkpoint, materialize, side_by_side, union_all
 from tablemill.functions.numeric import all_finite
 from tablemill.jobs.dashboard import compare_models, export_reports, read_report
 from tablemill.operators.metrics import PREDICTION, metric_columns, named_metrics, score
@@ -122,7 +122,8 @@ class PredictionLog:
         The baseline is the error of predicting the mean label of the run's own pairs.
         """
         usable = self.pairs(dataset).where(all_finite([LABEL, PREDICTION]))
-        per_run = usable.groupBy(RUN_ID).agg(*metric_columns(named_metrics("mse"), LABEL), F.var_pop(LABEL).alias("var"))
+        errors = *metric_columns(named_metrics("mse"), LABEL), F.var_pop(LABEL).alias("var")
+        per_run = usable.groupBy(RUN_ID).agg(*errors)
         both = F.expr("stack(2, 'mse', mse, var, 'rmse', sqrt(mse), sqrt(var)) AS (metric, metric_value, baseline)")
         return self.runs.select(RUN_ID, "model_name").join(per_run.select(RUN_ID, both), RUN_ID)
 
@@ -141,7 +142,7 @@ def evaluation_job(log: PredictionLog, location: Location) -> DataFrame:
 
 def dashboard_job(log: PredictionLog, dataset: str, location: Location) -> DataFrame:
     """Export the accuracy of each run on a dataset, and the comparison of the models behind them."""
-    per_run = materialize(log.accuracy_against_baseline(dataset)).rows
+    per_run = checkpoint(log.accuracy_against_baseline(dataset))
     results = per_run.withColumns({"metric": F.lit("accuracy"), "metric_value": F.col("accuracy")})
     names = {statistic: f"{statistic}_accuracy" for statistic in ("mean", "sd", "min", "max")}
     comparison = compare_models(results).drop("metric").withColumnsRenamed(names)
@@ -169,7 +170,8 @@ class ResultArchive:
         marked = entries.withColumn("export_no", F.lit(export_no))
         # Rebalancing gathers small runs into whole files and cuts a large run into many.
         self.predictions.replace_partitions(marked.hint("rebalance", RUN_ID))
-        saved = self.predictions.read().where(F.col("export_no") == export_no)
+        exported = materialize(entries.select(RUN_ID).distinct())
+        saved = self.predictions.read().join(exported.for_join(), RUN_ID, "left_semi")
         is_empty = F.col("predicted_class").isNull() & F.col("predicted_value").isNull()
         self.summary.replace_partitions(
             saved.groupBy(RUN_ID, "export_no").agg(

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import cached, in_parallel, side_by_side, union_all
+from tablemill.execution import cached, in_parallel, side_by_side, spread, union_all
 from tablemill.functions.numeric import count_missing
 from tablemill.sources import delimited, grids
 from tablemill.sources.catalog import Catalog
@@ -94,7 +94,7 @@ class LineStore:
 
 def ingest_grids(files: DataFrame, location: Location) -> DataFrame:
     """Save the ``cells`` of valid grid files, a ``quarantine`` of the others and a ``report`` of all."""
-    with cached(grids.check_grids(files)) as checked:
+    with cached(grids.check_grids(spread(files))) as checked:
         ok = F.col("status") == grids.OK
         report = Snapshots(location / "report").write(grids.grid_summary(checked))
         rejected = checked.where(~ok).select("file_name", "file_text", "status")

@@ -1,24 +1,21 @@
-"""Linear models: least squares, logistic regression and discriminant analysis.
+"""Least squares and discriminant analysis, each solved from sums that one scan collects.
 
-Their predictions are plain column expressions, so scoring needs neither Python nor MLlib.
+Their predictions are plain column expressions, so scoring stays inside the JVM.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.errors import FitError
 from tablemill.functions.numeric import all_finite, weighted_sum
 from tablemill.models.base import Classes, Learner, Model, Roles
-from tablemill.models.mllib import as_examples
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.preparation import state_table
 from tablemill.primitives.moments import scatter, scatter_by
@@ -27,8 +24,6 @@ INTERCEPT = "intercept"
 # Directions with less than this share of the largest variance are rounding noise, not information.
 _SINGULAR = 1e-13
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class LinearModel(Model):
@@ -56,6 +51,12 @@ def _unit_scale(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(np.where(diagonal > 0, diagonal, 1.0))
 
 
+def solve_scaled(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Solve a symmetric system that may be singular, taking the smallest solution on a unit scale."""
+    scale = _unit_scale(matrix)
+    return np.linalg.lstsq(matrix / np.outer(scale, scale), target / scale, _SINGULAR)[0] / scale
+
+
 @dataclass(frozen=True)
 class LeastSquares(Learner):
     """Unpenalised least squares with an intercept, from one scan.
@@ -68,65 +69,11 @@ class LeastSquares(Learner):
         spread = scatter(train, [*roles.features, roles.label])
         if spread is None:
             raise FitError("there are no usable training rows")
-        products, with_label = spread.matrix[:-1, :-1], spread.matrix[:-1, -1]
-        scale = _unit_scale(products)
-        weights = np.linalg.lstsq(products / np.outer(scale, scale), with_label / scale, _SINGULAR)[0] / scale
+        weights = solve_scaled(spread.matrix[:-1, :-1], spread.matrix[:-1, -1])
         intercept = spread.mean[-1] - weights @ spread.mean[:-1]
         return LinearModel(roles.features, weights.tolist(), float(intercept), spread.count)
 
 
-@dataclass(frozen=True)
-class LogisticModel(Model):
-    """Adds the ``probability`` of the second class, which is predicted where that is above one half."""
-
-    log_odds: LinearModel
-    classes: Classes
-    iterations: int
-    converged: bool
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("probability", 1 / (1 + F.exp(-self.log_odds.score())))
-        return scored.withColumn(PREDICTION, self.classes.at((F.col("probability") > 0.5).cast("int")))
-
-    def describe(self, spark: SparkSession) -> DataFrame:
-        progress = [("fit", "iterations", self.iterations), ("fit", "converged", self.converged)]
-        return self.log_odds.describe(spark).union(state_table(spark, progress))
-
-
-@dataclass(frozen=True)
-class LogisticClassifier(Learner):
-    """A separating hyperplane for two classes, by MLlib's L-BFGS.
-
-    It minimises the mean negative log likelihood plus ``penalty`` times the sum of squared weights, on the
-    features as given. The intercept isn't penalised.
-    """
-
-    penalty: float = 0.005
-    max_iterations: int = 500
-    tolerance: float = 1e-12
-
-    def fit(self, train: DataFrame, roles: Roles) -> LogisticModel:
-        usable = roles.usable(train)
-        classes = Classes.found_in(usable, roles)
-        if len(classes.values) != 2:
-            raise FitError(f"a hyperplane needs two classes, but training has {len(classes.values)}")
-        estimator = LogisticRegression(
-            featuresCol="_features",
-            family="binomial",
-            regParam=2 * self.penalty,
-            standardization=False,
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        )
-        fitted = estimator.fit(as_examples(usable, roles, classes))
-        iterations = fitted.summary.totalIterations
-        converged = iterations < self.max_iterations
-        level = logging.INFO if converged else logging.WARNING
-        _log.log(level, "logistic fit after %d iterations: converged=%s", iterations, converged)
-        log_odds = LinearModel(roles.features, fitted.coefficients.toArray().tolist(), fitted.intercept)
-        return LogisticModel(log_odds, classes, iterations, converged)
-
-
 @dataclass(frozen=True)
 class DiscriminantModel(Model):
     """One linear score per class; ``confidence`` is the posterior probability of the predicted class."""

@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.errors import FitError
 from tablemill.functions.numeric import all_finite, feature_vector
 from tablemill.models.base import Classes, Learner, Model, Roles
 from tablemill.operators.metrics import PREDICTION
@@ -50,6 +51,8 @@ class MllibLearner(Learner):
 
     def fit(self, train: DataFrame, roles: Roles) -> MllibModel:
         usable = roles.usable(train)
+        if usable.isEmpty():
+            raise FitError("there are no usable training rows")
         estimator = self.estimator(featuresCol="_features", predictionCol=PREDICTION, **self.params)
         estimator.setParams(**{name: "" for name in _OUTPUT_PARAMS if estimator.hasParam(name)})
         classes = Classes.found_in(usable, roles) if isinstance(estimator, Classifier) else None

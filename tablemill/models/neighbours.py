@@ -13,24 +13,17 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import FitError
 from tablemill.execution import Materialized
-from tablemill.functions.numeric import feature_vector
 from tablemill.models.base import SETTING, Learner, Model, Roles
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.neighbours.condense import condense
-from tablemill.operators.neighbours.index import (
-    BLOCK_ROWS,
-    NEIGHBOURS,
-    NeighbourIndex,
-    first_neighbours,
-    stored_rows,
-)
+from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex, first_neighbours, stored_rows
 from tablemill.operators.neighbours.kernels import Rule
 from tablemill.operators.neighbours.typicality import most_typical, with_typicality
 from tablemill.operators.preparation import state_table
 
 
 def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 
 @dataclass(frozen=True)
@@ -58,17 +51,15 @@ class NeighbourModel(Model):
     def conclude(self, neighbours: Column) -> dict[str, Column]:
         """``prediction`` and any further columns, from a row's neighbours."""
 
-    def with_neighbours(self, rows: DataFrame) -> DataFrame:
-        return self.index.search(rows, feature_vector(self.features))
-
     def predict(self, rows: DataFrame) -> DataFrame:
-        neighbours = F.col(NEIGHBOURS)
-        evidence = {
-            "neighbour_id": F.get(neighbours["id"], 0),
-            "radius": F.array_max(neighbours["distance"]),
-            "n_voters": F.coalesce(_total(neighbours["weight"]), F.lit(0)).cast("bigint"),
-        }
-        return self.with_neighbours(rows).withColumns(self.conclude(neighbours) | evidence).drop(NEIGHBOURS)
+        def with_evidence(neighbours: Column) -> dict[str, Column]:
+            return self.conclude(neighbours) | {
+                "neighbour_id": F.get(neighbours["id"], 0),
+                "radius": F.array_max(neighbours["distance"]),
+                "n_voters": _total(neighbours["weight"]),
+            }
+
+        return self.index.search(rows, self.features, with_evidence).fillna(0, "n_voters")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         settings = {"n_stored": self.stored.count, **self.search}
@@ -85,7 +76,7 @@ class VotingModel(NeighbourModel):
             return F.struct((-votes).alias("lag"), label.alias("label"))
 
         winner = F.array_min(F.transform(F.array_distinct(neighbours["label"]), standing))
-        return {PREDICTION: winner["label"], "n_votes": (-winner["lag"]).cast("bigint")}
+        return {PREDICTION: winner["label"], "n_votes": -winner["lag"]}
 
 
 @dataclass(frozen=True)
@@ -157,9 +148,13 @@ class NeighbourLearner(Learner):
         widest = max(models, key=lambda model: model.rule.k)
         if any(model.stored is not widest.stored for model in models):
             return super().predict_grid(models, rows)
-        predictions = [m.conclude(first_neighbours(F.col(NEIGHBOURS), m.rule))[PREDICTION] for m in models]
-        each = F.posexplode(F.array(predictions)).alias(SETTING, PREDICTION)
-        return widest.with_neighbours(rows).select(*rows.columns, each)
+
+        def predictions(neighbours: Column) -> dict[str, Column]:
+            each = [model.conclude(first_neighbours(neighbours, model.rule))[PREDICTION] for model in models]
+            return {"_predictions": F.array(each)}
+
+        found = widest.index.search(rows, widest.features, predictions)
+        return found.select(*rows.columns, F.posexplode_outer("_predictions").alias(SETTING, PREDICTION))
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,25 +14,22 @@ from tablemill.functions.numeric import all_finite, finite
 from tablemill.operators.preparation import Step
 from tablemill.sources.catalog import Field
 
+_LARGEST = sys.float_info.max
 _CELL = "struct<field_name: string, rule: string, text_value: string, number_value: double>"
 
 
 @dataclass(frozen=True)
 class NullOutOfRange(Step):
-    """Turn impossible readings and sentinels to null. The ends are valid, and ``None`` is an open end."""
+    """Turn sentinels and other impossible readings to null. Ends are valid; ``None`` is an open end."""
 
     ranges: Mapping[str, tuple[float | None, float | None]]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        changes = {}
-        for name, (low, high) in self.ranges.items():
-            value, valid = F.col(name), all_finite([name])
-            if low is not None:
-                valid &= value >= low
-            if high is not None:
-                valid &= value <= high
-            changes[name] = F.when(valid, value)
-        return rows.withColumns(changes)
+        def valid(name: str, low: float | None, high: float | None) -> Column:
+            ends = -_LARGEST if low is None else low, _LARGEST if high is None else high
+            return F.when(F.col(name).between(*ends), F.col(name))
+
+        return rows.withColumns({name: valid(name, *ends) for name, ends in self.ranges.items()})
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize, union_all
+from tablemill.execution import Materialized, checkpoint, union_all
 from tablemill.functions.categorical import cycle_angle, indicators, level_at, level_position, unit_vector
 from tablemill.operators.preparation import Stage, Step, state_table
 from tablemill.primitives.counts import VALUE, text_cells
@@ -173,7 +173,7 @@ class IndexEncoder(Stage):
 
     def fit(self, train: DataFrame) -> Vocabulary:
         cells = text_cells(train, self.columns).dropna(subset=VALUE)
-        counts = materialize(cells.groupBy("field_name", VALUE).count()).rows
+        counts = checkpoint(cells.groupBy("field_name", VALUE).count())
         order = [F.desc("count"), F.col(VALUE)] if self.by_frequency else [F.col(VALUE)]
 
         place = F.row_number().over(Window.partitionBy("field_name").orderBy(order))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablemill.execution import Materialized, materialize
 from tablemill.functions.numeric import all_finite, feature_vector
 from tablemill.operators.neighbours.blocks import cut_into_blocks
-from tablemill.operators.neighbours.index import NEIGHBOURS, NeighbourIndex
+from tablemill.operators.neighbours.index import NeighbourIndex
 from tablemill.operators.neighbours.kernels import Rule, absorb_misclassified
 from tablemill.primitives.lookup import lookup
 
@@ -42,13 +42,14 @@ def condense(
         F.sum("_n").alias("n_rows"),
     )
     points = materialize(per_point)
-    chosen = materialize(_consistent_store(points, block_rows).select("id", F.lit(True).alias("stored")))
+    store = _consistent_store(points, [f"axis_{axis}" for axis in range(len(columns))], block_rows)
+    chosen = materialize(store.select("id", F.lit(True).alias("stored")))
     marked = lookup(points.rows, chosen, ["id"]).fillna(False, "stored")
     coordinates = [F.col("point")[axis].alias(name) for axis, name in enumerate(columns)]
     return marked.select(F.col("id").alias(key), *coordinates, F.col("label").alias(label), "n_rows", "stored")
 
 
-def _consistent_store(points: Materialized, block_rows: int) -> DataFrame:
+def _consistent_store(points: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:
     if points.count <= block_rows:
         blocked, blocks = points.rows.withColumn("block", F.lit(0)), 1
     else:
@@ -60,23 +61,25 @@ def _consistent_store(points: Materialized, block_rows: int) -> DataFrame:
     store = Materialized(nothing.withColumn("weight", unit_weight), 0, 0)
     while True:
         tasks = min(blocks, max(1, store.count // _STORED_PER_TASK))
-        work = _share_out(_judged(blocked, store), blocks, tasks, block_rows)
+        work = _share_out(_judged(blocked, axes, store), blocks, tasks, block_rows)
         added = work.groupBy("task").applyInArrow(absorb_misclassified, nothing.schema)
-        before, store = store.count, materialize(store.rows.unionByName(added.withColumn("weight", unit_weight)))
+        grown = store.rows.coalesce(tasks).unionByName(added.withColumn("weight", unit_weight))
+        before, store = store.count, materialize(grown)
         if blocks == 1 or store.count == before:
             return store.rows
 
 
-def _judged(points: DataFrame, store: Materialized) -> DataFrame:
+def _judged(points: DataFrame, axes: Sequence[str], store: Materialized) -> DataFrame:
     """Add each point's ``gap`` to the store, its ``nearest_id`` there and whether that classes it ``right``."""
-    nearest = F.get(NEIGHBOURS, 0)
-    right = nearest["label"].eqNullSafe(F.col("label")) | nearest["rank"].eqNullSafe(0.0)
-    verdict = {
-        "gap": F.coalesce(nearest["rank"], F.lit(math.inf)),
-        "nearest_id": F.coalesce(nearest["id"], "id"),
-        "right": right,
-    }
-    return NeighbourIndex(store, Rule(k=1)).search(points, F.col("point")).withColumns(verdict).drop(NEIGHBOURS)
+    known = points.withColumns({name: F.col("point")[axis] for axis, name in enumerate(axes)})
+    found = NeighbourIndex(store, Rule(k=1)).search(known, axes, lambda found: {"nearest": F.get(found, 0)})
+    nearest = F.col("nearest")
+    return found.select(
+        *points.columns,
+        F.coalesce(nearest["rank"], F.lit(math.inf)).alias("gap"),
+        F.coalesce(nearest["id"], "id").alias("nearest_id"),
+        (nearest["label"].eqNullSafe(F.col("label")) | nearest["rank"].eqNullSafe(0.0)).alias("right"),
+    )
 
 
 def _share_out(judged: DataFrame, blocks: int, tasks: int, block_rows: int) -> DataFrame:

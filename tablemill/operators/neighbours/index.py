@@ -13,29 +13,50 @@ repeated points are collapsed on both sides first, so neither dense regions nor
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tablemill.errors import ConfigError
-from tablemill.execution import Materialized, literal_rows, materialize, task_slots
-from tablemill.functions.numeric import all_finite, feature_vector
+from tablemill.execution import (
+    Materialized,
+    as_struct,
+    checkpoint,
+    literal_rows,
+    materialize,
+    spread,
+    task_slots,
+    union_all,
+)
+from tablemill.functions.numeric import all_finite, feature_vector, finite
 from tablemill.operators.neighbours.blocks import Blocks, cut_into_blocks
-from tablemill.operators.neighbours.kdtree import TERMS, KdTree
-from tablemill.operators.neighbours.kernels import Block, Rule, as_lists, as_matrix, nearest_of_each
+from tablemill.operators.neighbours.kdtree import TERMS
+from tablemill.operators.neighbours.kernels import Block, Rule, as_matrix, blocks_in_reach, nearest_of_each
 from tablemill.primitives.lookup import lookup
 from tablemill.sources.catalog import require_one_of
 
-NEIGHBOURS = "neighbours"
+NEIGHBOURS = "_neighbours"
 BLOCK_ROWS = 1 << 17
 _MIN_QUERIES_PER_TASK = 1 << 12
 
+Conclusion = Callable[[Column], Mapping[str, Column]]
+
+
+def point_key(columns: Sequence[str]) -> dict[str, Column]:
+    """Columns on which equal points meet: a hash, then the coordinates.
+
+    Spark sorts by a leading long almost for free, whereas an array of doubles is rebuilt in every comparison.
+    """
+    coordinates = {f"_x{axis}": finite(name) for axis, name in enumerate(columns)}
+    return {"_hash": F.xxhash64(*coordinates.values()), **coordinates}
+
 
 def stored_rows(
     train: DataFrame, columns: Sequence[str], key: str | None, rule: Rule, label: str | None = None
@@ -46,18 +67,23 @@ def stored_rows(
     the shuffle. When ties are shared, such rows are counted per label instead, and no key is needed.
     """
     require_one_of(rule.metric, TERMS, "metric")
-    if rule.k < 1 or (label if rule.share_ties else key) is None:
+    identity = label if rule.share_ties else key
+    if rule.k < 1 or identity is None:
         raise ConfigError("a search needs k of at least 1, and a key, or a label if ties are shared")
-    points = train.where(all_finite(columns)).select(
-        feature_vector(columns).alias("point"),
-        F.col(label if rule.share_ties else key).alias("id"),
-        *([F.col(label).alias("label")] if label else []),
-    )
+    complete = train.where(all_finite(columns))
     if rule.share_ties:
-        return materialize(points.groupBy(points.columns).agg(F.count("*").alias("weight")))
-    turn = F.row_number().over(Window.partitionBy("point").orderBy("id"))
-    first_few = points.withColumn("turn", turn).where(F.col("turn") <= rule.k)
-    return materialize(first_few.select(*points.columns, F.lit(1).cast("bigint").alias("weight")))
+        kept = complete.groupBy(*columns, label).agg(F.count("*").alias("_weight"))
+    else:
+        turn = F.row_number().over(Window.partitionBy(F.xxhash64(*columns), *columns).orderBy(key))
+        kept = complete.withColumns({"_turn": turn, "_weight": F.lit(1)}).where(F.col("_turn") <= rule.k)
+    return materialize(
+        kept.select(
+            feature_vector(columns).alias("point"),
+            F.col(identity).alias("id"),
+            *([F.col(label).alias("label")] if label else []),
+            F.col("_weight").cast("bigint").alias("weight"),
+        )
+    )
 
 
 class NeighbourIndex:
@@ -70,25 +96,42 @@ class NeighbourIndex:
         entry = [T.StructField("rank", T.DoubleType()), *carried, T.StructField("distance", T.DoubleType())]
         self.result_type = T.ArrayType(T.StructType(entry))
 
-    def search(self, rows: DataFrame, point: Column) -> DataFrame:
-        """Add ``neighbours``, nearest first, each a struct of ``rank, id, [label,] weight, distance``.
+    def search(self, rows: DataFrame, columns: Sequence[str], conclude: Conclusion) -> DataFrame:
+        """Add the columns that ``conclude`` makes of each row's neighbours.
 
-        It is null where the point is null or nothing is stored.
+        Those are an array of ``rank, id, [label,] weight, distance``, nearest first. It is null where one of
+        the row's columns is missing or nothing is stored.
         """
         if not self.stored.count:
-            return rows.withColumn(NEIGHBOURS, F.lit(None).cast(self.result_type))
-        if self.stored.count <= self.block_rows and self.stored.fits_broadcast:
-            slots = task_slots(self.spark)
-            spread = rows.repartition(slots) if len(rows.inputFiles()) < slots else rows
-            return spread.withColumn(NEIGHBOURS, self._search_in_place(point))
-        located = rows.withColumn("_point", point)
-        answers = self._search_blocks(located.select(F.col("_point").alias("point")).dropna().distinct())
-        return lookup(located, materialize(answers.toDF("_point", NEIGHBOURS)), ["_point"]).drop("_point")
+            return rows.withColumns(conclude(F.lit(None).cast(self.result_type)))
+        conclusions = conclude(F.col(NEIGHBOURS))
+        is_small = self.stored.count <= self.block_rows and self.stored.fits_broadcast
+        if is_small and not self._has_few_places:
+            return self._search_in_place(rows, feature_vector(columns)).withColumns(conclusions).drop(NEIGHBOURS)
+
+        key = point_key(columns)
+        _, *coordinates = key
+        located = rows.withColumns(key)
+        distinct = located.where(all_finite(columns)).select(*key).distinct()
+        points = distinct.select("_hash", feature_vector(coordinates).alias("point"))
+        found = self._search_in_place(points, F.col("point")) if is_small else self._search_blocks(points)
+        answer = F.struct([value.alias(name) for name, value in conclusions.items()]).alias("_answer")
+        axes = [F.col("point")[axis].alias(name) for axis, name in enumerate(coordinates)]
+        joined = lookup(located, materialize(found.select("_hash", *axes, answer)), list(key))
+        return joined.select(*[name for name in rows.columns if name not in conclusions], "_answer.*")
 
     @cached_property
-    def _search_in_place(self) -> Callable[[Column], Column]:
-        stored = self.spark.sparkContext.broadcast(self.stored.rows.toArrow())
-        rule, arrow_type = self.rule, to_arrow_type(self.result_type)
+    def _small_store(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.stored.rows.toArrow())
+
+    @cached_property
+    def _has_few_places(self) -> bool:
+        """Whether the points are codes on a small grid. Queries then repeat, and each is best asked once."""
+        axes = as_matrix(self._small_store.value["point"])
+        return math.prod(len(np.unique(axis)) for axis in axes) <= 4 * self.stored.count
+
+    def _search_in_place(self, rows: DataFrame, point: Column) -> DataFrame:
+        stored, rule, arrow_type = self._small_store, self.rule, to_arrow_type(self.result_type)
 
         @F.arrow_udf(self.result_type)
         def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -97,7 +140,7 @@ class NeighbourIndex:
                 yield nearest_of_each(block, points, arrow_type)
 
         # The mark keeps Catalyst from copying the search into filters on its result.
-        return nearest.asNondeterministic()
+        return spread(rows).withColumn(NEIGHBOURS, nearest.asNondeterministic()(point))
 
     @cached_property
     def _blocks(self) -> Blocks:
@@ -105,36 +148,36 @@ class NeighbourIndex:
 
     def _search_blocks(self, points: DataFrame) -> DataFrame:
         rule, layout = self.rule, self._blocks.layout
-        answer = f"point array<double>, {NEIGHBOURS} {self.result_type.simpleString()}"
+        answer = f"query bigint, {NEIGHBOURS} {self.result_type.simpleString()}"
+        first_answer = as_struct(f"{answer}, _hash bigint, point array<double>, reach double, further array<int>")
+        first_columns = to_arrow_schema(first_answer)
 
         def at_home(probes: pa.Table, stored: pa.Table) -> pa.Table:
             queries = as_matrix(probes["point"])
             neighbours, reach = Block(stored.drop_columns("task"), rule).nearest(queries)
-            arrays, first_block, n_blocks = layout.value
-            visits = [np.empty((2, 0), dtype=np.int32)]
-            for cell, numbers in KdTree(*arrays).within(queries, rule.box_reach(reach), rule.metric):
-                blocks = set(range(first_block[cell], first_block[cell] + n_blocks[cell]))
-                for block in blocks - {probes["block"][0].as_py()}:
-                    visits.append(np.array([numbers, np.full_like(numbers, block)], dtype=np.int32))
-            query, block = np.hstack(visits)
-            order = np.argsort(query, kind="stable")
-            further = as_lists(query[order], pa.array(block[order]), len(probes))
-            return pa.table([probes["point"], neighbours, reach, further], ["point", NEIGHBOURS, "reach", "further"])
+            further = blocks_in_reach(layout.value, queries, rule, reach, probes["block"][0].as_py())
+            found = [probes["query"], neighbours, probes["_hash"], probes["point"], reach, further]
+            return pa.table(found, schema=first_columns)
 
         def abroad(probes: pa.Table, stored: pa.Table) -> pa.Table:
             block = Block(stored.drop_columns("task"), rule)
             neighbours, _ = block.nearest(as_matrix(probes["point"]), np.asarray(probes["reach"]))
-            found = pa.table([probes["point"], neighbours], ["point", NEIGHBOURS])
+            found = pa.table({"query": probes["query"], NEIGHBOURS: neighbours})
             return found.filter(np.asarray(neighbours.value_lengths()) > 0)
 
-        routed = materialize(points.withColumn("block", self._blocks.home_of(F.col("point")))).rows
-        first = materialize(self._meet(routed, at_home, f"{answer}, reach double, further array<int>")).rows
-        second = self._meet(first.select("point", "reach", F.explode("further").alias("block")), abroad, answer)
-        findings = first.select("point", NEIGHBOURS).unionByName(second).groupBy("point")
-        merged = findings.agg(F.sort_array(F.flatten(F.collect_list(NEIGHBOURS))).alias(NEIGHBOURS))
+        route = {"block": self._blocks.home_of(F.col("point")), "query": F.monotonically_increasing_id()}
+        first = checkpoint(self._meet(checkpoint(points.withColumns(route)), at_home, first_answer))
+        visits = first.select("query", "point", "reach", F.explode("further").alias("block"))
+        findings = union_all([first, self._meet(visits, abroad, as_struct(answer))]).groupBy("query")
+        merged = findings.agg(
+            *[F.first(name, ignorenulls=True).alias(name) for name in points.columns],
+            F.sort_array(F.flatten(F.collect_list(NEIGHBOURS))).alias(NEIGHBOURS),
+        )
         return merged.withColumn(NEIGHBOURS, first_neighbours(F.col(NEIGHBOURS), rule))
 
-    def _meet(self, probes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def _meet(
+        self, probes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
+    ) -> DataFrame:
         """Bring probes to their ``block``, which gets as many tasks as its number of probes calls for."""
         visits = sorted(probes.groupBy("block").count().collect())
         even_share = math.ceil(sum(count for _, count in visits) / task_slots(self.spark))
@@ -180,8 +223,8 @@ def knn_join(
 ) -> DataFrame:
     """One row per complete query and neighbour: the key, ``neighbour_rank, neighbour_id, distance``."""
     index = NeighbourIndex(stored_rows(train, columns, key, rule), rule, block_rows)
-    found = index.search(queries.where(all_finite(columns)).select(key, *columns), feature_vector(columns))
-    pairs = found.select(key, F.posexplode(NEIGHBOURS).alias("place", "neighbour"))
+    found = index.search(queries.select(key, *columns), columns, lambda neighbours: {"_found": neighbours})
+    pairs = found.select(key, F.posexplode("_found").alias("place", "neighbour"))
     return pairs.select(
         key,
         (F.col("place") + 1).alias("neighbour_rank"),

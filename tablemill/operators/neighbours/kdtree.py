@@ -90,7 +90,9 @@ def grow(points: np.ndarray, leaf_size: int, min_size: int) -> KdTree:
 def _choose_split(points: np.ndarray, min_size: int) -> tuple[int, float] | None:
     """Cut at or just below the median, so that equal values stay on one side."""
     count = points.shape[1]
-    for axis in np.argsort(-points.var(axis=1), kind="stable"):
+    with np.errstate(over="ignore", invalid="ignore"):
+        widest_first = np.argsort(-points.var(axis=1), kind="stable")
+    for axis in widest_first:
         values = points[axis]
         median = np.partition(values, count // 2)[count // 2]
         options = []

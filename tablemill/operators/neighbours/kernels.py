@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablemill.operators.neighbours.kdtree import grow, reduced_distance
+from tablemill.operators.neighbours.kdtree import KdTree, grow, reduced_distance
 
 _LEAF_SIZE = 256
 _PAIRS_PER_CHUNK = 1 << 16
 _PAIRS_BEFORE_TRIM = 1 << 20
 _ROUNDING_MARGIN = 1e-12
+_MAX_TABLE_SIZE = 1 << 20
+
+Similarities = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Rule(NamedTuple):
@@ -52,7 +55,7 @@ def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ascontiguousarray(np.asarray(pc.list_flatten(points)).reshape(len(points), -1).T)
 
 
-def as_lists(owners: np.ndarray, items: pa.Array, count: int) -> pa.ListArray:
+def _as_lists(owners: np.ndarray, items: pa.Array, count: int) -> pa.ListArray:
     """One list per owner from 0 to ``count - 1``, from items that are sorted by owner."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), items)
 
@@ -126,17 +129,23 @@ class Block:
 
 
 def _may_reach(metric: str, queries: np.ndarray, reach: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """A matrix that is true for at least every pair within reach.
+    """A quick screen: a matrix that is true for every pair within reach, and for a few more."""
+    if metric == "euclidean":
+        return _screen_by_product(queries - points[:, :1], reach, points - points[:, :1])
+    if metric == "hamming":
+        # Cut down to one byte, different codes may look equal, but equal codes never look different.
+        queries, points = (side.astype(np.int64).astype(np.uint8) for side in (queries, points))
+    return reduced_distance(metric, queries[:, :, None], points[:, None, :]) <= reach[:, None]
 
-    Euclidean distances are screened by one matrix product, with a margin that covers its rounding error.
-    """
-    if metric != "euclidean":
-        return reduced_distance(metric, queries[:, :, None], points[:, None, :]) <= reach[:, None]
-    queries, points = queries - points[:, :1], points - points[:, :1]
+
+def _screen_by_product(queries: np.ndarray, reach: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Test ``|q|² - 2 q·p + |p|² <= reach`` by one matrix product, with a margin that covers its rounding."""
     query_norms, point_norms = np.square(queries).sum(axis=0), np.square(points).sum(axis=0)
-    limit = reach - query_norms + _ROUNDING_MARGIN * (query_norms + point_norms.max())
-    left = np.vstack([-2 * queries, np.ones_like(limit), -limit])
-    right = np.vstack([points, point_norms, np.ones_like(point_norms)])
+    scale = query_norms + point_norms.max()
+    precision = np.float32 if 1e-20 < scale.min() and scale.max() < 1e20 else np.float64
+    limit = reach - query_norms + 8 * (len(points) + 2) * np.finfo(precision).eps * scale
+    left = np.vstack([-2 * queries, np.ones_like(limit), -limit], dtype=precision)
+    right = np.vstack([points, point_norms, np.ones_like(point_norms)], dtype=precision)
     return ~(left.T @ right > 0)
 
 
@@ -183,7 +192,7 @@ class _Shortlist:
             [rule.rank_of(reduced), *payload.columns, weight, distance],
             ["rank", *payload.column_names, "weight", "distance"],
         )
-        return as_lists(query, entries, self.reach.size)
+        return _as_lists(query, entries, self.reach.size)
 
 
 def _run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -208,6 +217,19 @@ def nearest_of_each(block: Block, points: pa.Array, result_type: pa.DataType) ->
     return neighbours.take(pa.array(answer_of, mask=missing))
 
 
+def blocks_in_reach(layout: tuple, queries: np.ndarray, rule: Rule, reach: np.ndarray, home: int) -> pa.ListArray:
+    """Per query, the blocks other than its home block that could still hold a neighbour."""
+    arrays, first_block, n_blocks = layout
+    visits = [np.empty((2, 0), dtype=np.int32)]
+    for cell, numbers in KdTree(*arrays).within(queries, rule.box_reach(reach), rule.metric):
+        for block in range(first_block[cell], first_block[cell] + n_blocks[cell]):
+            if block != home:
+                visits.append(np.array([numbers, np.full_like(numbers, block)], dtype=np.int32))
+    query, block = np.hstack(visits)
+    order = np.argsort(query, kind="stable")
+    return _as_lists(query[order], pa.array(block[order]), reach.size)
+
+
 def similarity_sums(tile: pa.Table) -> pa.Table:
     """Per entry of a tile, the weighted sums of ``1 / (1 + d)`` over its partners of equal and other label.
 
@@ -218,27 +240,40 @@ def similarity_sums(tile: pa.Table) -> pa.Table:
     weights = own * np.asarray(tile["weight"], dtype=float)[:, None]
     first, second = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
 
+    similarities = _similarity_by_table(points) or _similarity_by_formula(points)
     sums = np.zeros_like(weights)
+    chunks = [(chunk, weights[chunk]) for chunk in _chunks(first, _LEAF_SIZE)]
     for partners in _chunks(second, _LEAF_SIZE):
-        others = points.take(partners, axis=1)
-        for chunk in _chunks(first, _LEAF_SIZE):
-            similarity = _squared_distances(points.take(chunk, axis=1), others)
-            np.sqrt(similarity, out=similarity)
-            similarity += 1
-            np.reciprocal(similarity, out=similarity)
-            sums[chunk] += similarity @ weights[partners]
-            if side[0]:
-                sums[partners] += similarity.T @ weights[chunk]
+        partner_weights = weights[partners]
+        for chunk, chunk_weights in chunks:
+            # Similarity is symmetric, so a block that meets itself needs only half of its chunks.
+            if side[0] or chunk[0] <= partners[0]:
+                similarity = similarities(chunk, partners)
+                sums[chunk] += similarity @ partner_weights
+                if chunk[0] != partners[0]:
+                    sums[partners] += similarity.T @ chunk_weights
     return pa.table({"entry": tile["entry"], "same": sums[own], "other": (sums * ~own).sum(axis=1)})
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All squared distances. Small whole numbers multiply exactly, so they can take the fast product."""
-    both = np.hstack([left, right])
-    if np.abs(both).max() > 2**20 or (both != np.rint(both)).any():
-        return reduced_distance("euclidean", left[:, :, None], right[:, None, :])
-    left = np.vstack([-2 * left, np.square(left).sum(axis=0), np.ones(left.shape[1])])
-    return left.T @ np.vstack([right, np.ones(right.shape[1]), np.square(right).sum(axis=0)])
+def _similarity_by_formula(points: np.ndarray) -> Similarities:
+    def similarities(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        left, right = points.take(rows, axis=1), points.take(columns, axis=1)
+        return 1 / (1 + np.sqrt(reduced_distance("euclidean", left[:, :, None], right[:, None, :])))
+
+    return similarities
+
+
+def _similarity_by_table(points: np.ndarray) -> Similarities | None:
+    """For small whole numbers, whose squared distances are exact in a matrix product and few enough to list."""
+    points = points - points.min(axis=1, keepdims=True)
+    farthest = np.square(points.max(axis=1)).sum()
+    if farthest > _MAX_TABLE_SIZE or (points != np.rint(points)).any():
+        return None
+    table = 1 / (1 + np.sqrt(np.arange(farthest + 1)))
+    norms, ones = np.square(points).sum(axis=0), np.ones(points.shape[1])
+    left = np.column_stack([*(-2 * points), norms, ones]).astype(np.float32)
+    right = np.column_stack([*points, ones, norms]).astype(np.float32)
+    return lambda rows, columns: table.take((left[rows] @ right[columns].T).astype(np.intp))
 
 
 def absorb_misclassified(block: pa.Table) -> pa.Table:

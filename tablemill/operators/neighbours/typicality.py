@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tablemill.execution import Materialized, materialize, task_slots
 from tablemill.functions.numeric import all_finite, feature_vector
+from tablemill.operators.neighbours.index import point_key
 from tablemill.operators.neighbours.kernels import similarity_sums
 from tablemill.primitives.lookup import lookup
 
 TYPICALITY = "typicality"
 BLOCK_ROWS = 1 << 16
-_MIN_BLOCK_ROWS = 1 << 11
+_MIN_BLOCK_ROWS = 1 << 12
+_TILES_PER_SLOT = 4
 _RANKING_DECIMALS = 9
 
 
@@ -33,9 +35,12 @@ def with_typicality(
     to the rows of all other classes; null if either set is empty.
     """
     usable = rows.where(all_finite(columns) & F.col(label).isNotNull())
-    located = usable.withColumns({"_point": feature_vector(columns), "_label": F.col(label)})
-    counted = located.groupBy("_point", "_label").count().toDF("point", "label", "weight")
-    entries = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
+    key = point_key(columns) | {"_label": F.col(label)}
+    _, *coordinates, _ = key
+    located = usable.withColumns(key)
+    counted = located.groupBy(*key).agg(F.count("*").alias("weight"))
+    marks = {"point": feature_vector(coordinates), "label": F.col("_label"), "entry": F.monotonically_increasing_id()}
+    entries = materialize(counted.withColumns(marks))
 
     class_sizes = materialize(entries.rows.groupBy("label").agg(F.sum("weight").alias("class_size")))
     total, class_size = class_sizes.rows.agg(F.sum("class_size")).scalar(), F.col("class_size")
@@ -43,19 +48,22 @@ def with_typicality(
     within = F.try_divide(F.col("same") - 1, class_size - 1)
     between = F.try_divide(F.col("other"), total - class_size)
     summed = lookup(entries.rows, class_sizes, ["label"]).join(_similarity_sums(entries, block_rows), "entry")
-    scores = summed.select("point", "label", F.try_divide(within, between)).toDF("_point", "_label", TYPICALITY)
-    return lookup(located, materialize(scores), ["_point", "_label"]).select(*rows.columns, TYPICALITY)
+    scores = summed.select(*key, F.try_divide(within, between).alias(TYPICALITY))
+    return lookup(located, materialize(scores), list(key)).select(*rows.columns, TYPICALITY)
 
 
 def _similarity_sums(entries: Materialized, block_rows: int) -> DataFrame:
     """Per entry, its summed similarity to the rows of the ``same`` label and to those of any ``other``."""
-    enough_for_all_slots = math.ceil(math.sqrt(2 * task_slots(entries.rows.sparkSession)))
+    enough_for_all_slots = math.ceil(math.sqrt(2 * _TILES_PER_SLOT * task_slots(entries.rows.sparkSession)))
     worthwhile = min(enough_for_all_slots, entries.count // _MIN_BLOCK_ROWS)
     blocks = max(1, worthwhile, math.ceil(entries.count / block_rows))
 
     own, partner = F.pmod(F.xxhash64("entry"), F.lit(blocks)), F.col("partner")
     tiles = entries.rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-        *entries.rows.columns,
+        "entry",
+        "point",
+        "label",
+        "weight",
         F.least(own, partner).alias("first"),
         F.greatest(own, partner).alias("second"),
         F.signum(own - partner).alias("side"),

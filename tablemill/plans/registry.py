@@ -8,7 +8,8 @@ from collections.abc import Callable
 from tablemill.errors import ConfigError
 from tablemill.models.base import Learner, Roles
 from tablemill.models.baselines import NullClassifier, NullRegressor
-from tablemill.models.linear import LeastSquares, LinearDiscriminant, LogisticClassifier
+from tablemill.models.linear import LeastSquares, LinearDiscriminant
+from tablemill.models.logistic import LogisticClassifier
 from tablemill.models.neighbours import KnnClassifier, KnnRegressor
 from tablemill.models.network import NeuralNetwork
 from tablemill.models.tree import DecisionTree

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.execution import Materialized, materialize
+from tablemill.functions.numeric import count_true
 
 _SAMPLE_SHARE = 0.01
 _SAMPLE_SEED = 0
+_SALTS_PER_PARTITION = 8
 
 
 def lookup(rows: DataFrame, table: Materialized, on: Sequence[str]) -> DataFrame:
     """Add the table's other columns to every row; they are null where the table lacks the row's key.
 
-    A small table is broadcast. Otherwise the join is salted: a key that holds several partitions' worth of
-    rows is spread over that many salts, and its one table row is copied to each. The sample that finds such
+    A small table is broadcast. Otherwise the join is salted: a frequent key is spread over salts in
+    proportion to its rows, and its one table row is copied to each. The sample that finds such
     keys only decides where rows go, never what they get. Adaptive skew handling isn't relied on, because
     Spark turns it off in streams and where it would add a shuffle.
     """
@@ -26,17 +28,19 @@ def lookup(rows: DataFrame, table: Materialized, on: Sequence[str]) -> DataFrame
         return rows.join(table.for_join(), keys, "left")
 
     hot = materialize(_hot_keys(rows, keys)).for_join()
-    salts = F.coalesce("_salts", F.lit(1))
-    salted_rows = rows.withColumn("_source", F.spark_partition_id()).join(hot, keys, "left")
-    salted_rows = salted_rows.withColumn("_salt", F.col("_source") % salts).drop("_salts", "_source")
+    salts, source = F.coalesce("_salts", F.lit(1)), F.col("_source")
+    # A null key matches nothing, so its rows may go anywhere.
+    salt = F.when(count_true([F.col(key).isNull() for key in keys]) > 0, source).otherwise(source % salts)
+    salted = rows.withColumn("_source", F.spark_partition_id()).join(hot, keys, "left").withColumn("_salt", salt)
     copies = table.rows.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+    joined = salted.join(copies.drop("_salts").hint("merge"), [*keys, "_salt"], "left")
+    return joined.drop("_salt", "_salts", "_source")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more than one partition's share of the rows; there are fewer than partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The keys that need more than one salt. There are at most as many as salts, however large the table."""
+    all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.select(keys).sample(_SAMPLE_SHARE, _SAMPLE_SEED).groupBy(keys).count()
     total = counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(F.col("count") / total * partitions).cast("int")
+    salts = F.ceil(F.col("count") / total * all_salts).cast("int")
     return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import literal_rows, materialize
+from tablemill.execution import checkpoint, literal_rows
 from tablemill.functions.numeric import finite
 
 _BUCKETS_PER_DOUBLING = 64
@@ -85,7 +85,7 @@ def order_statistics(
         parents = sorted(unsettled)
         inside = _within(cells, parents)
         if scans == _SCANS_BEFORE_CHECKPOINT:
-            inside = materialize(inside).rows
+            inside = checkpoint(inside)
             cells = inside.select("column_no", "value")
         parts = {
             parents[span_no]: _spans(parents[span_no].column_no, parents[span_no].below, buckets)

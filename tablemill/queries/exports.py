@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.execution import materialize, union_all
+from tablemill.execution import checkpoint, union_all
 from tablemill.jobs.dashboard import FORMATS, export_reports, read_report
 from tablemill.jobs.evaluation import RUN_ID, ResultArchive, latest_entries
 from tablemill.jobs.workspace import Workspace
@@ -65,7 +65,7 @@ def export_logs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def export_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the class distributions for a charting tool; returns each format's rows with its name."""
     dashboard = Location.scratch(spark, "dashboard")
-    export_reports({"classes": materialize(class_distribution(spark, sf_dir)).rows}, dashboard)
+    export_reports({"classes": checkpoint(class_distribution(spark, sf_dir))}, dashboard)
     return union_all(
         read_report(dashboard, "classes", name).select(F.lit(name).alias("file_format"), "*") for name in FORMATS
     )

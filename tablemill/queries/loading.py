@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemill.execution import materialize
+from tablemill.execution import checkpoint, spread
 from tablemill.jobs.ingest import LineStore, ingest_grids
 from tablemill.jobs.maintenance import RevisedTable, UpsertedTable
 from tablemill.operators.merging import Revisions
@@ -17,7 +17,7 @@ def scan_delimited(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The delivered fires as typed rows. Headers and malformed lines go to a quarantine with their reason."""
     tables = Tables(spark, sf_dir)
     spec = tables.catalog["fires"]
-    classified = materialize(delimited.lines_of(tables["raw_lines"], spec)).rows
+    classified = checkpoint(delimited.lines_of(tables["raw_lines"], spec))
     Snapshots(Location.scratch(spark, "quarantine")).write(delimited.set_aside(classified))
     return delimited.records(classified, spec).select("line_id", *spec.names())
 
@@ -30,7 +30,7 @@ def scan_dataset(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def scan_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every cell of the track files that have their declared size. The other files are reported."""
-    checked = grids.check_grids(Tables(spark, sf_dir)["track_files"])
+    checked = grids.check_grids(spread(Tables(spark, sf_dir)["track_files"]))
     failed = checked.where(~grids.has_declared_size()).select("file_name", "status")
     Snapshots(Location.scratch(spark, "unusable-grids")).write(failed)
     return grids.grid_cells(checked.where(grids.has_declared_size()))

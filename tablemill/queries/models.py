@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablemill.models.base import CONFIDENCE, Learner, Roles
 from tablemill.models.baselines import NullClassifier, NullRegressor
-from tablemill.models.linear import LeastSquares, LinearDiscriminant, LogisticClassifier
+from tablemill.models.linear import LeastSquares, LinearDiscriminant
+from tablemill.models.logistic import LogisticClassifier
 from tablemill.models.network import NeuralNetwork
 from tablemill.models.tree import DecisionTree
 from tablemill.operators.encoding import EncodeOrdinal
@@ -101,6 +102,6 @@ def discriminant_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mlp_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every shellfish's age class by a network with five hidden nodes, on standardized measurements."""
     shellfish = RING_CLASS.transform(Tables(spark, sf_dir)["shellfish"])
-    learner, standardize = NeuralNetwork(hidden=(5,)), StandardScaler(MEASUREMENTS)
-    trained = _fit_and_reload(learner, RING_CLASSES, "accuracy", RING_CLASSES.usable(shellfish), standardize=standardize)
+    learner, usable = NeuralNetwork(hidden=(5,)), RING_CLASSES.usable(shellfish)
+    trained = _fit_and_reload(learner, RING_CLASSES, "accuracy", usable, standardize=StandardScaler(MEASUREMENTS))
     return trained.predict(shellfish).select("row_id", "ring_class", PREDICTION, CONFIDENCE)

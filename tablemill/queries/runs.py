@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.execution import union_all
+from tablemill.execution import literal_rows, union_all
 from tablemill.jobs import runs
 from tablemill.jobs.features import feature_job
 from tablemill.jobs.resume import ResumableRun
@@ -19,7 +19,7 @@ from tablemill.models.linear import LeastSquares
 from tablemill.models.mllib import MllibLearner
 from tablemill.models.neighbours import KnnClassifier
 from tablemill.operators.domains import NullOutOfRange
-from tablemill.operators.metrics import PREDICTION, Metric, metric_columns, named_metrics
+from tablemill.operators.metrics import METRICS, PREDICTION, Metric, metric_columns, named_metrics
 from tablemill.operators.missing import CountMissing, MeanImputer, MedianImputer
 from tablemill.operators.outliers import ZScoreOutliers
 from tablemill.operators.preparation import Preparation
@@ -74,20 +74,20 @@ def training_run_all_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
     def summary(spec: DatasetSpec) -> DataFrame:
-        baseline, classifies = F.lit(results[spec.name].model.model.value), F.lit(spec.task == CLASSIFICATION)
-        achieved = F.when(baseline.isNotNull(), F.col("metric_value"))
-        main_metric = F.col("metric").isin("accuracy", "mse") & (F.col("n_pairs") > 0)
-        return results[spec.name].metrics.where(main_metric).select(
-            F.lit(spec.name).alias("dataset"),
-            SPLIT,
-            F.col("n_pairs").alias("n_labelled"),
-            F.when(classifies, baseline).cast("string").alias("predicted_class"),
-            F.when(classifies, achieved).alias("accuracy"),
-            F.when(~classifies, baseline).try_cast("double").alias("predicted_value"),
-            F.when(~classifies, achieved).alias("mse"),
-        )
-
-    return union_all(map(summary, tables.catalog))
+        if spec.task == CLASSIFICATION:
+            metric, baseline = "accuracy", F.col(PREDICTION).cast("string").alias("predicted_class")
+        else:
+            metric, baseline = "mse", F.col(PREDICTION).alias("predicted_value")
+        achieved = F.when(F.count(PREDICTION) > 0, METRICS[metric].value(F.col(spec.label), F.col(PREDICTION)))
+        labelled = results[spec.name].predictions.dropna(subset=spec.label)
+        per_split = labelled.groupBy(F.lit(spec.name).alias("dataset"), SPLIT, baseline)
+        return per_split.agg(F.count("*").alias("n_labelled"), achieved.alias(metric))
+
+    layout = (
+        "dataset string, split string, n_labelled bigint, predicted_class string, accuracy double, "
+        "predicted_value double, mse double"
+    )
+    return union_all([literal_rows(spark, [], layout), *map(summary, tables.catalog)])
 
 
 def training_run_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def training_run_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     Returns the saved log, which shows the attempt that finished each stage.
     """
     fires = split_by_year(Tables(spark, sf_dir)["fires"]).select("row_id", SPLIT, "area")
-    plan = ModelPlan(NullRegressor(), Roles((), "area", "row_id"), named_metrics("mse"))
+    plan = ModelPlan(NullRegressor(allow_empty=True), Roles((), "area", "row_id"), named_metrics("mse"))
     workspace = Workspace.scratch(spark)
     ResumableRun(fires, plan, workspace.run("fires-null_model")).attempt(stop_after="predict/train")
     restarted = ResumableRun(fires, plan, workspace.run("fires-null_model"))

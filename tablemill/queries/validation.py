@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import materialize, union_all
+from tablemill.execution import checkpoint, union_all
 from tablemill.functions.hashing import portable_draw
 from tablemill.jobs import validation
 from tablemill.jobs.runs import compare_on_holdout
@@ -62,7 +62,7 @@ def validate_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy of discriminant analysis on biopsies over five stratified random folds, filling inside each."""
     biopsies = diagnosed_biopsies(Tables(spark, sf_dir)).select("row_id", *SCORES, "diagnosis")
-    folded = materialize(assign_folds(biopsies, "row_id", FOLDS, "diagnosis")).rows
+    folded = checkpoint(assign_folds(biopsies, "row_id", FOLDS, "diagnosis"))
     preparation = Preparation({"impute": MeanImputer(SCORES, fallback=0.0)})
     plan = ModelPlan(LinearDiscriminant(), DIAGNOSIS, named_metrics("accuracy"), preparation)
     return with_spread(validation.cross_validate(folded, plan, FOLDS), "accuracy")
@@ -96,12 +96,13 @@ def cross_validate_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = tables.catalog["cars"]
     roles = Roles(spec.features, spec.label, "row_id")
     coded = EncodeOrdinal(spec.levels([*spec.features, spec.label])).transform(tables["cars"])
-    cars = materialize(fold_by_key(roles.usable(coded), "row_id", FOLDS)).rows
+    cars = checkpoint(fold_by_key(roles.usable(coded), "row_id", FOLDS))
 
     plan = ModelPlan(KnnClassifier(k=5, metric="manhattan"), roles, named_metrics("accuracy"))
-    knn = validation.cross_validate(cars, plan, FOLDS).select(FOLD, "n_test", F.col("accuracy").alias("knn_accuracy"))
-    null = cross_validate_null_classifier(cars, spec.label, FOLDS).select(FOLD, F.col("accuracy").alias("null_accuracy"))
-    return knn.join(null, FOLD).withColumn("gain", F.col("knn_accuracy") - F.col("null_accuracy"))
+    knn = validation.cross_validate(cars, plan, FOLDS).withColumnRenamed("accuracy", "knn_accuracy")
+    null = cross_validate_null_classifier(cars, spec.label, FOLDS).withColumnRenamed("accuracy", "null_accuracy")
+    both = knn.drop("n_train").join(null.select(FOLD, "null_accuracy"), FOLD)
+    return both.withColumn("gain", F.col("knn_accuracy") - F.col("null_accuracy"))
 
 
 def tune_grid(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column makes wide projections slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # HotSpot never compiles longer methods, so a wide projection runs faster split up than fused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Folds, trials and micro-batches repeat the same plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import is_finite
 from tablemill.functions.sql_text import identifier
 from tablemill.primitives.ranking import POSITION, number_in_scan_order
@@ -34,6 +35,11 @@ _NUMBER_PATTERNS = {"int": r"-?[0-9]++", "bigint": r"-?[0-9]++", "double": r"-?[
 _LONG_NUMBER = "[0-9]{10}"
 
 
+def path_tail(uri: Column, parts: int) -> Column:
+    """The last parts of a file's URI as plain text."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -parts), F.lit("+"), F.lit("%2B")))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read files laid out as ``<folder>/<dataset>/<file>`` into the shape of the ``raw_lines`` table.
 
@@ -41,10 +47,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     name and line number, so a file that has grown gives its old lines their old ids. ``recorded_at`` is the
     file's modification time in UTC.
     """
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     lines = spark.read.text(f"{folder}/*", lineSep="\n").select(
-        F.substring_index(path, "/", -2).alias("file_name"),
+        path_tail(F.col("_metadata.file_path"), 2).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("recorded_at"),
@@ -79,7 +84,7 @@ def records(classified: DataFrame, spec: DatasetSpec) -> DataFrame:
     accepted = classified.where((F.col("dataset") == spec.name) & (F.col("outcome") == ACCEPTED))
     cells = F.col("cells")
     values = [
-        _cell(cells, position, field).try_cast(field.type).alias(field.name)
+        _text_of(F.get(cells, position), field.missing_token or "").try_cast(field.type).alias(field.name)
         for position, field in enumerate(spec.fields)
     ]
     return accepted.withColumn("cells", F.split("line_text", ",")).select(*_ORIGIN, *values)
@@ -117,15 +122,20 @@ def _field_pattern(field: Field) -> str:
 
 
 def _numbers_fit(cells: Column, spec: DatasetSpec) -> Column:
-    fit = F.lit(True)
-    for position, field in enumerate(spec.fields):
-        if field.type != "string":
-            cell = _cell(cells, position, field)
-            fit &= cell.isNull() | is_finite(cell.try_cast(field.type)).eqNullSafe(True)
-    return fit
+    """Whether each number of a well-formed line is in its type's range. A loop keeps the compiled code short."""
+
+    def fits(cell: Column, field: Column) -> Column:
+        text = _text_of(cell, field["token"])
+        number = F.when(field["type"] == "string", 0)
+        for sql_type in _NUMBER_PATTERNS:
+            number = number.when(field["type"] == sql_type, text.try_cast(sql_type))
+        return text.isNull() | is_finite(number).eqNullSafe(True)
+
+    declared = [{"type": field.type, "token": field.missing_token or ""} for field in spec.fields]
+    return F.array_min(F.zip_with(cells, literal_array(declared, "struct<type: string, token: string>"), fits))
 
 
-def _cell(cells: Column, position: int, field: Field) -> Column:
+def _text_of(cell: Column, missing_token: Column | str) -> Column:
     """A field's trimmed text, or null where it stands for a missing value."""
-    text = F.btrim(F.get(cells, position), F.lit(_PADDING))
-    return F.when(~text.isin("", field.missing_token or ""), text)
+    text = F.btrim(cell, F.lit(_PADDING))
+    return F.when(~text.isin("", missing_token), text)

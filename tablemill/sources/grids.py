@@ -1,6 +1,6 @@
 """Character grids such as race track maps: a line ``rows,cols``, then that many lines of that width.
 
-A file is one row with ``file_name`` and ``file_text``. Everything here is a projection, so nothing shuffles.
+A file is one row with ``file_name`` and ``file_text``. Checking it and taking it apart need no shuffle.
 """
 
 from __future__ import annotations
@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.execution import literal_rows
+from tablemill.sources.delimited import path_tail
+
 # The characters of a track map.
 CELL_KINDS = {"wall": "#", "track": ".", "start": "S", "finish": "F"}
 OK = "ok"
@@ -19,11 +22,13 @@ _HEADER = r"\A([0-9]{1,9}),([0-9]{1,9})\z"
 def read_grid_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file of a folder into the shape of the ``track_files`` table.
 
-    Spark plans no task for a file of zero bytes, so such a file gives no row.
+    Spark reads no row from a file of zero bytes, so the names come from its listing of the folder.
     """
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     files = spark.read.text(folder, wholetext=True)
-    return files.select(name.alias("file_name"), F.col("value").alias("file_text"))
+    listed = literal_rows(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    names = listed.select(path_tail(F.col("uri"), 1).alias("file_name"))
+    texts = files.select(path_tail(F.col("_metadata.file_path"), 1), "value").toDF("file_name", "file_text")
+    return names.join(texts, "file_name", "left").fillna("", "file_text")
 
 
 def check_grids(files: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -24,19 +25,21 @@ _VERSION_NAME = re.compile(r"v\d+")
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # Options under which each format reads back exactly what was written: nulls, empty text, padding, newlines.
-FORMAT_OPTIONS = {
+_FORMAT_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false", **_MICROSECONDS},
     "csv": {
         "header": "true",
         "escape": '"',
         "multiLine": "true",
-        "nullValue": "\\N",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         **_MICROSECONDS,
     },
 }
+# In CSV, null is written as nothing and empty text as two quotes. The reader tells them apart only if its own
+# stand-in for null is a text that doesn't occur.
+_READ_OPTIONS = {"nullValue": uuid.uuid4().hex}
 
 
 class Location:
@@ -107,7 +110,7 @@ class Version:
 
     def read(self) -> DataFrame:
         schema, file_format = T.StructType.fromJson(self.manifest["schema"]), self.manifest["format"]
-        reader = self.location.spark.read.schema(schema).options(**FORMAT_OPTIONS[file_format])
+        reader = self.location.spark.read.schema(schema).options(**_FORMAT_OPTIONS[file_format], **_READ_OPTIONS)
         return reader.load(self.location.path, file_format).select(schema.names)
 
 
@@ -161,7 +164,7 @@ class Snapshots:
         """Save rows as the current version and return them as read from there."""
 
         def fill(folder: Location) -> dict:
-            writer = rows.write.options(**FORMAT_OPTIONS[file_format])
+            writer = rows.write.options(**_FORMAT_OPTIONS[file_format])
             writer.save(folder.path, file_format, partitionBy=list(partition_by) or None)
             return {"format": file_format, "schema": rows.schema.jsonValue(), **(notes or {})}
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tablemill import build_session
 from tablemill.execution import literal_rows
 from tablemill.sources.storage import Location
+from tests.awkward_tables import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -30,6 +31,11 @@ def sf_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_tables(data_root / "sf0.001", tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture
 def location(spark: SparkSession, tmp_path: Path) -> Location:
     return Location(spark, str(tmp_path / "out"))
@@ -39,3 +45,18 @@ def location(spark: SparkSession, tmp_path: Path) -> Location:
 def frame(spark: SparkSession):
     """Builds a small DataFrame from a schema and rows."""
     return lambda schema, rows: literal_rows(spark, rows, schema)
+
+
+@pytest.fixture
+def uncoalesced(spark: SparkSession):
+    """Keeps small shuffles in several partitions, as large ones would be."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture(params=["sf_dir", "awkward_dir"])
+def tables_dir(request: pytest.FixtureRequest) -> str:
+    """The stored tables, and then their awkward copy."""
+    return request.getfixturevalue(request.param)

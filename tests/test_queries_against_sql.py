@@ -1,7 +1,10 @@
 """Every query that SQL can state gives the same columns, types and rows as that SQL in DuckDB."""
 
+from datetime import datetime
+
 import pytest
 
+from tablemill.errors import FitError
 from tablemill.queries import (
     cleaning,
     cleaning_sql,
@@ -30,6 +33,7 @@ from tablemill.queries import (
     validation,
     validation_sql,
 )
+from tests.awkward_tables import write_tables_from
 from tests.support import assert_matches_sql
 
 STATEMENTS = {
@@ -113,8 +117,65 @@ STATEMENTS = {
     streams.stream_state_refit: streams_sql.FIRE_STATISTICS,
     streams.stream_sample_groups: streams_sql.BIOPSIES_BY_MONTH,
 }
+REFUSE_WITHOUT_TRAINING = [runs.training_run, runs.training_run_knn, models.null_classifier, models.null_regressor]
+CARRY_ON_WITHOUT_TRAINING = [
+    runs.training_run_all_datasets,
+    runs.training_run_resume,
+    validation.tune_grid,
+    *[query for query in STATEMENTS if query.__module__ in (features.__name__, neighbours.__name__)],
+    exports.export_model,
+    exports.export_logs,
+    cleaning.impute_mean,
+    cleaning.impute_mode,
+    cleaning.outliers_zscore,
+    cleaning.outliers_iqr,
+    transforms.encode_one_hot,
+    transforms.bin_equal_width,
+    transforms.bin_equal_frequency,
+    transforms.select_features,
+]
+REPORT_ON_EMPTY_TABLES = [
+    profiles.profile_columns,
+    profiles.profile_numeric,
+    profiles.target_histogram,
+    evaluation.evaluate_alignment,
+    evaluation.metric_relative_deviation,
+    validation.repeated_holdout_nearest,
+    streams.stream_state_refit,
+]
+
+
+@pytest.fixture(scope="module")
+def untrained_dir(data_root, tmp_path_factory):
+    return write_tables_from(data_root / "sf0.001", tmp_path_factory.mktemp("later"), datetime(2023, 1, 1))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(data_root, tmp_path_factory):
+    return write_tables_from(data_root / "sf0.001", tmp_path_factory.mktemp("empty"), datetime(2100, 1, 1))
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_on_the_stored_tables(spark, sf_dir, query):
     assert_matches_sql(query(spark, sf_dir), STATEMENTS[query], sf_dir)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_on_awkward_tables(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
+
+
+@pytest.mark.parametrize("query", CARRY_ON_WITHOUT_TRAINING)
+def test_without_training_rows(spark, untrained_dir, query):
+    assert_matches_sql(query(spark, untrained_dir), STATEMENTS[query], untrained_dir)
+
+
+@pytest.mark.parametrize("query", REFUSE_WITHOUT_TRAINING)
+def test_a_model_without_training_rows_is_an_error(spark, untrained_dir, query):
+    with pytest.raises(FitError):
+        query(spark, untrained_dir)
+
+
+@pytest.mark.parametrize("query", REPORT_ON_EMPTY_TABLES)
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), STATEMENTS[query], empty_dir)
