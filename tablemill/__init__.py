@@ -7,7 +7,7 @@ from tablemill.models.base import Learner, Model, Roles
 from tablemill.operators.metrics import Metric, named_metrics
 from tablemill.operators.preparation import Preparation, Stage, Step
 from tablemill.plans.model_plan import ModelPlan, TrainedModel
-from tablemill.plans.registry import register_model, select_model, standard_plan
+from tablemill.plans.registry import ModelConfig, register_model, select_model, standard_plan
 from tablemill.session import build_session
 from tablemill.sources.artifacts import load_state, save_state
 from tablemill.sources.catalog import Catalog, DatasetSpec, Field
@@ -20,6 +20,7 @@ __all__ = [
     "Learner",
     "Metric",
     "Model",
+    "ModelConfig",
     "ModelPlan",
     "Preparation",
     "Roles",

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import json
 import sys
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,7 @@ from tablemill.errors import TablemillError
 from tablemill.jobs.ingest import LineStore, ingest_grids
 from tablemill.jobs.runs import MODES, TRAINING, run_model
 from tablemill.jobs.workspace import Workspace
+from tablemill.plans.registry import ModelConfig
 from tablemill.session import build_session
 from tablemill.sources.delimited import read_lines
 from tablemill.sources.grids import read_grid_files
@@ -30,7 +33,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for module in options.plugin:
         importlib.import_module(module)
     result = run_model(
-        options.model,
+        ModelConfig(**json.loads(options.config.read_text())) if options.config else options.model,
         options.dataset,
         options.mode,
         lines=_lines(spark, options),
@@ -61,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablemill", description="Prepare tables and learn from them on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     run = commands.add_parser("run", parents=[common], help="train a model, or predict with an exported one")
-    run.add_argument("--model", default="null_model")
+    model = run.add_mutually_exclusive_group()
+    model.add_argument("--model", default="null_model")
+    model.add_argument("--config", type=Path, help="JSON file with a model's name, settings, grid and metrics")
     run.add_argument("--dataset", default="cars")
     run.add_argument("--mode", default=TRAINING, choices=MODES)
     run.add_argument("--run-id", help="name under which the results are saved")

@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,8 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tablemill.errors import ConfigError, TooLargeError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASK = "task"
 BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 10
+_MAX_PARTITIONS_PER_SLOT = 32
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -151,3 +153,12 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give costly work per row to all task slots, even if the rows come from only a few files."""
     slots = task_slots(rows.sparkSession)
     return rows.repartition(slots) if len(rows.inputFiles()) < slots else rows
+
+
+def by_task(rows: DataFrame, n_tasks: int) -> GroupedData:
+    """Group rows by their ``task`` number from 0, and deal the groups out to partitions in turn.
+
+    Hashing would let a few costly groups collide, and adaptive execution would merge them for being small.
+    """
+    partitions = max(1, min(n_tasks, _MAX_PARTITIONS_PER_SLOT * task_slots(rows.sparkSession)))
+    return rows.repartitionById(partitions, TASK).groupBy(TASK)

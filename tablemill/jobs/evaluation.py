@@ -167,9 +167,7 @@ class ResultArchive:
 
     def export(self, entries: DataFrame, export_no: int) -> None:
         """Save the runs that occur in the entries, then summarize them from what was saved."""
-        marked = entries.withColumn("export_no", F.lit(export_no))
-        # Rebalancing gathers small runs into whole files and cuts a large run into many.
-        self.predictions.replace_partitions(marked.hint("rebalance", RUN_ID))
+        self.predictions.replace_partitions(entries.withColumn("export_no", F.lit(export_no)))
         exported = materialize(entries.select(RUN_ID).distinct())
         saved = self.predictions.read().join(exported.for_join(), RUN_ID, "left_semi")
         is_empty = F.col("predicted_class").isNull() & F.col("predicted_value").isNull()

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import cached, side_by_side
+from tablemill.execution import checkpoint, side_by_side
 from tablemill.functions.numeric import count_missing
 from tablemill.operators.merging import Revisions, newest_per_key
 from tablemill.sources import delimited
@@ -63,9 +63,9 @@ class UpsertedTable:
         self._upsert(self._candidates(rows, row_id, delivered=False))
 
     def deliver(self, lines: DataFrame) -> None:
-        with cached(delimited.lines_of(lines, self.spec)) as classified:
-            self.rejected_lines.append_new(delimited.set_aside(classified), delimited.LINE_KEY)
-            self._upsert(self._candidates(delimited.records(classified, self.spec), "line_id", delivered=True))
+        classified = checkpoint(delimited.lines_of(lines, self.spec))
+        self.rejected_lines.append_new(delimited.set_aside(classified), delimited.LINE_KEY)
+        self._upsert(self._candidates(delimited.records(classified, self.spec), "line_id", delivered=True))
 
     def read(self) -> DataFrame:
         """The current rows with their ``outcome`` since :meth:`store`: inserted, updated or kept."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.errors import FitError
-from tablemill.execution import cached, in_parallel, side_by_side, union_all
+from tablemill.execution import cached, checkpoint, in_parallel, side_by_side, union_all
 from tablemill.jobs.dashboard import export_reports
 from tablemill.jobs.features import PREPARATION, PREPARED, feature_job
 from tablemill.jobs.validation import SETTING_RANK, tune
@@ -19,7 +19,7 @@ from tablemill.operators.metrics import PREDICTION, Metric, score
 from tablemill.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, in_split
 from tablemill.plans.model_plan import ModelPlan, TrainedModel
 from tablemill.plans.recipes import split_by_year
-from tablemill.plans.registry import PlanMaker, select_model
+from tablemill.plans.registry import ModelConfig, select_model
 from tablemill.sources import delimited
 from tablemill.sources.artifacts import load_state, save_state
 from tablemill.sources.catalog import Catalog, DatasetSpec, require_one_of
@@ -42,7 +42,7 @@ class RunResult:
 
 
 def run_model(
-    model_name: str,
+    model: str | ModelConfig,
     dataset: str,
     mode: str,
     *,
@@ -59,24 +59,27 @@ def run_model(
     isn't a record, and save predictions, metrics, dashboard tables and a log under the run id.
     """
     require_one_of(mode, MODES, "mode")
-    spec = catalog[dataset]
-    plan = select_model(model_name, spec)
+    spec, model_name = catalog[dataset], _name_of(model)
+    plan = select_model(model, spec)
     exported = workspace.model(dataset, model_name)
     trained = load_state(exported) if mode == INFERENCE else None
     run = workspace.run(run_id or f"{dataset}-{model_name}-{mode}")
 
-    with cached(delimited.lines_of(lines, spec)) as classified:
-        quarantine(classified, run)
-        records = delimited.records(classified, spec)
-        if trained:
-            return inference_job(records, trained, plan.metrics, run, omit=spec.features)
-        feature_job(split(records), plan.preparation, run)
+    classified = checkpoint(delimited.lines_of(lines, spec))
+    quarantine(classified, run)
+    records = delimited.records(classified, spec)
+    if trained:
+        return inference_job(records, trained, plan.metrics, run, omit=spec.features)
+    feature_job(split(records), plan.preparation, run)
     return model_job(plan, run, exported, omit=spec.features)
 
 
+def _name_of(model: str | ModelConfig) -> str:
+    return model if isinstance(model, str) else model.name
+
+
 def train_every_dataset(
-    model_name: str,
-    make_plan: PlanMaker,
+    model: str | ModelConfig,
     *,
     lines: DataFrame,
     catalog: Catalog,
@@ -84,12 +87,13 @@ def train_every_dataset(
     split: Splitter = split_by_year,
 ) -> dict[str, RunResult]:
     """Train one model per dataset of the catalog, side by side. The lines are read and checked only once."""
-    specs = list(catalog)
+    specs, model_name = list(catalog), _name_of(model)
+    plans = {spec.name: select_model(model, spec) for spec in specs}
     with cached(delimited.classify(lines.distinct(), specs)) as classified:
         quarantine(classified, workspace.run(f"deliveries-{model_name}"))
 
         def train(spec: DatasetSpec) -> RunResult:
-            plan, run = make_plan(spec), workspace.run(f"{spec.name}-{model_name}-{TRAINING}")
+            plan, run = plans[spec.name], workspace.run(f"{spec.name}-{model_name}-{TRAINING}")
             feature_job(split(delimited.records(classified, spec)), plan.preparation, run)
             return model_job(plan, run, workspace.model(spec.name, model_name), omit=spec.features)
 

@@ -19,6 +19,7 @@ from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.preparation import state_table
 from tablemill.primitives.moments import MAX_CLASSES
 from tablemill.sources.artifacts import Savable
+from tablemill.sources.catalog import require_one_of
 
 SETTING = "setting_no"
 CONFIDENCE = "confidence"
@@ -63,6 +64,8 @@ class Learner(ABC):
 
     def with_setting(self, setting: Mapping[str, Any]) -> Learner:
         """This learner with some hyperparameters changed."""
+        for name in setting:
+            require_one_of(name, (field.name for field in dataclasses.fields(self)), "hyperparameter")
         return dataclasses.replace(self, **setting)
 
     def fit_grid(self, settings: Sequence[Mapping[str, Any]], train: DataFrame, roles: Roles) -> list[Model]:

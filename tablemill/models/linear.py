@@ -101,7 +101,13 @@ class DiscriminantModel(Model):
 
 @dataclass(frozen=True)
 class LinearDiscriminant(Learner):
-    """Normal classes with their own means, one pooled covariance and the training shares as priors."""
+    """Normal classes with their own means, one pooled covariance and the training shares as priors.
+
+    A singular covariance is an error. ``shrinkage`` prevents that by adding this share of each feature's overall
+    variance to its variance within the classes.
+    """
+
+    shrinkage: float = 0.0
 
     def fit(self, train: DataFrame, roles: Roles) -> DiscriminantModel:
         by_class = dict(sorted(scatter_by(roles.usable(train), roles.features, F.col(roles.label)).items()))
@@ -113,7 +119,7 @@ class LinearDiscriminant(Learner):
         offsets = np.array([part.mean - centre for part in by_class.values()])
 
         scale = _unit_scale(covariance + offsets.T @ offsets)
-        scaled = covariance / np.outer(scale, scale)
+        scaled = covariance / np.outer(scale, scale) + self.shrinkage * np.eye(len(scale))
         if np.linalg.eigvalsh(scaled)[0] <= _SINGULAR:
             raise FitError("the pooled covariance is singular")
         weights = np.linalg.solve(scaled, (offsets / scale).T).T / scale

@@ -14,7 +14,7 @@ from tablemill.functions.numeric import count_missing, finite, present
 from tablemill.operators.preparation import Stage, Step, state_table
 from tablemill.primitives.counts import modes
 from tablemill.primitives.lookup import lookup
-from tablemill.primitives.moments import summarize
+from tablemill.primitives.moments import Summary, summarize
 from tablemill.primitives.quantiles import quantiles
 
 
@@ -85,9 +85,12 @@ class MeanImputer(Stage):
     fallback: float | None = None
 
     def fit(self, train: DataFrame) -> Fill:
-        summaries = summarize(train, self.columns)
-        means = {name: s.mean if s.n_values else self.fallback for name, s in summaries.items()}
-        return Fill(means, as_double=True, statistic="mean")
+        return fill_with_means(summarize(train, self.columns), self.fallback)
+
+
+def fill_with_means(summaries: Mapping[str, Summary], fallback: float | None = None) -> Fill:
+    means = {name: summary.mean if summary.n_values else fallback for name, summary in summaries.items()}
+    return Fill(means, as_double=True, statistic="mean")
 
 
 @dataclass(frozen=True)
@@ -108,11 +111,9 @@ class ModeImputer(Stage):
     """Fill text or numbers with the most frequent training value, ties to the smallest; types stay."""
 
     columns: Sequence[str]
-    fallback: Any = None
 
     def fit(self, train: DataFrame) -> Fill:
-        found = modes(train, self.columns)
-        return Fill({name: self.fallback if v is None else v for name, v in found.items()}, statistic="mode")
+        return Fill(modes(train, self.columns), statistic="mode")
 
 
 @dataclass(frozen=True)

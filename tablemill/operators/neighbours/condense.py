@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize
+from tablemill.execution import TASK, Materialized, by_task, materialize
 from tablemill.functions.numeric import all_finite, feature_vector
 from tablemill.operators.neighbours.blocks import cut_into_blocks
 from tablemill.operators.neighbours.index import NeighbourIndex
@@ -62,7 +62,7 @@ def _consistent_store(points: Materialized, axes: Sequence[str], block_rows: int
     while True:
         tasks = min(blocks, max(1, store.count // _STORED_PER_TASK))
         work = _share_out(_judged(blocked, axes, store), blocks, tasks, block_rows)
-        added = work.groupBy("task").applyInArrow(absorb_misclassified, nothing.schema)
+        added = by_task(work, tasks).applyInArrow(absorb_misclassified, nothing.schema)
         grown = store.rows.coalesce(tasks).unionByName(added.withColumn("weight", unit_weight))
         before, store = store.count, materialize(grown)
         if blocks == 1 or store.count == before:
@@ -92,5 +92,4 @@ def _share_out(judged: DataFrame, blocks: int, tasks: int, block_rows: int) -> D
     if blocks_per_task > 1:
         turn = F.row_number().over(Window.partitionBy("block").orderBy("right", "id"))
         judged = judged.withColumn("turn", turn).where(F.col("turn") <= math.ceil(block_rows / blocks_per_task))
-    task = F.floor(F.col("block") / blocks_per_task).cast("int")
-    return judged.withColumn("task", task).repartitionById(tasks, "task")
+    return judged.withColumn(TASK, F.floor(F.col("block") / blocks_per_task).cast("int"))

@@ -26,8 +26,10 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from tablemill.errors import ConfigError
 from tablemill.execution import (
+    TASK,
     Materialized,
     as_struct,
+    by_task,
     checkpoint,
     literal_rows,
     materialize,
@@ -36,7 +38,7 @@ from tablemill.execution import (
     union_all,
 )
 from tablemill.functions.numeric import all_finite, feature_vector, finite
-from tablemill.operators.neighbours.blocks import Blocks, cut_into_blocks
+from tablemill.operators.neighbours.blocks import MAX_CELLS, Blocks, cut_into_blocks
 from tablemill.operators.neighbours.kdtree import TERMS
 from tablemill.operators.neighbours.kernels import Block, Rule, as_matrix, blocks_in_reach, nearest_of_each
 from tablemill.primitives.lookup import lookup
@@ -44,6 +46,7 @@ from tablemill.sources.catalog import require_one_of
 
 NEIGHBOURS = "_neighbours"
 BLOCK_ROWS = 1 << 17
+_MAX_BLOCK_GROWTH = 32
 _MIN_QUERIES_PER_TASK = 1 << 12
 
 Conclusion = Callable[[Column], Mapping[str, Column]]
@@ -90,7 +93,9 @@ class NeighbourIndex:
     """Searches :func:`stored_rows`. Their blocks are built at the first search and serve all later ones."""
 
     def __init__(self, stored: Materialized, rule: Rule, block_rows: int = BLOCK_ROWS):
-        self.stored, self.rule, self.block_rows = stored, rule, block_rows
+        self.stored, self.rule = stored, rule
+        # The map of cells is broadcast and so can't grow. From some billion rows on, the blocks grow instead.
+        self.block_rows = min(max(block_rows, stored.count // MAX_CELLS), _MAX_BLOCK_GROWTH * block_rows)
         self.spark = stored.rows.sparkSession
         carried = [T.StructField(f.name, f.dataType) for f in stored.rows.schema if f.name != "point"]
         entry = [T.StructField("rank", T.DoubleType()), *carried, T.StructField("distance", T.DoubleType())]
@@ -154,13 +159,13 @@ class NeighbourIndex:
 
         def at_home(probes: pa.Table, stored: pa.Table) -> pa.Table:
             queries = as_matrix(probes["point"])
-            neighbours, reach = Block(stored.drop_columns("task"), rule).nearest(queries)
+            neighbours, reach = Block(stored.drop_columns(TASK), rule).nearest(queries)
             further = blocks_in_reach(layout.value, queries, rule, reach, probes["block"][0].as_py())
             found = [probes["query"], neighbours, probes["_hash"], probes["point"], reach, further]
             return pa.table(found, schema=first_columns)
 
         def abroad(probes: pa.Table, stored: pa.Table) -> pa.Table:
-            block = Block(stored.drop_columns("task"), rule)
+            block = Block(stored.drop_columns(TASK), rule)
             neighbours, _ = block.nearest(as_matrix(probes["point"]), np.asarray(probes["reach"]))
             found = pa.table({"query": probes["query"], NEIGHBOURS: neighbours})
             return found.filter(np.asarray(neighbours.value_lengths()) > 0)
@@ -188,14 +193,12 @@ class NeighbourIndex:
             tasks += assignment[-1][-1]
         lanes = F.broadcast(literal_rows(self.spark, assignment, "block int, first_task int, n_tasks int"))
 
-        def by_task(rows: DataFrame, task: Column) -> DataFrame:
-            assigned = rows.join(lanes, "block").withColumn("task", task).drop("first_task", "n_tasks")
-            return assigned.repartitionById(max(1, tasks), "task")
-
         first_task, n_tasks = F.col("first_task"), F.col("n_tasks")
-        asked = by_task(probes, (first_task + F.pmod(F.xxhash64("point"), n_tasks)).cast("int"))
-        stored = by_task(self._blocks.rows, F.explode(F.sequence(first_task, first_task + n_tasks - 1)))
-        return asked.groupBy("task").cogroup(stored.drop("block").groupBy("task")).applyInArrow(search, schema)
+        one_task = (first_task + F.pmod(F.xxhash64("point"), n_tasks)).cast("int")
+        every_task = F.explode(F.sequence(first_task, first_task + n_tasks - 1))
+        asked = probes.join(lanes, "block").select(*probes.columns, one_task.alias(TASK))
+        stored = self._blocks.rows.join(lanes, "block").select(*self.stored.rows.columns, every_task.alias(TASK))
+        return by_task(asked, tasks).cogroup(by_task(stored, tasks)).applyInArrow(search, schema)
 
 
 def first_neighbours(neighbours: Column, rule: Rule) -> Column:

@@ -91,7 +91,8 @@ def _choose_split(points: np.ndarray, min_size: int) -> tuple[int, float] | None
     """Cut at or just below the median, so that equal values stay on one side."""
     count = points.shape[1]
     with np.errstate(over="ignore", invalid="ignore"):
-        widest_first = np.argsort(-points.var(axis=1), kind="stable")
+        # In single precision, axes that differ only by rounding noise tie, so the tree is the same every time.
+        widest_first = np.argsort(-points.var(axis=1).astype(np.float32), kind="stable")
     for axis in widest_first:
         values = points[axis]
         median = np.partition(values, count // 2)[count // 2]

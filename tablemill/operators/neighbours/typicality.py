@@ -1,8 +1,12 @@
 """How typical a row is of its class, and the most typical rows.
 
-The definition involves every pair of rows, so the arithmetic grows with the square of the number of
-*distinct* points. No pair ever becomes a row, though. Equal rows are merged into weighted entries, the
-entries are dealt into blocks, and each task takes one pair of blocks and returns two sums per entry.
+The definition involves every pair of rows, but no pair ever becomes a row here. Equal rows are first merged into
+weighted entries. Their sums are then found exactly, in whichever of two ways is cheaper:
+
+* by **tiles**: each task takes two blocks of entries and returns two sums per entry. The arithmetic is fast, but
+  it grows with the square of the number of entries.
+* by a **sweep** over the axes, which counts the rows at each squared distance from each point. It is bounded by
+  the size of the grid on which scores lie, so it takes over once that grid is densely filled.
 """
 
 from __future__ import annotations
@@ -10,10 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize, task_slots
+from tablemill.execution import TASK, Materialized, by_task, checkpoint, materialize, task_slots
+from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import all_finite, feature_vector
 from tablemill.operators.neighbours.index import point_key
 from tablemill.operators.neighbours.kernels import similarity_sums
@@ -21,62 +26,112 @@ from tablemill.primitives.lookup import lookup
 
 TYPICALITY = "typicality"
 BLOCK_ROWS = 1 << 16
+# How many pairs a tile handles in the time that the sweep takes for one row.
+PAIRS_PER_ROW = 100.0
 _MIN_BLOCK_ROWS = 1 << 12
 _TILES_PER_SLOT = 4
+_FEW_TILES = 1000
+_MAX_AXIS_VALUES = 256
 _RANKING_DECIMALS = 9
 
 
 def with_typicality(
-    rows: DataFrame, columns: Sequence[str], label: str, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    columns: Sequence[str],
+    label: str,
+    block_rows: int = BLOCK_ROWS,
+    pairs_per_row: float = PAIRS_PER_ROW,
 ) -> DataFrame:
     """The complete, labelled rows with their ``typicality``.
 
     That is a row's mean similarity ``1 / (1 + d)`` to the other rows of its class, over its mean similarity
     to the rows of all other classes; null if either set is empty.
     """
-    usable = rows.where(all_finite(columns) & F.col(label).isNotNull())
     key = point_key(columns) | {"_label": F.col(label)}
-    _, *coordinates, _ = key
-    located = usable.withColumns(key)
+    _, *axes, _ = key
+    located = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumns(key)
     counted = located.groupBy(*key).agg(F.count("*").alias("weight"))
-    marks = {"point": feature_vector(coordinates), "label": F.col("_label"), "entry": F.monotonically_increasing_id()}
-    entries = materialize(counted.withColumns(marks))
+    entries = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
+
+    has_many_tiles = (entries.count / block_rows) ** 2 / 2 > _FEW_TILES
+    if has_many_tiles and _sweep_size(entries.rows, axes) * pairs_per_row < entries.count**2 / 2:
+        sums = _sums_by_sweep(entries.rows, axes)
+    else:
+        sums = _sums_by_tiles(entries, axes, block_rows)
 
-    class_sizes = materialize(entries.rows.groupBy("label").agg(F.sum("weight").alias("class_size")))
+    class_sizes = materialize(entries.rows.groupBy("_label").agg(F.sum("weight").alias("class_size")))
     total, class_size = class_sizes.rows.agg(F.sum("class_size")).scalar(), F.col("class_size")
     # A row's similarity to itself is 1, and it is the only one to leave out.
     within = F.try_divide(F.col("same") - 1, class_size - 1)
     between = F.try_divide(F.col("other"), total - class_size)
-    summed = lookup(entries.rows, class_sizes, ["label"]).join(_similarity_sums(entries, block_rows), "entry")
+    summed = lookup(entries.rows, class_sizes, ["_label"]).join(sums, "entry")
     scores = summed.select(*key, F.try_divide(within, between).alias(TYPICALITY))
     return lookup(located, materialize(scores), list(key)).select(*rows.columns, TYPICALITY)
 
 
-def _similarity_sums(entries: Materialized, block_rows: int) -> DataFrame:
+def _sums_by_tiles(entries: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:
     """Per entry, its summed similarity to the rows of the ``same`` label and to those of any ``other``."""
     enough_for_all_slots = math.ceil(math.sqrt(2 * _TILES_PER_SLOT * task_slots(entries.rows.sparkSession)))
     worthwhile = min(enough_for_all_slots, entries.count // _MIN_BLOCK_ROWS)
     blocks = max(1, worthwhile, math.ceil(entries.count / block_rows))
 
-    own, partner = F.pmod(F.xxhash64("entry"), F.lit(blocks)), F.col("partner")
+    own, partner = F.pmod(F.xxhash64("_hash", "_label"), F.lit(blocks)), F.col("partner")
+    first, second = F.least(own, partner), F.greatest(own, partner)
     tiles = entries.rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
         "entry",
-        "point",
-        "label",
+        feature_vector(axes).alias("point"),
+        F.col("_label").alias("label"),
         "weight",
-        F.least(own, partner).alias("first"),
-        F.greatest(own, partner).alias("second"),
         F.signum(own - partner).alias("side"),
+        (second * (second + 1) / 2 + first).cast("int").alias(TASK),
     )
-    tasks = min(blocks * (blocks + 1) // 2, 64 * task_slots(entries.rows.sparkSession))
-    tile_no = F.expr("second * (second + 1) div 2 + first")
-    spread = tiles.withColumn("task", (tile_no % tasks).cast("int")).repartitionById(tasks, "task")
-    partial = spread.groupBy("task", "first", "second").applyInArrow(
-        similarity_sums, "entry bigint, same double, other double"
-    )
+    tasks = by_task(tiles, blocks * (blocks + 1) // 2)
+    partial = tasks.applyInArrow(similarity_sums, "entry bigint, same double, other double")
     return partial.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
 
 
+def _sums_by_sweep(entries: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """The same sums as :func:`_sums_by_tiles`, by moving every entry's weight to every point, an axis at a time.
+
+    Weights that have come equally far to the same place travel on as one row, which is what saves the work.
+    """
+    moving = entries.select(*axes, F.col("_label").alias("origin"), F.lit(0.0).alias("squared"), "weight")
+    for done, axis in enumerate(axes, start=1):
+        values = literal_array([value for (value,) in entries.select(axis).distinct().collect()], "double")
+        step = F.col("target") - F.col(axis)
+        moved = moving.withColumn("target", F.explode(values))
+        moved = moved.withColumns({axis: F.col("target"), "squared": F.col("squared") + step * step})
+        merged = moved.groupBy(*axes, "origin", "squared").agg(F.sum("weight").alias("weight"))
+        on_course = materialize(entries.select(*axes[:done], F.lit(True).alias("on_course")).distinct())
+        moving = checkpoint(lookup(merged, on_course, axes[:done]).where("on_course").drop("on_course"))
+
+    similarity = F.sum(F.col("weight") / (1 + F.sqrt("squared"))).alias("similarity")
+    arrived = moving.groupBy(*axes, "origin").agg(similarity).join(entries, list(axes))
+    is_same, similarity = F.col("origin") == F.col("_label"), F.col("similarity")
+    return arrived.groupBy("entry").agg(
+        F.sum(F.when(is_same, similarity)).alias("same"), F.sum(F.when(~is_same, similarity)).alias("other")
+    )
+
+
+def _sweep_size(entries: DataFrame, axes: Sequence[str]) -> float:
+    """About how many rows the sweep would handle; infinite unless all axes hold whole numbers, and few of them."""
+
+    def distinct(columns: Sequence[str]) -> Column:
+        return F.approx_count_distinct(F.xxhash64(F.lit(0), *columns))
+
+    per_axis = [
+        F.struct(distinct([axis]), distinct(axes[:place]), distinct(axes[place:]), F.bool_and(F.col(axis) % 1 == 0))
+        for place, axis in enumerate(axes)
+    ]
+    size, distances = 0, 1
+    for values, reached, remaining, is_whole in entries.agg(*per_axis).first():
+        if values > _MAX_AXIS_VALUES or not is_whole:
+            return math.inf
+        size += reached * remaining * min(distances, reached) * values
+        distances += (values - 1) ** 2
+    return size
+
+
 def most_typical(scored: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
     """The rows of :func:`with_typicality` that are the most typical of their class, ties to the smaller key."""
     best_first = Window.partitionBy(label).orderBy(F.round(TYPICALITY, _RANKING_DECIMALS).desc(), key)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.numeric import all_finite, finite
 from tablemill.operators.preparation import Stage, Step, pairs_table
-from tablemill.primitives.moments import summarize
+from tablemill.primitives.moments import Summary, summarize
 from tablemill.sources.artifacts import Savable
 
 
@@ -99,11 +99,16 @@ class Normalize(Step):
 
 @dataclass(frozen=True)
 class MinMaxScaler(Stage):
+    """Learn to normalize by the training range."""
+
     columns: Sequence[str]
 
     def fit(self, train: DataFrame) -> Normalize:
-        summaries = summarize(train, self.columns).items()
-        return Normalize({name: (s.min_value, s.max_value) if s.n_values else None for name, s in summaries})
+        return normalize_to_ranges(summarize(train, self.columns))
+
+
+def normalize_to_ranges(summaries: Mapping[str, Summary]) -> Normalize:
+    return Normalize({name: (s.min_value, s.max_value) if s.n_values else None for name, s in summaries.items()})
 
 
 @dataclass(frozen=True)
@@ -121,6 +126,8 @@ class Standardize(Step):
 
 @dataclass(frozen=True)
 class StandardScaler(Stage):
+    """Learn to standardize by the training mean and sample deviation."""
+
     columns: Sequence[str]
 
     def fit(self, train: DataFrame) -> Standardize:

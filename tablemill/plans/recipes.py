@@ -17,7 +17,7 @@ from tablemill.operators.encoding import (
     OneHotVector,
 )
 from tablemill.operators.extraction import Derive
-from tablemill.operators.missing import CountMissing, DropMissing, MeanImputer, MedianImputer, ModeImputer
+from tablemill.operators.missing import CountMissing, DropMissing, Fill, MeanImputer, MedianImputer, ModeImputer
 from tablemill.operators.outliers import QuantileClipper, ZScoreOutliers
 from tablemill.operators.preparation import Preparation
 from tablemill.operators.scaling import Log1p, MinMaxScaler, StandardScaler, TransformNumeric
@@ -55,7 +55,8 @@ def cars(spec: DatasetSpec) -> Preparation:
         {
             "encode": EncodeOrdinal(spec.levels([*spec.features, spec.label])),
             "count_missing": CountMissing(spec.features, "n_filled"),
-            "impute": ModeImputer(spec.features, fallback=0),
+            "impute": ModeImputer(spec.features),
+            "first_level": Fill({name: 0 for name, levels in spec.levels(spec.features).items() if levels}),
             "label": Derive({"label": spec.label}),
         }
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
 from tablemill.errors import ConfigError
 from tablemill.models.base import Learner, Roles
@@ -16,7 +17,7 @@ from tablemill.models.tree import DecisionTree
 from tablemill.operators.binning import EqualFrequencyBinner
 from tablemill.operators.domains import KeepDeclared, NullOutOfRange
 from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, OneHotColumns
-from tablemill.operators.metrics import named_metrics
+from tablemill.operators.metrics import METRICS, named_metrics
 from tablemill.operators.missing import MeanImputer
 from tablemill.operators.preparation import Preparation, Stage
 from tablemill.operators.scaling import StandardScaler
@@ -29,6 +30,7 @@ PlanMaker = Callable[[DatasetSpec], ModelPlan]
 RECORD_KEY = "line_id"
 DEFAULT_METRICS = {CLASSIFICATION: ("accuracy", "error_rate"), REGRESSION: ("mse", "rmse", "mae", "r2")}
 TREE_BINS = 32
+SLIGHT_SHRINKAGE = 1e-9
 
 _makers: dict[str, PlanMaker] = {}
 
@@ -45,9 +47,36 @@ def register_model(name: str) -> Callable[[PlanMaker], PlanMaker]:
     return register
 
 
-def select_model(name: str, spec: DatasetSpec) -> ModelPlan:
-    require_one_of(name, _makers, "model")
-    return _makers[name](spec)
+@dataclass(frozen=True)
+class ModelConfig:
+    """A model's name and what to change about its plan, in plain values that a JSON file can hold.
+
+    ``settings`` fixes hyperparameters, ``grid`` and ``metrics`` replace the plan's own, and ``prepare=False``
+    hands the declared features to the learner as they are.
+    """
+
+    name: str
+    settings: Mapping[str, Any] = field(default_factory=dict)
+    grid: Mapping[str, Sequence[Any]] | None = None
+    metrics: Sequence[str] | None = None
+    prepare: bool = True
+
+
+def select_model(model: str | ModelConfig, spec: DatasetSpec) -> ModelPlan:
+    """The plan that a model's name, or its whole config, stands for on a dataset."""
+    config = ModelConfig(model) if isinstance(model, str) else model
+    require_one_of(config.name, _makers, "model")
+    plan = _makers[config.name](spec)
+    if not config.prepare:
+        plan = replace(plan, preparation=Preparation(), roles=replace(plan.roles, features=spec.features))
+    if config.metrics is not None:
+        offered = {name: metric for name, metric in {**METRICS, **plan.metrics}.items() if metric.task == spec.task}
+        for name in config.metrics:
+            require_one_of(name, offered, f"{spec.task} metric")
+        plan = replace(plan, metrics={name: offered[name] for name in config.metrics})
+    unfixed = {name: values for name, values in plan.grid.items() if name not in config.settings}
+    grid = unfixed if config.grid is None else config.grid
+    return replace(plan, learner=plan.learner.with_setting(config.settings), grid=grid)
 
 
 def standard_plan(
@@ -90,15 +119,15 @@ def _for_classes(spec: DatasetSpec) -> DatasetSpec:
 
 
 @register_model("null_model")
-def null_model(spec: DatasetSpec, allow_empty: bool = False) -> ModelPlan:
-    learner = (NullClassifier if spec.task == CLASSIFICATION else NullRegressor)(allow_empty)
+def null_model(spec: DatasetSpec) -> ModelPlan:
+    learner = NullClassifier() if spec.task == CLASSIFICATION else NullRegressor()
     return ModelPlan(learner, Roles((), spec.label, RECORD_KEY), named_metrics(*DEFAULT_METRICS[spec.task]))
 
 
 @register_model("knn")
 def nearest_neighbours(spec: DatasetSpec) -> ModelPlan:
     learner = (KnnClassifier if spec.task == CLASSIFICATION else KnnRegressor)(decimals=9)
-    return dataclasses.replace(standard_plan(spec, learner), grid={"k": (1, 3, 5, 7)}, scored_splits=(TEST,))
+    return replace(standard_plan(spec, learner), grid={"k": (1, 3, 5, 7)}, scored_splits=(TEST,))
 
 
 @register_model("linear")
@@ -108,7 +137,7 @@ def linear(spec: DatasetSpec) -> ModelPlan:
 
 @register_model("discriminant")
 def discriminant(spec: DatasetSpec) -> ModelPlan:
-    return standard_plan(_for_classes(spec), LinearDiscriminant())
+    return standard_plan(_for_classes(spec), LinearDiscriminant(SLIGHT_SHRINKAGE))
 
 
 @register_model("tree")

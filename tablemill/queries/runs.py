@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +24,10 @@ from tablemill.operators.preparation import Preparation
 from tablemill.operators.splitting import SPLIT, TEST
 from tablemill.plans.model_plan import ModelPlan
 from tablemill.plans.recipes import split_by_year
-from tablemill.plans.registry import null_model, register_model, select_model
+from tablemill.plans.registry import ModelConfig, register_model, select_model
 from tablemill.queries.inputs import DIAGNOSIS, PERFORMANCE, RINGS, diagnosed_biopsies
 from tablemill.sources.artifacts import load_state, save_state
-from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec
+from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec, Field
 from tablemill.sources.tables import MACHINE_FEATURES, MEASUREMENTS, SCORES, Tables
 
 
@@ -66,8 +64,7 @@ def training_run_all_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     tables = Tables(spark, sf_dir)
     results = runs.train_every_dataset(
-        "null_model",
-        partial(null_model, allow_empty=True),
+        ModelConfig("null_model", {"allow_empty": True}),
         lines=tables["raw_lines"],
         catalog=tables.catalog,
         workspace=Workspace.scratch(spark),
@@ -165,12 +162,14 @@ def training_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit least squares for machine performance from saved prepared rows; returns the errors per split."""
-    plan = ModelPlan(LeastSquares(), PERFORMANCE, named_metrics("rmse", "mae", "relative_deviation"))
+    config = ModelConfig("linear", metrics=("rmse", "mae", "relative_deviation"), prepare=False)
+    fields = *[Field(name, "int") for name in MACHINE_FEATURES], Field("prp", "int", role="label")
+    plan = select_model(config, DatasetSpec("machines", REGRESSION, fields))
     workspace = Workspace.scratch(spark)
     run = workspace.run("machines-linear-training")
     complete = split_by_year(PERFORMANCE.usable(Tables(spark, sf_dir)["machines"]))
     feature_job(complete, plan.preparation, run, ["row_id", SPLIT, *MACHINE_FEATURES, "prp"])
-    metrics = runs.model_job(plan, run, workspace.model("machines", "linear")).metrics
+    metrics = runs.model_job(plan, run, workspace.model("machines", config.name)).metrics
     return metrics.groupBy(SPLIT).agg(
         _of_metric("rmse", "n_pairs").alias("n_rows"), *[_of_metric(name).alias(name) for name in plan.metrics]
     )

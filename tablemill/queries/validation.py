@@ -38,7 +38,7 @@ from tablemill.operators.splitting import (
 )
 from tablemill.plans import recipes
 from tablemill.plans.model_plan import ModelPlan
-from tablemill.plans.registry import TREE_BINS
+from tablemill.plans.registry import SLIGHT_SHRINKAGE, TREE_BINS
 from tablemill.queries.inputs import (
     DIAGNOSIS,
     RING_CLASSES,
@@ -64,7 +64,7 @@ def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     biopsies = diagnosed_biopsies(Tables(spark, sf_dir)).select("row_id", *SCORES, "diagnosis")
     folded = checkpoint(assign_folds(biopsies, "row_id", FOLDS, "diagnosis"))
     preparation = Preparation({"impute": MeanImputer(SCORES, fallback=0.0)})
-    plan = ModelPlan(LinearDiscriminant(), DIAGNOSIS, named_metrics("accuracy"), preparation)
+    plan = ModelPlan(LinearDiscriminant(SLIGHT_SHRINKAGE), DIAGNOSIS, named_metrics("accuracy"), preparation)
     return with_spread(validation.cross_validate(folded, plan, FOLDS), "accuracy")
 
 
@@ -142,7 +142,7 @@ def ring_class_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
         "null_model": plan(NullClassifier()),
         "knn": plan(KnnClassifier(k=5, decimals=9), standardize=standardize),
         "tree": plan(DecisionTree(), discretize=EqualFrequencyBinner(MEASUREMENTS, TREE_BINS)),
-        "discriminant": plan(LinearDiscriminant()),
+        "discriminant": plan(LinearDiscriminant(SLIGHT_SHRINKAGE)),
         "network": plan(NeuralNetwork(hidden=(5,)), standardize=standardize),
     }
     ranked = compare_on_holdout(run.table("split").write(split, ["split"]), plans, run)

@@ -29,7 +29,8 @@ REJECT_SCHEMA = (
 
 _ORIGIN = {"line_id": "bigint", "file_name": "string", "line_no": "bigint", "recorded_at": "timestamp_ntz"}
 _PADDING = " \t\r"
-_PADDING_PATTERN = r"[ \t\r]*+"
+_PAD = r"[ \t\r]"
+_PADDED_COMMA = f"(?:(?<!{_PAD}){_PAD}++)?,{_PAD}*+"
 _NUMBER_PATTERNS = {"int": r"-?[0-9]++", "bigint": r"-?[0-9]++", "double": r"-?[0-9]++(?:\.[0-9]++)?+"}
 # No type overflows with fewer digits, so most lines need no range check at all.
 _LONG_NUMBER = "[0-9]{10}"
@@ -82,12 +83,11 @@ def classify(lines: DataFrame, specs: Iterable[DatasetSpec]) -> DataFrame:
 def records(classified: DataFrame, spec: DatasetSpec) -> DataFrame:
     """A dataset's accepted lines as typed rows: where each line came from, then the declared fields."""
     accepted = classified.where((F.col("dataset") == spec.name) & (F.col("outcome") == ACCEPTED))
-    cells = F.col("cells")
     values = [
-        _text_of(F.get(cells, position), field.missing_token or "").try_cast(field.type).alias(field.name)
+        _unless_missing(F.get("cells", position), field.missing_token or "").try_cast(field.type).alias(field.name)
         for position, field in enumerate(spec.fields)
     ]
-    return accepted.withColumn("cells", F.split("line_text", ",")).select(*_ORIGIN, *values)
+    return accepted.withColumn("cells", _trimmed_cells(F.col("line_text"))).select(*_ORIGIN, *values)
 
 
 def record_schema(spec: DatasetSpec) -> str:
@@ -103,13 +103,12 @@ def set_aside(classified: DataFrame) -> DataFrame:
 
 def _outcome(spec: DatasetSpec) -> Column:
     text = F.col("line_text")
-    cells = F.split(text, ",")
     well_formed = text.rlike(r"\A" + ",".join(map(_field_pattern, spec.fields)) + r"\z")
     return (
         F.when(F.lit(spec.has_header) & (F.col("line_no") == 1), HEADER)
-        .when(text.isNull() | text.rlike(rf"\A{_PADDING_PATTERN}\z"), "blank")
-        .when(well_formed & (~text.rlike(_LONG_NUMBER) | _numbers_fit(cells, spec)), ACCEPTED)
-        .when(F.size(cells) != len(spec.fields), "field_count")
+        .when(text.isNull() | text.rlike(rf"\A{_PAD}*+\z"), "blank")
+        .when(well_formed & (~text.rlike(_LONG_NUMBER) | _numbers_fit(_trimmed_cells(text), spec)), ACCEPTED)
+        .when(F.size(F.split(text, ",")) != len(spec.fields), "field_count")
         .otherwise("bad_number")
     )
 
@@ -118,14 +117,14 @@ def _field_pattern(field: Field) -> str:
     if field.type == "string":
         return "[^,]*+"
     token = "" if field.missing_token is None else "|" + re.escape(field.missing_token)
-    return f"{_PADDING_PATTERN}(?:{_NUMBER_PATTERNS[field.type]}{token})?{_PADDING_PATTERN}"
+    return f"{_PAD}*+(?:{_NUMBER_PATTERNS[field.type]}{token})?{_PAD}*+"
 
 
 def _numbers_fit(cells: Column, spec: DatasetSpec) -> Column:
     """Whether each number of a well-formed line is in its type's range. A loop keeps the compiled code short."""
 
     def fits(cell: Column, field: Column) -> Column:
-        text = _text_of(cell, field["token"])
+        text = _unless_missing(cell, field["token"])
         number = F.when(field["type"] == "string", 0)
         for sql_type in _NUMBER_PATTERNS:
             number = number.when(field["type"] == sql_type, text.try_cast(sql_type))
@@ -135,7 +134,11 @@ def _numbers_fit(cells: Column, spec: DatasetSpec) -> Column:
     return F.array_min(F.zip_with(cells, literal_array(declared, "struct<type: string, token: string>"), fits))
 
 
-def _text_of(cell: Column, missing_token: Column | str) -> Column:
-    """A field's trimmed text, or null where it stands for a missing value."""
-    text = F.btrim(cell, F.lit(_PADDING))
-    return F.when(~text.isin("", missing_token), text)
+def _trimmed_cells(line: Column) -> Column:
+    """A line's fields without padding. Most lines have none inside and can take the much faster plain split."""
+    trimmed = F.btrim(line, F.lit(_PADDING))
+    return F.when(trimmed.rlike(_PAD), F.split(trimmed, _PADDED_COMMA)).otherwise(F.split(trimmed, ","))
+
+
+def _unless_missing(cell: Column, missing_token: Column | str) -> Column:
+    return F.when(~cell.isin("", missing_token), cell)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemill.errors import ConfigError, NotSavedError
@@ -199,8 +200,11 @@ class PartitionedTable:
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose key isn't stored yet. The key must be unique among the rows and not null.
 
-        Running it again after a failure adds exactly what is still missing.
+        Running it again after a failure adds exactly what is still missing. Only stored keys within the rows' own
+        range are compared, so with ids that rise over time Parquet's statistics skip most of the history.
         """
         if self.location.exists():
-            rows = rows.join(self.read().select(*key), list(key), "left_anti")
+            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            stored = self.read().select(*key).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+            rows = rows.join(stored, list(key), "left_anti")
         rows.select(self.schema.names).write.parquet(self.location.path, "append", self.partition_by)

@@ -23,10 +23,12 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For a few dozen keys that are combined before the shuffle: every partition would commit a store per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 class StreamJob(ABC):
-    """A streaming transformation and what to do with each of its micro-batches."""
+    """A streaming transformation, what to do with each micro-batch, and the Spark settings that suit them."""
 
     output_mode = "append"
     settings: Mapping[str, str] = {}
@@ -46,7 +48,7 @@ class StreamJob(ABC):
         """Start or resume from the job's checkpoint. The trigger is as for ``DataStreamWriter.trigger``."""
         writer = self.transform(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.write)
         writer = writer.option("checkpointLocation", (self.location / "checkpoint").path)
-        with _defaults(arrivals.sparkSession, self.settings):
+        with _applied(arrivals.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
@@ -55,16 +57,19 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open, just while a starting query takes its copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings just while a starting query takes its copy of the session's."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def read_arrivals(landing: Location, schema: str | T.StructType, files_per_batch: int = 1000) -> DataFrame:

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from tablemill.execution import literal_rows
 from tablemill.functions.numeric import count_missing
 from tablemill.jobs.evaluation import LABEL, ROW_ID, RUN_ID
+from tablemill.models.base import Roles
+from tablemill.models.baselines import ConstantModel
+from tablemill.operators.missing import fill_with_means
+from tablemill.operators.preparation import FittedPreparation
 from tablemill.operators.profiles import numeric_cells
+from tablemill.operators.scaling import normalize_to_ranges
+from tablemill.plans.model_plan import TrainedModel
 from tablemill.primitives.counts import VALUE
 from tablemill.primitives.moments import Summary, summary_of
 from tablemill.sources.storage import Location
-from tablemill.streaming.feed import STATE_ON_DISK, BatchVersions, StreamJob
+from tablemill.streaming.feed import SMALL_STATE, STATE_ON_DISK, BatchVersions, StreamJob
 
 
 class DailyAccuracyStream(StreamJob):
@@ -65,6 +71,7 @@ class RunningSummaryStream(StreamJob):
     """
 
     output_mode = "complete"
+    settings = SMALL_STATE
     _SCHEMA = (
         "field_name string, n_values bigint, n_missing bigint, min_value double, max_value double, "
         "mean double, sd double"
@@ -96,11 +103,19 @@ class RunningSummaryStream(StreamJob):
         """The state as :func:`~tablemill.primitives.moments.summarize` would give it for all rows so far."""
         return {name: Summary(*values) for name, *values in self.state().drop("n_missing").collect()}
 
+    def current_model(self, label: str) -> TrainedModel:
+        """The null regressor for one column, behind mean filling and min-max scaling of the others, as of now."""
+        features = self.summaries()
+        baseline = ConstantModel(label, "mean", features.pop(label).mean, "double")
+        steps = {"impute": fill_with_means(features), "normalize": normalize_to_ranges(features)}
+        return TrainedModel({}, Roles(list(features), label), FittedPreparation(steps), baseline)
+
 
 class MonthlyClassStream(StreamJob):
     """Counts arriving rows per month and class. ``classes`` maps a count's column name to its label value."""
 
     output_mode = "update"
+    settings = SMALL_STATE
 
     def __init__(self, location: Location, label: str, classes: Mapping[str, Any], features: Sequence[str]):
         super().__init__(location)

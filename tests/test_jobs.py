@@ -13,6 +13,7 @@ from tablemill import (
     Field,
     Learner,
     Model,
+    ModelConfig,
     ModelPlan,
     Preparation,
     Roles,
@@ -23,6 +24,7 @@ from tablemill import (
     named_metrics,
     register_model,
     run_model,
+    select_model,
 )
 from tablemill.cli import main
 from tablemill.errors import ConfigError, FitError, NotSavedError
@@ -123,6 +125,17 @@ def test_wrong_names_and_missing_models_are_errors(plant_lines, workspace):
         run("knn", "training", plant_lines.where(F.col("line_id") < 100), workspace)
 
 
+def test_a_config_changes_settings_grid_and_metrics():
+    plan = select_model(ModelConfig("knn", {"k": 9, "metric": "manhattan"}, metrics=["error_rate"]), PLANTS)
+    assert (plan.learner.k, plan.learner.metric, plan.grid, list(plan.metrics)) == (9, "manhattan", {}, ["error_rate"])
+    depths = select_model(ModelConfig("tree", grid={"max_depth": [2, 4]}, prepare=False), PLANTS)
+    assert depths.settings() == [{"max_depth": 2}, {"max_depth": 4}]
+    assert (depths.roles.features, depths.preparation) == (PLANTS.features, Preparation())
+    for wrong in (ModelConfig("knn", {"depth": 1}), ModelConfig("knn", metrics=["mse"])):
+        with pytest.raises(ConfigError, match="unknown"):
+            select_model(wrong, PLANTS)
+
+
 @dataclass(frozen=True)
 class Threshold(Learner, Model):
     """A model that a user might plug in."""

@@ -323,3 +323,18 @@ def test_column_expressions_score_a_network_as_mllib_does(toy):
     ours = NetworkModel(XY.features, classes, unpack_layers(fitted.weights.toArray(), sizes))
     theirs = fitted.transform(examples).select(F.array_max(vector_to_array("probability")))
     assert_rows(ours.predict(usable).select("confidence"), theirs.collect())
+
+
+@pytest.mark.parametrize(
+    ("query", "measure"),
+    [
+        (models.mlp_classifier, "max(confidence)"),
+        (models.predict, "min(confidence)"),
+        (validation.cross_validate, "min(accuracy)"),
+        (validation.ring_class_benchmark, "min(accuracy)"),
+        (runs.training_job, "min(metric_value) FILTER (WHERE metric = 'accuracy')"),
+        (runs.training_run_custom_model, "min(metric_value) FILTER (WHERE metric = 'within_one')"),
+    ],
+)
+def test_learners_with_open_results_cope_with_awkward_tables(spark, awkward_dir, query, measure):
+    assert 0 < query(spark, awkward_dir).selectExpr(measure).first()[0] <= 1

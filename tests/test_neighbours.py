@@ -10,10 +10,10 @@ from hypothesis import strategies as st
 
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import CondensedClassifier, KnnClassifier
+from tablemill.operators.neighbours import typicality
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import knn_join
 from tablemill.operators.neighbours.kernels import Block, Rule
-from tablemill.operators.neighbours.typicality import with_typicality
 from tablemill.queries import neighbours
 from tablemill.queries.shared_sql import COMPLETE_BIOPSIES, TRAINING, each
 from tablemill.sources.tables import SCORES, WEATHER
@@ -144,8 +144,17 @@ def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir)
     assert rows_of(neighbours.knn_join_approx(spark, tables_dir)) == found
 
 
-@pytest.mark.parametrize("step", [1.0, 0.37, 1e7])
-def test_typicality_over_many_tiles_equals_its_definition(frame, step):
+@pytest.mark.parametrize(
+    ("step", "options", "not_used"),
+    [
+        (1.0, {"block_rows": 500}, "_sums_by_sweep"),
+        (0.37, {"block_rows": 500}, "_sums_by_sweep"),
+        (1e7, {"block_rows": 500}, "_sums_by_sweep"),
+        (1.0, {"block_rows": 20, "pairs_per_row": 0.1}, "_sums_by_tiles"),
+    ],
+)
+def test_typicality_by_tiles_and_by_sweep_equals_its_definition(frame, monkeypatch, step, options, not_used):
+    monkeypatch.delattr(typicality, not_used)
     chance = np.random.default_rng(8)
     points = chance.integers(-3, 9, (1500, 3)) * step
     labels = np.array(["alone", *chance.choice(["x", "y", "z"], len(points) - 1)])
@@ -157,7 +166,7 @@ def test_typicality_over_many_tiles_equals_its_definition(frame, step):
         alike = labels == labels[key]
         within = (similarity[key, alike].sum() - 1) / (alike.sum() - 1)
         expected.append((key, within / similarity[key, ~alike].mean()))
-    assert_rows(with_typicality(rows, AXES, "label", block_rows=500).select("key", "typicality"), expected)
+    assert_rows(typicality.with_typicality(rows, AXES, "label", **options).select("key", "typicality"), expected)
 
 
 def sequential_store_size(points: np.ndarray, labels: np.ndarray) -> int:

@@ -85,11 +85,13 @@ def test_daily_counts_are_not_added_twice(frame, location):
     assert_rows(job.daily.read(), [(7, LATE.date(), 2, 2, 1, 0.5), (7, EARLY.date(), 1, 0, 0, None)])
 
 
-def test_running_statistics_equal_a_fit_on_all_rows(location):
+def test_running_statistics_equal_a_fit_on_all_rows(frame, location):
     first, second = [(1.0, None), (float("nan"), None)], [(3.0, None), (5.0, None)]
     job = deliver_with_a_crash(lambda: RunningSummaryStream(location, ["x", "y"]), "x double, y int", first, second)
     assert job.summaries() == {"x": Summary(3, 1.0, 5.0, 3.0, 2.0), "y": Summary(0, None, None, None, None)}
     assert rows_of(job.exported.read(before_batch=1), "field_name", "n_missing") == [("x", 1), ("y", 2)]
+    assert_rows(job.current_model("y").predict(frame("x double", [(None,), (9.0,)])), [(0.5, None), (2.0, None)])
+    assert job.current_model("x").model.value == 3.0
 
 
 def test_late_rows_change_the_majority_of_later_months(location):
