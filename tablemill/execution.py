@@ -25,6 +25,7 @@ TASK = "task"
 BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_CONCURRENT_JOBS = 10
 _MAX_PARTITIONS_PER_SLOT = 32
+_MIN_ROWS_PER_PARTITION = 50_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -101,9 +102,13 @@ def _content_bytes(value: DataFrame | Column, data_type: T.DataType) -> Column |
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached while several outputs are written from them."""
+    """Keep rows cached while several outputs are written from them.
+
+    Spark doesn't merge the small partitions of a cache or a micro-batch by itself, and every output would get a
+    tiny file from each of them. So they are merged here, once the number of rows is known.
+    """
     try:
-        yield rows.persist()
+        yield rows.coalesce(1 + rows.persist().count() // _MIN_ROWS_PER_PARTITION)
     finally:
         rows.unpersist()
 

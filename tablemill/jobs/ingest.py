@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import cached, in_parallel, side_by_side, spread, union_all
+from tablemill.execution import cached, checkpoint, in_parallel, side_by_side, spread, union_all
 from tablemill.functions.numeric import count_missing
 from tablemill.sources import delimited, grids
 from tablemill.sources.catalog import Catalog
@@ -49,12 +49,9 @@ class LineStore:
     def _distribute(self, lines: DataFrame, write: Callable[[PartitionedTable, DataFrame], None]) -> None:
         # Sorting gives each dataset its own cached column batches, which the other writers then skip.
         with cached(delimited.classify(lines.sortWithinPartitions("dataset"), self.catalog)) as classified:
-            write(self.quarantine, delimited.set_aside(classified))
-            in_parallel(
-                self.location.spark,
-                lambda spec: write(self.records(spec.name), delimited.records(classified, spec)),
-                self.catalog,
-            )
+            outputs = [(self.records(spec.name), delimited.records(classified, spec)) for spec in self.catalog]
+            outputs.append((self.quarantine, delimited.set_aside(classified)))
+            in_parallel(self.location.spark, lambda output: write(*output), outputs)
 
     def ledger(self) -> DataFrame:
         """Every stored line with its ``outcome``; records also have ``labelled`` and ``n_null_cells``."""
@@ -94,13 +91,12 @@ class LineStore:
 
 def ingest_grids(files: DataFrame, location: Location) -> DataFrame:
     """Save the ``cells`` of valid grid files, a ``quarantine`` of the others and a ``report`` of all."""
-    with cached(grids.check_grids(spread(files))) as checked:
-        ok = F.col("status") == grids.OK
-        report = Snapshots(location / "report").write(grids.grid_summary(checked))
-        rejected = checked.where(~ok).select("file_name", "file_text", "status")
-        side_by_side(
-            location.spark,
-            lambda: Snapshots(location / "cells").write(grids.grid_cells(checked.where(ok))),
-            lambda: Snapshots(location / "quarantine").write(rejected),
-        )
+    checked, ok = checkpoint(grids.check_grids(spread(files))), F.col("status") == grids.OK
+    rejected = checked.where(~ok).select("file_name", "file_text", "status")
+    report, *_ = side_by_side(
+        location.spark,
+        lambda: Snapshots(location / "report").write(grids.grid_summary(checked)),
+        lambda: Snapshots(location / "cells").write(grids.grid_cells(checked.where(ok))),
+        lambda: Snapshots(location / "quarantine").write(rejected),
+    )
     return report

@@ -52,13 +52,16 @@ _MIN_QUERIES_PER_TASK = 1 << 12
 Conclusion = Callable[[Column], Mapping[str, Column]]
 
 
-def point_key(columns: Sequence[str]) -> dict[str, Column]:
-    """Columns on which equal points meet: a hash, then the coordinates.
+def with_point_key(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add the columns on which equal points meet, and name them: ``_hash``, then the coordinates as doubles.
 
     Spark sorts by a leading long almost for free, whereas an array of doubles is rebuilt in every comparison.
+    The columns are generated rather than projected, because Catalyst would otherwise derive a constraint for
+    every mix of old and new names within the hash, which doubles the planning time with each column.
     """
-    coordinates = {f"_x{axis}": finite(name) for axis, name in enumerate(columns)}
-    return {"_hash": F.xxhash64(*coordinates.values()), **coordinates}
+    coordinates = [finite(name) for name in columns]
+    key = ["_hash", *(f"_x{axis}" for axis in range(len(columns)))]
+    return rows.select("*", F.inline(F.array(F.struct(F.xxhash64(*coordinates), *coordinates))).alias(*key)), key
 
 
 def stored_rows(
@@ -114,15 +117,14 @@ class NeighbourIndex:
         if is_small and not self._has_few_places:
             return self._search_in_place(rows, feature_vector(columns)).withColumns(conclusions).drop(NEIGHBOURS)
 
-        key = point_key(columns)
+        located, key = with_point_key(rows, columns)
         _, *coordinates = key
-        located = rows.withColumns(key)
-        distinct = located.where(all_finite(columns)).select(*key).distinct()
+        distinct = located.where(all_finite(coordinates)).select(*key).distinct()
         points = distinct.select("_hash", feature_vector(coordinates).alias("point"))
         found = self._search_in_place(points, F.col("point")) if is_small else self._search_blocks(points)
         answer = F.struct([value.alias(name) for name, value in conclusions.items()]).alias("_answer")
         axes = [F.col("point")[axis].alias(name) for axis, name in enumerate(coordinates)]
-        joined = lookup(located, materialize(found.select("_hash", *axes, answer)), list(key))
+        joined = lookup(located, materialize(found.select("_hash", *axes, answer)), key)
         return joined.select(*[name for name in rows.columns if name not in conclusions], "_answer.*")
 
     @cached_property

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablemill.execution import TASK, Materialized, by_task, checkpoint, materialize, task_slots
 from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import all_finite, feature_vector
-from tablemill.operators.neighbours.index import point_key
+from tablemill.operators.neighbours.index import with_point_key
 from tablemill.operators.neighbours.kernels import similarity_sums
 from tablemill.primitives.lookup import lookup
 
@@ -47,9 +47,9 @@ def with_typicality(
     That is a row's mean similarity ``1 / (1 + d)`` to the other rows of its class, over its mean similarity
     to the rows of all other classes; null if either set is empty.
     """
-    key = point_key(columns) | {"_label": F.col(label)}
-    _, *axes, _ = key
-    located = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumns(key)
+    usable = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumn("_label", F.col(label))
+    located, point_key = with_point_key(usable, columns)
+    axes, key = point_key[1:], [*point_key, "_label"]
     counted = located.groupBy(*key).agg(F.count("*").alias("weight"))
     entries = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
 
@@ -66,7 +66,7 @@ def with_typicality(
     between = F.try_divide(F.col("other"), total - class_size)
     summed = lookup(entries.rows, class_sizes, ["_label"]).join(sums, "entry")
     scores = summed.select(*key, F.try_divide(within, between).alias(TYPICALITY))
-    return lookup(located, materialize(scores), list(key)).select(*rows.columns, TYPICALITY)
+    return lookup(located, materialize(scores), key).select(*rows.columns, TYPICALITY)
 
 
 def _sums_by_tiles(entries: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablemill.execution import checkpoint
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import CondensedClassifier, KnnClassifier
 from tablemill.operators.neighbours import typicality
@@ -92,6 +93,14 @@ def test_a_busy_block_is_searched_by_several_tasks(frame):
     assert rows_of(found, "key", "neighbour_id") == list(enumerate(all_distances(queries, stored).argmin(axis=1)))
 
 
+@pytest.mark.parametrize("block_rows", [100, 10_000])
+def test_planning_stays_quick_for_many_columns(frame, block_rows):
+    points, axes = np.random.default_rng(12).integers(0, 2, (400, 40)), [f"x{axis}" for axis in range(40)]
+    rows = frame(f"key bigint, {each('@ int', axes)}, label bigint", keyed(points, range(400)))
+    model = KnnClassifier(k=1, block_rows=block_rows).fit(rows, Roles(axes, "label", "key"))
+    assert checkpoint(model.predict(rows)).where("prediction = key").count() == 400
+
+
 def test_no_queries_give_no_pairs(frame):
     stored = frame(POINTS, keyed(np.random.default_rng(5).normal(size=(100, 3))))
     assert knn_join(frame(POINTS, []), stored, AXES, "key", Rule(3), block_rows=20).count() == 0
