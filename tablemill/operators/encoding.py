@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablemill.errors import TooLargeError
 from tablemill.execution import Materialized, checkpoint, union_all
 from tablemill.functions.categorical import cycle_angle, indicators, level_at, level_position, unit_vector
 from tablemill.operators.preparation import Stage, Step, state_table
@@ -218,3 +219,17 @@ class OneHotEncoder(Stage):
     def fit(self, train: DataFrame) -> LearnedOneHot:
         indexer = IndexEncoder([self.column], by_frequency=False, outputs={self.column: self.output})
         return LearnedOneHot(self.column, self.output, indexer.fit(train))
+
+
+@dataclass(frozen=True)
+class IndicatorEncoder(Stage):
+    """Learn each column's levels, in code point order, for one 0/1 column each. Too many levels is an error."""
+
+    columns: Sequence[str]
+    max_levels: int = 100
+
+    def fit(self, train: DataFrame) -> OneHotColumns:
+        vocabulary = IndexEncoder(self.columns, by_frequency=False, inline_levels=self.max_levels).fit(train)
+        if vocabulary.long:
+            raise TooLargeError(f"more than {self.max_levels} levels in {', '.join(vocabulary.long)}")
+        return OneHotColumns.numbered(vocabulary.short)

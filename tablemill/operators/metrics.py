@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tablemill.execution import union_all
@@ -89,32 +89,40 @@ def metric_columns(metrics: Mapping[str, Metric], label: str, prediction: str =
     return [metric.value(F.col(label), F.col(prediction)).alias(name) for name, metric in metrics.items()]
 
 
+def _long_form(groups: GroupedData, label: Column, metrics: Mapping[str, Metric], *counts: Column) -> DataFrame:
+    pair = label, F.col(PREDICTION)
+    entries = [F.struct(F.lit(name), metric.n_pairs(*pair), metric.value(*pair)) for name, metric in metrics.items()]
+    totals = groups.agg(F.array(entries).alias("_metrics"), *counts)
+    long = F.inline("_metrics").alias("metric", "n_pairs", "metric_value")
+    return totals.select([long if name == "_metrics" else name for name in totals.columns])
+
+
 def score(scored: DataFrame, label: str, metrics: Mapping[str, Metric], by: Sequence[str] = ()) -> DataFrame:
     """All metrics from one aggregation, in long form: the groups, ``metric, n_pairs, metric_value``."""
-    pair = F.col(label), F.col(PREDICTION)
-    entries = [F.struct(F.lit(name), metric.n_pairs(*pair), metric.value(*pair)) for name, metric in metrics.items()]
-    totals = scored.groupBy(*by).agg(F.array(entries).alias("_metrics"))
-    return totals.select(*by, F.inline("_metrics").alias("metric", "n_pairs", "metric_value"))
+    return _long_form(scored.groupBy(*by), F.col(label), metrics)
 
 
 def evaluate(
-    labels: DataFrame, predictions: DataFrame, key: str, label: str, metrics: Mapping[str, Metric]
+    labels: DataFrame,
+    predictions: DataFrame,
+    key: str,
+    label: str,
+    metrics: Mapping[str, Metric],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Align two tables by their unique key and score the pairs, counting what is unmatched on each side.
+    """Align two tables by their unique key and :func:`score` the pairs; ``by`` names columns of the labels.
 
     ``n_unscored`` counts labelled rows without a prediction row, ``n_unknown`` predictions without a row.
     """
-    known = labels.select(key, label, F.lit(True).alias("_known"))
+    known = labels.select(key, label, *by, F.lit(True).alias("_known"))
     scored = predictions.select(key, PREDICTION, F.lit(True).alias("_scored"))
-    pair = F.when(F.col("_scored"), F.col(label)), F.col(PREDICTION)
-    entries = [F.struct(F.lit(name), metric.n_pairs(*pair), metric.value(*pair)) for name, metric in metrics.items()]
-    totals = known.join(scored, key, "full").agg(
-        F.array(entries).alias("_metrics"),
+    return _long_form(
+        known.join(scored, key, "full").groupBy(*by),
+        F.when(F.col("_scored"), F.col(label)),
+        metrics,
         F.count_if(F.col(label).isNotNull() & F.col("_scored").isNull()).alias("n_unscored"),
         F.count_if(F.col("_known").isNull()).alias("n_unknown"),
     )
-    long = F.inline("_metrics").alias("metric", "n_pairs", "metric_value")
-    return totals.select(long, "n_unscored", "n_unknown")
 
 
 def accuracy_table(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:

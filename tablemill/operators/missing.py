@@ -95,13 +95,14 @@ def fill_with_means(summaries: Mapping[str, Summary], fallback: float | None = N
 
 @dataclass(frozen=True)
 class MedianImputer(Stage):
-    """Fill with the exact training median, or with ``fallback`` in a column without training values."""
+    """Fill with the training median, or with ``fallback`` in a column without training values."""
 
     columns: Sequence[str]
     fallback: float | None = None
+    exact: bool = True
 
     def fit(self, train: DataFrame) -> Fill:
-        found = quantiles(train, self.columns, [0.5])
+        found = quantiles(train, self.columns, [0.5], self.exact)
         medians = {name: median[0] if median else self.fallback for name, median in found.items()}
         return Fill(medians, as_double=True, statistic="median")
 

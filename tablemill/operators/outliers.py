@@ -86,14 +86,15 @@ class RangeFences(Fences):
 
 @dataclass(frozen=True)
 class QuartileOutliers(Stage):
-    """Learn fences ``reach`` interquartile ranges beyond the exact training quartiles."""
+    """Learn fences ``reach`` interquartile ranges beyond the training quartiles."""
 
     columns: Sequence[str]
     reach: float = 1.5
+    exact: bool = True
 
     def fit(self, train: DataFrame) -> RangeFences:
         bounds = {}
-        for name, quartiles in quantiles(train, self.columns, [0.25, 0.75]).items():
+        for name, quartiles in quantiles(train, self.columns, [0.25, 0.75], self.exact).items():
             if quartiles:
                 lower, upper = quartiles
                 margin = self.reach * (upper - lower)
@@ -118,11 +119,12 @@ class Clamp(Step):
 
 @dataclass(frozen=True)
 class QuantileClipper(Stage):
-    """Learn to clamp long tails to two exact training quantiles."""
+    """Learn to clamp long tails to two training quantiles."""
 
     columns: Sequence[str]
     low: float = 0.01
     high: float = 0.99
+    exact: bool = True
 
     def fit(self, train: DataFrame) -> Clamp:
-        return Clamp(quantiles(train, self.columns, [self.low, self.high]))
+        return Clamp(quantiles(train, self.columns, [self.low, self.high], self.exact))

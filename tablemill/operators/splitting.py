@@ -59,13 +59,14 @@ def split_stratified(
     return numbered.withColumns({CLASS_SIZE: size, SPLIT: split}).drop(POSITION, GROUP_SIZE)
 
 
-def split_ordered(rows: DataFrame, order: Sequence[str], train_share: Fraction) -> DataFrame:
-    """Add ``row_position`` and ``split``: the first share trains, rounded down, and the rest is tested.
+def split_ordered(rows: DataFrame, order: Sequence[str], train: Fraction | int) -> DataFrame:
+    """Add ``row_position`` and ``split``: the first rows train and the rest are tested.
 
-    The order must end in a unique key.
+    ``train`` is their number, or their share, which is rounded down. The order must end in a unique key.
     """
     numbered = number_in_order(rows, order).rows
-    trains = F.col(POSITION) * train_share.denominator <= F.col(GROUP_SIZE) * train_share.numerator
+    whole = F.col(GROUP_SIZE) if isinstance(train, Fraction) else 1
+    trains = F.col(POSITION) * train.denominator <= whole * train.numerator
     return numbered.withColumn(SPLIT, F.when(trains, TRAIN).otherwise(TEST)).drop(GROUP_SIZE)
 
 

@@ -11,7 +11,7 @@ from tablemill.models.base import Learner, Roles
 from tablemill.models.baselines import NullClassifier, NullRegressor
 from tablemill.models.linear import LeastSquares, LinearDiscriminant
 from tablemill.models.logistic import LogisticClassifier
-from tablemill.models.neighbours import KnnClassifier, KnnRegressor
+from tablemill.models.neighbours import CondensedClassifier, KnnClassifier, KnnRegressor, TypicalInstanceClassifier
 from tablemill.models.network import NeuralNetwork
 from tablemill.models.tree import DecisionTree
 from tablemill.operators.binning import EqualFrequencyBinner
@@ -130,6 +130,16 @@ def nearest_neighbours(spec: DatasetSpec) -> ModelPlan:
     return replace(standard_plan(spec, learner), grid={"k": (1, 3, 5, 7)}, scored_splits=(TEST,))
 
 
+@register_model("typical_knn")
+def typical_neighbours(spec: DatasetSpec) -> ModelPlan:
+    return standard_plan(_for_classes(spec), TypicalInstanceClassifier())
+
+
+@register_model("condensed_knn")
+def condensed_neighbours(spec: DatasetSpec) -> ModelPlan:
+    return standard_plan(_for_classes(spec), CondensedClassifier())
+
+
 @register_model("linear")
 def linear(spec: DatasetSpec) -> ModelPlan:
     return standard_plan(spec, LogisticClassifier() if spec.task == CLASSIFICATION else LeastSquares())

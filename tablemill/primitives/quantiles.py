@@ -46,9 +46,15 @@ class OrderStatistics(NamedTuple):
 
 
 def quantiles(
-    rows: DataFrame, columns: Sequence[str], shares: Sequence[float]
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], exact: bool = True
 ) -> dict[str, tuple[float, ...] | None]:
-    """Quantiles interpolated linearly at position ``share * (n - 1)``; ``None`` for an empty column."""
+    """Quantiles interpolated linearly at position ``share * (n - 1)``; ``None`` for an empty column.
+
+    With ``exact=False`` a sketch finds values within a ten-thousandth of those ranks, always in one scan.
+    """
+    if not exact:
+        estimates = rows.agg(*[F.percentile_approx(finite(name), list(shares)) for name in columns]).first()
+        return {name: values and tuple(values) for name, values in zip(columns, estimates)}
 
     def positions(n_values: int) -> list[Fraction]:
         return [Fraction(str(share)) * (n_values - 1) for share in shares]

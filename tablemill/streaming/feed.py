@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +29,8 @@ STATE_ON_DISK = {
 # For a few dozen keys that are combined before the shuffle: every partition would commit a store per batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming transformation, what to do with each micro-batch, and the Spark settings that suit them."""
@@ -48,7 +53,7 @@ class StreamJob(ABC):
         """Start or resume from the job's checkpoint. The trigger is as for ``DataStreamWriter.trigger``."""
         writer = self.transform(arrivals).writeStream.outputMode(self.output_mode).foreachBatch(self.write)
         writer = writer.option("checkpointLocation", (self.location / "checkpoint").path)
-        with _applied(arrivals.sparkSession, self.settings):
+        with _STARTING, _applied(arrivals.sparkSession, self.settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
@@ -79,6 +84,20 @@ def read_arrivals(landing: Location, schema: str | T.StructType, files_per_batch
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(landing.path)
 
 
+def first_arrivals(arrivals: DataFrame, key: str) -> DataFrame:
+    """Each row the first time that its key arrives. Rows with the same key must be copies.
+
+    Streaming deduplication shuffles every row to its key's task, so masses of copies of one row would all meet in
+    one. They are therefore thinned out first, to one per Arrow batch, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([key])
+
+
 def backfill(job: StreamJob, history: DataFrame, instalments: int = 3) -> None:
     """Bring a new job up to date with a stored table, whose rows arrive unchanged in several instalments.
 

@@ -12,7 +12,7 @@ from tablemill.sources import delimited
 from tablemill.sources.artifacts import load_state
 from tablemill.sources.catalog import Catalog, DatasetSpec
 from tablemill.sources.storage import Location, PartitionedTable, Snapshots
-from tablemill.streaming.feed import STATE_ON_DISK, StreamJob
+from tablemill.streaming.feed import STATE_ON_DISK, StreamJob, first_arrivals
 
 
 class IngestStream(StreamJob):
@@ -25,7 +25,7 @@ class IngestStream(StreamJob):
         self.store = LineStore(location, catalog, streamed=True)
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.dropDuplicates(["line_id"])
+        return first_arrivals(arrivals, "line_id")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.store.load_batch(batch, batch_id)
@@ -47,7 +47,7 @@ class InferenceStream(StreamJob):
         self.quarantine = PartitionedTable(location / "quarantine", rejected_schema, [BATCH_ID])
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.where(F.col("dataset") == self.spec.name).dropDuplicates(["line_id"])
+        return first_arrivals(arrivals.where(F.col("dataset") == self.spec.name), "line_id")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(delimited.classify(batch, [self.spec])) as classified:

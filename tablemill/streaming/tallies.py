@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import literal_rows
+from tablemill.execution import literal_rows, materialize, union_all
 from tablemill.functions.numeric import count_missing
 from tablemill.jobs.evaluation import LABEL, ROW_ID, RUN_ID
 from tablemill.models.base import Roles
@@ -21,7 +21,7 @@ from tablemill.plans.model_plan import TrainedModel
 from tablemill.primitives.counts import VALUE
 from tablemill.primitives.moments import Summary, summary_of
 from tablemill.sources.storage import Location
-from tablemill.streaming.feed import SMALL_STATE, STATE_ON_DISK, BatchVersions, StreamJob
+from tablemill.streaming.feed import SMALL_STATE, STATE_ON_DISK, BatchVersions, StreamJob, first_arrivals
 
 
 class DailyAccuracyStream(StreamJob):
@@ -42,24 +42,20 @@ class DailyAccuracyStream(StreamJob):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         day = F.col("scored_at").cast("date").alias("day")
         wanted = arrivals.join(self.runs, RUN_ID, "left_semi")
-        return wanted.select("entry_id", RUN_ID, day, ROW_ID, "predicted_class").dropDuplicates(["entry_id"])
+        return first_arrivals(wanted.select("entry_id", RUN_ID, day, ROW_ID, "predicted_class"), "entry_id")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting first keeps a row that is scored again and again from piling up in the join.
-        alike = batch.groupBy(RUN_ID, "day", ROW_ID, "predicted_class").count()
-        n, label = F.col("count"), F.col(LABEL)
-        added = alike.join(self.labels, ROW_ID, "left").select(
-            RUN_ID,
-            "day",
-            n.alias("n_entries"),
-            F.when(label.isNotNull(), n).otherwise(0).alias("n_labelled"),
-            F.when(label == F.col("predicted_class"), n).otherwise(0).alias("n_correct"),
-        )
+        # Counting first keeps a row that is scored again and again from piling up in the join. Measuring lets a
+        # small batch go to the labels, instead of all labels being shuffled for it.
+        alike = materialize(batch.groupBy(RUN_ID, "day", ROW_ID, "predicted_class").count())
+        n = F.col("count")
+        labelled = self.labels.dropna(subset=LABEL).join(alike.for_join(), ROW_ID)
+        judged = {"n_labelled": n, "n_correct": F.when(F.col(LABEL) == F.col("predicted_class"), n)}
 
         def upsert(stored: DataFrame) -> DataFrame:
-            both = added.unionByName(stored.drop("accuracy")).groupBy(RUN_ID, "day")
-            totals = both.agg(*[F.sum(name).alias(name) for name in self._COUNTS])
-            return totals.withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
+            counts = union_all([stored, alike.rows.withColumn("n_entries", n), labelled.withColumns(judged)])
+            totals = counts.groupBy(RUN_ID, "day").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
+            return totals.fillna(0).withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
 
         self.daily.update(batch_id, upsert)
 

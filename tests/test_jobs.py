@@ -102,7 +102,9 @@ def test_a_training_run_saves_everything_it_made(plant_lines, workspace):
     assert counts == (1, 22, 16, 2, 0, 22, 6)
 
 
-@pytest.mark.parametrize("model_name", ["knn", "linear", "discriminant", "tree", "network"])
+@pytest.mark.parametrize(
+    "model_name", ["knn", "typical_knn", "condensed_knn", "linear", "discriminant", "tree", "network"]
+)
 def test_a_built_in_model_predicts_alike_in_both_modes(plant_lines, workspace, model_name):
     trained = run(model_name, "training", plant_lines, workspace)
     exported = files_under(workspace.model("plants", model_name).location.path)

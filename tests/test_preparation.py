@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemill import Preparation, load_state, save_state
+from tablemill.errors import TooLargeError
 from tablemill.operators.binning import BinByEdges, EqualFrequencyBinner, EqualWidthBinner
 from tablemill.operators.domains import KeepDeclared, NullOutOfRange
-from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, OneHotEncoder
+from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, IndicatorEncoder, OneHotEncoder
 from tablemill.operators.extraction import Assemble, Derive, PrincipalComponents
 from tablemill.operators.missing import DropMissing, GroupMeanImputer, MeanImputer, MedianImputer, ModeImputer
 from tablemill.operators.outliers import QuantileClipper, QuartileOutliers, ZScoreOutliers
@@ -24,6 +25,8 @@ NAN, INF = math.nan, math.inf
     [
         (MeanImputer(["x"]), [1, 2, 3, 4, None], [None, NAN, -INF, 9], [2.5, 2.5, 2.5, 9.0]),
         (MedianImputer(["x"]), [1, 2, 3, 400], [None], [2.5]),
+        (MedianImputer(["x"], exact=False), [1, 2, 400, NAN, NAN], [None], [2.0]),
+        (QuantileClipper(["x"], exact=False), [], [5], [5.0]),
         (MedianImputer(["x"]), [None], [None, 1], [None, 1.0]),
         (MeanImputer(["x"], fallback=0.0), [NAN], [None], [0.0]),
         (ModeImputer(["x"]), [2, 1, 2, 1], [NAN], [1.0]),
@@ -57,6 +60,10 @@ def test_a_level_first_seen_at_inference(frame):
     assert_rows(IndexEncoder(["x"]).fit(train).transform(new), enumerate([1, 0, -1, None]))
     hot = OneHotEncoder("x", "hot").fit(train).transform(new)
     assert_rows(hot.drop("x"), enumerate([[1, 0], [0, 1], [0, 0], [0, 0]]))
+    columns = IndicatorEncoder(["x"]).fit(train).transform(new)
+    assert_rows(columns.select("key", "x_0", "x_1"), [(0, 1, 0), (1, 0, 1), (2, 0, 0), (3, 0, 0)])
+    with pytest.raises(TooLargeError):
+        IndicatorEncoder(["x"], max_levels=1).fit(train)
 
 
 @pytest.mark.parametrize("inline_levels", [2, 100])

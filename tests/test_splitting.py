@@ -3,12 +3,13 @@
 import itertools
 import math
 from datetime import datetime
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablemill.operators.keys import with_row_key
-from tablemill.operators.splitting import assign_folds, split_random, split_stratified
+from tablemill.operators.splitting import assign_folds, split_ordered, split_random, split_stratified
 from tablemill.queries import splits
 from tests.support import assert_rows, connect, rows_of, select
 
@@ -76,6 +77,11 @@ def test_a_row_keeps_its_random_split_as_the_table_grows(spark):
     assert rows_of(split_random(spark.range(200), "id", seed=1)) != before
 
 
+@pytest.mark.parametrize("train", [3, Fraction(1, 3)])
+def test_an_ordered_holdout_takes_a_number_or_a_share(spark, train):
+    assert rows_of(split_ordered(spark.range(11), ["id"], train).where("split = 'train'"), "id") == [(0,), (1,), (2,)]
+
+
 def test_every_ballot_gets_its_own_key(spark, tables_dir):
     found = splits.with_row_key(spark, tables_dir)
     numbered = connect(tables_dir).sql("SELECT *, row_number() OVER (PARTITION BY ballots) FROM ballots")
