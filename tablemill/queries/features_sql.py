@@ -7,6 +7,7 @@ from tablemill.sources.tables import CAR_FEATURES, MACHINE_FEATURES, MEASUREMENT
 _MODE = (
     "(SELECT @ FROM coded WHERE split = 'train' AND @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1)"
 )
+_FIRST_LEVEL = "(SELECT 0 FROM dataset_columns WHERE field_key = 'cars.@' AND len(levels) > 0)"
 _VOTE = ", ".join(f"(@ IS NOT DISTINCT FROM '{level}')::INTEGER" for level in "yn?")
 _IN_RANGE = """CASE WHEN NOT EXISTS (FROM dataset_columns WHERE field_key = 'fires.@'
                                      AND (@ < min_value OR @ > max_value)) THEN @ END AS @"""
@@ -19,7 +20,7 @@ def _filled(source: str, statistic: str, columns: tuple[str, ...]) -> str:
 
 PREPARED_CARS = f"""
 WITH coded AS (SELECT row_id, {SPLIT} AS split, {each(CAR_CODE, (*CAR_FEATURES, "acceptability"))} FROM cars)
-SELECT row_id, split, {each(f"coalesce(@, {_MODE}, 0) AS @", CAR_FEATURES)}, acceptability AS label,
+SELECT row_id, split, {each(f"coalesce(@, {_MODE}, {_FIRST_LEVEL}) AS @", CAR_FEATURES)}, acceptability AS label,
        {each("(coded.@ IS NULL)::INTEGER", CAR_FEATURES, " + ")} AS n_filled
 FROM coded
 """

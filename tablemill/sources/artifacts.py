@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.ml import PipelineModel
 from pyspark.sql import types as T
 
-from tablemill.errors import ConfigError
+from tablemill.errors import ConfigError, NotSavedError
 from tablemill.execution import Materialized
 from tablemill.sources.storage import Location, Snapshots
 
@@ -80,6 +80,8 @@ def _decode(value: Any, folder: Location) -> Any:
             return _CLASSES[name](**_decode({"fields": fields}, folder))
         case {"table": name, "schema": schema, "count": count, "size": size}:
             rows = folder.spark.read.schema(T.StructType.fromJson(schema)).parquet((folder / name).path)
+            if rows.count() != count:
+                raise NotSavedError(f"{(folder / name).path} no longer has the {count} rows that were saved")
             return Materialized(rows, count, size)
         case {"mllib": name}:
             return PipelineModel.load((folder / name).path)

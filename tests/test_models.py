@@ -1,5 +1,6 @@
 """Fitted models against the same mathematics done directly in NumPy."""
 
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tablemill import Roles, load_state, save_state
-from tablemill.errors import FitError
+from tablemill.errors import FitError, NotSavedError
 from tablemill.models.base import Classes
 from tablemill.models.linear import LeastSquares, LinearDiscriminant
 from tablemill.models.logistic import LogisticClassifier
@@ -296,6 +297,14 @@ def test_a_loaded_model_predicts_like_the_fitted_one(spark, toy, location, learn
         learner.fit(toy.where("key < 0"), XY)
 
 
+@pytest.mark.parametrize("left_out", ["_manifest.json", "*.parquet"])
+def test_an_incomplete_export_fails_to_load(toy, location, left_out):
+    save_state(KnnClassifier().fit(toy, XY), Snapshots(location / "whole"))
+    shutil.copytree((location / "whole").path, (location / "part").path, ignore=shutil.ignore_patterns(left_out))
+    with pytest.raises(NotSavedError):
+        load_state(Snapshots(location / "part"))
+
+
 def test_least_squares_copes_with_constant_and_dependent_features(frame):
     rows = frame("a double, twice double, same double, y double", [(a, 2 * a, 0.1, 3 * a + 1) for a in (1.0, 2.5, 7.0)])
     model = LeastSquares().fit(rows, Roles(["a", "twice", "same"], "y"))
