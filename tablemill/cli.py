@@ -11,7 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemill.errors import TablemillError
+from tablemill.errors import ConfigError, TablemillError
 from tablemill.jobs.ingest import LineStore, ingest_grids
 from tablemill.jobs.runs import MODES, TRAINING, run_model
 from tablemill.jobs.workspace import Workspace
@@ -31,7 +31,10 @@ def _lines(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     for module in options.plugin:
-        importlib.import_module(module)
+        try:
+            importlib.import_module(module)
+        except ModuleNotFoundError as error:
+            raise ConfigError(f"the plugin {module!r} can't be imported: {error}") from error
     result = run_model(
         ModelConfig(**json.loads(options.config.read_text())) if options.config else options.model,
         options.dataset,

@@ -30,12 +30,14 @@ def all_finite(columns: Sequence[str]) -> Column:
     return F.expr(" AND ".join(map(_is_finite_text, columns)) or "true")
 
 
-def finite(column: str) -> Column:
-    """The column as a double, with NaN and infinities turned to null.
+def _finite_or_nan_text(name: str) -> str:
+    """The remainder by infinity leaves a finite number as it is and turns an infinite one to NaN."""
+    return f"{identifier(name)} % {number(math.inf)}"
+
 
-    The remainder by infinity leaves a finite number as it is and turns an infinite one to NaN.
-    """
-    return F.expr(f"nanvl({identifier(column)} % {number(math.inf)}, NULL)")
+def finite(column: str) -> Column:
+    """The column as a double, with NaN and infinities turned to null."""
+    return F.expr(f"nanvl({_finite_or_nan_text(column)}, NULL)")
 
 
 def present(rows: DataFrame, column: str) -> Column:
@@ -60,10 +62,10 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def clamp(value: Column, low: float, high: float) -> Column:
-    """Limit a double to a range. ``greatest`` would fill a null, so it passes through as NaN, which wins."""
-    raised = F.greatest(F.coalesce(value, F.lit(math.nan)), F.lit(low))
-    return F.nanvl(-F.greatest(-raised, F.lit(-high)), F.lit(None))
+def clamp(column: str, low: float, high: float) -> Column:
+    """:func:`finite`, limited to a range. ``greatest`` would fill a null, so it passes as NaN, which always wins."""
+    raised = f"greatest(coalesce({_finite_or_nan_text(column)}, {number(math.nan)}), {number(low)})"
+    return F.expr(f"nanvl(-greatest(-{raised}, {number(-high)}), NULL)")
 
 
 def bin_of(column: str, edges: Sequence[float]) -> Column:

@@ -48,8 +48,8 @@ class PredictionLog:
     runs: DataFrame
     labels: Mapping[str, Labels]
 
-    def runs_on(self, dataset: str) -> DataFrame:
-        return self.runs.where(F.col("dataset") == dataset)
+    def runs_on(self, *datasets: str) -> DataFrame:
+        return self.runs.where(F.col("dataset").isin(*datasets))
 
     def entries_on(self, dataset: str) -> DataFrame:
         return self.entries.join(self.runs_on(dataset), RUN_ID, "left_semi")
@@ -67,24 +67,27 @@ class PredictionLog:
         ``n_matched``, ``n_unlabelled`` and ``n_unknown`` count scored rows that have a label, lack one, or
         don't exist. ``n_unscored`` counts labelled rows that were left out, ``n_superseded`` older entries.
         """
-        return union_all(map(self._alignment_on, self.labels))
-
-    def _alignment_on(self, dataset: str) -> DataFrame:
-        rows = self.labels[dataset].rows.select(ROW_ID, F.col(LABEL).isNotNull().alias("labelled"))
-        scored = self.entries_on(dataset).groupBy(RUN_ID, ROW_ID).agg(F.count_distinct("entry_id").alias("n"))
-        labelled = F.col("labelled")
+        runs, labelled = self.runs_on(*self.labels).select(RUN_ID, "dataset"), F.col("labelled")
+        known = union_all(
+            labels.rows.select(F.lit(name).alias("dataset"), ROW_ID, F.col(LABEL).isNotNull().alias("labelled"))
+            for name, labels in self.labels.items()
+        )
+        per_row = self.entries.join(runs, RUN_ID).groupBy(RUN_ID, "dataset", ROW_ID)
+        scored = per_row.agg(F.count_distinct("entry_id").alias("n_entries"))
         counts = (
-            union_all([scored.join(rows, ROW_ID, "left"), self.runs_on(dataset).select(RUN_ID)])
-            .groupBy(RUN_ID)
+            union_all([scored.join(known, [ROW_ID, "dataset"], "left"), runs])
+            .groupBy(RUN_ID, "dataset")
             .agg(
                 F.count_if(labelled).alias("n_matched"),
                 F.count_if(~labelled).alias("n_unlabelled"),
                 (F.count(ROW_ID) - F.count(labelled)).alias("n_unknown"),
-                F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_superseded"),
+                F.sum(F.col("n_entries") - 1).alias("n_superseded"),
             )
         )
-        n_unscored = (rows.agg(F.count_if(labelled)).scalar() - F.col("n_matched")).alias("n_unscored")
-        return counts.select(RUN_ID, "n_matched", "n_unlabelled", "n_unknown", n_unscored, "n_superseded")
+        totals = known.groupBy("dataset").agg(F.count_if(labelled).alias("n_labelled"))
+        n_unscored = (F.col("n_labelled") - F.col("n_matched")).alias("n_unscored")
+        complete = counts.join(totals, "dataset", "left").fillna(0)
+        return complete.select(RUN_ID, "n_matched", "n_unlabelled", "n_unknown", n_unscored, "n_superseded")
 
     def requested_metrics(self, offered: Mapping[str, Sequence[str]] = RUN_METRICS) -> DataFrame:
         """Per run and distinct name in its ``metric_names``: ``metric, n_pairs, metric_value``.

@@ -64,7 +64,8 @@ class LineStore:
                 "labelled": F.col(spec.label).isNotNull(),
                 "n_null_cells": count_missing(stored, spec.names()),
             }
-            parts.append(stored.withColumns(facts).drop(*spec.names()))
+            origin = stored.drop(*spec.names()).columns
+            parts.append(stored.select(*origin, *[fact.alias(name) for name, fact in facts.items()]))
         return union_all(parts)
 
     def account_by_file(self) -> DataFrame:

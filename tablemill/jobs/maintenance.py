@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import checkpoint, side_by_side
+from tablemill.execution import checkpoint, materialize, side_by_side
 from tablemill.functions.numeric import count_missing
 from tablemill.operators.merging import Revisions, newest_per_key
 from tablemill.sources import delimited
@@ -78,15 +78,25 @@ class UpsertedTable:
 
     def _upsert(self, candidates: DataFrame) -> None:
         has_key = count_missing(candidates, self.key) == 0
-        contenders = candidates.where(has_key)
-        if self.current.exists():
-            contenders = contenders.unionByName(self.current.read())
-        ever_stored = F.bool_or("was_stored").alias("ever_stored")
-        winners = newest_per_key(contenders, self.key, self._PRECEDENCE, ever_stored)
-        winners = winners.withColumn("was_stored", F.col("ever_stored")).select(candidates.columns)
         without_key = PartitionedTable(self.location / "without_key", candidates.schema)
         side_by_side(
             self.location.spark,
-            lambda: self.current.write(winners),
-            lambda: without_key.append_new(candidates.where(~has_key), ["delivered", "source_id"]),
+            lambda: self.current.write(self._merged(candidates.where(has_key))),
+            lambda: without_key.append_new(candidates.where(~has_key), ["source_id", "delivered"]),
         )
+
+    def _merged(self, candidates: DataFrame) -> DataFrame:
+        """The next version. If the candidates are few, the stored rows of other keys pass by without a shuffle."""
+        if not self.current.exists():
+            return self._winners(candidates)
+        stored, key = self.current.read(), list(self.key)
+        contested = materialize(candidates.select(key).distinct())
+        if not contested.fits_broadcast:
+            return self._winners(candidates.unionByName(stored))
+        rivals, untouched = (stored.join(contested.for_join(), key, how) for how in ("left_semi", "left_anti"))
+        return self._winners(candidates.unionByName(rivals)).unionByName(untouched)
+
+    def _winners(self, candidates: DataFrame) -> DataFrame:
+        ever_stored = F.bool_or("was_stored").alias("ever_stored")
+        winners = newest_per_key(candidates, self.key, self._PRECEDENCE, ever_stored)
+        return winners.withColumn("was_stored", F.col("ever_stored")).select(candidates.columns)

@@ -1,4 +1,4 @@
-"""Judging a model on rows it hasn't seen: holdouts, cross-validation and grid search."""
+"""Scoring a model on rows it hasn't seen: holdouts, cross-validation and grid search."""
 
 from __future__ import annotations
 
@@ -42,9 +42,9 @@ def score_holdouts(rows: DataFrame, plan: ModelPlan, holdouts: Mapping[int, Colu
     workable = [number for number, n_train, n_test in sizes if n_train and n_test]
     if not workable:
         return table.withColumns(dict.fromkeys(plan.metrics, F.lit(None).cast("double")))
-    predictions = union_all(in_parallel(spark, held_out_predictions, workable))
-    scores = predictions.groupBy(name).agg(*metric_columns(plan.metrics, plan.roles.label))
-    return table.join(F.broadcast(scores), name, "left")
+    together = union_all([table, *in_parallel(spark, held_out_predictions, workable)])
+    counts = [F.max(count).alias(count) for count in ("n_train", "n_test")]
+    return together.groupBy(name).agg(*counts, *metric_columns(plan.metrics, plan.roles.label))
 
 
 def cross_validate(rows: DataFrame, plan: ModelPlan, folds: int) -> DataFrame:

@@ -30,8 +30,8 @@ def _total(values: Column) -> Column:
 class NeighbourModel(Model):
     """Predicts from the nearest stored rows.
 
-    It also adds the nearest one's ``neighbour_id``, the farthest one's distance as ``radius``, and their
-    number as ``n_voters``.
+    It also adds the nearest one's ``neighbour_id``, the farthest one's distance as ``neighbour_radius``,
+    and their number as ``n_voters``.
     """
 
     features: Sequence[str]
@@ -55,7 +55,7 @@ class NeighbourModel(Model):
         def with_evidence(neighbours: Column) -> dict[str, Column]:
             return self.conclude(neighbours) | {
                 "neighbour_id": F.get(neighbours["id"], 0),
-                "radius": F.array_max(neighbours["distance"]),
+                "neighbour_radius": F.array_max(neighbours["distance"]),
                 "n_voters": _total(neighbours["weight"]),
             }
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.functions.categorical import level_position, literal_array
+from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import all_finite, finite
 from tablemill.operators.preparation import Step
 from tablemill.sources.catalog import Field
@@ -33,14 +33,14 @@ class NullOutOfRange(Step):
 
 
 @dataclass(frozen=True)
-class KeepDeclared(Step):
-    """Drop training rows whose value isn't among the levels. With open levels every row stays."""
+class DropViolations(Step):
+    """Drop training rows in which any of the fields is outside its levels or range. Nulls never offend."""
 
-    column: str
-    levels: Sequence[str] | None
+    fields: Sequence[Field]
 
     def keeps(self, rows: DataFrame) -> Column | None:
-        return level_position(F.col(self.column), self.levels).isNotNull() if self.levels else None
+        checks = [check for field in self.fields for check in _checks(field)]
+        return F.coalesce(*checks).isNull() if checks else None
 
 
 def find_violations(rows: DataFrame, fields: Sequence[Field], key: str) -> DataFrame:

@@ -65,5 +65,5 @@ class Revisions:
             .when((kind == SET) & ~F.col("field_name").isin(*self.fields).eqNullSafe(True), "unknown_field")
             .when(F.col("_known").isNull(), f"unknown_{self.subject}")
         )
-        judged = lookup(log, known, [self.subject]).select(*log.columns, reason.alias("reason"))
-        return judged.dropna(subset="reason")
+        checked = lookup(log, known, [self.subject]).select(*log.columns, reason.alias("reason"))
+        return checked.dropna(subset="reason")

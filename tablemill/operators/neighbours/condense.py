@@ -61,7 +61,7 @@ def _consistent_store(points: Materialized, axes: Sequence[str], block_rows: int
     store = Materialized(nothing.withColumn("weight", unit_weight), 0, 0)
     while True:
         tasks = min(blocks, max(1, store.count // _STORED_PER_TASK))
-        work = _share_out(_judged(blocked, axes, store), blocks, tasks, block_rows)
+        work = _share_out(_against_store(blocked, axes, store), blocks, tasks, block_rows)
         added = by_task(work, tasks).applyInArrow(absorb_misclassified, nothing.schema)
         grown = store.rows.coalesce(tasks).unionByName(added.withColumn("weight", unit_weight))
         before, store = store.count, materialize(grown)
@@ -69,7 +69,7 @@ def _consistent_store(points: Materialized, axes: Sequence[str], block_rows: int
             return store.rows
 
 
-def _judged(points: DataFrame, axes: Sequence[str], store: Materialized) -> DataFrame:
+def _against_store(points: DataFrame, axes: Sequence[str], store: Materialized) -> DataFrame:
     """Add each point's ``gap`` to the store, its ``nearest_id`` there and whether that classes it ``right``."""
     known = points.withColumns({name: F.col("point")[axis] for axis, name in enumerate(axes)})
     found = NeighbourIndex(store, Rule(k=1)).search(known, axes, lambda found: {"nearest": F.get(found, 0)})
@@ -82,7 +82,7 @@ def _judged(points: DataFrame, axes: Sequence[str], store: Materialized) -> Data
     )
 
 
-def _share_out(judged: DataFrame, blocks: int, tasks: int, block_rows: int) -> DataFrame:
+def _share_out(points: DataFrame, blocks: int, tasks: int, block_rows: int) -> DataFrame:
     """Give each task a run of neighbouring blocks.
 
     A task with several blocks takes only one block's worth of their points, misclassified ones first. The
@@ -91,5 +91,5 @@ def _share_out(judged: DataFrame, blocks: int, tasks: int, block_rows: int) -> D
     blocks_per_task = math.ceil(blocks / tasks)
     if blocks_per_task > 1:
         turn = F.row_number().over(Window.partitionBy("block").orderBy("right", "id"))
-        judged = judged.withColumn("turn", turn).where(F.col("turn") <= math.ceil(block_rows / blocks_per_task))
-    return judged.withColumn(TASK, F.floor(F.col("block") / blocks_per_task).cast("int"))
+        points = points.withColumn("turn", turn).where(F.col("turn") <= math.ceil(block_rows / blocks_per_task))
+    return points.withColumn(TASK, F.floor(F.col("block") / blocks_per_task).cast("int"))

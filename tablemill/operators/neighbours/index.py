@@ -40,7 +40,7 @@ from tablemill.execution import (
 from tablemill.functions.numeric import all_finite, feature_vector, finite
 from tablemill.operators.neighbours.blocks import MAX_CELLS, Blocks, cut_into_blocks
 from tablemill.operators.neighbours.kdtree import TERMS
-from tablemill.operators.neighbours.kernels import Block, Rule, as_matrix, blocks_in_reach, nearest_of_each
+from tablemill.operators.neighbours.kernels import Block, BlockMap, Rule, as_matrix, nearest_of_each
 from tablemill.primitives.lookup import lookup
 from tablemill.sources.catalog import require_one_of
 
@@ -138,6 +138,7 @@ class NeighbourIndex:
         return math.prod(len(np.unique(axis)) for axis in axes) <= 4 * self.stored.count
 
     def _search_in_place(self, rows: DataFrame, point: Column) -> DataFrame:
+        """Search the whole store in every task, so that the queries needn't move."""
         stored, rule, arrow_type = self._small_store, self.rule, to_arrow_type(self.result_type)
 
         @F.arrow_udf(self.result_type)
@@ -154,6 +155,7 @@ class NeighbourIndex:
         return cut_into_blocks(self.stored, self.block_rows, self.rule.k)
 
     def _search_blocks(self, points: DataFrame) -> DataFrame:
+        """The two passes over distinct points. Each gets a ``query`` number under which its findings are merged."""
         rule, layout = self.rule, self._blocks.layout
         answer = f"query bigint, {NEIGHBOURS} {self.result_type.simpleString()}"
         first_answer = as_struct(f"{answer}, _hash bigint, point array<double>, reach double, further array<int>")
@@ -162,7 +164,7 @@ class NeighbourIndex:
         def at_home(probes: pa.Table, stored: pa.Table) -> pa.Table:
             queries = as_matrix(probes["point"])
             neighbours, reach = Block(stored.drop_columns(TASK), rule).nearest(queries)
-            further = blocks_in_reach(layout.value, queries, rule, reach, probes["block"][0].as_py())
+            further = BlockMap(*layout.value).in_reach(queries, reach, rule, home=probes["block"][0].as_py())
             found = [probes["query"], neighbours, probes["_hash"], probes["point"], reach, further]
             return pa.table(found, schema=first_columns)
 

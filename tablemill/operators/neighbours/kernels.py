@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain, combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -217,42 +218,53 @@ def nearest_of_each(block: Block, points: pa.Array, result_type: pa.DataType) ->
     return neighbours.take(pa.array(answer_of, mask=missing))
 
 
-def blocks_in_reach(layout: tuple, queries: np.ndarray, rule: Rule, reach: np.ndarray, home: int) -> pa.ListArray:
-    """Per query, the blocks other than its home block that could still hold a neighbour."""
-    arrays, first_block, n_blocks = layout
-    visits = [np.empty((2, 0), dtype=np.int32)]
-    for cell, numbers in KdTree(*arrays).within(queries, rule.box_reach(reach), rule.metric):
-        for block in range(first_block[cell], first_block[cell] + n_blocks[cell]):
-            if block != home:
-                visits.append(np.array([numbers, np.full_like(numbers, block)], dtype=np.int32))
-    query, block = np.hstack(visits)
-    order = np.argsort(query, kind="stable")
-    return _as_lists(query[order], pa.array(block[order]), reach.size)
+class BlockMap:
+    """Which blocks cover which region: a tree over the cells, and per node its first block and number of blocks.
+
+    It is built from plain arrays, which is the form in which it is broadcast.
+    """
+
+    def __init__(self, tree: tuple[np.ndarray, ...], first_block: np.ndarray, n_blocks: np.ndarray):
+        self.tree, self.first_block, self.n_blocks = KdTree(*tree), first_block, n_blocks
+
+    def home_of(self, queries: np.ndarray) -> np.ndarray:
+        """The first block of the cell into which each query falls."""
+        return self.first_block[self.tree.leaf_of(queries)]
+
+    def in_reach(self, queries: np.ndarray, reach: np.ndarray, rule: Rule, home: int) -> pa.ListArray:
+        """Per query, the blocks other than its home block that could still hold a neighbour."""
+        visits = [np.empty((2, 0), dtype=np.int32)]
+        for cell, numbers in self.tree.within(queries, rule.box_reach(reach), rule.metric):
+            for block in self.first_block[cell] + np.arange(self.n_blocks[cell]):
+                if block != home:
+                    visits.append(np.array([numbers, np.full_like(numbers, block)], dtype=np.int32))
+        query, block = np.hstack(visits)
+        order = np.argsort(query, kind="stable")
+        return _as_lists(query[order], pa.array(block[order]), reach.size)
 
 
 def similarity_sums(tile: pa.Table) -> pa.Table:
     """Per entry of a tile, the weighted sums of ``1 / (1 + d)`` over its partners of equal and other label.
 
-    A tile holds one block of entries, which are each other's partners, or two blocks told apart by ``side``.
+    A tile holds two blocks, with ``side`` -1 and 1, or one block with ``side`` 0 that is its own partner. Since
+    similarity is symmetric, each two chunks of entries meet only once and both get their sums from that.
     """
     points, labels, side = as_matrix(tile["point"]), _codes(tile["label"]), np.asarray(tile["side"])
-    own = labels[:, None] == np.arange(labels.max() + 1)
-    weights = own * np.asarray(tile["weight"], dtype=float)[:, None]
-    first, second = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    own_label = labels[:, None] == np.arange(labels.max() + 1)
+    weights = own_label * np.asarray(tile["weight"], dtype=float)[:, None]
+
+    def chunks_on(wanted: int) -> list[np.ndarray]:
+        return list(_chunks(np.flatnonzero(side == wanted), _LEAF_SIZE))
 
+    meetings = chain(product(chunks_on(-1), chunks_on(1)), combinations_with_replacement(chunks_on(0), 2))
     similarities = _similarity_by_table(points) or _similarity_by_formula(points)
     sums = np.zeros_like(weights)
-    chunks = [(chunk, weights[chunk]) for chunk in _chunks(first, _LEAF_SIZE)]
-    for partners in _chunks(second, _LEAF_SIZE):
-        partner_weights = weights[partners]
-        for chunk, chunk_weights in chunks:
-            # Similarity is symmetric, so a block that meets itself needs only half of its chunks.
-            if side[0] or chunk[0] <= partners[0]:
-                similarity = similarities(chunk, partners)
-                sums[chunk] += similarity @ partner_weights
-                if chunk[0] != partners[0]:
-                    sums[partners] += similarity.T @ chunk_weights
-    return pa.table({"entry": tile["entry"], "same": sums[own], "other": (sums * ~own).sum(axis=1)})
+    for one, other in meetings:
+        similarity = similarities(one, other)
+        sums[one] += similarity @ weights.take(other, axis=0)
+        if one is not other:
+            sums[other] += similarity.T @ weights.take(one, axis=0)
+    return pa.table({"entry": tile["entry"], "same": sums[own_label], "other": (sums * ~own_label).sum(axis=1)})
 
 
 def _similarity_by_formula(points: np.ndarray) -> Similarities:

@@ -110,7 +110,7 @@ class Clamp(Step):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
-            {name: clamp(finite(name), *pair) if pair else finite(name) for name, pair in self.bounds.items()}
+            {name: clamp(name, *pair) if pair else finite(name) for name, pair in self.bounds.items()}
         )
 
     def describe(self, spark: SparkSession) -> DataFrame:

@@ -35,7 +35,7 @@ def _three_way(is_train: Column, is_not_test: Column) -> Column:
 
 
 def split_by_time(rows: DataFrame, time: str, validation_from: date, test_from: date) -> DataFrame:
-    """Add ``split`` by the calendar, so that a model is judged on rows later than any it has seen."""
+    """Add ``split`` by the calendar, so that a model is scored on rows later than any it has seen."""
     return rows.withColumn(SPLIT, _three_way(before(time, validation_from), before(time, test_from)))
 
 

@@ -15,7 +15,7 @@ from tablemill.models.neighbours import CondensedClassifier, KnnClassifier, KnnR
 from tablemill.models.network import NeuralNetwork
 from tablemill.models.tree import DecisionTree
 from tablemill.operators.binning import EqualFrequencyBinner
-from tablemill.operators.domains import KeepDeclared, NullOutOfRange
+from tablemill.operators.domains import DropViolations, NullOutOfRange
 from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, OneHotColumns
 from tablemill.operators.metrics import METRICS, named_metrics
 from tablemill.operators.missing import MeanImputer
@@ -85,7 +85,7 @@ def standard_plan(
     """A plan that turns every feature into numbers according to its declared kind.
 
     Impossible readings and undeclared levels count as missing, and whatever is missing takes the training
-    mean. Rows with an undeclared label aren't trained on. ``finish`` makes the last stage from the features.
+    mean. Rows with an impossible label aren't trained on. ``finish`` makes the last stage from the features.
     """
     categorical = [name for name in spec.features if spec.field(name).kind != "numeric"]
     open_ended = [name for name in categorical if not spec.field(name).levels]
@@ -99,7 +99,7 @@ def standard_plan(
     one_hot = OneHotColumns.numbered({name: levels[1:] for name, levels in declared("nominal").items()})
     features = [*numeric, *declared("ordinal"), *open_ended, *cyclic.outputs, *one_hot.outputs]
     stages = {
-        "label": KeepDeclared(spec.label, spec.field(spec.label).levels),
+        "label": DropViolations([spec.field(spec.label)]),
         "ranges": NullOutOfRange(spec.ranges(numeric)),
         "ordinal": EncodeOrdinal(declared("ordinal")),
         **({"index": IndexEncoder(open_ended)} if open_ended else {}),

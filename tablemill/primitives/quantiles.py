@@ -2,7 +2,7 @@
 
 The first scan counts the values in buckets of about 1% relative width and notes each bucket's smallest and
 largest value. That places every wanted rank in one bucket, and settles it if the bucket holds a single value.
-Each further scan cuts only the unsettled buckets into 4,096 parts. Codes and scores take one scan and
+Each further scan cuts only the unsettled buckets into up to 4,096 parts. Codes and scores take one scan and
 readings of limited precision two. Only bucket counts are shuffled or collected, and the number of buckets is
 bounded by the format of a double, not by the number of rows.
 """
@@ -10,12 +10,11 @@ bounded by the format of a double, not by the number of rows.
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from fractions import Fraction
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,8 @@ from tablemill.functions.numeric import finite
 
 _BUCKETS_PER_DOUBLING = 64
 _SMALLEST_EXPONENT = -1075
-_FANOUT = 4096
+_MAX_PARTS_PER_SPAN = 1 << 12
+_MAX_PARTS = 1 << 20
 _SCANS_BEFORE_CHECKPOINT = 2
 
 
@@ -37,6 +37,26 @@ class _Span(NamedTuple):
     size: int
     below: int
 
+    def value_at(self, rank: int) -> float | None:
+        """The value at a rank, if the span's two ends already tell it."""
+        if self.low == self.high or rank == self.below:
+            return self.low
+        return self.high if rank == self.below + self.size - 1 else None
+
+
+class _Histogram(NamedTuple):
+    """The smallest value, largest value and size of each bucket that isn't empty, in rising order."""
+
+    low: np.ndarray
+    high: np.ndarray
+    size: np.ndarray
+
+    def narrow(self, span: _Span, rank: int) -> _Span:
+        """The bucket that holds a rank, given the span that this histogram divides."""
+        below = span.below + np.cumsum(self.size) - self.size
+        place = np.searchsorted(below, rank, side="right") - 1
+        return _Span(span.column_no, *(column[place].item() for column in (*self, below)))
+
 
 class OrderStatistics(NamedTuple):
     """A column's number of values and those that stand at the wanted 0-based ranks."""
@@ -81,28 +101,26 @@ def order_statistics(
 
     counts = dict.fromkeys(range(len(columns)), 0)
     located: dict[tuple[int, int], _Span] = {}
-    for column_no, buckets in _histograms(cells, "column_no", _logarithmic_bucket()).items():
-        spans = _spans(column_no, 0, buckets)
-        counts[column_no] = spans[-1].below + spans[-1].size
-        located |= {(column_no, rank): _span_of(rank, spans) for rank in ranks_for(counts[column_no])}
+    for column_no, histogram in _histograms(cells, "column_no", _logarithmic_bucket()).items():
+        counts[column_no] = int(histogram.size.sum())
+        whole = _Span(column_no, -math.inf, math.inf, counts[column_no], below=0)
+        located |= {(column_no, rank): histogram.narrow(whole, rank) for rank in ranks_for(whole.size)}
 
     scans = 1
-    while unsettled := {span for (_, rank), span in located.items() if _value_at(rank, span) is None}:
-        parents = sorted(unsettled)
-        inside = _within(cells, parents)
+    while unsettled := {key: span for key, span in located.items() if span.value_at(key[1]) is None}:
+        span_nos = {span: span_no for span_no, span in enumerate(set(unsettled.values()))}
+        inside = _within(cells, span_nos)
         if scans == _SCANS_BEFORE_CHECKPOINT:
             inside = checkpoint(inside)
             cells = inside.select("column_no", "value")
-        parts = {
-            parents[span_no]: _spans(parents[span_no].column_no, parents[span_no].below, buckets)
-            for span_no, buckets in _histograms(inside, "span_no", _linear_bucket()).items()
-        }
-        located |= {key: _span_of(key[1], parts[span]) for key, span in located.items() if span in unsettled}
+        parts = max(2, min(_MAX_PARTS_PER_SPAN, _MAX_PARTS // len(span_nos)))
+        histograms = _histograms(inside, "span_no", _linear_bucket(parts))
+        located |= {key: histograms[span_nos[span]].narrow(span, key[1]) for key, span in unsettled.items()}
         scans += 1
 
     found = {name: OrderStatistics(counts[column_no], {}) for column_no, name in enumerate(columns)}
     for (column_no, rank), span in located.items():
-        found[columns[column_no]].at_rank[rank] = _value_at(rank, span)
+        found[columns[column_no]].at_rank[rank] = span.value_at(rank)
     return found
 
 
@@ -112,46 +130,27 @@ def _logarithmic_bucket() -> Column:
     return F.signum(value) * F.floor((F.log2(F.abs(value)) - _SMALLEST_EXPONENT) * _BUCKETS_PER_DOUBLING)
 
 
-def _linear_bucket() -> Column:
+def _linear_bucket(parts: int) -> Column:
     """Equal parts of a span, or simply its distinct values once it has few."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    return F.when(F.col("size") <= _FANOUT, value).otherwise(F.floor((value - low) / (high - low) * _FANOUT))
+    return F.when(F.col("size") <= parts, value).otherwise(F.floor((value - low) / (high - low) * parts))
 
 
-def _within(cells: DataFrame, spans: Sequence[_Span]) -> DataFrame:
+def _within(cells: DataFrame, span_nos: Mapping[_Span, int]) -> DataFrame:
     """The cells that lie in the spans, of which there are at most as many as wanted ranks."""
     table = literal_rows(
         cells.sparkSession,
-        [(span_no, span.column_no, span.low, span.high, span.size) for span_no, span in enumerate(spans)],
+        [(span_no, span.column_no, span.low, span.high, span.size) for span, span_no in span_nos.items()],
         "span_no int, column_no int, low double, high double, size bigint",
     )
     joined = cells.join(F.broadcast(table), "column_no")
     return joined.where(F.col("value").between(F.col("low"), F.col("high")))
 
 
-def _histograms(cells: DataFrame, parent: str, bucket: Column) -> dict[int, list[tuple[float, float, int]]]:
-    """Per parent, the smallest value, largest value and size of each bucket that isn't empty."""
-    counted = cells.groupBy(parent, bucket.alias("bucket")).agg(F.min("value"), F.max("value"), F.count("*"))
-    histograms = defaultdict(list)
-    for parent_no, *extent in counted.drop("bucket").collect():
-        histograms[parent_no].append(tuple(extent))
-    return histograms
-
-
-def _spans(column_no: int, below: int, buckets: Iterable[tuple[float, float, int]]) -> list[_Span]:
-    spans = []
-    for low, high, size in sorted(buckets):
-        spans.append(_Span(column_no, low, high, size, below))
-        below += size
-    return spans
-
-
-def _span_of(rank: int, spans: Sequence[_Span]) -> _Span:
-    return spans[bisect_right(spans, rank, key=lambda span: span.below) - 1]
-
-
-def _value_at(rank: int, span: _Span) -> float | None:
-    """The value at a rank, if the span's two ends already tell it."""
-    if span.low == span.high or rank == span.below:
-        return span.low
-    return span.high if rank == span.below + span.size - 1 else None
+def _histograms(cells: DataFrame, parent: str, bucket: Column) -> dict[int, _Histogram]:
+    extent = F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
+    buckets = cells.groupBy(parent, bucket.alias("bucket")).agg(*extent).toArrow().to_pandas()
+    return {
+        parent_no: _Histogram(*(own[name].to_numpy() for name in _Histogram._fields))
+        for parent_no, own in buckets.sort_values("low").groupby(parent)
+    }

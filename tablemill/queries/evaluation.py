@@ -1,4 +1,4 @@
-"""Judging predictions that other models made. Of a run's entries for one row only the newest counts."""
+"""Evaluating predictions that other models made. Of a run's entries for one row only the newest counts."""
 
 from __future__ import annotations
 

@@ -73,11 +73,11 @@ WITH known AS (FROM ({COMPLETE_BIOPSIES}) WHERE {TRAINING}),
 tested AS (FROM ({COMPLETE_BIOPSIES}) WHERE NOT {TRAINING}), {_TYPICALITY},
 stores AS (SELECT 'all' AS store, * FROM known
            UNION ALL SELECT 'typical', * FROM known WHERE row_id IN (SELECT row_id FROM marked WHERE kept)),
-judged AS (SELECT store, q.diagnosis = arg_min(t.diagnosis, ({SCORE_DISTANCE}, t.row_id)) AS hit
+outcomes AS (SELECT store, q.diagnosis = arg_min(t.diagnosis, ({SCORE_DISTANCE}, t.row_id)) AS hit
            FROM tested q, stores t GROUP BY store, q.row_id, q.diagnosis)
 SELECT name AS store, (SELECT count(*) FROM stores WHERE store = name) AS n_stored, n_test,
        count(*) FILTER (hit) AS n_correct, n_correct / nullif(n_test, 0) AS accuracy
-FROM (VALUES ('typical'), ('all')) AS names(name) LEFT JOIN judged ON store = name,
+FROM (VALUES ('typical'), ('all')) AS names(name) LEFT JOIN outcomes ON store = name,
      (SELECT count(*) AS n_test FROM tested)
 GROUP BY name, n_test
 """

@@ -80,13 +80,13 @@ NEAREST_BIOPSY_BY_TRIAL = f"""
 WITH drawn AS (
     SELECT *, ('0x' || md5(trial || '|' || row_id)[:8])::BIGINT % 369 < 200 AS trains
     FROM ({COMPLETE_BIOPSIES}), range(1, 11) AS trials(trial)),
-judged AS (
+outcomes AS (
     SELECT trial, q.row_id, q.diagnosis = arg_min(t.diagnosis, ({SCORE_DISTANCE}, t.row_id)) AS hit
     FROM drawn q JOIN drawn t USING (trial) WHERE t.trains AND NOT q.trains GROUP BY trial, q.row_id, q.diagnosis),
 scores AS (
     SELECT trial::INTEGER AS trial, count(*) FILTER (trains) AS n_train, count(*) FILTER (NOT trains) AS n_test,
            avg(hit::INTEGER) AS accuracy
-    FROM range(1, 11) AS trials(trial) LEFT JOIN drawn USING (trial) LEFT JOIN judged USING (trial, row_id)
+    FROM range(1, 11) AS trials(trial) LEFT JOIN drawn USING (trial) LEFT JOIN outcomes USING (trial, row_id)
     GROUP BY trial)
 SELECT *, avg(accuracy) OVER () AS mean_accuracy, stddev_samp(accuracy) OVER () AS sd_accuracy FROM scores
 """

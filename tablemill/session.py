@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # HotSpot never compiles longer methods, so a wide projection runs faster split up than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Writing the three splits side by side spares every task a sort of its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Folds, trials and micro-batches repeat the same plans, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tablemill.errors import ConfigError
 from tablemill.execution import collect_at_most
 from tablemill.functions.numeric import feature_vector
+from tablemill.sources.artifacts import Savable
 
 CLASSIFICATION = "classification"
 REGRESSION = "regression"
@@ -19,6 +21,11 @@ FIELD_TYPES = ("string", "int", "bigint", "double")
 FIELD_ROLES = ("id", "feature", "label", "ignore")
 FIELD_KINDS = ("nominal", "ordinal", "cyclic", "numeric")
 MAX_DECLARED_FIELDS = 100_000
+# Columns that jobs and models put beside a dataset's own fields. Names with a leading underscore are theirs too.
+RESERVED_NAMES = (
+    *("line_id", "file_name", "line_no", "recorded_at", "batch_id", "split", "fold", "setting_no"),
+    *("prediction", "confidence", "probability", "neighbour_id", "neighbour_radius", "n_voters", "n_votes"),
+)
 
 
 def require_one_of(value: str, known: Iterable[str], what: str) -> None:
@@ -28,7 +35,7 @@ def require_one_of(value: str, known: Iterable[str], what: str) -> None:
 
 
 @dataclass(frozen=True)
-class Field:
+class Field(Savable):
     """One field of a dataset. ``None`` leaves the levels or an end of the range open."""
 
     name: str
@@ -41,6 +48,8 @@ class Field:
     missing_token: str | None = "?"
 
     def __post_init__(self) -> None:
+        if not re.fullmatch(r"[^\W_][^.`]*", self.name) or self.name.lower() in RESERVED_NAMES:
+            raise ConfigError(f"{self.name!r} can't be the name of a field")
         require_one_of(self.type, FIELD_TYPES, "field type")
         require_one_of(self.role, FIELD_ROLES, "field role")
         require_one_of(self.kind, FIELD_KINDS, "field kind")

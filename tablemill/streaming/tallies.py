@@ -50,10 +50,10 @@ class DailyAccuracyStream(StreamJob):
         alike = materialize(batch.groupBy(RUN_ID, "day", ROW_ID, "predicted_class").count())
         n = F.col("count")
         labelled = self.labels.dropna(subset=LABEL).join(alike.for_join(), ROW_ID)
-        judged = {"n_labelled": n, "n_correct": F.when(F.col(LABEL) == F.col("predicted_class"), n)}
+        outcomes = {"n_labelled": n, "n_correct": F.when(F.col(LABEL) == F.col("predicted_class"), n)}
 
         def upsert(stored: DataFrame) -> DataFrame:
-            counts = union_all([stored, alike.rows.withColumn("n_entries", n), labelled.withColumns(judged)])
+            counts = union_all([stored, alike.rows.withColumn("n_entries", n), labelled.withColumns(outcomes)])
             totals = counts.groupBy(RUN_ID, "day").agg(*[F.sum(name).alias(name) for name in self._COUNTS])
             return totals.fillna(0).withColumn("accuracy", F.try_divide("n_correct", "n_labelled"))
 

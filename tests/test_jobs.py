@@ -39,6 +39,7 @@ from tablemill.operators.merging import Revisions
 from tablemill.operators.missing import MeanImputer
 from tablemill.queries import runs, runs_sql
 from tablemill.queries.inputs import prediction_log
+from tablemill.sources.delimited import lines_of, records
 from tablemill.sources.storage import Snapshots
 from tablemill.sources.tables import SCHEMAS
 from tests.support import assert_rows, connect, rows_of
@@ -116,6 +117,15 @@ def test_a_built_in_model_predicts_alike_in_both_modes(plant_lines, workspace, m
     assert files_under(workspace.model("plants", model_name).location.path) == exported
 
 
+@pytest.mark.parametrize("model_name", ["knn", "typical_knn", "condensed_knn", "linear", "discriminant", "tree"])
+def test_everyday_field_names_collide_with_nothing(frame, model_name):
+    names = ("value", "count", "weight", "point", "id", "label", "radius", "shell weight")
+    spec = DatasetSpec("plain", "classification", (*map(Field, names), Field("class", "string", "label", "nominal")))
+    texts = [",".join([*(str(no // 6 * 50 + no * k % 7) for k in range(1, 9)), "ab"[no // 6]]) for no in range(12)]
+    rows = records(lines_of(frame(SCHEMAS["raw_lines"], lines_at(TRAIN, texts, dataset="plain")), spec), spec)
+    assert select_model(model_name, spec).fit(rows).predict(rows).where("prediction = class").count() == 12
+
+
 def test_wrong_names_and_missing_models_are_errors(plant_lines, workspace):
     for arguments in (("guess", "training", "plants"), ("knn", "testing", "plants"), ("knn", "training", "cars")):
         with pytest.raises(ConfigError, match="unknown"):
@@ -254,7 +264,9 @@ def test_revisions_give_the_same_table_in_any_batches(frame, location):
     assert rows_of(table.quarantine.read(), "revision_id", "reason") == reasons
 
 
-def test_late_and_repeated_deliveries_change_nothing(frame, location):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_late_and_repeated_deliveries_change_nothing(frame, location, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", broadcast_bytes)
     stored = [(1, 1.0, "sand", "herb", VALIDATION), (2, 2.0, "clay", "herb", TEST), (3, 3.0, None, "herb", TEST)]
     table = UpsertedTable(location, PLANTS, ["soil"])
     table.store(frame("id bigint, height double, soil string, kind string, recorded_at timestamp_ntz", stored), "id")

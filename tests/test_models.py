@@ -34,6 +34,7 @@ from tablemill.sources.storage import Snapshots
 from tablemill.sources.tables import CAR_FEATURES, MACHINE_FEATURES, MEASUREMENTS, SCORES, WEATHER
 from tests.support import assert_rows, rows_of, select
 
+TRAINS_WITH_POSSIBLE_LABEL = f"{SPLIT} = 'train' AND coalesce(prp >= 1, true)"
 XY = Roles(["x", "y"], "label", "key")
 TOY = "key bigint, x double, y double, label int"
 
@@ -121,7 +122,7 @@ def valid_machine_features(machines: pd.DataFrame) -> np.ndarray:
 
 
 def test_a_named_model_exposes_all_it_learned(spark, sf_dir):
-    train = select(sf_dir, f"FROM machines WHERE {SPLIT} = 'train'")
+    train = select(sf_dir, f"FROM machines WHERE {TRAINS_WITH_POSSIBLE_LABEL}")
     values, labelled = valid_machine_features(train), train.prp.notna().to_numpy()
     means = np.nanmean(values, axis=0)
     centred = np.nan_to_num(values - means)
@@ -138,7 +139,7 @@ def test_a_named_model_exposes_all_it_learned(spark, sf_dir):
 
 def test_a_model_of_deliveries_scores_the_stored_machines(spark, sf_dir):
     records = records_of("machines", dict.fromkeys((*MACHINE_FEATURES, "prp"), "INTEGER"))
-    train = select(sf_dir, f"WITH {PARSED_LINES} FROM ({records}) WHERE {SPLIT} = 'train'")
+    train = select(sf_dir, f"WITH {PARSED_LINES} FROM ({records}) WHERE {TRAINS_WITH_POSSIBLE_LABEL}")
     means = np.nanmean(valid_machine_features(train), axis=0)
     labelled, stored = train.dropna(subset="prp"), select(sf_dir, "FROM machines")
     fit = least_squares(np.nan_to_num(valid_machine_features(labelled) - means), labelled.prp)
@@ -148,7 +149,8 @@ def test_a_model_of_deliveries_scores_the_stored_machines(spark, sf_dir):
 
 def test_preparation_from_the_config_gives_complete_standardized_vectors(spark, tables_dir):
     prepared = features.feature_job(spark, tables_dir).toPandas()
-    assert sorted(prepared.row_id) == sorted(shellfish_of(tables_dir).row_id)
+    kept = select(tables_dir, f"FROM shellfish WHERE {SPLIT} <> 'train' OR coalesce(rings BETWEEN 1 AND 29, true)")
+    assert sorted(prepared.row_id) == sorted(kept.row_id)
     assert np.isfinite(np.stack(prepared.features)).all()
     train = np.stack(prepared[prepared.split == "train"].features)
     assert train.mean(axis=0) == pytest.approx(np.zeros(9), abs=1e-9)

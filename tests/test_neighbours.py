@@ -120,7 +120,7 @@ def test_shared_ties_all_vote(frame, block_rows):
         votes = Counter(labels[distances <= radius])
         expected.append((key, radius, votes.total(), min(votes, key=lambda label: (-votes[label], label))))
     filled = frame(POINTS, keyed(queries)).fillna(0.0)
-    assert_rows(model.predict(filled).select("key", "radius", "n_voters", "prediction"), expected)
+    assert_rows(model.predict(filled).select("key", "neighbour_radius", "n_voters", "prediction"), expected)
 
 
 def test_an_approximate_join_over_many_blocks_keeps_its_bound(frame):

@@ -5,10 +5,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tablemill import Preparation, load_state, save_state
+from tablemill import Field, Preparation, load_state, save_state
 from tablemill.errors import TooLargeError
 from tablemill.operators.binning import BinByEdges, EqualFrequencyBinner, EqualWidthBinner
-from tablemill.operators.domains import KeepDeclared, NullOutOfRange
+from tablemill.operators.domains import DropViolations, NullOutOfRange
 from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, IndicatorEncoder, OneHotEncoder
 from tablemill.operators.extraction import Assemble, Derive, PrincipalComponents
 from tablemill.operators.missing import DropMissing, GroupMeanImputer, MeanImputer, MedianImputer, ModeImputer
@@ -93,7 +93,7 @@ CHAIN = Preparation(
         "drop": DropMissing(["y"]),
         "impute": GroupMeanImputer(["x", "y"], by="site"),
         "fences": QuartileOutliers(["x"]),
-        "known": KeepDeclared("site", [f"site{number}" for number in range(5)]),
+        "known": DropViolations([Field("site", "string", levels=tuple(f"site{no}" for no in range(5)))]),
         "index": IndexEncoder(["site"], inline_levels=2),
         "shift": TransformNumeric({"y": Affine(2.0, 1.0)}),
         "derive": Derive({"product": "x * y"}),

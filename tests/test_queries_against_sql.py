@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from tablemill.errors import FitError
+from tablemill.execution import in_parallel
 from tablemill.queries import (
     cleaning,
     cleaning_sql,
@@ -117,6 +118,13 @@ STATEMENTS = {
     streams.stream_state_refit: streams_sql.FIRE_STATISTICS,
     streams.stream_sample_groups: streams_sql.BIOPSIES_BY_MONTH,
 }
+JOIN_WHAT_THEY_LEARN = [
+    cleaning.impute_mean,
+    loading.merge_biopsy_revisions,
+    neighbours.knn_classifier_hamming,
+    neighbours.typical_instances,
+    validation.tune_grid,
+]
 REFUSE_WITHOUT_TRAINING = [runs.training_run, runs.training_run_knn, models.null_classifier, models.null_regressor]
 CARRY_ON_WITHOUT_TRAINING = [
     runs.training_run_all_datasets,
@@ -156,12 +164,16 @@ def empty_dir(data_root, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_on_the_stored_tables(spark, sf_dir, query):
-    assert_matches_sql(query(spark, sf_dir), STATEMENTS[query], sf_dir)
+def test_on_the_stored_and_the_awkward_tables(spark, sf_dir, awkward_dir, query):
+    def compare(folder: str) -> None:
+        assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
+    in_parallel(spark, compare, [sf_dir, awkward_dir])
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_on_awkward_tables(spark, awkward_dir, query):
+
+@pytest.mark.parametrize("query", JOIN_WHAT_THEY_LEARN)
+def test_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, query):
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", 0)
     assert_matches_sql(query(spark, awkward_dir), STATEMENTS[query], awkward_dir)
 
 

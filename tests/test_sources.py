@@ -75,6 +75,9 @@ def test_configs_are_checked(spark, sf_dir, frame):
         DatasetSpec("unlabelled", "regression", (Field("x"),))
     with pytest.raises(ConfigError, match="field type"):
         Field("x", "decimal")
+    for name in ("Split", "_weight", "a.b", ""):
+        with pytest.raises(ConfigError, match="name of a field"):
+            Field(name)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
