@@ -16,8 +16,9 @@ from tablemill.execution import Materialized
 from tablemill.models.base import SETTING, Learner, Model, Roles
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.neighbours.condense import condense
-from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex, first_neighbours, stored_rows
+from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex, stored_rows
 from tablemill.operators.neighbours.kernels import Rule
+from tablemill.operators.neighbours.passes import first_neighbours
 from tablemill.operators.neighbours.typicality import most_typical, with_typicality
 from tablemill.operators.preparation import state_table
 

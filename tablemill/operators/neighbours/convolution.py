@@ -1,0 +1,118 @@
+"""Similarity sums as a convolution, for whole-number scores that fill much of their grid.
+
+Squared distances are then small whole numbers, on all of which ``1 / (1 + d)`` equals a weighted sum of a few dozen
+Gaussians to twelve digits or more. A Gaussian can be applied one axis at a time. So the weights are blurred along
+the *tail* axes, one task per combination of *head* axes, then reshuffled and blurred along the head axes. The work
+depends on the size of the grid and not on the number of pairs.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablemill.execution import task_slots
+from tablemill.functions.categorical import literal_array
+from tablemill.functions.numeric import feature_vector
+from tablemill.operators.neighbours.kernels import blur
+
+_GAUSSIANS = 48
+_MAX_RELATIVE_ERROR = 1e-12
+_MAX_SQUARED_DISTANCE = 1 << 13
+_MAX_CELLS_PER_TASK = 1 << 20
+_MAX_VALUES = 10_000
+_PARTITIONS_PER_SLOT = 4
+
+
+@dataclass(frozen=True)
+class ScoreGrid:
+    """The values that occur on each axis, and the Gaussians that add up to the similarity between them."""
+
+    head: dict[str, np.ndarray]
+    tail: dict[str, np.ndarray]
+    rates: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def under(cls, entries: DataFrame, axes: Sequence[str]) -> ScoreGrid | None:
+        """The grid on which the entries lie, if they are whole numbers and half of the grid fits in a task."""
+        found = entries.select(F.posexplode(feature_vector(axes))).distinct().take(_MAX_VALUES)
+        if len(found) == _MAX_VALUES or any(value % 1 for _, value in found):
+            return None
+        values = [(name, np.sort([value for no, value in found if no == axis])) for axis, name in enumerate(axes)]
+        head, tail = dict(values[: len(axes) // 2]), dict(values[len(axes) // 2 :])
+        farthest = sum(np.ptp(listed) ** 2 for _, listed in values)
+        per_task = max(_cells(tail), _cells(head) * len(tail[axes[-1]]))
+        if farthest > _MAX_SQUARED_DISTANCE or per_task > _MAX_CELLS_PER_TASK:
+            return None
+        rates, shares, error = _fit_gaussians(farthest)
+        return cls(head, tail, rates, shares) if error <= _MAX_RELATIVE_ERROR else None
+
+    def work(self, entries: DataFrame) -> int:
+        """How many cells :meth:`similarity_sums` would shuffle."""
+        return entries.select(*self.head, "_label").distinct().count() * _cells(self.tail)
+
+    def similarity_sums(self, entries: DataFrame) -> DataFrame:
+        """Per ``entry``, its summed similarity to the rows of the ``same`` label and to those of any ``other``."""
+        head, tail, rates, shares = list(self.head.values()), list(self.tail.values()), self.rates, self.shares
+        n_heads, n_tails, width = _cells(self.head), _cells(self.tail), len(tail[-1])
+
+        def along_tail(group: pa.Table) -> pa.Table:
+            """One row per strip, which is a line of cells along the last axis, with every Gaussian's values."""
+            weights = np.bincount(group["tail"], group["weight"], n_tails)
+            strips = np.stack([blur(weights, tail, rate).reshape(-1, width) for rate in rates], axis=1)
+            origin = {name: pa.repeat(group[name][0], len(strips)) for name in ("head", "label")}
+            return pa.table({"strip": np.arange(len(strips)), **origin, "blurred": [s.tobytes() for s in strips]})
+
+        def along_head(wanted: pa.Table, strips: pa.Table) -> pa.Table:
+            sums = {"same": np.zeros(len(wanted)), "other": np.zeros(len(wanted))}
+            for label in pc.unique(strips["label"]) if len(wanted) else []:
+                own = strips.filter(pc.equal(strips["label"], label))
+                dense = np.zeros((n_heads, rates.size, width))
+                dense[own["head"]] = np.frombuffer(b"".join(own["blurred"].to_pylist())).reshape(-1, rates.size, width)
+                total = sum(share * blur(dense[:, no], head, rates[no]) for no, share in enumerate(shares))
+                similarity = total.reshape(width, n_heads)[np.asarray(wanted["tail"]) % width, wanted["head"]]
+                is_same = np.asarray(pc.equal(wanted["label"], label))
+                sums["same"] += similarity * is_same
+                sums["other"] += similarity * ~is_same
+            return pa.table({"entry": wanted["entry"], **sums})
+
+        places = {"head": _place(self.head), "tail": _place(self.tail), "label": F.col("_label")}
+        placed = entries.withColumns(places).select("entry", "weight", *places)
+        strip_schema = f"strip bigint, head bigint, label {dict(placed.dtypes)['label']}, blurred binary"
+        # The groups are small to shuffle but large to blur, so adaptive execution mustn't merge them.
+        spread = placed.repartition(_PARTITIONS_PER_SLOT * task_slots(entries.sparkSession), "head", "label")
+        strips = spread.groupBy("head", "label").applyInArrow(along_tail, strip_schema)
+        by_strip = placed.toDF(*placed.columns).withColumn("strip", F.floor(F.col("tail") / width)).groupBy("strip")
+        return by_strip.cogroup(strips.groupBy("strip")).applyInArrow(
+            along_head, "entry bigint, same double, other double"
+        )
+
+
+def _cells(axes: dict[str, np.ndarray]) -> int:
+    return math.prod(len(values) for values in axes.values())
+
+
+def _place(axes: dict[str, np.ndarray]) -> Column:
+    """A row's cell among all combinations of the axes' values, the last axis running fastest."""
+    place = F.lit(0).cast("bigint")
+    for name, values in axes.items():
+        place = place * len(values) + F.array_position(literal_array(values, "double"), F.col(name)) - 1
+    return place
+
+
+def _fit_gaussians(farthest: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Rates and shares that match the similarity at every whole squared distance, and the worst relative error."""
+    squared = np.arange(farthest + 1)
+    rates = np.geomspace(0.05 / (farthest + 1), 10, _GAUSSIANS)
+    relative = np.exp(-np.outer(squared, rates)) * (1 + np.sqrt(squared))[:, None]
+    scale = np.linalg.norm(relative, axis=0)
+    shares = np.linalg.lstsq(relative / scale, np.ones(squared.size), 1e-15)[0] / scale
+    return rates, shares, np.abs(relative @ shares - 1).max()

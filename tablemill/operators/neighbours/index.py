@@ -1,13 +1,8 @@
 """The k-nearest-neighbour join, exact and without comparing all pairs.
 
-Stored rows that fit one block are broadcast, and queries are answered where they lie. Larger stores are cut
-into spatial blocks and searched in two passes:
-
-1. Each distinct query point goes to its own block. The k-th neighbour there limits how far it must look.
-2. It goes to those other blocks whose bounding box lies within that reach, and the findings are merged.
-
-No true neighbour can be missed, however far out a query lies. Busy blocks are copied to several tasks, and
-repeated points are collapsed on both sides first, so neither dense regions nor duplicates make a task large.
+Stored rows that fit one block are broadcast, and queries are answered where they lie. Larger stores are cut into
+spatial blocks, to which each distinct query point is sent in a few passes. Repeated points are collapsed on both
+sides first, so masses of duplicates don't make any task large.
 """
 
 from __future__ import annotations
@@ -22,32 +17,20 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablemill.errors import ConfigError
-from tablemill.execution import (
-    TASK,
-    Materialized,
-    as_struct,
-    by_task,
-    checkpoint,
-    literal_rows,
-    materialize,
-    spread,
-    task_slots,
-    union_all,
-)
+from tablemill.execution import Materialized, materialize, spread
 from tablemill.functions.numeric import all_finite, feature_vector, finite
-from tablemill.operators.neighbours.blocks import MAX_CELLS, Blocks, cut_into_blocks
+from tablemill.operators.neighbours.blocks import MAX_CELLS, cut_into_blocks
 from tablemill.operators.neighbours.kdtree import TERMS
-from tablemill.operators.neighbours.kernels import Block, BlockMap, Rule, as_matrix, nearest_of_each
+from tablemill.operators.neighbours.kernels import Block, Rule, as_matrix, nearest_of_each
+from tablemill.operators.neighbours.passes import NEIGHBOURS, BlockSearch
 from tablemill.primitives.lookup import lookup
 from tablemill.sources.catalog import require_one_of
 
-NEIGHBOURS = "_neighbours"
 BLOCK_ROWS = 1 << 17
 _MAX_BLOCK_GROWTH = 32
-_MIN_QUERIES_PER_TASK = 1 << 12
 
 Conclusion = Callable[[Column], Mapping[str, Column]]
 
@@ -121,7 +104,7 @@ class NeighbourIndex:
         _, *coordinates = key
         distinct = located.where(all_finite(coordinates)).select(*key).distinct()
         points = distinct.select("_hash", feature_vector(coordinates).alias("point"))
-        found = self._search_in_place(points, F.col("point")) if is_small else self._search_blocks(points)
+        found = self._search_in_place(points, F.col("point")) if is_small else self._block_search.run(points)
         answer = F.struct([value.alias(name) for name, value in conclusions.items()]).alias("_answer")
         axes = [F.col("point")[axis].alias(name) for axis, name in enumerate(coordinates)]
         joined = lookup(located, materialize(found.select("_hash", *axes, answer)), key)
@@ -151,73 +134,9 @@ class NeighbourIndex:
         return spread(rows).withColumn(NEIGHBOURS, nearest.asNondeterministic()(point))
 
     @cached_property
-    def _blocks(self) -> Blocks:
-        return cut_into_blocks(self.stored, self.block_rows, self.rule.k)
-
-    def _search_blocks(self, points: DataFrame) -> DataFrame:
-        """The two passes over distinct points. Each gets a ``query`` number under which its findings are merged."""
-        rule, layout = self.rule, self._blocks.layout
-        answer = f"query bigint, {NEIGHBOURS} {self.result_type.simpleString()}"
-        first_answer = as_struct(f"{answer}, _hash bigint, point array<double>, reach double, further array<int>")
-        first_columns = to_arrow_schema(first_answer)
-
-        def at_home(probes: pa.Table, stored: pa.Table) -> pa.Table:
-            queries = as_matrix(probes["point"])
-            neighbours, reach = Block(stored.drop_columns(TASK), rule).nearest(queries)
-            further = BlockMap(*layout.value).in_reach(queries, reach, rule, home=probes["block"][0].as_py())
-            found = [probes["query"], neighbours, probes["_hash"], probes["point"], reach, further]
-            return pa.table(found, schema=first_columns)
-
-        def abroad(probes: pa.Table, stored: pa.Table) -> pa.Table:
-            block = Block(stored.drop_columns(TASK), rule)
-            neighbours, _ = block.nearest(as_matrix(probes["point"]), np.asarray(probes["reach"]))
-            found = pa.table({"query": probes["query"], NEIGHBOURS: neighbours})
-            return found.filter(np.asarray(neighbours.value_lengths()) > 0)
-
-        route = {"block": self._blocks.home_of(F.col("point")), "query": F.monotonically_increasing_id()}
-        first = checkpoint(self._meet(checkpoint(points.withColumns(route)), at_home, first_answer))
-        visits = first.select("query", "point", "reach", F.explode("further").alias("block"))
-        findings = union_all([first, self._meet(visits, abroad, as_struct(answer))]).groupBy("query")
-        merged = findings.agg(
-            *[F.first(name, ignorenulls=True).alias(name) for name in points.columns],
-            F.sort_array(F.flatten(F.collect_list(NEIGHBOURS))).alias(NEIGHBOURS),
-        )
-        return merged.withColumn(NEIGHBOURS, first_neighbours(F.col(NEIGHBOURS), rule))
-
-    def _meet(
-        self, probes: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: T.StructType
-    ) -> DataFrame:
-        """Bring probes to their ``block``, which gets as many tasks as its number of probes calls for."""
-        visits = sorted(probes.groupBy("block").count().collect())
-        even_share = math.ceil(sum(count for _, count in visits) / task_slots(self.spark))
-        per_task = min(self.block_rows, max(_MIN_QUERIES_PER_TASK, even_share))
-        assignment, tasks = [], 0
-        for block, count in visits:
-            assignment.append((block, tasks, math.ceil(count / per_task)))
-            tasks += assignment[-1][-1]
-        lanes = F.broadcast(literal_rows(self.spark, assignment, "block int, first_task int, n_tasks int"))
-
-        first_task, n_tasks = F.col("first_task"), F.col("n_tasks")
-        one_task = (first_task + F.pmod(F.xxhash64("point"), n_tasks)).cast("int")
-        every_task = F.explode(F.sequence(first_task, first_task + n_tasks - 1))
-        asked = probes.join(lanes, "block").select(*probes.columns, one_task.alias(TASK))
-        stored = self._blocks.rows.join(lanes, "block").select(*self.stored.rows.columns, every_task.alias(TASK))
-        return by_task(asked, tasks).cogroup(by_task(stored, tasks)).applyInArrow(search, schema)
-
-
-def first_neighbours(neighbours: Column, rule: Rule) -> Column:
-    """Cut a sorted array of candidates down to the neighbours under the rule."""
-    if not rule.share_ties:
-        return F.slice(neighbours, 1, rule.k)
-
-    def advance(so_far: Column, entry: Column) -> Column:
-        passed = F.struct((so_far["weight"] + entry["weight"]).alias("weight"), entry["rank"].alias("rank"))
-        return F.when(so_far["weight"] < rule.k, passed).otherwise(so_far)
-
-    start = F.struct(F.lit(0).cast("bigint").alias("weight"), F.lit(0.0).alias("rank"))
-    return F.aggregate(
-        neighbours, start, advance, lambda kth: F.filter(neighbours, lambda entry: entry["rank"] <= kth["rank"])
-    )
+    def _block_search(self) -> BlockSearch:
+        blocks = cut_into_blocks(self.stored, self.block_rows, self.rule.k)
+        return BlockSearch(blocks, self.rule, self.result_type, max_queries_per_task=self.block_rows)
 
 
 def knn_join(

@@ -25,6 +25,14 @@ def reduced_distance(metric: str, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+class Reached(NamedTuple):
+    """A leaf, the numbers of the points that reach it, and their reduced distances to its box."""
+
+    leaf: int
+    numbers: np.ndarray
+    gaps: np.ndarray
+
+
 class KdTree(NamedTuple):
     """One entry per node. A node's children are ``left`` and ``left + 1``; ``low`` and ``high`` are its box."""
 
@@ -54,8 +62,8 @@ class KdTree(NamedTuple):
             lows[node], highs[node] = lows[children].min(axis=0), highs[children].max(axis=0)
         return self._replace(low=lows, high=highs)
 
-    def within(self, points: np.ndarray, reach: np.ndarray, metric: str) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf that some points can reach, with the numbers of those points."""
+    def within(self, points: np.ndarray, reach: np.ndarray, metric: str) -> Iterator[Reached]:
+        """Each leaf that some points can reach."""
         pending = [(0, np.arange(points.shape[1]))]
         while pending:
             node, numbers = pending.pop()
@@ -63,10 +71,11 @@ class KdTree(NamedTuple):
             if low[0] > high[0]:
                 continue
             candidates = points.take(numbers, axis=1)
-            gaps = TERMS[metric](candidates, np.minimum(np.maximum(candidates, low), high))
-            numbers = numbers[gaps.sum(axis=0) <= reach[numbers]]
+            gaps = TERMS[metric](candidates, np.minimum(np.maximum(candidates, low), high)).sum(axis=0)
+            near = gaps <= reach[numbers]
+            numbers = numbers[near]
             if numbers.size and self.axis[node] == _LEAF:
-                yield node, numbers
+                yield Reached(node, numbers, gaps[near])
             elif numbers.size:
                 pending += [(self.left[node], numbers), (self.left[node] + 1, numbers)]
 

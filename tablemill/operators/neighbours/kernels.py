@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, combinations_with_replacement, product
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ from tablemill.operators.neighbours.kdtree import KdTree, grow, reduced_distance
 _LEAF_SIZE = 256
 _PAIRS_PER_CHUNK = 1 << 16
 _PAIRS_BEFORE_TRIM = 1 << 20
+_VISITS_PER_CHUNK = 1 << 24
 _ROUNDING_MARGIN = 1e-12
 _MAX_TABLE_SIZE = 1 << 20
 
@@ -72,8 +73,8 @@ def _groups(keys: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(names, np.split(order, starts[1:])))
 
 
-def _chunks(numbers: np.ndarray, partners: int) -> Iterator[np.ndarray]:
-    step = max(1, _PAIRS_PER_CHUNK // partners)
+def _chunks(numbers: np.ndarray, partners: int, pairs: int = _PAIRS_PER_CHUNK) -> Iterator[np.ndarray]:
+    step = max(1, pairs // partners)
     return (numbers[start : start + step] for start in range(0, numbers.size, step))
 
 
@@ -104,7 +105,7 @@ class Block:
             for leaf, numbers in _groups(home).items():
                 self._search_home(queries, numbers, leaf, found)
             found.trim()
-            for leaf, numbers in self.tree.within(queries, self.rule.box_reach(found.reach), self.rule.metric):
+            for leaf, numbers, _ in self.tree.within(queries, self.rule.box_reach(found.reach), self.rule.metric):
                 self._search_away(queries, numbers[home[numbers] != leaf], leaf, found)
             return found.as_lists(), found.reach
 
@@ -231,16 +232,28 @@ class BlockMap:
         """The first block of the cell into which each query falls."""
         return self.first_block[self.tree.leaf_of(queries)]
 
-    def in_reach(self, queries: np.ndarray, reach: np.ndarray, rule: Rule, home: int) -> pa.ListArray:
-        """Per query, the blocks other than its home block that could still hold a neighbour."""
-        visits = [np.empty((2, 0), dtype=np.int32)]
-        for cell, numbers in self.tree.within(queries, rule.box_reach(reach), rule.metric):
+    def in_reach(
+        self, queries: np.ndarray, reach: np.ndarray, rule: Rule, limit: float = np.inf
+    ) -> tuple[pa.ListArray, np.ndarray]:
+        """Per query, the other blocks that could hold a neighbour, nearest first up to a limit, and if more do."""
+        lists, has_more = [], np.zeros(reach.size, dtype=bool)
+        for chunk in _chunks(np.arange(reach.size), self.n_blocks.sum(), _VISITS_PER_CHUNK):
+            query, block = self._visits(queries.take(chunk, axis=1), rule.box_reach(reach[chunk]), rule.metric)
+            listed = np.arange(query.size) - np.searchsorted(query, query) < limit
+            has_more[chunk[query[~listed]]] = True
+            lists.append(_as_lists(query[listed], pa.array(block[listed], pa.int32()), chunk.size))
+        return pa.concat_arrays(lists), has_more
+
+    def _visits(self, queries: np.ndarray, reach: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a query and a block within reach that isn't its home, by query and then by distance."""
+        visits = [np.empty((3, 0))]
+        for cell, numbers, gaps in self.tree.within(queries, reach, metric):
             for block in self.first_block[cell] + np.arange(self.n_blocks[cell]):
-                if block != home:
-                    visits.append(np.array([numbers, np.full_like(numbers, block)], dtype=np.int32))
-        query, block = np.hstack(visits)
-        order = np.argsort(query, kind="stable")
-        return _as_lists(query[order], pa.array(block[order]), reach.size)
+                visits.append(np.array([np.full_like(numbers, block), gaps, numbers]))
+        pairs = np.hstack(visits)
+        block, query = pairs[::2, np.lexsort(pairs)].astype(np.int64)
+        away = block != self.home_of(queries)[query]
+        return query[away], block[away]
 
 
 def similarity_sums(tile: pa.Table) -> pa.Table:
@@ -288,6 +301,13 @@ def _similarity_by_table(points: np.ndarray) -> Similarities | None:
     return lambda rows, columns: table.take((left[rows] @ right[columns].T).astype(np.intp))
 
 
+def blur(cells: np.ndarray, axes: Sequence[np.ndarray], rate: float) -> np.ndarray:
+    """Convolve a grid with ``exp(-rate * d**2)`` along its leading axes, which come last in the flat result."""
+    for values in axes:
+        cells = cells.reshape(values.size, -1).T @ np.exp(-rate * np.square(values[:, None] - values))
+    return cells.ravel()
+
+
 def absorb_misclassified(block: pa.Table) -> pa.Table:
     """The points that the condensing rule of Hart (1968) adds to the store, passing over a block in id order.
 

@@ -1,12 +1,12 @@
 """How typical a row is of its class, and the most typical rows.
 
 The definition involves every pair of rows, but no pair ever becomes a row here. Equal rows are first merged into
-weighted entries. Their sums are then found exactly, in whichever of two ways is cheaper:
+weighted entries. Their sums are then found in whichever of two ways is cheaper:
 
 * by **tiles**: each task takes two blocks of entries and returns two sums per entry. The arithmetic is fast, but
   it grows with the square of the number of entries.
-* by a **sweep** over the axes, which counts the rows at each squared distance from each point. It is bounded by
-  the size of the grid on which scores lie, so it takes over once that grid is densely filled.
+* by **convolution** over the grid on which whole-number scores lie. That is bounded by the size of the grid, so it
+  takes over once enough of the grid is filled.
 """
 
 from __future__ import annotations
@@ -14,24 +14,23 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import TASK, Materialized, by_task, checkpoint, materialize, task_slots
-from tablemill.functions.categorical import literal_array
+from tablemill.execution import TASK, Materialized, by_task, materialize, task_slots
 from tablemill.functions.numeric import all_finite, feature_vector
+from tablemill.operators.neighbours.convolution import ScoreGrid
 from tablemill.operators.neighbours.index import with_point_key
 from tablemill.operators.neighbours.kernels import similarity_sums
 from tablemill.primitives.lookup import lookup
 
 TYPICALITY = "typicality"
 BLOCK_ROWS = 1 << 16
-# How many pairs a tile handles in the time that the sweep takes for one row.
-PAIRS_PER_ROW = 100.0
+# How many pairs a tile handles in the time that the convolution takes for one cell.
+PAIRS_PER_CELL = 1000.0
 _MIN_BLOCK_ROWS = 1 << 12
 _TILES_PER_SLOT = 4
-_FEW_TILES = 1000
-_MAX_AXIS_VALUES = 256
+_FEW_TILES = 10
 _RANKING_DECIMALS = 9
 
 
@@ -40,7 +39,7 @@ def with_typicality(
     columns: Sequence[str],
     label: str,
     block_rows: int = BLOCK_ROWS,
-    pairs_per_row: float = PAIRS_PER_ROW,
+    pairs_per_cell: float = PAIRS_PER_CELL,
 ) -> DataFrame:
     """The complete, labelled rows with their ``typicality``.
 
@@ -54,8 +53,9 @@ def with_typicality(
     entries = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
 
     has_many_tiles = (entries.count / block_rows) ** 2 / 2 > _FEW_TILES
-    if has_many_tiles and _sweep_size(entries.rows, axes) * pairs_per_row < entries.count**2 / 2:
-        sums = _sums_by_sweep(entries.rows, axes)
+    grid = ScoreGrid.under(entries.rows, axes) if has_many_tiles else None
+    if grid and grid.work(entries.rows) * pairs_per_cell < entries.count**2 / 2:
+        sums = grid.similarity_sums(entries.rows)
     else:
         sums = _sums_by_tiles(entries, axes, block_rows)
 
@@ -90,48 +90,6 @@ def _sums_by_tiles(entries: Materialized, axes: Sequence[str], block_rows: int)
     return partial.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
 
 
-def _sums_by_sweep(entries: DataFrame, axes: Sequence[str]) -> DataFrame:
-    """The same sums as :func:`_sums_by_tiles`, by moving every entry's weight to every point, an axis at a time.
-
-    Weights that have come equally far to the same place travel on as one row, which is what saves the work.
-    """
-    moving = entries.select(*axes, F.col("_label").alias("origin"), F.lit(0.0).alias("squared"), "weight")
-    for done, axis in enumerate(axes, start=1):
-        values = literal_array([value for (value,) in entries.select(axis).distinct().collect()], "double")
-        step = F.col("target") - F.col(axis)
-        moved = moving.withColumn("target", F.explode(values))
-        moved = moved.withColumns({axis: F.col("target"), "squared": F.col("squared") + step * step})
-        merged = moved.groupBy(*axes, "origin", "squared").agg(F.sum("weight").alias("weight"))
-        on_course = materialize(entries.select(*axes[:done], F.lit(True).alias("on_course")).distinct())
-        moving = checkpoint(lookup(merged, on_course, axes[:done]).where("on_course").drop("on_course"))
-
-    similarity = F.sum(F.col("weight") / (1 + F.sqrt("squared"))).alias("similarity")
-    arrived = moving.groupBy(*axes, "origin").agg(similarity).join(entries, list(axes))
-    is_same, similarity = F.col("origin") == F.col("_label"), F.col("similarity")
-    return arrived.groupBy("entry").agg(
-        F.sum(F.when(is_same, similarity)).alias("same"), F.sum(F.when(~is_same, similarity)).alias("other")
-    )
-
-
-def _sweep_size(entries: DataFrame, axes: Sequence[str]) -> float:
-    """About how many rows the sweep would handle; infinite unless all axes hold whole numbers, and few of them."""
-
-    def distinct(columns: Sequence[str]) -> Column:
-        return F.approx_count_distinct(F.xxhash64(F.lit(0), *columns))
-
-    per_axis = [
-        F.struct(distinct([axis]), distinct(axes[:place]), distinct(axes[place:]), F.bool_and(F.col(axis) % 1 == 0))
-        for place, axis in enumerate(axes)
-    ]
-    size, distances = 0, 1
-    for values, reached, remaining, is_whole in entries.agg(*per_axis).first():
-        if values > _MAX_AXIS_VALUES or not is_whole:
-            return math.inf
-        size += reached * remaining * min(distances, reached) * values
-        distances += (values - 1) ** 2
-    return size
-
-
 def most_typical(scored: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
     """The rows of :func:`with_typicality` that are the most typical of their class, ties to the smaller key."""
     best_first = Window.partitionBy(label).orderBy(F.round(TYPICALITY, _RANKING_DECIMALS).desc(), key)

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tablemill.execution import checkpoint
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import CondensedClassifier, KnnClassifier
-from tablemill.operators.neighbours import typicality
+from tablemill.operators.neighbours import passes, typicality
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import knn_join
 from tablemill.operators.neighbours.kernels import Block, Rule
@@ -86,6 +86,17 @@ def test_the_join_is_exact_however_the_store_is_cut(frame, metric, k, block_rows
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("rule", [Rule(5), Rule(3, "hamming")])
+def test_far_out_queries_stay_exact_when_they_try_the_nearest_blocks_first(frame, monkeypatch, rule):
+    monkeypatch.setattr(passes, "FIRST_VISITS", 2)
+    chance = np.random.default_rng(13)
+    stored, queries = np.round(chance.normal(size=(1000, 3)) * 5), np.round(chance.normal(size=(120, 3)) * 25)
+    found = knn_join(frame(POINTS, keyed(queries)), frame(POINTS, keyed(stored)), AXES, "key", rule, 25)
+    distances = all_distances(queries, stored, rule.metric)
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, : rule.k]
+    assert rows_of(found, "key", "neighbour_id") == sorted((q, row) for (q, _), row in np.ndenumerate(nearest))
+
+
 def test_a_busy_block_is_searched_by_several_tasks(frame):
     chance = np.random.default_rng(4)
     stored, queries = chance.normal(size=(600, 3)), chance.normal(size=(1500, 3)) * 0.01 + 2
@@ -107,7 +118,8 @@ def test_no_queries_give_no_pairs(frame):
 
 
 @pytest.mark.parametrize("block_rows", [100, 10_000])
-def test_shared_ties_all_vote(frame, block_rows):
+def test_shared_ties_all_vote(frame, monkeypatch, block_rows):
+    monkeypatch.setattr(passes, "FIRST_VISITS", 3)
     chance = np.random.default_rng(6)
     stored, queries = chance.integers(0, 9, (900, 3)) * 1.0, chance.integers(0, 12, (200, 3)) * 1.0
     labels = chance.choice(["x", "y", "z"], len(stored))
@@ -156,14 +168,14 @@ def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir)
 @pytest.mark.parametrize(
     ("step", "options", "not_used"),
     [
-        (1.0, {"block_rows": 500}, "_sums_by_sweep"),
-        (0.37, {"block_rows": 500}, "_sums_by_sweep"),
-        (1e7, {"block_rows": 500}, "_sums_by_sweep"),
-        (1.0, {"block_rows": 20, "pairs_per_row": 0.1}, "_sums_by_tiles"),
+        (1.0, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
+        (0.37, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
+        (1e7, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
+        (1.0, {"block_rows": 20, "pairs_per_cell": 1.0}, "_sums_by_tiles"),
     ],
 )
-def test_typicality_by_tiles_and_by_sweep_equals_its_definition(frame, monkeypatch, step, options, not_used):
-    monkeypatch.delattr(typicality, not_used)
+def test_typicality_by_tiles_and_by_convolution_equals_its_definition(frame, monkeypatch, step, options, not_used):
+    monkeypatch.delattr(f"{typicality.__name__}.{not_used}")
     chance = np.random.default_rng(8)
     points = chance.integers(-3, 9, (1500, 3)) * step
     labels = np.array(["alone", *chance.choice(["x", "y", "z"], len(points) - 1)])
@@ -178,6 +190,12 @@ def test_typicality_by_tiles_and_by_sweep_equals_its_definition(frame, monkeypat
     assert_rows(typicality.with_typicality(rows, AXES, "label", **options).select("key", "typicality"), expected)
 
 
+@pytest.mark.parametrize(("values", "is_grid"), [([1, 2, 22], True), ([1, 2.5], False), ([1, 1000], False)])
+def test_only_small_whole_numbers_make_a_grid(frame, values, is_grid):
+    entries = frame(POINTS, [(key, value, 1, value) for key, value in enumerate(values)])
+    assert (typicality.ScoreGrid.under(entries, AXES) is not None) == is_grid
+
+
 def sequential_store_size(points: np.ndarray, labels: np.ndarray) -> int:
     """The store of the plain rule: pass over the points, adding each that is misclassified, until none is."""
     distances, stored, size = all_distances(points, points), [0], 0
