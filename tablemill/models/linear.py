@@ -23,6 +23,7 @@ from tablemill.primitives.moments import scatter, scatter_by
 INTERCEPT = "intercept"
 # Directions with less than this share of the largest variance are rounding noise, not information.
 _SINGULAR = 1e-13
+_WELL_CONDITIONED = 1e-6
 
 
 @dataclass(frozen=True)
@@ -59,21 +60,45 @@ def solve_scaled(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LeastSquares(Learner):
-    """Unpenalised least squares with an intercept, from one scan.
+    """Unpenalised least squares with an intercept, from one scan, or two if features are nearly dependent.
 
-    Constant and linearly dependent features are fine: of the fits that are then equally good, it returns the
-    one with the smallest standardized weights.
+    Constant and exactly dependent features are fine: it returns one of the fits that are then equally good.
     """
 
     def fit(self, train: DataFrame, roles: Roles) -> LinearModel:
         spread = scatter(train, [*roles.features, roles.label])
         if spread is None:
             raise FitError("there are no usable training rows")
-        weights = solve_scaled(spread.matrix[:-1, :-1], spread.matrix[:-1, -1])
+        products = spread.matrix[:-1, :-1]
+        scale = _unit_scale(products)
+        variances, directions = np.linalg.eigh(products / np.outer(scale, scale))
+        if variances[0] > _WELL_CONDITIONED:
+            weights = solve_scaled(products, spread.matrix[:-1, -1])
+        else:
+            varies = np.diag(products) > 0
+            weights = _solve_along(directions.T[::-1] * varies / scale, train, roles, spread.mean[:-1])
         intercept = spread.mean[-1] - weights @ spread.mean[:-1]
         return LinearModel(roles.features, weights.tolist(), float(intercept), spread.count)
 
 
+def _solve_along(axes: np.ndarray, train: DataFrame, roles: Roles, centre: np.ndarray) -> np.ndarray:
+    """Least-squares weights from a scan of the features turned to the given axes, widest first.
+
+    Sums of products lose what little sets nearly dependent features apart, as when one enormous row dominates
+    them all. Along its own axis that little is a column of its own and keeps its digits.
+    """
+    turned = {f"_axis_{no}": weighted_sum(roles.features, axis, centre=centre) for no, axis in enumerate(axes)}
+    spread = scatter(train.withColumns(turned), [*turned, roles.label])
+    matrix = spread.matrix
+    rounding_noise = _SINGULAR**2 * (1 + spread.count * np.square(np.abs(axes) @ np.abs(centre)))
+    kept, unexplained = [], matrix
+    for no in range(len(axes)):
+        if unexplained[no, no] > rounding_noise[no]:
+            kept.append(no)
+            unexplained = unexplained - np.outer(unexplained[no], unexplained[no]) / unexplained[no, no]
+    return solve_scaled(matrix[np.ix_(kept, kept)], matrix[kept, -1]) @ axes[kept]
+
+
 @dataclass(frozen=True)
 class DiscriminantModel(Model):
     """One linear score per class; ``confidence`` is the posterior probability of the predicted class."""

@@ -311,6 +311,23 @@ def test_least_squares_copes_with_constant_and_dependent_features(frame):
     rows = frame("a double, twice double, same double, y double", [(a, 2 * a, 0.1, 3 * a + 1) for a in (1.0, 2.5, 7.0)])
     model = LeastSquares().fit(rows, Roles(["a", "twice", "same"], "y"))
     assert_rows(model.predict(rows).select("prediction"), rows.select("y").collect())
+    single = LeastSquares().fit(rows.where("a = 1"), Roles(["a", "twice"], "y"))
+    assert (single.intercept, single.weights) == (4.0, [0.0, 0.0])
+
+
+def test_least_squares_does_not_fit_the_rounding_of_a_dependent_feature(spark):
+    rows = spark.range(500).select((F.rand(1) + 1e6).alias("a"), F.randn(2).alias("y"))
+    model = LeastSquares().fit(rows.withColumn("third", F.col("a") / 3), Roles(["a", "third"], "y"))
+    assert np.abs(model.weights).max() < 5
+
+
+def test_least_squares_keeps_its_digits_beside_one_enormous_row(frame):
+    chance = np.random.default_rng(14)
+    values = np.vstack([chance.integers(0, 20, (200, 3)), np.full(3, 2**31 - 1)]) * 1.0
+    target = values @ [1.0, -3.0, 2.0] + chance.normal(size=201)
+    rows = frame("a double, b double, c double, y double", np.column_stack([values, target]).tolist())
+    model = LeastSquares().fit(rows, Roles(["a", "b", "c"], "y"))
+    assert [model.intercept, *model.weights] == pytest.approx(least_squares(values, target), rel=1e-6)
 
 
 def test_a_singular_covariance_is_an_error(toy):
