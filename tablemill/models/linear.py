@@ -137,9 +137,10 @@ class LinearDiscriminant(Learner):
     def fit(self, train: DataFrame, roles: Roles) -> DiscriminantModel:
         by_class = dict(sorted(scatter_by(roles.usable(train), roles.features, F.col(roles.label)).items()))
         total = sum(part.count for part in by_class.values())
-        if total <= len(by_class):
+        degrees = total - len(by_class)
+        if not total or not (degrees or self.shrinkage):
             raise FitError("the pooled covariance needs more training rows than classes")
-        covariance = sum(part.matrix for part in by_class.values()) / (total - len(by_class))
+        covariance = sum(part.matrix for part in by_class.values()) / max(degrees, 1)
         centre = sum(part.count * part.mean for part in by_class.values()) / total
         offsets = np.array([part.mean - centre for part in by_class.values()])
 

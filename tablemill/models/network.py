@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -49,15 +50,26 @@ class NetworkModel(Model):
 
 @dataclass(frozen=True)
 class NeuralNetwork(Learner):
-    """Backpropagation with L-BFGS. Standardize the features first, or the sigmoids saturate."""
+    """Backpropagation with L-BFGS. Standardize the features first, or the sigmoids saturate.
+
+    Given ``classes``, it learns just those, and without any training rows it finds them all equally probable.
+    """
 
     hidden: Sequence[int] = (5,)
     max_iterations: int = 50
     seed: int = DEFAULT_SEED
+    classes: Sequence[Any] | None = None
 
     def fit(self, train: DataFrame, roles: Roles) -> NetworkModel:
         usable = roles.usable(train)
-        classes = Classes.found_in(usable, roles)
+        if self.classes is None:
+            classes = Classes.found_in(usable, roles)
+        else:
+            classes = Classes(self.classes, roles.label_type(train))
+            usable = usable.where(F.col(roles.label).isin(*self.classes))
+            if usable.isEmpty():
+                untrained = Layer([[0.0] * len(roles.features)] * len(self.classes), [0.0] * len(self.classes))
+                return NetworkModel(roles.features, classes, [untrained])
         sizes = [len(roles.features), *self.hidden, len(classes.values)]
         estimator = MultilayerPerceptronClassifier(
             featuresCol="_features", layers=sizes, maxIter=self.max_iterations, seed=self.seed

@@ -60,7 +60,7 @@ class ScoreGrid:
         return entries.select(*self.head, "_label").distinct().count() * _cells(self.tail)
 
     def similarity_sums(self, entries: DataFrame) -> DataFrame:
-        """Per ``entry``, its summed similarity to the rows of the ``same`` label and to those of any ``other``."""
+        """Per ``entry``, its summed similarity to the other entries' rows, of the ``same`` and any ``other`` label."""
         head, tail, rates, shares = list(self.head.values()), list(self.tail.values()), self.rates, self.shares
         n_heads, n_tails, width = _cells(self.head), _cells(self.tail), len(tail[-1])
 
@@ -72,7 +72,8 @@ class ScoreGrid:
             return pa.table({"strip": np.arange(len(strips)), **origin, "blurred": [s.tobytes() for s in strips]})
 
         def along_head(wanted: pa.Table, strips: pa.Table) -> pa.Table:
-            sums = {"same": np.zeros(len(wanted)), "other": np.zeros(len(wanted))}
+            """The sums of one strip's entries. The blur includes an entry's own weight, which is taken off."""
+            sums = {"same": -np.asarray(wanted["weight"], dtype=float), "other": np.zeros(len(wanted))}
             for label in pc.unique(strips["label"]) if len(wanted) else []:
                 own = strips.filter(pc.equal(strips["label"], label))
                 dense = np.zeros((n_heads, rates.size, width))

@@ -259,8 +259,8 @@ class BlockMap:
 def similarity_sums(tile: pa.Table) -> pa.Table:
     """Per entry of a tile, the weighted sums of ``1 / (1 + d)`` over its partners of equal and other label.
 
-    A tile holds two blocks, with ``side`` -1 and 1, or one block with ``side`` 0 that is its own partner. Since
-    similarity is symmetric, each two chunks of entries meet only once and both get their sums from that.
+    A tile holds two blocks, with ``side`` -1 and 1, or one block with ``side`` 0 whose entries meet each other.
+    Since similarity is symmetric, each two chunks of entries meet only once and both get their sums from that.
     """
     points, labels, side = as_matrix(tile["point"]), _codes(tile["label"]), np.asarray(tile["side"])
     own_label = labels[:, None] == np.arange(labels.max() + 1)
@@ -274,9 +274,11 @@ def similarity_sums(tile: pa.Table) -> pa.Table:
     sums = np.zeros_like(weights)
     for one, other in meetings:
         similarity = similarities(one, other)
-        sums[one] += similarity @ weights.take(other, axis=0)
-        if one is not other:
+        if one is other:
+            np.fill_diagonal(similarity, 0)
+        else:
             sums[other] += similarity.T @ weights.take(one, axis=0)
+        sums[one] += similarity @ weights.take(other, axis=0)
     return pa.table({"entry": tile["entry"], "same": sums[own_label], "other": (sums * ~own_label).sum(axis=1)})
 
 

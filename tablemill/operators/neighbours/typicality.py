@@ -61,8 +61,8 @@ def with_typicality(
 
     class_sizes = materialize(entries.rows.groupBy("_label").agg(F.sum("weight").alias("class_size")))
     total, class_size = class_sizes.rows.agg(F.sum("class_size")).scalar(), F.col("class_size")
-    # A row's similarity to itself is 1, and it is the only one to leave out.
-    within = F.try_divide(F.col("same") - 1, class_size - 1)
+    own_copies = F.col("weight") - 1
+    within = F.try_divide(F.col("same") + own_copies, class_size - 1)
     between = F.try_divide(F.col("other"), total - class_size)
     summed = lookup(entries.rows, class_sizes, ["_label"]).join(sums, "entry")
     scores = summed.select(*key, F.try_divide(within, between).alias(TYPICALITY))
@@ -70,7 +70,7 @@ def with_typicality(
 
 
 def _sums_by_tiles(entries: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:
-    """Per entry, its summed similarity to the rows of the ``same`` label and to those of any ``other``."""
+    """Per entry, its summed similarity to the other entries' rows, of the ``same`` and any ``other`` label."""
     enough_for_all_slots = math.ceil(math.sqrt(2 * _TILES_PER_SLOT * task_slots(entries.rows.sparkSession)))
     worthwhile = min(enough_for_all_slots, entries.count // _MIN_BLOCK_ROWS)
     blocks = max(1, worthwhile, math.ceil(entries.count / block_rows))

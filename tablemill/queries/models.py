@@ -102,6 +102,6 @@ def discriminant_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mlp_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every shellfish's age class by a network with five hidden nodes, on standardized measurements."""
     shellfish = RING_CLASS.transform(Tables(spark, sf_dir)["shellfish"])
-    learner, usable = NeuralNetwork(hidden=(5,)), RING_CLASSES.usable(shellfish)
+    learner, usable = NeuralNetwork(hidden=(5,), classes=(0, 1, 2)), RING_CLASSES.usable(shellfish)
     trained = _fit_and_reload(learner, RING_CLASSES, "accuracy", usable, standardize=StandardScaler(MEASUREMENTS))
     return trained.predict(shellfish).select("row_id", "ring_class", PREDICTION, CONFIDENCE)

@@ -335,6 +335,8 @@ def test_a_singular_covariance_is_an_error(toy):
         LinearDiscriminant().fit(toy.withColumn("y", F.col("x") / 3), XY)
     with pytest.raises(FitError, match="singular"):
         LinearDiscriminant().fit(toy.withColumn("y", F.col("label") / 7), XY)
+    one_each = toy.where("key >= 0").dropDuplicates(["label"])
+    assert LinearDiscriminant(shrinkage=1e-9).fit(one_each, XY).classes.values == [3, 7]
 
 
 def test_a_hyperplane_needs_two_classes_and_says_when_it_stopped_early(toy):
@@ -344,6 +346,11 @@ def test_a_hyperplane_needs_two_classes_and_says_when_it_stopped_early(toy):
     assert not LogisticClassifier(max_iterations=2).fit(toy, XY).converged
 
 
+def test_a_network_without_training_rows_prefers_no_class(toy):
+    model = NeuralNetwork(classes=(1, 2)).fit(toy, XY)
+    assert_rows(model.predict(toy).select("prediction", "confidence").distinct(), [(1, 0.5), (None, None)])
+
+
 def test_column_expressions_score_a_network_as_mllib_does(toy):
     usable, classes, sizes = XY.usable(toy), Classes([3, 7], "int"), [2, 4, 3, 2]
     examples = as_examples(usable, XY, classes)

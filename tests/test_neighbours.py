@@ -171,6 +171,7 @@ def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir)
         (1.0, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
         (0.37, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
         (1e7, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
+        (1e13, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
         (1.0, {"block_rows": 20, "pairs_per_cell": 1.0}, "_sums_by_tiles"),
     ],
 )
@@ -182,10 +183,11 @@ def test_typicality_by_tiles_and_by_convolution_equals_its_definition(frame, mon
     rows = frame(f"{POINTS}, label string", [*keyed(points, labels), (-1, 0.0, 0.0, 0.0, None)])
 
     similarity = 1 / (1 + np.sqrt(all_distances(points, points)))
+    np.fill_diagonal(similarity, 0)
     expected = [(0, None)]
     for key in range(1, len(points)):
         alike = labels == labels[key]
-        within = (similarity[key, alike].sum() - 1) / (alike.sum() - 1)
+        within = similarity[key, alike].sum() / (alike.sum() - 1)
         expected.append((key, within / similarity[key, ~alike].mean()))
     assert_rows(typicality.with_typicality(rows, AXES, "label", **options).select("key", "typicality"), expected)
 
