@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 import json
+import pkgutil
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablemill import queries
 from tablemill.errors import ConfigError, TablemillError
 from tablemill.jobs.ingest import LineStore, ingest_grids
 from tablemill.jobs.runs import MODES, TRAINING, run_model
@@ -19,7 +22,7 @@ from tablemill.plans.registry import ModelConfig
 from tablemill.session import build_session
 from tablemill.sources.delimited import read_lines
 from tablemill.sources.grids import read_grid_files
-from tablemill.sources.storage import Location
+from tablemill.sources.storage import Location, Snapshots
 from tablemill.sources.tables import Tables
 
 _SHOWN_ROWS = 100
@@ -58,15 +61,31 @@ def _ingest_tracks(spark: SparkSession, options: argparse.Namespace) -> DataFram
     return ingest_grids(files, Location(spark, options.output)).groupBy("status").count()
 
 
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of ``tablemill.queries`` that take a session and a folder, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]:
+                found[name] = function
+    return dict(sorted(found.items()))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    result = ready_made_queries()[options.name](spark, options.tables)
+    return Snapshots(Location(spark, options.output) / options.name).write(result)
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--tables", required=True, help="folder of the stored tables and the dataset configs")
-    common.add_argument("--files", help="folder of text files to read instead of the stored deliveries")
     common.add_argument("--output", required=True, help="folder for results, shared by all executors")
+    deliveries = argparse.ArgumentParser(add_help=False, parents=[common])
+    deliveries.add_argument("--files", help="folder of text files to read instead of the stored deliveries")
 
     parser = argparse.ArgumentParser(prog="tablemill", description="Prepare tables and learn from them on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    run = commands.add_parser("run", parents=[common], help="train a model, or predict with an exported one")
+    run = commands.add_parser("run", parents=[deliveries], help="train a model, or predict with an exported one")
     model = run.add_mutually_exclusive_group()
     model.add_argument("--model", default="null_model")
     model.add_argument("--config", type=Path, help="JSON file with a model's name, settings, grid and metrics")
@@ -75,10 +94,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="name under which the results are saved")
     run.add_argument("--plugin", action="append", default=[], help="module that registers further models")
     run.set_defaults(command=_run)
-    ingest = commands.add_parser("ingest", parents=[common], help="load delimited deliveries into typed tables")
+    ingest = commands.add_parser("ingest", parents=[deliveries], help="load delimited deliveries into typed tables")
     ingest.set_defaults(command=_ingest)
-    tracks = commands.add_parser("ingest-tracks", parents=[common], help="load race track maps as cells")
+    tracks = commands.add_parser("ingest-tracks", parents=[deliveries], help="load race track maps as cells")
     tracks.set_defaults(command=_ingest_tracks)
+
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in ready_made_queries().items()}
+    query = commands.add_parser(
+        "query",
+        parents=[common],
+        help="run a ready-made query and save its result",
+        epilog="\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=purposes, metavar="name", help="one of those below")
+    query.set_defaults(command=_query)
     return parser
 
 

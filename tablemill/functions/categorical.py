@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablemill.functions.sql_text import identifier, text_literal
+
 
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array. It crosses to the JVM in one call and is folded to a literal there."""
@@ -26,10 +28,9 @@ def level_at(position: Column, levels: Sequence, element_type: str = "string") -
     return F.get(literal_array(levels, element_type), position)
 
 
-def indicators(value: Column, levels: Sequence[str]) -> list[Column]:
-    """One 0/1 column per level. Null and unknown values give zeros throughout."""
-    text = value.cast("string")
-    return [text.eqNullSafe(level).cast("int") for level in levels]
+def indicator(column: str, level: str) -> Column:
+    """1 where the column, as exact text, is the level; otherwise 0, also for null."""
+    return F.expr(f"int(string({identifier(column)}) <=> {text_literal(level)})")
 
 
 def unit_vector(position: Column, length: int) -> Column:

@@ -8,3 +8,8 @@ def identifier(name: str) -> str:
 def number(value: float) -> str:
     """A double literal that reads back to exactly the same value."""
     return f"double('{float(value)!r}')"
+
+
+def text_literal(value: str) -> str:
+    """A string literal. Written as bytes, it needs no escaping and is safe from variable substitution."""
+    return f"string(X'{value.encode().hex()}')"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,14 @@ from tablemill.sources.storage import Location, PartitionedTable, Snapshots
 BATCH_ID = "batch_id"
 
 
+def classified_once(lines: DataFrame, catalog: Catalog) -> AbstractContextManager[DataFrame]:
+    """Lines with their outcomes, cached while each dataset's reader takes its own.
+
+    Sorting gives each dataset its own cached column batches, which the other readers then skip.
+    """
+    return cached(delimited.classify(lines.sortWithinPartitions("dataset"), catalog))
+
+
 class LineStore:
     """One typed table per dataset and one quarantine. Every loaded line is in exactly one of them.
 
@@ -47,8 +56,7 @@ class LineStore:
         self._distribute(new_lines, replace)
 
     def _distribute(self, lines: DataFrame, write: Callable[[PartitionedTable, DataFrame], None]) -> None:
-        # Sorting gives each dataset its own cached column batches, which the other writers then skip.
-        with cached(delimited.classify(lines.sortWithinPartitions("dataset"), self.catalog)) as classified:
+        with classified_once(lines, self.catalog) as classified:
             outputs = [(self.records(spec.name), delimited.records(classified, spec)) for spec in self.catalog]
             outputs.append((self.quarantine, delimited.set_aside(classified)))
             in_parallel(self.location.spark, lambda output: write(*output), outputs)

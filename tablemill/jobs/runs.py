@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.errors import FitError
-from tablemill.execution import cached, checkpoint, in_parallel, side_by_side, union_all
+from tablemill.execution import checkpoint, in_parallel, side_by_side, union_all
 from tablemill.jobs.dashboard import export_reports
 from tablemill.jobs.features import PREPARATION, PREPARED, feature_job
+from tablemill.jobs.ingest import classified_once
 from tablemill.jobs.validation import SETTING_RANK, tune
 from tablemill.jobs.workspace import Run, Workspace
 from tablemill.models.base import SETTING
@@ -89,7 +90,7 @@ def train_every_dataset(
     """Train one model per dataset of the catalog, side by side. The lines are read and checked only once."""
     specs, model_name = list(catalog), _name_of(model)
     plans = {spec.name: select_model(model, spec) for spec in specs}
-    with cached(delimited.classify(lines.distinct(), specs)) as classified:
+    with classified_once(lines.distinct(), catalog) as classified:
         quarantine(classified, workspace.run(f"deliveries-{model_name}"))
 
         def train(spec: DatasetSpec) -> RunResult:

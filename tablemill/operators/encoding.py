@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import TooLargeError
 from tablemill.execution import Materialized, checkpoint, union_all
-from tablemill.functions.categorical import cycle_angle, indicators, level_at, level_position, unit_vector
+from tablemill.functions.categorical import cycle_angle, indicator, level_at, level_position, unit_vector
 from tablemill.operators.preparation import Stage, Step, state_table
 from tablemill.primitives.counts import VALUE, text_cells
 from tablemill.primitives.lookup import lookup
@@ -76,9 +76,7 @@ class OneHotColumns(Step):
         return cls({f"{name}_{i}": (name, level) for name, ls in levels.items() for i, level in enumerate(ls)})
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(
-            {output: indicators(F.col(name), [level])[0] for output, (name, level) in self.outputs.items()}
-        )
+        return rows.withColumns({output: indicator(name, level) for output, (name, level) in self.outputs.items()})
 
 
 @dataclass(frozen=True)
@@ -89,7 +87,7 @@ class OneHotVector(Step):
     output: str
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        entries = [entry for name, ls in self.levels.items() for entry in indicators(F.col(name), ls)]
+        entries = [indicator(name, level) for name, levels in self.levels.items() for level in levels]
         return rows.withColumn(self.output, F.array(entries))
 
     def describe(self, spark: SparkSession) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.functions.numeric import present
+from tablemill.functions.sql_text import identifier, text_literal
 
 VALUE = "value"
 
@@ -45,6 +46,5 @@ def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
 
 def text_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, nulls included: the kept columns, ``field_name`` and ``value`` as text."""
-    as_text = rows.select(*keep, *[F.col(name).cast("string") for name in columns])
-    cells = F.array([F.struct(F.lit(name).alias("field_name"), F.col(name).alias(VALUE)) for name in columns])
-    return as_text.select(*keep, F.inline(cells))
+    cells = ", ".join(f"struct({text_literal(name)}, string({identifier(name)}))" for name in columns)
+    return rows.select(*keep, F.expr(f"inline(array({cells})) AS (field_name, {VALUE})"))

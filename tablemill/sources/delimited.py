@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import is_finite
-from tablemill.functions.sql_text import identifier
+from tablemill.functions.sql_text import identifier, text_literal
 from tablemill.primitives.ranking import POSITION, number_in_scan_order
 from tablemill.sources.catalog import DatasetSpec, Field
 
@@ -83,11 +83,11 @@ def classify(lines: DataFrame, specs: Iterable[DatasetSpec]) -> DataFrame:
 def records(classified: DataFrame, spec: DatasetSpec) -> DataFrame:
     """A dataset's accepted lines as typed rows: where each line came from, then the declared fields."""
     accepted = classified.where((F.col("dataset") == spec.name) & (F.col("outcome") == ACCEPTED))
-    values = [
-        _unless_missing(F.get("cells", position), field.missing_token or "").try_cast(field.type).alias(field.name)
-        for position, field in enumerate(spec.fields)
-    ]
-    return accepted.withColumn("cells", _trimmed_cells(F.col("line_text"))).select(*_ORIGIN, *values)
+    values = []
+    for position, field in enumerate(spec.fields):
+        cell, token = f"get(cells, {position})", text_literal(field.missing_token or "")
+        values.append(f"try_cast(IF({cell} IN ('', {token}), NULL, {cell}) AS {field.type}) {identifier(field.name)}")
+    return accepted.withColumn("cells", _trimmed_cells(F.col("line_text"))).selectExpr(*_ORIGIN, *values)
 
 
 def record_schema(spec: DatasetSpec) -> str:
@@ -124,11 +124,10 @@ def _numbers_fit(cells: Column, spec: DatasetSpec) -> Column:
     """Whether each number of a well-formed line is in its type's range. A loop keeps the compiled code short."""
 
     def fits(cell: Column, field: Column) -> Column:
-        text = _unless_missing(cell, field["token"])
         number = F.when(field["type"] == "string", 0)
         for sql_type in _NUMBER_PATTERNS:
-            number = number.when(field["type"] == sql_type, text.try_cast(sql_type))
-        return text.isNull() | is_finite(number).eqNullSafe(True)
+            number = number.when(field["type"] == sql_type, cell.try_cast(sql_type))
+        return cell.isin("", field["token"]) | is_finite(number).eqNullSafe(True)
 
     declared = [{"type": field.type, "token": field.missing_token or ""} for field in spec.fields]
     return F.array_min(F.zip_with(cells, literal_array(declared, "struct<type: string, token: string>"), fits))
@@ -138,7 +137,3 @@ def _trimmed_cells(line: Column) -> Column:
     """A line's fields without padding. Most lines have none inside and can take the much faster plain split."""
     trimmed = F.btrim(line, F.lit(_PADDING))
     return F.when(trimmed.rlike(_PAD), F.split(trimmed, _PADDED_COMMA)).otherwise(F.split(trimmed, ","))
-
-
-def _unless_missing(cell: Column, missing_token: Column | str) -> Column:
-    return F.when(~cell.isin("", missing_token), cell)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from tablemill.errors import ConfigError, NotSavedError
 from tablemill.execution import as_struct, literal_rows, scratch_folder
+from tablemill.functions.sql_text import identifier
 
 _MANIFEST = "_manifest.json"
 _PLAIN_NAME = re.compile(r"\w[\w.=-]*")
@@ -43,6 +44,11 @@ _FORMAT_OPTIONS = {
 _READ_OPTIONS = {"nullValue": uuid.uuid4().hex}
 
 
+def _as_declared(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The schema's columns in its order. Spark's reader puts partition columns last."""
+    return rows.selectExpr(*map(identifier, schema.names))
+
+
 class Location:
     """A path on the cluster's file system. Nothing here deletes."""
 
@@ -112,7 +118,7 @@ class Version:
     def read(self) -> DataFrame:
         schema, file_format = T.StructType.fromJson(self.manifest["schema"]), self.manifest["format"]
         reader = self.location.spark.read.schema(schema).options(**_FORMAT_OPTIONS[file_format], **_READ_OPTIONS)
-        return reader.load(self.location.path, file_format).select(schema.names)
+        return _as_declared(reader.load(self.location.path, file_format), schema)
 
 
 class Snapshots:
@@ -188,13 +194,13 @@ class PartitionedTable:
         spark = self.location.spark
         if not self.location.exists():
             return literal_rows(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(self.location.path).select(self.schema.names)
+        return _as_declared(spark.read.schema(self.schema).parquet(self.location.path), self.schema)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write the partitions that occur in the rows, in place of what those partitions held."""
         if not self.partition_by:
             raise ConfigError("only partitions can be replaced; use Snapshots for a whole table")
-        writer = rows.select(self.schema.names).write.option("partitionOverwriteMode", "dynamic")
+        writer = _as_declared(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location.path, "overwrite", self.partition_by)
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -207,4 +213,4 @@ class PartitionedTable:
             low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
             stored = self.read().select(*key).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
             rows = rows.join(stored, list(key), "left_anti")
-        rows.select(self.schema.names).write.parquet(self.location.path, "append", self.partition_by)
+        _as_declared(rows, self.schema).write.parquet(self.location.path, "append", self.partition_by)

@@ -315,3 +315,11 @@ def test_the_command_line_trains_and_then_scores_new_files(spark, data_root, tmp
     assert main(["run", *common]) == 0
     assert main(inference) == 0
     assert "|accuracy  |1      |1.0 " in capsys.readouterr().out
+
+
+def test_the_command_line_explains_and_saves_ready_made_queries(data_root, location, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "target_histogram\n    The number of machines in each range" in capsys.readouterr().out
+    assert main(["query", "target_histogram", "--tables", str(data_root / "sf0.001"), "--output", location.path]) == 0
+    assert Snapshots(location / "target_histogram").read().count() == 8
