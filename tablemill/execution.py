@@ -75,11 +75,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> Materialized:
-    """:func:`checkpoint` rows and measure them in the same pass."""
+def materialize(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint) -> Materialized:
+    """Save rows, by default as a :func:`checkpoint`, and measure them in the same pass."""
     measures = Observation()
     size = F.sum(F.lit(_content_bytes(rows, rows.schema)))
-    saved = checkpoint(rows.observe(measures, F.count("*").alias("count"), size.alias("size")))
+    saved = save(rows.observe(measures, F.count("*").alias("count"), size.alias("size")))
     measured = measures.get
     return Materialized(saved, measured["count"], measured["size"] or 0)
 
@@ -154,10 +154,26 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Give costly work per row to all task slots, even if the rows come from only a few files."""
+    """Give costly work per row to all task slots, even if the rows come from only a few files.
+
+    Rows that are read in more partitions than there are slots are left as they are. A file may be split evenly over
+    the slots and still hold a single row group, so that many partitions don't yet count as spread.
+    """
     slots = task_slots(rows.sparkSession)
-    return rows.repartition(slots) if len(rows.inputFiles()) < slots else rows
+    return rows.repartition(slots) if _source_partitions(rows) <= slots else rows
+
+
+def _source_partitions(rows: DataFrame) -> int:
+    """The most partitions in which any of the plan's sources is read. Finding out runs no job."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    sources = [leaves.apply(index) for index in range(leaves.size())]
+    return max(source.execute().getNumPartitions() for source in sources)
 
 
 def by_task(rows: DataFrame, n_tasks: int) -> GroupedData:

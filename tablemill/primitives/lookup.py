@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize
+from tablemill.execution import Materialized, materialize, shuffle_partitions
 from tablemill.functions.numeric import count_true
 
 _SAMPLE_SHARE = 0.01
@@ -39,7 +39,7 @@ def lookup(rows: DataFrame, table: Materialized, on: Sequence[str]) -> DataFrame
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys that need more than one salt. There are at most as many as salts, however large the table."""
-    all_salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.select(keys).sample(_SAMPLE_SHARE, _SAMPLE_SEED).groupBy(keys).count()
     total = counts.agg(F.sum("count")).scalar()
     salts = F.ceil(F.col("count") / total * all_salts).cast("int")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize
+from tablemill.execution import Materialized, materialize, shuffle_partitions
 
 POSITION = "row_position"
 GROUP_SIZE = "group_size"
@@ -26,7 +26,7 @@ def number_at_random(rows: DataFrame, within: Sequence[str], draw: Column, key:
 
     The draw spreads a group evenly over the buckets by itself, so the rows are shuffled only once.
     """
-    buckets = _BUCKETS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     keyed = rows.withColumns({"_group": _group(within), "_bucket": F.floor(draw * buckets)})
     offsets = _with_offsets(keyed.groupBy(_BUCKET_KEY).agg(F.count("*").alias("_size")))
     in_bucket = F.row_number().over(Window.partitionBy(_BUCKET_KEY).orderBy(draw, key))

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tablemill.errors import ConfigError
-from tablemill.execution import shared_folder
+from tablemill.execution import checkpoint, shared_folder, spread, task_slots
 from tablemill.queries import neighbours, splits, transforms
 from tests.support import rows_of
 
@@ -29,6 +29,12 @@ def test_a_local_session_without_the_setting_gets_a_folder():
     assert [shared_folder(session_on("local[2]", {}, chosen))] == chosen
 
 
+def test_spreading_only_ever_raises_parallelism(spark):
+    slots = task_slots(spark)
+    for partitions, expected in [(1, slots), (3 * slots, 3 * slots)]:
+        assert spread(checkpoint(spark.range(0, 1000, 1, partitions))).rdd.getNumPartitions() == expected
+
+
 @pytest.mark.parametrize("query", [splits.split_ordered, transforms.encode_index, neighbours.knn_join_approx])
 def test_results_are_the_same_after_everything_on_the_executors_is_lost(spark, sf_dir, query):
     result = query(spark, sf_dir)
