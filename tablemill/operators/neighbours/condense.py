@@ -1,30 +1,29 @@
 """Shrinking a nearest-neighbour store to few points that still class every known point correctly.
 
-The condensing rule adds one misclassified point at a time, which is sequential. Here every sweep first joins
-all points to their nearest stored point. Each spatial block then applies the rule by itself, starting from
-that knowledge. What one block adds can spoil a point across the border, so sweeps repeat until none adds
-anything; the number of such points falls quickly.
+The condensing rule of Hart (1968) adds one misclassified point at a time, which is sequential. Here every round joins
+all points to their nearest stored point, and each stored point adds a few of those that it misclassifies. They lie in
+different cells of the store, so they seldom make each other needless. The store grows geometrically at first, and
+rounds repeat until nothing is misclassified. The rule is the same however many points there are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import TASK, Materialized, by_task, materialize
+from tablemill.execution import Materialized, checkpoint, materialize
 from tablemill.functions.numeric import all_finite, feature_vector
-from tablemill.operators.neighbours.blocks import cut_into_blocks
-from tablemill.operators.neighbours.index import NeighbourIndex
-from tablemill.operators.neighbours.kernels import Rule, absorb_misclassified
+from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex
+from tablemill.operators.neighbours.kernels import Rule
 from tablemill.primitives.lookup import lookup
 
-BLOCK_ROWS = 1 << 14
-# Tasks can't see what the others add, so each may add a few points too many. Allowing one task per this many
-# stored points keeps that waste a small share of the store.
-_STORED_PER_TASK = 64
+# A cell adds one point for every few that it misclassifies. Points added together may do the same job, so it may add
+# several only once the store is large enough for that waste not to matter.
+_MISTAKES_PER_ADDITION = 3
+_STORED_PER_ADDITION = 8
+_MOST_ADDITIONS = 16
 
 
 def condense(
@@ -41,55 +40,31 @@ def condense(
         F.min_by(label, F.struct(-F.col("_n"), label)).alias("label"),
         F.sum("_n").alias("n_rows"),
     )
-    points = materialize(per_point)
+    points = checkpoint(per_point)
     store = _consistent_store(points, [f"axis_{axis}" for axis in range(len(columns))], block_rows)
     chosen = materialize(store.select("id", F.lit(True).alias("stored")))
-    marked = lookup(points.rows, chosen, ["id"]).fillna(False, "stored")
+    marked = lookup(points, chosen, ["id"]).fillna(False, "stored")
     coordinates = [F.col("point")[axis].alias(name) for axis, name in enumerate(columns)]
     return marked.select(F.col("id").alias(key), *coordinates, F.col("label").alias(label), "n_rows", "stored")
 
 
-def _consistent_store(points: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:
-    if points.count <= block_rows:
-        blocked, blocks = points.rows.withColumn("block", F.lit(0)), 1
-    else:
-        cut = cut_into_blocks(points, block_rows)
-        blocked, blocks = cut.rows, cut.count
-
-    unit_weight = F.lit(1).cast("bigint")
-    nothing = points.rows.select("point", "id", "label").limit(0)
-    store = Materialized(nothing.withColumn("weight", unit_weight), 0, 0)
-    while True:
-        tasks = min(blocks, max(1, store.count // _STORED_PER_TASK))
-        work = _share_out(_against_store(blocked, axes, store), blocks, tasks, block_rows)
-        added = by_task(work, tasks).applyInArrow(absorb_misclassified, nothing.schema)
-        grown = store.rows.coalesce(tasks).unionByName(added.withColumn("weight", unit_weight))
-        before, store = store.count, materialize(grown)
-        if blocks == 1 or store.count == before:
-            return store.rows
-
-
-def _against_store(points: DataFrame, axes: Sequence[str], store: Materialized) -> DataFrame:
-    """Add each point's ``gap`` to the store, its ``nearest_id`` there and whether that classes it ``right``."""
-    known = points.withColumns({name: F.col("point")[axis] for axis, name in enumerate(axes)})
-    found = NeighbourIndex(store, Rule(k=1)).search(known, axes, lambda found: {"nearest": F.get(found, 0)})
-    nearest = F.col("nearest")
-    return found.select(
-        *points.columns,
-        F.coalesce(nearest["rank"], F.lit(math.inf)).alias("gap"),
-        F.coalesce(nearest["id"], "id").alias("nearest_id"),
-        (nearest["label"].eqNullSafe(F.col("label")) | nearest["rank"].eqNullSafe(0.0)).alias("right"),
-    )
-
-
-def _share_out(points: DataFrame, blocks: int, tasks: int, block_rows: int) -> DataFrame:
-    """Give each task a run of neighbouring blocks.
-
-    A task with several blocks takes only one block's worth of their points, misclassified ones first. The
-    others wait for a later sweep.
-    """
-    blocks_per_task = math.ceil(blocks / tasks)
-    if blocks_per_task > 1:
-        turn = F.row_number().over(Window.partitionBy("block").orderBy("right", "id"))
-        points = points.withColumn("turn", turn).where(F.col("turn") <= math.ceil(block_rows / blocks_per_task))
-    return points.withColumn(TASK, F.floor(F.col("block") / blocks_per_task).cast("int"))
+def _consistent_store(points: DataFrame, axes: Sequence[str], block_rows: int) -> DataFrame:
+    storable = points.select("point", "id", "label", F.lit(1).cast("bigint").alias("weight"))
+    store, before = materialize(storable.orderBy("id").limit(1)), 0
+    while store.count > before:
+        additions = min(1 + store.count // _STORED_PER_ADDITION, _MOST_ADDITIONS)
+        turn = F.row_number().over(Window.partitionBy("nearest_id").orderBy("id"))
+        in_line = _misclassified(storable, axes, store, block_rows).withColumn("turn", turn)
+        is_added = (F.col("turn") <= additions * _MISTAKES_PER_ADDITION) & (F.col("turn") % _MISTAKES_PER_ADDITION == 1)
+        grown = store.rows.unionByName(in_line.where(is_added).select(storable.columns))
+        store, before = materialize(grown.hint("rebalance")), store.count
+    return store.rows
+
+
+def _misclassified(points: DataFrame, axes: Sequence[str], store: Materialized, block_rows: int) -> DataFrame:
+    """The points that the store gives another label, with the ``nearest_id`` that does so."""
+    located = points.withColumns({name: F.col("point")[axis] for axis, name in enumerate(axes)})
+    index = NeighbourIndex(store, Rule(k=1), block_rows)
+    found, nearest = index.search(located, axes, lambda neighbours: {"nearest": F.get(neighbours, 0)}), F.col("nearest")
+    is_wrong = (nearest["label"] != F.col("label")) & (nearest["rank"] > 0)
+    return found.where(is_wrong).select(*points.columns, nearest["id"].alias("nearest_id"))

@@ -18,22 +18,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablemill.errors import ConfigError
 from tablemill.execution import task_slots
 from tablemill.functions.categorical import literal_array
-from tablemill.functions.numeric import feature_vector
 from tablemill.operators.neighbours.kernels import blur
 
 _GAUSSIANS = 48
 _MAX_RELATIVE_ERROR = 1e-12
 _MAX_SQUARED_DISTANCE = 1 << 13
 _MAX_CELLS_PER_TASK = 1 << 20
-_MAX_VALUES = 10_000
 _PARTITIONS_PER_SLOT = 4
 
 
 @dataclass(frozen=True)
 class ScoreGrid:
-    """The values that occur on each axis, and the Gaussians that add up to the similarity between them."""
+    """The values on each axis, and the Gaussians that add up to the similarity between them."""
 
     head: dict[str, np.ndarray]
     tail: dict[str, np.ndarray]
@@ -41,23 +40,21 @@ class ScoreGrid:
     shares: np.ndarray
 
     @classmethod
-    def under(cls, entries: DataFrame, axes: Sequence[str]) -> ScoreGrid | None:
-        """The grid on which the entries lie, if they are whole numbers and half of the grid fits in a task."""
-        found = entries.select(F.posexplode(feature_vector(axes))).distinct().take(_MAX_VALUES)
-        if len(found) == _MAX_VALUES or any(value % 1 for _, value in found):
-            return None
-        values = [(name, np.sort([value for no, value in found if no == axis])) for axis, name in enumerate(axes)]
-        head, tail = dict(values[: len(axes) // 2]), dict(values[len(axes) // 2 :])
-        farthest = sum(np.ptp(listed) ** 2 for _, listed in values)
-        per_task = max(_cells(tail), _cells(head) * len(tail[axes[-1]]))
-        if farthest > _MAX_SQUARED_DISTANCE or per_task > _MAX_CELLS_PER_TASK:
-            return None
+    def spanning(cls, axes: Sequence[str], low: int, high: int) -> ScoreGrid:
+        """The whole numbers from ``low`` to ``high`` on every axis. Half of the grid must fit in a task."""
+        values, half = np.arange(low, high + 1, dtype=float), len(axes) // 2
+        farthest = len(axes) * (high - low) ** 2
+        if not len(values) or farthest > _MAX_SQUARED_DISTANCE or len(values) ** (half + 1) > _MAX_CELLS_PER_TASK:
+            raise ConfigError(f"{len(axes)} scores from {low} to {high} don't make a grid that can be convolved")
         rates, shares, error = _fit_gaussians(farthest)
-        return cls(head, tail, rates, shares) if error <= _MAX_RELATIVE_ERROR else None
-
-    def work(self, entries: DataFrame) -> int:
-        """How many cells :meth:`similarity_sums` would shuffle."""
-        return entries.select(*self.head, "_label").distinct().count() * _cells(self.tail)
+        if error > _MAX_RELATIVE_ERROR:
+            raise ConfigError(f"on this grid the convolution would be off by {error:.0e}")
+        return cls(dict.fromkeys(axes[:half], values), dict.fromkeys(axes[half:], values), rates, shares)
+
+    def holds(self) -> Column:
+        """Whether an entry lies on the grid."""
+        on_axes = [F.col(name).isin(values.tolist()) for name, values in (self.head | self.tail).items()]
+        return F.array_min(F.array(on_axes))
 
     def similarity_sums(self, entries: DataFrame) -> DataFrame:
         """Per ``entry``, its summed similarity to the other entries' rows, of the ``same`` and any ``other`` label."""

@@ -3,6 +3,9 @@
 Stored rows that fit one block are broadcast, and queries are answered where they lie. Larger stores are cut into
 spatial blocks, to which each distinct query point is sent in a few passes. Repeated points are collapsed on both
 sides first, so masses of duplicates don't make any task large.
+
+An exact search gives the same rows either way. An approximate one depends on how space is cut, so it always cuts the
+store into blocks of one fixed size and never asks whether the store could be broadcast.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from tablemill.primitives.lookup import lookup
 from tablemill.sources.catalog import require_one_of
 
 BLOCK_ROWS = 1 << 17
+APPROXIMATE_BLOCK_ROWS = 1 << 15
 _MAX_BLOCK_GROWTH = 32
 
 Conclusion = Callable[[Column], Mapping[str, Column]]
@@ -80,6 +84,7 @@ class NeighbourIndex:
 
     def __init__(self, stored: Materialized, rule: Rule, block_rows: int = BLOCK_ROWS):
         self.stored, self.rule = stored, rule
+        block_rows = APPROXIMATE_BLOCK_ROWS if rule.slack else block_rows
         # The map of cells is broadcast and so can't grow. From some billion rows on, the blocks grow instead.
         self.block_rows = min(max(block_rows, stored.count // MAX_CELLS), _MAX_BLOCK_GROWTH * block_rows)
         self.spark = stored.rows.sparkSession
@@ -96,7 +101,7 @@ class NeighbourIndex:
         if not self.stored.count:
             return rows.withColumns(conclude(F.lit(None).cast(self.result_type)))
         conclusions = conclude(F.col(NEIGHBOURS))
-        is_small = self.stored.count <= self.block_rows and self.stored.fits_broadcast
+        is_small = not self.rule.slack and self.stored.count <= self.block_rows and self.stored.fits_broadcast
         if is_small and not self._has_few_places:
             return self._search_in_place(rows, feature_vector(columns)).withColumns(conclusions).drop(NEIGHBOURS)
 

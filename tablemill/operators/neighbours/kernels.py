@@ -308,25 +308,3 @@ def blur(cells: np.ndarray, axes: Sequence[np.ndarray], rate: float) -> np.ndarr
     for values in axes:
         cells = cells.reshape(values.size, -1).T @ np.exp(-rate * np.square(values[:, None] - values))
     return cells.ravel()
-
-
-def absorb_misclassified(block: pa.Table) -> pa.Table:
-    """The points that the condensing rule of Hart (1968) adds to the store, passing over a block in id order.
-
-    Each point comes with the ``gap`` to its nearest stored point, that point's id and whether it is ``right``.
-    """
-    block = block.sort_by("id")
-    points, labels = as_matrix(block["point"]), _codes(block["label"])
-    ids, nearest_id = np.split(_codes(pa.chunked_array(block["id"].chunks + block["nearest_id"].chunks)), 2)
-    gap, right = np.asarray(block["gap"]).copy(), np.asarray(block["right"]).copy()
-
-    added = np.zeros(len(block), dtype=bool)
-    place = -1
-    while (wrong := np.flatnonzero(~(right | added))).size:
-        place = wrong[np.searchsorted(wrong, place) % wrong.size]
-        added[place] = True
-        distance = reduced_distance("euclidean", points, points[:, place])
-        nearer = np.flatnonzero((distance < gap) | ((distance == gap) & (ids[place] < nearest_id)))
-        gap[nearer], nearest_id[nearer] = distance[nearer], ids[place]
-        right[nearer] = labels[nearer] == labels[place]
-    return block.select(["point", "id", "label"]).filter(added)

@@ -1,12 +1,12 @@
 """How typical a row is of its class, and the most typical rows.
 
 The definition involves every pair of rows, but no pair ever becomes a row here. Equal rows are first merged into
-weighted entries. Their sums are then found in whichever of two ways is cheaper:
+weighted entries. The caller chooses how their sums are found; the data never does.
 
-* by **tiles**: each task takes two blocks of entries and returns two sums per entry. The arithmetic is fast, but
-  it grows with the square of the number of entries.
-* by **convolution** over the grid on which whole-number scores lie. That is bounded by the size of the grid, so it
-  takes over once enough of the grid is filled.
+* By **tiles**, the default: each task takes two blocks of entries and returns two sums per entry. This is exact and the
+  arithmetic is fast, but it grows with the square of the number of entries.
+* By **convolution** over a declared grid of whole-number scores. The work is bounded by the size of the grid, which
+  pays once there are millions of entries. Stray entries off the grid meet all others in tiles.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.execution import TASK, Materialized, by_task, materialize, task_slots
@@ -26,11 +26,8 @@ from tablemill.primitives.lookup import lookup
 
 TYPICALITY = "typicality"
 BLOCK_ROWS = 1 << 16
-# How many pairs a tile handles in the time that the convolution takes for one cell.
-PAIRS_PER_CELL = 1000.0
 _MIN_BLOCK_ROWS = 1 << 12
 _TILES_PER_SLOT = 4
-_FEW_TILES = 10
 _RANKING_DECIMALS = 9
 
 
@@ -39,12 +36,13 @@ def with_typicality(
     columns: Sequence[str],
     label: str,
     block_rows: int = BLOCK_ROWS,
-    pairs_per_cell: float = PAIRS_PER_CELL,
+    score_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The complete, labelled rows with their ``typicality``.
 
     That is a row's mean similarity ``1 / (1 + d)`` to the other rows of its class, over its mean similarity
-    to the rows of all other classes; null if either set is empty.
+    to the rows of all other classes; null if either set is empty. A ``score_range`` declares the lowest and
+    highest whole number that the columns are meant to hold, and asks for the convolution.
     """
     usable = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumn("_label", F.col(label))
     located, point_key = with_point_key(usable, columns)
@@ -52,12 +50,14 @@ def with_typicality(
     counted = located.groupBy(*key).agg(F.count("*").alias("weight"))
     entries = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
 
-    has_many_tiles = (entries.count / block_rows) ** 2 / 2 > _FEW_TILES
-    grid = ScoreGrid.under(entries.rows, axes) if has_many_tiles else None
-    if grid and grid.work(entries.rows) * pairs_per_cell < entries.count**2 / 2:
-        sums = grid.similarity_sums(entries.rows)
+    if score_range is None:
+        parts = _sums_by_tiles(entries, entries.count, F.lit(True), axes, block_rows)
     else:
-        sums = _sums_by_tiles(entries, axes, block_rows)
+        grid = ScoreGrid.spanning(axes, *score_range)
+        is_stray = ~grid.holds()
+        with_strays = _sums_by_tiles(entries, entries.rows.where(is_stray).count(), is_stray, axes, block_rows)
+        parts = with_strays.unionByName(grid.similarity_sums(entries.rows.where(~is_stray)))
+    sums = parts.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
 
     class_sizes = materialize(entries.rows.groupBy("_label").agg(F.sum("weight").alias("class_size")))
     total, class_size = class_sizes.rows.agg(F.sum("class_size")).scalar(), F.col("class_size")
@@ -69,15 +69,22 @@ def with_typicality(
     return lookup(located, materialize(scores), key).select(*rows.columns, TYPICALITY)
 
 
-def _sums_by_tiles(entries: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:
-    """Per entry, its summed similarity to the other entries' rows, of the ``same`` and any ``other`` label."""
+def _sums_by_tiles(
+    entries: Materialized, n_tiled: int, is_tiled: Column, axes: Sequence[str], block_rows: int
+) -> DataFrame:
+    """Parts of each entry's summed similarity to other entries' rows, of the ``same`` and any ``other`` label.
+
+    They cover the pairs with at least one of the ``n_tiled`` marked entries, whose blocks come first.
+    """
     enough_for_all_slots = math.ceil(math.sqrt(2 * _TILES_PER_SLOT * task_slots(entries.rows.sparkSession)))
-    worthwhile = min(enough_for_all_slots, entries.count // _MIN_BLOCK_ROWS)
-    blocks = max(1, worthwhile, math.ceil(entries.count / block_rows))
+    marked = max(1, min(enough_for_all_slots, n_tiled // _MIN_BLOCK_ROWS), math.ceil(n_tiled / block_rows))
+    blocks = marked + math.ceil((entries.count - n_tiled) / block_rows)
 
-    own, partner = F.pmod(F.xxhash64("_hash", "_label"), F.lit(blocks)), F.col("partner")
+    draw, partner = F.xxhash64("_hash", "_label"), F.col("partner")
+    own = F.when(is_tiled, F.pmod(draw, F.lit(marked))).otherwise(marked + F.pmod(draw, F.lit(blocks - marked or 1)))
     first, second = F.least(own, partner), F.greatest(own, partner)
-    tiles = entries.rows.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
+    partners = F.sequence(F.lit(0), F.when(is_tiled, blocks).otherwise(marked) - 1)
+    tiles = entries.rows.withColumn("partner", F.explode(partners)).select(
         "entry",
         feature_vector(axes).alias("point"),
         F.col("_label").alias("label"),
@@ -86,8 +93,7 @@ def _sums_by_tiles(entries: Materialized, axes: Sequence[str], block_rows: int)
         (second * (second + 1) / 2 + first).cast("int").alias(TASK),
     )
     tasks = by_task(tiles, blocks * (blocks + 1) // 2)
-    partial = tasks.applyInArrow(similarity_sums, "entry bigint, same double, other double")
-    return partial.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
+    return tasks.applyInArrow(similarity_sums, "entry bigint, same double, other double")
 
 
 def most_typical(scored: DataFrame, label: str, key: str, per_class: int) -> DataFrame:

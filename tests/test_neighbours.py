@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tablemill.errors import ConfigError
 from tablemill.execution import checkpoint
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import CondensedClassifier, KnnClassifier
-from tablemill.operators.neighbours import passes, typicality
+from tablemill.operators.neighbours import index, passes, typicality
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import knn_join
 from tablemill.operators.neighbours.kernels import Block, Rule
@@ -135,7 +136,8 @@ def test_shared_ties_all_vote(frame, monkeypatch, block_rows):
     assert_rows(model.predict(filled).select("key", "neighbour_radius", "n_voters", "prediction"), expected)
 
 
-def test_an_approximate_join_over_many_blocks_keeps_its_bound(frame):
+def test_an_approximate_join_keeps_its_bound_and_ignores_all_size_limits(frame, monkeypatch):
+    monkeypatch.setattr(index, "APPROXIMATE_BLOCK_ROWS", 400)
     chance = np.random.default_rng(7)
     stored, queries = chance.normal(size=(3000, 3)), chance.normal(size=(400, 3))
     rule = Rule(5, slack=0.75)
@@ -144,6 +146,9 @@ def test_an_approximate_join_over_many_blocks_keeps_its_bound(frame):
     true = np.sqrt(np.sort(all_distances(queries, stored), axis=1)[:, :5])
     assert (distances <= 1.75 * true).all()
     assert (distances <= true[:, 4:] + 1e-9).mean() >= 0.9
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", 0)
+    again = knn_join(frame(POINTS, keyed(queries)), frame(POINTS, keyed(stored)), AXES, "key", rule, 10_000)
+    assert rows_of(again) == rows_of(found)
 
 
 def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir):
@@ -172,11 +177,14 @@ def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir)
         (0.37, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
         (1e7, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
         (1e13, {"block_rows": 500}, "ScoreGrid.similarity_sums"),
-        (1.0, {"block_rows": 20, "pairs_per_cell": 1.0}, "_sums_by_tiles"),
+        (1.0, {"block_rows": 500, "score_range": (-3, 8)}, None),
+        (1.0, {"block_rows": 200, "score_range": (-2, 7)}, None),
+        (0.5, {"block_rows": 500, "score_range": (-1, 4)}, None),
     ],
 )
 def test_typicality_by_tiles_and_by_convolution_equals_its_definition(frame, monkeypatch, step, options, not_used):
-    monkeypatch.delattr(f"{typicality.__name__}.{not_used}")
+    if not_used:
+        monkeypatch.delattr(f"{typicality.__name__}.{not_used}")
     chance = np.random.default_rng(8)
     points = chance.integers(-3, 9, (1500, 3)) * step
     labels = np.array(["alone", *chance.choice(["x", "y", "z"], len(points) - 1)])
@@ -192,10 +200,11 @@ def test_typicality_by_tiles_and_by_convolution_equals_its_definition(frame, mon
     assert_rows(typicality.with_typicality(rows, AXES, "label", **options).select("key", "typicality"), expected)
 
 
-@pytest.mark.parametrize(("values", "is_grid"), [([1, 2, 22], True), ([1, 2.5], False), ([1, 1000], False)])
-def test_only_small_whole_numbers_make_a_grid(frame, values, is_grid):
-    entries = frame(POINTS, [(key, value, 1, value) for key, value in enumerate(values)])
-    assert (typicality.ScoreGrid.under(entries, AXES) is not None) == is_grid
+def test_only_whole_numbers_in_range_lie_on_a_grid(frame):
+    entries = frame(POINTS, [(key, value, 1, 1) for key, value in enumerate([1, 10, 2.5, 0, 99])])
+    assert rows_of(entries.where(typicality.ScoreGrid.spanning(AXES, 1, 10).holds()), "key") == [(0,), (1,)]
+    with pytest.raises(ConfigError):
+        typicality.ScoreGrid.spanning(AXES, 1, 1000)
 
 
 def sequential_store_size(points: np.ndarray, labels: np.ndarray) -> int:
@@ -215,16 +224,40 @@ def assert_small_and_consistent(points: np.ndarray, labels: np.ndarray, stored:
 
 
 @pytest.mark.parametrize("noise", [0.0, 8.0])
-def test_condensing_in_blocks_stays_near_the_sequential_rule(frame, noise):
+def test_condensing_stays_near_the_sequential_rule(frame, noise):
     chance = np.random.default_rng(9)
     points = np.unique(chance.integers(0, 30, (1600, 3)), axis=0) * 1.0
     points = points[np.abs(points[:, 0] - 15) > 3]
     labels = points[:, 0] + chance.normal(size=len(points)) * noise > 15
     rows = frame(f"{POINTS}, label boolean", keyed(points, labels.tolist()))
-    marks = rows_of(condense(rows, AXES, "label", "key", block_rows=300), "key", "stored")
+    marks = rows_of(condense(rows, AXES, "label", "key"), "key", "stored")
     assert_small_and_consistent(points, labels, np.array([stored for _, stored in marks]))
 
 
+def test_the_condensed_store_is_the_same_however_it_is_searched(frame):
+    points = np.random.default_rng(11).normal(size=(120, 3))
+    rows = frame(f"{POINTS}, label boolean", keyed(points, (points[:, 0] > 0).tolist()))
+    broadcast, in_blocks = (rows_of(condense(rows, AXES, "label", "key", block_rows)) for block_rows in (10_000, 10))
+    assert broadcast == in_blocks and sum(row[-1] for row in broadcast) > 10
+
+
+def test_the_condensed_classifier_reports_both_accuracies(spark, sf_dir):
+    biopsies = select(sf_dir, f"SELECT *, {TRAINING} AS trains FROM ({COMPLETE_BIOPSIES}) ORDER BY row_id")
+    train, test = biopsies[biopsies.trains].set_index("row_id"), biopsies[~biopsies.trains]
+    found = neighbours.condensed_classifier(spark, sf_dir).orderBy("row_id").toPandas()
+    points = train.loc[found.row_id, list(SCORES)].to_numpy(float)
+    labels, stored = found.diagnosis.to_numpy(), found.stored.to_numpy()
+    assert_small_and_consistent(points, labels, stored)
+
+    def accuracy(instances, diagnoses):
+        nearest = all_distances(test[list(SCORES)].to_numpy(float), instances).argmin(axis=1)
+        return (diagnoses[nearest] == test.diagnosis).mean()
+
+    full = accuracy(train[list(SCORES)].to_numpy(float), train.diagnosis.to_numpy())
+    expected = [len(train), len(test), stored.sum(), accuracy(points[stored], labels[stored]), full]
+    assert found.iloc[:, 3:].drop_duplicates().to_numpy().tolist() == [pytest.approx(expected)]
+
+
 def test_the_reduced_biopsy_store_diagnoses_every_point(spark, tables_dir):
     points = select(
         tables_dir,
