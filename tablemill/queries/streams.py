@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablemill.jobs.evaluation import RUN_ID
 from tablemill.jobs.workspace import Workspace
 from tablemill.models.neighbours import KnnClassifier
 from tablemill.operators.metrics import PREDICTION, named_metrics
@@ -36,7 +38,7 @@ def stream_inference(spark: SparkSession, sf_dir: str) -> DataFrame:
     save_state(plan.fit(complete_biopsies(tables)), exported)
 
     job = InferenceStream(Location.scratch(spark, "inference-stream"), tables.catalog["biopsies"], exported)
-    backfill(job, tables["raw_lines"])
+    backfill(job, tables["raw_lines"].where(F.col("dataset") == job.spec.name))
     return job.predictions.read().select("line_id", "sample_code", "neighbour_id", PREDICTION)
 
 
@@ -45,14 +47,14 @@ def stream_evaluation(spark: SparkSession, sf_dir: str) -> DataFrame:
     log = prediction_log(Tables(spark, sf_dir))
     location = Location.scratch(spark, "evaluation-stream")
     job = DailyAccuracyStream(location, log.runs_on("cars"), log.labels["cars"].rows)
-    backfill(job, log.entries)
+    backfill(job, log.entries.join(job.runs, RUN_ID, "left_semi").drop("predicted_value"))
     return job.daily.read()
 
 
 def stream_state_refit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The statistics of the fires' weather and area, equal to a fit on all rows but updated batch by batch."""
     job = RunningSummaryStream(Location.scratch(spark, "summary-stream"), (*WEATHER, "area"))
-    backfill(job, Tables(spark, sf_dir)["fires"])
+    backfill(job, Tables(spark, sf_dir)["fires"].select(*job.columns))
     return job.state()
 
 
@@ -60,5 +62,5 @@ def stream_sample_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each month's biopsies by diagnosis, and the diagnosis that a null model would have given up to then."""
     classes = {"n_benign": BENIGN, "n_malignant": MALIGNANT}
     job = MonthlyClassStream(Location.scratch(spark, "groups-stream"), "diagnosis", classes, SCORES)
-    backfill(job, Tables(spark, sf_dir)["biopsies"])
+    backfill(job, Tables(spark, sf_dir)["biopsies"].select("recorded_at", "diagnosis", *SCORES))
     return job.history().withColumnRenamed("majority", "majority_diagnosis")

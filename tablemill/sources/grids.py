@@ -22,13 +22,16 @@ _HEADER = r"\A([0-9]{1,9}),([0-9]{1,9})\z"
 def read_grid_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file of a folder into the shape of the ``track_files`` table.
 
-    Spark reads no row from a file of zero bytes, so the names come from its listing of the folder.
+    Spark reads no row from a file of zero bytes, so such files are added from its listing of the folder. They are
+    looked for only if there are fewer rows than files, and no text is shuffled for it.
     """
     files = spark.read.text(folder, wholetext=True)
-    listed = literal_rows(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    names = listed.select(path_tail(F.col("uri"), 1).alias("file_name"))
     texts = files.select(path_tail(F.col("_metadata.file_path"), 1), "value").toDF("file_name", "file_text")
-    return names.join(texts, "file_name", "left").fillna("", "file_text")
+    filled = spark.read.format("binaryFile").load(folder).select(path_tail(F.col("_metadata.file_path"), 1))
+    if filled.count() == len(files._jdf.inputFiles()):
+        return texts
+    listed = literal_rows(spark, [(uri,) for uri in files.inputFiles()], "uri string")
+    return texts.union(listed.select(path_tail(F.col("uri"), 1)).subtract(filled).withColumn("file_text", F.lit("")))
 
 
 def check_grids(files: DataFrame) -> DataFrame:

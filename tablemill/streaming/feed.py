@@ -88,20 +88,23 @@ def first_arrivals(arrivals: DataFrame, key: str) -> DataFrame:
     """Each row the first time that its key arrives. Rows with the same key must be copies.
 
     Streaming deduplication shuffles every row to its key's task, so masses of copies of one row would all meet in
-    one. They are therefore thinned out first, to one per Arrow batch, where they are read.
+    one. They are therefore thinned out first, to one per Arrow batch, where they are read. Only the keys go to Python.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        marks = np.zeros(len(keys), bool)
+        marks[np.unique(keys, return_index=True)[1]] = True
+        return pa.array(marks)
 
-    return arrivals.mapInArrow(thin_out, arrivals.schema).dropDuplicates([key])
+    return arrivals.where(is_first_in_batch.asNondeterministic()(key)).dropDuplicates([key])
 
 
 def backfill(job: StreamJob, history: DataFrame, instalments: int = 3) -> None:
     """Bring a new job up to date with a stored table, whose rows arrive unchanged in several instalments.
 
-    The job is stopped after each and resumed from its checkpoint, so a long backfill never has much to lose.
+    The job is stopped after each and resumed from its checkpoint, so a long backfill never has much to lose. The
+    rows are copied once, so give it only the rows and columns that the job reads.
     """
     staging, landing = job.location / "backfill", job.location / "landing"
     instalment = F.floor(F.rand(DEFAULT_SEED) * instalments)
