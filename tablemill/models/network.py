@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.hashing import DEFAULT_SEED
 from tablemill.functions.numeric import weighted_sum
 from tablemill.models.base import Classes, Learner, Model, Roles
 from tablemill.models.mllib import as_examples
+from tablemill.operators.preparation import state_table
+
+_log = logging.getLogger(__name__)
 from tablemill.sources.artifacts import Savable
 
 
@@ -37,6 +41,11 @@ class NetworkModel(Model):
     features: Sequence[str]
     classes: Classes
     layers: Sequence[Layer]
+    iterations: int = 0
+    converged: bool = True
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        return state_table(spark, [("fit", "iterations", self.iterations), ("fit", "converged", self.converged)])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         *hidden, output = self.layers
@@ -75,7 +84,11 @@ class NeuralNetwork(Learner):
             featuresCol="_features", layers=sizes, maxIter=self.max_iterations, seed=self.seed
         )
         fitted = estimator.fit(as_examples(usable, roles, classes))
-        return NetworkModel(roles.features, classes, unpack_layers(fitted.weights.toArray(), sizes))
+        iterations = fitted.summary().totalIterations
+        converged = iterations < self.max_iterations
+        _log.info("network fit after %d iterations: converged=%s", iterations, converged)
+        layers = unpack_layers(fitted.weights.toArray(), sizes)
+        return NetworkModel(roles.features, classes, layers, iterations, converged)
 
 
 def unpack_layers(flat: np.ndarray, sizes: Sequence[int]) -> list[Layer]:
