@@ -1,7 +1,8 @@
 """Prepare tabular data, train models on it and evaluate them, on Apache Spark."""
 
 from tablemill.jobs.features import feature_job
-from tablemill.jobs.runs import RunResult, inference_job, model_job, run_model
+from tablemill.jobs.runs import inference_job, run_model, run_on_files, train_on_table
+from tablemill.jobs.training import RunResult, TrainingRun
 from tablemill.jobs.workspace import Workspace
 from tablemill.models.base import Learner, Model, Roles
 from tablemill.operators.metrics import Metric, named_metrics
@@ -11,10 +12,12 @@ from tablemill.plans.registry import ModelConfig, register_model, select_model,
 from tablemill.session import build_session
 from tablemill.sources.artifacts import load_state, save_state
 from tablemill.sources.catalog import Catalog, DatasetSpec, Field
+from tablemill.sources.data_files import DataFiles
 from tablemill.sources.tables import Tables
 
 __all__ = [
     "Catalog",
+    "DataFiles",
     "DatasetSpec",
     "Field",
     "Learner",
@@ -29,16 +32,18 @@ __all__ = [
     "Step",
     "Tables",
     "TrainedModel",
+    "TrainingRun",
     "Workspace",
     "build_session",
     "feature_job",
     "inference_job",
     "load_state",
-    "model_job",
     "named_metrics",
     "register_model",
     "run_model",
+    "run_on_files",
     "save_state",
     "select_model",
     "standard_plan",
+    "train_on_table",
 ]

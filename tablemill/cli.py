@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill import queries
 from tablemill.errors import ConfigError, TablemillError
+from tablemill.jobs.dashboard import workspace_dashboard
 from tablemill.jobs.ingest import LineStore, ingest_grids
-from tablemill.jobs.runs import MODES, TRAINING, run_model
+from tablemill.jobs.runs import MODES, TRAINING, run_model, run_on_files
 from tablemill.jobs.workspace import Workspace
 from tablemill.plans.registry import ModelConfig
+from tablemill.plans.splits import SPLIT_METHODS
 from tablemill.session import build_session
+from tablemill.sources.data_files import DataFiles
 from tablemill.sources.delimited import read_lines
 from tablemill.sources.grids import read_grid_files
 from tablemill.sources.storage import Location, Snapshots
@@ -38,16 +41,22 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
             importlib.import_module(module)
         except ModuleNotFoundError as error:
             raise ConfigError(f"the plugin {module!r} can't be imported: {error}") from error
-    result = run_model(
-        ModelConfig(**json.loads(options.config.read_text())) if options.config else options.model,
-        options.dataset,
-        options.mode,
-        lines=_lines(spark, options),
-        catalog=Tables(spark, options.tables).catalog,
-        workspace=Workspace.at(spark, options.output),
-        run_id=options.run_id,
-    )
-    return result.metrics
+    config = {"name": options.model} | (json.loads(options.config.read_text()) if options.config else {})
+    if options.split:
+        config["split"] = {**config.get("split", {}), "method": options.split}
+    workspace, naming = Workspace.at(spark, options.output), {"run_id": options.run_id, "resume": options.resume}
+    if options.data:
+        return run_on_files(config, DataFiles(spark, options.data), options.mode, workspace, **naming).metrics
+    if options.files:
+        # A file's time says when it was copied, not when its records were made.
+        config.setdefault("split", {"method": "random"})
+    inputs = {"lines": _lines(spark, options), "catalog": Tables(spark, options.tables).catalog}
+    model = ModelConfig.of(config)
+    return run_model(model, options.dataset, options.mode, workspace=workspace, **inputs, **naming).metrics
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return workspace_dashboard(Workspace.at(spark, options.output), options.metric)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,23 +86,35 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--tables", required=True, help="folder of the stored tables and the dataset configs")
-    common.add_argument("--output", required=True, help="folder for results, shared by all executors")
+    tables_help = "folder of the stored tables and the dataset configs"
+    files_help = "folder of text files to read instead of the stored deliveries"
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", required=True, help="folder for results, shared by all executors")
+    common = argparse.ArgumentParser(add_help=False, parents=[output])
+    common.add_argument("--tables", required=True, help=tables_help)
     deliveries = argparse.ArgumentParser(add_help=False, parents=[common])
-    deliveries.add_argument("--files", help="folder of text files to read instead of the stored deliveries")
+    deliveries.add_argument("--files", help=files_help)
 
     parser = argparse.ArgumentParser(prog="tablemill", description="Prepare tables and learn from them on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    run = commands.add_parser("run", parents=[deliveries], help="train a model, or predict with an exported one")
+    run = commands.add_parser("run", parents=[output], help="train a model, or predict with an exported one")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help=tables_help)
+    source.add_argument("--data", metavar="PATH", help="a dataset given as PATH.config and PATH.data")
+    run.add_argument("--files", help=files_help)
     model = run.add_mutually_exclusive_group()
     model.add_argument("--model", default="null_model")
-    model.add_argument("--config", type=Path, help="JSON file with a model's name, settings, grid and metrics")
+    model.add_argument("--config", type=Path, help="JSON file with a model's name, settings, grid, stages and split")
     run.add_argument("--dataset", default="cars")
     run.add_argument("--mode", default=TRAINING, choices=MODES)
+    run.add_argument("--split", choices=SPLIT_METHODS, help="by default calendar for stored lines, random for files")
+    run.add_argument("--resume", action="store_true", help="go on with a stopped training run")
     run.add_argument("--run-id", help="name under which the results are saved")
     run.add_argument("--plugin", action="append", default=[], help="module that registers further models")
     run.set_defaults(command=_run)
+    dashboard = commands.add_parser("dashboard", parents=[output], help="compare the training runs in a folder")
+    dashboard.add_argument("--metric", default="accuracy")
+    dashboard.set_defaults(command=_dashboard)
     ingest = commands.add_parser("ingest", parents=[deliveries], help="load delimited deliveries into typed tables")
     ingest.set_defaults(command=_ingest)
     tracks = commands.add_parser("ingest-tracks", parents=[deliveries], help="load race track maps as cells")

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.execution import in_parallel
+from tablemill.jobs.workspace import ALL_SPLITS, Workspace
 from tablemill.operators.metrics import METRICS, Metric
+from tablemill.operators.splitting import SPLIT, TEST, VALIDATION, in_split
+from tablemill.sources.catalog import require_one_of
 from tablemill.sources.storage import Location, Snapshots
 
 FORMATS = ("csv", "json")
+BASELINE_MODEL = "null_model"
 _RANKING_DECIMALS = 9
+_RUN_RANKING_DECIMALS = 6
 
 
 def export_reports(
@@ -51,3 +56,32 @@ def compare_models(results: DataFrame, metrics: Mapping[str, Metric] = METRICS)
     )
     best_first = Window.partitionBy("metric").orderBy((direction * F.round("mean", _RANKING_DECIMALS)).desc())
     return summary.withColumn("model_rank", F.dense_rank().over(best_first))
+
+
+def workspace_dashboard(workspace: Workspace, metric: str) -> DataFrame:
+    """Compare all training runs of a workspace that saved a metric, from their metrics and logs alone.
+
+    A run's row has its logged ``n_loaded`` and ``n_kept`` if it was audited, ``n_train``, the metric on the validation
+    and test splits, its validation ``gain`` over the dataset's best null model, and its ``model_rank`` within the
+    dataset, ties by name. The comparison and the logs are exported to the workspace's ``dashboard`` folder.
+    """
+    require_one_of(metric, METRICS, "metric")
+    logs, validation = workspace.logs.read(), f"{VALIDATION}_{metric}"
+    value = F.col("metric_value")
+    values = [F.max(F.when(in_split(split), value)).alias(f"{split}_{metric}") for split in (VALIDATION, TEST)]
+    runs = workspace.metrics.read().where(F.col("metric") == metric).groupBy("run_id", "dataset", "model_name")
+    counts = [
+        F.max(F.when(F.col("stage") == stage, F.col("n_rows"))).alias(name)
+        for name, stage in (("n_loaded", "load"), ("n_kept", "keep"), ("n_train", "train"))
+    ]
+    sizes = logs.where(F.col(SPLIT) == ALL_SPLITS).groupBy("run_id").agg(*counts)
+
+    merit = F.col(validation) * (1 if METRICS[metric].higher_is_better else -1)
+    on_dataset = Window.partitionBy("dataset")
+    baseline = F.max(F.when(F.col("model_name") == BASELINE_MODEL, merit)).over(on_dataset)
+    best_first = on_dataset.orderBy(F.round(merit, _RUN_RANKING_DECIMALS).desc_nulls_last(), "model_name", "run_id")
+    standing = {"gain": merit - baseline, "model_rank": F.row_number().over(best_first)}
+    location = workspace.root / "dashboard"
+    comparison = runs.agg(*values).join(sizes, "run_id", "left").withColumns(standing)
+    export_reports({"comparison": comparison, "logs": logs}, location)
+    return read_report(location, "comparison", "json")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablemill.jobs.workspace import Run
 from tablemill.operators.preparation import FittedPreparation, Preparation
-from tablemill.operators.splitting import SPLIT, TRAIN, in_split
+from tablemill.operators.splitting import SPLIT, TRAIN, rows_in
 from tablemill.sources.artifacts import load_state, save_state
 from tablemill.sources.storage import Location, PartitionedTable, Snapshots
 
@@ -32,7 +32,7 @@ def feature_job(
     The given columns, or all, are saved partitioned by split, so that one split can be read alone. Returns
     the fitted preparation and the saved rows.
     """
-    fitted = preparation.fit(rows.where(in_split(TRAIN)))
+    fitted = preparation.fit(rows_in(rows, TRAIN))
     prepared = fitted.prepare(rows)
     saved = run.table(PREPARED).write(prepared.select(*columns or prepared.columns), [SPLIT])
     save_state(fitted, run.table(PREPARATION))
@@ -54,7 +54,7 @@ class GrowingPreparedTable:
     def load(self, rows: DataFrame, load_no: int) -> DataFrame:
         """Add those of the rows whose key is new, marked with ``load_no``. Returns the whole table."""
         if not self.state.exists():
-            save_state(self.preparation.fit(rows.where(in_split(TRAIN))), self.state)
+            save_state(self.preparation.fit(rows_in(rows, TRAIN)), self.state)
         prepared = load_state(self.state).prepare(rows).withColumn(LOAD_NO, F.lit(load_no))
         table = PartitionedTable(self.location / PREPARED, prepared.schema, [SPLIT])
         table.append_new(prepared, [self.key])

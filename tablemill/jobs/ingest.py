@@ -3,26 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.execution import cached, checkpoint, in_parallel, side_by_side, spread, union_all
+from tablemill.functions.categorical import level_position
 from tablemill.functions.numeric import count_missing
 from tablemill.sources import delimited, grids
-from tablemill.sources.catalog import Catalog
+from tablemill.sources.catalog import Catalog, DatasetSpec
+from tablemill.sources.delimited import LINE_KEY
 from tablemill.sources.storage import Location, PartitionedTable, Snapshots
 
 BATCH_ID = "batch_id"
+_ASIDE = -1
 
 
-def classified_once(lines: DataFrame, catalog: Catalog) -> AbstractContextManager[DataFrame]:
-    """Lines with their outcomes, cached while each dataset's reader takes its own.
+class SortedLines:
+    """Distinct lines, checked once and written to the shared folder with each dataset's records apart."""
 
-    Sorting gives each dataset its own cached column batches, which the other readers then skip.
-    """
-    return cached(delimited.classify(lines.sortWithinPartitions("dataset"), catalog))
+    def __init__(self, lines: DataFrame, catalog: Catalog):
+        self._datasets = [spec.name for spec in catalog]
+        accepted = F.when(F.col("outcome") == delimited.ACCEPTED, level_position(F.col("dataset"), self._datasets))
+        routed = delimited.classify(lines.distinct(), catalog).withColumn("route", F.coalesce(accepted, F.lit(_ASIDE)))
+        self._rows = Snapshots(Location.scratch(lines.sparkSession, "lines")).write(routed, ["route"])
+
+    def records(self, spec: DatasetSpec) -> DataFrame:
+        return delimited.records(self._rows.where(F.col("route") == self._datasets.index(spec.name)), spec)
+
+    def set_aside(self) -> DataFrame:
+        return self._rows.where(F.col("route") == _ASIDE).drop("route")
 
 
 class LineStore:
@@ -45,7 +56,8 @@ class LineStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that aren't stored yet. After a failure, loading again completes the work."""
-        self._distribute(lines.distinct(), lambda table, rows: table.append_new(rows, delimited.LINE_KEY))
+        checked = SortedLines(lines, self.catalog)
+        self._distribute(checked.records, checked.set_aside(), partial(PartitionedTable.append_new, key=LINE_KEY))
 
     def load_batch(self, new_lines: DataFrame, batch_id: int) -> None:
         """Store a micro-batch of lines that are known to be new. A replayed batch replaces itself."""
@@ -53,13 +65,18 @@ class LineStore:
         def replace(table: PartitionedTable, rows: DataFrame) -> None:
             table.replace_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)))
 
-        self._distribute(new_lines, replace)
-
-    def _distribute(self, lines: DataFrame, write: Callable[[PartitionedTable, DataFrame], None]) -> None:
-        with classified_once(lines, self.catalog) as classified:
-            outputs = [(self.records(spec.name), delimited.records(classified, spec)) for spec in self.catalog]
-            outputs.append((self.quarantine, delimited.set_aside(classified)))
-            in_parallel(self.location.spark, lambda output: write(*output), outputs)
+        # Sorting gives each dataset its own cached column batches, which the other datasets' writers then skip.
+        with cached(delimited.classify(new_lines.sortWithinPartitions("dataset"), self.catalog)) as checked:
+            self._distribute(partial(delimited.records, checked), delimited.set_aside(checked), replace)
+
+    def _distribute(
+        self,
+        records_of: Callable[[DatasetSpec], DataFrame],
+        set_aside: DataFrame,
+        write: Callable[[PartitionedTable, DataFrame], None],
+    ) -> None:
+        outputs = [(self.records(spec.name), records_of(spec)) for spec in self.catalog]
+        in_parallel(self.location.spark, lambda output: write(*output), [*outputs, (self.quarantine, set_aside)])
 
     def ledger(self) -> DataFrame:
         """Every stored line with its ``outcome``; records also have ``labelled`` and ``n_null_cells``."""

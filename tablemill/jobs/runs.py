@@ -1,29 +1,27 @@
-"""Whole runs: from delivered lines to a trained and exported model, or through a saved one."""
+"""Whole runs: from lines, files or a table to a trained and exported model, or through a saved one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.errors import FitError
 from tablemill.execution import checkpoint, in_parallel, side_by_side, union_all
 from tablemill.jobs.dashboard import export_reports
-from tablemill.jobs.features import PREPARATION, PREPARED, feature_job
-from tablemill.jobs.ingest import classified_once
-from tablemill.jobs.validation import SETTING_RANK, tune
+from tablemill.jobs.ingest import SortedLines
+from tablemill.jobs.training import QUARANTINE, RunResult, TrainingRun
 from tablemill.jobs.workspace import Run, Workspace
-from tablemill.models.base import SETTING
 from tablemill.operators.metrics import PREDICTION, Metric, score
-from tablemill.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, in_split
+from tablemill.operators.splitting import SPLIT, TEST, TRAIN, in_split
 from tablemill.plans.model_plan import ModelPlan, TrainedModel
-from tablemill.plans.recipes import split_by_year
-from tablemill.plans.registry import ModelConfig, select_model
+from tablemill.plans.registry import RECORD_KEY, ModelConfig, select_model
+from tablemill.plans.splits import SplitConfig
 from tablemill.sources import delimited
-from tablemill.sources.artifacts import load_state, save_state
+from tablemill.sources.artifacts import load_state
 from tablemill.sources.catalog import Catalog, DatasetSpec, require_one_of
+from tablemill.sources.data_files import DataFiles
 from tablemill.sources.storage import Snapshots
 
 TRAINING, INFERENCE = MODES = ("training", "inference")
@@ -31,17 +29,6 @@ TRAINING, INFERENCE = MODES = ("training", "inference")
 Splitter = Callable[[DataFrame], DataFrame]
 
 
-@dataclass(frozen=True)
-class RunResult:
-    """A run's model, and its tables as read from where they were saved. Only training has ``validation``."""
-
-    model: TrainedModel
-    predictions: DataFrame
-    metrics: DataFrame
-    log: DataFrame
-    validation: DataFrame | None = None
-
-
 def run_model(
     model: str | ModelConfig,
     dataset: str,
@@ -51,32 +38,56 @@ def run_model(
     catalog: Catalog,
     workspace: Workspace,
     run_id: str | None = None,
-    split: Splitter = split_by_year,
+    split: Splitter | None = None,
+    resume: bool = False,
 ) -> RunResult:
     """Run a named model on a named dataset's lines.
 
-    In ``training`` mode the records are split and prepared, and the model is trained, validated and exported.
-    In ``inference`` mode they go through the exported preparation and model instead. Both quarantine what
-    isn't a record, and save predictions, metrics, dashboard tables and a log under the run id.
+    In ``training`` mode the records are split, as the config says unless ``split`` does it, and go through a
+    :class:`TrainingRun`; with ``resume``, a stopped one goes on where it was. In ``inference`` mode they go through
+    the exported preparation and model instead. Both quarantine what isn't a record, and save predictions, metrics,
+    dashboard tables and a log under the run id.
     """
     require_one_of(mode, MODES, "mode")
-    spec, model_name = catalog[dataset], _name_of(model)
-    plan = select_model(model, spec)
-    exported = workspace.model(dataset, model_name)
-    trained = load_state(exported) if mode == INFERENCE else None
-    run = workspace.run(run_id or f"{dataset}-{model_name}-{mode}")
+    spec, config = catalog[dataset], ModelConfig.of(model)
+    run = workspace.run(run_id or f"{dataset}-{config.name}-{mode}")
+
+    def records() -> DataFrame:
+        classified = checkpoint(delimited.lines_of(lines, spec))
+        run.note(QUARANTINE, run.table(QUARANTINE).write(delimited.set_aside(classified)))
+        return delimited.records(classified, spec)
 
-    classified = checkpoint(delimited.lines_of(lines, spec))
-    quarantine(classified, run)
-    records = delimited.records(classified, spec)
-    if trained:
-        return inference_job(records, trained, plan.metrics, run, omit=spec.features)
-    feature_job(split(records), plan.preparation, run)
-    return model_job(plan, run, exported, omit=spec.features)
+    if mode == TRAINING:
+        return _train(config, spec, records, RECORD_KEY, workspace, run.run_id, split, resume)
+    metrics, trained = select_model(config, spec).metrics, load_state(workspace.model(dataset, config.name))
+    return inference_job(records(), trained, metrics, run, omit=spec.features)
 
 
-def _name_of(model: str | ModelConfig) -> str:
-    return model if isinstance(model, str) else model.name
+def run_on_files(
+    model: str | Mapping[str, Any], files: DataFiles, mode: str, workspace: Workspace, **options: Any
+) -> RunResult:
+    """:func:`run_model` on a dataset's own files. What the model's config says overrides what the dataset's says.
+
+    Unless either names a split, it is a random one, since the lines of a plain file have no times.
+    """
+    spec, declared = files.read_config()
+    chosen = {"name": model} if isinstance(model, str) else model
+    config = ModelConfig.of({"split": {"method": "random"}, **declared, **chosen})
+    lines, catalog = files.lines(spec.name), Catalog([spec])
+    return run_model(config, spec.name, mode, lines=lines, catalog=catalog, workspace=workspace, **options)
+
+
+def train_on_table(
+    model: str | ModelConfig,
+    spec: DatasetSpec,
+    rows: DataFrame,
+    key: str,
+    workspace: Workspace,
+    run_id: str | None = None,
+    resume: bool = False,
+) -> RunResult:
+    """A training run on rows that are typed already and have a unique key."""
+    return _train(ModelConfig.of(model), spec, lambda: rows, key, workspace, run_id, None, resume)
 
 
 def train_every_dataset(
@@ -85,79 +96,49 @@ def train_every_dataset(
     lines: DataFrame,
     catalog: Catalog,
     workspace: Workspace,
-    split: Splitter = split_by_year,
+    split: Splitter | None = None,
 ) -> dict[str, RunResult]:
     """Train one model per dataset of the catalog, side by side. The lines are read and checked only once."""
-    specs, model_name = list(catalog), _name_of(model)
-    plans = {spec.name: select_model(model, spec) for spec in specs}
-    with classified_once(lines.distinct(), catalog) as classified:
-        quarantine(classified, workspace.run(f"deliveries-{model_name}"))
+    specs, config, checked = list(catalog), ModelConfig.of(model), SortedLines(lines, catalog)
+    workspace.run(f"deliveries-{config.name}").table(QUARANTINE).write(checked.set_aside())
 
-        def train(spec: DatasetSpec) -> RunResult:
-            plan, run = plans[spec.name], workspace.run(f"{spec.name}-{model_name}-{TRAINING}")
-            feature_job(split(delimited.records(classified, spec)), plan.preparation, run)
-            return model_job(plan, run, workspace.model(spec.name, model_name), omit=spec.features)
+    def train(spec: DatasetSpec) -> RunResult:
+        return _train(config, spec, lambda: checked.records(spec), RECORD_KEY, workspace, None, split, resume=False)
 
-        results = in_parallel(lines.sparkSession, train, specs)
-    return {spec.name: result for spec, result in zip(specs, results)}
+    return {spec.name: result for spec, result in zip(specs, in_parallel(lines.sparkSession, train, specs))}
 
 
-def quarantine(classified: DataFrame, run: Run) -> None:
-    """Save the lines that aren't records, with their text and reason."""
-    run.note("quarantine", run.table("quarantine").write(delimited.set_aside(classified)))
-
-
-def model_job(plan: ModelPlan, run: Run, exported: Snapshots, omit: Sequence[str] = ()) -> RunResult:
-    """The model half of a run, starting from what :func:`feature_job` saved for it.
-
-    The model is chosen and exported before the test split is first read. Predictions are saved with all
-    prepared columns except the features and those in ``omit``.
-    """
-    prepared, preparation = run.table(PREPARED).read(), load_state(run.table(PREPARATION))
-    train, validation = prepared.where(in_split(TRAIN)), prepared.where(in_split(VALIDATION))
-
-    tuning = tune(plan, train, validation)
-    run.note("train", train)
-    ranking = run.table("validation").write(tuning.ranking)
-    run.note("validate", validation)
-    chosen = _best_setting(ranking) if len(tuning.models) > 1 else 0
-    trained = plan.trained(preparation, tuning.models[chosen], plan.settings()[chosen])
-    save_state(trained, exported)
-    run.note("export_model")
-
-    predicted = trained.model.predict(prepared.where(in_split(*plan.scored_splits)))
-    return RunResult(trained, *_report(predicted.drop(*omit), trained, plan.metrics, run), ranking)
-
-
-def _best_setting(ranking: DataFrame) -> int:
-    best = ranking.where(F.col(SETTING_RANK) == 1).first()
-    if not best["n_validation"]:
-        raise FitError("there are no validation rows on which to choose a setting")
-    return best[SETTING]
+def _train(
+    config: ModelConfig,
+    spec: DatasetSpec,
+    load: Callable[[], DataFrame],
+    key: str,
+    workspace: Workspace,
+    run_id: str | None,
+    split: Splitter | None,
+    resume: bool,
+) -> RunResult:
+    configured = SplitConfig(**config.split)
+    training = TrainingRun(workspace, spec.name, config.name, select_model(config, spec, key), run_id, spec.features)
+    return training.complete(lambda: split(load()) if split else configured.assign(load(), key, spec.label), resume)
 
 
 def inference_job(
     rows: DataFrame, trained: TrainedModel, metrics: Mapping[str, Metric], run: Run, omit: Sequence[str] = ()
 ) -> RunResult:
-    """Predict every raw row with a trained model, and evaluate those that have a label."""
-    return RunResult(trained, *_report(trained.predict(rows).drop(*omit), trained, metrics, run))
-
-
-def _report(
-    predicted: DataFrame, trained: TrainedModel, metrics: Mapping[str, Metric], run: Run
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Save predictions, metrics, dashboard and log; per split if the rows have one."""
+    """Predict every raw row with a trained model, and evaluate those that have a label; per split if they have one."""
+    predicted = trained.predict(rows).drop(*omit, *trained.roles.features)
     label, by = trained.roles.label, [SPLIT] if SPLIT in predicted.columns else []
     if label not in predicted.columns:
         predicted = predicted.withColumn(label, F.lit(None).cast(predicted.schema[PREDICTION].dataType))
-    predictions = run.table("predictions").write(predicted.drop(*trained.roles.features), by)
+    predictions = run.table("predictions").write(predicted, by)
     run.note("predict", predictions)
     scores = run.table("metrics").write(score(predictions, label, metrics, by))
     run.note("evaluate", scores)
     log, _ = side_by_side(
         run.spark, run.export_log, lambda: export_reports({"metrics": scores}, run.location / "dashboard")
     )
-    return predictions, scores, log
+    return RunResult(trained, predictions, scores, log)
 
 
 def compare_on_holdout(rows: DataFrame, plans: Mapping[str, ModelPlan], run: Run) -> DataFrame:

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablemill.errors import FitError
 from tablemill.execution import in_parallel, literal_rows, union_all
-from tablemill.models.base import SETTING, Model
+from tablemill.models.base import SETTING, Model, SharingLearner
 from tablemill.operators.metrics import PREDICTION, metric_columns, score
-from tablemill.operators.splitting import FOLD, TRAIN, VALIDATION, in_split
+from tablemill.operators.preparation import SharesScans
+from tablemill.operators.splitting import FOLD, TRAIN, VALIDATION, fold_by_key, rows_in, stack_holdouts
 from tablemill.plans.model_plan import ModelPlan
 
 SETTING_RANK = "setting_rank"
@@ -19,8 +21,8 @@ SETTING_RANK = "setting_rank"
 
 def validate_holdout(rows: DataFrame, plan: ModelPlan) -> DataFrame:
     """Fit on the training split and score on the validation split. The test split is never read."""
-    trained = plan.fit(rows.where(in_split(TRAIN)))
-    return score(trained.predict(rows.where(in_split(VALIDATION))), plan.roles.label, plan.metrics)
+    trained = plan.fit(rows_in(rows, TRAIN))
+    return score(trained.predict(rows_in(rows, VALIDATION)), plan.roles.label, plan.metrics)
 
 
 def score_holdouts(rows: DataFrame, plan: ModelPlan, holdouts: Mapping[int, Column], name: str) -> DataFrame:
@@ -28,25 +30,37 @@ def score_holdouts(rows: DataFrame, plan: ModelPlan, holdouts: Mapping[int, Colu
 
     A holdout is a number and a condition, never null, that marks its training rows. The result has that
     number under ``name``, then ``n_train``, ``n_test`` and the metrics, which are null if either count is 0.
-    The fits run side by side, and one job scores them all.
+    If all stages and the learner can, the fits share their scans; otherwise they run side by side. One job scores
+    them all.
     """
     spark = rows.sparkSession
     total, *trained_on = rows.agg(F.count("*"), *map(F.count_if, holdouts.values())).first()
     sizes = [(number, n_train, total - n_train) for number, n_train in zip(holdouts, trained_on)]
     table = literal_rows(spark, sizes, f"{name} int, n_train bigint, n_test bigint")
 
-    def held_out_predictions(number: int) -> DataFrame:
-        predicted = plan.fit(rows.where(holdouts[number])).predict(rows.where(~holdouts[number]))
-        return predicted.select(F.lit(number).alias(name), plan.roles.label, PREDICTION)
-
-    workable = [number for number, n_train, n_test in sizes if n_train and n_test]
+    workable = {number: holdouts[number] for number, n_train, n_test in sizes if n_train and n_test}
     if not workable:
         return table.withColumns(dict.fromkeys(plan.metrics, F.lit(None).cast("double")))
-    together = union_all([table, *in_parallel(spark, held_out_predictions, workable)])
+    together = union_all([table, _held_out_predictions(rows, plan, workable, name)])
     counts = [F.max(count).alias(count) for count in ("n_train", "n_test")]
     return together.groupBy(name).agg(*counts, *metric_columns(plan.metrics, plan.roles.label))
 
 
+def _held_out_predictions(rows: DataFrame, plan: ModelPlan, trains: Mapping[int, Column], name: str) -> DataFrame:
+    def by_itself(number: int) -> DataFrame:
+        predicted = plan.fit(rows.where(trains[number])).predict(rows.where(~trains[number]))
+        return predicted.select(F.lit(number).alias(name), plan.roles.label, PREDICTION)
+
+    stages = plan.preparation.stages.values()
+    if not (isinstance(plan.learner, SharingLearner) and all(isinstance(stage, SharesScans) for stage in stages)):
+        return union_all(in_parallel(rows.sparkSession, by_itself, trains))
+    stacked, holdouts = stack_holdouts(rows, list(trains.values()))
+    for stage in stages:
+        stacked = stage.fit_and_apply_each(stacked, holdouts)
+    predicted = plan.learner.fit_and_predict_each(stacked, plan.roles, holdouts)
+    return predicted.select(holdouts.own(trains).cast("int").alias(name), plan.roles.label, PREDICTION)
+
+
 def cross_validate(rows: DataFrame, plan: ModelPlan, folds: int) -> DataFrame:
     """:func:`score_holdouts` for each ``fold`` that has rows and leaves training rows."""
     scores = score_holdouts(rows, plan, {fold: F.col(FOLD) != fold for fold in range(folds)}, FOLD)
@@ -77,10 +91,37 @@ def tune(plan: ModelPlan, train: DataFrame, validation: DataFrame, decimals: int
         .agg(F.count("_row").alias("n_validation"), *metric_columns(plan.metrics, plan.roles.label))
     )
 
+    values = [F.get(F.lit([setting[name] for setting in settings]), SETTING).alias(name) for name in plan.grid]
+    return Tuning(models, scores.select(SETTING, *values, "n_validation", *plan.metrics, _rank(plan, decimals)))
+
+
+def score_settings_by_fold(plan: ModelPlan, train: DataFrame) -> DataFrame:
+    """The ranking of :func:`tune` for each ``fold`` of raw training rows, with the preparation refitted in each."""
+    rows = fold_by_key(train, plan.roles.key, plan.folds)
+    folds = sorted(fold for (fold,) in rows.select(FOLD).distinct().collect())
+    if len(folds) < 2:
+        raise FitError("tuning needs rows in at least two folds")
+
+    def ranking(fold: int) -> DataFrame:
+        preparation, prepared = plan.preparation.fit_transform(rows.where(F.col(FOLD) != fold))
+        held_out = preparation.transform(rows.where(F.col(FOLD) == fold))
+        return tune(plan, prepared, held_out).ranking.withColumn(FOLD, F.lit(fold))
+
+    return union_all(in_parallel(train.sparkSession, ranking, folds))
+
+
+def rank_over_folds(plan: ModelPlan, fold_scores: DataFrame, decimals: int = 15) -> DataFrame:
+    """A ranking like that of :func:`tune` by the metrics' plain means over the folds, with ``sd_<metric>`` too."""
+    means = [F.avg(name).alias(name) for name in plan.metrics]
+    deviations = [F.stddev_samp(name).alias(f"sd_{name}") for name in plan.metrics]
+    # In one partition and in order, equal scores add up to equal means.
+    in_order = fold_scores.coalesce(1).sortWithinPartitions(FOLD).groupBy(SETTING, *plan.grid)
+    summary = in_order.agg(F.sum("n_validation").alias("n_validation"), *deviations, *means)
+    return summary.select("*", _rank(plan, decimals))
+
+
+def _rank(plan: ModelPlan, decimals: int) -> Column:
     deciding, metric = next(iter(plan.metrics.items()))
     rounded = F.round(deciding, decimals)
     best_first = rounded.desc_nulls_last() if metric.higher_is_better else rounded.asc_nulls_last()
-    rank = F.row_number().over(Window.orderBy(best_first, SETTING))
-    values = [F.get(F.lit([setting[name] for setting in settings]), SETTING).alias(name) for name in plan.grid]
-    ranking = scores.select(SETTING, *values, "n_validation", *plan.metrics, rank.alias(SETTING_RANK))
-    return Tuning(models, ranking)
+    return F.row_number().over(Window.orderBy(best_first, SETTING)).alias(SETTING_RANK)

@@ -5,6 +5,7 @@
     <root>/models/<dataset>/<model name>/   exported models, one version per training run
     <root>/runs/<run id>/<table>/           prepared rows, quarantine, predictions, metrics, dashboard
     <root>/logs/run_id=<run id>/            one log table for all runs
+    <root>/metrics/run_id=<run id>/         one table of the metrics of all training runs
 """
 
 from __future__ import annotations
@@ -19,11 +20,16 @@ from tablemill.sources.storage import Location, PartitionedTable, Snapshots
 
 ALL_SPLITS = "all"
 
+_METRICS_SCHEMA = (
+    "run_id string, dataset string, model_name string, split string, metric string, n_pairs bigint, metric_value double"
+)
+
 
 class Workspace:
     def __init__(self, root: Location):
         self.root = root
         self.logs = PartitionedTable(root / "logs", f"run_id string, {LOG_SCHEMA}", ["run_id"])
+        self.metrics = PartitionedTable(root / "metrics", _METRICS_SCHEMA, ["run_id"])
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Workspace:
@@ -53,8 +59,14 @@ class Run:
     def table(self, name: str) -> Snapshots:
         return Snapshots(self.location / name)
 
-    def note(self, stage: str, rows: DataFrame | None = None) -> None:
-        """Record a finished stage and the saved rows that it made or used, for :meth:`export_log`."""
+    def note(self, stage: str, rows: DataFrame | None = None, counted_in: str | None = None) -> None:
+        """Record a finished stage and the saved rows that it made or used, for :meth:`export_log`.
+
+        The rows may also be counts of rows, in the column that ``counted_in`` names.
+        """
+        if rows is not None:
+            split = F.col(SPLIT) if SPLIT in rows.columns else F.lit(ALL_SPLITS)
+            rows = rows.select(split, counted_in or F.lit(1))
         self._noted.append((stage, rows))
 
     def export_log(self) -> DataFrame:
@@ -66,8 +78,7 @@ class Run:
         parts = [literal_rows(self.spark, stages, "step int, stage string, split string, n_rows bigint")]
         for step, (stage, rows) in enumerate(self._noted, start=1):
             if rows is not None:
-                split = F.col(SPLIT) if SPLIT in rows.columns else F.lit(ALL_SPLITS)
-                parts.append(rows.select(F.lit(step), F.lit(stage), split, F.lit(1)).toDF(*parts[0].columns))
+                parts.append(rows.select(F.lit(step), F.lit(stage), "*").toDF(*parts[0].columns))
 
         def counted(rows: DataFrame) -> DataFrame:
             return rows.groupBy("step", "stage", SPLIT).agg(F.sum("n_rows").alias("n_rows"))
@@ -78,6 +89,9 @@ class Run:
 
     def write_log(self, entries: DataFrame) -> DataFrame:
         """Put entries in the shared log in place of this run's earlier ones, and read them back."""
-        logs = self.workspace.logs
-        logs.replace_partitions(entries.withColumn("run_id", F.lit(self.run_id)))
-        return logs.read().where(F.col("run_id") == self.run_id).drop("run_id")
+        self.workspace.logs.replace_partitions(entries.withColumn("run_id", F.lit(self.run_id)))
+        return self.log()
+
+    def log(self) -> DataFrame:
+        """This run's entries in the shared log."""
+        return self.workspace.logs.read().where(F.col("run_id") == self.run_id).drop("run_id")

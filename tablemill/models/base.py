@@ -17,6 +17,7 @@ from tablemill.functions.categorical import level_at, literal_array
 from tablemill.functions.numeric import all_finite
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.preparation import state_table
+from tablemill.operators.splitting import Holdouts
 from tablemill.primitives.moments import MAX_CLASSES
 from tablemill.sources.artifacts import Savable
 from tablemill.sources.catalog import require_one_of
@@ -78,6 +79,14 @@ class Learner(ABC):
         return union_all(model.predict(rows).withColumn(SETTING, F.lit(no)) for no, model in enumerate(models))
 
 
+class SharingLearner(Learner):
+    """A learner that can be fitted for several holdouts in the scans that one fit takes."""
+
+    @abstractmethod
+    def fit_and_predict_each(self, rows: DataFrame, roles: Roles, holdouts: Holdouts) -> DataFrame:
+        """Fit on each holdout's training rows, and add ``prediction`` to its other rows."""
+
+
 @dataclass(frozen=True)
 class Classes(Savable):
     """The values of a label, in the order that decides ties."""

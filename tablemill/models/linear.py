@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import FitError
 from tablemill.functions.numeric import all_finite, weighted_sum
-from tablemill.models.base import Classes, Learner, Model, Roles
+from tablemill.models.base import Classes, Learner, Model, Roles, SharingLearner
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.preparation import state_table
-from tablemill.primitives.moments import scatter, scatter_by
+from tablemill.operators.splitting import Holdouts
+from tablemill.primitives.moments import Scatter, scatter, scatter_by
 
 INTERCEPT = "intercept"
 # Directions with less than this share of the largest variance are rounding noise, not information.
@@ -59,14 +60,24 @@ def solve_scaled(matrix: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class LeastSquares(Learner):
+class LeastSquares(SharingLearner):
     """Unpenalised least squares with an intercept, from one scan, or two if features are nearly dependent.
 
     Constant and exactly dependent features are fine: it returns one of the fits that are then equally good.
     """
 
     def fit(self, train: DataFrame, roles: Roles) -> LinearModel:
-        spread = scatter(train, [*roles.features, roles.label])
+        return self._solve(scatter(train, [*roles.features, roles.label]), train, roles)
+
+    def fit_and_predict_each(self, rows: DataFrame, roles: Roles, holdouts: Holdouts) -> DataFrame:
+        train, scores = rows.where(holdouts.trains), []
+        spreads = scatter_by(train, [*roles.features, roles.label], holdouts.number)
+        for number in range(holdouts.count):
+            is_own = holdouts.number == number
+            scores.append(F.when(is_own, self._solve(spreads.get(number), train.where(is_own), roles).score()))
+        return rows.where(~holdouts.trains).withColumn(PREDICTION, F.coalesce(*scores))
+
+    def _solve(self, spread: Scatter | None, train: DataFrame, roles: Roles) -> LinearModel:
         if spread is None:
             raise FitError("there are no usable training rows")
         products = spread.matrix[:-1, :-1]

@@ -25,6 +25,7 @@ from tablemill.models.linear import LinearModel, solve_scaled
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.preparation import state_table
 
+LOG_ODDS = "log_odds"
 _LOSS_NOISE = 1e-12
 
 _log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LogisticModel(Model):
-    """Adds the ``probability`` of the second class, which is predicted where that is above one half."""
+    """Adds the ``log_odds`` and ``probability`` of the second class, which is predicted above one half."""
 
     log_odds: LinearModel
     classes: Classes
@@ -40,7 +41,8 @@ class LogisticModel(Model):
     converged: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("probability", 1 / (1 + F.exp(-self.log_odds.score())))
+        scored = rows.withColumn(LOG_ODDS, self.log_odds.score())
+        scored = scored.withColumn("probability", 1 / (1 + F.exp(-F.col(LOG_ODDS))))
         return scored.withColumn(PREDICTION, self.classes.at((F.col("probability") > 0.5).cast("int")))
 
     def describe(self, spark: SparkSession) -> DataFrame:

@@ -6,7 +6,7 @@ import dataclasses
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemill.errors import TooLargeError
@@ -66,17 +66,27 @@ class EncodeCyclic(Step):
 
 @dataclass(frozen=True)
 class OneHotColumns(Step):
-    """Add one 0/1 column per entry of ``outputs``, which maps its name to the column and level it marks."""
+    """Add one 0/1 column per entry of ``outputs``, which maps its name to the column and level it marks.
+
+    Where ``known`` lists a column's levels, any other value, or null, makes its indicators null rather than 0.
+    """
 
     outputs: Mapping[str, tuple[str, str]]
+    known: Levels = field(default_factory=dict)
 
     @classmethod
-    def numbered(cls, levels: Levels) -> OneHotColumns:
+    def numbered(cls, levels: Levels, known: Levels | None = None) -> OneHotColumns:
         """Name the columns ``<column>_<position>``, which suits levels of any spelling."""
-        return cls({f"{name}_{i}": (name, level) for name, ls in levels.items() for i, level in enumerate(ls)})
+        outputs = {f"{name}_{i}": (name, level) for name, ls in levels.items() for i, level in enumerate(ls)}
+        return cls(outputs, known or {})
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({output: indicator(name, level) for output, (name, level) in self.outputs.items()})
+        def mark(name: str, level: str) -> Column:
+            if name not in self.known:
+                return indicator(name, level)
+            return F.when(level_position(F.col(name), self.known[name]).isNotNull(), indicator(name, level))
+
+        return rows.withColumns({output: mark(*marked) for output, marked in self.outputs.items()})
 
 
 @dataclass(frozen=True)

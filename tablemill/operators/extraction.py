@@ -77,16 +77,19 @@ class PrincipalComponents(Stage):
     columns: Sequence[str]
     components: int
 
+    @property
+    def outputs(self) -> list[str]:
+        return [f"pc{number}" for number in range(1, self.components + 1)]
+
     def fit(self, train: DataFrame) -> Project:
         if not 1 <= self.components <= len(self.columns):
             raise ConfigError(f"{len(self.columns)} columns don't have {self.components} components")
-        names = [f"pc{number}" for number in range(1, self.components + 1)]
         spread = scatter(train, self.columns)
         if spread is None or spread.count < 2:
-            return Project(self.columns, None, dict.fromkeys(names))
+            return Project(self.columns, None, dict.fromkeys(self.outputs))
         by_falling_variance = np.linalg.eigh(spread.matrix).eigenvectors.T[::-1]
         axes = [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in by_falling_variance]
-        return Project(self.columns, spread.mean.tolist(), dict(zip(names, axes)))
+        return Project(self.columns, spread.mean.tolist(), dict(zip(self.outputs, axes)))
 
 
 def rank_by_information_gain(rows: DataFrame, columns: Sequence[str], label: str, keep: int) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tablemill.execution import Materialized, materialize
 from tablemill.functions.numeric import count_missing, finite, present
-from tablemill.operators.preparation import Stage, Step, state_table
+from tablemill.operators.preparation import SharesScans, Stage, Step, state_table
+from tablemill.operators.splitting import Holdouts
 from tablemill.primitives.counts import modes
 from tablemill.primitives.lookup import lookup
 from tablemill.primitives.moments import Summary, summarize
-from tablemill.primitives.quantiles import quantiles
+from tablemill.primitives.quantiles import quantiles, quantiles_by_group
 
 
 @dataclass(frozen=True)
@@ -94,7 +95,7 @@ def fill_with_means(summaries: Mapping[str, Summary], fallback: float | None = N
 
 
 @dataclass(frozen=True)
-class MedianImputer(Stage):
+class MedianImputer(Stage, SharesScans):
     """Fill with the training median, or with ``fallback`` in a column without training values."""
 
     columns: Sequence[str]
@@ -106,6 +107,14 @@ class MedianImputer(Stage):
         medians = {name: median[0] if median else self.fallback for name, median in found.items()}
         return Fill(medians, as_double=True, statistic="median")
 
+    def fit_and_apply_each(self, rows: DataFrame, holdouts: Holdouts) -> DataFrame:
+        found = quantiles_by_group(rows.where(holdouts.trains), self.columns, [0.5], holdouts.number, holdouts.count)
+
+        def median(name: str) -> Column:
+            return holdouts.own(own[name][0] if own[name] else self.fallback for own in found)
+
+        return rows.withColumns({name: F.coalesce(finite(name), median(name)) for name in self.columns})
+
 
 @dataclass(frozen=True)
 class ModeImputer(Stage):

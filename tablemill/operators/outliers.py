@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.numeric import clamp, count_true, finite
-from tablemill.operators.preparation import Stage, Step, pairs_table
+from tablemill.operators.preparation import SharesScans, Stage, Step, pairs_table
+from tablemill.operators.splitting import Holdouts
 from tablemill.primitives.moments import summarize
-from tablemill.primitives.quantiles import quantiles
+from tablemill.primitives.quantiles import quantiles, quantiles_by_group
 
 
 class Fences(Step):
@@ -118,7 +119,7 @@ class Clamp(Step):
 
 
 @dataclass(frozen=True)
-class QuantileClipper(Stage):
+class QuantileClipper(Stage, SharesScans):
     """Learn to clamp long tails to two training quantiles."""
 
     columns: Sequence[str]
@@ -128,3 +129,13 @@ class QuantileClipper(Stage):
 
     def fit(self, train: DataFrame) -> Clamp:
         return Clamp(quantiles(train, self.columns, [self.low, self.high], self.exact))
+
+    def fit_and_apply_each(self, rows: DataFrame, holdouts: Holdouts) -> DataFrame:
+        train, shares = rows.where(holdouts.trains), [self.low, self.high]
+        found = quantiles_by_group(train, self.columns, shares, holdouts.number, holdouts.count)
+
+        def clamped(name: str) -> Column:
+            low, high = map(holdouts.own, zip(*(own[name] or (None, None) for own in found)))
+            return F.when(finite(name).isNotNull(), F.least(F.greatest(finite(name), low), high))
+
+        return rows.withColumns({name: clamped(name) for name in self.columns})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.execution import literal_rows, union_all
 from tablemill.functions.numeric import count_missing
-from tablemill.operators.splitting import SPLIT, SPLITS, TRAIN, in_split
+from tablemill.operators.splitting import SPLIT, SPLITS, TRAIN, Holdouts, in_split
 from tablemill.sources.artifacts import Savable
 
 STATE_SCHEMA = "field_name string, item string, state_value double, state_text string"
@@ -41,6 +41,14 @@ class Stage(ABC):
         """Learn from training rows. The result holds its own state and never reads them again."""
 
 
+class SharesScans(ABC):
+    """A stage that can be fitted for several holdouts in the scans that one fit takes."""
+
+    @abstractmethod
+    def fit_and_apply_each(self, rows: DataFrame, holdouts: Holdouts) -> DataFrame:
+        """Fit on each holdout's training rows, and apply each fit to all rows of its holdout."""
+
+
 class Step(Stage, Savable):
     """A stage that is ready to apply, because it was fitted or has nothing to learn."""
 
@@ -98,6 +106,15 @@ class FittedPreparation(Savable):
                 rows = rows.where(~in_split(TRAIN) | kept)
         return rows
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Prepare all rows, and add under the given name whether no step would drop the row from training."""
+        rows = rows.withColumn(name, F.lit(True))
+        for step in self.steps.values():
+            rows = step.transform(rows)
+            if (kept := step.keeps(rows)) is not None:
+                rows = rows.withColumn(name, F.col(name) & kept)
+        return rows
+
     def audit(self, rows: DataFrame, watched: Iterable[str]) -> DataFrame:
         """Rows, and missing cells in the watched columns, that :meth:`prepare` leaves per step and split.
 

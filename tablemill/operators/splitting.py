@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
 
@@ -21,10 +22,43 @@ CLASS_SIZE = "class_size"
 Weights = tuple[int, int, int]
 
 
+@dataclass(frozen=True)
+class Holdouts:
+    """Several holdouts in one table, which has each row once per holdout: its ``number``, and whether it ``trains``."""
+
+    count: int
+    number: Column
+    trains: Column
+
+    def own(self, values: Iterable[float | None]) -> Column:
+        """The value of a row's holdout, given one value for each."""
+        return F.get(F.array([F.lit(value).cast("double") for value in values]), self.number)
+
+
+def stack_holdouts(rows: DataFrame, trains: Sequence[Column]) -> tuple[DataFrame, Holdouts]:
+    """Repeat each row, as it is read, once for every condition that marks a holdout's training rows."""
+    stacked = rows.select("*", F.posexplode(F.array(*trains)).alias("_holdout", "_trains"))
+    return stacked, Holdouts(len(trains), F.col("_holdout"), F.col("_trains"))
+
+
 def in_split(*splits: str) -> Column:
     return F.col(SPLIT).isin(*splits)
 
 
+def rows_in(rows: DataFrame, split: str) -> DataFrame:
+    """The rows of one split.
+
+    Spark can't push a condition on a computed ``split`` into a scan. So :func:`split_by_time` notes its days on that
+    column, and they are added here as a plain range, by which the scan skips the other splits' row groups.
+    """
+    rows = rows.where(in_split(split))
+    noted = rows.schema[SPLIT].metadata
+    if noted.get("time") not in rows.columns or split == TEST:
+        return rows
+    trains, precedes_test = (before(noted["time"], date.fromisoformat(day)) for day in noted["days"])
+    return rows.where(trains if split == TRAIN else ~trains & precedes_test)
+
+
 def before(time: str, day: date) -> Column:
     """Whether a ``timestamp_ntz`` column lies before a day begins, whatever the session's time zone."""
     return F.col(time) < F.lit(day.isoformat()).cast("timestamp_ntz")
@@ -36,7 +70,8 @@ def _three_way(is_train: Column, is_not_test: Column) -> Column:
 
 def split_by_time(rows: DataFrame, time: str, validation_from: date, test_from: date) -> DataFrame:
     """Add ``split`` by the calendar, so that a model is scored on rows later than any it has seen."""
-    return rows.withColumn(SPLIT, _three_way(before(time, validation_from), before(time, test_from)))
+    split = rows.withColumn(SPLIT, _three_way(before(time, validation_from), before(time, test_from)))
+    return split.withMetadata(SPLIT, {"time": time, "days": [validation_from.isoformat(), test_from.isoformat()]})
 
 
 def split_random(
@@ -52,11 +87,20 @@ def split_stratified(
     rows: DataFrame, key: str, label: str, weights: Weights = (60, 20, 20), seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Add ``class_size`` and a random ``split`` whose shares are exact in every class; null is a class."""
-    train, validation, _ = weights
     numbered = number_at_random(rows, [label], uniform([key], SPLIT, seed), key)
+    split = numbered.withColumns({CLASS_SIZE: F.col(GROUP_SIZE), SPLIT: _by_position(weights)})
+    return split.drop(POSITION, GROUP_SIZE)
+
+
+def split_in_order(rows: DataFrame, order: Sequence[str], weights: Weights = (60, 20, 20)) -> DataFrame:
+    """Add a ``split`` with exact shares, the first rows training. The order must end in a unique key."""
+    return number_in_order(rows, order).rows.withColumn(SPLIT, _by_position(weights)).drop(POSITION, GROUP_SIZE)
+
+
+def _by_position(weights: Weights) -> Column:
+    train, validation, _ = weights
     place, size = F.col(POSITION) * sum(weights), F.col(GROUP_SIZE)
-    split = _three_way(place <= size * train, place <= size * (train + validation))
-    return numbered.withColumns({CLASS_SIZE: size, SPLIT: split}).drop(POSITION, GROUP_SIZE)
+    return _three_way(place <= size * train, place <= size * (train + validation))
 
 
 def split_ordered(rows: DataFrame, order: Sequence[str], train: Fraction | int) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,9 @@ class ModelPlan:
     """Everything that is decided about a model before it sees data.
 
     ``grid`` lists candidate values of the learner's hyperparameters; the first of the ``metrics`` chooses
-    among them on the validation split. ``scored_splits`` are those whose predictions a training run saves.
+    among them on the validation split, or over that many ``folds`` of the training split. A training run leaves out
+    the rows of any split that lack a ``required`` value and saves the predictions of the ``scored_splits``. If
+    ``audited``, it spends further scans on logging the rows that each stage leaves.
     """
 
     learner: Learner
@@ -51,12 +53,21 @@ class ModelPlan:
     preparation: Preparation = field(default_factory=Preparation)
     grid: Mapping[str, Sequence[Any]] = field(default_factory=dict)
     scored_splits: Sequence[str] = SPLITS
+    folds: int | None = None
+    required: Sequence[str] = ()
+    audited: bool = False
 
     def __post_init__(self) -> None:
         if not self.metrics or not all(self.grid.values()):
             raise ConfigError("a model needs a metric, and a value for everything in its grid")
         if self.roles.label in self.roles.features:
             raise ConfigError(f"the label {self.roles.label!r} can't be a feature")
+        if self.folds is not None and (self.folds < 2 or self.roles.key is None):
+            raise ConfigError("tuning over folds needs at least two, and a key that deals the rows to them")
+
+    def describe(self) -> str:
+        """A text that is the same for equal plans, in any session."""
+        return repr(replace(self, metrics=dict.fromkeys(self.metrics)))
 
     def settings(self) -> list[dict[str, Any]]:
         """Every combination of the grid's values, the last name varying fastest."""

@@ -39,6 +39,30 @@ BIOPSY_TRAIN_SHARE = Fraction(200, 369)
 
 RING_CLASS = BinByEdges({"rings": RING_CLASS_EDGES}, outputs={"rings": "ring_class"})
 
+# Least squares on two datasets, each with stages of its own, as a JSON file would hold them.
+LINEAR_CONFIGS = {
+    "machines": {
+        "name": "linear",
+        "stages": [
+            {"stage": "drop_unlabelled"},
+            {"stage": "impute_median"},
+            {"stage": "drop_quartile_outliers", "reach": 1.5},
+            {"stage": "derive", "expressions": {"capacity": "mmax * chmax"}},
+        ],
+    },
+    "shellfish": {
+        "name": "linear",
+        "stages": [
+            {"stage": "drop_unlabelled"},
+            {"stage": "impute_mean"},
+            {"stage": "clip", "low": 0.01, "high": 0.99},
+            {"stage": "standardize"},
+            {"stage": "components", "components": 3},
+            {"stage": "indicators", "levels": {"sex": ["F", "I", "M"]}},
+        ],
+    },
+}
+
 
 def split_by_year(rows: DataFrame) -> DataFrame:
     """The standard split: train before 2023, validate on 2023, test from 2024 on."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from tablemill.errors import ConfigError
@@ -23,6 +23,7 @@ from tablemill.operators.preparation import Preparation, Stage
 from tablemill.operators.scaling import StandardScaler
 from tablemill.operators.splitting import TEST
 from tablemill.plans.model_plan import ModelPlan
+from tablemill.plans.stages import configured_preparation
 from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec, require_one_of
 
 PlanMaker = Callable[[DatasetSpec], ModelPlan]
@@ -51,8 +52,11 @@ def register_model(name: str) -> Callable[[PlanMaker], PlanMaker]:
 class ModelConfig:
     """A model's name and what to change about its plan, in plain values that a JSON file can hold.
 
-    ``settings`` fixes hyperparameters, ``grid`` and ``metrics`` replace the plan's own, and ``prepare=False``
-    hands the declared features to the learner as they are.
+    ``settings`` fixes hyperparameters, and ``grid`` and ``metrics`` replace the plan's own. With ``folds``, the grid is
+    tuned by cross-validation. ``features`` narrows the declared ones, and ``complete_rows`` leaves out every row that
+    lacks one of them or the label. ``stages`` lists the preparation as in :mod:`tablemill.plans.stages`, whereas
+    ``prepare=False`` hands the features to the learner as they are. ``split`` has the fields of a
+    :class:`~tablemill.plans.splits.SplitConfig`.
     """
 
     name: str
@@ -60,15 +64,38 @@ class ModelConfig:
     grid: Mapping[str, Sequence[Any]] | None = None
     metrics: Sequence[str] | None = None
     prepare: bool = True
-
-
-def select_model(model: str | ModelConfig, spec: DatasetSpec) -> ModelPlan:
-    """The plan that a model's name, or its whole config, stands for on a dataset."""
-    config = ModelConfig(model) if isinstance(model, str) else model
+    features: Sequence[str] | None = None
+    complete_rows: bool = False
+    stages: Sequence[Mapping[str, Any]] | None = None
+    folds: int | None = None
+    split: Mapping[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, model: str | Mapping[str, Any] | ModelConfig) -> ModelConfig:
+        """The config that a bare name or the contents of a JSON file stand for."""
+        if not isinstance(model, Mapping):
+            return cls(model) if isinstance(model, str) else model
+        for key in model:
+            require_one_of(key, (own.name for own in fields(cls)), "key of a model config")
+        return cls(**model)
+
+
+def select_model(model: str | ModelConfig, spec: DatasetSpec, key: str | None = None) -> ModelPlan:
+    """The plan that a model's name, or its whole config, stands for on a dataset whose rows have the given key."""
+    config = ModelConfig.of(model)
     require_one_of(config.name, _makers, "model")
+    spec = spec if config.features is None else spec.with_features(config.features)
     plan = _makers[config.name](spec)
-    if not config.prepare:
-        plan = replace(plan, preparation=Preparation(), roles=replace(plan.roles, features=spec.features))
+    if key is not None:
+        plan = replace(plan, roles=replace(plan.roles, key=key))
+    if config.stages is not None or not config.prepare:
+        preparation, features = configured_preparation(spec, spec.features, config.stages or ())
+        roles = replace(plan.roles, features=tuple(features))
+        plan = replace(plan, preparation=preparation, roles=roles, audited=bool(config.stages))
+    if config.complete_rows:
+        plan = replace(plan, required=(*spec.features, spec.label), audited=True)
+    if config.folds is not None:
+        plan = replace(plan, folds=config.folds)
     if config.metrics is not None:
         offered = {name: metric for name, metric in {**METRICS, **plan.metrics}.items() if metric.task == spec.task}
         for name in config.metrics:
@@ -80,12 +107,17 @@ def select_model(model: str | ModelConfig, spec: DatasetSpec) -> ModelPlan:
 
 
 def standard_plan(
-    spec: DatasetSpec, learner: Learner, finish: Callable[[list[str]], Stage] = StandardScaler
+    spec: DatasetSpec,
+    learner: Learner,
+    finish: Callable[[list[str]], Stage] = StandardScaler,
+    drop_first_level: bool = False,
 ) -> ModelPlan:
     """A plan that turns every feature into numbers according to its declared kind.
 
     Impossible readings and undeclared levels count as missing, and whatever is missing takes the training
     mean. Rows with an impossible label aren't trained on. ``finish`` makes the last stage from the features.
+    Every level of a nominal feature has an indicator, so that all levels are equally far apart. Linear models
+    ``drop_first_level``, since the indicators would add up to their intercept.
     """
     categorical = [name for name in spec.features if spec.field(name).kind != "numeric"]
     open_ended = [name for name in categorical if not spec.field(name).levels]
@@ -95,8 +127,8 @@ def standard_plan(
 
     numeric = spec.names("feature", "numeric")
     cyclic = EncodeCyclic(declared("cyclic"))
-    # The first level is what the others are measured against; with it the columns would be dependent.
-    one_hot = OneHotColumns.numbered({name: levels[1:] for name, levels in declared("nominal").items()})
+    nominal, first = declared("nominal"), int(drop_first_level)
+    one_hot = OneHotColumns.numbered({name: levels[first:] for name, levels in nominal.items()}, known=nominal)
     features = [*numeric, *declared("ordinal"), *open_ended, *cyclic.outputs, *one_hot.outputs]
     stages = {
         "label": DropViolations([spec.field(spec.label)]),
@@ -142,12 +174,13 @@ def condensed_neighbours(spec: DatasetSpec) -> ModelPlan:
 
 @register_model("linear")
 def linear(spec: DatasetSpec) -> ModelPlan:
-    return standard_plan(spec, LogisticClassifier() if spec.task == CLASSIFICATION else LeastSquares())
+    learner = LogisticClassifier() if spec.task == CLASSIFICATION else LeastSquares()
+    return standard_plan(spec, learner, drop_first_level=True)
 
 
 @register_model("discriminant")
 def discriminant(spec: DatasetSpec) -> ModelPlan:
-    return standard_plan(_for_classes(spec), LinearDiscriminant(SLIGHT_SHRINKAGE))
+    return standard_plan(_for_classes(spec), LinearDiscriminant(SLIGHT_SHRINKAGE), drop_first_level=True)
 
 
 @register_model("tree")

@@ -75,6 +75,13 @@ def quantiles(
     if not exact:
         estimates = rows.agg(*[F.percentile_approx(finite(name), list(shares)) for name in columns]).first()
         return {name: values and tuple(values) for name, values in zip(columns, estimates)}
+    return quantiles_by_group(rows, columns, shares, F.lit(0), 1)[0]
+
+
+def quantiles_by_group(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[float], group: Column, n_groups: int
+) -> list[dict[str, tuple[float, ...] | None]]:
+    """The exact :func:`quantiles` of each of a few groups numbered from 0, in the same scans."""
 
     def positions(n_values: int) -> list[Fraction]:
         return [Fraction(str(share)) * (n_values - 1) for share in shares]
@@ -83,13 +90,13 @@ def quantiles(
         low, high = Fraction(at_rank[math.floor(position)]), Fraction(at_rank[math.ceil(position)])
         return float(low + (position % 1) * (high - low))
 
-    found = order_statistics(
-        rows, columns, lambda n: [side(p) for p in positions(n) for side in (math.floor, math.ceil)]
+    cells = rows.select(group.alias("group"), F.posexplode(F.array(*map(finite, columns))).alias("place", "value"))
+    numbered = cells.select((F.col("group") * len(columns) + F.col("place")).alias("column_no"), "value")
+    found = _order_statistics(
+        numbered, n_groups * len(columns), lambda n: [side(p) for p in positions(n) for side in (math.floor, math.ceil)]
     )
-    return {
-        name: tuple(interpolate(at_rank, p) for p in positions(n_values)) if n_values else None
-        for name, (n_values, at_rank) in found.items()
-    }
+    each = iter(tuple(interpolate(at_rank, p) for p in positions(n)) if n else None for n, at_rank in found)
+    return [dict(zip(columns, each)) for _ in range(n_groups)]
 
 
 def order_statistics(
@@ -97,9 +104,14 @@ def order_statistics(
 ) -> dict[str, OrderStatistics]:
     """Each column's finite values at the ranks that ``ranks_for`` picks, given how many values there are."""
     cells = rows.select(F.posexplode(F.array(*map(finite, columns))).alias("column_no", "value"))
-    cells = cells.where(F.col("value").isNotNull())
+    return dict(zip(columns, _order_statistics(cells, len(columns), ranks_for)))
+
 
-    counts = dict.fromkeys(range(len(columns)), 0)
+def _order_statistics(
+    cells: DataFrame, n_columns: int, ranks_for: Callable[[int], Iterable[int]]
+) -> list[OrderStatistics]:
+    cells = cells.where(F.col("value").isNotNull())
+    counts = dict.fromkeys(range(n_columns), 0)
     located: dict[tuple[int, int], _Span] = {}
     for column_no, histogram in _histograms(cells, "column_no", _logarithmic_bucket()).items():
         counts[column_no] = int(histogram.size.sum())
@@ -118,9 +130,9 @@ def order_statistics(
         located |= {key: histograms[span_nos[span]].narrow(span, key[1]) for key, span in unsettled.items()}
         scans += 1
 
-    found = {name: OrderStatistics(counts[column_no], {}) for column_no, name in enumerate(columns)}
+    found = [OrderStatistics(count, {}) for count in counts.values()]
     for (column_no, rank), span in located.items():
-        found[columns[column_no]].at_rank[rank] = span.value_at(rank)
+        found[column_no].at_rank[rank] = span.value_at(rank)
     return found
 
 

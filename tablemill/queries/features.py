@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.jobs import features
 from tablemill.jobs.workspace import Run, Workspace
-from tablemill.operators.domains import find_violations
+from tablemill.operators.domains import NullOutOfRange, find_violations
 from tablemill.operators.extraction import Assemble
-from tablemill.operators.missing import MeanImputer
+from tablemill.operators.missing import MeanImputer, MedianImputer
 from tablemill.operators.preparation import Preparation
 from tablemill.operators.splitting import SPLIT, before
 from tablemill.plans import recipes
 from tablemill.plans.recipes import RECORDED_AT, split_by_year
 from tablemill.plans.registry import select_model
+from tablemill.queries.inputs import training_rows
 from tablemill.sources.catalog import Field
 from tablemill.sources.storage import Location
 from tablemill.sources.tables import MACHINE_FEATURES, MEASUREMENTS, SCORES, WEATHER, Tables
@@ -28,7 +29,7 @@ def _new_run(spark: SparkSession, dataset: str) -> Run:
 def feature_job_cars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cars as ordinal codes, with null and misspelt features taking the most common training level."""
     tables = Tables(spark, sf_dir)
-    spec = tables.catalog["cars"]
+    spec = tables.catalog["cars"].with_learned_levels(training_rows(tables["cars"]))
     columns = ["row_id", SPLIT, *spec.features, "label", "n_filled"]
     cars = split_by_year(tables["cars"])
     return features.feature_job(cars, recipes.cars(spec), _new_run(spark, "cars"), columns).rows
@@ -87,9 +88,13 @@ def feature_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def write_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The machines' features and label, saved so that a reader of one split opens no other split's files."""
-    machines = split_by_year(Tables(spark, sf_dir)["machines"]).select("row_id", SPLIT, *MACHINE_FEATURES, "prp")
-    return _new_run(spark, "machines").table(features.PREPARED).write(machines, [SPLIT])
+    """Machines with impossible and missing values filled, saved so that one split can be read alone."""
+    stages = {
+        "ranges": NullOutOfRange(dict.fromkeys(MACHINE_FEATURES, (0, None))),
+        "impute": MedianImputer(MACHINE_FEATURES, fallback=0.0),
+    }
+    machines, columns = split_by_year(Tables(spark, sf_dir)["machines"]), ["row_id", SPLIT, *MACHINE_FEATURES, "prp"]
+    return features.feature_job(machines, Preparation(stages), _new_run(spark, "machines"), columns).rows
 
 
 def write_processed_increment(spark: SparkSession, sf_dir: str) -> DataFrame:

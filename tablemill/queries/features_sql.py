@@ -1,13 +1,16 @@
 """The prepared datasets, in DuckDB's SQL."""
 
-from tablemill.queries.shared_sql import CLEAN_FIRES, CLEAN_SHELLFISH, RING_CLASS, SPLIT, each
-from tablemill.queries.transforms_sql import CALENDAR_CYCLES, CAR_CODE, normalized, standardized
+from tablemill.queries.shared_sql import CLEAN_FIRES, CLEAN_SHELLFISH, RING_CLASS, SPLIT, TRAINING, each
+from tablemill.queries.transforms_sql import CALENDAR_CYCLES, normalized, standardized
 from tablemill.sources.tables import CAR_FEATURES, MACHINE_FEATURES, MEASUREMENTS, SCORES, VOTES, WEATHER
 
 _MODE = (
     "(SELECT @ FROM coded WHERE split = 'train' AND @ IS NOT NULL GROUP BY @ ORDER BY count(*) DESC, @ LIMIT 1)"
 )
-_FIRST_LEVEL = "(SELECT 0 FROM dataset_columns WHERE field_key = 'cars.@' AND len(levels) > 0)"
+_LEVELS = f"""coalesce((SELECT levels FROM dataset_columns WHERE field_key = 'cars.@'),
+                       (SELECT list(DISTINCT @ ORDER BY @) FROM cars WHERE {TRAINING} AND @ IS NOT NULL))"""
+_CODE = f"list_position({_LEVELS}, @) - 1 AS @"
+_FIRST_LEVEL = f"CASE WHEN len({_LEVELS}) > 0 THEN 0 END"
 _VOTE = ", ".join(f"(@ IS NOT DISTINCT FROM '{level}')::INTEGER" for level in "yn?")
 _IN_RANGE = """CASE WHEN NOT EXISTS (FROM dataset_columns WHERE field_key = 'fires.@'
                                      AND (@ < min_value OR @ > max_value)) THEN @ END AS @"""
@@ -19,7 +22,7 @@ def _filled(source: str, statistic: str, columns: tuple[str, ...]) -> str:
 
 
 PREPARED_CARS = f"""
-WITH coded AS (SELECT row_id, {SPLIT} AS split, {each(CAR_CODE, (*CAR_FEATURES, "acceptability"))} FROM cars)
+WITH coded AS (SELECT row_id, {SPLIT} AS split, {each(_CODE, (*CAR_FEATURES, "acceptability"))} FROM cars)
 SELECT row_id, split, {each(f"coalesce(@, {_MODE}, {_FIRST_LEVEL}) AS @", CAR_FEATURES)}, acceptability AS label,
        {each("(coded.@ IS NULL)::INTEGER", CAR_FEATURES, " + ")} AS n_filled
 FROM coded
@@ -54,10 +57,12 @@ inliers AS (
 {standardized("inliers", MEASUREMENTS)}
 """
 
-PREPARED_MACHINES = f"""
-WITH valid AS (
+_POSSIBLE_MACHINES = f"""
     SELECT row_id, {SPLIT} AS split, {each("CASE WHEN @ >= 0 THEN @::DOUBLE END AS @", MACHINE_FEATURES)}, prp
-    FROM machines),
+    FROM machines"""
+
+PREPARED_MACHINES = f"""
+WITH valid AS ({_POSSIBLE_MACHINES}),
 filled AS ({_filled("valid", "median", MACHINE_FEATURES)}),
 bounds AS (SELECT {each("quantile_cont(@, [0.01, 0.99]) AS ends_@", MACHINE_FEATURES)} FROM filled
            WHERE split = 'train'),
@@ -77,7 +82,11 @@ filled AS ({_filled("valid", "avg", WEATHER)})
 {normalized("filled", WEATHER)}
 """
 
-MACHINES_BY_SPLIT = f"SELECT row_id, {SPLIT} AS split, {each('@', MACHINE_FEATURES)}, prp FROM machines"
+MACHINES_BY_SPLIT = f"""
+WITH valid AS ({_POSSIBLE_MACHINES}),
+filled AS ({_filled("valid", "median", MACHINE_FEATURES)})
+SELECT * REPLACE ({each("coalesce(@, 0) AS @", MACHINE_FEATURES)}) FROM filled
+"""
 
 FIRES_AFTER_TWO_LOADS = f"""
 WITH clean AS (SELECT row_id, split, temp_c, wind,

@@ -10,7 +10,7 @@ from tablemill.models.base import Roles
 from tablemill.operators.preparation import Stage
 from tablemill.operators.splitting import SPLIT
 from tablemill.plans.recipes import is_training_row, split_by_year
-from tablemill.sources.catalog import CLASSIFICATION, REGRESSION
+from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec, Field
 from tablemill.sources.tables import BENIGN, MACHINE_FEATURES, MALIGNANT, MEASUREMENTS, SCORES, Tables
 
 DIAGNOSIS = Roles(SCORES, "diagnosis", "row_id")
@@ -19,6 +19,11 @@ RING_CLASSES = Roles(MEASUREMENTS, "ring_class", "row_id")
 PERFORMANCE = Roles(MACHINE_FEATURES, "prp", "row_id")
 
 
+def regression_spec(dataset: str, roles: Roles) -> DatasetSpec:
+    """A dataset of just these numeric features and this label."""
+    return DatasetSpec(dataset, REGRESSION, (*map(Field, roles.features), Field(roles.label, role="label")))
+
+
 def training_rows(rows: DataFrame) -> DataFrame:
     return rows.where(is_training_row())
 

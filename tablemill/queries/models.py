@@ -75,7 +75,8 @@ def linear_regressor(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tree_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every car's acceptability by a decision tree of depth five; null for a car with an undeclared value."""
     tables = Tables(spark, sf_dir)
-    spec, cars = tables.catalog["cars"], tables["cars"]
+    cars = tables["cars"]
+    spec = tables.catalog["cars"].with_learned_levels(training_rows(cars))
     learner = DecisionTree(max_depth=5, classes=spec.levels([spec.label])[spec.label])
     encode = EncodeOrdinal(spec.levels(spec.features))
     trained = _fit_and_reload(learner, Roles(spec.features, spec.label), "accuracy", cars, encode=encode)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.execution import literal_rows, union_all
-from tablemill.jobs import runs
-from tablemill.jobs.features import feature_job
-from tablemill.jobs.resume import ResumableRun
+from tablemill.execution import in_parallel, literal_rows, union_all
+from tablemill.jobs import dashboard, runs
+from tablemill.jobs.retraining import retrain_by_period
+from tablemill.jobs.training import RunResult, TrainingRun
 from tablemill.jobs.workspace import Workspace
 from tablemill.models.base import Roles
 from tablemill.models.baselines import NullRegressor
 from tablemill.models.linear import LeastSquares
+from tablemill.models.logistic import LOG_ODDS, LogisticClassifier
 from tablemill.models.mllib import MllibLearner
 from tablemill.models.neighbours import KnnClassifier
 from tablemill.operators.domains import NullOutOfRange
@@ -23,15 +26,22 @@ from tablemill.operators.outliers import ZScoreOutliers
 from tablemill.operators.preparation import Preparation
 from tablemill.operators.splitting import SPLIT, TEST
 from tablemill.plans.model_plan import ModelPlan
-from tablemill.plans.recipes import split_by_year
+from tablemill.plans.recipes import LINEAR_CONFIGS, RECORDED_AT, VALIDATION_FROM, is_training_row, split_by_year
 from tablemill.plans.registry import ModelConfig, register_model, select_model
-from tablemill.queries.inputs import DIAGNOSIS, PERFORMANCE, RINGS, diagnosed_biopsies
+from tablemill.queries.inputs import (
+    DIAGNOSIS,
+    PERFORMANCE,
+    RINGS,
+    complete_biopsies,
+    diagnosed_biopsies,
+    regression_spec,
+)
 from tablemill.sources.artifacts import load_state, save_state
-from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec, Field
-from tablemill.sources.tables import MACHINE_FEATURES, MEASUREMENTS, SCORES, Tables
+from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec
+from tablemill.sources.tables import MACHINE_FEATURES, MALIGNANT, MEASUREMENTS, SCORES, Tables
 
 
-def _run(tables: Tables, workspace: Workspace, model_name: str, dataset: str, mode: str) -> runs.RunResult:
+def _run(tables: Tables, workspace: Workspace, model_name: str, dataset: str, mode: str) -> RunResult:
     return runs.run_model(
         model_name, dataset, mode, lines=tables["raw_lines"], catalog=tables.catalog, workspace=workspace
     )
@@ -97,10 +107,8 @@ def training_run_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
         grid={"k": (1, 3, 5, 7)},
         scored_splits=(TEST,),
     )
-    workspace = Workspace.scratch(spark)
-    run = workspace.run("biopsies-knn-training")
-    feature_job(split_by_year(diagnosed_biopsies(Tables(spark, sf_dir))), plan.preparation, run)
-    result = runs.model_job(plan, run, workspace.model("biopsies", "knn"))
+    training = TrainingRun(Workspace.scratch(spark), "biopsies", "knn", plan)
+    result = training.complete(lambda: split_by_year(diagnosed_biopsies(Tables(spark, sf_dir))))
     chosen = F.col("setting_rank") == 1
     return result.validation.select(
         "k",
@@ -119,10 +127,79 @@ def training_run_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     fires = split_by_year(Tables(spark, sf_dir)["fires"]).select("row_id", SPLIT, "area")
     plan = ModelPlan(NullRegressor(allow_empty=True), Roles((), "area", "row_id"), named_metrics("mse"))
     workspace = Workspace.scratch(spark)
-    ResumableRun(fires, plan, workspace.run("fires-null_model")).attempt(stop_after="predict/train")
-    restarted = ResumableRun(fires, plan, workspace.run("fires-null_model"))
-    restarted.attempt()
-    return restarted.log()
+    TrainingRun(workspace, "fires", "null_model", plan).attempt(lambda: fires, stop_after="predict-train")
+    restarted = TrainingRun(workspace, "fires", "null_model", plan)
+    restarted.attempt(lambda: fires, resume=True)
+    return restarted.stage_log()
+
+
+def training_run_configured(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train least squares on machines and on shellfish, each prepared by the stages that its config lists.
+
+    Returns the exported model's prediction for every row, and whether the model was fitted on that row.
+    """
+    tables, workspace = Tables(spark, sf_dir), Workspace.scratch(spark)
+
+    def train_and_predict(spec: DatasetSpec) -> DataFrame:
+        config, rows = ModelConfig.of(LINEAR_CONFIGS[spec.name]), tables[spec.name]
+        runs.train_on_table(config, spec, rows, "row_id", workspace)
+        trained = load_state(workspace.model(spec.name, config.name))
+        predicted = trained.model.predict(trained.preparation.mark(rows, "kept"))
+        fitted = (F.col("kept") & is_training_row()).alias("fitted")
+        return predicted.select(F.lit(spec.name).alias("dataset"), "row_id", fitted, PREDICTION)
+
+    specs = regression_spec("machines", PERFORMANCE), regression_spec("shellfish", RINGS)
+    return union_all(in_parallel(spark, train_and_predict, specs))
+
+
+def tune_cross_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Choose the number of neighbours for machine performance over five folds, refit it, and test it once."""
+    config = ModelConfig(
+        "knn",
+        settings={"metric": "manhattan"},
+        grid={"k": (1, 5, 15, 25)},
+        metrics=["mse"],
+        stages=[{"stage": "impute_median", "fallback": 0.0}],
+        folds=5,
+        split={"test_from": VALIDATION_FROM.isoformat()},
+    )
+    machines, spec = Tables(spark, sf_dir)["machines"].dropna(subset="prp"), regression_spec("machines", PERFORMANCE)
+    result = runs.train_on_table(config, spec, machines, "row_id", Workspace.scratch(spark))
+    chosen = F.col("setting_rank") == 1
+    tested = F.when(chosen, result.metrics.agg(_of_metric("mse")).scalar()).alias("test_mse")
+    return result.validation.select("k", F.col("mse").alias("mean_mse"), "sd_mse", chosen.alias("chosen"), tested)
+
+
+def workspace_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train a baseline and a linear model on three datasets, then compare the six runs from what they saved."""
+    tables, workspace = Tables(spark, sf_dir), Workspace.scratch(spark)
+
+    def train(job: tuple[DatasetSpec, str]) -> None:
+        spec, model_name = job
+        config = ModelConfig(model_name, features=spec.names("feature", "numeric"), complete_rows=True, prepare=False)
+        runs.train_on_table(config, spec, tables[spec.name], "row_id", workspace)
+
+    specs = [tables.catalog[name] for name in ("shellfish", "machines", "fires")]
+    in_parallel(spark, train, product(specs, ("null_model", "linear")))
+    sizes, errors = ("n_loaded", "n_kept", "n_train"), ("validation_rmse", "test_rmse")
+    comparison = dashboard.workspace_dashboard(workspace, "rmse")
+    return comparison.select("dataset", "model_name", *sizes, *errors, "gain", "model_rank")
+
+
+def retrain_sample_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retrain the logistic diagnosis after every quarter of biopsies, and test each version on the next quarter."""
+
+    def log_loss(label: Column, _: Column) -> Column:
+        margin = F.when(label == MALIGNANT, 1).otherwise(-1) * F.col(LOG_ODDS)
+        return F.avg(F.greatest(-margin, F.lit(0)) + F.log1p(F.exp(-F.abs(margin))))
+
+    metrics = named_metrics("accuracy") | {"log_loss": Metric(CLASSIFICATION, log_loss)}
+    plan, workspace = ModelPlan(LogisticClassifier(penalty=0.005), DIAGNOSIS, metrics), Workspace.scratch(spark)
+    quarter = F.trunc(F.col(RECORDED_AT).cast("date"), "quarter").alias("quarter_start")
+    biopsies = complete_biopsies(Tables(spark, sf_dir)).select("row_id", *SCORES, "diagnosis", quarter)
+    exported = workspace.model("biopsies", "linear")
+    history = retrain_by_period(biopsies, "quarter_start", plan, workspace.run("biopsies-retraining"), exported)
+    return history.select("quarter_start", "n_train", "n_test", *metrics)
 
 
 @register_model("poisson_counts")
@@ -163,13 +240,10 @@ def training_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit least squares for machine performance from saved prepared rows; returns the errors per split."""
     config = ModelConfig("linear", metrics=("rmse", "mae", "relative_deviation"), prepare=False)
-    fields = *[Field(name, "int") for name in MACHINE_FEATURES], Field("prp", "int", role="label")
-    plan = select_model(config, DatasetSpec("machines", REGRESSION, fields))
-    workspace = Workspace.scratch(spark)
-    run = workspace.run("machines-linear-training")
-    complete = split_by_year(PERFORMANCE.usable(Tables(spark, sf_dir)["machines"]))
-    feature_job(complete, plan.preparation, run, ["row_id", SPLIT, *MACHINE_FEATURES, "prp"])
-    metrics = runs.model_job(plan, run, workspace.model("machines", config.name)).metrics
+    complete = PERFORMANCE.usable(Tables(spark, sf_dir)["machines"])
+    machines = complete.select("row_id", RECORDED_AT, *MACHINE_FEATURES, "prp")
+    spec = regression_spec("machines", PERFORMANCE)
+    metrics = runs.train_on_table(config, spec, machines, "row_id", Workspace.scratch(spark)).metrics
     return metrics.groupBy(SPLIT).agg(
         _of_metric("rmse", "n_pairs").alias("n_rows"), *[_of_metric(name).alias(name) for name in plan.metrics]
     )

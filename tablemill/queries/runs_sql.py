@@ -1,7 +1,7 @@
 """The results of whole runs, in DuckDB's SQL."""
 
-from tablemill.queries.shared_sql import CLEAN_FIRES, PARSED_LINES, SCORE_DISTANCE, SPLIT, each
-from tablemill.sources.tables import SCORES
+from tablemill.queries.shared_sql import CLEAN_FIRES, PARSED_LINES, SCORE_DISTANCE, SPLIT, TRAINING, each
+from tablemill.sources.tables import MACHINE_FEATURES, SCORES
 
 CAR_BASELINE_ACCURACY = f"""
 WITH {PARSED_LINES},
@@ -62,3 +62,24 @@ UNION ALL SELECT 'train', 1, n, mean FROM model
 UNION ALL SELECT 'predict', 2, count(*), NULL FROM clean
 UNION ALL SELECT 'evaluate', 2, count(area - mean), avg(pow(area - mean, 2)) FROM clean, model WHERE split = 'test'
 """
+
+# Round 5 is the final fit on all training rows; the others each hold out a fold.
+NEIGHBOUR_COUNT_OVER_FOLDS = f"""
+WITH dealt AS (SELECT *, CASE WHEN {TRAINING} THEN (row_id % 5 + 5) % 5 ELSE 5 END AS fold
+               FROM machines WHERE prp IS NOT NULL),
+rounds AS (SELECT *, fold = round AS tested FROM dealt, range(6) AS rounds(round) WHERE fold < 5 OR round = 5),
+filled AS (
+    SELECT round, tested, row_id, prp,
+           {each("coalesce(@, median(@::DOUBLE) FILTER (NOT tested) OVER own, 0) AS @", MACHINE_FEATURES)}
+    FROM rounds WINDOW own AS (PARTITION BY round)),
+nearest AS (
+    SELECT round, q.prp,
+           min_by(t.prp::DOUBLE, ({each("abs(q.@ - t.@)", MACHINE_FEATURES, " + ")}, t.row_id), 25) AS near
+    FROM filled q JOIN filled t USING (round) WHERE q.tested AND NOT t.tested GROUP BY round, q.row_id, q.prp),
+errors AS (SELECT k, round, avg(pow(list_avg(near[:k]) - prp, 2)) AS mse
+           FROM nearest, (VALUES (1), (5), (15), (25)) AS grid(k) GROUP BY k, round)
+SELECT k, avg(mse) FILTER (round < 5) AS mean_mse, stddev_samp(mse) FILTER (round < 5) AS sd_mse,
+       row_number() OVER (ORDER BY mean_mse, k) = 1 AS chosen,
+       CASE WHEN chosen THEN max(mse) FILTER (round = 5) END AS test_mse
+FROM errors GROUP BY k
+"""

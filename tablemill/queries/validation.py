@@ -33,7 +33,7 @@ from tablemill.operators.splitting import (
     VALIDATION,
     assign_folds,
     fold_by_key,
-    in_split,
+    rows_in,
     split_ordered,
 )
 from tablemill.plans import recipes
@@ -110,7 +110,7 @@ def tune_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     shellfish = RINGS.usable(recipes.split_by_year(Tables(spark, sf_dir)["shellfish"]))
     grid = {"k": (1, 5, 15, 25), "gamma": (0, 100, 1000)}
     plan = ModelPlan(KnnRegressor(decimals=10, allow_empty=True), RINGS, named_metrics("mse"), grid=grid)
-    tuning = validation.tune(plan, training_rows(shellfish), shellfish.where(in_split(VALIDATION)), decimals=8)
+    tuning = validation.tune(plan, training_rows(shellfish), rows_in(shellfish, VALIDATION), decimals=8)
     return tuning.ranking.select(*grid, "n_validation", "mse", "setting_rank")
 
 

@@ -37,18 +37,18 @@ def _class_name(cls: type) -> str:
     return f"{cls.__module__}.{cls.__qualname__}"
 
 
-def save_state(state: Savable, target: Snapshots) -> None:
-    """Save state as the target's current version. Until all of it is written, the earlier one stays."""
+def save_state(state: Savable, target: Snapshots) -> int:
+    """Save state as the target's current version, and return its number. Until then the earlier one stays."""
 
     def fill(folder: Location) -> dict:
         return {"state": _encode(state, folder, (f"part-{number}" for number in itertools.count()))}
 
-    target.publish(fill)
+    return target.publish(fill).number
 
 
-def load_state(source: Snapshots) -> Any:
-    """Load the latest complete state; it needs nothing outside its own folder."""
-    version = source.current()
+def load_state(source: Snapshots, number: int | None = None) -> Any:
+    """Load the latest complete state, or the version of that number. It needs nothing outside its own folder."""
+    version = source.current() if number is None else source.version(number)
     return _decode(version.manifest["state"], version.location)
 
 

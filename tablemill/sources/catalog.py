@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,11 @@ FIELD_TYPES = ("string", "int", "bigint", "double")
 FIELD_ROLES = ("id", "feature", "label", "ignore")
 FIELD_KINDS = ("nominal", "ordinal", "cyclic", "numeric")
 MAX_DECLARED_FIELDS = 100_000
+MAX_LEARNED_LEVELS = 100_000
 # Columns that jobs and models put beside a dataset's own fields. Names with a leading underscore are theirs too.
 RESERVED_NAMES = (
     *("line_id", "file_name", "line_no", "recorded_at", "batch_id", "split", "fold", "setting_no"),
-    *("prediction", "confidence", "probability", "neighbour_id", "neighbour_radius", "n_voters", "n_votes"),
+    *("prediction", "confidence", "probability", "log_odds", "neighbour_id", "neighbour_radius", "n_voters", "n_votes"),
 )
 
 
@@ -89,6 +90,26 @@ class DatasetSpec:
         """The declared levels of the named fields; an open field has none."""
         return {name: self.field(name).levels or () for name in names}
 
+    def with_features(self, names: Iterable[str]) -> DatasetSpec:
+        """This dataset, with all features but the named ones ignored."""
+        chosen = set(names)
+        for name in chosen:
+            require_one_of(name, self.features, f"feature of {self.name}")
+        ignored = set(self.features) - chosen
+        return replace(self, fields=tuple(replace(f, role="ignore") if f.name in ignored else f for f in self.fields))
+
+    def with_learned_levels(self, train: DataFrame) -> DatasetSpec:
+        """This dataset, with the distinct training values of each open category as its levels, by code point."""
+
+        def closed(field: Field) -> Field:
+            if field.levels is not None or field.kind == "numeric" or field.role not in ("feature", "label"):
+                return field
+            values = train.select(F.col(field.name).cast("string")).dropna().distinct()
+            found = collect_at_most(values, MAX_LEARNED_LEVELS, f"levels of {field.name}")
+            return replace(field, levels=tuple(sorted(value for (value,) in found)))
+
+        return replace(self, fields=tuple(map(closed, self.fields)))
+
     def ranges(self, names: Iterable[str]) -> dict[str, tuple[float | None, float | None]]:
         return {name: (self.field(name).min_value, self.field(name).max_value) for name in names}
 

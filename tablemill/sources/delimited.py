@@ -42,21 +42,26 @@ def path_tail(uri: Column, parts: int) -> Column:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files laid out as ``<folder>/<dataset>/<file>`` into the shape of the ``raw_lines`` table.
+    """Read files laid out as ``<folder>/<dataset>/<file>`` with :func:`read_text_files`."""
+    return read_text_files(spark, f"{folder}/*")
 
-    A large file is read by many tasks and still gets its true line numbers. ``line_id`` is a hash of file
-    name and line number, so a file that has grown gives its old lines their old ids. ``recorded_at`` is the
-    file's modification time in UTC.
+
+def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read files into the shape of the ``raw_lines`` table; a file's folder names its dataset.
+
+    A large file is read by many tasks and still gets its true line numbers. ``line_id`` is a hash of file name, line
+    number and text. So a file that has grown gives its old lines their old ids, and the changed lines of a file that
+    was replaced are new lines. ``recorded_at`` is the file's modification time in UTC.
     """
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = spark.read.text(f"{folder}/*", lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").select(
         path_tail(F.col("_metadata.file_path"), 2).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("recorded_at"),
     )
     return number_in_scan_order(lines, ["file_name"], F.col("block_start")).rows.select(
-        F.xxhash64("file_name", POSITION).alias("line_id"),
+        F.xxhash64("file_name", POSITION, "line_text").alias("line_id"),
         F.substring_index("file_name", "/", 1).alias("dataset"),
         "file_name",
         F.col(POSITION).alias("line_no"),

@@ -154,9 +154,14 @@ class Snapshots:
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         for number in reversed(self._numbers()):
-            manifest = self._folder(number) / _MANIFEST
-            if manifest.exists():
-                yield Version(number, self._folder(number), json.loads(manifest.read_text()))
+            if (self._folder(number) / _MANIFEST).exists():
+                yield self.version(number)
+
+    def version(self, number: int) -> Version:
+        manifest = self._folder(number) / _MANIFEST
+        if not manifest.exists():
+            raise NotSavedError(f"{self.location.path} has no complete version {number}")
+        return Version(number, self._folder(number), json.loads(manifest.read_text()))
 
     def exists(self) -> bool:
         return any(self.versions())
@@ -212,10 +217,12 @@ class PartitionedTable:
         """Append the rows whose key isn't stored yet. The key must be unique among the rows and not null.
 
         Running it again after a failure adds exactly what is still missing. Only stored keys within the rows' own
-        range are compared, so with ids that rise over time Parquet's statistics skip most of the history.
+        range in every key column are compared, so with ids or file names that rise over time Parquet's statistics
+        skip most of the history.
         """
         if self.location.exists():
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            stored = self.read().select(*key).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+            stored = self.read().select(*key)
+            for name, ends in zip(key, rows.agg(*[F.array(F.min(name), F.max(name)) for name in key]).first()):
+                stored = stored.where(F.col(name).between(*map(F.lit, ends)))
             rows = rows.join(stored, list(key), "left_anti")
         _as_declared(rows, self.schema).write.parquet(self.location.path, "append", self.partition_by)

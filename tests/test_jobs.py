@@ -18,6 +18,7 @@ from tablemill import (
     Preparation,
     Roles,
     Tables,
+    TrainingRun,
     Workspace,
     inference_job,
     load_state,
@@ -33,13 +34,13 @@ from tablemill.jobs.evaluation import ResultArchive, dashboard_job, evaluation_j
 from tablemill.jobs.features import GrowingPreparedTable
 from tablemill.jobs.ingest import LineStore, ingest_grids
 from tablemill.jobs.maintenance import RevisedTable, UpsertedTable
-from tablemill.jobs.resume import ResumableRun
 from tablemill.models.baselines import NullRegressor
 from tablemill.operators.merging import Revisions
 from tablemill.operators.missing import MeanImputer
+from tablemill.plans.recipes import split_by_year
 from tablemill.queries import runs, runs_sql
 from tablemill.queries.inputs import prediction_log
-from tablemill.sources.delimited import lines_of, records
+from tablemill.sources.delimited import lines_of, read_lines, records
 from tablemill.sources.storage import Snapshots
 from tablemill.sources.tables import SCHEMAS
 from tests.support import assert_rows, connect, rows_of
@@ -84,8 +85,8 @@ def plant_lines(frame):
     return frame(SCHEMAS["raw_lines"], rows + rows[:3])
 
 
-def run(model_name, mode, lines, workspace, dataset="plants"):
-    return run_model(model_name, dataset, mode, lines=lines, catalog=CATALOG, workspace=workspace)
+def run(model, mode, lines, workspace, dataset="plants", **options):
+    return run_model(model, dataset, mode, lines=lines, catalog=CATALOG, workspace=workspace, **options)
 
 
 def test_a_training_run_saves_everything_it_made(plant_lines, workspace):
@@ -204,20 +205,40 @@ def test_a_resumed_run_reuses_finished_work_and_ignores_half_written_files(frame
     plan = ModelPlan(NullRegressor(), Roles((), "area"), named_metrics("mse"))
     folder = workspace.run("r").location.path
 
-    ResumableRun(rows, plan, workspace.run("r")).attempt(stop_after="predict/train")
+    TrainingRun(workspace, "fires", "mean", plan, "r").attempt(lambda: rows, stop_after="predict-train")
     finished = files_under(folder)
     rows.withColumn("prediction", F.lit(-1.0)).write.parquet(f"{folder}/predictions/test/v000001")
-    unreadable = rows.withColumn("area", F.raise_error(F.lit("the input was read again")).cast("double"))
-    resumed = ResumableRun(unreadable, plan, workspace.run("r"))
+    resumed = TrainingRun(workspace, "fires", "mean", plan, "r")
     with pytest.raises(NotSavedError):
-        resumed.predictions()
-    resumed.attempt()
-    resumed.attempt()
+        resumed.result()
+    for _ in range(2):
+        resumed.attempt(lambda: pytest.fail("the input was read again"), resume=True)
 
     assert finished.items() <= files_under(folder).items()
-    assert rows_of(resumed.predictions(), "key", "prediction") == [(key, 2.0) for key in range(5)]
+    assert rows_of(resumed.result().predictions, "key", "prediction") == [(key, 2.0) for key in range(5)]
     stages = [("prepare", 1, 5, None), ("train", 1, 2, 2.0), ("predict", 2, 5, None), ("evaluate", 2, 1, 9.0)]
-    assert_rows(resumed.log(), stages)
+    assert_rows(resumed.stage_log(), stages)
+
+
+def test_a_stopped_run_with_a_grid_saves_what_an_unbroken_one_does(plant_lines, location):
+    unbroken, workspace = run("knn", "training", plant_lines, Workspace(location / "a")), Workspace(location / "b")
+    stopped = TrainingRun(workspace, "plants", "knn", select_model("knn", PLANTS))
+    classified = lines_of(plant_lines, PLANTS)
+    stopped.attempt(lambda: split_by_year(records(classified, PLANTS)), stop_after="prepare")
+    stopped.attempt(lambda: pytest.fail("the input was read again"), resume=True, stop_after="train")
+    run(ModelConfig("knn", {"k": 15}), "training", plant_lines, workspace, run_id="another")
+
+    with pytest.raises(ConfigError, match="another plan"):
+        run(ModelConfig("knn", grid={"k": [9]}), "training", plant_lines, workspace, resume=True)
+    resumed = run("knn", "training", plant_lines.limit(0), workspace, resume=True)
+    assert resumed.model.config["setting"] == unbroken.model.config["setting"] == {"k": 1}
+    for table in ("predictions", "metrics", "validation"):
+        assert_rows(getattr(resumed, table), getattr(unbroken, table).collect())
+
+
+def test_a_run_that_is_not_resumed_starts_afresh(plant_lines, workspace):
+    assert run("null_model", "training", plant_lines, workspace).model.model.value == "herb"
+    assert run("null_model", "training", plant_lines.where("line_id > 5"), workspace).model.model.value == "tree"
 
 
 def test_later_loads_reuse_the_preparation_and_leave_saved_files_alone(frame, location):
@@ -239,6 +260,16 @@ def test_loading_lines_again_adds_only_the_new_ones(plant_lines, location):
     assert rows_of(store.records("plants").read().where("line_id = 203"), *PLANTS.names()) == [(26.0, None, None)]
 
 
+def test_every_line_of_a_replaced_file_is_loaded_or_quarantined(spark, tmp_path, location):
+    store, delivery = LineStore(location, CATALOG), tmp_path / "in" / "plants" / "plants.data"
+    delivery.parent.mkdir(parents=True)
+    for text in ("1,sand,herb\n2,sand,herb\n3,sand,herb\n", "1,sand,herb\n22,clay,tree\nbroken\n"):
+        delivery.write_text(text)
+        store.load(read_lines(spark, str(tmp_path / "in")))
+    assert rows_of(store.records("plants").read(), "line_no", "height") == [(1, 1.0), (2, 2.0), (2, 22.0), (3, 3.0)]
+    assert rows_of(store.quarantine.read(), "line_no", "line_text") == [(3, "broken")]
+
+
 def test_only_valid_grids_become_cells(frame, location):
     ingest_grids(frame(SCHEMAS["track_files"], [("good", "1,2\nSF"), ("bad", "1,2\nSx")]), location)
     assert rows_of(Snapshots(location / "cells").read()) == [("good", 0, 0, "S"), ("good", 0, 1, "F")]

@@ -4,7 +4,17 @@ import re
 
 import pytest
 
-from tablemill.queries import cleaning, evaluation, models, neighbours, profiles, splits, transforms
+from tablemill.queries import (
+    cleaning,
+    evaluation,
+    features,
+    models,
+    neighbours,
+    profiles,
+    splits,
+    transforms,
+    validation,
+)
 
 
 @pytest.fixture
@@ -20,6 +30,26 @@ def plan_of(spark, data_root, capsys):
     return final_plan
 
 
+@pytest.fixture
+def scans_of(spark, data_root):
+    """Runs a query and gives the filters that were pushed into each scan of a table, over all its jobs."""
+
+    def pushed_filters(query, table: str) -> list[str]:
+        executions = spark._jsparkSession.sharedState().statusStore()
+
+        def all_so_far() -> list:
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            listed = executions.executionsList()
+            return [listed.apply(index) for index in range(listed.size())]
+
+        earlier = {execution.executionId() for execution in all_so_far()}
+        query(spark, str(data_root / "sf0.01")).collect()
+        plans = [own.physicalPlanDescription() for own in all_so_far() if own.executionId() not in earlier]
+        return re.findall(rf"Location: .*/{table}\.parquet\]\n(?:PushedFilters: (.*))?", "".join(plans))
+
+    return pushed_filters
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -62,3 +92,21 @@ def test_neighbours_are_searched_once_and_never_by_nested_loops(plan_of):
     plan = plan_of(neighbours.knn_join)
     assert plan.count("ArrowEvalPython") == 1
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "whole_scans"),
+    [
+        (features.feature_job_machines, "machines", 1),
+        (features.feature_job_fires, "fires", 1),
+        (validation.validate_holdout, "shellfish", 0),
+        (validation.tune_grid, "shellfish", 0),
+    ],
+)
+def test_fitting_and_validating_scan_only_their_own_years(scans_of, query, table, whole_scans):
+    scans = scans_of(query, table)
+    assert len(scans) > whole_scans == sum("LessThan(recorded_at" not in filters for filters in scans)
+
+
+def test_folds_share_their_scans(scans_of):
+    assert 0 < len(scans_of(validation.cross_validate_linear, "shellfish")) <= 8

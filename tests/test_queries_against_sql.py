@@ -42,6 +42,7 @@ STATEMENTS = {
     runs.training_run_all_datasets: runs_sql.BASELINE_OF_EVERY_DATASET,
     runs.training_run_knn: runs_sql.CHOICE_OF_NEIGHBOUR_COUNT,
     runs.training_run_resume: runs_sql.RESUMED_RUN_LOG,
+    runs.tune_cross_validated: runs_sql.NEIGHBOUR_COUNT_OVER_FOLDS,
     loading.scan_delimited: loading_sql.DELIVERED_FIRES,
     loading.scan_dataset: loading_sql.MACHINES_BY_ROLE,
     loading.scan_grid: loading_sql.GRID_CELLS,
