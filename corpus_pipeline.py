@@ -14,7 +14,7 @@ from tablemill.llm.frames import save_table
 from tablemill.llm.mixing import Mix
 from tablemill.llm.near_dedup import drop_near_duplicates
 from tablemill.llm.quality import drop_low_quality
-from tablemill.llm.queries import RECIPE, packing_plan
+from tablemill.llm.queries import RECIPE, packing_plan, stored_documents
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored ``documents``. An empty table stays empty through all of them."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = stored_documents(spark, sf_dir)
     for _, apply_stage in STAGES:
         docs = save_table(apply_stage(spark, docs, sf_dir))
     return docs

@@ -32,6 +32,7 @@ _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ISLANDS = f"{TASK} int, lengths array<int>, packings array<binary>, n_bins bigint"
 _PLACES = f"{POSITION} bigint, sequence_id bigint, offset bigint"
 
+_DEALING_ORDER = ["length", "doc_id", "piece"]
 _BIN = np.dtype(np.uint16)
 _MOST_INJECTED_BINS = 24
 _MOST_MUTATED_BINS = 12
@@ -71,18 +72,19 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     if not 0 < evolution.district_size <= np.iinfo(_BIN).max:
         raise ConfigError(f"a district holds from 1 to {np.iinfo(_BIN).max} pieces")
     carrier = Carrier(pieces)
-    rows = save_table(carrier.load("doc_id", "piece", "length"))
+    rows = save_table(carrier.load(*_DEALING_ORDER, F.monotonically_increasing_id().alias("row")))
     length = F.coalesce("length", F.lit(0))
     n_short, n_misfits = rows.agg(F.count_if(length < capacity), F.count_if(~length.between(1, capacity))).first()
     if n_misfits:
         raise ConfigError(f"{n_misfits} pieces don't have a length from 1 to {capacity}")
 
-    numbered = number_in_order(rows, ["length", "doc_id", "piece"]).rows
+    # Only lengths take part in the search, so token ids and other columns are shuffled once, at the end.
+    numbered = number_in_order(rows.select("row", *_DEALING_ORDER), _DEALING_ORDER).rows
     n_districts = max(1, math.ceil(n_short / evolution.district_size))
     places = _place_short_pieces(numbered.where(length < capacity), n_districts, capacity, evolution)
     alone = {"sequence_id": F.coalesce("sequence_id", POSITION), "offset": F.coalesce("offset", F.lit(0))}
-    packed = numbered.join(places.hint("merge"), POSITION, "left").withColumns(alone)
-    return carrier.unload(packed, "sequence_id", "offset")
+    placed = numbered.join(places.hint("merge"), POSITION, "left").withColumns(alone).select("row", *alone)
+    return carrier.unload(rows.join(placed.hint("merge"), "row"), *alone)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

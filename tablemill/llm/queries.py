@@ -36,25 +36,24 @@ def weights_in_turn(sources: Sequence[str | None]) -> list[float]:
 RECIPE = Recipe(weights_in_turn, volume=1.5, max_epochs=2)
 
 
-def read_corpus(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
-    """A stored table of texts, in enough partitions to keep all task slots busy."""
-    return spread(spark.read.parquet(f"{sf_dir}/{table}.parquet"))
+def stored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 85% alike, and keep the smallest id of each."""
-    return find_near_duplicates(read_corpus(spark, sf_dir), Similarity(shingle_words=3, threshold=0.85))
+    return find_near_duplicates(spread(stored_documents(spark, sf_dir)), Similarity(shingle_words=3, threshold=0.85))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure every document and judge it by the thresholds of its own language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return assess_quality(read_corpus(spark, sf_dir)).select("doc_id", *counts, "base_failed", "kept", "failed_signals")
+    return assess_quality(spread(stored_documents(spark, sf_dir))).select("doc_id", *counts, "base_failed", "kept", "failed_signals")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place the pieces of all documents in as few training sequences as the search finds."""
-    return packing_plan(read_corpus(spark, sf_dir))
+    return packing_plan(spread(stored_documents(spark, sf_dir)))
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
@@ -65,20 +64,20 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every page, with weights learned from the pages that mark their article."""
-    pages = read_corpus(spark, sf_dir, "pages")
+    pages = spread(spark.read.parquet(f"{sf_dir}/pages.parquet"))
     extracted = extract_main_text(pages, learn_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
 def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents with identical texts, and keep the largest id of each."""
-    groups = find_exact_duplicates(read_corpus(spark, sf_dir), keep="largest")
+    groups = find_exact_duplicates(stored_documents(spark, sf_dir), keep="largest")
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every passage of 200 bytes or more that occurs twice, and report what is left of each document."""
-    cleaned = remove_repeated_passages(read_corpus(spark, sf_dir), window=200)
+    cleaned = remove_repeated_passages(spread(stored_documents(spark, sf_dir)), window=200)
     digests = F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
 
@@ -86,7 +85,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by a trigram model of nine tenths of them. A document without an id is held out."""
     training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    scores = score_documents(read_corpus(spark, sf_dir), training, order=3)
+    scores = score_documents(spread(stored_documents(spark, sf_dir)), training, order=3)
     held_out, base_score = (~F.col("training")).alias("held_out"), F.col("unigram_score").alias("base_score")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", base_score, "score")
 
@@ -94,13 +93,14 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as flat token files in the shared folder, and report what is read back from them."""
     folder = Location.scratch(spark, "tokens")
-    write_token_files(read_corpus(spark, sf_dir), folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    write_token_files(spread(stored_documents(spark, sf_dir)), folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return read_token_files(folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Mix the sources by weights of 5, 2 and 1 in turn to 150% of the corpus, taking nothing more than twice."""
-    return Mix(read_corpus(spark, sf_dir), RECIPE).shares().select("doc_id", "size", "source_size", "target", "taken")
+    mix = Mix(stored_documents(spark, sf_dir), RECIPE)
+    return mix.shares().select("doc_id", "size", "source_size", "target", "taken")
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,4 +114,4 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     lists = F.sha2(listed(seeds), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
-    return find_personal_data(read_corpus(spark, sf_dir)).select("doc_id", *map(count, SEED_FORMS), *lists)
+    return find_personal_data(stored_documents(spark, sf_dir)).select("doc_id", *map(count, SEED_FORMS), *lists)
