@@ -34,7 +34,7 @@ KINDS = (*SEED_FORMS, IDENTIFIER)
 _CANDIDATE = (
     r"(?<![\w.%+@-])(?:"
     r"[\w.%+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
-    r"|[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+(?![\w@])"
+    r"|[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+[\w@]*+"
     r"|(?=[A-Za-z_.%+-]*+[0-9@])\w[\w.%+@-]{6,}\w)"
 )
 # Dates, ranges of years and decimal fractions are candidates that are known not to be personal.

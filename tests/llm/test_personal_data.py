@@ -46,7 +46,8 @@ def test_seeds_are_those_of_the_plain_forms(documents):
 
 
 def test_very_long_runs_and_very_many_matches(documents):
-    texts = ["a" * 500_000 + " x@y.z", "1" * 300_000, "1 " * 200_000, "a@b" + ".c" * 100_000, "1.2.3.4 , " * 20_000]
+    texts = ["a" * 500_000 + " x@y.z", "1" * 300_000, "1 " * 200_000 + "1x", "a@b" + ".c" * 100_000]
+    texts.append("1.2.3.4 , " * 20_000)
     found = find_personal_data(documents(rows_from(texts))).selectExpr("doc_id", "size(spans)", "array_max(spans.end)")
     assert rows_of(found) == [(0, 1, 500_006), (1, 0, None), (2, 0, None), (3, 1, 200_003), (4, 20_000, 199_997)]
 
