@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-comments" or "tag-social" describe an element's content, not what the element is.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]++")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -169,7 +171,8 @@ def _is_furniture(name: str, attributes: str) -> bool:
     if not attributes or name in ("html", "body", "main"):
         return False
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(" ".join(values.get(key, "") for key in ("class", "id", "role")))
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
+    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
     is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")) is not None
     return is_hidden or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
 

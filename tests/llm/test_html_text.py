@@ -77,9 +77,16 @@ def test_markup_within_an_article(weights, body, text):
     assert main_text_of(marked_page(body), weights) == text
 
 
-def test_a_wrapper_is_not_taken_for_furniture(weights):
-    page = f'<form><div class="with-sidebar"><main>{body_of(story(1))}</main><div class="sidebar">no</div></div></form>'
-    assert main_text_of(page, weights) == "\n\n".join(story(1))
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<form><div class="sidebar-layout"><main>{}</main><div class="sidebar">no</div></div></form>',
+        '<main><article class="post has-comments tag-social">{}</article><p class="comment">' + "no " * 500,
+    ],
+    ids=["wrapper", "descriptive class"],
+)
+def test_content_is_not_taken_for_furniture(weights, page):
+    assert main_text_of(page.format(body_of(story(1))), weights) == "\n\n".join(story(1))
 
 
 def test_odd_pages_have_defined_texts(frame):
