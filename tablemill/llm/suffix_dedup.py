@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -44,6 +44,7 @@ _RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<s
 
 _DIGIT_BYTES = 8
 _WINDOWS_AT_ONCE = 1 << 16
+_LONGEST_RUN = 1 << 12
 _PLACE_BITS = 24
 _SORT_BYTES = 1 << 20
 
@@ -54,7 +55,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 200, bucket_siz
     The other place may be in the same document and may overlap, but no string crosses documents. All occurrences go,
     as judged on the input. The result has one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, the maximal
     removed ``spans`` with exclusive ends, and the ``kept`` bytes, which may end within a character. No task sorts much
-    more than ``bucket_size`` segments of one bucket.
+    more of one bucket than the bytes of ``bucket_size`` windows.
 
     A null text is empty, and one shorter than the window loses nothing. Repeated rows are repeats of each other; ids,
     null or not, play no part. Other columns are ignored, and an empty table stays empty.
@@ -65,7 +66,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 200, bucket_siz
     anchoring = _Anchoring(window, round=0)
     segments, spans = _segments_with_shared_anchors(texts, anchoring), []
     while True:
-        n_shares = F.ceil(F.count("*") / bucket_size).alias("n_shares")
+        n_shares = F.ceil(F.sum(F.col("end") - F.col("start")) / (bucket_size * window)).alias("n_shares")
         crowded = materialize(segments.groupBy("bucket").agg(n_shares).where(F.col("n_shares") > 1))
         share = F.pmod(F.xxhash64(*ROW_KEY, "start"), "n_shares")
         dealt = segments.join(crowded.for_join(), "bucket", "left").repartition("bucket", share)
@@ -118,6 +119,12 @@ class _Runs:
     def where(self, marks: np.ndarray) -> _Runs:
         return _Runs(self.starts[marks], self.counts[marks], self.anchors[marks], self.buckets[marks])
 
+    def joined(self) -> _Runs:
+        """Join neighbours that are bound for one bucket. In periodic text, every period has an anchor of its own."""
+        gaps = self.starts - offsets_of(self.counts)[:-1]
+        heads = np.flatnonzero(changes(self.buckets) | changes(gaps) | changes(self.starts // _LONGEST_RUN))
+        return replace(self.where(heads), counts=row_sums(self.counts, np.append(heads, len(self.counts))))
+
 
 @dataclass(frozen=True)
 class _Anchoring:
@@ -238,6 +245,7 @@ class _Source:
         self.data, self.offsets = to_ragged(batch["text"])
 
     def segments(self, runs: _Runs, window: int) -> pa.RecordBatch:
+        runs = runs.joined()
         lengths = runs.counts + window - 1
         texts = to_binaries(self.data[ranges(runs.starts, lengths)], offsets_of(lengths))
         return self._stretches(runs.starts, lengths, pa.array(runs.buckets), texts)

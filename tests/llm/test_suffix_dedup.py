@@ -53,6 +53,11 @@ def test_exactly_the_repeated_windows_go(documents, uncoalesced, window, bucket_
     assert_rows(remove_repeated_passages(documents(rows), window, bucket_size), expected_removals(rows, window))
 
 
+def test_megabytes_of_periodic_text(documents):
+    found = remove_repeated_passages(documents(rows_from(["<" + "a" * 2_000_000 + ">", "word " * 400_000])))
+    assert_rows(found.select("spans", "kept"), [([(1, 2_000_001)], b"<>"), ([(0, 2_000_000)], b"")])
+
+
 @pytest.mark.parametrize("rows", [[], rows_from([None, "short"])])
 def test_a_table_without_any_window(documents, rows):
     assert_rows(remove_repeated_passages(documents(rows)), expected_removals(rows, 200))
