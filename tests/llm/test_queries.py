@@ -109,6 +109,14 @@ def test_personal_data_spans(spark, folder, rows):
     assert_rows(queries.personal_data_spans(spark, folder).drop("spans"), expected)
 
 
+@pytest.mark.parametrize("query", [queries.packed_sequences, queries.language_model_scores, queries.source_mix])
+def test_results_are_the_same_after_all_shuffle_files_are_lost(spark, folder, query):
+    result = query(spark, folder)
+    before, environment = rows_of(result), spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
+
+
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, documents):
     clean = [prose(seed, 200) for seed in range(110)]
     planted = [clean[0], edited(clean[1], 0, 1), clean[2].upper(), "too short"]
