@@ -94,7 +94,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     a group like any other. Repeated rows each count and get the same verdict, and a value on a threshold passes.
     Other columns are ignored, and an empty table stays empty.
     """
-    measured = save_table(measure(documents.select(document_id(), "lang", "source", "text"), rules).drop("text"))
+    measured = save_table(measure(documents.select(document_id(), *_group(), "text"), rules).drop("text"))
     judged = _judge(measured, thresholds_from(sketch_signals(measured, rules), rules), rules)
     return judged.select("doc_id", *COUNTS, "base_failed", "failed_signals", "kept")
 
@@ -105,7 +105,7 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     Texts are measured twice, for the sketches and for the verdicts, so that none has to be shuffled.
     """
     carrier = Carrier(documents)
-    measured = measure(carrier.load("lang", "source", "text"), rules)
+    measured = measure(carrier.load(*_group(), "text"), rules)
     sketches = save_table(sketch_signals(measured, rules))
     return carrier.unload(_judge(measured, thresholds_from(sketches, rules), rules).where("kept"))
 
@@ -163,6 +163,10 @@ def thresholds_from(sketches: DataFrame, rules: QualityRules = QualityRules()) -
     return lookup(groups, materialize(languages), ["language", "signal"]).select("lang", "source", "signal", *fences)
 
 
+def _group() -> list[Column]:
+    return [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
+
+
 def _judge(measured: DataFrame, thresholds: DataFrame, rules: QualityRules) -> DataFrame:
     # Inside a struct, null equals null.
     group = F.struct("lang", "source")
