@@ -48,7 +48,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure every document and judge it by the thresholds of its own language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return assess_quality(spread(stored_documents(spark, sf_dir))).select("doc_id", *counts, "base_failed", "kept", "failed_signals")
+    verdicts = assess_quality(spread(stored_documents(spark, sf_dir)))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_signals")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
