@@ -245,7 +245,7 @@ def model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = regression_spec("machines", PERFORMANCE)
     metrics = runs.train_on_table(config, spec, machines, "row_id", Workspace.scratch(spark)).metrics
     return metrics.groupBy(SPLIT).agg(
-        _of_metric("rmse", "n_pairs").alias("n_rows"), *[_of_metric(name).alias(name) for name in plan.metrics]
+        _of_metric("rmse", "n_pairs").alias("n_rows"), *[_of_metric(name).alias(name) for name in config.metrics]
     )
 
 
