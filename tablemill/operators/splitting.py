@@ -49,7 +49,8 @@ def rows_in(rows: DataFrame, split: str) -> DataFrame:
     """The rows of one split.
 
     Spark can't push a condition on a computed ``split`` into a scan. So :func:`split_by_time` notes its days on that
-    column, and they are added here as a plain range, by which the scan skips the other splits' row groups.
+    column, and they are added here as a plain range, by which the scan skips the other splits' row groups. A union
+    keeps the notes of its first table, so put tables together before splitting them by time.
     """
     rows = rows.where(in_split(split))
     noted = rows.schema[SPLIT].metadata
