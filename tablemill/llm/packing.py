@@ -117,7 +117,7 @@ def _place_short_pieces(pieces: DataFrame, n_districts: int, capacity: int, evol
 
 def _run_epoch(islands: GroupedData, capacity: int, evolution: Evolution, epoch: int) -> DataFrame:
     def evolve(rows: pa.Table) -> pa.Table:
-        return _evolve_island(capacity, evolution, epoch, rows)
+        return evolve_island(capacity, evolution, epoch, rows)
 
     return islands.applyInArrow(evolve, _ISLANDS)
 
@@ -213,7 +213,7 @@ def _fittest(packings: list[Packing], size: int) -> list[Packing]:
     return [by_cost[cost] for cost in sorted(by_cost)[:size]]
 
 
-def _evolve_island(capacity: int, evolution: Evolution, epoch: int, rows: pa.Table) -> pa.Table:
+def evolve_island(capacity: int, evolution: Evolution, epoch: int, rows: pa.Table) -> pa.Table:
     """One epoch. An island's own row has the district's lengths; a row without them brings a neighbour's elite."""
     home, *migrants = sorted(rows.to_pylist(), key=lambda row: row["lengths"] is None)
     task, lengths = home[TASK], np.array(home["lengths"])

@@ -3,10 +3,11 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablemill.errors import ConfigError
-from tablemill.llm.packing import Evolution, Island, assemble_sequences, cut_pieces, pack_pieces
+from tablemill.llm.packing import Evolution, Island, assemble_sequences, cut_pieces, evolve_island, pack_pieces
 from tablemill.llm.tokenizing import tokenizer_path
 from tests.llm.corpus import ODD_ROWS, prose, rows_from
 from tests.llm.test_tokens import BYTES, plain_ids
@@ -65,6 +66,14 @@ def test_a_child_has_whole_bins_of_the_donor_and_every_piece_once():
     assert child.fills.sum() == lengths.sum() and child.fills.max() <= 1000
 
 
+def test_an_elite_is_taken_in_and_passed_on_around_the_ring():
+    wasteful, elite = (np.array(bins, np.uint16).tobytes() for bins in ([0, 1, 2, 3], [0, 1, 1, 0]))
+    arrived = pa.table({"task": [5, 5], "lengths": [None, [3, 4, 6, 7]], "packings": [[elite], [wasteful]]})
+    home, migrant = evolve_island(10, Evolution(islands=3, offspring=0), 1, arrived).to_pylist()
+    assert (home["task"], home["packings"], home["n_bins"]) == (5, [elite, wasteful], 2)
+    assert (migrant["task"], migrant["packings"]) == (3, [elite])
+
+
 @pytest.mark.parametrize("length", [0, None, 1001])
 def test_a_piece_that_cannot_be_placed_is_an_error(frame, length):
     with pytest.raises(ConfigError):
