@@ -27,6 +27,22 @@ def combine(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return mixed
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of whole numbers that aren't negative, several times as fast.
+
+    NumPy sorts values much faster than positions. So each position rides in the low bits of its value, and the few
+    values that this leaves tied are put right afterwards.
+    """
+    position_bits, value_bits = len(values).bit_length(), int(values.max(initial=0)).bit_length()
+    packed = values.astype(np.uint64) >> max(0, value_bits + position_bits - 64) << position_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    order = (packed & (1 << position_bits) - 1).view(np.int64)
+    tied = np.flatnonzero(in_company(changes(packed >> position_bits))) if value_bits + position_bits > 64 else []
+    order[tied] = order[tied][np.argsort(values[order[tied]], kind="stable")]
+    return order
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

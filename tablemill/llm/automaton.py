@@ -15,9 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tablemill.llm.arrays import sort_order
+
 ROOT = 0
 
-_LANE_TOKENS = 128
+_LANE_TOKENS = 24
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class BackoffAutomaton:
             is_state = level + 1 < self._order
             targets = first_states[level + 1] + seen if is_state else first_states[level] + own.suffixes[seen]
             labels = self._label(first_states[level] + own.contexts[seen], own.words[seen])
-            order = np.argsort(labels)
+            order = sort_order(labels)
             targets = np.where(own.words[seen] == end, start, targets).astype(np.int32)
             arcs.append((labels[order], targets[order], np.log10(lower[seen])[order]))
             backoffs.append(np.log10(backoff))
@@ -97,14 +99,17 @@ class BackoffAutomaton:
         """Move each state over its word, and return the weights of the arcs taken."""
         weights, waiting = np.zeros(len(states)), np.arange(len(states))
         while len(waiting):
-            here = states[waiting]
-            labels = self._label(here, words[waiting])
+            # Looked up in order, the labels keep to parts of the table that are already in the cache.
+            labels = self._label(states[waiting], words[waiting])
+            order = sort_order(labels)
+            waiting, labels = waiting[order], labels[order]
             arcs = np.searchsorted(self._labels, labels)
             arcs[self._labels[arcs] != labels] = -1
-            fails = (arcs < 0) & (here != ROOT)
-            weights[waiting] += np.where(fails, self._failure_weights[here], self._weights[arcs])
-            states[waiting] = np.where(fails, self._failures[here], self._targets[arcs])
-            waiting = waiting[fails]
+            fails = (arcs < 0) & (states[waiting] != ROOT)
+            moving, arcs, waiting = waiting[~fails], arcs[~fails], waiting[fails]
+            weights[moving] += self._weights[arcs]
+            weights[waiting] += self._failure_weights[states[waiting]]
+            states[moving], states[waiting] = self._targets[arcs], self._failures[states[waiting]]
         return weights
 
     def _label(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:

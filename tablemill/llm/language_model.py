@@ -3,14 +3,13 @@
 The model keeps every n-gram, so it grows with the corpus and is never held in one place. The corpus is cut into blocks
 of a few megabytes. Through :mod:`tallies`, a block adds its n-grams to the counts and learns their totals, and then in
 the same way how many words follow each of its contexts. That is all it needs to build the part of the
-:mod:`automaton` that its texts can reach, and to walk them through it. N-grams are known by 64-bit hashes.
+:mod:`automaton` that its texts can reach, and to walk them through it. N-grams are known by 63-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError
 from tablemill.execution import task_slots, union_all
-from tablemill.llm.arrays import combine, in_slices, offsets_of, ranges, row_sums
+from tablemill.llm.arrays import changes, combine, in_slices, offsets_of, ranges, row_sums, sort_order
 from tablemill.llm.automaton import BackoffAutomaton, Grams, Smoothing
 from tablemill.llm.frames import document_id, save_table, whole_text
 from tablemill.llm.tallies import REQUESTS, answer, pack, read_tally, request, unpack
@@ -86,15 +85,6 @@ def _smoothing(counts: DataFrame, order: int, n_training: int) -> Smoothing:
     return Smoothing(n_training, by_order[1][0], discounts)
 
 
-@dataclass(frozen=True)
-class _Level:
-    """A block's n-grams of one order: their ascending hashes, their structure and the block's own training counts."""
-
-    keys: np.ndarray
-    grams: Grams
-    counts: np.ndarray
-
-
 class _Block:
     """Texts end to end, as positions in their sorted vocabulary. Counts have topic n, and followers topic -n."""
 
@@ -103,22 +93,46 @@ class _Block:
         self.training, self.lengths = unpack(row["training"], bool), unpack(row["lengths"])
         self.vocabulary, self.tokens = np.cumsum(unpack(row["vocabulary"], np.uint64)), unpack(row["tokens"], np.int32)
 
-    def levels(self, order: int) -> Iterator[_Level]:
-        """A context reaches back at most to the end of the text before, which stands for the start of a text."""
-        in_training, places = np.repeat(self.training, self.lengths), ranges(0, self.lengths)
-        keys, ending_at = self.vocabulary, self.tokens
-        root = np.zeros(len(keys), np.int32)
-        unigrams = Grams(np.arange(len(keys), dtype=np.int32), root, root)
-        yield _Level(keys, unigrams, np.bincount(self.tokens[in_training], minlength=len(keys)))
+    def occurrences(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens at which an n-gram ends, and its hash, whose last bit is 0.
+
+        A context reaches back at most to the end of the text before, which stands for the start of a text.
+        """
+        hashes = words = self.vocabulary[self.tokens]
+        for _ in range(n - 1):
+            hashes = combine(np.roll(hashes, 1), words)
+        ends = ranges(offsets_of(self.lengths)[:-1] + max(n - 2, 0), np.maximum(self.lengths - max(n - 2, 0), 0))
+        return ends, hashes[ends] >> 1 << 1
+
+    def counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending hashes of the distinct n-grams, and how often each occurs in this block's training texts."""
+        ends, hashes = self.occurrences(n)
+        flagged = np.sort(hashes | np.repeat(self.training, self.lengths)[ends])
+        firsts = np.flatnonzero(changes(flagged >> 1))
+        return flagged[firsts] >> 1 << 1, row_sums(flagged & 1 == 1, np.append(firsts, len(flagged)))
+
+    def grams(self, order: int) -> tuple[list[np.ndarray], list[Grams]]:
+        """For each order, the hashes of :meth:`counts` and the structure of those n-grams."""
+        root = np.zeros(len(self.vocabulary), np.int32)
+        keys, grams, ending_at = [self.vocabulary], [Grams(np.arange(len(root)), root, root)], self.tokens
         for n in range(2, order + 1):
-            ends = np.flatnonzero(places >= n - 2)
-            keys, found = np.unique(combine(keys[ending_at[ends - 1]], self.vocabulary[self.tokens[ends]]), False, True)
-            example = np.empty(len(keys), np.int64)
-            example[found] = ends
-            grams = Grams(self.tokens[example], ending_at[example - 1], ending_at[example])
-            yield _Level(keys, grams, np.bincount(found[in_training[ends]], minlength=len(keys)))
+            ends, hashes = self.occurrences(n)
+            ascending = sort_order(hashes)
+            ends, hashes = ends[ascending], hashes[ascending]
+            is_first = changes(hashes)
+            examples = ends[is_first]
+            keys.append(hashes[is_first])
+            grams.append(Grams(self.tokens[examples], ending_at[examples - 1], ending_at[examples]))
             ending_at = np.zeros(len(self.tokens), np.int32)
-            ending_at[ends] = found
+            ending_at[ends] = np.cumsum(is_first) - 1
+        return keys, grams
+
+
+def _may_branch(context_counts: np.ndarray, grams: Grams, counts: np.ndarray) -> np.ndarray:
+    """Marks the contexts that may have several followers. One that occurs only with one n-gram needn't be asked for."""
+    marks = context_counts > 1
+    marks[grams.contexts[counts == context_counts[grams.contexts]]] = False
+    return marks
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
@@ -130,7 +144,8 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, block_bytes):
         words = Words.of(pc.ascii_lower(batch["text"]))
-        vocabulary, codes = np.unique(np.append(words.vocabulary_hashes(), np.uint64(_END)), return_inverse=True)
+        hashes = words.vocabulary_hashes() >> 1 << 1
+        vocabulary, codes = np.unique(np.append(hashes, np.uint64(_END)), return_inverse=True)
         training, lengths = np.asarray(batch["training"]), words.counts + 1
         columns = {
             "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
@@ -146,29 +161,27 @@ def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 
 def _count_grams(n: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _blocks(batches):
-        *_, level = block.levels(n)
-        yield request(block.number, n, level.keys, level.counts, n_shards)
+        yield request(block.number, n, *block.counts(n), n_shards)
 
 
 def _count_followers(order: int, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each n-gram is counted by its steward alone. A context that occurs once has one follower and needn't ask."""
+    """Each n-gram is counted as a follower of its context by its steward alone."""
     for block in _blocks(batches):
-        levels = list(block.levels(order))
-        for n, (contexts, longer) in enumerate(zip(levels, levels[1:]), start=1):
-            stewarded = longer.grams.contexts[read_tally(block.replies, n + 1).is_steward]
-            followers = np.bincount(stewarded, minlength=len(contexts.keys))
-            asking = read_tally(block.replies, n).totals > 1
-            yield request(block.number, -n, contexts.keys[asking], followers[asking], n_shards)
+        (keys, grams), tallies = block.grams(order), [read_tally(block.replies, n) for n in range(1, order + 1)]
+        for n in range(1, order):
+            followers = np.bincount(grams[n].contexts[tallies[n].is_steward], minlength=len(keys[n - 1]))
+            asking = _may_branch(tallies[n - 1].totals, grams[n], tallies[n].totals)
+            yield request(block.number, -n, keys[n - 1][asking], followers[asking], n_shards)
 
 
 def _score(smoothing: Smoothing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = len(smoothing.discounts)
     for block in _blocks(batches):
         counts = [read_tally(block.replies, n).totals for n in range(1, order + 1)]
-        followers = [own.copy() for own in counts[:-1]]
+        _, grams = block.grams(order)
+        followers = [np.minimum(own, 1) for own in counts[:-1]]
         for n, own in enumerate(followers, start=1):
-            own[own > 1] = read_tally(block.replies, -n).totals
-        grams = [level.grams for level in block.levels(order)]
+            own[_may_branch(counts[n - 1], grams[n], counts[n])] = np.maximum(read_tally(block.replies, -n).totals, 1)
         weights = BackoffAutomaton(grams, counts, followers, smoothing, _END).traverse(block.tokens)
 
         offsets = offsets_of(block.lengths)
