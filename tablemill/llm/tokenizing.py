@@ -8,22 +8,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import cached_property
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
-from tablemill.llm.arrays import offsets_of, to_binaries, to_ragged
+from tablemill.llm.arrays import to_binaries, to_ragged
 
 TOKEN_ID = np.dtype("<u4")
 
 _REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED = 32
-_PIECES_PER_CALL = 2048
+# The Latin, Greek and Cyrillic alphabets lie below this code point.
+_ALPHABETS_END = 0x500
 
 # The bytes that stand second to last in the UTF-8 form of some white space beyond ASCII.
 _BEFORE_WIDE_SPACE_END = (0xC2, 0x9A, 0x80, 0x81)
@@ -53,23 +56,31 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 class Encoder:
     """Encodes texts and ends each with ``end_id``. The name of a special token in a text is ordinary text.
 
-    The tokenizer file is read once and broadcast, so executors don't need it; its size is the vocabulary's. A worker
+    The tokenizer is read once and broadcast, so executors don't need its file; its size is the vocabulary's. A worker
     keeps a broadcast value from task to task, and so the pieces that it remembers are kept in one too.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str | Path, end_id: int):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._definition = spark.sparkContext.broadcast(definition)
+        tokenizer = Tokenizer.from_str(definition)
+        self._shared = spark.sparkContext.broadcast(tokenizer)
         self._memory = spark.sparkContext.broadcast({})
         self._may_cut = _keeps_to_pieces(json.loads(definition))
+        self._spelling = _spelling_of_letters(tokenizer) if self._may_cut else {}
         self._end_id = end_id
-        self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+        self.largest_id = max(end_id, *tokenizer.get_vocab().values())
+
+    @cached_property
+    def _plain_word(self) -> re.Pattern:
+        return re.compile(f" ?[{''.join(filter(str.isalpha, map(chr, self._spelling)))}]+")
+
+    @cached_property
+    def _model(self) -> Model:
+        return self._tokenizer.model
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # A task has one core, so the library's own threads would only compete with other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer = self._shared.value
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -87,24 +98,36 @@ class Encoder:
         pieces = to_binaries(data, cuts).dictionary_encode()
         id_bytes, piece_offsets = to_ragged(self._ids_of(pieces.dictionary).take(pieces.indices))
         offsets = piece_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
-        return np.insert(id_bytes.view(TOKEN_ID), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        ids = np.insert(id_bytes.view(np.uint32), offsets[1:], self._end_id)
+        return ids.astype(TOKEN_ID, copy=False), offsets + np.arange(len(offsets))
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         pieces, remembered = distinct.to_numpy(zero_copy_only=False), self._memory.value
         ids = np.fromiter(map(remembered.get, pieces), object, len(pieces))
-        unseen = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(unseen), _PIECES_PER_CALL):
-            some = unseen[first : first + _PIECES_PER_CALL]
-            ids[some] = self._tokenize(pieces[some])
-        short = (pair for pair in zip(pieces[unseen], ids[unseen]) if len(pair[0]) <= _LONGEST_REMEMBERED)
-        remembered.update(islice(short, _REMEMBERED_PIECES - len(remembered)))
+        for position in np.flatnonzero(np.equal(ids, None)).tolist():
+            piece = pieces[position]
+            ids[position] = encoded = array("I", self._tokenize(piece.decode())).tobytes()
+            if len(piece) <= _LONGEST_REMEMBERED and len(remembered) < _REMEMBERED_PIECES:
+                remembered[piece] = encoded
         return pa.array(ids, pa.large_binary())
 
-    def _tokenize(self, pieces: np.ndarray) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(list(map(bytes.decode, pieces)), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
-        return to_binaries(flat, offsets_of(list(map(len, ids)))).to_numpy(zero_copy_only=False)
+    def _tokenize(self, piece: str) -> list[int]:
+        """Most of the library's time goes into normalizing and splitting, which a plain word can do without."""
+        if self._may_cut and self._plain_word.fullmatch(piece):
+            return [token.id for token in self._model.tokenize(piece.translate(self._spelling))]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the tokenizer hands a leading space to its model, and each letter that it treats alike wherever it stands."""
+
+    def handed(text: str) -> list[str]:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    letters = {letter: handed(letter)[0] for letter in map(chr, range(_ALPHABETS_END)) if letter.isalpha()}
+    plain = {ord(letter): own for letter, own in letters.items() if handed(f"a{letter}a") == [f"a{own}a"]}
+    return plain | {ord(" "): handed(" a")[0].removesuffix("a")}
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:

@@ -44,6 +44,14 @@ def test_cutting_texts_into_pieces_changes_no_id(spark, name):
     check()
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_words_of_any_letters_get_their_ids(spark, name):
+    letters = [letter for letter in map(chr, range(0x600)) if letter.isalpha()]
+    text = " ".join(map("".join, np.random.default_rng(0).choice(letters, (20_000, 3))))
+    ids, _ = Encoder(spark, tokenizer_path(name), 2).encode(pa.array([text]))
+    assert ids.tolist() == plain_ids(name, text, 2)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(BYTES)))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
