@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemill.execution import spread
 from tablemill.llm.exact_dedup import drop_exact_duplicates
-from tablemill.llm.frames import save_table
+from tablemill.llm.frames import for_python, save_table
 from tablemill.llm.mixing import Mix
 from tablemill.llm.near_dedup import drop_near_duplicates
 from tablemill.llm.quality import drop_low_quality
@@ -19,7 +18,7 @@ from tablemill.llm.queries import RECIPE, packing_plan, stored_documents
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, repetitive or far from their source's norm. Null texts are too short."""
-    return drop_low_quality(spread(docs))
+    return drop_low_quality(for_python(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +28,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents whose five-word shingles are at least 80% alike, directly or through others, keep the first."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_python(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document appears, whole and under its own id, as often as it is taken."""
-    return Mix(spread(docs), RECIPE).documents()
+    return Mix(docs, RECIPE).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces and place them in sequences. A document that was taken twice is placed twice."""
-    return packing_plan(spread(docs))
+    return packing_plan(for_python(docs))
 
 
 STAGES = [

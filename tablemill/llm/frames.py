@@ -8,11 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize, scratch_folder
+from tablemill.execution import Materialized, materialize, scratch_folder, spread
 from tablemill.functions.sql_text import identifier
 
 ROW_KEY = ["key_id", "key_tag"]
 
+# Arrow batches and vectored reads both take buffers outside the heap, which the allocator is slow to give back.
+_SMALL_BUFFERS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "parquet.hadoop.vectored.io.enabled": "false"}
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Staged rows can be megabytes wide, so the writer has to look at its buffers early and keep row groups small.
 _PARQUET_OPTIONS = {
@@ -36,6 +38,18 @@ def row_key() -> list[Column]:
     return [F.coalesce(document_id(), F.lit(0)).alias("key_id"), F.xxhash64("doc_id", whole_text()).alias("key_tag")]
 
 
+def for_python(texts: DataFrame) -> DataFrame:
+    """Spread texts over all task slots, and have the session leave the memory beside the heap to Python's workers.
+
+    The session keeps these settings afterwards. Any that it has made itself are left alone.
+    """
+    settings = texts.sparkSession.conf
+    for name, value in _SMALL_BUFFERS.items():
+        if settings.get(name, None) is None:
+            settings.set(name, value)
+    return spread(texts)
+
+
 class Carrier:
     """Takes a table's own columns through an operator under names that can't clash with the operator's."""
 

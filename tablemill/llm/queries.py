@@ -11,8 +11,8 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.execution import spread
 from tablemill.llm.exact_dedup import find_exact_duplicates
+from tablemill.llm.frames import for_python
 from tablemill.llm.html_text import extract_main_text, learn_weights
 from tablemill.llm.language_model import score_documents
 from tablemill.llm.mixing import Mix, Recipe
@@ -42,19 +42,20 @@ def stored_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 85% alike, and keep the smallest id of each."""
-    return find_near_duplicates(spread(stored_documents(spark, sf_dir)), Similarity(shingle_words=3, threshold=0.85))
+    documents = for_python(stored_documents(spark, sf_dir))
+    return find_near_duplicates(documents, Similarity(shingle_words=3, threshold=0.85))
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure every document and judge it by the thresholds of its own language and source."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    verdicts = assess_quality(spread(stored_documents(spark, sf_dir)))
+    verdicts = assess_quality(for_python(stored_documents(spark, sf_dir)))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_signals")
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place the pieces of all documents in as few training sequences as the search finds."""
-    return packing_plan(spread(stored_documents(spark, sf_dir)))
+    return packing_plan(for_python(stored_documents(spark, sf_dir)))
 
 
 def packing_plan(documents: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def packing_plan(documents: DataFrame) -> DataFrame:
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract the article of every page, with weights learned from the pages that mark their article."""
-    pages = spread(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    pages = for_python(spark.read.parquet(f"{sf_dir}/pages.parquet"))
     extracted = extract_main_text(pages, learn_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
@@ -78,7 +79,7 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every passage of 200 bytes or more that occurs twice, and report what is left of each document."""
-    cleaned = remove_repeated_passages(spread(stored_documents(spark, sf_dir)), window=200)
+    cleaned = remove_repeated_passages(for_python(stored_documents(spark, sf_dir)), window=200)
     digests = F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
 
@@ -86,15 +87,15 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by a trigram model of nine tenths of them. A document without an id is held out."""
     training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
-    scores = score_documents(spread(stored_documents(spark, sf_dir)), training, order=3)
+    scores = score_documents(for_python(stored_documents(spark, sf_dir)), training, order=3)
     held_out, base_score = (~F.col("training")).alias("held_out"), F.col("unigram_score").alias("base_score")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", base_score, "score")
 
 
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as flat token files in the shared folder, and report what is read back from them."""
-    folder = Location.scratch(spark, "tokens")
-    write_token_files(spread(stored_documents(spark, sf_dir)), folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    documents, folder = for_python(stored_documents(spark, sf_dir)), Location.scratch(spark, "tokens")
+    write_token_files(documents, folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return read_token_files(folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -23,7 +23,7 @@ from tablemill.llm.arrays import to_binaries, to_ragged
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 1_000_000
+_REMEMBERED_PIECES = 340_000
 _LONGEST_REMEMBERED = 32
 # The Latin, Greek and Cyrillic alphabets lie below this code point.
 _ALPHABETS_END = 0x500
