@@ -210,13 +210,22 @@ def _cut_segments(anchoring: _Anchoring, batches: Iterator[pa.RecordBatch]) -> I
 
 
 def _sort(next_anchoring: _Anchoring, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Report the repeated spans of each bucket, and pass on the distinct windows of the crowded ones."""
+    """Report the repeated spans of each bucket, and pass on the distinct windows of the crowded ones.
+
+    Identical segments are repeated as a whole, and only the first of them takes part in the sort.
+    """
     window = next_anchoring.window
     for batch in _whole_buckets(batches):
+        spellings = batch["text"].dictionary_encode().indices.to_numpy()
+        _, examples, copies = np.unique(spellings, return_index=True, return_counts=True)
+        yield _without_texts(batch.filter(copies[spellings] > 1))
+
+        batch = batch.take(examples)
         source = _Source(batch, batch["start"].to_numpy())
         windows = next_anchoring.windows(source.offsets)
         repeated, firsts = equal_windows(source.data, np.flatnonzero(windows), window)
-        yield source.spans(np.sort(repeated), window)
+        unreported = np.repeat(copies == 1, np.diff(source.offsets))
+        yield source.spans(np.sort(repeated[unreported[repeated]]), window)
 
         windows &= np.repeat(np.asarray(batch["n_shares"].is_valid()), np.diff(source.offsets))
         windows[repeated[~firsts]] = False
@@ -248,21 +257,24 @@ class _Source:
         runs = runs.joined()
         lengths = runs.counts + window - 1
         texts = to_binaries(self.data[ranges(runs.starts, lengths)], offsets_of(lengths))
-        return self._stretches(runs.starts, lengths, pa.array(runs.buckets), texts)
+        return self._places(runs.starts, lengths).append_column("bucket", runs.buckets).append_column("text", texts)
 
     def spans(self, windows: np.ndarray, window: int) -> pa.RecordBatch:
         """The spans that windows in ascending order cover."""
         rows = np.searchsorted(self.offsets, windows, "right")
         heads = np.flatnonzero(changes(windows - np.arange(len(windows))) | changes(rows))
-        lengths = np.diff(heads, append=len(windows)) + window - 1
-        no_buckets, no_texts = pa.nulls(len(heads), pa.int64()), pa.nulls(len(heads), pa.binary())
-        return self._stretches(windows[heads], lengths, no_buckets, no_texts)
+        return _without_texts(self._places(windows[heads], np.diff(heads, append=len(windows)) + window - 1))
 
-    def _stretches(self, places: np.ndarray, lengths: np.ndarray, buckets: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        rows = np.searchsorted(self.offsets, places, "right") - 1
-        starts = self._starts[rows] + places - self.offsets[rows]
+    def _places(self, positions: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
+        rows = np.searchsorted(self.offsets, positions, "right") - 1
+        starts = self._starts[rows] + positions - self.offsets[rows]
         bounds = {"start": starts.astype(np.int32), "end": (starts + lengths).astype(np.int32)}
-        return pa.record_batch({**_keys(self._batch, rows), **bounds, "bucket": buckets, "text": texts})
+        return pa.record_batch({**_keys(self._batch, rows), **bounds})
+
+
+def _without_texts(places: pa.RecordBatch) -> pa.RecordBatch:
+    spans = places.select([*ROW_KEY, "start", "end"]).append_column("bucket", pa.nulls(len(places), pa.int64()))
+    return spans.append_column("text", pa.nulls(len(places), pa.binary()))
 
 
 def _keys(batch: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
