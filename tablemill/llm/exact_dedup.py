@@ -64,8 +64,9 @@ def find_exact_duplicates(
     runs, n_nodes = _leaf_runs(rows, best_of_rows, n_ranges), n_leaves
     while n_nodes > 1:
         runs, n_nodes = _merge_round(runs, fan_in, better), math.ceil(n_nodes / fan_in)
+    # A plain inline would make Spark derive a filter that repeats the last merge for every entry of a run.
+    groups = runs.select(F.inline_outer("run")).where(F.col("group_size") > 1)
     # A verdict goes back to each leaf that sent the text, so even the largest group is joined leaf by leaf.
-    groups = runs.select(F.inline("run")).where(F.col("group_size") > 1)
     verdicts = materialize(groups.withColumn("leaf", F.explode("leaves")).drop("leaves"))
     _compare_texts(rows, verdicts)
 
