@@ -33,7 +33,7 @@ from tablemill.primitives.lookup import lookup
 from tablemill.sources.catalog import require_one_of
 
 BLOCK_ROWS = 1 << 17
-APPROXIMATE_BLOCK_ROWS = 1 << 15
+APPROXIMATE_BLOCK_ROWS = 1 << 17
 _MAX_BLOCK_GROWTH = 32
 
 Conclusion = Callable[[Column], Mapping[str, Column]]
