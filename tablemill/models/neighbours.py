@@ -18,15 +18,11 @@ from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex, stored_rows
 from tablemill.operators.neighbours.kernels import Rule
-from tablemill.operators.neighbours.passes import first_neighbours
+from tablemill.operators.neighbours.passes import first_neighbours, total_weight
 from tablemill.operators.neighbours.typicality import most_typical, with_typicality
 from tablemill.operators.preparation import state_table
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + value)
-
-
 @dataclass(frozen=True)
 class NeighbourModel(Model):
     """Predicts from the nearest stored rows.
@@ -57,7 +53,7 @@ class NeighbourModel(Model):
             return self.conclude(neighbours) | {
                 "neighbour_id": F.get(neighbours["id"], 0),
                 "neighbour_radius": F.array_max(neighbours["distance"]),
-                "n_voters": _total(neighbours["weight"]),
+                "n_voters": total_weight(neighbours),
             }
 
         return self.index.search(rows, self.features, with_evidence).fillna(0, "n_voters")
@@ -73,7 +69,7 @@ class VotingModel(NeighbourModel):
 
     def conclude(self, neighbours: Column) -> dict[str, Column]:
         def standing(label: Column) -> Column:
-            votes = _total(F.filter(neighbours, lambda entry: entry["label"] == label)["weight"])
+            votes = total_weight(F.filter(neighbours, lambda entry: entry["label"] == label))
             return F.struct((-votes).alias("lag"), label.alias("label"))
 
         winner = F.array_min(F.transform(F.array_distinct(neighbours["label"]), standing))
@@ -178,13 +174,14 @@ class KnnRegressor(NeighbourLearner):
 
 @dataclass(frozen=True)
 class TypicalInstanceClassifier(KnnClassifier):
-    """Stores only the most typical rows of each class."""
+    """Stores only the most typical rows of each class. For ``score_range``, see :func:`with_typicality`."""
 
     k: int = 1
     per_class: int = 12
+    score_range: tuple[int, int] | None = None
 
     def choose_instances(self, usable: DataFrame, roles: Roles) -> DataFrame:
-        scored = with_typicality(usable, roles.features, roles.label)
+        scored = with_typicality(usable, roles.features, roles.label, score_range=self.score_range)
         return most_typical(scored, roles.label, roles.key, self.per_class)
 
 

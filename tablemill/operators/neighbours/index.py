@@ -6,6 +6,8 @@ sides first, so masses of duplicates don't make any task large.
 
 An exact search gives the same rows either way. An approximate one depends on how space is cut, so it always cuts the
 store into blocks of one fixed size and never asks whether the store could be broadcast.
+
+Categories have no order along which space could be cut, so an exact Hamming search joins on groups of columns instead.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from tablemill.errors import ConfigError
 from tablemill.execution import Materialized, materialize, spread
 from tablemill.functions.numeric import all_finite, feature_vector, finite
 from tablemill.operators.neighbours.blocks import MAX_CELLS, cut_into_blocks
+from tablemill.operators.neighbours.hamming import HammingSearch
 from tablemill.operators.neighbours.kdtree import TERMS
 from tablemill.operators.neighbours.kernels import Block, Rule, as_matrix, nearest_of_each
 from tablemill.operators.neighbours.passes import NEIGHBOURS, BlockSearch
@@ -101,15 +104,19 @@ class NeighbourIndex:
         if not self.stored.count:
             return rows.withColumns(conclude(F.lit(None).cast(self.result_type)))
         conclusions = conclude(F.col(NEIGHBOURS))
+        by_joins = not self.rule.slack and self.rule.metric == "hamming"
         is_small = not self.rule.slack and self.stored.count <= self.block_rows and self.stored.fits_broadcast
-        if is_small and not self._has_few_places:
+        if is_small and not by_joins and not self._has_few_places:
             return self._search_in_place(rows, feature_vector(columns)).withColumns(conclusions).drop(NEIGHBOURS)
 
         located, key = with_point_key(rows, columns)
         _, *coordinates = key
         distinct = located.where(all_finite(coordinates)).select(*key).distinct()
         points = distinct.select("_hash", feature_vector(coordinates).alias("point"))
-        found = self._search_in_place(points, F.col("point")) if is_small else self._block_search.run(points)
+        if by_joins:
+            found = HammingSearch(self.stored, self.rule, len(columns), self.block_rows).run(points)
+        else:
+            found = self._search_in_place(points, F.col("point")) if is_small else self._block_search.run(points)
         answer = F.struct([value.alias(name) for name, value in conclusions.items()]).alias("_answer")
         axes = [F.col("point")[axis].alias(name) for axis, name in enumerate(coordinates)]
         joined = lookup(located, materialize(found.select("_hash", *axes, answer)), key)

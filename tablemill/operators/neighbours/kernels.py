@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import chain, combinations_with_replacement, product
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ _PAIRS_BEFORE_TRIM = 1 << 20
 _VISITS_PER_CHUNK = 1 << 24
 _ROUNDING_MARGIN = 1e-12
 _MAX_TABLE_SIZE = 1 << 20
+_FACTOR_PRECISION = 1e-14
 
 Similarities = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -303,8 +304,40 @@ def _similarity_by_table(points: np.ndarray) -> Similarities | None:
     return lambda rows, columns: table.take((left[rows] @ right[columns].T).astype(np.intp))
 
 
-def blur(cells: np.ndarray, axes: Sequence[np.ndarray], rate: float) -> np.ndarray:
-    """Convolve a grid with ``exp(-rate * d**2)`` along its leading axes, which come last in the flat result."""
-    for values in axes:
-        cells = cells.reshape(values.size, -1).T @ np.exp(-rate * np.square(values[:, None] - values))
-    return cells.ravel()
+def sums_by_halves(tile: pa.Table) -> pa.Table:
+    """Per target of a tile, its weighted similarities to the sources of equal and other label, itself left out."""
+    is_source, labels = np.asarray(tile["is_source"]), _codes(tile["label"])
+    sources, targets = np.flatnonzero(is_source), np.flatnonzero(~is_source)
+    heads, tails, weights = as_matrix(tile["head"]), as_matrix(tile["tail"]), np.asarray(tile["weight"], dtype=float)
+    factors = _similarity_factors(max(np.square(np.ptp(half, axis=1)).sum() for half in (heads, tails)))
+
+    sources = sources[np.lexsort([*heads[:, sources], labels[sources]])]
+    starts = np.flatnonzero(_run_starts(*heads[:, sources], labels[sources]))
+    groups, source_weights = sources[starts], weights[sources, None]
+    group_heads, source_tails = heads.take(groups, axis=1), tails.take(sources, axis=1)
+    same, other = -weights * np.isin(tile["entry"], tile["entry"].take(sources)), np.zeros(len(tile))
+    for places in _groups(np.unique(tails, axis=1, return_inverse=True)[1].ravel()[targets]).values():
+        to_tail = reduced_distance("euclidean", tails[:, targets[places[:1]]], source_tails).astype(np.intp)
+        per_group = np.add.reduceat(factors.take(to_tail, axis=0) * source_weights, starts)
+        for chunk in _chunks(targets[places], groups.size or 1):
+            to_heads = reduced_distance("euclidean", heads[:, chunk, None], group_heads[:, None, :]).astype(np.intp)
+            terms = np.einsum("tgf,gf->tg", factors.take(to_heads, axis=0), per_group)
+            alike = labels[chunk, None] == labels[groups]
+            same[chunk] += terms.sum(axis=1, where=alike)
+            other[chunk] += terms.sum(axis=1, where=~alike)
+    return pa.table({"entry": tile["entry"], "same": same, "other": other}).take(targets)
+
+
+def _similarity_factors(farthest: float) -> np.ndarray:
+    """A matrix whose rows ``a`` and ``b`` have the product ``1 / (1 + sqrt(a + b))``, by pivoted Cholesky steps.
+
+    The table is positive definite, so what is left of its diagonal bounds the error of every cell.
+    """
+    squared = np.arange(farthest + 1)
+    diagonal = 1 / (1 + np.sqrt(2 * squared))
+    factors, left = np.empty((0, squared.size)), np.ones(squared.size)
+    while left[pivot := left.argmax()] > _FACTOR_PRECISION:
+        column = 1 / (1 + np.sqrt(squared + pivot)) - factors[:, pivot] @ factors
+        factors = np.vstack([factors, column / np.sqrt(column[pivot])])
+        left -= np.square(factors[-1]) / diagonal
+    return np.ascontiguousarray(factors.T)

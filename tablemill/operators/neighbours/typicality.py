@@ -5,8 +5,8 @@ weighted entries. The caller chooses how their sums are found; the data never do
 
 * By **tiles**, the default: each task takes two blocks of entries and returns two sums per entry. This is exact and the
   arithmetic is fast, but it grows with the square of the number of entries.
-* By **convolution** over a declared grid of whole-number scores. The work is bounded by the size of the grid, which
-  pays once there are millions of entries. Stray entries off the grid meet all others in tiles.
+* By **halves** of the axes, for scores in a declared range of whole numbers. An entry meets the distinct halves instead
+  of the other entries, so the work becomes linear as the halves repeat. Entries off the range meet all others in tiles.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablemill.execution import TASK, Materialized, by_task, materialize, task_slots
 from tablemill.functions.numeric import all_finite, feature_vector
-from tablemill.operators.neighbours.convolution import ScoreGrid
+from tablemill.operators.neighbours.halves import ScoreGrid
 from tablemill.operators.neighbours.index import with_point_key
 from tablemill.operators.neighbours.kernels import similarity_sums
 from tablemill.primitives.lookup import lookup
@@ -42,7 +42,7 @@ def with_typicality(
 
     That is a row's mean similarity ``1 / (1 + d)`` to the other rows of its class, over its mean similarity
     to the rows of all other classes; null if either set is empty. A ``score_range`` declares the lowest and
-    highest whole number that the columns are meant to hold, and asks for the convolution.
+    highest whole number that the columns are expected to hold, and asks for the sums by halves.
     """
     usable = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumn("_label", F.col(label))
     located, point_key = with_point_key(usable, columns)
@@ -55,8 +55,10 @@ def with_typicality(
     else:
         grid = ScoreGrid.spanning(axes, *score_range)
         is_stray = ~grid.holds()
-        with_strays = _sums_by_tiles(entries, entries.rows.where(is_stray).count(), is_stray, axes, block_rows)
-        parts = with_strays.unionByName(grid.similarity_sums(entries.rows.where(~is_stray)))
+        n_strays = entries.rows.where(is_stray).count()
+        parts = grid.similarity_sums(entries.rows.where(~is_stray), entries.count - n_strays, block_rows)
+        if n_strays:
+            parts = parts.unionByName(_sums_by_tiles(entries, n_strays, is_stray, axes, block_rows))
     sums = parts.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
 
     class_sizes = materialize(entries.rows.groupBy("_label").agg(F.sum("weight").alias("class_size")))

@@ -1,6 +1,7 @@
 """The neighbour search, typicality and condensing against comparisons of all pairs."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from tablemill.errors import ConfigError
 from tablemill.execution import checkpoint
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import CondensedClassifier, KnnClassifier
-from tablemill.operators.neighbours import index, passes, typicality
+from tablemill.operators.neighbours import hamming, index, passes, typicality
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import knn_join
-from tablemill.operators.neighbours.kernels import Block, Rule
+from tablemill.operators.neighbours.kernels import Block, Rule, sums_by_halves
 from tablemill.queries import neighbours
 from tablemill.queries.shared_sql import COMPLETE_BIOPSIES, TRAINING, each
 from tablemill.sources.tables import SCORES, WEATHER
@@ -118,17 +119,18 @@ def test_no_queries_give_no_pairs(frame):
     assert knn_join(frame(POINTS, []), stored, AXES, "key", Rule(3), block_rows=20).count() == 0
 
 
+@pytest.mark.parametrize("metric", ["hamming", "manhattan"])
 @pytest.mark.parametrize("block_rows", [100, 10_000])
-def test_shared_ties_all_vote(frame, monkeypatch, block_rows):
+def test_shared_ties_all_vote(frame, monkeypatch, block_rows, metric):
     monkeypatch.setattr(passes, "FIRST_VISITS", 3)
     chance = np.random.default_rng(6)
     stored, queries = chance.integers(0, 9, (900, 3)) * 1.0, chance.integers(0, 12, (200, 3)) * 1.0
     labels = chance.choice(["x", "y", "z"], len(stored))
-    learner = KnnClassifier(k=5, metric="hamming", share_ties=True, block_rows=block_rows)
+    learner = KnnClassifier(k=5, metric=metric, share_ties=True, block_rows=block_rows)
     model = learner.fit(frame(f"{POINTS}, label string", keyed(stored, labels)), Roles(AXES, "label"))
 
     expected = []
-    for key, distances in enumerate(all_distances(queries, stored, "hamming")):
+    for key, distances in enumerate(all_distances(queries, stored, metric)):
         radius = np.sort(distances)[4]
         votes = Counter(labels[distances <= radius])
         expected.append((key, radius, votes.total(), min(votes, key=lambda label: (-votes[label], label))))
@@ -136,6 +138,35 @@ def test_shared_ties_all_vote(frame, monkeypatch, block_rows):
     assert_rows(model.predict(filled).select("key", "neighbour_radius", "n_voters", "prediction"), expected)
 
 
+@pytest.mark.parametrize("width", [1, 2, 7, 16])
+def test_points_within_a_hamming_radius_share_a_key(width):
+    for radius in hamming.radii(width):
+        masks = np.array(hamming.key_masks(width, radius))
+        assert len(masks) <= hamming.KEYS_PER_POINT and masks.any(axis=1).all()
+        assert not any(masks[:, list(differing)].any(axis=1).all() for differing in combinations(range(width), radius))
+    assert radius == width - 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 25])
+def test_the_hamming_join_is_exact_with_crowded_keys_and_unseen_values(frame, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", broadcast_bytes)
+    chance = np.random.default_rng(14)
+    stored, queries = chance.integers(0, 40, (300, 3)) * 1.0, chance.integers(0, 80, (60, 3)) * 1.0
+    stored[::3, 0] = queries[::3, 0] = 0
+    found = knn_join(frame(POINTS, keyed(queries)), frame(POINTS, keyed(stored)), AXES, "key", Rule(8, "hamming"), 10)
+    distances = all_distances(queries, stored, "hamming")
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :8]
+    assert_rows(found, [(q, rank + 1, row, distances[q, row]) for (q, rank), row in np.ndenumerate(nearest)])
+
+
+def test_all_of_a_store_smaller_than_k_vote(frame):
+    stored = frame(f"{POINTS}, label string", [(0, 1, 1, 1, "y"), (1, 1, 1, 1, "y"), (2, 2, 2, 2, "x")])
+    model = KnnClassifier(k=5, metric="hamming", share_ties=True).fit(stored, Roles(AXES, "label"))
+    predicted = model.predict(frame(POINTS, [(0, 1, 1, 2), (1, 2, 2, 2), (2, None, 1, 1)]))
+    expected = [(0, 2.0, 3, "y"), (1, 3.0, 3, "y"), (2, None, 0, None)]
+    assert_rows(predicted.select("key", "neighbour_radius", "n_voters", "prediction"), expected)
+
+
 def test_an_approximate_join_keeps_its_bound_and_ignores_all_size_limits(frame, monkeypatch):
     monkeypatch.setattr(index, "APPROXIMATE_BLOCK_ROWS", 400)
     chance = np.random.default_rng(7)
@@ -180,9 +211,10 @@ def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir)
         (1.0, {"block_rows": 500, "score_range": (-3, 8)}, None),
         (1.0, {"block_rows": 200, "score_range": (-2, 7)}, None),
         (0.5, {"block_rows": 500, "score_range": (-1, 4)}, None),
+        (11.0, {"score_range": (-99, 99)}, "_sums_by_tiles"),
     ],
 )
-def test_typicality_by_tiles_and_by_convolution_equals_its_definition(frame, monkeypatch, step, options, not_used):
+def test_typicality_by_tiles_and_by_halves_equals_its_definition(frame, monkeypatch, step, options, not_used):
     if not_used:
         monkeypatch.delattr(f"{typicality.__name__}.{not_used}")
     chance = np.random.default_rng(8)
@@ -200,6 +232,21 @@ def test_typicality_by_tiles_and_by_convolution_equals_its_definition(frame, mon
     assert_rows(typicality.with_typicality(rows, AXES, "label", **options).select("key", "typicality"), expected)
 
 
+@pytest.mark.parametrize(
+    ("span", "n_sources", "n_targets"), [(0, 3, 3), (5, 200, 90), (99, 90, 200), (5, 0, 9), (5, 9, 0)]
+)
+def test_sums_by_halves_equal_direct_sums_to_twelve_digits(span, n_sources, n_targets):
+    chance, size = np.random.default_rng(15), n_sources + n_targets
+    points, labels = chance.integers(-span, span + 1, (size, 9)) * 1.0, chance.integers(0, 2, size)
+    weights, is_source = chance.integers(1, 50, size), np.arange(size) < n_sources
+    halves = {"head": points[:, :5].tolist(), "tail": points[:, 5:].tolist()}
+    tile = pa.table({"entry": np.arange(size), **halves, "label": labels, "weight": weights, "is_source": is_source})
+    terms = weights[is_source] / (1 + np.sqrt(all_distances(points[~is_source], points[is_source])))
+    alike, sums = labels[~is_source, None] == labels[is_source], sums_by_halves(tile)
+    np.testing.assert_allclose(sums["same"], terms.sum(axis=1, where=alike), rtol=1e-12)
+    np.testing.assert_allclose(sums["other"], terms.sum(axis=1, where=~alike), rtol=1e-12)
+
+
 def test_only_whole_numbers_in_range_lie_on_a_grid(frame):
     entries = frame(POINTS, [(key, value, 1, 1) for key, value in enumerate([1, 10, 2.5, 0, 99])])
     assert rows_of(entries.where(typicality.ScoreGrid.spanning(AXES, 1, 10).holds()), "key") == [(0,), (1,)]
