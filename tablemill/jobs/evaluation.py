@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablemill.execution import checkpoint, materialize, side_by_side, union_all
 from tablemill.functions.numeric import all_finite
 from tablemill.jobs.dashboard import compare_models, export_reports, read_report
-from tablemill.operators.metrics import PREDICTION, metric_columns, named_metrics, score
+from tablemill.operators.metrics import PREDICTION, metric_columns, named_metrics
 from tablemill.sources.catalog import CLASSIFICATION, REGRESSION
 from tablemill.sources.storage import Location, PartitionedTable, Snapshots
 
@@ -93,13 +93,23 @@ class PredictionLog:
         """Per run and distinct name in its ``metric_names``: ``metric, n_pairs, metric_value``.
 
         A name that isn't offered for the run's task has null in both; a run without pairs has 0 and null.
+        The log is read once for all datasets, each of which brings its labels in a column of their own type.
         """
-        scores = []
-        for dataset, labels in self.labels.items():
-            with_idle_runs = union_all([self.pairs(dataset), self.runs_on(dataset).select(RUN_ID)])
-            scores.append(score(with_idle_runs, LABEL, named_metrics(*offered[labels.task]), [RUN_ID]))
+        labelled, results = [], []
+        for number, (dataset, labels) in enumerate(self.labels.items()):
+            own = {"dataset": F.lit(dataset), f"label_{number}": F.col(LABEL)}
+            labelled.append(labels.rows.dropna(subset=LABEL).withColumns(own).select(ROW_ID, *own))
+            pair = F.col(f"label_{number}"), F.col(PREDICTED_COLUMN[labels.task])
+            for name, metric in named_metrics(*offered[labels.task]).items():
+                results.append(F.struct(F.lit(dataset), F.lit(name), metric.n_pairs(*pair), metric.value(*pair)))
+
+        runs = self.runs_on(*self.labels).select(RUN_ID, "dataset")
+        pairs = latest_entries(self.entries).join(runs, RUN_ID).join(union_all(labelled), [ROW_ID, "dataset"])
+        per_run = union_all([pairs, runs]).groupBy(RUN_ID, "dataset").agg(F.array(results).alias("results"))
+        long = per_run.select("*", F.inline("results").alias("offered_for", "metric", "n_pairs", "metric_value"))
+        scores = long.where("offered_for = dataset").select(RUN_ID, "metric", "n_pairs", "metric_value")
         names = F.explode(F.array_distinct(F.array_compact("metric_names")))
-        return self.runs.select(RUN_ID, names.alias("metric")).join(union_all(scores), [RUN_ID, "metric"], "left")
+        return self.runs.select(RUN_ID, names.alias("metric")).join(scores, [RUN_ID, "metric"], "left")
 
     def unknown_runs(self) -> DataFrame:
         """``run_id`` and ``n_entries`` of the runs that have entries but no config."""

@@ -15,6 +15,8 @@ from tablemill.queries import (
     transforms,
     validation,
 )
+from tablemill.queries.inputs import prediction_log
+from tablemill.sources.tables import Tables
 
 
 @pytest.fixture
@@ -110,3 +112,8 @@ def test_fitting_and_validating_scan_only_their_own_years(scans_of, query, table
 
 def test_folds_share_their_scans(scans_of):
     assert 0 < len(scans_of(validation.cross_validate_linear, "shellfish")) <= 8
+
+
+def test_the_metrics_of_all_datasets_share_one_scan_of_the_log(plan_of):
+    plan = plan_of(lambda spark, folder: prediction_log(Tables(spark, folder)).requested_metrics())
+    assert len(re.findall(r"FileScan parquet \[entry_id", plan)) == 1
