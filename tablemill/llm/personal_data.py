@@ -5,6 +5,9 @@ identifier is a candidate. The words around each mention give lexical patterns,
 distinct values form a bipartite graph. In each round a pattern's confidence is the mean belief in its values, and a
 value's belief is the confidence of its best trusted pattern. What one round discovers lends confidence to further
 patterns in the next. All of it is DataFrame operations.
+
+Credentials seldom share a context with addresses or phone numbers, so no path of the graph would lead to them. They
+get a start of their own: keys of well-known form, and the values after a few cue words, are believed from the outset.
 """
 
 from __future__ import annotations
@@ -29,10 +32,14 @@ SEED_FORMS = {
 IDENTIFIER = "identifier"
 KINDS = (*SEED_FORMS, IDENTIFIER)
 
-# What may be an identifier: an address with its signs spelt out, seven or more digits in groups, or a code of at
-# least eight characters that has a digit or an at sign.
+# Access keys that their issuers' published prefixes give away.
+_ACCESS_KEY = r"(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|[rs]k_live_[A-Za-z0-9]{24,}+)(?!\w)"
+# The pattern that all such keys have, whatever stands around them.
+_KEY_PATTERN = "<access key>"
+# What may be an identifier: an access key, an address with its signs spelt out, seven or more digits in groups, or a
+# code of at least eight characters that has a digit or an at sign.
 _CANDIDATE = (
-    r"(?<![\w.%+@-])(?:"
+    rf"(?<![\w.%+@-])(?:{_ACCESS_KEY}|"
     r"[\w.%+-]++ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++"
     r"|[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){6,}+[\w@]*+"
     r"|(?=[A-Za-z_.%+-]*+[0-9@])\w[\w.%+@-]{6,}\w)"
@@ -42,7 +49,7 @@ _IMPERSONAL = (
     r"^(?:\d{4}[./-]\d\d?[./-]\d\d?(?:[ T]\d\d?)?|\d\d?[./-]\d\d?[./-]\d{4}|[12]\d{3} ?- ?[12]\d{3}|\d++\.\d++)$"
 )
 _IP_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
-_HAS_MENTION = r"[0-9@\[(]"
+_HAS_MENTION = rf"[0-9@\[(]|{_ACCESS_KEY}"
 _CONTEXT_CHARACTERS = 48
 
 
@@ -51,11 +58,15 @@ class Bootstrap:
     """A pattern is trusted at ``min_confidence``, with ``prior`` values against it added to those that it has.
 
     With the defaults it takes five distinct seeds, so neither chance nor copies of one text make a pattern.
+    Access keys, and candidates right after one of the lower-case ``cues``, need no seeds: they have at least
+    ``start_confidence``. Set that to 0 to discover only what the standard forms lead to.
     """
 
     rounds: int = 3
     min_confidence: float = 0.7
     prior: float = 2.0
+    cues: tuple[str, ...] = ("apikey", "bearer", "passwd", "password", "secret", "token")
+    start_confidence: float = 0.9
 
 
 def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -102,7 +113,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
         "index",
         "match.value",
         F.length("match.before").alias("gap"),
-        _patterns(F.col("match.before"), F.col("match.after")).alias("patterns"),
+        _patterns(F.col("match.before"), F.col("match.value"), F.col("match.after")).alias("patterns"),
     )
 
     end = F.sum(F.col("gap") + F.length(value)).over(Window.partitionBy(*ROW_KEY, "kind").orderBy("index"))
@@ -135,13 +146,13 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term))
 
 
-def _patterns(before: Column, after: Column) -> Column:
+def _patterns(before: Column, value: Column, after: Column) -> Column:
     """The word before a mention: alone, after the word before it, and with the word after. Signs are skipped."""
     left = F.regexp_extract_all(F.lower(F.right(before, F.lit(_CONTEXT_CHARACTERS))), F.lit(r"\p{L}+"), 0)
     right = F.regexp_substr(F.lower(F.left(after, F.lit(_CONTEXT_CHARACTERS))), F.lit(r"\p{L}+"))
     near = F.concat(F.try_element_at(left, F.lit(-1)), F.lit(" _"))
     wider = F.concat(F.try_element_at(left, F.lit(-2)), F.lit(" "), near), F.concat(near, F.lit(" "), right)
-    return F.array_compact(F.array(near, *wider))
+    return F.array_compact(F.array(near, *wider, F.when(value.rlike(f"^{_ACCESS_KEY}$"), _KEY_PATTERN)))
 
 
 def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> Materialized:
@@ -169,7 +180,9 @@ def _trusted_patterns(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         return F.sum(F.when(counted, belief)).cast("double") / (F.count("*") + bootstrap.prior)
 
     kinds = [F.when(confidence(kind == name) >= bootstrap.min_confidence, name) for name in SEED_FORMS]
-    verdict = confidence(F.lit(True)).alias("confidence"), F.coalesce(*kinds, F.lit(IDENTIFIER)).alias("kind")
+    is_given = F.col("pattern").isin(_KEY_PATTERN, *[f"{cue} _" for cue in bootstrap.cues])
+    overall = F.greatest(confidence(F.lit(True)), F.when(is_given, bootstrap.start_confidence))
+    verdict = overall.alias("confidence"), F.coalesce(*kinds, F.lit(IDENTIFIER)).alias("kind")
     return edges.groupBy("pattern").agg(*verdict).where(F.col("confidence") >= bootstrap.min_confidence)
 
 

@@ -71,6 +71,21 @@ def test_what_one_round_discovers_leads_to_more_in_the_next(documents):
     assert {value for value, _ in discoveries(documents, texts)} == {*LOCAL, "020 7946 0000"}
 
 
+# These credentials are made up for the tests.
+KEYS = [f"AKIAMADEUPFORATEST{letter * 2}" for letter in "ABCDEFGHIJKLMNOP"]
+CREDENTIALS = [f"sign in with {key}" for key in KEYS] + ['TOKEN = "madeup0123456789"', "sign in with made-up-77"]
+
+
+def test_credentials_start_the_search_and_lead_to_others(documents):
+    harmless = ["a token gesture", "the secret ingredients", "commit 0123abcd4567ef89", "password 2031-05-17"]
+    found = discoveries(documents, CREDENTIALS + harmless + [f"{KEYS[0]}S"])
+    assert found == {(value, "identifier") for value in (*KEYS, "madeup0123456789", "made-up-77")}
+
+
+def test_the_start_from_credentials_can_be_turned_off(documents):
+    assert discoveries(documents, CREDENTIALS, start_confidence=0.0) == set()
+
+
 def test_copies_of_one_text_make_no_pattern(documents):
     assert discoveries(documents, CALLS[:1] * 50 + ["call me on 555-0142"]) == set()
 
