@@ -14,6 +14,11 @@ from tablemill.llm.arrays import offsets_of, ranges
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    spellings = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, as a ragged array of positions in their joint vocabulary."""
@@ -37,8 +42,7 @@ class Words:
 
     def vocabulary_hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word, the same in every task."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return text_hashes(self.vocabulary)
 
     def window_starts(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the positions in ``codes`` at which a window of that many words begins."""
