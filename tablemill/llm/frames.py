@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +88,11 @@ def stage(rows: DataFrame) -> Materialized:
     return materialize(rows, save_table)
 
 
+def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which a task finds a shared folder. Arrow knows Hadoop's ``s3a`` as ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -13,7 +13,6 @@ leaves behind is never read.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from tablemill.errors import ConfigError
 from tablemill.execution import checkpoint, shuffle_partitions
 from tablemill.llm.arrays import chunks, in_slices, to_binaries
-from tablemill.llm.frames import document_id, whole_text
+from tablemill.llm.frames import document_id, open_folder, whole_text
 from tablemill.llm.tokenizing import TOKEN_ID, Encoder
 from tablemill.sources.storage import Location
 
@@ -81,16 +80,11 @@ def read_token_files(folder: Location) -> DataFrame:
     return parts.mapInArrow(partial(_read_parts, folder.uri), _DOCUMENTS)
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow knows Hadoop's ``s3a`` scheme as ``s3``."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _write_part(uri: str, encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     slices = in_slices(batches)
     if (first := next(slices, None)) is None:
         return
-    files, folder = _file_system(uri)
+    files, folder = open_folder(uri)
     position = TaskContext.get().partitionId()
     part = f"{position:06d}-{uuid.uuid4().hex}"
     token = np.dtype("<u2") if encoder.largest_id < 1 << 16 else TOKEN_ID
@@ -114,7 +108,7 @@ def _write_part(uri: str, encoder: Encoder, batches: Iterator[pa.RecordBatch]) -
 
 
 def _read_parts(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, folder = _file_system(uri)
+    files, folder = open_folder(uri)
     open_file = pa.memory_map if isinstance(files, fs.LocalFileSystem) else files.open_input_file
     for part in chain.from_iterable(batch.to_pylist() for batch in batches):
         stem, token = f"{folder}/{part['part']}", np.dtype(f"<u{part['token_bytes']}")
