@@ -11,6 +11,7 @@ from itertools import cycle, islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.llm.collocations import mine_collocations
 from tablemill.llm.exact_dedup import find_exact_duplicates
 from tablemill.llm.frames import for_python
 from tablemill.llm.html_text import extract_main_text, learn_weights
@@ -20,6 +21,7 @@ from tablemill.llm.near_dedup import Similarity, find_near_duplicates
 from tablemill.llm.packing import cut_pieces, pack_pieces
 from tablemill.llm.personal_data import SEED_FORMS, find_personal_data
 from tablemill.llm.quality import assess_quality
+from tablemill.llm.quality_classifier import classify_quality
 from tablemill.llm.suffix_dedup import remove_repeated_passages
 from tablemill.llm.token_files import read_token_files, write_token_files
 from tablemill.llm.tokenizing import tokenizer_path
@@ -27,6 +29,7 @@ from tablemill.sources.storage import Location
 
 SEQUENCE_TOKENS = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
+ACCEPTED_SCORE = 0.3
 
 
 def weights_in_turn(sources: Sequence[str | None]) -> list[float]:
@@ -117,3 +120,17 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     lists = F.sha2(listed(seeds), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     return find_personal_data(stored_documents(spark, sf_dir)).select("doc_id", *map(count, SEED_FORMS), *lists)
+
+
+def strongest_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together best, of those that occur 100 times."""
+    return mine_collocations(for_python(stored_documents(spark, sf_dir)))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by a discriminant fitted on four fifths of the labels, and accept it from 0.3 on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out)
+    scores = classify_quality(for_python(stored_documents(spark, sf_dir)), labels)
+    predicted = (F.col("score") >= ACCEPTED_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
