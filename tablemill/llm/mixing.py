@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -30,6 +31,7 @@ MAX_SOURCES = 100_000
 
 _BUCKETS_PER_PARTITION = 8
 _BUCKET_KEY = ["origin", "bucket"]
+_ROUNDING = 1e-13
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -150,7 +152,7 @@ def sainte_lague(votes: np.ndarray, caps: np.ndarray, house: int) -> np.ndarray:
     """The seats of each party when the ``house`` highest quotients ``votes / (2 * seats + 1)`` win one each.
 
     No party gets more than its cap, and the earlier one wins a tie. Instead of handing out seats one by one, this
-    bisects for the lowest quotient that wins.
+    bisects for the lowest quotient that wins. The few seats within rounding of it are then compared exactly.
     """
 
     def seats_down_to(quotient: float) -> np.ndarray:
@@ -159,9 +161,15 @@ def sainte_lague(votes: np.ndarray, caps: np.ndarray, house: int) -> np.ndarray:
     generous, strict = votes[votes > 0].min(initial=1) / (2 * house + 2), 2 * votes.max(initial=1)
     while generous < (middle := (generous + strict) / 2) < strict:
         generous, strict = (middle, strict) if seats_down_to(middle).sum() > house else (generous, middle)
-    sure = seats_down_to(strict)
-    tied = seats_down_to(generous) - sure
-    return sure + np.clip(house - sure.sum() - (np.cumsum(tied) - tied), 0, tied)
+    seats, at_most = seats_down_to(strict * (1 + _ROUNDING)), seats_down_to(generous * (1 - _ROUNDING))
+    contested = sorted(
+        (-Fraction(votes[party]) / (2 * seat + 1), party)
+        for party in np.flatnonzero(at_most > seats)
+        for seat in range(seats[party], at_most[party])
+    )
+    for _, party in contested[: house - seats.sum()]:
+        seats[party] += 1
+    return seats
 
 
 def _words_before(within: list[str], order: list[str]) -> Column:

@@ -6,10 +6,12 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from tablemill.errors import ConfigError
+from tablemill.functions.hashing import uniform
+from tablemill.llm.frames import whole_text
 from tablemill.llm.mixing import Mix, Recipe, capped_shares, sainte_lague
 from tests.llm.corpus import ODD_ROWS, prose, words_of
 from tests.support import rows_of
@@ -20,6 +22,8 @@ RECIPE = Recipe({"web": 1, "books": 2, "code": 9, None: 1}, volume=1.0, max_epoc
 
 
 @given(st.lists(st.tuples(st.integers(1, 9), st.integers(0, 30)), min_size=1, max_size=6), st.integers(0, 100))
+@example([(9, 2), (3, 1)], 2)
+@example([(3, 1), (9, 2)], 2)
 def test_seats_go_to_the_highest_quotients(parties, house):
     seats = [0] * len(parties)
     for _ in range(min(house, sum(cap for _, cap in parties))):
@@ -52,6 +56,19 @@ def test_every_source_comes_within_a_block_of_its_target(mix):
         assert sum(row.taken % row.size > 0 for row in own if row.size) <= 2
 
 
+def test_each_document_gives_what_walking_its_ring_word_by_word_takes(mix):
+    draws = uniform(["doc_id", whole_text()], "mix").alias("draw"), uniform(["source"], "first block").alias("begin")
+    shares, blocks = mix.shares().select("*", *draws).collect(), Counter()
+    for _, source, quota in mix.quotas().collect():
+        blocks[source] += quota
+    for source, n_blocks in blocks.items():
+        own = sorted((row for row in shares if row.source == source), key=lambda row: row.draw)
+        ring = [row.draw for row in own for _ in range(row.size)]
+        first = int(own[0].begin * len(ring) / RECIPE.block_words) * RECIPE.block_words
+        walked = Counter(ring[(first + step) % len(ring)] for step in range(n_blocks * RECIPE.block_words))
+        assert walked == sum((Counter({row.draw: row.taken}) for row in own), Counter())
+
+
 def test_shards_are_full_and_hold_exactly_their_quotas(mix):
     quotas = {(shard, source): blocks for shard, source, blocks in mix.quotas().collect()}
     excerpts, words, taken = mix.excerpts().collect(), Counter(), Counter()
