@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.models import Model
@@ -54,20 +55,24 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
 
 
 class Encoder:
-    """Encodes texts and ends each with ``end_id``. The name of a special token in a text is ordinary text.
+    """Encodes texts and ends each with ``end_id``.
+
+    As in the library, the name of a special token in a text gets that token's id, unless ``names_as_text``.
 
     The tokenizer is read once and broadcast, so executors don't need its file; its size is the vocabulary's. A worker
     keeps a broadcast value from task to task, and so the pieces that it remembers are kept in one too.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str | Path, end_id: int):
+    def __init__(self, spark: SparkSession, tokenizer_file: str | Path, end_id: int, names_as_text: bool = False):
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
         self._shared = spark.sparkContext.broadcast(tokenizer)
         self._memory = spark.sparkContext.broadcast({})
         self._may_cut = _keeps_to_pieces(json.loads(definition))
         self._spelling = _spelling_of_letters(tokenizer) if self._may_cut else {}
-        self._end_id = end_id
+        self._end_id, self._names_as_text = end_id, names_as_text
+        names = () if names_as_text else tokenizer.get_added_tokens_decoder().values()
+        self._any_name = "|".join(re.escape(token.content) for token in names)
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
 
     @cached_property
@@ -81,7 +86,7 @@ class Encoder:
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = self._shared.value
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._names_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -92,6 +97,10 @@ class Encoder:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._may_cut:
             is_cut[2:-1] = _safe_cuts(data)
+        if self._may_cut and self._any_name:
+            # A name may span a cut or swallow the space around it, so the rare text that has one stays whole.
+            for text in np.flatnonzero(pc.match_substring_regex(texts, self._any_name, ignore_case=True)):
+                is_cut[text_offsets[text] : text_offsets[text + 1]] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -145,7 +154,7 @@ def _keeps_to_pieces(definition: dict) -> bool:
     return (
         all(normalizer in _LOCAL_NORMALIZERS for normalizer in normalizers)
         and pre_tokenizers in _LOCAL_PRE_TOKENIZERS
-        and all(token["special"] for token in definition["added_tokens"])
+        and all(token["special"] and not token["content"].strip().isalpha() for token in definition["added_tokens"])
     )
 
 

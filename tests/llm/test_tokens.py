@@ -17,14 +17,12 @@ from tests.llm.corpus import ODD_ROWS, prose, rows_from
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 SPACES = " \n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000"
-FRAGMENTS = [*SPACES, *"aZ7.'<=éàΣİ字😀\u0301\u0338", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*SPACES, *"aZ7.'<=éàΣİ字😀\u0301\u0338", "'s", "the", "<|endoftext|>", "<|StartOfText|>"]
 
 
 @cache
 def plain_tokenizer(name):
-    tokenizer = Tokenizer.from_file(str(tokenizer_path(name)))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(str(tokenizer_path(name)))
 
 
 def plain_ids(name, text, end_id):
@@ -52,6 +50,13 @@ def test_words_of_any_letters_get_their_ids(spark, name):
     assert ids.tolist() == plain_ids(name, text, 2)
 
 
+def test_the_name_of_a_special_token_can_be_taken_as_text(spark):
+    texts = pa.array(["so<|endoftext|>"])
+    as_token, as_text = (Encoder(spark, tokenizer_path(BYTES), 2, option).encode(texts)[0] for option in (False, True))
+    assert as_token.tolist() == [*plain_ids(BYTES, "so", 50256), 2]
+    assert 50256 not in as_text and plain_tokenizer(BYTES).decode(as_text[:-1].tolist()) == "so<|endoftext|>"
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_path(BYTES)))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
