@@ -4,20 +4,21 @@ Addresses, card numbers and phone numbers in their standard forms are the seeds.
 identifier is a candidate. The words around each mention give lexical patterns, such as ``call me _``, and patterns and
 distinct values form a bipartite graph. In each round a pattern's confidence is the mean belief in its values, and a
 value's belief is the confidence of its best trusted pattern. What one round discovers lends confidence to further
-patterns in the next. All of it is DataFrame operations.
+patterns in the next, until no belief changes any more. All of it is DataFrame operations.
 
 Credentials seldom share a context with addresses or phone numbers, so no path of the graph would lead to them. They
-get a start of their own: keys of well-known form, and the values after a few cue words, are believed from the outset.
+get a start of their own: keys of well-known form, and a few cue words, are patterns with a favourable prior.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, checkpoint, materialize
+from tablemill.execution import Materialized, checkpoint, literal_rows, materialize
 from tablemill.llm.frames import ROW_KEY, Carrier, row_key, save_table, whole_text
 from tablemill.primitives.lookup import lookup
 
@@ -51,6 +52,9 @@ _IMPERSONAL = (
 _IP_PART = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 _HAS_MENTION = rf"[0-9@\[(]|{_ACCESS_KEY}"
 _CONTEXT_CHARACTERS = 48
+# Beliefs are whole hundredths. Their sums then don't depend on the order, and they reach a fixed point.
+_SURE = 100
+_PROGRESS = "coalesce(sum(belief), 0)", f"count_if(kind != '{IDENTIFIER}')"
 
 
 @dataclass(frozen=True)
@@ -58,11 +62,12 @@ class Bootstrap:
     """A pattern is trusted at ``min_confidence``, with ``prior`` values against it added to those that it has.
 
     With the defaults it takes five distinct seeds, so neither chance nor copies of one text make a pattern.
-    Access keys, and candidates right after one of the lower-case ``cues``, need no seeds: they have at least
-    ``start_confidence``. Set that to 0 to discover only what the standard forms lead to.
+    Access keys and the lower-case ``cues`` need no seeds: their prior values and their candidates are presumed to have
+    ``start_confidence``. Dates and other values that are known to be harmless still count against them. Set it to 0 to
+    discover only what the standard forms lead to. ``max_rounds`` stops short of the fixed point, if that is wanted.
     """
 
-    rounds: int = 3
+    max_rounds: int | None = None
     min_confidence: float = 0.7
     prior: float = 2.0
     cues: tuple[str, ...] = ("apikey", "bearer", "passwd", "password", "secret", "token")
@@ -75,7 +80,8 @@ def find_personal_data(documents: DataFrame, bootstrap: Bootstrap = Bootstrap())
     A span has ``kind``, ``start`` and exclusive ``end`` in code points, ``is_seed`` and ``confidence``. Spans are
     ordered by start and then as in :data:`KINDS`. Seeds are the leftmost matches of each of the :data:`SEED_FORMS`
     that pass its check, so seeds of different kinds may overlap. A discovered span overlaps no match, passing or not.
-    It has the kind that its pattern is confident of, or else the kind ``identifier``.
+    It has the kind that its pattern is confident of, or else the kind ``identifier``. Among patterns with a kind the
+    most confident decides, and on a tie the last by code point.
 
     A null or empty text has no spans. Repeated rows get the same spans and are evidence only once; ids, null or not,
     play no part. An empty table stays empty.
@@ -160,30 +166,34 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> Materialized:
     seed_kind = F.min(F.when(F.col("role") == "seed", F.col("kind"))).alias("seed_kind")
     by_edge = mentions.withColumn("pattern", F.explode("patterns")).groupBy("pattern", "value")
     edges = checkpoint(by_edge.agg(seed_kind, F.bool_or(F.col("role") == "candidate").alias("is_candidate")))
-    beliefs = materialize(edges.limit(0).select("value", F.lit(0.0).alias("belief"), F.lit(IDENTIFIER).alias("kind")))
-    for _ in range(bootstrap.rounds):
+    beliefs = Materialized(literal_rows(mentions.sparkSession, [], "value string, belief bigint, kind string"), 0, 0)
+    progress = (0, 0)
+    for _ in islice(count(), bootstrap.max_rounds):
         trusted = materialize(_trusted_patterns(lookup(edges, beliefs, ["value"]), bootstrap))
         extracted = lookup(edges.where("is_candidate"), trusted, ["pattern"]).where(F.col("confidence").isNotNull())
         kind = F.max_by("kind", F.struct(F.col("kind") != IDENTIFIER, "confidence", "pattern")).alias("kind")
-        known, beliefs = beliefs, materialize(extracted.groupBy("value").agg(F.max("confidence").alias("belief"), kind))
-        if beliefs.count == known.count:
+        beliefs = materialize(extracted.groupBy("value").agg(F.max("confidence").alias("belief"), kind))
+        # No belief ever falls, so their sum stands still only if all of them do.
+        before, progress = progress, beliefs.rows.selectExpr(*_PROGRESS).first()
+        if progress <= before:
             break
-    return beliefs
+    return replace(beliefs, rows=beliefs.rows.withColumn("belief", F.col("belief") / _SURE))
 
 
 def _trusted_patterns(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    # Decimal sums don't depend on their order, so a pattern on the threshold is judged alike in every run.
-    belief = F.when(F.col("seed_kind").isNotNull(), 1.0).otherwise(F.col("belief")).cast("decimal(7, 6)")
-    kind = F.coalesce("seed_kind", "kind")
+    is_cue = F.col("pattern").isin(_KEY_PATTERN, *[f"{cue} _" for cue in bootstrap.cues])
+    presumed = F.when(is_cue, round(_SURE * bootstrap.start_confidence)).otherwise(0)
+    of_value = F.when(F.col("is_candidate"), F.greatest("belief", presumed))
+    belief, kind = F.when(F.col("seed_kind").isNotNull(), _SURE).otherwise(of_value), F.coalesce("seed_kind", "kind")
+    least = round(_SURE * bootstrap.min_confidence)
 
-    def confidence(counted: Column) -> Column:
-        return F.sum(F.when(counted, belief)).cast("double") / (F.count("*") + bootstrap.prior)
+    def confidence(total: Column) -> Column:
+        return F.floor(total / (F.count("*") + bootstrap.prior))
 
-    kinds = [F.when(confidence(kind == name) >= bootstrap.min_confidence, name) for name in SEED_FORMS]
-    is_given = F.col("pattern").isin(_KEY_PATTERN, *[f"{cue} _" for cue in bootstrap.cues])
-    overall = F.greatest(confidence(F.lit(True)), F.when(is_given, bootstrap.start_confidence))
+    kinds = [F.when(confidence(F.sum(F.when(kind == name, belief))) >= least, name) for name in SEED_FORMS]
+    overall = confidence(F.sum(belief) + bootstrap.prior * presumed)
     verdict = overall.alias("confidence"), F.coalesce(*kinds, F.lit(IDENTIFIER)).alias("kind")
-    return edges.groupBy("pattern").agg(*verdict).where(F.col("confidence") >= bootstrap.min_confidence)
+    return edges.groupBy("pattern").agg(*verdict).where(F.col("confidence") >= least)
 
 
 def _rank(kind: Column) -> Column:

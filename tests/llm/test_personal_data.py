@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 
 from tablemill.llm.personal_data import KINDS, Bootstrap, find_personal_data
 from tests.llm.corpus import ODD_ROWS, rows_from
@@ -67,10 +68,34 @@ def test_contexts_of_seeds_reveal_identifiers_of_other_forms(documents, without_
 
 def test_what_one_round_discovers_leads_to_more_in_the_next(documents):
     texts = CALLS + SECOND_HAND + FAXES + ["or fax: 020 7946 0000"]
-    assert {value for value, _ in discoveries(documents, texts, rounds=1)} == set(LOCAL)
+    assert {value for value, _ in discoveries(documents, texts, max_rounds=1)} == set(LOCAL)
     assert {value for value, _ in discoveries(documents, texts)} == {*LOCAL, "020 7946 0000"}
 
 
+def plain_beliefs(mentions):
+    """The belief in each local number, in hundredths, from pairs of a word and the number that follows it."""
+    after, beliefs = defaultdict(set), {}
+    for word, number in mentions:
+        after[word].add(number)
+    while True:
+        updated = {}
+        for numbers in after.values():
+            confidence = sum(100 if own[0] == "+" else beliefs.get(own, 0) for own in numbers) // (len(numbers) + 2)
+            updated |= {own: max(confidence, updated.get(own, 0)) for own in numbers if confidence >= 70}
+        if updated == beliefs:
+            return {number: belief for number, belief in beliefs.items() if number[0] != "+"}
+        beliefs = updated
+
+
+def test_beliefs_rise_until_none_changes_even_while_their_number_stands_still(documents):
+    seeds = [("ring" if i < 15 else "dial", f"+1 (555) 010-03{i:02d}") for i in range(21)]
+    mentions = seeds + [(word, number) for word in ("ring", "dial") for number in LOCAL[:4]] + [("dial", LOCAL[4])]
+    found = find_personal_data(documents(rows_from([" ".join(own) for own in mentions + [("part", LOCAL[5])]])))
+    spans = [(row.text[own.start : own.end], own.confidence) for row in found.collect() for own in row.spans]
+    beliefs = {number: round(100 * confidence) for number, confidence in spans if number[0] != "+"}
+    assert beliefs == plain_beliefs(mentions) and set(beliefs) == set(LOCAL[:5])
+
+
 # These credentials are made up for the tests.
 KEYS = [f"AKIAMADEUPFORATEST{letter * 2}" for letter in "ABCDEFGHIJKLMNOP"]
 CREDENTIALS = [f"sign in with {key}" for key in KEYS] + ['TOKEN = "madeup0123456789"', "sign in with made-up-77"]
@@ -82,6 +107,11 @@ def test_credentials_start_the_search_and_lead_to_others(documents):
     assert found == {(value, "identifier") for value in (*KEYS, "madeup0123456789", "made-up-77")}
 
 
+def test_a_cue_that_mostly_comes_before_dates_is_doubted(documents):
+    texts = [f"top secret 2031-05-{day}" for day in range(10, 20)] + ["secret plan-0042-b", "bearer madeup-0042-c"]
+    assert discoveries(documents, texts) == {("madeup-0042-c", "identifier")}
+
+
 def test_the_start_from_credentials_can_be_turned_off(documents):
     assert discoveries(documents, CREDENTIALS, start_confidence=0.0) == set()
 
