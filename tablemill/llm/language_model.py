@@ -23,10 +23,11 @@ from tablemill.execution import task_slots, union_all
 from tablemill.llm.arrays import changes, combine, in_slices, offsets_of, ranges, row_sums, sort_order
 from tablemill.llm.automaton import BackoffAutomaton, Grams, Smoothing
 from tablemill.llm.frames import document_id, save_table, whole_text
-from tablemill.llm.tallies import REQUESTS, answer, pack, read_tally, request, unpack
+from tablemill.llm.tallies import REQUESTS, Route, answer, pack, read_tally, request, unpack
 from tablemill.llm.words import Words
 
 BLOCK_BYTES = 4 * 1024 * 1024
+FAN = 512
 UNIGRAM_PSEUDOCOUNT = 0.1
 
 _BLOCKS = (
@@ -40,7 +41,7 @@ _END = 0
 
 
 def score_documents(
-    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, training: Column, order: int = 3, block_bytes: int = BLOCK_BYTES, fan: int = FAN
 ) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score all rows.
 
@@ -51,20 +52,23 @@ def score_documents(
 
     A null or empty text is just the end token, and a null ``training`` counts as false. Repeated rows are each counted
     and scored; ids play no part. Without training rows every word is unknown and every score 0. Other columns are
-    ignored, and an empty table stays empty. ``block_bytes`` bounds memory and doesn't change the result.
+    ignored, and an empty table stays empty. ``block_bytes`` bounds memory and ``fan`` the messages that a block or
+    shard handles; neither changes the result.
     """
-    if order < 1:
-        raise ConfigError("the order of a language model is at least 1")
+    if order < 1 or fan < 2:
+        raise ConfigError("the order of a language model is at least 1, and its fan at least 2")
     texts = documents.select(document_id(), whole_text(), F.coalesce(training, F.lit(False)).alias("training"))
     encoded = texts.mapInArrow(partial(_encode, block_bytes), _BLOCKS)
     blocks = save_table(encoded.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens, n_training = (total or 0 for total in blocks.groupBy().sum("n_tokens", "n_training_tokens").first())
-    n_shards = max(task_slots(documents.sparkSession), math.ceil(n_tokens / _TOKENS_PER_SHARD))
+    sizes = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("n_training_tokens")).first()
+    n_blocks, n_tokens, n_training = (size or 0 for size in sizes)
+    n_shards = min(fan, max(task_slots(documents.sparkSession), math.ceil(n_tokens / _TOKENS_PER_SHARD)))
+    route = Route(n_blocks, n_shards, fan)
 
     asked = (blocks.mapInArrow(partial(_count_grams, n, n_shards), REQUESTS) for n in range(1, order + 1))
-    counts = union_all([save_table(answer(requests)) for requests in asked])
+    counts = union_all([save_table(answer(requests, route)) for requests in asked])
     ask_followers = partial(_count_followers, order, n_shards)
-    followers = save_table(answer(_deliver(counts, blocks).mapInArrow(ask_followers, REQUESTS)))
+    followers = save_table(answer(_deliver(counts, blocks).mapInArrow(ask_followers, REQUESTS), route))
 
     score = partial(_score, _smoothing(counts, order, n_training))
     scores = _deliver(counts.unionByName(followers), blocks).mapInArrow(score, _SCORES)

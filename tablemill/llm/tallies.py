@@ -3,10 +3,15 @@
 Each block of the corpus sends its distinct 64-bit keys and its own amounts to the shards that own them, as one packed
 message per shard. A shard adds the amounts up and answers every message with the totals, in the order of its keys.
 A key arrives at most once from each block, so a frequent one weighs no more than any other.
+
+Blocks and shards both grow with the corpus, and their product must not. So beyond some hundreds of blocks, messages
+pass through layers of relays, as in a butterfly network. A relay adds up one range of keys for a group of senders, asks
+the next layer as if it were a block, and hands the answers back. Three layers serve a hundred million blocks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -14,8 +19,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablemill.llm.arrays import changes, offsets_of
+from tablemill.llm.frames import save_table
 
 REQUESTS = "shard int, topic int, block bigint, keys binary, amounts binary"
 
@@ -29,6 +36,25 @@ class Tally:
     totals: np.ndarray
     is_steward: np.ndarray
 
+    @classmethod
+    def of(cls, replies: Iterable[bytes]) -> Tally:
+        values = np.concatenate([np.zeros(0, np.int64), *map(unpack, replies)])
+        return cls(values >> 1, values & 1 == 1)
+
+
+@dataclass(frozen=True)
+class Route:
+    """So many senders cut the keys into so many shards. Nobody deals with more than about ``fan`` others."""
+
+    n_senders: int
+    n_shards: int
+    fan: int
+
+    def onward(self) -> Route:
+        """The route from the relays, each of which stands for ``fan`` senders and cuts its own shard further."""
+        n_relays = math.ceil(self.n_senders / self.fan)
+        return Route(n_relays, self.n_shards * min(n_relays, self.fan), self.fan)
+
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress whole numbers that aren't negative. Bytes of like significance go together, where they are alike."""
@@ -59,37 +85,63 @@ def request(block: int, topic: int, keys: np.ndarray, amounts: np.ndarray, n_sha
     return pa.record_batch(columns)
 
 
-def answer(requests: DataFrame) -> DataFrame:
+def answer(requests: DataFrame, route: Route) -> DataFrame:
     """A reply to each message, which also counts the stewarded keys: all, and those with a total of one or two."""
-    return requests.groupBy("topic", "shard").applyInArrow(_serve, _REPLIES)
+    if route.n_senders <= route.fan:
+        return requests.groupBy("topic", "shard").applyInArrow(_serve, _REPLIES)
+    onward, relay_key = route.onward(), ["topic", "shard", "relay"]
+
+    def forward(messages: pa.Table) -> pa.Table:
+        inbox, (topic, relay) = _Inbox(messages), (messages[name][0].as_py() for name in ("topic", "relay"))
+        return pa.table(request(relay, topic, inbox.keys, inbox.sums, onward.n_shards))
+
+    relays = save_table(requests.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(onward.n_senders))))
+    replies = save_table(answer(relays.groupBy(relay_key).applyInArrow(forward, REQUESTS), onward))
+    own_shard = F.floor(F.col("shard") / (onward.n_shards // route.n_shards)).cast("int")
+    returned = replies.select("topic", own_shard, "block", "shard", "totals").toDF(*relay_key, "part", "totals")
+    return relays.groupBy(relay_key).cogroup(returned.groupBy(relay_key)).applyInArrow(_hand_back, _REPLIES)
 
 
 def read_tally(replies: Iterable[dict], topic: int) -> Tally:
     """Put a block's replies on a topic together, in the order of the keys that it sent."""
     in_order = sorted((reply["shard"], reply["totals"]) for reply in replies if reply["topic"] == topic)
-    values = np.concatenate([np.zeros(0, np.int64), *(unpack(totals) for _, totals in in_order)])
-    return Tally(values >> 1, values & 1 == 1)
+    return Tally.of(totals for _, totals in in_order)
+
+
+class _Inbox:
+    """The messages to one shard or relay, with their distinct ``keys`` in order and the ``sums`` of their amounts."""
+
+    def __init__(self, messages: pa.Table):
+        # Stewards are chosen in block order, so a task that is run again chooses the same.
+        self._messages = messages = messages.sort_by("block")
+        keys = [np.cumsum(unpack(steps.as_py(), np.uint64)) for steps in messages["keys"]]
+        self._offsets, keys = offsets_of(list(map(len, keys))), np.concatenate(keys)
+        self._order = np.argsort(keys, kind="stable")
+        self._firsts = np.flatnonzero(changes(keys := keys[self._order]))
+        self._amounts = np.concatenate([unpack(own.as_py()) for own in messages["amounts"]])[self._order]
+        self.keys, self.sums = keys[self._firsts], np.add.reduceat(self._amounts, self._firsts)
+
+    def reply(self, tally: Tally) -> pa.Table:
+        """Give every sender its totals, and pass each stewardship on to the first that added to the key."""
+        n_askers, before = np.diff(self._firsts, append=len(self._order)), offsets_of(self._amounts)[:-1]
+        adds_first = (self._amounts > 0) & (before == np.repeat(before[self._firsts], n_askers))
+        values = np.empty(len(self._order), np.int64)
+        values[self._order] = np.repeat(tally.totals, n_askers) << 1 | adds_first & tally.is_steward.repeat(n_askers)
+        answers = np.split(values, self._offsets[1:-1])
+        columns = {
+            **{name: self._messages[name] for name in ("shard", "topic", "block")},
+            "totals": [pack(own) for own in answers],
+            "n_distinct": [np.count_nonzero(own & 1) for own in answers],
+            "n_once": [np.count_nonzero(own == 1 << 1 | 1) for own in answers],
+            "n_twice": [np.count_nonzero(own == 2 << 1 | 1) for own in answers],
+        }
+        return pa.table(columns)
 
 
 def _serve(messages: pa.Table) -> pa.Table:
-    # Stewards are chosen in block order, so a task that is run again chooses the same.
-    messages = messages.sort_by("block")
-    keys = [np.cumsum(unpack(steps.as_py(), np.uint64)) for steps in messages["keys"]]
-    offsets, keys = offsets_of(list(map(len, keys))), np.concatenate(keys)
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(changes(keys[order]))
-    amounts = np.concatenate([unpack(own.as_py()) for own in messages["amounts"]])[order]
-
-    n_askers, before = np.diff(firsts, append=len(keys)), offsets_of(amounts)[:-1]
-    is_steward = (amounts > 0) & (before == np.repeat(before[firsts], n_askers))
-    values = np.empty(len(keys), np.int64)
-    values[order] = np.repeat(np.add.reduceat(amounts, firsts), n_askers) << 1 | is_steward
-    answers = np.split(values, offsets[1:-1])
-    columns = {
-        **{name: messages[name] for name in ("shard", "topic", "block")},
-        "totals": [pack(own) for own in answers],
-        "n_distinct": [np.count_nonzero(own & 1) for own in answers],
-        "n_once": [np.count_nonzero(own == 1 << 1 | 1) for own in answers],
-        "n_twice": [np.count_nonzero(own == 2 << 1 | 1) for own in answers],
-    }
-    return pa.table(columns)
+    inbox = _Inbox(messages)
+    return inbox.reply(Tally(inbox.sums, inbox.sums > 0))
+
+
+def _hand_back(messages: pa.Table, replies: pa.Table) -> pa.Table:
+    return _Inbox(messages).reply(Tally.of(replies.sort_by("part")["totals"].to_pylist()))

@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tablemill.llm import language_model, tallies
 from tablemill.llm.language_model import score_documents
 from tablemill.llm.tallies import pack, unpack
 from tests.llm.corpus import ODD_ROWS, prose, rows_from, words_of
@@ -60,6 +61,25 @@ def test_scores_follow_the_formula_however_the_corpus_is_cut(documents, order, b
     assert_rows(scores, expected_scores(ROWS, lambda doc_id: bool(doc_id and doc_id % 4), order))
 
 
+def test_relays_change_no_score_and_bound_what_anyone_sends_or_receives(documents, monkeypatch):
+    layers, answer = [], tallies.answer
+
+    def watched(requests, route):
+        sent = Counter(requests.select("topic", "block", "shard").collect())
+        n_ranges = 1 if not layers or route.n_senders > layers[-1].n_senders else layers[-1].n_shards
+        outgoing = Counter((topic, block, shard * n_ranges // route.n_shards) for topic, block, shard in sent)
+        assert max(sent.values()) == 1 and max(outgoing.values()) <= route.fan
+        assert len({block for _, block, _ in sent}) <= route.n_senders
+        layers.append(route)
+        return answer(requests, route)
+
+    for module in (tallies, language_model):
+        monkeypatch.setattr(module, "answer", watched)
+    scores = score_documents(documents(ROWS[:150]), F.col("doc_id") % 4 != 0, 2, block_bytes=1000, fan=4)
+    assert_rows(scores, expected_scores(ROWS[:150], lambda doc_id: doc_id % 4 != 0, 2))
+    assert layers[0].n_senders > 16 >= layers[1].n_senders > 4 >= layers[2].n_senders and len(layers) == 9
+
+
 def test_the_formula_gives_a_distribution_after_any_context():
     model = PlainModel([row[1] for row in ROWS[:150]], 3)
     for context in [(END,), (END, "the"), ("of", "the"), ("unseen", "of"), ("of", "unseen")]:
