@@ -1,10 +1,12 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens (Pasternack and Roth, 2009).
 
-Words score positive and tags negative, so the best contiguous run is the one with much text and little markup. The
-scores are naive Bayes log-odds counted over labelled pages. A page is labelled by its known main text or, failing
-that, by its own ``article`` or ``main`` element, so a crawl can teach the weights for its pages that have neither.
-A token is weighed by its kind and by its zone: inside such a landmark, outside of it, or on a page without one. A menu,
-advert or other piece of furniture counts as a single tag.
+Words score positive and tags negative, so the best contiguous run is the one with much text and little markup. How much
+is learned from labelled pages, as the log odds that a token belongs to the main text. One weight goes with the token's
+place in the sequence of tags, words and link words, such as ``<li> link words </a>``. Further ones go with the marks of
+the elements around it: the words of their classes, and names such as ``footer``. The sequence knows all containers only
+as ``div``, so it carries over to pages that mark nothing.
+
+A page is labelled by its known main text or, failing that, by its own ``article`` or ``main`` element.
 """
 
 from __future__ import annotations
@@ -12,53 +14,55 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.llm.frames import Carrier
-from tablemill.llm.html_tokens import LINK_WORDS, WORDS, Page, Token
+from tablemill.llm.html_tokens import CLASS_MARK, Element, Page
 
-Weights = Mapping[tuple[str, str], float]
+Weights = Mapping[str, float]
 
-ANYWHERE, INSIDE, OUTSIDE = "anywhere", "inside", "outside"
+MAX_WEIGHTS = 200_000
 
-_COUNTS = "zone string, symbol string, is_content boolean, n bigint"
-_RATE_SMOOTHING = 1e-3
-_LEAST_WORD, _LEAST_TAG = 1e-6, -1e-3
+_COUNTS = "feature string, is_mark boolean, inside bigint, outside bigint"
+_ANY_WORDS = "any words"
+# The sequence around a token says less than a mark that many pages agree on, so it can be outweighed.
+_MOST_BY_SEQUENCE, _MOST_BY_MARK = 3.0, 8.0
+_LEAST_WORD, _LEAST_TAG = 1e-9, -1e-3
 # The weights of what the labelled pages never showed: a word, a tag that ends a block, and any other tag.
-_UNSEEN_WORD, _UNSEEN_BLOCK_TAG, _UNSEEN_TAG = 1.0, -1.0, -0.1
+_UNSEEN_WORD, _UNSEEN_BLOCK_TAG, _UNSEEN_TAG = 1.0, -0.25, -0.05
+# A class this sure to lie outside the main text makes an insert, such as an advert, when it turns up inside.
+_INSERT_WEIGHT = -3.0
 
 
-def learn_weights(pages: DataFrame, main_text: Column | None = None) -> Weights:
-    """Weights by zone and kind of token, from all pages that can be labelled.
+def learn_weights(pages: DataFrame, main_text: Column | None = None, max_weights: int = MAX_WEIGHTS) -> Weights:
+    """Weights by feature, counted over all pages that can be labelled.
 
     ``main_text`` gives the known text of a page, and may be null. Pages that have neither that nor a landmark teach
-    nothing. There are only a few hundred kinds of token, so the result is small for any number of pages.
+    nothing. The model has the ``max_weights`` most frequent features, ties by name.
     """
     known = F.lit(None).cast("string") if main_text is None else main_text
-    counted = pages.select(_markup().alias("html"), known.alias("known")).mapInArrow(_count_tokens, _COUNTS)
-    counts = {tuple(key): n for *key, n in counted.groupBy("zone", "symbol", "is_content").sum("n").collect()}
-    totals = Counter()
-    for (zone, _, is_content), n in counts.items():
-        totals[is_content] += n * (zone == ANYWHERE)
+    counted = pages.select(_markup().alias("html"), known.alias("known")).mapInArrow(_count_features, _COUNTS)
+    totals = counted.groupBy("feature", "is_mark").agg(*[F.sum(side).alias(side) for side in ("inside", "outside")])
+    frequent = totals.orderBy((F.col("inside") + F.col("outside")).desc(), "feature").limit(max_weights).collect()
+    log_odds = {feature: math.log((inside + 0.5) / (outside + 0.5)) for feature, _, inside, outside in frequent}
 
-    def weight(zone: str, symbol: str) -> float:
-        in_content, elsewhere = (counts.get((zone, symbol, label), 0) / (totals[label] or 1) for label in (True, False))
-        odds = math.log((in_content + _RATE_SMOOTHING) / (elsewhere + _RATE_SMOOTHING))
-        return max(odds, _LEAST_WORD) if symbol in (WORDS, LINK_WORDS) else min(odds, _LEAST_TAG)
+    def weight(feature: str, is_mark: bool) -> float:
+        base, limit = (log_odds.get(_ANY_WORDS, 0), _MOST_BY_MARK) if is_mark else (0, _MOST_BY_SEQUENCE)
+        return max(-limit, min(log_odds[feature] - base, limit))
 
-    return {(zone, symbol): weight(zone, symbol) for zone, symbol, _ in counts}
+    return {feature: weight(feature, is_mark) for feature, is_mark, *_ in frequent}
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Add the ``text`` of each page's whole ``html``, replacing a column of that name.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
-    line. A page that is null, empty or all furniture has the empty text. Of runs that score alike, the first wins.
-    Every row is treated by itself, whether repeated or not, and an empty table stays empty.
+    line. A page that is null, empty or nothing but menus and forms has the empty text. Of runs that score alike, the
+    first wins. Every row is treated by itself, whether repeated or not, and an empty table stays empty.
     """
 
     def extract(markups: pa.Array) -> pa.Array:
@@ -69,19 +73,38 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
 
 def main_text_of(markup: str, weights: Weights) -> str:
+    """The text of the best run. A run is contiguous, so inserts that lie within it are cut out afterwards."""
+
+    def is_insert(element: Element) -> bool:
+        classes = (weights.get(mark, 0) for mark in element.marks if mark.startswith(CLASS_MARK))
+        return element.is_aside or sum(classes) <= _INSERT_WEIGHT
+
     page = Page(markup)
-    return page.text_of(page.visible[best_run(map(partial(_score, page, weights), page.visible))])
+    return page.text_of(page.without(is_insert, best_run(token_scores(page, weights))))
 
 
-def best_run(scores: Iterable[float]) -> slice:
-    """The contiguous run with the highest sum, found in one pass; empty if no score is positive."""
-    best, highest, first, total = slice(0, 0), 0.0, 0, 0.0
+def token_scores(page: Page, weights: Weights) -> Iterator[float]:
+    """A positive score for each run of words, in proportion to their number, and a negative one for each tag."""
+    changes = [0.0] * (len(page.tokens) + 1)
+    for element in page.elements:
+        if own := sum(weights.get(mark, 0) for mark in element.marks):
+            changes[element.first] += own
+            changes[element.end] -= own
+    for token, context, by_marks in zip(page.tokens, page.contexts(), accumulate(changes)):
+        unseen = _UNSEEN_WORD if token.n_words else _UNSEEN_BLOCK_TAG if token.breaks_block else _UNSEEN_TAG
+        log_odds = by_marks + weights.get(context, weights.get(token.symbol, unseen))
+        yield token.n_words * max(log_odds, _LEAST_WORD) if token.n_words or not context else min(log_odds, _LEAST_TAG)
+
+
+def best_run(scores: Iterable[float]) -> range:
+    """The first and shortest of the contiguous runs with the highest sum, in one pass; empty if none is positive."""
+    best, highest, first, total = range(0), 0.0, 0, 0.0
     for position, score in enumerate(scores):
         if total <= 0:
             first, total = position, 0.0
         total += score
         if total > highest:
-            best, highest = slice(first, position + 1), total
+            best, highest = range(first, position + 1), total
     return best
 
 
@@ -89,44 +112,37 @@ def _markup() -> Column:
     return F.coalesce("html", F.lit(""))
 
 
-def _zone(page: Page, position: int) -> str:
-    return (INSIDE if position in page.landmark else OUTSIDE) if page.landmark else ANYWHERE
-
-
-def _amount(token: Token) -> int:
-    return token.n_words if token.symbol in (WORDS, LINK_WORDS) else 1
-
-
-def _score(page: Page, weights: Weights, position: int) -> float:
-    token, zone = page.tokens[position], _zone(page, position)
-    if token.symbol in (WORDS, LINK_WORDS):
-        unseen = weights.get((zone, WORDS), _LEAST_WORD if zone == OUTSIDE else _UNSEEN_WORD)
-    else:
-        unseen = _UNSEEN_BLOCK_TAG if token.breaks_block else _UNSEEN_TAG
-    return _amount(token) * weights.get((zone, token.symbol), unseen)
-
-
-def _content(page: Page, known: str | None) -> range:
+def _content(page: Page, known: str | None) -> set[int]:
     """The tokens from the first to the last word of the labelled text."""
-    worded = [position for position in page.visible if page.tokens[position].n_words]
     if known is None:
-        inside = [position for position in worded if position in page.landmark]
+        landmark = page.landmark()
+        fits = (position in landmark for position in range(len(page.tokens)))
     else:
         known = " ".join(known.split())
-        tokens = map(page.tokens.__getitem__, worded)
-        inside = worded[best_run(own.n_words * (1 if " ".join(own.text.split()) in known else -1) for own in tokens)]
-    return range(inside[0], inside[-1] + 1) if inside else range(0)
+        fits = (" ".join(token.text.split()) in known for token in page.tokens)
+    run = best_run(token.n_words if is_part else -token.n_words for token, is_part in zip(page.tokens, fits))
+    return set(page.without(lambda element: element.is_aside, run))
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens within furniture count too: they show what furniture looks like where nothing marks it."""
-    counts = Counter()
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A place in the sequence is counted once per token, and a mark once per run of words under it."""
     for batch in batches:
+        sequence, marks = (Counter(), Counter()), (Counter(), Counter())
         for markup, known in zip(batch["html"], batch["known"]):
             page = Page(markup.as_py())
-            content = _content(page, known.as_py())
-            for position, token in enumerate(page.tokens if content else ()):
-                for zone in {_zone(page, position), ANYWHERE}:
-                    counts[zone, token.symbol, position in content] += _amount(token)
-    if rows := [(*key, n) for key, n in counts.items() if n]:
-        yield pa.record_batch(list(zip(*rows)), ["zone", "symbol", "is_content", "n"])
+            if not (content := _content(page, known.as_py())):
+                continue
+            sides = [position not in content for position in range(len(page.tokens))]
+            for token, context, side in zip(page.tokens, page.contexts(), sides):
+                if context:
+                    sequence[side][context] += 1
+                    sequence[side][token.symbol] += 1
+            for side, own in enumerate(marks):
+                runs = [0, *accumulate(token.n_words > 0 and lies == side for token, lies in zip(page.tokens, sides))]
+                own[_ANY_WORDS] += runs[-1]
+                for element in page.elements:
+                    for mark in element.marks:
+                        own[mark] += runs[element.end] - runs[element.first]
+        for is_mark, (inside, outside) in ((False, sequence), (True, marks)):
+            if rows := [(feature, is_mark, inside[feature], outside[feature]) for feature in inside + outside]:
+                yield pa.record_batch(list(zip(*rows)), ["feature", "is_mark", "inside", "outside"])

@@ -5,10 +5,12 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, compress
 
-WORDS, LINK_WORDS, FURNITURE = "words", "link words", "furniture"
+WORDS, LINK_WORDS = "words", "link words"
+CLASS_MARK = "class "
 
 # Elements of HTML by how they behave: those that begin a new block of text, those within a line, and those that
 # have no end tag.
@@ -20,13 +22,9 @@ BLOCK_TAGS = frozenset(
 INLINE_TAGS = frozenset("a abbr b br cite code em font i img mark q s small span strong sub sup time u".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# What marks an element as page furniture: its name, its role, or a word in its class or id.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
+# The elements that only group others, and those that HTML defines as apart from the text around them.
+_CONTAINERS = frozenset("article aside div footer header main nav section".split())
+_ASIDES = frozenset("aside button dialog footer form label menu nav select".split())
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -36,41 +34,42 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-comments" or "tag-social" describe an element's content, not what the element is.
-_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|without|no|tag|category)[-_][\w-]++")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]{1,30}|[A-Z]{1,30}(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 @dataclass
 class Token:
-    """A tag, or the text between two tags. An element of furniture begins with a token whose ``end`` is past it."""
+    """A tag, or the text between two tags."""
 
     symbol: str
     text: str = ""
     n_words: int = 0
     breaks_block: bool = False
-    end: int = 0
 
 
 @dataclass
-class _Element:
+class Element:
+    """The tokens from ``first`` to before ``end``. Its marks are what its name, class, role and id may say of it."""
+
     name: str
-    is_furniture: bool
+    marks: tuple[str, ...]
+    is_hidden: bool
     first: int
     end: int = 0
 
+    @property
+    def is_aside(self) -> bool:
+        return self.name in _ASIDES
 
-class Page:
-    """The tokens of a page, the positions of those that aren't inside furniture, and its landmark.
 
-    The landmark is the range of tokens of the wordiest ``article``, or else of ``main``. It is empty without either.
-    """
+class Page:
+    """The tokens and elements of a page. Text that a browser wouldn't show makes no token."""
 
     def __init__(self, markup: str):
         self.tokens: list[Token] = []
-        self._elements: list[_Element] = []
-        self._open: list[_Element] = []
+        self.elements: list[Element] = []
+        self._open: list[Element] = []
         self._n_open: Counter[str] = Counter()
         done = 0
         for match in _MARKUP.finditer(markup):
@@ -83,10 +82,35 @@ class Page:
         self._add_text(markup[done:])
         for element in self._open:
             element.end = len(self.tokens)
-
-        self._mark_furniture()
-        self.visible = self._skip_furniture()
-        self.landmark = self._find_landmark()
+        self._words_before = [0, *accumulate(token.n_words for token in self.tokens)]
+
+    def contexts(self) -> list[str]:
+        """Each token's symbol between those of its neighbours. Mere white space is skipped, and has no context."""
+        counts = [token.n_words > 0 or token.symbol not in (WORDS, LINK_WORDS) for token in self.tokens]
+        symbols = ["", *(token.symbol for token in compress(self.tokens, counts)), ""]
+        triples = map(" ".join, zip(symbols, symbols[1:], symbols[2:]))
+        return [next(triples) if own else "" for own in counts]
+
+    def landmark(self) -> range:
+        """The tokens that the page itself calls its content, if it leaves no doubt.
+
+        That is the innermost ``article`` or ``main`` around a first-level heading, or else its only such element.
+        """
+        landmarks = [range(own.first, own.end) for own in self.elements if own.name in ("article", "main")]
+        title = next((own.first for own in reversed(self.elements) if own.name == "h1"), -1)
+        return next((own for own in reversed(landmarks) if title in own or len(landmarks) == 1), range(0))
+
+    def without(self, is_insert: Callable[[Element], bool], run: range) -> list[int]:
+        """The positions of a run that lie in no insert. What holds most of the run's words wraps it, unless a menu."""
+        kept, next_free = [], run.start
+        for element in self.elements:
+            first, end = max(element.first, next_free), min(element.end, run.stop)
+            if first < end and is_insert(element):
+                if element.name == "nav" or 2 * self._n_words(first, end) <= self._n_words(run.start, run.stop):
+                    kept += range(next_free, first)
+                    kept += [element.first] if self.tokens[element.first].breaks_block else []
+                    next_free = end
+        return [*kept, *range(next_free, run.stop)]
 
     def text_of(self, positions: list[int]) -> str:
         """The blocks of some tokens, each on one line, with an empty line between them."""
@@ -98,7 +122,7 @@ class Page:
         return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
     def _add_text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._in_hidden:
             text = html.unescape(_shorten_numbers(raw)) if "&" in raw else raw
             self.tokens.append(Token(LINK_WORDS if self._n_open["a"] else WORDS, text, len(text.split())))
 
@@ -108,8 +132,9 @@ class Page:
         if name == "a" or (name == "li" and self._open and self._open[-1].name == name):
             self._close(name)
         if name not in _VOID_TAGS and not attributes.endswith("/"):
-            element = _Element(name, _is_furniture(name, attributes), len(self.tokens))
-            self._elements.append(element)
+            marks, is_hidden = _read_attributes(name, attributes)
+            element = Element(name, marks, is_hidden or self._in_hidden, len(self.tokens))
+            self.elements.append(element)
             self._open.append(element)
             self._n_open[name] += 1
         self.tokens.append(_tag("<", name))
@@ -120,7 +145,7 @@ class Page:
         if closed:
             closed.end = len(self.tokens)
 
-    def _close(self, name: str) -> _Element | None:
+    def _close(self, name: str) -> Element | None:
         """End the innermost open element of that name, and all that were left open inside it."""
         while self._n_open[name]:
             element = self._open.pop()
@@ -130,51 +155,29 @@ class Page:
                 return element
         return None
 
-    def _mark_furniture(self) -> None:
-        """An element around the page's heart and most of its words is a wrapper, whatever it is called."""
-        words_before = [0, *accumulate(token.n_words for token in self.tokens)]
-        firsts = {element.name: element.first for element in reversed(self._elements) if not element.is_furniture}
-        heart = firsts.get("main", firsts.get("article", firsts.get("h1", -1)))
-        for element in self._elements:
-            n_words = words_before[element.end] - words_before[element.first]
-            if element.is_furniture and not (element.first < heart < element.end and 2 * n_words > words_before[-1]):
-                self.tokens[element.first].symbol, self.tokens[element.first].end = FURNITURE, element.end
-
-    def _skip_furniture(self) -> list[int]:
-        visible, position = [], 0
-        while position < len(self.tokens):
-            visible.append(position)
-            position = self.tokens[position].end or position + 1
-        return visible
-
-    def _find_landmark(self) -> range:
-        counts = [0] * len(self.tokens)
-        for position in self.visible:
-            counts[position] = self.tokens[position].n_words
-        words_before = [0, *accumulate(counts)]
-        marks = [
-            (own.name == "article", n_words, own.first, own.end)
-            for own in self._elements
-            if own.name in ("article", "main") and (n_words := words_before[own.end] - words_before[own.first])
-        ]
-        return range(*max(marks)[2:]) if marks else range(0)
+    def _n_words(self, first: int, end: int) -> int:
+        return self._words_before[end] - self._words_before[first]
+
+    @property
+    def _in_hidden(self) -> bool:
+        return bool(self._open) and self._open[-1].is_hidden
 
 
 def _tag(opening: str, name: str) -> Token:
-    known = name if name in BLOCK_TAGS or name in INLINE_TAGS else "other"
+    known = "div" if name in _CONTAINERS else name if name in BLOCK_TAGS or name in INLINE_TAGS else "other"
     return Token(f"{opening}{known}>", " " if name == "br" else "", breaks_block=name in BLOCK_TAGS)
 
 
-def _is_furniture(name: str, attributes: str) -> bool:
-    if name in _FURNITURE_TAGS:
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
+def _read_attributes(name: str, attributes: str) -> tuple[tuple[str, ...], bool]:
+    """An element's marks, and whether it is hidden."""
+    marks = [f"element {name}"] if name in _ASIDES or (name in _CONTAINERS and name != "div") else []
     values = {key.lower(): value for key, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-    words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
-    is_hidden = "hidden" in values or _NOT_DISPLAYED.search(values.get("style", "")) is not None
-    return is_hidden or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    for key, prefix in (("class", CLASS_MARK), ("role", CLASS_MARK), ("id", "id ")):
+        # The id of a heading only repeats its words.
+        if key in values and not (key == "id" and re.fullmatch("h[1-6]", name)):
+            marks += sorted({prefix + word.lower() for word in _NAME_WORD.findall(values[key])})
+    is_hidden = name in ("svg", "template") or "hidden" in values or _NOT_DISPLAYED.search(values.get("style", ""))
+    return tuple(marks), bool(is_hidden)
 
 
 def _shorten_numbers(text: str) -> str:

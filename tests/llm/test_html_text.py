@@ -1,12 +1,14 @@
 """Main texts of made-up pages whose articles are known."""
 
+import re
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablemill.llm.html_text import best_run, extract_main_text, learn_weights, main_text_of
-from tablemill.llm.html_tokens import LINK_WORDS, WORDS
+from tablemill.llm.html_text import best_run, extract_main_text, learn_weights, main_text_of, token_scores
+from tablemill.llm.html_tokens import Page
 from tests.llm.corpus import prose
 from tests.support import assert_rows
 
@@ -24,7 +26,7 @@ def body_of(blocks):
 def marked_page(body):
     return (
         f'<!DOCTYPE html><html><head><title>no</title><script>var p = "</p>";</script></head><body><nav>{MENU}</nav>'
-        f'<div class="x1">{prose("advert", 60)}</div><article>{body}</article><div id="userComments"><article>'
+        f'<div class="ad">{prose("advert", 60)}</div><article>{body}</article><div id="userComments"><article>'
         f"<p>{prose('comment', 400)}</p></article></div><footer>&copy; somebody</footer></body></html>"
     )
 
@@ -40,12 +42,27 @@ def weights(frame):
 
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_the_scan_finds_the_best_of_all_runs(scores):
-    best = max(sum(scores[i:j]) for j in range(len(scores) + 1) for i in range(j + 1))
-    assert sum(scores[best_run(scores)]) == best
+    runs = [range(first, end) for end in range(len(scores) + 1) for first in range(end, -1, -1)]
+    assert best_run(scores) == max(runs, key=lambda run: sum(scores[place] for place in run))
 
 
 def test_words_score_positive_and_tags_negative(weights):
-    assert all((weight > 0) == (symbol in (WORDS, LINK_WORDS)) for (_, symbol), weight in weights.items())
+    page = Page(marked_page(body_of(story(0))))
+    for token, score in zip(page.tokens, token_scores(page, weights), strict=True):
+        assert score > 0 if token.n_words else score < 0 or token.text.isspace()
+
+
+def test_the_weights_decide_the_result(weights):
+    page, text = marked_page(body_of(story(0))), "\n\n".join(story(0))
+    assert main_text_of(page, weights) == text != main_text_of(page, {})
+
+
+def test_stored_pages_teach_what_extracts_others_once_their_marks_are_gone(spark, sf_dir):
+    pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
+    learned = learn_weights(pages.where("page_id % 2 = 0"))
+    for (markup,) in pages.where("page_id % 2 = 1").select("html").collect():
+        neutral = re.sub(r"<(/?)(article|nav|footer|div)\b[^>]*>", r"<\1div>", markup)
+        assert main_text_of(neutral, learned) == main_text_of(markup, learned) != main_text_of(neutral, {})
 
 
 @pytest.mark.parametrize("layout", [marked_page, unmarked_page])
@@ -57,7 +74,7 @@ def test_weights_from_marked_pages_extract_held_out_ones(weights, layout):
 def test_known_texts_label_pages_without_landmarks(frame):
     rows = [(unmarked_page(body_of(blocks)), "\n".join(blocks)) for blocks in map(story, range(30))]
     learned = learn_weights(frame("html string, truth string", [*rows, (None, None)]), F.col("truth"))
-    assert learned["anywhere", "<li>"] < learned["anywhere", "<p>"]
+    assert learned["<li>"] < learned["<p>"]
     assert main_text_of(unmarked_page(body_of(story(99))), learned) == "\n\n".join(story(99))
 
 
@@ -70,8 +87,10 @@ def test_known_texts_label_pages_without_landmarks(frame):
         ("<p>1 < 2 <!-- <p>no --> and<STYLE>p{}</STYLE> 3 > 2<span hidden>no</span>", "1 < 2 and 3 > 2"),
         ("<ul><li>one<li>two</ul><table><tr><td>three<td>four</table>", "one\n\ntwo\n\nthree\n\nfour"),
         ("<p>a &#" + "9" * 5000 + "; b", "a \ufffd b"),
+        ('<p>a</p><section id="related-work"><h2 id="user-comments">b</h2><p>c</section>', "a\n\nb\n\nc"),
+        ("<header><h1>the title</h1></header><p>a b c</p>", "the title\n\na b c"),
     ],
-    ids=["references", "unclosed", "furniture", "invisible", "lists", "huge reference"],
+    ids=["references", "unclosed", "furniture", "invisible", "lists", "huge reference", "sections", "title"],
 )
 def test_markup_within_an_article(weights, body, text):
     assert main_text_of(marked_page(body), weights) == text
@@ -82,10 +101,12 @@ def test_markup_within_an_article(weights, body, text):
     [
         '<form><div class="sidebar-layout"><main>{}</main><div class="sidebar">no</div></div></form>',
         '<main><article class="post has-comments tag-social">{}</article><p class="comment">' + "no " * 500,
+        "<article>read this one too</article><main>{}</main>",
     ],
-    ids=["wrapper", "descriptive class"],
+    ids=["wrapper", "descriptive class", "teaser"],
 )
-def test_content_is_not_taken_for_furniture(weights, page):
+def test_content_is_not_taken_for_furniture(frame, page):
+    weights = learn_weights(frame("html string", [(page.format(body_of(story(seed))),) for seed in range(2, 30)]))
     assert main_text_of(page.format(body_of(story(1))), weights) == "\n\n".join(story(1))
 
 
