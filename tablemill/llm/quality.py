@@ -2,8 +2,11 @@
 
 Every document is measured by a few signals. A quantile sketch of each signal is kept per language and source: counts
 in buckets whose bounds grow geometrically, as in DDSketch. Such sketches merge by adding counts, whatever the order,
-so they can be summed over tasks, over days, or from sources up to languages. A document is rejected if a signal lies
-far outside the quartiles of its own group. A group without outliers therefore loses nothing.
+so they can be summed over tasks, over days, or from sources up to languages. Each source's sketch is merged with a
+summary of its language's at a fixed weight, and each language's with one of the corpus's. So a small group leans on
+its parent and a large one on itself, by the same rule. Two quantiles of the result give both the place and the width
+of the group's fences. A document is rejected if a signal lies clearly beyond them, so a group without outliers loses
+nothing.
 """
 
 from __future__ import annotations
@@ -34,39 +37,42 @@ COUNTS = (
     "n_upper_words",
     "n_letterless_words",
 )
-SKETCH_ERROR = 0.01
+SKETCH_ERROR = 0.005
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 _BUCKET_RATIO = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
-_NEARLY_ZERO = 1e-6
 
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. High values are suspect, and low ones too if it is ``two_sided``.
+    """The root of the ratio of two counts. High values are suspect, and low ones too if it is ``two_sided``.
 
-    Many signals are 0 in most documents, so the distance between the quartiles counts as ``least_spread`` at least.
+    Both counts are raised by one. A signal that most documents lack altogether thus still has a spread: that of the
+    rates which texts of their lengths can't tell from none. Under the root, chance moves all rates about equally far.
     """
 
     name: str
     count: str
     per: str
-    least_spread: float
     two_sided: bool = False
 
     @property
     def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        return F.sqrt((F.col(self.count) + 1) / (F.col(self.per) + 1))
+
+    @property
+    def standard_error(self) -> Column:
+        return 0.5 / F.sqrt(F.col(self.per) + 1)
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.75, two_sided=True),
-    Signal("symbols", "n_symbols", "word_chars", 0.01),
-    Signal("upper_case", "n_upper_words", "n_words", 0.05),
-    Signal("letterless", "n_letterless_words", "n_words", 0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
-    Signal("repetition", "n_repeat_words", "n_words", 0.15),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "word_chars"),
+    Signal("upper_case", "n_upper_words", "n_words"),
+    Signal("letterless", "n_letterless_words", "n_words"),
+    Signal("duplicate_lines", "n_dup_lines", "n_words"),
+    Signal("repetition", "n_repeat_words", "n_words"),
 )
 
 
@@ -75,16 +81,19 @@ class QualityRules:
     """How strict the filter is.
 
     The base rules reject a text with fewer than ``min_words`` words, or with more than ``max_repeat_percent`` of them
-    in repeated three-word windows. Ratios say little about such texts, so they stay out of the sketches. Thresholds
-    lie ``reach`` times the distance between the quartiles beyond them. A source with fewer than ``min_documents`` in a
-    language takes the language's thresholds, and so small a language takes those of the corpus.
+    in repeated three-word windows. Ratios say little about such texts, so they stay out of the sketches. A parent
+    weighs as much as ``parent_documents`` in the sketch of each of its groups. Fences lie ``reach`` times the distance
+    between the two ``quantiles`` beyond them. Junk lies high, so the upper one keeps well away from that tail. A signal
+    fails only if it passes a fence by more than ``standard_errors`` of its own.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     signals: Sequence[Signal] = SIGNALS
-    reach: float = 3.0
-    min_documents: int = 100
+    quantiles: tuple[float, float] = (0.05, 0.75)
+    reach: float = 6.0
+    standard_errors: float = 3.0
+    parent_documents: int = 100
 
 
 def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -95,7 +104,7 @@ def assess_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -
     Other columns are ignored, and an empty table stays empty.
     """
     measured = save_table(measure(documents.select(document_id(), *_group(), "text"), rules).drop("text"))
-    judged = _judge(measured, thresholds_from(sketch_signals(measured, rules), rules), rules)
+    judged = _judge(measured, thresholds_from(save_table(sketch_signals(measured, rules)), rules), rules)
     return judged.select("doc_id", *COUNTS, "base_failed", "failed_signals", "kept")
 
 
@@ -125,42 +134,48 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     """The sketches, as ``count`` by ``lang``, ``source``, ``signal`` and ``bucket``. Their union is their merge."""
     values = [F.struct(F.lit(signal.name).alias("signal"), signal.value.alias("value")) for signal in rules.signals]
     long_form = measured.where(~F.col("base_failed")).select("lang", "source", F.inline(F.array(*values)))
-    bucket = F.ceil(F.log(F.greatest("value", F.lit(_NEARLY_ZERO))) / math.log(_BUCKET_RATIO))
+    bucket = F.ceil(F.log("value") / math.log(_BUCKET_RATIO))
     return long_form.groupBy("lang", "source", "signal", bucket.alias("bucket")).count()
 
 
-def quartiles_from(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+def quantiles_from(sketches: DataFrame, by: Sequence[str], shares: tuple[float, float]) -> DataFrame:
     """Merge sketches up to the given columns and read ``n``, ``lower`` and ``upper``, within :data:`SKETCH_ERROR`."""
-    keys = [*by, "signal"]
-    merged = sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
-    sketch = Window.partitionBy(keys)
-    ranked = merged.withColumn("share", F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch))
 
     def quantile(share: float) -> Column:
-        bucket = F.min(F.when(F.col("share") >= share, F.col("bucket")))
+        bucket = F.min(F.when(F.col("so_far") / F.col("n") >= share, F.col("bucket")))
         return F.pow(_BUCKET_RATIO, bucket) * (1 - SKETCH_ERROR)
 
-    quartiles = quantile(0.25).alias("lower"), quantile(0.75).alias("upper")
-    return ranked.groupBy(keys).agg(F.sum("count").alias("n"), *quartiles)
+    lower, upper = map(quantile, shares)
+    return _merged(sketches, by).groupBy(*by, "signal", "n").agg(lower.alias("lower"), upper.alias("upper"))
 
 
 def thresholds_from(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The ``low`` and ``high`` threshold for each ``lang``, ``source`` and ``signal``."""
+    languages = _with_parent(sketches, ["lang"], sketches, rules.parent_documents)
+    sources = _with_parent(sketches, ["lang", "source"], languages, rules.parent_documents)
+    margin = rules.reach * (F.col("upper") - F.col("lower"))
+    fences = (F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high")
+    return quantiles_from(sources, ["lang", "source"], rules.quantiles).select("lang", "source", "signal", *fences)
+
 
-    def level(name: str, *by: str) -> DataFrame:
-        trusted = F.col("n") >= (rules.min_documents if by else 0)
-        quartiles = F.when(trusted, F.struct("lower", "upper")).alias(name)
-        return quartiles_from(sketches, by).select(*by, "signal", quartiles)
+def _merged(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One sketch per group and signal, with the documents ``so_far`` up to each bucket and their number ``n``."""
+    sketch = Window.partitionBy(*by, "signal")
+    merged = sketches.groupBy(*by, "signal", "bucket").agg(F.sum("count").alias("count"))
+    running, total = F.sum("count").over(sketch.orderBy("bucket")), F.sum("count").over(sketch)
+    return merged.withColumns({"so_far": running, "n": total})
 
-    language = F.struct("lang")
-    corpus = materialize(level("of_corpus"))
-    languages = lookup(level("of_language", "lang"), corpus, ["signal"]).withColumn("language", language).drop("lang")
-    groups = level("of_group", "lang", "source").withColumn("language", language)
-    chosen = F.coalesce("of_group", "of_language", "of_corpus")
-    least_spreads = F.create_map(*[F.lit(x) for signal in rules.signals for x in (signal.name, signal.least_spread)])
-    margin = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], least_spreads[F.col("signal")])
-    fences = (chosen["lower"] - margin).alias("low"), (chosen["upper"] + margin).alias("high")
-    return lookup(groups, materialize(languages), ["language", "signal"]).select("lang", "source", "signal", *fences)
+
+def _with_parent(sketches: DataFrame, by: list[str], parents: DataFrame, weight: int) -> DataFrame:
+    """Each group's sketch, and with it that of the level above as so many documents at evenly spaced quantiles."""
+    # Inside a struct, null equals null.
+    parent = F.struct(*by[:-1], "signal").alias("parent")
+    n_points = F.expr(f"(so_far * {weight:d} + n div 2) div n - ((so_far - count) * {weight:d} + n div 2) div n")
+    points = _merged(parents, by[:-1]).withColumn("count", n_points).where(F.col("count") > 0)
+    summaries = materialize(points.groupBy(parent).agg(F.collect_list(F.struct("bucket", "count")).alias("points")))
+    groups = lookup(sketches.select(*by, "signal", parent).distinct(), summaries, ["parent"])
+    borrowed = groups.select(*by, "signal", F.inline("points"))
+    return sketches.select(borrowed.columns).union(borrowed)
 
 
 def _group() -> list[Column]:
@@ -174,9 +189,9 @@ def _judge(measured: DataFrame, thresholds: DataFrame, rules: QualityRules) -> D
     table = materialize(thresholds.groupBy(group.alias("group")).agg(by_signal.alias("fences")))
 
     def failure(signal: Signal) -> Column:
-        fence = F.col("fences")[signal.name]
-        too_low = (signal.value < fence["low"]) & F.lit(signal.two_sided)
-        return F.when(too_low | (signal.value > fence["high"]), signal.name)
+        fence, doubt = F.col("fences")[signal.name], rules.standard_errors * signal.standard_error
+        too_low = (signal.value + doubt < fence["low"]) & F.lit(signal.two_sided)
+        return F.when(too_low | (signal.value - doubt > fence["high"]), signal.name)
 
     return (
         lookup(measured.withColumn("group", group), table, ["group"])

@@ -7,11 +7,13 @@ import pytest
 
 from tablemill.llm.quality import (
     COUNTS,
+    SIGNALS,
     SKETCH_ERROR,
+    QualityRules,
     assess_quality,
     drop_low_quality,
     measure,
-    quartiles_from,
+    quantiles_from,
     sketch_signals,
 )
 from tests.llm.corpus import ODD_ROWS, prose, rows_from, words_of
@@ -56,7 +58,7 @@ def test_thresholds_adapt_to_the_source(documents):
     assert dict(rows_of(verdicts.where("NOT kept"), "doc_id", "failed_signals")) == {
         200: ["symbols"],
         201: ["upper_case"],
-        202: ["letterless"],
+        202: ["letterless", "repetition"],
         203: ["word_length"],
         3000: ["symbols"],
         3001: ["symbols"],
@@ -66,12 +68,35 @@ def test_thresholds_adapt_to_the_source(documents):
 
 def test_merged_sketches_give_the_quartiles_of_all_documents(documents):
     halves = [sketch_signals(measure(documents(half))) for half in (CLEAN[:40], CLEAN[40:])]
-    merged = quartiles_from(halves[0].union(halves[1]), []).where("signal = 'word_length'").first()
-    lengths = [np.mean(list(map(len, words_of(row[1])))) for row in CLEAN]
+    merged = quantiles_from(halves[0].union(halves[1]), [], (0.25, 0.75)).where("signal = 'word_length'").first()
+    lengths = [np.sqrt(np.mean([1, *map(len, words_of(row[1]))])) for row in CLEAN]
     exact = np.quantile(lengths, [0.25, 0.75], method="inverted_cdf")
     assert merged.n == len(CLEAN) and [merged.lower, merged.upper] == pytest.approx(exact, rel=SKETCH_ERROR)
 
 
+def test_verdicts_are_those_of_sorting_every_group_with_its_parent(documents):
+    groups = [("en", "web")] * 140 + [("en", None)] * 30 + [(None, "web")] * 9 + [("de", "web")]
+    rows = [(i, prose(i, 60 + i).replace("a", "a#", i * i % 31), *group) for i, group in enumerate(groups)]
+    rules, ratio = QualityRules(reach=0.1, standard_errors=0.5, parent_documents=20), 1.005 / 0.995
+    found = sorted(assess_quality(documents(rows), rules).collect())
+
+    def summary(values):
+        return [sorted(values)[-((len(values) // 2 - point * len(values)) // 20) - 1] for point in range(1, 21)]
+
+    kept = np.ones(len(rows), bool)
+    for signal in SIGNALS:
+        count, per = np.array([(row[signal.count] + 1, row[signal.per] + 1) for row in found]).T
+        exact, doubt = np.sqrt(count / per), 0.25 / np.sqrt(per)
+        rounded = ratio ** np.ceil(np.log(exact) / np.log(ratio)) * 0.995
+        for group in set(groups):
+            is_own = np.array([own == group for own in groups])
+            language = [*rounded[[own[0] == group[0] for own in groups]], *summary(rounded)]
+            lower, upper = np.quantile([*rounded[is_own], *summary(language)], [0.05, 0.75], method="inverted_cdf")
+            too_low = signal.two_sided & (exact + doubt < lower - 0.1 * (upper - lower))
+            kept &= ~(is_own & (too_low | (exact - doubt > upper + 0.1 * (upper - lower))))
+    assert [row.kept for row in found] == kept.tolist() and 0.5 < kept.mean() < 0.95
+
+
 def test_kept_rows_are_unchanged_also_without_broadcasts(documents, without_broadcasts):
     clean = CLEAN + [row for row in ODD_ROWS if len(words_of(row[1])) >= 50]
     assert rows_of(drop_low_quality(documents(CLEAN + JUNK + ODD_ROWS))) == rows_of(documents(clean))
