@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError
-from tablemill.execution import TASK, by_task, checkpoint
+from tablemill.execution import TASK, by_task, checkpoint, materialize, shuffle_partitions
 from tablemill.functions.hashing import DEFAULT_SEED
 from tablemill.llm.arrays import changes, in_slices, offsets_of, owners_of, ranges, to_binaries
 from tablemill.llm.frames import Carrier, document_id, save_table, whole_text
-from tablemill.llm.tokenizing import Encoder
+from tablemill.llm.tokenizing import TOKEN_ID, Encoder
 from tablemill.primitives.ranking import POSITION, number_in_order
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -67,7 +67,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     Pieces have ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length is an error. They
     fill their sequence without gaps from 0. Repeated rows and null ids get places of their own, and an empty table
-    stays empty. No district needs more sequences than best-fit decreasing would, and reruns agree.
+    stays empty. No district needs more sequences than best-fit decreasing would. Pieces of equal length take their
+    places by ``doc_id`` and then ``piece``, and of equally good packings the first island's wins, so reruns agree.
     """
     if not 0 < evolution.district_size <= np.iinfo(_BIN).max:
         raise ConfigError(f"a district holds from 1 to {np.iinfo(_BIN).max} pieces")
@@ -78,20 +79,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     if n_misfits:
         raise ConfigError(f"{n_misfits} pieces don't have a length from 1 to {capacity}")
 
-    # Only lengths take part in the search, so token ids and other columns are shuffled once, at the end.
+    # Only lengths take part in the search, so token ids and other columns are shuffled at most once, at the end.
     numbered = number_in_order(rows.select("row", *_DEALING_ORDER), _DEALING_ORDER).rows
     n_districts = max(1, math.ceil(n_short / evolution.district_size))
     places = _place_short_pieces(numbered.where(length < capacity), n_districts, capacity, evolution)
     alone = {"sequence_id": F.coalesce("sequence_id", POSITION), "offset": F.coalesce("offset", F.lit(0))}
     placed = numbered.join(places.hint("merge"), POSITION, "left").withColumns(alone).select("row", *alone)
-    return carrier.unload(rows.join(placed.hint("merge"), "row"), *alone)
+    return carrier.unload(rows.join(materialize(placed).for_join(), "row"), *alone)
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``offsets`` at which its pieces begin, for an attention mask."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return packed.groupBy("sequence_id").agg(ids.alias("ids"), in_order["offset"].alias("offsets"))
+def assemble_sequences(packed: DataFrame, capacity: int) -> DataFrame:
+    """One row per sequence: its ``n_tokens`` and ``ids``, and for its pieces in order their ``doc_ids``, their
+    ``starts`` in those documents and the ``offsets`` at which they begin, as an attention mask needs them.
+
+    A full piece is a sequence already, so only the ids of shorter ones are shuffled.
+    """
+    piece, is_full = F.struct("offset", "doc_id", "start", "ids"), F.col("length") == capacity
+    alone = packed.where(is_full).select("sequence_id", F.array(piece).alias("pieces"))
+    shared = packed.where(~is_full).repartition(shuffle_partitions(packed.sparkSession), "sequence_id")
+    sequences = alone.union(shared.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece))))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
+    lists = [F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "start", "offset")]
+    n_tokens = (F.length("ids") / TOKEN_ID.itemsize).cast("bigint")
+    return sequences.select("sequence_id", ids.alias("ids"), *lists).withColumn("n_tokens", n_tokens)
 
 
 def _place_short_pieces(pieces: DataFrame, n_districts: int, capacity: int, evolution: Evolution) -> DataFrame:

@@ -58,13 +58,12 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Place the pieces of all documents in as few training sequences as the search finds."""
-    return packing_plan(for_python(stored_documents(spark, sf_dir)))
+    pieces = sequence_pieces(for_python(stored_documents(spark, sf_dir)))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents goes, with a checksum of its token ids."""
-    pieces = cut_pieces(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def sequence_pieces(documents: DataFrame) -> DataFrame:
+    return cut_pieces(documents, tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=SEQUENCE_TOKENS)
 
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

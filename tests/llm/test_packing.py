@@ -37,7 +37,7 @@ def test_sequences_hold_every_piece_once_and_without_gaps(documents):
     rows = rows_from([prose(i, i % 70) for i in range(200)] + exact) + ODD_ROWS
     pieces = cut_pieces(documents(rows), tokenizer_path(BYTES), end_id=2, capacity=128)
     packed = pack_pieces(pieces, 128, Evolution(district_size=60))
-    placed, sequences = packed.collect(), {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    placed, sequences = packed.collect(), dict(assemble_sequences(packed, 128).select("sequence_id", "ids").collect())
 
     expected = [piece for row in rows for piece in expected_pieces(row[0], plain_ids(BYTES, row[1], 2), 128)]
     assert Counter(tuple(row)[:5] for row in placed) == Counter(expected)

@@ -13,10 +13,12 @@ import pytest
 
 import corpus_pipeline
 from tablemill.llm import queries, queries_sql
+from tablemill.llm.collocations import Collocations
 from tablemill.llm.frames import save_table
 from tablemill.llm.near_dedup import Similarity
 from tests.llm import test_language_model, test_near_dedup, test_packing, test_quality, test_suffix_dedup
 from tests.llm.corpus import ODD_ROWS, edited, prose, rows_from, words_of
+from tests.llm.test_collocations import expected_collocations
 from tests.llm.test_personal_data import PLAIN_FORMS, expected_seeds
 from tests.llm.test_tokens import BYTES, WORDS, plain_ids
 from tests.support import assert_rows, rows_of
@@ -100,6 +102,13 @@ def test_source_mix(spark, folder, rows):
         assert taken[name] == pytest.approx(own.target, abs=1.5 * queries.RECIPE.block_words)
 
 
+def test_strongest_collocations(spark, sf_dir):
+    table = pq.read_table(f"{sf_dir}/documents.parquet", columns=["doc_id", "text", "lang", "source"])
+    expected = expected_collocations([tuple(row.values()) for row in table.to_pylist()], Collocations())
+    assert len(expected) > 20
+    assert_rows(queries.strongest_collocations(spark, sf_dir), expected)
+
+
 def test_personal_data_spans(spark, folder, rows):
     expected = []
     for doc_id, text, *_ in rows:
@@ -129,7 +138,30 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, docume
     assert filtered - distinct == Counter([0, 9003]) and distinct - dissimilar == Counter([111])
     assert set(mixed) <= set(dissimilar) and mixed != dissimilar
     assert all(set(rows_of(own)) <= set(rows_of(docs)) for own in outputs[:4])
-    assert Counter(row.doc_id for row in outputs[4].where("piece = 0").collect()) == mixed
+
+    unpacked = Counter()
+    for sequence in outputs[4].collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        unpacked.update(zip(sequence.doc_ids, sequence.starts, map(bytes, pieces)))
+        assert sequence.n_tokens == sum(map(len, pieces)) <= 1024
+    assert unpacked == Counter(
+        (doc_id, start, ids)
+        for row in outputs[3].collect()
+        for doc_id, _, start, _, ids in test_packing.expected_pieces(row.doc_id, plain_ids(BYTES, row.text, 2), 1024)
+    )
+
+
+def test_a_text_of_several_megabytes_is_taken_whole(spark, documents, tmp_path):
+    huge = prose("huge", 560_000)
+    rows, folder = rows_from([prose(0, 60), huge, f"{huge} and more"]), str(tmp_path)
+    documents(rows).write.parquet(f"{folder}/documents.parquet")
+    assert len(huge.encode()) > 4_000_000
+
+    n_shingles = [len(test_near_dedup.shingles_of(row[1], 3)) for row in rows]
+    assert_rows(queries.near_duplicate_groups(spark, folder).drop("kept"), zip(range(3), n_shingles, [0, 1, 1]))
+    test_quality_verdicts(spark, folder, rows)
+    test_packed_sequences(spark, folder, rows)
+    test_token_file_round_trip(spark, folder, rows)
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, documents, tmp_path):
