@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written as Parquet and read again, so a
 lost executor never costs more than part of one stage.
+
+Every stage reads texts whole however long they are, accepts nulls in any column, and leaves an empty table empty. All
+but the last give back rows unchanged, with any further columns, whatever those are called.
 """
 
 from __future__ import annotations
@@ -12,33 +15,54 @@ from tablemill.llm.exact_dedup import drop_exact_duplicates
 from tablemill.llm.frames import for_python, save_table
 from tablemill.llm.mixing import Mix
 from tablemill.llm.near_dedup import drop_near_duplicates
+from tablemill.llm.packing import assemble_sequences, pack_pieces
 from tablemill.llm.quality import drop_low_quality
-from tablemill.llm.queries import RECIPE, packing_plan, stored_documents
+from tablemill.llm.queries import RECIPE, SEQUENCE_TOKENS, sequence_pieces, stored_documents
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or far from their source's norm. Null texts are too short."""
+    """Drop the documents that are too short, repetitive or far from their source's norm.
+
+    A null or empty text is too short, and no text is too long. Repeated rows share a verdict, a value right on a
+    threshold passes, and further columns come through untouched.
+    """
     return drop_low_quality(for_python(docs))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep one row with the largest id. A null text equals the empty one."""
+    """Of identical texts, keep one row with the largest id.
+
+    A null text equals the empty one, and long texts are compared whole. Of repeated rows one stays, with any further
+    columns untouched.
+    """
     return drop_exact_duplicates(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are at least 80% alike, directly or through others, keep the first."""
+    """Of documents whose five-word shingles are at least 80% alike, directly or through others, keep the first.
+
+    A null, empty or blank text is like no other and stays. A long one counts with all its shingles. Of repeated rows
+    one stays, with any further columns untouched.
+    """
     return drop_near_duplicates(for_python(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document appears, whole and under its own id, as often as it is taken."""
+    """Bring the sources to their weights. A document appears, whole and under its own id, as often as it is taken.
+
+    A null or empty text has no words and is never taken. A long one is never cut: it appears if half of it is taken.
+    Repeated rows are drawn one by one, a tie for a block goes to the earlier source, and further columns are untouched.
+    """
     return Mix(docs, RECIPE).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into pieces and place them in sequences. A document that was taken twice is placed twice."""
-    return packing_plan(for_python(docs))
+    """Encode every row and pack its pieces into sequences: one row each, with token ids and where they came from.
+
+    A null or empty text is just the end token, and a long one spans as many sequences as it needs. A document that was
+    taken twice is packed twice. Equally long pieces go by id, and further columns are ignored.
+    """
+    return assemble_sequences(pack_pieces(sequence_pieces(for_python(docs)), SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 STAGES = [
