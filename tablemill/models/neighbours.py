@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.errors import FitError
-from tablemill.execution import Materialized
+from tablemill.execution import Materialized, materialize
 from tablemill.models.base import SETTING, Learner, Model, Roles
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.neighbours.condense import condense
+from tablemill.operators.neighbours.hamming import HammingSearch, category_point
 from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex, stored_rows
 from tablemill.operators.neighbours.kernels import Rule
-from tablemill.operators.neighbours.passes import first_neighbours, total_weight
-from tablemill.operators.neighbours.typicality import most_typical, with_typicality
+from tablemill.operators.neighbours.passes import NEIGHBOURS, first_neighbours, total_weight
+from tablemill.operators.neighbours.typicality import find_most_typical
 from tablemill.operators.preparation import state_table
+from tablemill.primitives.lookup import lookup
 
 
 @dataclass(frozen=True)
@@ -49,14 +51,14 @@ class NeighbourModel(Model):
         """``prediction`` and any further columns, from a row's neighbours."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        def with_evidence(neighbours: Column) -> dict[str, Column]:
-            return self.conclude(neighbours) | {
-                "neighbour_id": F.get(neighbours["id"], 0),
-                "neighbour_radius": F.array_max(neighbours["distance"]),
-                "n_voters": total_weight(neighbours),
-            }
+        return self.index.search(rows, self.features, self._with_evidence).fillna(0, "n_voters")
 
-        return self.index.search(rows, self.features, with_evidence).fillna(0, "n_voters")
+    def _with_evidence(self, neighbours: Column) -> dict[str, Column]:
+        return self.conclude(neighbours) | {
+            "neighbour_id": F.get(neighbours["id"], 0),
+            "neighbour_radius": F.array_max(neighbours["distance"]),
+            "n_voters": total_weight(neighbours),
+        }
 
     def describe(self, spark: SparkSession) -> DataFrame:
         settings = {"n_stored": self.stored.count, **self.search}
@@ -76,6 +78,28 @@ class VotingModel(NeighbourModel):
         return {PREDICTION: winner["label"], "n_votes": -winner["lag"]}
 
 
+@dataclass(frozen=True)
+class CategoryVotingModel(VotingModel):
+    """Votes among the stored rows that differ in the fewest features, which are taken as they are."""
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        # Inside a struct, null equals null.
+        pattern = F.struct(*self.features)
+        answers = self.predict_distinct(rows.select(*self.features).distinct())
+        by_pattern = materialize(answers.withColumn("_pattern", pattern).drop(*self.features))
+        return lookup(rows.withColumn("_pattern", pattern), by_pattern, ["_pattern"]).drop("_pattern")
+
+    def predict_distinct(self, rows: DataFrame) -> DataFrame:
+        """:meth:`predict` for rows of which no two have the same features, so that nothing needs joining back."""
+        asked = rows.select(F.struct(*rows.columns).alias("row"), category_point(self.features).alias("point"))
+        if self.stored.count:
+            found = HammingSearch(self.stored.rows, self.rule, len(self.features), self.block_rows).run(asked)
+        else:
+            found = asked.withColumn(NEIGHBOURS, F.lit(None).cast(self.index.result_type))
+        concluded = found.select("row.*", NEIGHBOURS).withColumns(self._with_evidence(F.col(NEIGHBOURS)))
+        return concluded.drop(NEIGHBOURS).fillna(0, "n_voters")
+
+
 @dataclass(frozen=True)
 class AveragingModel(NeighbourModel):
     """Predicts the neighbours' mean label, weighted by ``exp(-gamma * (d**2 - smallest d**2))``."""
@@ -162,6 +186,26 @@ class KnnClassifier(NeighbourLearner):
         return VotingModel(roles.features, stored, self.rule._asdict(), self.block_rows)
 
 
+@dataclass(frozen=True)
+class HammingClassifier(Learner):
+    """The vote of the k training rows that differ in the fewest features, and of all that are as near as the last.
+
+    Features may have any type and need no encoding or key. They compare as exact text, and null equals null.
+    """
+
+    k: int = 5
+    allow_empty: bool = False
+
+    def fit(self, train: DataFrame, roles: Roles) -> CategoryVotingModel:
+        alike = train.dropna(subset=roles.label).groupBy(*roles.features, roles.label).agg(F.count("*").alias("_rows"))
+        parts = category_point(roles.features), roles.label, roles.label, "_rows"
+        stored = materialize(alike.select(*parts).toDF("point", "id", "label", "weight"))
+        if not stored.count and not self.allow_empty:
+            raise FitError("there are no usable training rows")
+        rule = Rule(self.k, "hamming", share_ties=True)
+        return CategoryVotingModel(roles.features, stored, rule._asdict(), BLOCK_ROWS)
+
+
 @dataclass(frozen=True)
 class KnnRegressor(NeighbourLearner):
     """The mean of the k nearest training rows; a ``gamma`` above 0 favours the nearer ones."""
@@ -174,15 +218,13 @@ class KnnRegressor(NeighbourLearner):
 
 @dataclass(frozen=True)
 class TypicalInstanceClassifier(KnnClassifier):
-    """Stores only the most typical rows of each class. For ``score_range``, see :func:`with_typicality`."""
+    """Stores only the most typical rows of each class."""
 
     k: int = 1
     per_class: int = 12
-    score_range: tuple[int, int] | None = None
 
     def choose_instances(self, usable: DataFrame, roles: Roles) -> DataFrame:
-        scored = with_typicality(usable, roles.features, roles.label, score_range=self.score_range)
-        return most_typical(scored, roles.label, roles.key, self.per_class)
+        return find_most_typical(usable, roles.features, roles.label, roles.key, self.per_class)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ sides first, so masses of duplicates don't make any task large.
 An exact search gives the same rows either way. An approximate one depends on how space is cut, so it always cuts the
 store into blocks of one fixed size and never asks whether the store could be broadcast.
 
-Categories have no order along which space could be cut, so an exact Hamming search joins on groups of columns instead.
+Categories have no order along which space could be cut, so an exact Hamming search joins on packed codes instead.
 """
 
 from __future__ import annotations
@@ -87,9 +87,9 @@ class NeighbourIndex:
 
     def __init__(self, stored: Materialized, rule: Rule, block_rows: int = BLOCK_ROWS):
         self.stored, self.rule = stored, rule
-        block_rows = APPROXIMATE_BLOCK_ROWS if rule.slack else block_rows
-        # The map of cells is broadcast and so can't grow. From some billion rows on, the blocks grow instead.
-        self.block_rows = min(max(block_rows, stored.count // MAX_CELLS), _MAX_BLOCK_GROWTH * block_rows)
+        # The map of cells is broadcast and so can't grow. From some billion rows on, an exact search's blocks do.
+        grown = min(max(block_rows, stored.count // MAX_CELLS), _MAX_BLOCK_GROWTH * block_rows)
+        self.block_rows = APPROXIMATE_BLOCK_ROWS if rule.slack else grown
         self.spark = stored.rows.sparkSession
         carried = [T.StructField(f.name, f.dataType) for f in stored.rows.schema if f.name != "point"]
         entry = [T.StructField("rank", T.DoubleType()), *carried, T.StructField("distance", T.DoubleType())]
@@ -114,7 +114,7 @@ class NeighbourIndex:
         distinct = located.where(all_finite(coordinates)).select(*key).distinct()
         points = distinct.select("_hash", feature_vector(coordinates).alias("point"))
         if by_joins:
-            found = HammingSearch(self.stored, self.rule, len(columns), self.block_rows).run(points)
+            found = HammingSearch(self.stored.rows, self.rule, len(columns), self.block_rows).run(points)
         else:
             found = self._search_in_place(points, F.col("point")) if is_small else self._block_search.run(points)
         answer = F.struct([value.alias(name) for name, value in conclusions.items()]).alias("_answer")

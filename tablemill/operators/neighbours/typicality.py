@@ -1,7 +1,8 @@
 """How typical a row is of its class, and the most typical rows.
 
 The definition involves every pair of rows, but no pair ever becomes a row here. Equal rows are first merged into
-weighted entries. The caller chooses how their sums are found; the data never does.
+weighted entries. Where only the most typical rows are wanted, :func:`find_most_typical` needs the sums of very few
+entries. To score every row, the caller chooses how the sums are found; the data never does.
 
 * By **tiles**, the default: each task takes two blocks of entries and returns two sums per entry. This is exact and the
   arithmetic is fast, but it grows with the square of the number of entries.
@@ -13,16 +14,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import TASK, Materialized, by_task, materialize, task_slots
+from tablemill.execution import TASK, Materialized, by_task, collect_at_most, materialize, task_slots
+from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import all_finite, feature_vector
+from tablemill.operators.neighbours.far_field import narrow_down
 from tablemill.operators.neighbours.halves import ScoreGrid
 from tablemill.operators.neighbours.index import with_point_key
 from tablemill.operators.neighbours.kernels import similarity_sums
 from tablemill.primitives.lookup import lookup
+from tablemill.primitives.moments import MAX_CLASSES
 
 TYPICALITY = "typicality"
 BLOCK_ROWS = 1 << 16
@@ -31,6 +36,29 @@ _TILES_PER_SLOT = 4
 _RANKING_DECIMALS = 9
 
 
+class _Entries:
+    """The complete, labelled rows, merged into one weighted ``entry`` for each point and label."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str], label: str):
+        usable = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumn("_label", F.col(label))
+        self._columns, (self._located, point_key) = rows.columns, with_point_key(usable, columns)
+        self.axes, self._key = point_key[1:], [*point_key, "_label"]
+        counted = self._located.groupBy(*self._key).agg(F.count("*").alias("weight"))
+        self.table = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
+        self.class_sizes = materialize(self.table.rows.groupBy("_label").agg(F.sum("weight").alias("class_size")))
+
+    def scored_rows(self, parts: DataFrame) -> DataFrame:
+        """The rows with the typicality that the parts of their entry's sums add up to; null without parts."""
+        sums = parts.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
+        total, class_size = self.class_sizes.rows.agg(F.sum("class_size")).scalar(), F.col("class_size")
+        own_copies = F.col("weight") - 1
+        within = F.try_divide(F.col("same") + own_copies, class_size - 1)
+        between = F.try_divide(F.col("other"), total - class_size)
+        summed = lookup(self.table.rows, self.class_sizes, ["_label"]).join(sums, "entry")
+        scores = summed.select(*self._key, F.try_divide(within, between).alias(TYPICALITY))
+        return lookup(self._located, materialize(scores), self._key).select(*self._columns, TYPICALITY)
+
+
 def with_typicality(
     rows: DataFrame,
     columns: Sequence[str],
@@ -44,31 +72,37 @@ def with_typicality(
     to the rows of all other classes; null if either set is empty. A ``score_range`` declares the lowest and
     highest whole number that the columns are expected to hold, and asks for the sums by halves.
     """
-    usable = rows.where(all_finite(columns) & F.col(label).isNotNull()).withColumn("_label", F.col(label))
-    located, point_key = with_point_key(usable, columns)
-    axes, key = point_key[1:], [*point_key, "_label"]
-    counted = located.groupBy(*key).agg(F.count("*").alias("weight"))
-    entries = materialize(counted.withColumn("entry", F.monotonically_increasing_id()))
-
+    merged = _Entries(rows, columns, label)
+    entries, axes = merged.table, merged.axes
     if score_range is None:
-        parts = _sums_by_tiles(entries, entries.count, F.lit(True), axes, block_rows)
-    else:
-        grid = ScoreGrid.spanning(axes, *score_range)
-        is_stray = ~grid.holds()
-        n_strays = entries.rows.where(is_stray).count()
-        parts = grid.similarity_sums(entries.rows.where(~is_stray), entries.count - n_strays, block_rows)
-        if n_strays:
-            parts = parts.unionByName(_sums_by_tiles(entries, n_strays, is_stray, axes, block_rows))
-    sums = parts.groupBy("entry").agg(F.sum("same").alias("same"), F.sum("other").alias("other"))
-
-    class_sizes = materialize(entries.rows.groupBy("_label").agg(F.sum("weight").alias("class_size")))
-    total, class_size = class_sizes.rows.agg(F.sum("class_size")).scalar(), F.col("class_size")
-    own_copies = F.col("weight") - 1
-    within = F.try_divide(F.col("same") + own_copies, class_size - 1)
-    between = F.try_divide(F.col("other"), total - class_size)
-    summed = lookup(entries.rows, class_sizes, ["_label"]).join(sums, "entry")
-    scores = summed.select(*key, F.try_divide(within, between).alias(TYPICALITY))
-    return lookup(located, materialize(scores), key).select(*rows.columns, TYPICALITY)
+        return merged.scored_rows(_sums_by_tiles(entries, entries.count, F.lit(True), axes, block_rows))
+    grid = ScoreGrid.spanning(axes, *score_range)
+    is_stray = ~grid.holds()
+    n_strays = entries.rows.where(is_stray).count()
+    parts = grid.similarity_sums(entries.rows.where(~is_stray), entries.count - n_strays, block_rows)
+    if n_strays:
+        parts = parts.unionByName(_sums_by_tiles(entries, n_strays, is_stray, axes, block_rows))
+    return merged.scored_rows(parts)
+
+
+def find_most_typical(
+    rows: DataFrame, columns: Sequence[str], label: str, key: str, per_class: int, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The same rows as :func:`most_typical` of :func:`with_typicality`, for about linear work on any numbers.
+
+    Bounds rule out nearly all entries, and only the rest get their exact sums.
+    """
+    merged = _Entries(rows, columns, label)
+    entries, label_type = merged.table, rows.schema[label].dataType.simpleString()
+    labels = [own for own, _ in collect_at_most(merged.class_sizes.rows, MAX_CLASSES, "classes")]
+    position = (F.array_position(literal_array(labels, label_type), F.col("_label")) - 1).cast("int")
+    points = entries.rows.select("entry", feature_vector(merged.axes).alias("point"), position.alias("class"), "weight")
+    left = narrow_down(replace(entries, rows=points), len(columns), len(labels), per_class).points
+
+    marks = Materialized(left.rows.select("entry", F.lit(True).alias("_contends")), left.count, 16 * left.count)
+    marked, contends = lookup(entries.rows, marks, ["entry"]), F.col("_contends").isNotNull()
+    parts = _sums_by_tiles(replace(entries, rows=marked), left.count, contends, merged.axes, block_rows)
+    return most_typical(merged.scored_rows(parts.join(marks.for_join(), "entry")), label, key, per_class)
 
 
 def _sums_by_tiles(

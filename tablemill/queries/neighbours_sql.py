@@ -68,6 +68,18 @@ _TYPICALITY = f"""
 
 BIOPSY_TYPICALITY = f"WITH known AS ({COMPLETE_BIOPSIES}), {_TYPICALITY} FROM marked"
 
+MOST_TYPICAL_SHELLFISH = f"""
+WITH known AS (SELECT *, {RING_CLASS} AS ring_class FROM shellfish WHERE {MEASURED} AND rings IS NOT NULL),
+similarities AS (
+    SELECT q.row_id, q.ring_class, q.ring_class = t.ring_class AS alike,
+           1 / (1 + sqrt({each("pow(q.@ - t.@, 2)", MEASUREMENTS, " + ")})) AS s
+    FROM known q JOIN known t ON q.row_id <> t.row_id)
+FROM (SELECT row_id, ring_class, avg(s) FILTER (alike) / avg(s) FILTER (NOT alike) AS typicality
+      FROM similarities GROUP BY ALL)
+WHERE typicality IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY ring_class ORDER BY round(typicality, 9) DESC, row_id) <= 12
+"""
+
 ACCURACY_BY_STORE = f"""
 WITH known AS (FROM ({COMPLETE_BIOPSIES}) WHERE {TRAINING}),
 tested AS (FROM ({COMPLETE_BIOPSIES}) WHERE NOT {TRAINING}), {_TYPICALITY},

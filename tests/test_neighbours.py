@@ -12,13 +12,15 @@ from hypothesis import strategies as st
 from tablemill.errors import ConfigError
 from tablemill.execution import checkpoint
 from tablemill.models.base import Roles
-from tablemill.models.neighbours import CondensedClassifier, KnnClassifier
+from tablemill.models.neighbours import CondensedClassifier, HammingClassifier, KnnClassifier
 from tablemill.operators.neighbours import hamming, index, passes, typicality
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import knn_join
 from tablemill.operators.neighbours.kernels import Block, Rule, sums_by_halves
 from tablemill.queries import neighbours
 from tablemill.queries.shared_sql import COMPLETE_BIOPSIES, TRAINING, each
+from tablemill.sources.artifacts import load_state, save_state
+from tablemill.sources.storage import Snapshots
 from tablemill.sources.tables import SCORES, WEATHER
 from tests.support import assert_rows, rows_of, select
 
@@ -139,12 +141,35 @@ def test_shared_ties_all_vote(frame, monkeypatch, block_rows, metric):
 
 
 @pytest.mark.parametrize("width", [1, 2, 7, 16])
-def test_points_within_a_hamming_radius_share_a_key(width):
-    for radius in hamming.radii(width):
-        masks = np.array(hamming.key_masks(width, radius))
-        assert len(masks) <= hamming.KEYS_PER_POINT and masks.any(axis=1).all()
-        assert not any(masks[:, list(differing)].any(axis=1).all() for differing in combinations(range(width), radius))
-    assert radius == width - 1
+def test_points_within_a_hamming_radius_are_probed_by_a_wide_key(width):
+    for parts, changes, radius in hamming.probings(width):
+        assert min(map(len, parts)) >= min(width, 3)
+        for differing in combinations(range(width), radius):
+            assert min(len(set(differing) & set(part)) for part in parts) <= changes
+    assert radius == width
+
+
+def test_the_hamming_join_is_exact_with_several_longs_and_more_values_than_a_field_holds(frame, monkeypatch):
+    monkeypatch.setattr(hamming, "MAX_LEVELS", 6)
+    chance, axes = np.random.default_rng(16), [f"x{axis}" for axis in range(25)]
+    stored = chance.integers(0, [2, 3, 6, 7, 40] * 5, (400, 25))
+    stored[200:] = np.where(chance.random((200, 25)) < 0.1, stored[200:], stored[:20].repeat(10, axis=0))
+    changed = chance.random((80, 25)) < np.linspace(0, 1, 80)[:, None] ** 3
+    queries = np.where(changed, chance.integers(0, 60, (80, 25)), stored[200:280])
+    asked, known = (frame(f"key bigint, {each('@ int', axes)}", keyed(points)) for points in (queries, stored))
+    distances = all_distances(queries, stored, "hamming")
+    nearest = np.argsort(distances, axis=1, kind="stable")[:, :3]
+    expected = [(q, rank + 1, row, distances[q, row]) for (q, rank), row in np.ndenumerate(nearest)]
+    assert_rows(knn_join(asked, known, axes, "key", Rule(3, "hamming")), expected)
+    assert knn_join(asked.limit(0), known, axes, "key", Rule(3, "hamming")).isEmpty()
+
+
+def test_a_few_hamming_queries_are_sent_to_a_store_that_is_too_large_to_broadcast(frame, monkeypatch):
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", 20_000)
+    stored, queries = np.random.default_rng(17).integers(0, 30, (900, 3)) * 1.0, np.array([[1.0, 2, 3], [99, 99, 99]])
+    found = knn_join(frame(POINTS, keyed(queries)), frame(POINTS, keyed(stored)), AXES, "key", Rule(6, "hamming"))
+    nearest = np.argsort(all_distances(queries, stored, "hamming"), axis=1, kind="stable")[:, :6]
+    assert rows_of(found, "key", "neighbour_id") == sorted((q, row) for (q, _), row in np.ndenumerate(nearest))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 25])
@@ -159,6 +184,15 @@ def test_the_hamming_join_is_exact_with_crowded_keys_and_unseen_values(frame, mo
     assert_rows(found, [(q, rank + 1, row, distances[q, row]) for (q, rank), row in np.ndenumerate(nearest)])
 
 
+def test_a_saved_hamming_model_takes_categories_as_they_are(frame, location):
+    schema = "point string, weight int, label string"
+    stored = frame(schema, [(None, 1, "x"), ("", 1, "y"), ("", None, "y"), ("a", 2, "z"), ("a", 1, None)])
+    save_state(HammingClassifier(k=1).fit(stored, Roles(["point", "weight"], "label")), Snapshots(location))
+    asked = frame(schema, [(None, 1, "first"), (None, 1, "again"), ("", 7, "one off"), ("A", 7, "far")])
+    predicted = load_state(Snapshots(location)).predict(asked).select("label", "prediction", "n_voters")
+    assert_rows(predicted, [("first", "x", 1), ("again", "x", 1), ("one off", "y", 2), ("far", "y", 4)])
+
+
 def test_all_of_a_store_smaller_than_k_vote(frame):
     stored = frame(f"{POINTS}, label string", [(0, 1, 1, 1, "y"), (1, 1, 1, 1, "y"), (2, 2, 2, 2, "x")])
     model = KnnClassifier(k=5, metric="hamming", share_ties=True).fit(stored, Roles(AXES, "label"))
