@@ -1,7 +1,8 @@
 """Prepare tabular data, train models on it and evaluate them, on Apache Spark."""
 
 from tablemill.jobs.features import feature_job
-from tablemill.jobs.runs import inference_job, run_model, run_on_files, train_on_table
+from tablemill.jobs.runs import inference_job, prepare_files, prepare_table, run_model, run_on_files, train_on_table
+from tablemill.jobs.saved_results import SavedResults
 from tablemill.jobs.training import RunResult, TrainingRun
 from tablemill.jobs.workspace import Workspace
 from tablemill.models.base import Learner, Model, Roles
@@ -28,6 +29,7 @@ __all__ = [
     "Preparation",
     "Roles",
     "RunResult",
+    "SavedResults",
     "Stage",
     "Step",
     "Tables",
@@ -39,6 +41,8 @@ __all__ = [
     "inference_job",
     "load_state",
     "named_metrics",
+    "prepare_files",
+    "prepare_table",
     "register_model",
     "run_model",
     "run_on_files",

@@ -17,7 +17,7 @@ from tablemill import queries
 from tablemill.errors import ConfigError, TablemillError
 from tablemill.jobs.dashboard import workspace_dashboard
 from tablemill.jobs.ingest import LineStore, ingest_grids
-from tablemill.jobs.runs import MODES, TRAINING, run_model, run_on_files
+from tablemill.jobs.runs import MODES, TRAINING, prepare_files, run_model, run_on_files
 from tablemill.jobs.workspace import Workspace
 from tablemill.plans.registry import ModelConfig
 from tablemill.plans.splits import SPLIT_METHODS
@@ -55,6 +55,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_model(model, options.dataset, options.mode, workspace=workspace, **inputs, **naming).metrics
 
 
+def _prepare(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    prepared = prepare_files(DataFiles(spark, options.data), Workspace.at(spark, options.output), options.run_id)
+    return prepared.preparation.describe(spark)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return workspace_dashboard(Workspace.at(spark, options.output), options.metric)
 
@@ -112,6 +117,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="name under which the results are saved")
     run.add_argument("--plugin", action="append", default=[], help="module that registers further models")
     run.set_defaults(command=_run)
+    prepare = commands.add_parser("prepare", parents=[output], help="prepare a dataset by the stages of its config")
+    prepare.add_argument("--data", metavar="PATH", required=True, help="a dataset given as PATH.config and PATH.data")
+    prepare.add_argument("--run-id", help="name under which the results are saved")
+    prepare.set_defaults(command=_prepare)
     dashboard = commands.add_parser("dashboard", parents=[output], help="compare the training runs in a folder")
     dashboard.add_argument("--metric", default="accuracy")
     dashboard.set_defaults(command=_dashboard)

@@ -54,12 +54,14 @@ class PredictionLog:
     def entries_on(self, dataset: str) -> DataFrame:
         return self.entries.join(self.runs_on(dataset), RUN_ID, "left_semi")
 
+    def newest(self, dataset: str) -> DataFrame:
+        """The newest ``prediction`` per ``run_id`` and ``row_id`` of the runs on a dataset."""
+        predicted = F.col(PREDICTED_COLUMN[self.labels[dataset].task]).alias(PREDICTION)
+        return latest_entries(self.entries_on(dataset)).select(RUN_ID, ROW_ID, predicted)
+
     def pairs(self, dataset: str) -> DataFrame:
         """``run_id`` and the newest ``prediction``, with each labelled row that a run on the dataset scored."""
-        labels = self.labels[dataset]
-        predicted = F.col(PREDICTED_COLUMN[labels.task]).alias(PREDICTION)
-        latest = latest_entries(self.entries_on(dataset)).select(RUN_ID, ROW_ID, predicted)
-        return latest.join(labels.rows.where(F.col(LABEL).isNotNull()), ROW_ID)
+        return self.newest(dataset).join(self.labels[dataset].rows.where(F.col(LABEL).isNotNull()), ROW_ID)
 
     def alignment(self) -> DataFrame:
         """Per run on a known dataset, how its scored rows line up with the labels.

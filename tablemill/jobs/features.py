@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablemill.jobs.workspace import Run
 from tablemill.operators.preparation import FittedPreparation, Preparation
-from tablemill.operators.splitting import SPLIT, TRAIN, rows_in
+from tablemill.operators.splitting import SPLIT, TRAIN, Calendar, rows_in
 from tablemill.sources.artifacts import load_state, save_state
 from tablemill.sources.storage import Location, PartitionedTable, Snapshots
 
@@ -25,15 +25,21 @@ class Prepared(NamedTuple):
 
 
 def feature_job(
-    rows: DataFrame, preparation: Preparation, run: Run, columns: Sequence[str] | None = None
+    rows: DataFrame,
+    preparation: Preparation,
+    run: Run,
+    columns: Sequence[str] | None = None,
+    calendar: Calendar | None = None,
+    keep_rows: bool = False,
 ) -> Prepared:
     """Prepare rows that have a ``split``, learning from the training split only.
 
     The given columns, or all, are saved partitioned by split, so that one split can be read alone. Returns
-    the fitted preparation and the saved rows.
+    the fitted preparation and the saved rows. Given the ``calendar`` that split the rows, fitting reads only its own
+    days. With ``keep_rows``, training rows that a stage drops are left out of the fit but still saved.
     """
-    fitted = preparation.fit(rows_in(rows, TRAIN))
-    prepared = fitted.prepare(rows)
+    fitted = preparation.fit(rows_in(rows, TRAIN, calendar))
+    prepared = fitted.transform(rows) if keep_rows else fitted.prepare(rows)
     saved = run.table(PREPARED).write(prepared.select(*columns or prepared.columns), [SPLIT])
     save_state(fitted, run.table(PREPARATION))
     run.note("prepare", saved)
@@ -47,14 +53,14 @@ class GrowingPreparedTable:
     load only ever adds files, and only to the splits in which it has new rows.
     """
 
-    def __init__(self, location: Location, preparation: Preparation, key: str):
-        self.location, self.preparation, self.key = location, preparation, key
+    def __init__(self, location: Location, preparation: Preparation, key: str, calendar: Calendar | None = None):
+        self.location, self.preparation, self.key, self.calendar = location, preparation, key, calendar
         self.state = Snapshots(location / PREPARATION)
 
     def load(self, rows: DataFrame, load_no: int) -> DataFrame:
         """Add those of the rows whose key is new, marked with ``load_no``. Returns the whole table."""
         if not self.state.exists():
-            save_state(self.preparation.fit(rows_in(rows, TRAIN)), self.state)
+            save_state(self.preparation.fit(rows_in(rows, TRAIN, self.calendar)), self.state)
         prepared = load_state(self.state).prepare(rows).withColumn(LOAD_NO, F.lit(load_no))
         table = PartitionedTable(self.location / PREPARED, prepared.schema, [SPLIT])
         table.append_new(prepared, [self.key])

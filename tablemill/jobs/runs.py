@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tablemill.execution import checkpoint, in_parallel, side_by_side, union_all
 from tablemill.jobs.dashboard import export_reports
+from tablemill.jobs.features import Prepared, feature_job
 from tablemill.jobs.ingest import SortedLines
-from tablemill.jobs.training import QUARANTINE, RunResult, TrainingRun
+from tablemill.jobs.training import QUARANTINE, RunResult, TrainingRun, save_reports
 from tablemill.jobs.workspace import Run, Workspace
 from tablemill.operators.metrics import PREDICTION, Metric, score
 from tablemill.operators.splitting import SPLIT, TEST, TRAIN, in_split
@@ -51,16 +54,17 @@ def run_model(
     require_one_of(mode, MODES, "mode")
     spec, config = catalog[dataset], ModelConfig.of(model)
     run = workspace.run(run_id or f"{dataset}-{config.name}-{mode}")
-
-    def records() -> DataFrame:
-        classified = checkpoint(delimited.lines_of(lines, spec))
-        run.note(QUARANTINE, run.table(QUARANTINE).write(delimited.set_aside(classified)))
-        return delimited.records(classified, spec)
-
+    records = partial(_records, lines, spec, run)
     if mode == TRAINING:
         return _train(config, spec, records, RECORD_KEY, workspace, run.run_id, split, resume)
-    metrics, trained = select_model(config, spec).metrics, load_state(workspace.model(dataset, config.name))
-    return inference_job(records(), trained, metrics, run, omit=spec.features)
+    plan, trained = select_model(config, spec), load_state(workspace.model(dataset, config.name))
+    return inference_job(records(), trained, plan.metrics, run, spec.features, plan.reports)
+
+
+def _records(lines: DataFrame, spec: DatasetSpec, run: Run) -> DataFrame:
+    classified = checkpoint(delimited.lines_of(lines, spec))
+    run.note(QUARANTINE, run.table(QUARANTINE).write(delimited.set_aside(classified)))
+    return delimited.records(classified, spec)
 
 
 def run_on_files(
@@ -90,6 +94,28 @@ def train_on_table(
     return _train(ModelConfig.of(model), spec, lambda: rows, key, workspace, run_id, None, resume)
 
 
+def prepare_table(config: Mapping[str, Any], spec: DatasetSpec, rows: DataFrame, key: str, run: Run) -> Prepared:
+    """The data half of a run alone, by those keys of a model config that need no model, such as ``stages``.
+
+    Every row is saved with its key, split, label and features. Rows that a stage drops only stay out of the fit.
+    """
+    configured = ModelConfig.of({"name": "null_model", "stages": [], **config})
+    plan, split = select_model(configured, spec, key), SplitConfig(**configured.split)
+    columns = [key, SPLIT, spec.label, *plan.roles.features, *plan.roles.categories]
+    assigned = plan.admitted(split.assign(rows, key, spec.label))
+    prepared = feature_job(assigned, plan.preparation, run, columns, split.calendar, keep_rows=True)
+    run.export_log()
+    return prepared
+
+
+def prepare_files(files: DataFiles, workspace: Workspace, run_id: str | None = None) -> Prepared:
+    """:func:`prepare_table` for the records of a dataset's own files, as its config says under ``run``."""
+    spec, declared = files.read_config()
+    run = workspace.run(run_id or f"{spec.name}-features")
+    records = _records(files.lines(spec.name), spec, run)
+    return prepare_table({"split": {"method": "random"}, **declared}, spec, records, RECORD_KEY, run)
+
+
 def train_every_dataset(
     model: str | ModelConfig,
     *,
@@ -118,13 +144,22 @@ def _train(
     split: Splitter | None,
     resume: bool,
 ) -> RunResult:
-    configured = SplitConfig(**config.split)
-    training = TrainingRun(workspace, spec.name, config.name, select_model(config, spec, key), run_id, spec.features)
+    configured, plan = SplitConfig(**config.split), select_model(config, spec, key)
+    # Of a split that a function makes, only the function's name can be compared when the run is resumed.
+    described = getattr(split, "__qualname__", type(split).__qualname__) if split else asdict(configured)
+    inputs, calendar = {"dataset": asdict(spec), "split": described}, None if split else configured.calendar
+    omit = (*spec.features, *config.categories)
+    training = TrainingRun(workspace, spec.name, config.name, plan, run_id, omit, inputs, calendar)
     return training.complete(lambda: split(load()) if split else configured.assign(load(), key, spec.label), resume)
 
 
 def inference_job(
-    rows: DataFrame, trained: TrainedModel, metrics: Mapping[str, Metric], run: Run, omit: Sequence[str] = ()
+    rows: DataFrame,
+    trained: TrainedModel,
+    metrics: Mapping[str, Metric],
+    run: Run,
+    omit: Sequence[str] = (),
+    reports: Sequence[str] = (),
 ) -> RunResult:
     """Predict every raw row with a trained model, and evaluate those that have a label; per split if they have one."""
     predicted = trained.predict(rows).drop(*omit, *trained.roles.features)
@@ -135,10 +170,11 @@ def inference_job(
     run.note("predict", predictions)
     scores = run.table("metrics").write(score(predictions, label, metrics, by))
     run.note("evaluate", scores)
+    tables = save_reports(run, reports, predictions, label, by)
     log, _ = side_by_side(
-        run.spark, run.export_log, lambda: export_reports({"metrics": scores}, run.location / "dashboard")
+        run.spark, run.export_log, lambda: export_reports({"metrics": scores, **tables}, run.location / "dashboard")
     )
-    return RunResult(trained, predictions, scores, log)
+    return RunResult(trained, predictions, scores, log, reports=tables)
 
 
 def compare_on_holdout(rows: DataFrame, plans: Mapping[str, ModelPlan], run: Run) -> DataFrame:

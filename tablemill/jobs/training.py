@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError, FitError, NotSavedError
-from tablemill.execution import side_by_side, union_all
-from tablemill.functions.numeric import count_missing
+from tablemill.execution import in_parallel, side_by_side, union_all
 from tablemill.jobs.dashboard import export_reports
 from tablemill.jobs.features import PREPARATION, PREPARED, feature_job
 from tablemill.jobs.validation import SETTING_RANK, rank_over_folds, score_settings_by_fold, tune
-from tablemill.jobs.workspace import Workspace
-from tablemill.models.base import SETTING, Model
+from tablemill.jobs.workspace import Run, Workspace
+from tablemill.models.base import SETTING, IteratedModel, Model
 from tablemill.models.baselines import ConstantModel
-from tablemill.operators.metrics import score
-from tablemill.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, in_split, rows_in
+from tablemill.operators.metrics import REPORTS, score
+from tablemill.operators.splitting import SPLIT, TEST, TRAIN, VALIDATION, Calendar, in_split, rows_in
 from tablemill.plans.model_plan import ModelPlan, TrainedModel
 from tablemill.sources.artifacts import load_state, save_state
 from tablemill.sources.storage import Snapshots
@@ -36,6 +37,20 @@ class RunResult:
     metrics: DataFrame
     log: DataFrame
     validation: DataFrame | None = None
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    @property
+    def converged(self) -> bool | None:
+        """Whether the fit reached its optimum, if the learner iterates towards one."""
+        return getattr(self.model.model, "converged", None)
+
+
+def save_reports(
+    run: Run, names: Sequence[str], predictions: DataFrame, label: str, by: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Save the named tables by class with the run, and return them as read from there."""
+    tables = in_parallel(run.spark, lambda name: run.table(name).write(REPORTS[name](predictions, label, by)), names)
+    return dict(zip(names, tables))
 
 
 class TrainingRun:
@@ -45,6 +60,9 @@ class TrainingRun:
     only when whole, so half-written files are never used or counted. The model is chosen and exported before the test
     split is first read. Prediction, the longest stage, saves each split by itself, with all prepared columns except
     the features and those in ``omit``.
+
+    ``inputs`` says in JSON values what else decides the rows, such as their config and how they are split. Like the
+    plan, it can't change when a run is resumed. For ``calendar``, see :func:`~tablemill.operators.splitting.rows_in`.
     """
 
     def __init__(
@@ -55,8 +73,11 @@ class TrainingRun:
         plan: ModelPlan,
         run_id: str | None = None,
         omit: Sequence[str] = (),
+        inputs: Mapping[str, Any] | None = None,
+        calendar: Calendar | None = None,
     ):
         self.workspace, self.dataset, self.model_name, self.plan, self.omit = workspace, dataset, model_name, plan, omit
+        self.inputs, self.calendar = inputs or {}, calendar
         self.run = workspace.run(run_id or f"{dataset}-{model_name}-training")
 
     def complete(self, load: Callable[[], DataFrame], resume: bool = False) -> RunResult:
@@ -82,7 +103,8 @@ class TrainingRun:
         if not self._entry("evaluate"):
             raise NotSavedError(f"the run {self.run.run_id!r} hasn't finished")
         metrics, validation = (self.run.table(name).read() for name in ("metrics", "validation"))
-        return RunResult(self._trained, self._predictions(), metrics, self.run.log(), validation)
+        reports = {name: self.run.table(name).read() for name in self.plan.reports}
+        return RunResult(self._trained, self._predictions(), metrics, self.run.log(), validation, reports)
 
     def stage_log(self) -> DataFrame:
         """Save and return each ``stage`` with the ``attempt`` that finished it, its ``n_rows`` and its ``result``.
@@ -108,13 +130,15 @@ class TrainingRun:
 
     def _begin(self, resume: bool) -> int:
         """Number the attempt, and note from which attempt on finished stages count."""
-        attempts, plan = self.run.table("attempts"), self.plan.describe()
+        attempts = self.run.table("attempts")
+        terms = json.loads(json.dumps({**self.inputs, "plan": self.plan.describe()}))
         earlier = attempts.current().manifest if attempts.exists() else None
-        if resume and earlier and earlier["plan"] != plan:
-            raise ConfigError(f"the run {self.run.run_id!r} was started with another plan and can't be resumed")
+        if resume and earlier and (agreed := earlier.get("terms", {})) != terms:
+            changed = " and ".join(name for name in agreed | terms if agreed.get(name) != terms.get(name))
+            raise ConfigError(f"the run {self.run.run_id!r} was started with another {changed} and can't be resumed")
         number = earlier["attempt"] + 1 if earlier else 1
         first = earlier["first"] if resume and earlier else number
-        attempts.publish(lambda _: {"attempt": number, "first": first, "plan": plan})
+        attempts.publish(lambda _: {"attempt": number, "first": first, "terms": terms})
         return number
 
     def _journal(self, step: str) -> Snapshots:
@@ -134,11 +158,10 @@ class TrainingRun:
         yield "evaluate", self._evaluate
 
     def _prepare(self, rows: DataFrame) -> None:
-        plan = self.plan
-        kept = rows.where(count_missing(rows, plan.required) == 0) if plan.required else rows
-        preparation = feature_job(kept, plan.preparation, self.run).preparation
+        plan, kept = self.plan, self.plan.admitted(rows)
+        preparation = feature_job(kept, plan.preparation, self.run, calendar=self.calendar).preparation
         if plan.folds:
-            self.run.table("unprepared").write(rows_in(kept, TRAIN))
+            self.run.table("unprepared").write(rows_in(kept, TRAIN, self.calendar))
         if plan.audited:
             sizes = [
                 part.groupBy(F.lit(stage).alias("stage"), SPLIT).agg(F.count("*").alias("n_rows"))
@@ -153,7 +176,10 @@ class TrainingRun:
         setting_no, model = choose(prepared.where(in_split(TRAIN)), prepared.where(in_split(VALIDATION)))
         preparation = load_state(self.run.table(PREPARATION))
         self._trained = self.plan.trained(preparation, model, self.plan.settings()[setting_no])
-        return {"version": save_state(self._trained, self.workspace.model(self.dataset, self.model_name))}
+        facts = {"version": save_state(self._trained, self.workspace.model(self.dataset, self.model_name))}
+        if isinstance(model, IteratedModel):
+            facts |= {"iterations": model.iterations, "converged": model.converged}
+        return facts
 
     def _choose_by_holdout(self, train: DataFrame, validation: DataFrame) -> tuple[int, Model]:
         tuning = tune(self.plan, train, validation)
@@ -193,10 +219,15 @@ class TrainingRun:
         run, predictions = self.run, self._predictions()
         metrics = run.table("metrics").write(score(predictions, self.plan.roles.label, self.plan.metrics, [SPLIT]))
         names = {"run_id": run.run_id, "dataset": self.dataset, "model_name": self.model_name}
+
+        def export_dashboard() -> None:
+            reports = save_reports(run, self.plan.reports, predictions, self.plan.roles.label, [SPLIT])
+            export_reports({"metrics": metrics, **reports}, run.location / "dashboard")
+
         side_by_side(
             run.spark,
             lambda: self._export_log(predictions, metrics),
-            lambda: export_reports({"metrics": metrics}, run.location / "dashboard"),
+            export_dashboard,
             lambda: self.workspace.metrics.replace_partitions(
                 metrics.withColumns({column: F.lit(name) for column, name in names.items()})
             ),

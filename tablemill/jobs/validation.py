@@ -1,7 +1,9 @@
-"""Scoring a model on rows it hasn't seen: holdouts, cross-validation and grid search."""
+"""Scoring a model on rows it hasn't seen: holdouts, cross-validation, grid search and successive halving."""
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -11,18 +13,18 @@ from pyspark.sql import functions as F
 from tablemill.errors import FitError
 from tablemill.execution import in_parallel, literal_rows, union_all
 from tablemill.models.base import SETTING, Model, SharingLearner
-from tablemill.operators.metrics import PREDICTION, metric_columns, score
+from tablemill.operators.metrics import metric_columns, score
 from tablemill.operators.preparation import SharesScans
-from tablemill.operators.splitting import FOLD, TRAIN, VALIDATION, fold_by_key, rows_in, stack_holdouts
+from tablemill.operators.splitting import FOLD, TRAIN, VALIDATION, Calendar, fold_by_key, rows_in, stack_holdouts
 from tablemill.plans.model_plan import ModelPlan
 
 SETTING_RANK = "setting_rank"
 
 
-def validate_holdout(rows: DataFrame, plan: ModelPlan) -> DataFrame:
-    """Fit on the training split and score on the validation split. The test split is never read."""
-    trained = plan.fit(rows_in(rows, TRAIN))
-    return score(trained.predict(rows_in(rows, VALIDATION)), plan.roles.label, plan.metrics)
+def validate_holdout(rows: DataFrame, plan: ModelPlan, calendar: Calendar | None = None) -> DataFrame:
+    """Fit on the training split and score on the validation split. With its ``calendar``, test rows aren't read."""
+    trained = plan.fit(rows_in(rows, TRAIN, calendar))
+    return score(trained.predict(rows_in(rows, VALIDATION, calendar)), plan.roles.label, plan.metrics)
 
 
 def score_holdouts(rows: DataFrame, plan: ModelPlan, holdouts: Mapping[int, Column], name: str) -> DataFrame:
@@ -49,7 +51,7 @@ def score_holdouts(rows: DataFrame, plan: ModelPlan, holdouts: Mapping[int, Colu
 def _held_out_predictions(rows: DataFrame, plan: ModelPlan, trains: Mapping[int, Column], name: str) -> DataFrame:
     def by_itself(number: int) -> DataFrame:
         predicted = plan.fit(rows.where(trains[number])).predict(rows.where(~trains[number]))
-        return predicted.select(F.lit(number).alias(name), plan.roles.label, PREDICTION)
+        return predicted.select(F.lit(number).alias(name), *plan.scored_columns)
 
     stages = plan.preparation.stages.values()
     if not (isinstance(plan.learner, SharingLearner) and all(isinstance(stage, SharesScans) for stage in stages)):
@@ -58,7 +60,7 @@ def _held_out_predictions(rows: DataFrame, plan: ModelPlan, trains: Mapping[int,
     for stage in stages:
         stacked = stage.fit_and_apply_each(stacked, holdouts)
     predicted = plan.learner.fit_and_predict_each(stacked, plan.roles, holdouts)
-    return predicted.select(holdouts.own(trains).cast("int").alias(name), plan.roles.label, PREDICTION)
+    return predicted.select(holdouts.own(trains).cast("int").alias(name), *plan.scored_columns)
 
 
 def cross_validate(rows: DataFrame, plan: ModelPlan, folds: int) -> DataFrame:
@@ -81,18 +83,52 @@ def tune(plan: ModelPlan, train: DataFrame, validation: DataFrame, decimals: int
     The ranking has ``setting_no``, the grid's names, ``n_validation``, the metrics and ``setting_rank``.
     Scores that agree to the given decimals tie, and the earlier setting wins.
     """
-    spark, settings = train.sparkSession, plan.settings()
-    models = plan.learner.fit_grid(settings, train, plan.roles)
-    predictions = plan.learner.predict_grid(models, validation).withColumn("_row", F.lit(True))
-    every_setting = literal_rows(spark, [(number,) for number in range(len(settings))], f"{SETTING} int")
+    if plan.halving:
+        return _tune_by_halving(plan, train, validation, decimals)
+    settings = plan.settings()
+    fitted = plan.learner.fit_grid(settings, train, plan.roles)
+    learners = map(plan.learner.with_setting, settings)
+    models = [learner.refine(model, validation, plan.roles) for learner, model in zip(learners, fitted)]
+    return Tuning(models, _score_models(plan, dict(enumerate(models)), validation).select("*", _rank(plan, decimals)))
+
+
+def _score_models(plan: ModelPlan, models: Mapping[int, Model], validation: DataFrame) -> DataFrame:
+    """``setting_no``, the grid's names, ``n_validation`` and the metrics for models by the number of their setting."""
+    predictions = plan.learner.predict_grid(list(models.values()), validation).withColumn("_row", F.lit(True))
+    every_model = literal_rows(validation.sparkSession, [(place,) for place in range(len(models))], f"{SETTING} int")
     scores = (
-        union_all([predictions.select(SETTING, "_row", plan.roles.label, PREDICTION), every_setting])
-        .groupBy(SETTING)
+        union_all([predictions.select(SETTING, "_row", *plan.scored_columns), every_model])
+        .groupBy(F.get(F.lit(list(models)), SETTING).alias(SETTING))
         .agg(F.count("_row").alias("n_validation"), *metric_columns(plan.metrics, plan.roles.label))
     )
+    values = [F.get(F.lit([setting[name] for setting in plan.settings()]), SETTING).alias(name) for name in plan.grid]
+    return scores.select(SETTING, *values, "n_validation", *plan.metrics)
 
-    values = [F.get(F.lit([setting[name] for setting in settings]), SETTING).alias(name) for name in plan.grid]
-    return Tuning(models, scores.select(SETTING, *values, "n_validation", *plan.metrics, _rank(plan, decimals)))
+
+def _tune_by_halving(plan: ModelPlan, train: DataFrame, validation: DataFrame, decimals: int) -> Tuning:
+    """Successive halving (Jamieson and Talwalkar, 2016) over iterations; every fit sees all training rows.
+
+    The survivors of a ``rung`` go on from where they stopped, and the last few run until they converge. The ranking
+    adds the last rung of each setting, which ranks before its score there, its ``iterations`` and if it ``converged``.
+    """
+    settings, factor = plan.settings(), plan.halving.factor
+    fits = plan.learner.begin([plan.learner.with_setting(setting) for setting in settings], train, plan.roles)
+    left, standings = list(range(len(settings))), {}
+    for rung in itertools.count():
+        is_final = len(left) <= factor
+        fits.advance(left, math.inf if is_final else plan.halving.iterations * factor**rung)
+        models = {number: fits.model(number) for number in left}
+        scores = _score_models(plan, models, validation)
+        best_first = sorted(scores.select(_rank(plan, decimals), "*").collect())
+        for _, number, *rest in best_first:
+            standings[number] = (number, *rest, rung, models[number].iterations, models[number].converged)
+        if is_final or all(model.converged for model in models.values()):
+            break
+        left = [row[SETTING] for row in best_first[: math.ceil(len(left) / factor)]]
+
+    schema = f"{scores.schema.toDDL()}, rung int, iterations int, converged boolean"
+    ranking = literal_rows(train.sparkSession, standings.values(), schema).select("*", _rank(plan, decimals, "rung"))
+    return Tuning([fits.model(number) for number in range(len(settings))], ranking)
 
 
 def score_settings_by_fold(plan: ModelPlan, train: DataFrame) -> DataFrame:
@@ -120,8 +156,9 @@ def rank_over_folds(plan: ModelPlan, fold_scores: DataFrame, decimals: int = 15)
     return summary.select("*", _rank(plan, decimals))
 
 
-def _rank(plan: ModelPlan, decimals: int) -> Column:
+def _rank(plan: ModelPlan, decimals: int, *leading: str) -> Column:
+    """The place by falling ``leading`` columns, then by the deciding metric, then by the order of the grid."""
     deciding, metric = next(iter(plan.metrics.items()))
     rounded = F.round(deciding, decimals)
     best_first = rounded.desc_nulls_last() if metric.higher_is_better else rounded.asc_nulls_last()
-    return F.row_number().over(Window.orderBy(best_first, SETTING)).alias(SETTING_RANK)
+    return F.row_number().over(Window.orderBy(*map(F.desc, leading), best_first, SETTING)).alias(SETTING_RANK)

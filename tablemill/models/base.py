@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
+import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -25,14 +27,20 @@ from tablemill.sources.catalog import require_one_of
 SETTING = "setting_no"
 CONFIDENCE = "confidence"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Roles(Savable):
-    """Which prepared columns a learner uses. The key breaks ties between equally good rows."""
+    """Which prepared columns a learner uses. The key breaks ties between equally good rows.
+
+    ``categories`` hold the slots of :mod:`tablemill.operators.sparse`, for a learner that takes such features.
+    """
 
     features: Sequence[str]
     label: str
     key: str | None = None
+    categories: Sequence[str] = ()
 
     def usable(self, train: DataFrame) -> DataFrame:
         """The rows that have a label and a finite number in every feature."""
@@ -59,10 +67,21 @@ class Model(ABC, Savable):
 class Learner(ABC):
     """A way to fit a model. Subclasses are dataclasses whose fields are the hyperparameters."""
 
+    takes_categories = False
+
     @abstractmethod
     def fit(self, train: DataFrame, roles: Roles) -> Model:
         """Fit on the usable training rows."""
 
+    @property
+    def uses_validation(self) -> bool:
+        """Whether :meth:`refine` does anything."""
+        return False
+
+    def refine(self, model: Model, validation: DataFrame, roles: Roles) -> Model:
+        """Adjust a fitted model on rows that it wasn't fitted on, as pruning does."""
+        return model
+
     def with_setting(self, setting: Mapping[str, Any]) -> Learner:
         """This learner with some hyperparameters changed."""
         for name in setting:
@@ -87,6 +106,50 @@ class SharingLearner(Learner):
         """Fit on each holdout's training rows, and add ``prediction`` to its other rows."""
 
 
+@dataclass(frozen=True)
+class IteratedModel(Model):
+    """A model that knows how many passes over the training data it took, and whether they reached the optimum."""
+
+    iterations: int
+    converged: bool
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        return state_table(spark, [("fit", "iterations", self.iterations), ("fit", "converged", self.converged)])
+
+
+class Fits(ABC):
+    """Fits of several settings that are under way on the same rows. Each goes on from wherever it was stopped."""
+
+    @abstractmethod
+    def advance(self, numbers: Sequence[int], iterations: float = math.inf) -> None:
+        """Go on with these fits until each has finished or has made that many iterations in all."""
+
+    @abstractmethod
+    def model(self, number: int) -> IteratedModel:
+        """A fit's model as it now stands."""
+
+
+class IterativeLearner(Learner):
+    """A learner that nears its optimum pass by pass, so that tuning can give up on a setting early."""
+
+    @abstractmethod
+    def begin(self, learners: Sequence[IterativeLearner], train: DataFrame, roles: Roles) -> Fits:
+        """Get ready to fit these variants of the learner, which are then known by their positions."""
+
+    def fit(self, train: DataFrame, roles: Roles) -> IteratedModel:
+        return self.fit_grid([{}], train, roles)[0]
+
+    def fit_grid(self, settings: Sequence[Mapping[str, Any]], train: DataFrame, roles: Roles) -> list[IteratedModel]:
+        learners = [self.with_setting(setting) for setting in settings]
+        fits = self.begin(learners, train, roles)
+        fits.advance(range(len(learners)))
+        models = [fits.model(number) for number in range(len(learners))]
+        for learner, model in zip(learners, models):
+            level = logging.INFO if model.converged else logging.WARNING
+            _log.log(level, "%s after %d passes: converged=%s", learner, model.iterations, model.converged)
+        return models
+
+
 @dataclass(frozen=True)
 class Classes(Savable):
     """The values of a label, in the order that decides ties."""

@@ -1,118 +1,202 @@
-"""Logistic regression by Newton's method.
+"""Logistic regression for any number of classes, by Newton's method.
 
-Tabular data has few features, so a pass can sum the whole curvature matrix as cheaply as the gradient. The
-optimum is then reached in about ten passes, whatever the features' scales. MLlib's L-BFGS needs more passes,
-and on unscaled features with outliers it stops short of the optimum.
+Tabular data has few features, so a pass can sum the whole curvature matrix, one block for every two classes, almost as
+cheaply as the gradient. The optimum is then reached in about ten passes, whatever the features' scales. MLlib's L-BFGS
+needs more passes, and on unscaled features with outliers it stops short of the optimum. The settings of a grid take
+their steps in the same passes.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.errors import FitError
-from tablemill.execution import checkpoint
-from tablemill.models.base import Classes, Learner, Model, Roles
+from tablemill.errors import ConfigError, FitError
+from tablemill.execution import checkpoint, union_all
+from tablemill.functions.categorical import literal_array
+from tablemill.models.base import CONFIDENCE, Classes, Fits, IteratedModel, IterativeLearner, Roles
 from tablemill.models.linear import LinearModel, solve_scaled
-from tablemill.operators.metrics import PREDICTION
-from tablemill.operators.preparation import state_table
+from tablemill.operators.metrics import PREDICTION, PROBABILITIES
+from tablemill.primitives.sums import MAX_SUMS, sum_over_batches
 
 LOG_ODDS = "log_odds"
 _LOSS_NOISE = 1e-12
 
-_log = logging.getLogger(__name__)
+
+def _by_class(classes: Classes, probabilities: Sequence[Column]) -> Column:
+    by_class = F.map_from_arrays(literal_array(classes.values, classes.sql_type), F.array(*probabilities))
+    return F.when(F.col(PREDICTION).isNotNull(), by_class)
 
 
 @dataclass(frozen=True)
-class LogisticModel(Model):
-    """Adds the ``log_odds`` and ``probability`` of the second class, which is predicted above one half."""
+class LogisticModel(IteratedModel):
+    """Adds the ``log_odds`` and ``probability`` of the second class, which is predicted above one half.
+
+    ``probabilities`` maps both classes to theirs.
+    """
 
     log_odds: LinearModel
     classes: Classes
-    iterations: int
-    converged: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn(LOG_ODDS, self.log_odds.score())
+        scored, probability = rows.withColumn(LOG_ODDS, self.log_odds.score()), F.col("probability")
         scored = scored.withColumn("probability", 1 / (1 + F.exp(-F.col(LOG_ODDS))))
-        return scored.withColumn(PREDICTION, self.classes.at((F.col("probability") > 0.5).cast("int")))
+        scored = scored.withColumn(PREDICTION, self.classes.at((probability > 0.5).cast("int")))
+        return scored.withColumn(PROBABILITIES, _by_class(self.classes, [1 / (1 + F.exp(LOG_ODDS)), probability]))
 
     def describe(self, spark: SparkSession) -> DataFrame:
-        progress = [("fit", "iterations", self.iterations), ("fit", "converged", self.converged)]
-        return self.log_odds.describe(spark).union(state_table(spark, progress))
+        return self.log_odds.describe(spark).union(super().describe(spark))
 
 
-class _Objective(NamedTuple):
-    loss: float
-    slope: np.ndarray
-    curvature: np.ndarray
+@dataclass(frozen=True)
+class SoftmaxModel(IteratedModel):
+    """One linear score per class. Adds all ``probabilities`` by class, and the greatest as ``confidence``."""
+
+    scores: Sequence[LinearModel]
+    classes: Classes
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        scores = {f"_score_{position}": own.score() for position, own in enumerate(self.scores)}
+        chosen = self.classes.most_probable(rows.withColumns(scores), list(map(F.col, scores)), self.scores[0].features)
+        shares = [F.exp(F.col(name) - F.col("_best")) * F.col(CONFIDENCE) for name in scores]
+        with_best = chosen.withColumn("_best", F.greatest(*scores))
+        return with_best.withColumn(PROBABILITIES, _by_class(self.classes, shares)).drop("_best", *scores)
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        tables = [
+            own.describe(spark).withColumn("item", F.lit(f"coefficient:{label}"))
+            for label, own in zip(self.classes.values, self.scores)
+        ]
+        return union_all([*tables, super().describe(spark)])
 
 
 @dataclass(frozen=True)
-class LogisticClassifier(Learner):
-    """A separating hyperplane for two classes.
+class LogisticClassifier(IterativeLearner):
+    """A separating hyperplane for two classes; for more, or with ``softmax``, a linear score for each class.
 
-    It minimises the mean negative log likelihood plus ``penalty`` times the sum of squared weights, on the
-    features as given; the intercept isn't penalised. It has converged once a further step promises to lower
-    that by less than ``tolerance``.
+    It minimises the mean negative log likelihood plus ``penalty`` times the sum of all squared weights, on the
+    features as given; intercepts aren't penalised. It has converged once a further step promises to lower that by less
+    than ``tolerance``.
     """
 
     penalty: float = 0.005
     max_iterations: int = 200
     tolerance: float = 1e-16
+    softmax: bool = False
 
-    def fit(self, train: DataFrame, roles: Roles) -> LogisticModel:
+    def __post_init__(self) -> None:
+        if self.penalty < 0:
+            raise ConfigError("a penalty can't be negative")
+
+    def begin(self, learners: Sequence[LogisticClassifier], train: DataFrame, roles: Roles) -> Fits:
+        return _NewtonFits(learners, train, roles)
+
+
+class _Objective(NamedTuple):
+    loss: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
+class _Descent:
+    """Damped Newton steps for one setting, on a matrix with a row of intercept and weights for each class.
+
+    Adding the same to all rows changes no probability. So the first intercept stays 0, and for a hyperplane the whole
+    first row does.
+    """
+
+    def __init__(self, learner: LogisticClassifier, n_classes: int, n_features: int):
+        self.learner, self.iterations, self.converged = learner, 0, False
+        self.is_hyperplane = n_classes == 2 and not learner.softmax
+        self.best, self._best_loss = np.zeros((n_classes, 1 + n_features)), math.inf
+        self._step = np.zeros_like(self.best)
+        self._ridge = np.tile([0.0] + [2 * learner.penalty] * n_features, n_classes)
+        self._free = slice(1 + n_features if self.is_hyperplane else 1, None)
+
+    def goes_on(self, limit: float) -> bool:
+        return not self.converged and self.iterations < min(limit, self.learner.max_iterations)
+
+    @property
+    def trial(self) -> np.ndarray:
+        return self.best + self._step
+
+    def take(self, fit: _Objective) -> None:
+        """Go on from the :attr:`trial` if its objective is no worse, and else try half as far."""
+        self.iterations += 1
+        pull, free = self._ridge * self.trial.ravel(), self._free
+        loss, slope = fit.loss + pull @ self.trial.ravel() / 2, fit.slope + pull
+        if not loss <= self._best_loss + _LOSS_NOISE:
+            self._step /= 2
+            return
+        self.best, self._best_loss = self.trial, loss
+        self._step.flat[free] = -solve_scaled((fit.curvature + np.diag(self._ridge))[free, free], slope[free])
+        if -slope @ self._step.ravel() / 2 < self.learner.tolerance:
+            self.best, self.converged = self.trial, True
+
+
+class _NewtonFits(Fits):
+    """Coded rows repeat a great deal, so the passes read distinct rows with weights."""
+
+    def __init__(self, learners: Sequence[LogisticClassifier], train: DataFrame, roles: Roles):
         alike = roles.usable(train).groupBy(*roles.features, roles.label)
         distinct = checkpoint(alike.agg(F.count("*").alias("_weight")))
-        classes = Classes.found_in(distinct, roles)
-        if len(classes.values) != 2:
-            raise FitError(f"a hyperplane needs two classes, but training has {len(classes.values)}")
-        examples = distinct.select("_weight", classes.position_of(F.col(roles.label)), F.lit(1), *roles.features)
-
-        (intercept, *weights), iterations, converged = self._minimise(examples, len(roles.features))
-        level = logging.INFO if converged else logging.WARNING
-        _log.log(level, "logistic fit after %d passes: converged=%s", iterations, converged)
-        return LogisticModel(LinearModel(roles.features, weights, intercept), classes, iterations, converged)
-
-    def _minimise(self, examples: DataFrame, n_features: int) -> tuple[list[float], int, bool]:
-        ridge = np.diag([0.0] + [2 * self.penalty] * n_features)
-        best, best_loss = np.zeros(n_features + 1), math.inf
-        step = np.zeros_like(best)
-        for iteration in range(1, self.max_iterations + 1):
-            tried = best + step
-            fit = _mean_log_loss(examples, tried)
-            loss, slope = fit.loss + tried @ ridge @ tried / 2, fit.slope + ridge @ tried
-            if loss > best_loss + _LOSS_NOISE:
-                step /= 2
-                continue
-            best, best_loss, step = tried, loss, -solve_scaled(fit.curvature + ridge, slope)
-            if -slope @ step / 2 < self.tolerance:
-                return (best + step).tolist(), iteration, True
-        return best.tolist(), self.max_iterations, False
-
-
-def _mean_log_loss(examples: DataFrame, coefficients: np.ndarray) -> _Objective:
-    """One pass over rows of weight, 0/1 label and inputs: the loss and its first two derivatives."""
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = np.array(batch.columns, dtype=float)
-            weight, sign, inputs = columns[0], 2 * columns[1] - 1, columns[2:]
-            margin = sign * (coefficients @ inputs)
-            loss, miss = np.logaddexp(0, -margin), np.exp(-np.logaddexp(0, margin))
-            curvature = (inputs * (weight * miss * np.exp(-loss))) @ inputs.T
-            sums = np.hstack([weight.sum(), weight @ loss, inputs @ (-sign * weight * miss), curvature.ravel()])
-            yield pa.record_batch({"place": np.arange(sums.size), "part": sums})
-
-    parts = examples.mapInArrow(partial_sums, "place bigint, part double")
-    count, loss, *rest = (total for _, total in sorted(parts.groupBy("place").sum("part").collect()))
-    slope, curvature = np.split(np.array(rest) / count, [coefficients.size])
-    return _Objective(loss / count, slope, curvature.reshape(coefficients.size, -1))
+        self._features, self._classes = roles.features, Classes.found_in(distinct, roles)
+        if len(self._classes.values) < 2:
+            raise FitError("a logistic model needs at least two classes, but training has one")
+        position = self._classes.position_of(F.col(roles.label))
+        self._examples = distinct.select("_weight", position.alias("_class"), F.lit(1), *roles.features)
+        self._descents = [_Descent(learner, len(self._classes.values), len(roles.features)) for learner in learners]
+
+    def advance(self, numbers: Sequence[int], iterations: float = math.inf) -> None:
+        per_pass = max(1, MAX_SUMS // (1 + self._descents[0].best.size) ** 2)
+        while going := [self._descents[no] for no in numbers if self._descents[no].goes_on(iterations)][:per_pass]:
+            trials = np.array([descent.trial for descent in going])
+            first_moving = int(all(descent.is_hyperplane for descent in going))
+            for descent, fit in zip(going, _mean_log_losses(self._examples, trials, first_moving)):
+                descent.take(fit)
+
+    def model(self, number: int) -> LogisticModel | SoftmaxModel:
+        descent = self._descents[number]
+        scores = [LinearModel(self._features, weights, intercept) for intercept, *weights in descent.best.tolist()]
+        if descent.is_hyperplane:
+            return LogisticModel(descent.iterations, descent.converged, scores[1], self._classes)
+        return SoftmaxModel(descent.iterations, descent.converged, scores, self._classes)
+
+
+def _mean_log_losses(examples: DataFrame, trials: np.ndarray, first_moving: int) -> list[_Objective]:
+    """One pass over rows of weight, class and inputs: each trial's loss and its first two derivatives.
+
+    The curvature leaves out the classes before ``first_moving``, whose coefficients are fixed.
+    """
+    n_classes, width = trials.shape[1:]
+    size = n_classes * width
+
+    def sums_of(trial: np.ndarray, weight: np.ndarray, is_own: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        scores = trial @ inputs
+        scores -= scores.max(axis=0)
+        log_shares = scores - np.logaddexp.reduce(scores)
+        # A share's complement keeps its digits this way even when the share is all but 1.
+        shares, rest = np.exp(log_shares), -np.expm1(log_shares)
+        blocks = np.zeros((n_classes, width, n_classes, width))
+        for one, other in combinations_with_replacement(range(first_moving, n_classes), 2):
+            coupling = weight * shares[one] * (rest[one] if one == other else -shares[other])
+            blocks[one, :, other] = blocks[other, :, one] = (inputs * coupling) @ inputs.T
+        slope = (weight * np.where(is_own, -rest, shares)) @ inputs.T
+        return np.hstack([weight.sum(), -weight @ log_shares.sum(axis=0, where=is_own), slope.ravel(), blocks.ravel()])
+
+    def part_of(batch: pa.RecordBatch) -> np.ndarray:
+        columns = np.array(batch.columns, dtype=float)
+        is_own = np.arange(n_classes)[:, None] == columns[1]
+        return np.array([sums_of(trial, columns[0], is_own, columns[2:]) for trial in trials])
+
+    totals = sum_over_batches(examples, part_of, (len(trials), 2 + size + size * size))
+    means = totals[:, 1:] / totals[:, :1]
+    return [_Objective(own[0], own[1 : 1 + size], own[1 + size :].reshape(size, size)) for own in means]

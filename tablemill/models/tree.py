@@ -1,35 +1,37 @@
-"""An entropy decision tree with binary splits on ordered codes.
+"""An entropy decision tree with binary splits, on codes or continuous features alike.
 
-The tree grows one level per aggregation, which counts classes by node, feature and code. MLlib's tree picks
-its candidate cuts from a sample; this one weighs every cut and breaks ties by rule, so the same rows always
-give the same tree. Bin continuous features first.
+The tree grows one level per search of :mod:`tablemill.models.cuts`. MLlib's tree picks its candidate cuts from a
+sample; this one weighs every cut and breaks ties by rule, so the same rows always give the same tree.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any, NamedTuple
+import sys
+from collections.abc import Container, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemill.errors import FitError
-from tablemill.execution import collect_at_most, materialize
-from tablemill.functions.categorical import level_at
+from tablemill.errors import FitError, TooLargeError
+from tablemill.execution import checkpoint, collect_at_most, shuffle_partitions
+from tablemill.functions.categorical import level_at, literal_array
 from tablemill.functions.numeric import all_finite, feature_vector
 from tablemill.functions.sql_text import identifier, number
 from tablemill.models.base import CONFIDENCE, Classes, Learner, Model, Roles
+from tablemill.models.cuts import CutSearch
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.preparation import state_table
+from tablemill.primitives.moments import MAX_CLASSES
 from tablemill.sources.artifacts import Savable
 
-_GAIN_TOLERANCE = 1e-12
-_MAX_COUNTS_PER_LEVEL = 1_000_000
-
-ClassCountsByCode = Mapping[float, np.ndarray]
+LEAF_DEPTH = "leaf_depth"
+MAX_NODES = 1 << 18
+# The nested conditions of a larger tree would make a method that is too long for the JVM to compile.
+MAX_NESTED_NODES = 127
+_MIN_RANGES = 128
 
 
 @dataclass
@@ -37,27 +39,41 @@ class Node(Savable):
     """A node's training rows per class. Rows with ``feature <= cut`` go to ``left``, others to ``left + 1``."""
 
     counts: Sequence[int]
+    depth: int = 0
     feature: str | None = None
     cut: float | None = None
     left: int | None = None
 
 
-def _node_of(nodes: Sequence[Node]) -> Column:
-    """The number of the leaf that a row reaches."""
+def _nested(nodes: Sequence[Node], position: int = 0) -> str:
+    """SQL for the number of the leaf that a row reaches."""
+    node = nodes[position]
+    if node.feature is None:
+        return str(position)
+    goes_left = f"{identifier(node.feature)} <= {number(node.cut)}"
+    return f"IF({goes_left}, {_nested(nodes, node.left)}, {_nested(nodes, node.left + 1)})"
+
+
+def _walk(nodes: Sequence[Node], features: Sequence[str], point: Column) -> Column:
+    """The same number by looking each step up in arrays, in which a leaf leads to itself. It suits any size of tree."""
+    steps = [
+        (features.index(node.feature), node.cut, node.left) if node.feature else (0, sys.float_info.max, position)
+        for position, node in enumerate(nodes)
+    ]
+    axes, cuts, lefts = map(literal_array, zip(*steps), ("int", "double", "int"))
 
-    def descend(position: int) -> str:
-        node = nodes[position]
-        if node.feature is None:
-            return str(position)
-        goes_left = f"{identifier(node.feature)} <= {number(node.cut)}"
-        return f"IF({goes_left}, {descend(node.left)}, {descend(node.left + 1)})"
+    def descend(at: Column, _: Column) -> Column:
+        return lefts[at] + (point[axes[at]] > cuts[at]).cast("int")
 
-    return F.expr(descend(0))
+    return F.aggregate(F.array_repeat(F.lit(0), nodes[-1].depth), F.lit(0), descend)
 
 
 @dataclass(frozen=True)
 class TreeModel(Model):
-    """Predicts the most frequent class of the row's leaf; ``confidence`` is its share there."""
+    """Predicts the most frequent class of the row's leaf, with its share there as ``confidence`` and ``leaf_depth``.
+
+    The nodes are listed level by level.
+    """
 
     features: Sequence[str]
     classes: Classes
@@ -70,97 +86,112 @@ class TreeModel(Model):
         outcome = {
             PREDICTION: level_at(leaf, labels, self.classes.sql_type),
             CONFIDENCE: level_at(leaf, shares, "double"),
+            LEAF_DEPTH: level_at(leaf, [node.depth for node in self.nodes], "int"),
         }
-        placed = rows.withColumn("_leaf", F.when(all_finite(self.features), _node_of(self.nodes)))
-        return placed.withColumns(outcome).drop("_leaf")
+        return rows.withColumn("_leaf", self._leaf()).withColumns(outcome).drop("_leaf")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         splits = [(node.feature, f"cut:{no}", node.cut) for no, node in enumerate(self.nodes) if node.feature]
         return state_table(spark, splits)
 
-
-class _Split(NamedTuple):
-    gain: float
-    feature: int
-    cut: float
-    sides: tuple[np.ndarray, np.ndarray]
+    def down_to(self, depth: int) -> TreeModel:
+        """The tree that growing only this deep would have given."""
+        return self._ending_at({position for position, node in enumerate(self.nodes) if node.depth >= depth})
+
+    def pruned(self, validation: DataFrame, label: str) -> TreeModel:
+        """From the bottom up, each subtree becomes a leaf unless that misclassifies more of the given rows."""
+        placed = validation.select(self._leaf().alias("leaf"), self.classes.position_of(F.col(label)).alias("class"))
+        arrived = np.zeros((len(self.nodes), len(self.classes.values)), np.int64)
+        for leaf, position, count in placed.groupBy("leaf", "class").count().collect():
+            if leaf is not None and position not in (None, -1):
+                arrived[leaf, position] = count
+
+        hits, leaves = np.zeros(len(self.nodes), np.int64), set()
+        for position, node in reversed(list(enumerate(self.nodes))):
+            children = [] if node.left is None else [node.left, node.left + 1]
+            arrived[position] += arrived[children].sum(axis=0)
+            as_leaf, as_subtree = arrived[position, np.argmax(node.counts)], hits[children].sum()
+            hits[position] = max(as_leaf, as_subtree)
+            if as_leaf >= as_subtree:
+                leaves.add(position)
+        return self._ending_at(leaves)
+
+    def _leaf(self) -> Column:
+        if len(self.nodes) <= MAX_NESTED_NODES:
+            return F.when(all_finite(self.features), F.expr(_nested(self.nodes)))
+        return _walk(self.nodes, self.features, feature_vector(self.features))
+
+    def _ending_at(self, leaves: Container[int]) -> TreeModel:
+        reached, nodes = [0], []
+        for position in reached:
+            node = self.nodes[position]
+            if node.left is None or position in leaves:
+                nodes.append(Node(node.counts, node.depth))
+            else:
+                nodes.append(replace(node, left=len(reached)))
+                reached += [node.left, node.left + 1]
+        return replace(self, nodes=nodes)
 
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
     """Each node takes the cut with the greatest information gain; ties go to the earlier feature and lower cut.
 
-    ``classes`` gives the labels to learn, in the order that decides tied leaves; by default all, ascending.
+    ``classes`` gives the labels to learn, in the order that decides tied leaves; by default all, ascending. With
+    ``prune``, a training run cuts the tree back on its validation split. ``ranges`` only shares out the search; by
+    default each feature has as many as the session has shuffle partitions, and at least 128.
     """
 
     max_depth: int = 5
     classes: Sequence[Any] | None = None
+    prune: bool = False
+    ranges: int | None = None
+
+    @property
+    def uses_validation(self) -> bool:
+        return self.prune
+
+    def refine(self, model: TreeModel, validation: DataFrame, roles: Roles) -> TreeModel:
+        return model.pruned(validation, roles.label) if self.prune else model
+
+    def fit_grid(self, settings: Sequence[Mapping[str, Any]], train: DataFrame, roles: Roles) -> list[Model]:
+        """Settings that differ only in depth and pruning are all parts of the deepest tree."""
+        if any(set(setting) - {"max_depth", "prune"} for setting in settings):
+            return super().fit_grid(settings, train, roles)
+        depths = [self.with_setting(setting).max_depth for setting in settings]
+        deepest = replace(self, max_depth=max(depths)).fit(train, roles)
+        return [deepest.down_to(depth) for depth in depths]
 
     def fit(self, train: DataFrame, roles: Roles) -> TreeModel:
         usable = roles.usable(train)
         if self.classes is not None:
             usable = usable.where(F.col(roles.label).isin(*self.classes))
         # Coded rows repeat a great deal, so the levels work on distinct rows with weights.
-        distinct = materialize(usable.groupBy(*roles.features, roles.label).agg(F.count("*").alias("_weight")))
-        if not distinct.count:
+        distinct = checkpoint(usable.groupBy(*roles.features, roles.label).agg(F.count("*").alias("_weight")))
+        sizes = dict(collect_at_most(distinct.groupBy(roles.label).sum("_weight"), MAX_CLASSES, "classes"))
+        if not sizes:
             raise FitError("there are no usable training rows")
-        given = self.classes and Classes(self.classes, roles.label_type(train))
-        classes = given or Classes.found_in(distinct.rows, roles)
-
-        nodes, first_open = [Node(counts=())], 0
-        for depth in range(max(1, self.max_depth)):
-            level = _count_level(distinct.rows, roles, classes, nodes, first_open)
-            first_open = len(nodes)
-            for position, by_feature in sorted(level.items()):
-                node = nodes[position]
-                node.counts = sum(by_feature[0].values()).tolist()
-                if depth < self.max_depth and (split := _best_split(by_feature)):
-                    node.feature, node.cut, node.left = roles.features[split.feature], split.cut, len(nodes)
-                    nodes += [Node(side.tolist()) for side in split.sides]
-            if first_open == len(nodes):
-                break
+        classes = Classes(self.classes or sorted(sizes), roles.label_type(train))
+
+        nodes = [Node([sizes.get(label, 0) for label in classes.values])]
+        if self.max_depth > 0 and roles.features:
+            n_ranges = self.ranges or max(_MIN_RANGES, shuffle_partitions(train.sparkSession))
+            position = classes.position_of(F.col(roles.label))
+            search = CutSearch(distinct, roles.features, position, "_weight", len(classes.values), n_ranges)
+            while nodes[-1].depth < self.max_depth and (children := _split_last_level(nodes, roles.features, search)):
+                nodes += children
         return TreeModel(roles.features, classes, nodes)
 
 
-def _count_level(
-    rows: DataFrame, roles: Roles, classes: Classes, nodes: Sequence[Node], first_open: int
-) -> dict[int, list[ClassCountsByCode]]:
-    """For each node from ``first_open`` on, and each feature, the class counts of every code."""
-    placed = rows.withColumn("_node", _node_of(nodes)).where(F.col("_node") >= first_open)
-    cells = placed.select(
-        "_node",
-        classes.position_of(F.col(roles.label)).alias("class"),
-        "_weight",
-        F.posexplode(feature_vector(roles.features)).alias("feature", "code"),
-    )
-    counts = cells.groupBy("_node", "feature", "code", "class").sum("_weight")
-
-    def no_rows() -> np.ndarray:
-        return np.zeros(len(classes.values), dtype=np.int64)
-
-    level = defaultdict(lambda: [defaultdict(no_rows) for _ in roles.features])
-    collected = collect_at_most(counts, _MAX_COUNTS_PER_LEVEL, "counts in one tree level; bin the features")
-    for node, feature, code, label, weight in collected:
-        level[node][feature][code][label] = weight
-    return level
-
-
-def _best_split(by_feature: Sequence[ClassCountsByCode]) -> _Split | None:
-    total = sum(by_feature[0].values())
-    candidates = []
-    for feature, by_code in enumerate(by_feature):
-        left = np.zeros_like(total)
-        for code in sorted(by_code)[:-1]:
-            left = left + by_code[code]
-            sides = left, total - left
-            remaining = sum(side.sum() * _entropy(side) for side in sides) / total.sum()
-            candidates.append(_Split(_entropy(total) - remaining, feature, code, sides))
-    best_gain = max((split.gain for split in candidates), default=0.0)
-    if best_gain <= _GAIN_TOLERANCE:
-        return None
-    return next(split for split in candidates if split.gain >= best_gain - _GAIN_TOLERANCE)
-
-
-def _entropy(counts: np.ndarray) -> float:
-    shares = counts[counts > 0] / counts.sum()
-    return float(-(shares * np.log2(shares)).sum())
+def _split_last_level(nodes: Sequence[Node], features: Sequence[str], search: CutSearch) -> list[Node]:
+    """Give the deepest nodes their cuts, and return the next level."""
+    is_open = [node.depth == nodes[-1].depth and np.count_nonzero(node.counts) > 1 for node in nodes]
+    if len(nodes) + 2 * sum(is_open) > MAX_NODES:
+        raise TooLargeError(f"the tree may outgrow {MAX_NODES} nodes; lower its depth")
+    numbers = literal_array([position if opens else None for position, opens in enumerate(is_open)], "int")
+    children = []
+    for cut in search.best_cuts(lambda point: numbers[_walk(nodes, features, point)]) if any(is_open) else ():
+        node = nodes[cut.node]
+        node.feature, node.cut, node.left = features[cut.feature], cut.value, len(nodes) + len(children)
+        children += [Node(counts, node.depth + 1) for counts in (cut.left, np.subtract(node.counts, cut.left).tolist())]
+    return children

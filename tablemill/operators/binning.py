@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.functions.numeric import bin_of
+from tablemill.operators.domains import NullOutOfRange
 from tablemill.operators.preparation import Stage, Step, state_table
 from tablemill.primitives.moments import Summary, summarize
 from tablemill.primitives.quantiles import order_statistics
@@ -43,6 +44,20 @@ class BinByEdges(Step):
         return state_table(spark, entries)
 
 
+@dataclass(frozen=True)
+class BinLabel(Step):
+    """Turn a numeric label into classes; null outside its ``valid`` range. Rows without a label column pass as is."""
+
+    label: str
+    edges: Sequence[float]
+    valid: tuple[float | None, float | None] = (None, None)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        if self.label not in rows.columns:
+            return rows
+        return BinByEdges({self.label: self.edges}).transform(NullOutOfRange({self.label: self.valid}).transform(rows))
+
+
 @dataclass(frozen=True)
 class EqualWidthBinner(Stage):
     """Learn bins of equal width over the training range. A constant column has one bin."""
@@ -71,16 +86,20 @@ def _double_at_or_below(edge: Fraction) -> float:
 
 @dataclass(frozen=True)
 class EqualFrequencyBinner(Stage):
-    """Learn edges at the training values that end each ``1 / bins`` of the rows; repeated edges merge."""
+    """Learn edges at the training values that end each ``1 / bins`` of the rows; repeated edges merge.
+
+    A column without training values gets the ``fallback`` edges.
+    """
 
     columns: Sequence[str]
     bins: int = 10
     outputs: Mapping[str, str] = field(default_factory=dict)
+    fallback: Sequence[float] | None = None
 
     def fit(self, train: DataFrame) -> BinByEdges:
         def last_of_each_share(n_values: int) -> list[int]:
             return [math.ceil(Fraction(i * n_values, self.bins)) - 1 for i in range(1, self.bins)]
 
         found = order_statistics(train, self.columns, last_of_each_share)
-        edges = {name: sorted(set(s.at_rank.values())) if s.n_values else None for name, s in found.items()}
+        edges = {name: sorted(set(s.at_rank.values())) if s.n_values else self.fallback for name, s in found.items()}
         return BinByEdges(edges, self.outputs)

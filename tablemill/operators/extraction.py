@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablemill.errors import ConfigError
+from tablemill.errors import ConfigError, FitError
 from tablemill.execution import literal_rows, union_all
 from tablemill.functions.numeric import all_finite, feature_vector, ratio_or_zero, weighted_sum
 from tablemill.operators.preparation import Stage, Step, state_table
-from tablemill.primitives.counts import VALUE, text_cells
+from tablemill.primitives.counts import VALUE, modes, text_cells
 from tablemill.primitives.moments import scatter
+from tablemill.primitives.subspace import Axes, is_complete, leading_axes
 
+# One scan with a sum for every two columns is quickest up to about here. Beyond, that plan would be too large.
+MAX_SCATTER_WIDTH = 24
 _GAIN_DECIMALS = 10
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Derive(Step):
@@ -69,8 +76,9 @@ class Project(Step):
 
 @dataclass(frozen=True)
 class PrincipalComponents(Stage):
-    """Learn the top components ``pc1``, ``pc2``, ... of the complete training rows, from one scan.
+    """Learn the top components ``pc1``, ``pc2``, ... of the complete training rows.
 
+    A few columns take one scan. Many take a few passes of :mod:`~tablemill.primitives.subspace`, to the same result.
     Each component's largest loading is made positive, so that its sign is the same in every run.
     """
 
@@ -84,12 +92,114 @@ class PrincipalComponents(Stage):
     def fit(self, train: DataFrame) -> Project:
         if not 1 <= self.components <= len(self.columns):
             raise ConfigError(f"{len(self.columns)} columns don't have {self.components} components")
-        spread = scatter(train, self.columns)
-        if spread is None or spread.count < 2:
+        mean = axes = None
+        if len(self.columns) > MAX_SCATTER_WIDTH:
+            if found := _leading_axes(train, feature_vector(self.columns), len(self.columns), self.components):
+                mean, axes = found.mean, found.axes
+        elif (spread := scatter(train, self.columns)) and spread.count > 1:
+            mean, axes = spread.mean, np.linalg.eigh(spread.matrix).eigenvectors.T[::-1]
+        if axes is None:
             return Project(self.columns, None, dict.fromkeys(self.outputs))
-        by_falling_variance = np.linalg.eigh(spread.matrix).eigenvectors.T[::-1]
-        axes = [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in by_falling_variance]
-        return Project(self.columns, spread.mean.tolist(), dict(zip(self.outputs, axes)))
+        return Project(self.columns, mean.tolist(), dict(zip(self.outputs, _signed(axes))))
+
+
+def _signed(axes: np.ndarray) -> list[list[float]]:
+    return [(axis * np.sign(axis[np.abs(axis).argmax()])).tolist() for axis in axes]
+
+
+def _leading_axes(train: DataFrame, vector: Column, width: int, count: int) -> Axes | None:
+    found = leading_axes(train, vector, width, count)
+    if found and not found.converged:
+        _log.warning("the principal axes haven't converged after %d passes", found.passes)
+    return found
+
+
+@dataclass(frozen=True)
+class ProjectVector(Step):
+    """Add an array of the centred vector's dot products with the axes; null unless the vector is complete."""
+
+    column: str
+    output: str
+    centre: Sequence[float]
+    axes: Sequence[Sequence[float]]
+    variances: Sequence[float]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        centre, axes, vector = np.array(self.centre), np.array(self.axes), F.col(self.column)
+
+        @F.arrow_udf("array<double>")
+        def project(vectors: pa.Array) -> pa.Array:
+            scores = (np.asarray(vectors.flatten(), dtype=float).reshape(-1, len(centre)) - centre) @ axes.T
+            ends = np.cumsum(np.append(0, vectors.is_valid()), dtype=np.int32) * len(axes)
+            return pa.ListArray.from_arrays(ends, scores.ravel(), mask=vectors.is_null())
+
+        return rows.withColumn(self.output, project(F.when(is_complete(vector, len(centre)), vector)))
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        entries = [(self.column, f"variance:pc{no}", value) for no, value in enumerate(self.variances, start=1)]
+        return state_table(spark, entries)
+
+
+@dataclass(frozen=True)
+class VectorComponents(Stage):
+    """Learn the top components of an array column of any width, with signs as in :class:`PrincipalComponents`.
+
+    A vector is complete if it has the most frequent length, the shorter on a tie, and only finite elements. Having
+    fewer than two such vectors is an error.
+    """
+
+    column: str
+    components: int
+    output: str = "components"
+
+    def fit(self, train: DataFrame) -> ProjectVector:
+        width = modes(train.select(F.array_size(self.column).alias("width")), ["width"])["width"]
+        if width is not None and not 1 <= self.components <= width:
+            raise ConfigError(f"vectors of length {width} don't have {self.components} components")
+        found = width and _leading_axes(train, F.col(self.column), width, self.components)
+        if not found:
+            raise FitError("principal components need at least two complete vectors")
+        learned = found.mean.tolist(), _signed(found.axes), found.variances.tolist()
+        return ProjectVector(self.column, self.output, *learned)
+
+
+@dataclass(frozen=True)
+class Selection(Step):
+    """Copy the chosen ``columns``, best first, to the ``outputs``. It needs no label."""
+
+    columns: Sequence[str]
+    outputs: Sequence[str]
+    gains: Mapping[str, float]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({output: F.col(name) for output, name in zip(self.outputs, self.columns)})
+
+    def describe(self, spark: SparkSession) -> DataFrame:
+        chosen = [(name, "selected_as", output) for name, output in zip(self.columns, self.outputs)]
+        return state_table(spark, [*((name, "gain", gain) for name, gain in self.gains.items()), *chosen])
+
+
+@dataclass(frozen=True)
+class FeatureSelector(Stage):
+    """Learn which of some discrete columns tell most about the label, by :func:`rank_by_information_gain`.
+
+    They become ``selected_1``, ``selected_2``, ..., so later stages and a model can name them before they are known.
+    """
+
+    columns: Sequence[str]
+    label: str
+    keep: int
+
+    @property
+    def outputs(self) -> list[str]:
+        return [f"selected_{number}" for number in range(1, min(self.keep, len(self.columns)) + 1)]
+
+    def fit(self, train: DataFrame) -> Selection:
+        if train.dropna(subset=self.label).isEmpty():
+            raise FitError("there are no labelled training rows by which to select features")
+        ranked = rank_by_information_gain(train, self.columns, self.label, self.keep).collect()
+        gains = {row.field_name: row.gain for row in sorted(ranked, key=lambda row: row.feature_rank)}
+        return Selection(list(gains)[: self.keep], self.outputs, gains)
 
 
 def rank_by_information_gain(rows: DataFrame, columns: Sequence[str], label: str, keep: int) -> DataFrame:

@@ -17,6 +17,8 @@ from tablemill.functions.numeric import is_finite, ratio_or_zero
 from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, require_one_of
 
 PREDICTION = "prediction"
+PROBABILITIES = "probabilities"
+_LEAST_PROBABILITY = 1e-15
 
 PairExpression = Callable[[Column, Column], Column]
 
@@ -25,13 +27,15 @@ PairExpression = Callable[[Column, Column], Column]
 class Metric:
     """An aggregate of label and prediction. ``accepts`` may narrow the pairs that its task would use.
 
-    The aggregate gets null in both arguments for every pair that isn't used.
+    The aggregate gets null in both arguments for every pair that isn't used. It may also look at the further columns
+    of a model that ``reads`` names.
     """
 
     task: str
     aggregate: PairExpression
     higher_is_better: bool = False
     accepts: PairExpression | None = None
+    reads: Sequence[str] = ()
 
     def uses(self, label: Column, prediction: Column) -> Column:
         usable = label.isNotNull() if self.task == CLASSIFICATION else is_finite(label) & is_finite(prediction)
@@ -78,6 +82,37 @@ METRICS = {
 }
 
 
+def _log_loss(label: Column, _: Column) -> Column:
+    probability = F.greatest(F.try_element_at(PROBABILITIES, label), F.lit(_LEAST_PROBABILITY))
+    return F.avg(F.when(label.isNotNull(), -F.log(probability)))
+
+
+# For models that give ``probabilities`` by class. A label that gets next to none, or none at all, costs about 34.5.
+LOG_LOSS = Metric(CLASSIFICATION, _log_loss, reads=(PROBABILITIES,))
+
+
+def macro_metrics(classes: Sequence[str]) -> dict[str, Metric]:
+    """Plain means of precision, recall and F1, in which a rare class weighs as much as a common one.
+
+    They cover those of the given classes that occur as a label or a prediction, and 0/0 gives 0.
+    """
+
+    def mean_of(labels_weigh: int, predictions_weigh: int) -> Metric:
+        def aggregate(label: Column, prediction: Column) -> Column:
+            total = occurring = F.lit(0)
+            for name in classes:
+                is_label, is_predicted = label.cast("string") == name, prediction.cast("string") == name
+                hits = (labels_weigh + predictions_weigh) * F.count_if(is_label & is_predicted)
+                support, claimed = F.count_if(is_label), F.count_if(is_predicted)
+                total += ratio_or_zero(hits, labels_weigh * support + predictions_weigh * claimed)
+                occurring += F.signum(support + claimed)
+            return F.try_divide(total, occurring)
+
+        return Metric(CLASSIFICATION, aggregate, higher_is_better=True)
+
+    return {"macro_precision": mean_of(0, 1), "macro_recall": mean_of(1, 0), "macro_f1": mean_of(1, 1)}
+
+
 def named_metrics(*names: str) -> dict[str, Metric]:
     for name in names:
         require_one_of(name, METRICS, "metric")
@@ -230,6 +265,11 @@ def precision_recall(scored: DataFrame, label: str, by: Sequence[str] = ()) -> D
     )
 
 
+# The tables that a classification run can save beside its metrics, and the names by which a config asks for them.
+REPORTS = {"class_metrics": precision_recall, "confusion_matrix": confusion_matrix}
+REPORT_OF = dict.fromkeys(("precision", "recall", "f1"), "class_metrics") | {"confusion_matrix": "confusion_matrix"}
+
+
 def with_spread(scores: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add ``mean_<value>`` and ``sd_<value>`` over a table of one row per fold or trial."""
     together = Window.partitionBy(*by)

@@ -45,21 +45,6 @@ def in_split(*splits: str) -> Column:
     return F.col(SPLIT).isin(*splits)
 
 
-def rows_in(rows: DataFrame, split: str) -> DataFrame:
-    """The rows of one split.
-
-    Spark can't push a condition on a computed ``split`` into a scan. So :func:`split_by_time` notes its days on that
-    column, and they are added here as a plain range, by which the scan skips the other splits' row groups. A union
-    keeps the notes of its first table, so put tables together before splitting them by time.
-    """
-    rows = rows.where(in_split(split))
-    noted = rows.schema[SPLIT].metadata
-    if noted.get("time") not in rows.columns or split == TEST:
-        return rows
-    trains, precedes_test = (before(noted["time"], date.fromisoformat(day)) for day in noted["days"])
-    return rows.where(trains if split == TRAIN else ~trains & precedes_test)
-
-
 def before(time: str, day: date) -> Column:
     """Whether a ``timestamp_ntz`` column lies before a day begins, whatever the session's time zone."""
     return F.col(time) < F.lit(day.isoformat()).cast("timestamp_ntz")
@@ -69,10 +54,32 @@ def _three_way(is_train: Column, is_not_test: Column) -> Column:
     return F.when(is_train, TRAIN).when(is_not_test, VALIDATION).otherwise(TEST)
 
 
-def split_by_time(rows: DataFrame, time: str, validation_from: date, test_from: date) -> DataFrame:
-    """Add ``split`` by the calendar, so that a model is scored on rows later than any it has seen."""
-    split = rows.withColumn(SPLIT, _three_way(before(time, validation_from), before(time, test_from)))
-    return split.withMetadata(SPLIT, {"time": time, "days": [validation_from.isoformat(), test_from.isoformat()]})
+@dataclass(frozen=True)
+class Calendar:
+    """A split at two days of a time column, so that a model is scored on rows later than any it has seen."""
+
+    time: str
+    validation_from: date
+    test_from: date
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        trains, precedes_test = (before(self.time, day) for day in (self.validation_from, self.test_from))
+        return rows.withColumn(SPLIT, _three_way(trains, precedes_test))
+
+    def covers(self, split: str) -> Column:
+        """A plain range of times that holds all rows of a split. Test rows have none, as their time may be null."""
+        trains, precedes_test = (before(self.time, day) for day in (self.validation_from, self.test_from))
+        return {TRAIN: trains, VALIDATION: ~trains & precedes_test}.get(split, F.lit(True))
+
+
+def rows_in(rows: DataFrame, split: str, calendar: Calendar | None = None) -> DataFrame:
+    """The rows of one split.
+
+    Spark can't push a condition on a computed ``split`` into a scan. Whoever knows that one ``calendar`` split all the
+    rows can pass it, and the scan then skips the other splits' row groups by their times.
+    """
+    rows = rows.where(in_split(split))
+    return rows.where(calendar.covers(split)) if calendar else rows
 
 
 def split_random(

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError
-from tablemill.models.base import Learner, Model, Roles
-from tablemill.operators.metrics import Metric
+from tablemill.functions.numeric import count_missing
+from tablemill.models.base import IterativeLearner, Learner, Model, Roles
+from tablemill.operators.domains import DropViolations
+from tablemill.operators.metrics import PREDICTION, Metric
 from tablemill.operators.preparation import FittedPreparation, Preparation
 from tablemill.operators.splitting import SPLITS
 from tablemill.sources.artifacts import Savable
+from tablemill.sources.catalog import Field
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,26 @@ class TrainedModel(Savable):
         return self.preparation.describe(spark).unionByName(own)
 
 
+@dataclass(frozen=True)
+class Halving:
+    """Successive halving: all settings get some ``iterations``, then one in ``factor`` gets that many times more."""
+
+    iterations: int = 3
+    factor: int = 2
+
+    def __post_init__(self) -> None:
+        if self.iterations < 1 or self.factor < 2:
+            raise ConfigError("halving needs at least one iteration and a factor of at least two")
+
+
 @dataclass(frozen=True)
 class ModelPlan:
     """Everything that is decided about a model before it sees data.
 
     ``grid`` lists candidate values of the learner's hyperparameters; the first of the ``metrics`` chooses
-    among them on the validation split, or over that many ``folds`` of the training split. A training run leaves out
-    the rows of any split that lack a ``required`` value and saves the predictions of the ``scored_splits``. If
+    among them on the validation split, by ``halving`` if that is given, or over that many ``folds`` of the training
+    split. A training run leaves out the rows of any split that lack a ``required`` value or are outside the domain of
+    a ``checked`` field. It saves the predictions of the ``scored_splits``, and the tables that ``reports`` names. If
     ``audited``, it spends further scans on logging the rows that each stage leaves.
     """
 
@@ -56,6 +72,9 @@ class ModelPlan:
     folds: int | None = None
     required: Sequence[str] = ()
     audited: bool = False
+    checked: Sequence[Field] = ()
+    reports: Sequence[str] = ()
+    halving: Halving | None = None
 
     def __post_init__(self) -> None:
         if not self.metrics or not all(self.grid.values()):
@@ -64,6 +83,22 @@ class ModelPlan:
             raise ConfigError(f"the label {self.roles.label!r} can't be a feature")
         if self.folds is not None and (self.folds < 2 or self.roles.key is None):
             raise ConfigError("tuning over folds needs at least two, and a key that deals the rows to them")
+        if self.folds and any(self.learner.with_setting(setting).uses_validation for setting in self.settings()):
+            raise ConfigError("a learner that adjusts itself on validation rows can't be tuned over folds")
+        if self.halving and (self.folds or not isinstance(self.learner, IterativeLearner)):
+            raise ConfigError("halving needs a learner that iterates, and the validation split rather than folds")
+
+    @property
+    def scored_columns(self) -> list[str]:
+        """What the metrics need of predicted rows."""
+        extras = (name for metric in self.metrics.values() for name in metric.reads)
+        return list(dict.fromkeys([self.roles.label, PREDICTION, *extras]))
+
+    def admitted(self, rows: DataFrame) -> DataFrame:
+        """The raw rows that have all required values and pass the checks."""
+        if (is_valid := DropViolations(self.checked).keeps(rows)) is not None:
+            rows = rows.where(is_valid)
+        return rows.where(count_missing(rows, self.required) == 0) if self.required else rows
 
     def describe(self) -> str:
         """A text that is the same for equal plans, in any session."""
@@ -81,6 +116,6 @@ class ModelPlan:
         return TrainedModel(config, self.roles, preparation, model)
 
     def fit(self, train: DataFrame) -> TrainedModel:
-        """Fit the preparation and then the learner, as it is configured, on raw training rows."""
+        """Fit the preparation and then the learner, as it is configured, on raw training rows. Nothing is refined."""
         preparation, prepared = self.preparation.fit_transform(train)
         return self.trained(preparation, self.learner.fit(prepared, self.roles))

@@ -21,12 +21,13 @@ from tablemill.operators.missing import CountMissing, DropMissing, Fill, MeanImp
 from tablemill.operators.outliers import QuantileClipper, ZScoreOutliers
 from tablemill.operators.preparation import Preparation
 from tablemill.operators.scaling import Log1p, MinMaxScaler, StandardScaler, TransformNumeric
-from tablemill.operators.splitting import before, split_by_time
+from tablemill.operators.splitting import Calendar, before
 from tablemill.sources.catalog import DatasetSpec
 from tablemill.sources.tables import BENIGN, MACHINE_FEATURES, MALIGNANT, MEASUREMENTS, SCORES, VOTES, WEATHER
 
 RECORDED_AT = "recorded_at"
 VALIDATION_FROM, TEST_FROM = date(2023, 1, 1), date(2024, 1, 1)
+YEARS = Calendar(RECORDED_AT, VALIDATION_FROM, TEST_FROM)
 
 # Values that the datasets' descriptions fix: the range of a biopsy score, the positions of a vote, the last
 # ring counts of the first two age classes, the performance ranges, and the two published holdout shares.
@@ -62,11 +63,42 @@ LINEAR_CONFIGS = {
         ],
     },
 }
+CAR_SOFTMAX_CONFIG = {
+    "name": "linear",
+    "settings": {"softmax": True, "penalty": 0.0005},
+    "metrics": ["accuracy", "log_loss", "macro_f1", "precision", "recall", "f1", "confusion_matrix"],
+    "complete_rows": True,
+    "valid_rows": True,
+    "stages": [{"stage": "ordinal"}],
+}
+RING_TREE_CONFIG = {
+    "name": "tree",
+    "settings": {"max_depth": 10, "prune": True},
+    "class_edges": RING_CLASS_EDGES,
+    "prepare": False,
+}
+NAMED_MACHINES_CONFIG = {
+    "name": "ridge",
+    "settings": {"penalty": 10.0},
+    "categories": ["vendor", "model_name"],
+    "stages": [{"stage": "drop_unlabelled"}, {"stage": "drop_missing"}, {"stage": "standardize"}],
+}
+FIRE_SELECTION_CONFIG = {
+    "class_edges": [0, 1, 10, 100],
+    "stages": [
+        {"stage": "drop_unlabelled"},
+        {"stage": "impute_constant", "columns": ["month_name", "day_name"], "value": "missing"},
+        {"stage": "index", "columns": ["month_name", "day_name"]},
+        {"stage": "bin_equal_frequency", "columns": WEATHER, "bins": 10, "fallback": []},
+        {"stage": "impute_constant", "columns": WEATHER, "value": -1},
+        {"stage": "select", "keep": 5},
+    ],
+}
 
 
 def split_by_year(rows: DataFrame) -> DataFrame:
     """The standard split: train before 2023, validate on 2023, test from 2024 on."""
-    return split_by_time(rows, RECORDED_AT, VALIDATION_FROM, TEST_FROM)
+    return YEARS.assign(rows)
 
 
 def is_training_row() -> Column:

@@ -11,18 +11,26 @@ from tablemill.models.base import Learner, Roles
 from tablemill.models.baselines import NullClassifier, NullRegressor
 from tablemill.models.linear import LeastSquares, LinearDiscriminant
 from tablemill.models.logistic import LogisticClassifier
-from tablemill.models.neighbours import CondensedClassifier, KnnClassifier, KnnRegressor, TypicalInstanceClassifier
+from tablemill.models.neighbours import (
+    CondensedClassifier,
+    HammingClassifier,
+    KnnClassifier,
+    KnnRegressor,
+    TypicalInstanceClassifier,
+)
 from tablemill.models.network import NeuralNetwork
+from tablemill.models.ridge import RidgeRegressor
 from tablemill.models.tree import DecisionTree
-from tablemill.operators.binning import EqualFrequencyBinner
+from tablemill.operators.binning import BinLabel
 from tablemill.operators.domains import DropViolations, NullOutOfRange
 from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, OneHotColumns
-from tablemill.operators.metrics import METRICS, named_metrics
+from tablemill.operators.metrics import LOG_LOSS, METRICS, REPORT_OF, macro_metrics, named_metrics
 from tablemill.operators.missing import MeanImputer
 from tablemill.operators.preparation import Preparation, Stage
 from tablemill.operators.scaling import StandardScaler
+from tablemill.operators.sparse import SlotEncoder
 from tablemill.operators.splitting import TEST
-from tablemill.plans.model_plan import ModelPlan
+from tablemill.plans.model_plan import Halving, ModelPlan
 from tablemill.plans.stages import configured_preparation
 from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec, require_one_of
 
@@ -30,7 +38,7 @@ PlanMaker = Callable[[DatasetSpec], ModelPlan]
 
 RECORD_KEY = "line_id"
 DEFAULT_METRICS = {CLASSIFICATION: ("accuracy", "error_rate"), REGRESSION: ("mse", "rmse", "mae", "r2")}
-TREE_BINS = 32
+MARKED_VALUES = 8
 SLIGHT_SHRINKAGE = 1e-9
 
 _makers: dict[str, PlanMaker] = {}
@@ -52,11 +60,15 @@ def register_model(name: str) -> Callable[[PlanMaker], PlanMaker]:
 class ModelConfig:
     """A model's name and what to change about its plan, in plain values that a JSON file can hold.
 
-    ``settings`` fixes hyperparameters, and ``grid`` and ``metrics`` replace the plan's own. With ``folds``, the grid is
-    tuned by cross-validation. ``features`` narrows the declared ones, and ``complete_rows`` leaves out every row that
-    lacks one of them or the label. ``stages`` lists the preparation as in :mod:`tablemill.plans.stages`, whereas
-    ``prepare=False`` hands the features to the learner as they are. ``split`` has the fields of a
-    :class:`~tablemill.plans.splits.SplitConfig`.
+    ``settings`` fixes hyperparameters, and ``grid`` and ``metrics`` replace the plan's own. Among the metrics of a
+    classifier, ``precision``, ``recall``, ``f1`` and ``confusion_matrix`` ask for tables by class. The grid is tuned by
+    cross-validation with ``folds``, or with the fields of a :class:`~tablemill.plans.model_plan.Halving`.
+
+    ``features`` narrows the declared ones, and ``categories`` adds nominal fields with any number of values.
+    ``class_edges`` turns a numeric label into classes. ``complete_rows`` leaves out every row that lacks a feature or
+    the label, and ``valid_rows`` every row with one outside its levels or range. ``stages`` lists the preparation as in
+    :mod:`tablemill.plans.stages`, whereas ``prepare=False`` hands the features to the learner as they are. ``split``
+    has the fields of a :class:`~tablemill.plans.splits.SplitConfig`.
     """
 
     name: str
@@ -69,6 +81,10 @@ class ModelConfig:
     stages: Sequence[Mapping[str, Any]] | None = None
     folds: int | None = None
     split: Mapping[str, Any] = field(default_factory=dict)
+    categories: Sequence[str] = ()
+    class_edges: Sequence[float] | None = None
+    valid_rows: bool = False
+    halving: Mapping[str, int] | None = None
 
     @classmethod
     def of(cls, model: str | Mapping[str, Any] | ModelConfig) -> ModelConfig:
@@ -84,32 +100,60 @@ def select_model(model: str | ModelConfig, spec: DatasetSpec, key: str | None =
     """The plan that a model's name, or its whole config, stands for on a dataset whose rows have the given key."""
     config = ModelConfig.of(model)
     require_one_of(config.name, _makers, "model")
-    spec = spec if config.features is None else spec.with_features(config.features)
-    plan = _makers[config.name](spec)
+    spec = (spec if config.features is None else spec.with_features(config.features)).with_categories(config.categories)
+    learned = spec if config.class_edges is None else spec.with_classes(len(config.class_edges) + 1)
+    plan = _with_stages(_makers[config.name](learned), config, learned)
     if key is not None:
         plan = replace(plan, roles=replace(plan.roles, key=key))
-    if config.stages is not None or not config.prepare:
-        preparation, features = configured_preparation(spec, spec.features, config.stages or ())
-        roles = replace(plan.roles, features=tuple(features))
-        plan = replace(plan, preparation=preparation, roles=roles, audited=bool(config.stages))
+    if config.class_edges is not None:
+        classes = BinLabel(spec.label, tuple(config.class_edges), spec.ranges([spec.label])[spec.label])
+        plan = replace(plan, preparation=Preparation({"classes": classes, **plan.preparation.stages}))
     if config.complete_rows:
         plan = replace(plan, required=(*spec.features, spec.label), audited=True)
-    if config.folds is not None:
-        plan = replace(plan, folds=config.folds)
+    if config.valid_rows:
+        plan = replace(plan, checked=tuple(map(spec.field, (*spec.features, spec.label))), audited=True)
     if config.metrics is not None:
-        offered = {name: metric for name, metric in {**METRICS, **plan.metrics}.items() if metric.task == spec.task}
-        for name in config.metrics:
-            require_one_of(name, offered, f"{spec.task} metric")
-        plan = replace(plan, metrics={name: offered[name] for name in config.metrics})
+        plan = _with_metrics(plan, config.metrics, learned)
     unfixed = {name: values for name, values in plan.grid.items() if name not in config.settings}
-    grid = unfixed if config.grid is None else config.grid
-    return replace(plan, learner=plan.learner.with_setting(config.settings), grid=grid)
+    return replace(
+        plan,
+        learner=plan.learner.with_setting(config.settings),
+        grid=unfixed if config.grid is None else config.grid,
+        folds=plan.folds if config.folds is None else config.folds,
+        halving=plan.halving if config.halving is None else Halving(**config.halving),
+    )
+
+
+def _with_stages(plan: ModelPlan, config: ModelConfig, spec: DatasetSpec) -> ModelPlan:
+    """The plan with the config's own preparation, if it has one. Open categories get their slots after it."""
+    if config.stages is None and config.prepare:
+        return plan
+    categories = plan.roles.categories
+    others = [name for name in spec.features if name not in categories]
+    preparation, features = configured_preparation(spec, others, config.stages or ())
+    if categories:
+        preparation = Preparation({**preparation.stages, "slots": SlotEncoder(categories)})
+    roles = replace(plan.roles, features=tuple(features))
+    return replace(plan, preparation=preparation, roles=roles, audited=bool(config.stages))
+
+
+def _with_metrics(plan: ModelPlan, names: Sequence[str], spec: DatasetSpec) -> ModelPlan:
+    """The plan with the named metrics and tables. If only tables are named, its own metrics stay."""
+    levels = spec.field(spec.label).levels
+    by_probability = {"log_loss": LOG_LOSS} if isinstance(plan.learner, LogisticClassifier) else {}
+    known = {**METRICS, **(macro_metrics(levels) if levels else {}), **by_probability, **plan.metrics}
+    offered = {name: metric for name, metric in known.items() if metric.task == spec.task}
+    for name in names:
+        require_one_of(name, [*offered, *(REPORT_OF if spec.task == CLASSIFICATION else ())], f"{spec.task} metric")
+    metrics = {name: offered[name] for name in names if name in offered}
+    reports = dict.fromkeys(REPORT_OF[name] for name in names if name not in offered)
+    return replace(plan, metrics=metrics or (plan.metrics if reports else {}), reports=tuple(reports))
 
 
 def standard_plan(
     spec: DatasetSpec,
     learner: Learner,
-    finish: Callable[[list[str]], Stage] = StandardScaler,
+    finish: Callable[[list[str]], Stage] | None = StandardScaler,
     drop_first_level: bool = False,
 ) -> ModelPlan:
     """A plan that turns every feature into numbers according to its declared kind.
@@ -118,30 +162,35 @@ def standard_plan(
     mean. Rows with an impossible label aren't trained on. ``finish`` makes the last stage from the features.
     Every level of a nominal feature has an indicator, so that all levels are equally far apart. Linear models
     ``drop_first_level``, since the indicators would add up to their intercept.
+
+    An open category gets a slot for each of its values if the learner takes those. Any other learner is told only
+    whether a row has the category's most frequent value, its second most frequent, and so on for the first few.
     """
-    categorical = [name for name in spec.features if spec.field(name).kind != "numeric"]
-    open_ended = [name for name in categorical if not spec.field(name).levels]
 
     def declared(kind: str) -> dict[str, tuple[str, ...]]:
-        return spec.levels(name for name in spec.names("feature", kind) if name not in open_ended)
+        return spec.levels(name for name in spec.names("feature", kind) if name not in spec.open_categories)
 
+    sparse, ranked = (spec.open_categories, ()) if learner.takes_categories else ((), spec.open_categories)
     numeric = spec.names("feature", "numeric")
     cyclic = EncodeCyclic(declared("cyclic"))
     nominal, first = declared("nominal"), int(drop_first_level)
-    one_hot = OneHotColumns.numbered({name: levels[first:] for name, levels in nominal.items()}, known=nominal)
-    features = [*numeric, *declared("ordinal"), *open_ended, *cyclic.outputs, *one_hot.outputs]
+    marked = {name: levels[first:] for name, levels in nominal.items()}
+    one_hot = OneHotColumns.numbered(marked | dict.fromkeys(ranked, tuple(map(str, range(MARKED_VALUES)))), nominal)
+    features = [*numeric, *declared("ordinal"), *cyclic.outputs, *one_hot.outputs]
     stages = {
         "label": DropViolations([spec.field(spec.label)]),
         "ranges": NullOutOfRange(spec.ranges(numeric)),
         "ordinal": EncodeOrdinal(declared("ordinal")),
-        **({"index": IndexEncoder(open_ended)} if open_ended else {}),
+        "index": ranked and IndexEncoder(ranked),
         "cyclic": cyclic,
         "one_hot": one_hot,
-        "impute": MeanImputer(features, fallback=0.0),
-        "finish": finish(features),
+        "impute": features and MeanImputer(features, fallback=0.0),
+        "finish": features and finish and finish(features),
+        "slots": sparse and SlotEncoder(sparse),
     }
-    roles = Roles(features, spec.label, RECORD_KEY)
-    return ModelPlan(learner, roles, named_metrics(*DEFAULT_METRICS[spec.task]), Preparation(stages))
+    preparation = Preparation({name: stage for name, stage in stages.items() if stage})
+    roles = Roles(features, spec.label, RECORD_KEY, sparse)
+    return ModelPlan(learner, roles, named_metrics(*DEFAULT_METRICS[spec.task]), preparation)
 
 
 def _for_classes(spec: DatasetSpec) -> DatasetSpec:
@@ -162,6 +211,13 @@ def nearest_neighbours(spec: DatasetSpec) -> ModelPlan:
     return replace(standard_plan(spec, learner), grid={"k": (1, 3, 5, 7)}, scored_splits=(TEST,))
 
 
+@register_model("hamming_knn")
+def hamming_neighbours(spec: DatasetSpec) -> ModelPlan:
+    roles = Roles(_for_classes(spec).features, spec.label, RECORD_KEY)
+    preparation = Preparation({"label": DropViolations([spec.field(spec.label)])})
+    return ModelPlan(HammingClassifier(), roles, named_metrics(*DEFAULT_METRICS[spec.task]), preparation)
+
+
 @register_model("typical_knn")
 def typical_neighbours(spec: DatasetSpec) -> ModelPlan:
     return standard_plan(_for_classes(spec), TypicalInstanceClassifier())
@@ -174,10 +230,19 @@ def condensed_neighbours(spec: DatasetSpec) -> ModelPlan:
 
 @register_model("linear")
 def linear(spec: DatasetSpec) -> ModelPlan:
+    if spec.task == REGRESSION and spec.open_categories:
+        return ridge(spec)
     learner = LogisticClassifier() if spec.task == CLASSIFICATION else LeastSquares()
     return standard_plan(spec, learner, drop_first_level=True)
 
 
+@register_model("ridge")
+def ridge(spec: DatasetSpec) -> ModelPlan:
+    if spec.task != REGRESSION:
+        raise ConfigError(f"this model needs a numeric label, but the task of {spec.name!r} is {spec.task}")
+    return standard_plan(spec, RidgeRegressor())
+
+
 @register_model("discriminant")
 def discriminant(spec: DatasetSpec) -> ModelPlan:
     return standard_plan(_for_classes(spec), LinearDiscriminant(SLIGHT_SHRINKAGE), drop_first_level=True)
@@ -185,7 +250,7 @@ def discriminant(spec: DatasetSpec) -> ModelPlan:
 
 @register_model("tree")
 def tree(spec: DatasetSpec) -> ModelPlan:
-    return standard_plan(_for_classes(spec), DecisionTree(), lambda names: EqualFrequencyBinner(names, TREE_BINS))
+    return standard_plan(_for_classes(spec), DecisionTree(), finish=None)
 
 
 @register_model("network")

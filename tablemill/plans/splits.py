@@ -37,12 +37,17 @@ class SplitConfig:
         if len(self.weights) != 3 or min(self.weights) < 0 or not self.weights[0]:
             raise ConfigError("a split has three weights, none negative and the first above 0")
 
+    @property
+    def calendar(self) -> splitting.Calendar | None:
+        """The days at which this split cuts, if it goes by them."""
+        days = map(date.fromisoformat, (self.validation_from, self.test_from))
+        return splitting.Calendar(RECORDED_AT, *days) if self.method == "calendar" else None
+
     def assign(self, rows: DataFrame, key: str, label: str) -> DataFrame:
         """The rows with their ``split``."""
         match self.method:
             case "calendar":
-                days = map(date.fromisoformat, (self.validation_from, self.test_from))
-                split = splitting.split_by_time(rows, RECORDED_AT, *days)
+                split = self.calendar.assign(rows)
             case "random":
                 split = splitting.split_random(rows, key, self.weights, self.seed)
             case "stratified":

@@ -10,11 +10,11 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from tablemill.errors import ConfigError
-from tablemill.operators.binning import EqualFrequencyBinner, EqualWidthBinner
+from tablemill.operators.binning import BinByEdges, EqualFrequencyBinner, EqualWidthBinner
 from tablemill.operators.domains import NullOutOfRange
-from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, OneHotColumns
-from tablemill.operators.extraction import Derive, PrincipalComponents
-from tablemill.operators.missing import DropMissing, MeanImputer, MedianImputer, ModeImputer
+from tablemill.operators.encoding import EncodeCyclic, EncodeOrdinal, IndexEncoder, OneHotColumns
+from tablemill.operators.extraction import Derive, FeatureSelector, PrincipalComponents
+from tablemill.operators.missing import DropMissing, Fill, MeanImputer, MedianImputer, ModeImputer
 from tablemill.operators.outliers import QuantileClipper, QuartileOutliers, ZScoreOutliers
 from tablemill.operators.preparation import Preparation, Stage
 from tablemill.operators.scaling import Log1p, MinMaxScaler, StandardScaler, TransformNumeric
@@ -31,12 +31,14 @@ _IN_PLACE = {
     "clip": QuantileClipper,
     "bin_equal_width": EqualWidthBinner,
     "bin_equal_frequency": EqualFrequencyBinner,
+    "index": IndexEncoder,
     "normalize": MinMaxScaler,
     "standardize": StandardScaler,
 }
 STAGE_NAMES = (
     *_IN_PLACE,
     *("drop_unlabelled", "null_out_of_range", "log1p", "ordinal", "cyclic", "indicators", "derive", "components"),
+    *("impute_constant", "bin_by_edges", "select"),
 )
 
 
@@ -67,6 +69,14 @@ def _build(
             return DropMissing([spec.label], **settings), (), ()
         case "null_out_of_range":
             return NullOutOfRange(spec.ranges(columns), **settings), (), ()
+        case "impute_constant":
+            fill = Fill(dict.fromkeys(columns, settings.pop("value")), **settings)
+            return fill, (), [f"{column}_missing" for column in columns if fill.indicators]
+        case "bin_by_edges":
+            return BinByEdges(dict.fromkeys(columns, settings.pop("edges")), **settings), (), ()
+        case "select":
+            selector = FeatureSelector(columns, spec.label, **settings)
+            return selector, columns, selector.outputs
         case "log1p":
             return TransformNumeric(dict.fromkeys(columns, Log1p()), **settings), (), ()
         case "ordinal":

@@ -1,4 +1,4 @@
-"""Gapless row numbers within groups of any size.
+"""Gapless row numbers and running sums within groups of any size.
 
 A group is cut into ordered buckets that tasks number independently. A running sum over the bucket sizes, a
 table of one row per bucket, then gives each bucket its offset.
@@ -7,12 +7,12 @@ table of one row per bucket, then gives each bucket its offset.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, materialize, shuffle_partitions
+from tablemill.execution import Materialized, checkpoint, materialize, shuffle_partitions
 
 POSITION = "row_position"
 GROUP_SIZE = "group_size"
@@ -27,7 +27,7 @@ def number_at_random(rows: DataFrame, within: Sequence[str], draw: Column, key:
     The draw spreads a group evenly over the buckets by itself, so the rows are shuffled only once.
     """
     buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    keyed = rows.withColumns({"_group": _group(within), "_bucket": F.floor(draw * buckets)})
+    keyed = rows.withColumns({"_group": group_key(within), "_bucket": F.floor(draw * buckets)})
     offsets = _with_offsets(keyed.groupBy(_BUCKET_KEY).agg(F.count("*").alias("_size")))
     in_bucket = F.row_number().over(Window.partitionBy(_BUCKET_KEY).orderBy(draw, key))
     numbered = keyed.join(offsets, _BUCKET_KEY).withColumn(POSITION, F.col("_offset") + in_bucket)
@@ -45,7 +45,7 @@ def number_in_scan_order(rows: DataFrame, within: Sequence[str], piece: Column)
     Pieces are taken in ascending order. The rows are checkpointed with their place in the partition, so a
     retried task can't see another layout than the one that was counted.
     """
-    marks = {"_group": _group(within), "_bucket": piece, "_place": F.monotonically_increasing_id()}
+    marks = {"_group": group_key(within), "_bucket": piece, "_place": F.monotonically_increasing_id()}
     saved = materialize(rows.withColumns(marks))
     sizes = saved.rows.groupBy(_BUCKET_KEY).agg(F.count("*").alias("_size"), F.min("_place").alias("_first"))
     offsets = materialize(_with_offsets(sizes))
@@ -54,7 +54,28 @@ def number_in_scan_order(rows: DataFrame, within: Sequence[str], piece: Column)
     return dataclasses.replace(saved, rows=numbered.select(*rows.columns, POSITION, GROUP_SIZE))
 
 
-def _group(within: Sequence[str]) -> Column:
+def running_sums(
+    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add each amount's sum up to the row under its name, and its sum over the group as ``total_<name>``.
+
+    The order must have no ties within a group. The buckets are ranges of it, checkpointed so that all steps see the
+    same ones.
+    """
+    marks = {"_group": group_key(within), "_bucket": F.spark_partition_id()}
+    saved = checkpoint(rows.repartitionByRange(*within, *order).withColumns({**marks, **amounts}))
+    sizes = saved.groupBy(_BUCKET_KEY).agg(*[F.sum(name).alias(name) for name in amounts])
+    buckets = Window.partitionBy("_group").orderBy("_bucket")
+    before = {f"_before_{name}": F.sum(name).over(buckets) - F.col(name) for name in amounts}
+    totals = {f"total_{name}": F.sum(name).over(Window.partitionBy("_group")) for name in amounts}
+    offsets = materialize(sizes.withColumns(before | totals).drop(*amounts))
+
+    so_far = Window.partitionBy(_BUCKET_KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [(F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in amounts]
+    return saved.join(offsets.for_join(), _BUCKET_KEY).select(*rows.columns, *sums, *totals)
+
+
+def group_key(within: Sequence[str]) -> Column:
     """The grouping columns as one join key. Inside a struct, null equals null."""
     return F.struct(*within) if within else F.lit(0)
 

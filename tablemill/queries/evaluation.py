@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemill.execution import in_parallel, union_all
 from tablemill.jobs import evaluation
 from tablemill.jobs.dashboard import compare_models
-from tablemill.jobs.evaluation import LABEL, RUN_ID
+from tablemill.jobs.evaluation import LABEL, RUN_ID, RUN_METRICS
+from tablemill.jobs.saved_results import SavedResults
+from tablemill.jobs.workspace import ALL_SPLITS
 from tablemill.operators import metrics
+from tablemill.operators.curves import threshold_curve
 from tablemill.operators.metrics import PREDICTION
 from tablemill.operators.splitting import SPLIT
+from tablemill.plans.recipes import RING_CLASS_EDGES
 from tablemill.queries.inputs import prediction_log
 from tablemill.sources.storage import Location
 from tablemill.sources.tables import Tables
@@ -46,6 +51,24 @@ def evaluate_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
     return prediction_log(Tables(spark, sf_dir)).alignment()
 
 
+def evaluate_saved_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save labels and predictions in matching buckets, then evaluate every run twice: by split and over ``all``."""
+    log, location = prediction_log(Tables(spark, sf_dir)), Location.scratch(spark, "results")
+
+    def evaluations(dataset: str) -> DataFrame:
+        saved = SavedResults.from_log(log, dataset, location / dataset)
+        wanted = metrics.named_metrics(*RUN_METRICS[log.labels[dataset].task])
+        return saved.score(wanted, [SPLIT]).unionByName(saved.score(wanted).withColumn(SPLIT, F.lit(ALL_SPLITS)))
+
+    return union_all(in_parallel(spark, evaluations, log.labels))
+
+
+def metric_roc_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each shellfish run's predicted rings spot the oldest class, at every threshold, with its exact AUC."""
+    pairs = prediction_log(Tables(spark, sf_dir)).pairs("shellfish")
+    return threshold_curve(pairs, PREDICTION, F.col(LABEL) > RING_CLASS_EDGES[-1], [RUN_ID])
+
+
 def metric_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy and error rate of each car run within each split."""
     return metrics.accuracy_table(prediction_log(Tables(spark, sf_dir)).pairs("cars"), LABEL, [RUN_ID, SPLIT])

@@ -114,3 +114,34 @@ SELECT CASE grouping(vendor) WHEN 0 THEN 'vendor' ELSE 'all' END AS scope, vendo
        avg(abs((erp::DOUBLE - prp) / nullif(prp, 0))) AS relative_deviation
 FROM machines GROUP BY ROLLUP (vendor)
 """
+
+METRICS_BY_SPLIT_AND_OVERALL = f"""
+WITH {PAIRS}
+SELECT run_id, coalesce(split, 'all') AS split, unnest(['accuracy', 'error_rate']) AS metric, count(hit) AS n_pairs,
+       unnest([avg(hit), avg(1 - hit)]) AS metric_value
+FROM car_pairs GROUP BY run_id, ROLLUP (car_pairs.split)
+UNION ALL
+SELECT run_id, coalesce(split, 'all'), unnest(['mse', 'rmse', 'mae']), count(error),
+       unnest([avg(error * error), sqrt(avg(error * error)), avg(abs(error))])
+FROM shellfish_pairs GROUP BY run_id, ROLLUP (split)
+"""
+
+OLDEST_CLASS_CURVES = f"""
+WITH {PAIRS},
+scored AS (
+    SELECT run_id, predicted_value + 0.0 AS threshold, rings >= 11 AS is_old
+    FROM newest JOIN model_runs USING (run_id) JOIN shellfish USING (row_id)
+    WHERE dataset = 'shellfish' AND rings IS NOT NULL AND isfinite(predicted_value)),
+areas AS (
+    SELECT run_id, avg((1 + sign(p.threshold - n.threshold)) / 2) AS auc
+    FROM scored p JOIN scored n USING (run_id) WHERE p.is_old AND NOT n.is_old GROUP BY run_id),
+curves AS (
+    SELECT run_id, row_number() OVER falling AS threshold_rank, threshold,
+           (sum(count(*) FILTER (is_old)) OVER falling)::BIGINT AS true_positives,
+           (sum(count(*) FILTER (NOT is_old)) OVER falling)::BIGINT AS false_positives
+    FROM scored GROUP BY run_id, threshold WINDOW falling AS (PARTITION BY run_id ORDER BY threshold DESC))
+SELECT curves.*, true_positives / nullif(max(true_positives) OVER own, 0) AS recall,
+       false_positives / nullif(max(false_positives) OVER own, 0) AS false_positive_rate,
+       true_positives / (true_positives + false_positives) AS precision, auc
+FROM curves LEFT JOIN areas USING (run_id) WINDOW own AS (PARTITION BY run_id)
+"""

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablemill.jobs import features
+from tablemill.jobs.runs import prepare_table
 from tablemill.jobs.workspace import Run, Workspace
 from tablemill.operators.domains import NullOutOfRange, find_violations
 from tablemill.operators.extraction import Assemble
@@ -14,13 +17,15 @@ from tablemill.operators.missing import MeanImputer, MedianImputer
 from tablemill.operators.preparation import Preparation
 from tablemill.operators.splitting import SPLIT, before
 from tablemill.plans import recipes
-from tablemill.plans.recipes import RECORDED_AT, split_by_year
+from tablemill.plans.recipes import RECORDED_AT, YEARS, split_by_year
 from tablemill.plans.registry import select_model
 from tablemill.queries.inputs import training_rows
-from tablemill.sources.catalog import Field
+from tablemill.sources.catalog import REGRESSION, DatasetSpec, Field
 from tablemill.sources.storage import Location
 from tablemill.sources.tables import MACHINE_FEATURES, MEASUREMENTS, SCORES, WEATHER, Tables
 
+_prepare = partial(features.feature_job, calendar=YEARS)
+
 
 def _new_run(spark: SparkSession, dataset: str) -> Run:
     return Workspace.scratch(spark).run(f"{dataset}-features")
@@ -32,7 +37,7 @@ def feature_job_cars(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = tables.catalog["cars"].with_learned_levels(training_rows(tables["cars"]))
     columns = ["row_id", SPLIT, *spec.features, "label", "n_filled"]
     cars = split_by_year(tables["cars"])
-    return features.feature_job(cars, recipes.cars(spec), _new_run(spark, "cars"), columns).rows
+    return _prepare(cars, recipes.cars(spec), _new_run(spark, "cars"), columns).rows
 
 
 def feature_job_biopsies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,14 +46,14 @@ def feature_job_biopsies(spark: SparkSession, sf_dir: str) -> DataFrame:
     low, high = recipes.SCORE_RANGE
     scores = [Field(name, "int", min_value=low, max_value=high) for name in SCORES]
     run.table("out_of_range").write(find_violations(biopsies, scores, "row_id"))
-    return features.feature_job(biopsies, recipes.biopsies(), run, ["row_id", SPLIT, *SCORES, "malignant"]).rows
+    return _prepare(biopsies, recipes.biopsies(), run, ["row_id", SPLIT, *SCORES, "malignant"]).rows
 
 
 def feature_job_ballots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each ballot as one vector of indicators. The vote and position behind each entry are saved too."""
     ballots, run = split_by_year(Tables(spark, sf_dir)["ballots"]), _new_run(spark, "ballots")
     columns = ["party", RECORDED_AT, SPLIT, "features", "n_invalid"]
-    prepared = features.feature_job(ballots, recipes.ballots(), run, columns)
+    prepared = _prepare(ballots, recipes.ballots(), run, columns)
     run.table("feature_names").write(prepared.preparation.describe(spark))
     return prepared.rows
 
@@ -57,7 +62,7 @@ def feature_job_shellfish(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shellfish cleaned, encoded and standardized, with a log of the rows that each stage leaves."""
     shellfish, run = split_by_year(Tables(spark, sf_dir)["shellfish"]), _new_run(spark, "shellfish")
     columns = ["row_id", SPLIT, *MEASUREMENTS, "sex_f", "sex_i", "sex_m", "ring_class"]
-    prepared = features.feature_job(shellfish, recipes.shellfish(), run, columns)
+    prepared = _prepare(shellfish, recipes.shellfish(), run, columns)
     run.write_log(prepared.preparation.audit(shellfish, [*MEASUREMENTS, "rings"]))
     return prepared.rows
 
@@ -66,7 +71,7 @@ def feature_job_machines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Machines on a logarithmic, standardized scale. ``erp`` would leak the label, so it isn't saved."""
     machines = split_by_year(Tables(spark, sf_dir)["machines"])
     columns = ["row_id", SPLIT, *MACHINE_FEATURES, "prp"]
-    return features.feature_job(machines, recipes.machines(), _new_run(spark, "machines"), columns).rows
+    return _prepare(machines, recipes.machines(), _new_run(spark, "machines"), columns).rows
 
 
 def feature_job_fires(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def feature_job_fires(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = tables.catalog["fires"]
     columns = ["row_id", SPLIT, *recipes.calendar_cycles(spec).outputs, *WEATHER, "log_area"]
     fires = split_by_year(tables["fires"])
-    return features.feature_job(fires, recipes.fires(spec), _new_run(spark, "fires"), columns).rows
+    return _prepare(fires, recipes.fires(spec), _new_run(spark, "fires"), columns).rows
 
 
 def feature_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +89,21 @@ def feature_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = select_model("linear", tables.catalog["shellfish"])
     preparation = Preparation({**plan.preparation.stages, "assemble": Assemble(plan.roles.features)})
     shellfish, run = split_by_year(tables["shellfish"]), _new_run(spark, "shellfish")
-    return features.feature_job(shellfish, preparation, run, ["row_id", SPLIT, "features", "rings"]).rows
+    return _prepare(shellfish, preparation, run, ["row_id", SPLIT, "features", "rings"]).rows
+
+
+def feature_selection_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fires with five classes of burned area, and the codes of the five features that tell most about the class.
+
+    The config fills, indexes and bins the candidates and selects among them, all on the labelled training rows.
+    """
+    calendar = [Field(name, "string", kind="nominal") for name in ("month_name", "day_name")]
+    spec = DatasetSpec("fires", REGRESSION, (*calendar, *map(Field, WEATHER), Field("area", role="label", min_value=0)))
+    fires, run = Tables(spark, sf_dir)["fires"], _new_run(spark, "fires")
+    preparation, rows = prepare_table(recipes.FIRE_SELECTION_CONFIG, spec, fires, "row_id", run)
+    selection = preparation.steps["select"]
+    codes = F.array(*selection.outputs).cast("array<int>").alias("features")
+    return rows.select("row_id", SPLIT, F.col("area").alias("label"), F.lit(selection.columns).alias("selected"), codes)
 
 
 def write_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +113,7 @@ def write_processed(spark: SparkSession, sf_dir: str) -> DataFrame:
         "impute": MedianImputer(MACHINE_FEATURES, fallback=0.0),
     }
     machines, columns = split_by_year(Tables(spark, sf_dir)["machines"]), ["row_id", SPLIT, *MACHINE_FEATURES, "prp"]
-    return features.feature_job(machines, Preparation(stages), _new_run(spark, "machines"), columns).rows
+    return _prepare(machines, Preparation(stages), _new_run(spark, "machines"), columns).rows
 
 
 def write_processed_increment(spark: SparkSession, sf_dir: str) -> DataFrame:

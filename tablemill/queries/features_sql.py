@@ -94,3 +94,33 @@ WITH clean AS (SELECT row_id, split, temp_c, wind,
                FROM ({CLEAN_FIRES}))
 {_filled("clean", "avg", ("temp_c", "wind"))}
 """
+
+_NAME_CELLS = "SELECT row_id, label, fits, '@' AS name, coalesce(@, 'missing') AS cell FROM classed"
+_READING_CELLS = "SELECT row_id, label, fits, '@' AS name, @ AS cell FROM classed"
+
+SELECTED_FIRE_FEATURES = f"""
+WITH classed AS (
+    SELECT *, CASE WHEN area >= 0 THEN {each("(area > @)::INTEGER", (0, 1, 10, 100), " + ")} END AS label,
+           split = 'train' AND label IS NOT NULL AS fits
+    FROM ({CLEAN_FIRES})),
+names AS ({each(_NAME_CELLS, ("month_name", "day_name"), " UNION ALL ")}),
+readings AS ({each(_READING_CELLS, WEATHER, " UNION ALL ")}),
+indexes AS (SELECT name, cell, row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, cell) - 1 AS code
+            FROM names WHERE fits GROUP BY name, cell),
+sorted AS (SELECT name, list(cell ORDER BY cell) AS cells FROM readings WHERE fits AND cell IS NOT NULL GROUP BY name),
+deciles AS (SELECT name, list_distinct([cells[(i * len(cells) + 9) // 10] FOR i IN range(1, 10)]) AS edges FROM sorted),
+coded AS (
+    SELECT row_id, label, fits, name, coalesce(code, -1) AS code FROM names LEFT JOIN indexes USING (name, cell)
+    UNION ALL
+    SELECT row_id, label, fits, name, IF(cell IS NULL, -1, coalesce(len([e FOR e IN edges IF e < cell]), 0))
+    FROM readings LEFT JOIN deciles USING (name)),
+counts AS (
+    SELECT name, count(*)::DOUBLE AS n, sum(n) OVER (PARTITION BY name, code) AS of_code,
+           sum(n) OVER (PARTITION BY name, label) AS of_label, sum(n) OVER (PARTITION BY name) AS total
+    FROM coded WHERE fits GROUP BY name, code, label),
+best AS (SELECT name, round(sum(n / total * log2(n * total / of_code / of_label)), 10) AS gain
+         FROM counts GROUP BY name ORDER BY gain DESC, name LIMIT 5)
+SELECT row_id, split, classed.label, list(name ORDER BY gain DESC, name) AS selected,
+       list(code::INTEGER ORDER BY gain DESC, name) AS features
+FROM coded JOIN best USING (name) JOIN classed USING (row_id) GROUP BY ALL
+"""

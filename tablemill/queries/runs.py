@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import product
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,18 +14,20 @@ from tablemill.jobs import dashboard, runs
 from tablemill.jobs.retraining import retrain_by_period
 from tablemill.jobs.training import RunResult, TrainingRun
 from tablemill.jobs.workspace import Workspace
-from tablemill.models.base import Roles
+from tablemill.models.base import CONFIDENCE, Roles
 from tablemill.models.baselines import NullRegressor
 from tablemill.models.linear import LeastSquares
 from tablemill.models.logistic import LOG_ODDS, LogisticClassifier
 from tablemill.models.mllib import MllibLearner
 from tablemill.models.neighbours import KnnClassifier
+from tablemill.models.tree import LEAF_DEPTH
 from tablemill.operators.domains import NullOutOfRange
-from tablemill.operators.metrics import METRICS, PREDICTION, Metric, metric_columns, named_metrics
+from tablemill.operators.metrics import METRICS, PREDICTION, PROBABILITIES, Metric, metric_columns, named_metrics
 from tablemill.operators.missing import CountMissing, MeanImputer, MedianImputer
 from tablemill.operators.outliers import ZScoreOutliers
 from tablemill.operators.preparation import Preparation
 from tablemill.operators.splitting import SPLIT, TEST
+from tablemill.plans import recipes
 from tablemill.plans.model_plan import ModelPlan
 from tablemill.plans.recipes import LINEAR_CONFIGS, RECORDED_AT, VALIDATION_FROM, is_training_row, split_by_year
 from tablemill.plans.registry import ModelConfig, register_model, select_model
@@ -35,9 +38,10 @@ from tablemill.queries.inputs import (
     complete_biopsies,
     diagnosed_biopsies,
     regression_spec,
+    training_rows,
 )
 from tablemill.sources.artifacts import load_state, save_state
-from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec
+from tablemill.sources.catalog import CLASSIFICATION, REGRESSION, DatasetSpec, Field
 from tablemill.sources.tables import MACHINE_FEATURES, MALIGNANT, MEASUREMENTS, SCORES, Tables
 
 
@@ -107,7 +111,7 @@ def training_run_knn(spark: SparkSession, sf_dir: str) -> DataFrame:
         grid={"k": (1, 3, 5, 7)},
         scored_splits=(TEST,),
     )
-    training = TrainingRun(Workspace.scratch(spark), "biopsies", "knn", plan)
+    training = TrainingRun(Workspace.scratch(spark), "biopsies", "knn", plan, calendar=recipes.YEARS)
     result = training.complete(lambda: split_by_year(diagnosed_biopsies(Tables(spark, sf_dir))))
     chosen = F.col("setting_rank") == 1
     return result.validation.select(
@@ -152,6 +156,50 @@ def training_run_configured(spark: SparkSession, sf_dir: str) -> DataFrame:
     return union_all(in_parallel(spark, train_and_predict, specs))
 
 
+def training_run_multiclass(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train a logistic model for the four classes of the cars whose values are all declared.
+
+    Returns each split's saved confusion matrix and per-class metrics, with the mean probability behind every cell.
+    """
+    tables = Tables(spark, sf_dir)
+    cars, config = tables["cars"], ModelConfig.of(recipes.CAR_SOFTMAX_CONFIG)
+    spec = tables.catalog["cars"].with_learned_levels(training_rows(cars))
+    result = runs.train_on_table(config, spec, cars, "row_id", Workspace.scratch(spark))
+
+    cell, by_class = [SPLIT, "label", PREDICTION], F.explode(PROBABILITIES).alias(PREDICTION, "probability")
+    probabilities = result.predictions.select(SPLIT, F.col(spec.label).alias("label"), by_class)
+    means = probabilities.groupBy(cell).agg(F.avg("probability").alias("mean_probability"))
+    of_label = result.reports["class_metrics"].withColumnRenamed("class_name", "label")
+    joined = means.join(result.reports["confusion_matrix"], cell, "left").join(of_label, [SPLIT, "label"])
+    n_rows = F.coalesce("n_pairs", F.lit(0)).alias("n_rows")
+    return joined.select(*cell, n_rows, "mean_probability", "precision", "recall", "f1")
+
+
+def training_run_continuous_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Grow an exact tree for the three age classes on unbinned measurements, and prune it on the validation split.
+
+    Returns the saved prediction of every shellfish, which is null if a measurement is missing.
+    """
+    config, spec = ModelConfig.of(recipes.RING_TREE_CONFIG), regression_spec("shellfish", RINGS)
+    result = runs.train_on_table(config, spec, Tables(spark, sf_dir)["shellfish"], "row_id", Workspace.scratch(spark))
+    return result.predictions.select("row_id", LEAF_DEPTH, PREDICTION, CONFIDENCE)
+
+
+def training_run_open_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train ridge regression for machine performance with a weight for every vendor and every model name.
+
+    Returns the exported model's prediction for every machine, with those two weights.
+    """
+    numbers = regression_spec("machines", PERFORMANCE)
+    names = [Field(name, "string", "id", "nominal") for name in ("vendor", "model_name")]
+    config, spec = ModelConfig.of(recipes.NAMED_MACHINES_CONFIG), replace(numbers, fields=(*names, *numbers.fields))
+    machines = Tables(spark, sf_dir)["machines"].select("row_id", RECORDED_AT, *spec.names())
+    workspace = Workspace.scratch(spark)
+    runs.train_on_table(config, spec, machines, "row_id", workspace)
+    predicted = load_state(workspace.model(spec.name, config.name)).predict(machines)
+    return predicted.selectExpr("row_id", "vendor_weight", "model_name_weight AS model_weight", PREDICTION)
+
+
 def tune_cross_validated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Choose the number of neighbours for machine performance over five folds, refit it, and test it once."""
     config = ModelConfig(

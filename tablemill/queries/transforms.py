@@ -6,8 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemill.operators.binning import EqualFrequencyBinner, EqualWidthBinner
 from tablemill.operators.encoding import EncodeOrdinal, IndexEncoder, OneHotEncoder
-from tablemill.operators.extraction import Assemble, Derive, PrincipalComponents, rank_by_information_gain
+from tablemill.operators.extraction import (
+    Assemble,
+    Derive,
+    PrincipalComponents,
+    VectorComponents,
+    rank_by_information_gain,
+)
 from tablemill.operators.scaling import Affine, Log1p, MinMaxScaler, SquareRoot, StandardScaler, TransformNumeric
+from tablemill.operators.sparse import SparseAssembler
 from tablemill.plans.recipes import RING_CLASS, calendar_cycles
 from tablemill.queries.inputs import fit_and_apply, training_rows
 from tablemill.sources.tables import MACHINE_FEATURES, MEASUREMENTS, SCORES, VOTES, WEATHER, Tables
@@ -109,6 +116,13 @@ def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Assemble(SCORES).transform(Tables(spark, sf_dir)["biopsies"]).select("row_id", "features")
 
 
+def assemble_sparse_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A machine's six numbers, its vendor and its model name as one sparse vector, with a slot per training value."""
+    assembler = SparseAssembler(MACHINE_FEATURES, ["vendor", "model_name"])
+    assembled = fit_and_apply(assembler, Tables(spark, sf_dir)["machines"]).select("row_id", "features.*")
+    return assembled.toDF("row_id", "n_features", "feature_indices", "feature_values")
+
+
 def select_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The votes ranked by how much they tell about the party, with the best five selected."""
     return rank_by_information_gain(training_rows(Tables(spark, sf_dir)["ballots"]), VOTES, "party", keep=5)
@@ -118,3 +132,9 @@ def project_pca(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seven closely correlated shellfish measurements on their top three principal components."""
     projected = fit_and_apply(PrincipalComponents(MEASUREMENTS, 3), Tables(spark, sf_dir)["shellfish"])
     return projected.select("row_id", "pc1", "pc2", "pc3")
+
+
+def project_pca_wide(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the top eight principal components of them all; null for an incomplete one."""
+    embeddings = Tables(spark, sf_dir)["embeddings"]
+    return VectorComponents("embedding", 8).fit(embeddings).transform(embeddings).select("vec_id", "components")

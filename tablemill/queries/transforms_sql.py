@@ -121,3 +121,21 @@ ranked AS (SELECT *, row_number() OVER (ORDER BY round(gain, 10) DESC, field_nam
            FROM gains)
 SELECT *, feature_rank <= 5 AS selected FROM ranked
 """
+
+SPARSE_MACHINE_VECTORS = f"""
+WITH slots AS (
+    SELECT *, {len(MACHINE_FEATURES)} - 1 + row_number() OVER (ORDER BY is_model, name) AS slot
+    FROM (SELECT DISTINCT unnest([false, true]) AS is_model, unnest([vendor, model_name]) AS name
+          FROM machines WHERE {TRAINING})
+    WHERE name IS NOT NULL),
+spread AS (
+    SELECT row_id, {each("@ IS NOT NULL", MACHINE_FEATURES, " AND ")} AS is_complete,
+           range({len(MACHINE_FEATURES)}) || [v.slot, m.slot] AS places,
+           [{each("@::DOUBLE", MACHINE_FEATURES)}, (v.slot IS NOT NULL)::DOUBLE, (m.slot IS NOT NULL)::DOUBLE] AS cells
+    FROM machines LEFT JOIN slots v ON NOT v.is_model AND v.name = vendor
+                  LEFT JOIN slots m ON m.is_model AND m.name = model_name),
+marked AS (SELECT *, CASE WHEN is_complete THEN [cell <> 0 FOR cell IN cells] END AS is_filled FROM spread)
+SELECT row_id, CASE WHEN is_complete THEN {len(MACHINE_FEATURES)} + (SELECT count(*) FROM slots) END AS n_features,
+       list_where(places, is_filled) AS feature_indices, list_where(cells, is_filled) AS feature_values
+FROM marked
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablemill.execution import checkpoint, union_all
 from tablemill.functions.hashing import portable_draw
 from tablemill.jobs import validation
-from tablemill.jobs.runs import compare_on_holdout
+from tablemill.jobs.runs import compare_on_holdout, train_on_table
 from tablemill.jobs.workspace import Workspace
 from tablemill.models.base import Learner, Roles
 from tablemill.models.baselines import (
@@ -20,7 +20,6 @@ from tablemill.models.linear import LeastSquares, LinearDiscriminant
 from tablemill.models.neighbours import KnnClassifier, KnnRegressor
 from tablemill.models.network import NeuralNetwork
 from tablemill.models.tree import DecisionTree
-from tablemill.operators.binning import EqualFrequencyBinner
 from tablemill.operators.encoding import EncodeOrdinal
 from tablemill.operators.metrics import PREDICTION, named_metrics, with_spread
 from tablemill.operators.missing import MeanImputer, MedianImputer
@@ -38,7 +37,7 @@ from tablemill.operators.splitting import (
 )
 from tablemill.plans import recipes
 from tablemill.plans.model_plan import ModelPlan
-from tablemill.plans.registry import SLIGHT_SHRINKAGE, TREE_BINS
+from tablemill.plans.registry import SLIGHT_SHRINKAGE, ModelConfig
 from tablemill.queries.inputs import (
     DIAGNOSIS,
     RING_CLASSES,
@@ -51,12 +50,13 @@ from tablemill.sources.tables import MEASUREMENTS, SCORES, Tables
 
 FOLDS = 5
 TRIALS = 10
+PENALTIES = tuple(10 ** (-step / 3) for step in range(18))
 
 
 def validate_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well the shell's weight alone predicts rings, on the validation split; the test split stays unread."""
     plan = ModelPlan(LeastSquares(), Roles(["shell_weight"], "rings"), named_metrics("mse", "rmse", "mae", "r2"))
-    return validation.validate_holdout(recipes.split_by_year(Tables(spark, sf_dir)["shellfish"]), plan)
+    return validation.validate_holdout(recipes.split_by_year(Tables(spark, sf_dir)["shellfish"]), plan, recipes.YEARS)
 
 
 def cross_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -110,10 +110,27 @@ def tune_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     shellfish = RINGS.usable(recipes.split_by_year(Tables(spark, sf_dir)["shellfish"]))
     grid = {"k": (1, 5, 15, 25), "gamma": (0, 100, 1000)}
     plan = ModelPlan(KnnRegressor(decimals=10, allow_empty=True), RINGS, named_metrics("mse"), grid=grid)
-    tuning = validation.tune(plan, training_rows(shellfish), rows_in(shellfish, VALIDATION), decimals=8)
+    tuning = validation.tune(plan, training_rows(shellfish), rows_in(shellfish, VALIDATION, recipes.YEARS), decimals=8)
     return tuning.ranking.select(*grid, "n_validation", "mse", "setting_rank")
 
 
+def tune_successive_halving(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Choose among eighteen penalties for a logistic model of the age classes, giving up early on the poor ones.
+
+    Returns each penalty with the rung that it reached, the passes spent on it, and its validation loss by then.
+    """
+    config = ModelConfig(
+        "linear",
+        grid={"penalty": PENALTIES},
+        halving={"iterations": 3, "factor": 3},
+        metrics=["log_loss", "accuracy"],
+        class_edges=recipes.RING_CLASS_EDGES,
+    )
+    tables, workspace = Tables(spark, sf_dir), Workspace.scratch(spark)
+    result = train_on_table(config, tables.catalog["shellfish"], tables["shellfish"], "row_id", workspace)
+    return result.validation.select("penalty", "rung", "iterations", "converged", *config.metrics, "setting_rank")
+
+
 def repeated_holdout_nearest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy of the single nearest biopsy over ten random holdouts that any tool with MD5 can repeat."""
     share = recipes.BIOPSY_TRAIN_SHARE
@@ -141,7 +158,7 @@ def ring_class_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     plans = {
         "null_model": plan(NullClassifier()),
         "knn": plan(KnnClassifier(k=5, decimals=9), standardize=standardize),
-        "tree": plan(DecisionTree(), discretize=EqualFrequencyBinner(MEASUREMENTS, TREE_BINS)),
+        "tree": plan(DecisionTree()),
         "discriminant": plan(LinearDiscriminant(SLIGHT_SHRINKAGE)),
         "network": plan(NeuralNetwork(hidden=(5,)), standardize=standardize),
     }

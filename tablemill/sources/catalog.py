@@ -26,6 +26,7 @@ MAX_LEARNED_LEVELS = 100_000
 RESERVED_NAMES = (
     *("line_id", "file_name", "line_no", "recorded_at", "batch_id", "split", "fold", "setting_no"),
     *("prediction", "confidence", "probability", "log_odds", "neighbour_id", "neighbour_radius", "n_voters", "n_votes"),
+    *("probabilities", "leaf_depth"),
 )
 
 
@@ -98,6 +99,26 @@ class DatasetSpec:
         ignored = set(self.features) - chosen
         return replace(self, fields=tuple(replace(f, role="ignore") if f.name in ignored else f for f in self.fields))
 
+    def with_categories(self, names: Iterable[str]) -> DatasetSpec:
+        """This dataset, with the named nominal fields as features whose levels are open, whatever their role was."""
+        chosen = set(names)
+        for name in chosen:
+            require_one_of(name, set(self.names(kind="nominal")) - {self.label}, f"category of {self.name}")
+        opened = tuple(replace(f, role="feature", levels=None) if f.name in chosen else f for f in self.fields)
+        return replace(self, fields=opened)
+
+    def with_classes(self, count: int) -> DatasetSpec:
+        """This dataset as it is once its numeric label has been turned into that many classes from 0."""
+        if self.task != REGRESSION:
+            raise ConfigError(f"the label of {self.name!r} has classes already")
+        label = Field(self.label, "int", "label", "ordinal", tuple(map(str, range(count))))
+        return replace(self, task=CLASSIFICATION, fields=tuple(label if f.role == "label" else f for f in self.fields))
+
+    @property
+    def open_categories(self) -> tuple[str, ...]:
+        """The features that are neither numbers nor have declared levels."""
+        return tuple(f.name for f in self.fields if f.role == "feature" and f.kind != "numeric" and not f.levels)
+
     def with_learned_levels(self, train: DataFrame) -> DatasetSpec:
         """This dataset, with the distinct training values of each open category as its levels, by code point."""
 

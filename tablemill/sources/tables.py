@@ -76,6 +76,7 @@ SCHEMAS = {
         "revision_id bigint, sample_code bigint, change_kind string, field_name string, new_value int, "
         "revised_at timestamp_ntz"
     ),
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "track_files": "file_name string, file_text string",
     "model_runs": (
         "run_id bigint, model_name string, dataset string, run_mode string, fold int, "

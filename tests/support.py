@@ -15,6 +15,8 @@ SPARK_TYPES = {
     "INTEGER": "int",
     "TIMESTAMP": "timestamp_ntz",
     "INTEGER[]": "array<int>",
+    "BIGINT[]": "array<bigint>",
+    "VARCHAR[]": "array<string>",
     "DOUBLE[]": "array<double>",
 }
 

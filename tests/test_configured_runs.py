@@ -2,6 +2,7 @@
 
 import json
 import os
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -96,13 +97,60 @@ def test_configured_stages_change_the_features_and_log_the_rows_they_leave(frame
 
 @pytest.mark.parametrize(
     "wrong",
-    [{"stages": [{"stage": "polish"}]}, {"stages": [{"stage": "clip", "top": 1}]}, {"features": ["kind"]}, {"fold": 2}],
+    [
+        {"stages": [{"stage": "polish"}]},
+        {"stages": [{"stage": "clip", "top": 1}]},
+        {"stages": [{"stage": "impute_constant"}]},
+        {"features": ["kind"]},
+        {"fold": 2},
+        {"categories": ["height"]},
+        {"class_edges": [1]},
+        {"metrics": ["log_loss"]},
+        {"halving": {}},
+        {"settings": {"prune": True}, "folds": 3},
+    ],
 )
 def test_a_config_that_does_not_fit_is_refused(wrong):
     with pytest.raises(ConfigError):
         select_model(ModelConfig.of({"name": "tree", **wrong}), PLANTS)
 
 
+def test_a_run_is_resumed_only_with_the_split_and_dataset_that_it_began_with(frame, location):
+    rows, workspace = frame(PLANT_ROWS, [(key, 1.0, "sand", "herb") for key in range(10)]), Workspace(location)
+
+    def train(weights, spec=PLANTS, resume=True):
+        config = ModelConfig("null_model", split={"method": "ordered", "weights": weights})
+        return split_sizes(train_on_table(config, spec, rows, "key", workspace, resume=resume))
+
+    assert train([3, 1, 1]) == train((3, 1, 1)) == [("herb", 6, 2, 2)]
+    with pytest.raises(ConfigError, match="another split"):
+        train([1, 1, 8])
+    with pytest.raises(ConfigError, match="another dataset"):
+        train([3, 1, 1], replace(PLANTS, has_header=True))
+    assert train([1, 1, 8], resume=False) == [("herb", 1, 1, 8)]
+
+
+def test_a_dataset_config_selects_features_for_the_data_job_and_for_a_model(plant_files, frame, location):
+    stages = [
+        {"stage": "derive", "expressions": {"noise": "int(height * 10) % 3"}},
+        {"stage": "impute_constant", "columns": ["soil"], "value": "?", "indicators": True},
+        {"stage": "index", "columns": ["soil"]},
+        {"stage": "bin_by_edges", "columns": ["height"], "edges": [30]},
+        {"stage": "select", "keep": 2},
+    ]
+    plant_files.describe(PLANTS, {"split": {"method": "stratified"}, "stages": stages})
+    assert main(["prepare", "--data", plant_files.data.path.removesuffix(".data"), "--output", location.path]) == 0
+    saved = Workspace(location).run("plants-features")
+    assert saved.table("prepared").read().columns == ["line_id", "split", "kind", "selected_1", "selected_2"]
+
+    preparation = load_state(saved.table("preparation"))
+    unlabelled = frame("height double, soil string", [(1.0, "sand"), (40.0, "clay"), (50.0, None)])
+    assert preparation.steps["select"].columns == ("soil", "height")
+    assert rows_of(preparation.transform(unlabelled), "selected_1", "selected_2") == [(-1, 1), (0, 1), (1, 0)]
+    trained = run_on_files("tree", plant_files, "training", Workspace(location)).model
+    assert rows_of(trained.predict(unlabelled.dropna()), "selected_2", "prediction") == [(0, "herb"), (1, "tree")]
+
+
 def test_tuning_over_folds_saves_every_score_and_needs_two_folds(frame, location):
     config = ModelConfig("knn", grid={"k": [7, 1]}, folds=4, split={"method": "ordered", "weights": [1, 0, 0]})
     rows = frame(PLANT_ROWS, [(2 * no, no + 50.0 * (no > 3), "sand", "ht"[no > 3]) for no in range(6)])

@@ -18,6 +18,7 @@ from tablemill.models.logistic import LogisticClassifier
 from tablemill.models.mllib import MllibLearner, as_examples
 from tablemill.models.neighbours import KnnClassifier, KnnRegressor, TypicalInstanceClassifier
 from tablemill.models.network import NetworkModel, NeuralNetwork, unpack_layers
+from tablemill.models.ridge import RidgeRegressor
 from tablemill.models.tree import DecisionTree
 from tablemill.queries import features, models, runs, transforms, validation
 from tablemill.queries.shared_sql import (
@@ -277,6 +278,8 @@ def toy(frame):
     [
         LeastSquares(),
         LogisticClassifier(),
+        LogisticClassifier(softmax=True, max_iterations=3),
+        RidgeRegressor(),
         LinearDiscriminant(),
         DecisionTree(max_depth=3),
         NeuralNetwork(max_iterations=5),

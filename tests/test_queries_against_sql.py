@@ -56,6 +56,7 @@ STATEMENTS = {
     features.feature_job_shellfish: features_sql.PREPARED_SHELLFISH,
     features.feature_job_machines: features_sql.PREPARED_MACHINES,
     features.feature_job_fires: features_sql.PREPARED_FIRES,
+    features.feature_selection_job: features_sql.SELECTED_FIRE_FEATURES,
     features.write_processed: features_sql.MACHINES_BY_SPLIT,
     features.write_processed_increment: features_sql.FIRES_AFTER_TWO_LOADS,
     exports.export_model: exports_sql.SHELLFISH_MODEL_STATE,
@@ -83,6 +84,7 @@ STATEMENTS = {
     transforms.standardize_zscore: transforms_sql.STANDARDIZED_WEATHER,
     transforms.derive_features: transforms_sql.DERIVED_MACHINE_FEATURES,
     transforms.assemble_features: transforms_sql.SCORE_VECTORS,
+    transforms.assemble_sparse_features: transforms_sql.SPARSE_MACHINE_VECTORS,
     transforms.select_features: transforms_sql.VOTES_BY_INFORMATION_GAIN,
     splits.split_ordered: splits_sql.SHELLFISH_IN_TIME_ORDER,
     validation.validate_holdout: validation_sql.SHELL_WEIGHT_HOLDOUT_ERRORS,
@@ -95,6 +97,7 @@ STATEMENTS = {
     neighbours.knn_classifier_hamming: neighbours_sql.PARTY_BY_SIMILAR_BALLOTS,
     neighbours.knn_regressor: neighbours_sql.PERFORMANCE_OF_NEAREST_MACHINES,
     neighbours.typical_instances: neighbours_sql.BIOPSY_TYPICALITY,
+    neighbours.typical_measurements: neighbours_sql.MOST_TYPICAL_SHELLFISH,
     neighbours.typical_instances_classifier: neighbours_sql.ACCURACY_BY_STORE,
     models.null_classifier: models_sql.MOST_COMMON_CAR_CLASS,
     models.null_regressor: models_sql.MEAN_RINGS,
@@ -103,6 +106,8 @@ STATEMENTS = {
     evaluation.metrics_report: evaluation_sql.SHELLFISH_MODEL_COMPARISON,
     evaluation.evaluate: evaluation_sql.ESTIMATE_ERRORS,
     evaluation.evaluate_alignment: evaluation_sql.RUN_ALIGNMENT,
+    evaluation.evaluate_saved_results: evaluation_sql.METRICS_BY_SPLIT_AND_OVERALL,
+    evaluation.metric_roc_curve: evaluation_sql.OLDEST_CLASS_CURVES,
     evaluation.metric_accuracy: evaluation_sql.ACCURACY_BY_RUN_AND_SPLIT,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_BY_RUN,
     evaluation.metric_precision_recall: evaluation_sql.PRECISION_AND_RECALL_BY_RUN,
@@ -126,12 +131,25 @@ JOIN_WHAT_THEY_LEARN = [
     neighbours.typical_instances,
     validation.tune_grid,
 ]
-REFUSE_WITHOUT_TRAINING = [runs.training_run, runs.training_run_knn, models.null_classifier, models.null_regressor]
+REFUSE_WITHOUT_TRAINING = [
+    runs.training_run,
+    runs.training_run_knn,
+    runs.training_run_multiclass,
+    runs.training_run_continuous_tree,
+    runs.training_run_open_categories,
+    features.feature_selection_job,
+    models.null_classifier,
+    models.null_regressor,
+]
 CARRY_ON_WITHOUT_TRAINING = [
     runs.training_run_all_datasets,
     runs.training_run_resume,
     validation.tune_grid,
-    *[query for query in STATEMENTS if query.__module__ in (features.__name__, neighbours.__name__)],
+    *[
+        query
+        for query in STATEMENTS
+        if query.__module__ in (features.__name__, neighbours.__name__) and query not in REFUSE_WITHOUT_TRAINING
+    ],
     exports.export_model,
     exports.export_logs,
     cleaning.impute_mean,
@@ -148,7 +166,10 @@ REPORT_ON_EMPTY_TABLES = [
     profiles.profile_numeric,
     profiles.target_histogram,
     evaluation.evaluate_alignment,
+    evaluation.evaluate_saved_results,
     evaluation.metric_relative_deviation,
+    evaluation.metric_roc_curve,
+    neighbours.typical_measurements,
     validation.repeated_holdout_nearest,
     streams.stream_state_refit,
 ]

@@ -2,14 +2,22 @@
 
 import itertools
 import math
-from datetime import datetime
+from datetime import date, datetime
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablemill.operators.keys import with_row_key
-from tablemill.operators.splitting import assign_folds, split_ordered, split_random, split_stratified
+from tablemill.operators.splitting import (
+    SPLITS,
+    Calendar,
+    assign_folds,
+    rows_in,
+    split_ordered,
+    split_random,
+    split_stratified,
+)
 from tablemill.queries import splits
 from tests.support import assert_rows, connect, rows_of, select
 
@@ -98,3 +106,11 @@ def test_keys_tell_lookalikes_apart_and_survive_new_rows(frame):
     assert len({row[0] for row in keyed}) == len(rows)
     assert sorted(row[-1] for row in keyed if row[3] != noon) == list(range(1, 26))
     assert set(keyed) < set(rows_of(with_row_key(frame(schema, rows[::-1] * 2))))
+
+
+def test_tables_that_were_split_at_different_days_keep_their_own_splits(frame):
+    rows = frame("recorded_at timestamp_ntz", [(datetime(year, 6, 1),) for year in range(2020, 2025)])
+    early, late = (Calendar("recorded_at", date(year, 1, 1), date(year + 1, 1, 1)) for year in (2021, 2023))
+    both = early.assign(rows).union(late.assign(rows))
+    assert [rows_in(both, split).count() for split in SPLITS] == [4, 2, 4]
+    assert [rows_in(late.assign(rows), split, late).count() for split in SPLITS] == [3, 1, 1]
