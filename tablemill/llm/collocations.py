@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablemill.errors import ConfigError
 from tablemill.execution import Materialized, checkpoint, literal_rows, materialize, shuffle_partitions
 from tablemill.llm.frames import whole_text
-from tablemill.llm.phrase_counts import PhraseCounter
+from tablemill.llm.phrase_counts import PhraseCounter, count_words
 from tablemill.primitives.lookup import lookup
 
 UNKNOWN_LANGUAGE = "und"
@@ -63,10 +63,11 @@ def mine_collocations(documents: DataFrame, wanted: Collocations = Collocations(
     are ignored. A language without candidates has no rows, nor has an empty table.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang")
-    counter = PhraseCounter(documents.select(lang, whole_text()))
-    roots = _frequent_words(counter.words(), wanted)
+    texts = documents.select(lang, whole_text())
+    roots = _frequent_words(count_words(texts), wanted)
+    counter = PhraseCounter(texts, roots)
     leaders = Materialized(literal_rows(documents.sparkSession, [], _LEADERS), 0, 0)
-    for band in _bands(roots, wanted):
+    for band in _bands(roots.rows, wanted):
         opened = _promising(band, leaders, wanted)
         while opened.count:
             counts = materialize(counter.around(opened, wanted.max_words).where(F.col("count") >= wanted.min_count))
@@ -75,13 +76,13 @@ def mine_collocations(documents: DataFrame, wanted: Collocations = Collocations(
     return leaders.rows
 
 
-def _frequent_words(words: DataFrame, wanted: Collocations) -> DataFrame:
+def _frequent_words(words: DataFrame, wanted: Collocations) -> Materialized:
     """The first frontier. A node has its ``lang``, ``phrase``, the language's ``n`` and its prefixes' ``counts``."""
     own = F.when(F.col("count") >= wanted.min_count, F.col("phrase")).alias("phrase")
     lumped = checkpoint(words.groupBy("lang", own).agg(F.sum("count").alias("count")))
     totals = materialize(lumped.groupBy("lang").agg(F.sum("count").alias("n")))
     frequent = lookup(lumped.dropna(subset="phrase"), totals, ["lang"])
-    return frequent.select(*_PHRASE_KEY, "n", F.array("count").alias("counts"))
+    return materialize(frequent.select(*_PHRASE_KEY, "n", F.array("count").alias("counts")))
 
 
 def _bands(roots: DataFrame, wanted: Collocations) -> Iterator[DataFrame]:

@@ -1,14 +1,14 @@
-"""Exact counts of chosen phrases, from a corpus that is split into words only once.
+"""Exact counts of chosen phrases, in many cheap passes over a compact copy of the corpus.
 
-The corpus is kept as blocks of word codes. A pass over them is told what to count by a Bloom filter of bounded size.
-The filter only decides which phrases are counted. They are then added up by their spelling, so a false positive costs
-time but changes no count.
+No frequent phrase has a rare word in it. So once the words are counted, the corpus is saved as blocks of small codes in
+which only the frequent words are left. A pass over them is told what to count by a Bloom filter of bounded size. The
+filter only decides what is kept or counted. Phrases are added up by spelling, so a false positive changes no count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.execution import Materialized
-from tablemill.llm.arrays import combine, in_slices, to_binaries, to_ragged
+from tablemill.llm.arrays import changes, combine, in_slices, to_binaries, to_ragged
 from tablemill.llm.frames import save_table
 from tablemill.llm.words import text_hashes
 
@@ -27,60 +27,56 @@ BLOCK_BYTES = 4 * 1024 * 1024
 MAX_FILTER_SLOTS = 1 << 22
 
 _COUNTS = "lang string, phrase string, count bigint"
+_MARKS = "slot bigint, bits bigint"
 _PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 _ENDS_PIECE = np.isin(np.arange(256), list(_PIECE_ENDS))
 _IN_WORD = ~np.isin(np.arange(256), list(_PIECE_ENDS + b" \t"))
-# The code that stands before, between and after the pieces of a block.
+# The code that stands before, between and after the runs of words in a block.
 _GAP = 0
-# What the filter says of a phrase: that it begins one of interest, and whether to count it or its extensions.
-_ON_PATH, _ITSELF, _WITH_NEXT, _WITH_PREVIOUS = range(1, 5)
-_BLOCK_TYPES = {
-    "langs": pa.string(),
-    "words": pa.string(),
-    "lang_codes": pa.int32(),
-    "hashes": pa.uint32(),
-    "codes": pa.int32(),
-}
-_BLOCK_SCHEMA = pa.schema({name: pa.list_(kind) for name, kind in _BLOCK_TYPES.items()})
+# What a filter says of a phrase: to count it, to count it with a word after or before it, and that more may follow.
+_ITSELF, _WITH_NEXT, _WITH_PREVIOUS, _GOES_ON = _ROLES = range(4)
 
 
-class PhraseCounter:
-    """Counts in rows of ``lang`` and ``text``, neither null. A phrase never crosses punctuation or a line end."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """The ``count`` of every word, as a ``phrase``, in rows of ``lang`` and ``text``, neither null."""
+    return _added_up(texts.mapInArrow(_count_words, _COUNTS))
+
 
-    def __init__(self, texts: DataFrame):
-        self._blocks = save_table(texts.mapInArrow(_encode, "block binary"))
+class PhraseCounter:
+    """Counts phrases of the given ``words``. A phrase never crosses punctuation or a line end."""
 
-    def words(self) -> DataFrame:
-        """The ``count`` of every word, as a ``phrase``, in each ``lang``."""
-        return _added_up(self._blocks.mapInArrow(_count_words, _COUNTS))
+    def __init__(self, texts: DataFrame, words: Materialized):
+        self._blocks = save_table(texts.mapInArrow(partial(_encode, _filter_of(words, 2)), "block binary"))
 
     def around(self, phrases: Materialized, max_words: int) -> DataFrame:
-        """Like :meth:`words`, for at least these: what is left of each given ``phrase`` after any of its first words,
-        the phrase with one more word after it and, unless it is a single word, with one more before it.
+        """Like :func:`count_words`, for at least these: what is left of each given ``phrase`` after any of its first
+        words, the phrase with one more word after it and, unless it is a single word, with one more before it.
         """
-        n_slots = min(1 << (2 * phrases.count).bit_length(), MAX_FILTER_SLOTS)
-        marking = partial(_mark, n_slots, max_words)
-        marks = phrases.rows.select("lang", "phrase").mapInArrow(marking, "slot bigint, bits bigint")
-        filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-        slots = np.zeros(n_slots, np.uint64)
-        slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-        wanted = self._blocks.sparkSession.sparkContext.broadcast(slots)
-        return _added_up(self._blocks.mapInArrow(partial(_count_wanted, wanted, max_words), _COUNTS))
+        counting = partial(_count_wanted, _filter_of(phrases, max_words), max_words)
+        return _added_up(self._blocks.mapInArrow(counting, _COUNTS))
 
 
 def _added_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
+def _filter_of(phrases: Materialized, max_words: int) -> Broadcast:
+    slots = np.zeros(min(1 << (2 * phrases.count).bit_length(), MAX_FILTER_SLOTS), np.uint64)
+    marks = phrases.rows.select("lang", "phrase").mapInArrow(partial(_mark, len(slots), max_words), _MARKS)
+    filled = marks.groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
+    slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    return phrases.rows.sparkSession.sparkContext.broadcast(slots)
+
+
 @dataclass(frozen=True)
 class _Block:
-    """Some texts as ``codes``. A code stands for a word of one language, and indexes the three arrays before it."""
+    """Some texts as ``codes``. A code stands for a word of one language, and indexes the other arrays but ``langs``."""
 
     langs: pa.Array
     words: pa.Array
     lang_codes: np.ndarray
-    hashes: np.ndarray
     codes: np.ndarray
+    hashes: np.ndarray | None = None
 
     @classmethod
     def of(cls, langs: pa.Array, texts: pa.Array) -> _Block:
@@ -95,95 +91,118 @@ class _Block:
         languages, n_spellings = langs.cast(pa.string()).dictionary_encode(), len(spelt.dictionary) + 1
         first_words = np.searchsorted(starts, text_offsets)
         of_language = np.repeat(languages.indices.to_numpy().astype(np.int64), np.diff(first_words))
-        gaps = np.union1d(first_words, np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[data])))
-        pairs = np.insert(of_language * n_spellings + spelt.indices.to_numpy() + 1, gaps, _GAP)
+        follows_gap = np.zeros(len(starts) + 1, bool)
+        follows_gap[first_words] = follows_gap[np.searchsorted(starts, np.flatnonzero(_ENDS_PIECE[data]))] = True
+        pairs = np.insert(of_language * n_spellings + spelt.indices.to_numpy() + 1, np.flatnonzero(follows_gap), _GAP)
         coded = pa.array(pairs).dictionary_encode()
 
         lang_codes, spelling = np.divmod(coded.dictionary.to_numpy(), n_spellings)
-        spellings = pa.concat_arrays([pa.array([b""]), spelt.dictionary]).view(pa.string())
-        hashes = combine(text_hashes(languages.dictionary)[lang_codes], text_hashes(spellings)[spelling])
-        words = spellings.take(spelling)
-        return cls(languages.dictionary, words, lang_codes, hashes.astype(np.uint32), coded.indices.to_numpy())
+        words = pa.concat_arrays([pa.array([b""]), spelt.dictionary]).view(pa.string()).take(spelling)
+        return cls(languages.dictionary, words, _narrow(lang_codes), coded.indices.to_numpy())
+
+    def hashed(self) -> _Block:
+        hashes = combine(text_hashes(self.langs)[self.lang_codes], text_hashes(self.words))
+        return replace(self, hashes=hashes.astype(np.uint32))
+
+    def keeping(self, is_kept: np.ndarray) -> _Block:
+        """This block with a gap in place of each run of other words."""
+        is_kept[_GAP] = True
+        codes = _narrow((np.cumsum(is_kept) - 1) * is_kept)[self.codes]
+        codes = codes[changes(codes) | (codes != _GAP)]
+        return _Block(self.langs, self.words.filter(is_kept), self.lang_codes[is_kept], codes, self.hashes[is_kept])
 
     def to_bytes(self) -> bytes:
-        parts = [pa.array(getattr(self, name), kind) for name, kind in _BLOCK_TYPES.items()]
-        row = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
-        return pa.record_batch(row, _BLOCK_SCHEMA).serialize().to_pybytes()
+        row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in vars(self).items()})
+        return row.schema.serialize().to_pybytes() + row.serialize().to_pybytes()
 
     @classmethod
-    def read_all(cls, batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
-        for batch in batches:
-            for saved in batch["block"]:
-                row = pa.ipc.read_record_batch(pa.py_buffer(saved.as_py()), _BLOCK_SCHEMA)
-                langs, words, *numbers = (column.values for column in row.columns)
-                yield cls(langs, words, *(part.to_numpy() for part in numbers))
+    def from_bytes(cls, saved: bytes) -> _Block:
+        langs, words, *numbers = (column.values for column in pa.ipc.open_stream(saved).read_next_batch().columns)
+        return cls(langs, words, *(part.to_numpy() for part in numbers))
 
     def extended(self, starts: np.ndarray, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Of windows of that many words and their hashes, those that can take in one more word, having done so."""
         following = self.codes[starts + size]
         goes_on = following != _GAP
-        return starts[goes_on], combine(hashes[goes_on], self.hashes[following[goes_on]])
+        return starts[goes_on], combine(hashes[goes_on].astype(np.uint64), self.hashes[following[goes_on]])
 
     def tally(self, starts: np.ndarray, size: int) -> pa.RecordBatch:
-        """How often each phrase occurs among the given windows."""
-        windows = pa.table({str(step): self.codes[starts + step] for step in range(size)})
-        distinct = windows.group_by(windows.column_names, use_threads=False).aggregate([([], "count_all")])
-        codes = [distinct[name].to_numpy() for name in windows.column_names]
+        """How often each phrase occurs among the given windows, leaving out those that begin or end with a gap."""
+        if size == 1:
+            counts = np.bincount(self.codes[starts])
+            codes, counts = [np.flatnonzero(counts)], counts[counts > 0]
+        else:
+            windows = pa.table({str(step): self.codes[starts + step] for step in range(size)})
+            distinct = windows.group_by(windows.column_names, use_threads=False).aggregate([([], "count_all")])
+            *codes, counts = (distinct[name].to_numpy() for name in (*windows.column_names, "count_all"))
+        is_phrase = (codes[0] != _GAP) & (codes[-1] != _GAP)
         columns = {
-            "lang": self.langs.take(self.lang_codes[codes[0]]),
-            "phrase": pc.binary_join_element_wise(*map(self.words.take, codes), " "),
-            "count": distinct["count_all"].to_numpy(),
+            "lang": self.langs.take(self.lang_codes[codes[0][is_phrase]]),
+            "phrase": pc.binary_join_element_wise(*(self.words.take(own[is_phrase]) for own in codes), " "),
+            "count": counts[is_phrase],
         }
         return pa.record_batch(columns)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for texts in in_slices(batches, BLOCK_BYTES):
-        yield pa.record_batch({"block": [_Block.of(texts["lang"], texts["text"]).to_bytes()]})
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
+    return (_Block.of(texts["lang"], texts["text"]) for texts in in_slices(batches, BLOCK_BYTES))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in _Block.read_all(batches):
-        yield block.tally(np.flatnonzero(block.codes != _GAP), 1)
+    for block in _blocks_of(batches):
+        yield block.tally(np.arange(len(block.codes)), 1)
+
+
+def _encode(words: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in map(_Block.hashed, _blocks_of(batches)):
+        yield pa.record_batch({"block": [block.keeping(_roles(words.value, block.hashes)[_WITH_NEXT]).to_bytes()]})
 
 
-def _place(hashes: np.ndarray, role: int, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The filter's slot for each phrase in a role, and its four bits there."""
-    mixed = combine(hashes, role)
-    bits = np.bitwise_or.reduce([np.uint64(1) << (mixed >> shift & 63) for shift in (40, 46, 52, 58)])
-    return (mixed & n_slots - 1).view(np.int64), bits
+def _place(hashes: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """A filter's slot for each phrase, and its four bits there. Each role shifts them one further."""
+    mixed = combine(hashes.astype(np.uint64), 0)
+    bits = [np.uint64(1) << ((mixed >> shift & 0xFF) * (65 - len(_ROLES)) >> 8) for shift in (32, 40, 48, 56)]
+    return (mixed & n_slots - 1).view(np.int64), np.bitwise_or.reduce(bits)
+
+
+def _roles(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """By role and phrase, whether the filter has it."""
+    places, bits = _place(hashes, len(slots))
+    found = slots[places]
+    return np.array([found >> role & bits == bits for role in _ROLES])
 
 
 def _mark(n_slots: int, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        block = _Block.of(batch["lang"], batch["phrase"])
+        block = _Block.of(batch["lang"], batch["phrase"]).hashed()
         starts = np.flatnonzero(block.codes != _GAP)
-        hashes = block.hashes[block.codes[starts]].astype(np.uint64)
+        hashes = block.hashes[block.codes[starts]]
         for size in range(1, max_words + 1):
             is_head, is_tail = block.codes[starts - 1] == _GAP, block.codes[starts + size] == _GAP
             grows = is_head & is_tail & (size < max_words)
-            roles = {_ON_PATH: ..., _ITSELF: is_tail & ~is_head, _WITH_NEXT: grows, _WITH_PREVIOUS: grows & (size > 1)}
-            for role, has_it in roles.items():
-                slots, bits = _place(hashes[has_it], role, n_slots)
-                yield pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})
+            roles = is_tail & ~is_head, grows, grows & (size > 1), ~is_tail
+            slots, bits = _place(hashes, n_slots)
+            bits = np.bitwise_or.reduce([bits * roles[role] << role for role in _ROLES])
+            yield pa.record_batch({"slot": slots, "bits": bits.view(np.int64)})
             starts, hashes = block.extended(starts, hashes, size)
 
 
 def _count_wanted(wanted: Broadcast, max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def has(hashes: np.ndarray, role: int) -> np.ndarray:
-        slots, bits = _place(hashes, role, len(wanted.value))
-        return wanted.value[slots] & bits == bits
-
-    for block in _Block.read_all(batches):
-        codes, word_hashes = block.codes, block.hashes.astype(np.uint64)
-        counted = np.zeros((max_words + 2, len(codes)), bool)
-        starts = np.flatnonzero(has(word_hashes, _ON_PATH)[codes] & (codes != _GAP))
-        hashes = word_hashes[codes[starts]]
+    for block in (_Block.from_bytes(saved.as_py()) for batch in batches for saved in batch["block"]):
+        of_words = _roles(wanted.value, block.hashes)
+        of_words[:, _GAP] = False
+        starts = np.flatnonzero(of_words.any(axis=0)[block.codes])
+        hashes, roles = block.hashes[block.codes[starts]], of_words.take(block.codes[starts], axis=1)
+        counted = np.zeros(len(block.codes), bool)
         for size in range(1, max_words + 1):
-            counted[size, starts[has(hashes, _ITSELF)]] = True
-            counted[size + 1, starts[has(hashes, _WITH_NEXT) & (codes[starts + size] != _GAP)]] = True
-            counted[size + 1, starts[has(hashes, _WITH_PREVIOUS) & (codes[starts - 1] != _GAP)] - 1] = True
-            yield block.tally(np.flatnonzero(counted[size]), size)
-            starts, hashes = block.extended(starts, hashes, size)
-            on_path = has(hashes, _ON_PATH)
-            starts, hashes = starts[on_path], hashes[on_path]
+            counted[starts[roles[_ITSELF]]] = True
+            if counted.any():
+                yield block.tally(np.flatnonzero(counted), size)
+            counted[:] = False
+            counted[starts[roles[_WITH_NEXT]]] = counted[starts[roles[_WITH_PREVIOUS]] - 1] = True
+            starts, hashes = block.extended(starts[roles[_GOES_ON]], hashes[roles[_GOES_ON]], size)
+            roles = _roles(wanted.value, hashes)
