@@ -72,7 +72,19 @@ class Materialized:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Save rows in the shared folder. The lineage ends there, so losing an executor recomputes nothing."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _without_runaway_estimate(rows.checkpoint())
+
+
+def _without_runaway_estimate(saved: DataFrame) -> DataFrame:
+    """The same rows, of unknown size if Catalyst's estimate has outgrown a long.
+
+    A checkpoint inherits its plan's estimate, and a join multiplies those of its sides. In a loop that joins its own
+    result twice, the digits of that number thus double with every round, until planning takes hours.
+    """
+    execution, spark = saved._jdf.queryExecution(), saved.sparkSession
+    if execution.analyzed().stats().sizeInBytes() < 1 << 63:
+        return saved
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(execution.toRdd(), saved._jdf.schema(), False), spark)
 
 
 def materialize(rows: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint) -> Materialized:

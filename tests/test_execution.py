@@ -45,3 +45,11 @@ def test_results_are_the_same_after_everything_on_the_executors_is_lost(spark, s
     for kept in context.getPersistentRDDs().values():
         kept.unpersist(True)
     assert rows_of(result) == before
+
+
+def test_a_loop_that_joins_its_own_checkpoint_stays_quick_to_plan(spark):
+    rows = spark.range(3, numPartitions=1)
+    for _ in range(8):
+        rows = checkpoint(rows.join(rows, "id").join(rows, "id"))
+        assert rows._jdf.queryExecution().analyzed().stats().sizeInBytes() < 1 << 63
+    assert sorted(row.id for row in rows.collect()) == [0, 1, 2]
