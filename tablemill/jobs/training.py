@@ -133,12 +133,12 @@ class TrainingRun:
         attempts = self.run.table("attempts")
         terms = json.loads(json.dumps({**self.inputs, "plan": self.plan.describe()}))
         earlier = attempts.current().manifest if attempts.exists() else None
-        if resume and earlier and (agreed := earlier.get("terms", {})) != terms:
-            changed = " and ".join(name for name in agreed | terms if agreed.get(name) != terms.get(name))
+        agreed = earlier["terms"] if resume and earlier else {}
+        if changed := " and ".join(name for name in agreed if terms.get(name, agreed[name]) != agreed[name]):
             raise ConfigError(f"the run {self.run.run_id!r} was started with another {changed} and can't be resumed")
         number = earlier["attempt"] + 1 if earlier else 1
         first = earlier["first"] if resume and earlier else number
-        attempts.publish(lambda _: {"attempt": number, "first": first, "terms": terms})
+        attempts.publish(lambda _: {"attempt": number, "first": first, "terms": agreed | terms})
         return number
 
     def _journal(self, step: str) -> Snapshots:

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tablemill import load_state, save_state
 from tablemill.errors import FitError
@@ -40,8 +39,9 @@ def test_plans_and_sums_do_not_grow_with_the_square_of_the_width(frame, monkeypa
         rows = frame("key bigint, vector array<double>", enumerate(points.tolist())).coalesce(2)
         found = VectorComponents("vector", 4).fit(rows).transform(rows).drop("vector")
         assert_rows(found, enumerate(projected(points, 4)), 1e-6)
-        costs[width], passes[:] = np.append(np.max(passes, axis=0), len(passes)), []
-    assert (costs[1200] <= costs[40] * [1.1, 30, 3]).all()
+        assert len(passes) <= 12
+        costs[width], passes[:] = np.max(passes, axis=0), []
+    assert (costs[1200] <= costs[40] * [1.1, 30]).all()
 
 
 def test_many_columns_get_the_same_components_by_passes(frame):
