@@ -50,20 +50,22 @@ class Signal:
 
     Both counts are raised by one. A signal that most documents lack altogether thus still has a spread: that of the
     rates which texts of their lengths can't tell from none. Under the root, chance moves all rates about equally far.
+    A count that grows faster than the text even in sound prose is set against that ``power`` of the other.
     """
 
     name: str
     count: str
     per: str
     two_sided: bool = False
+    power: float = 1.0
 
     @property
     def value(self) -> Column:
-        return F.sqrt((F.col(self.count) + 1) / (F.col(self.per) + 1))
+        return F.sqrt((F.col(self.count) + 1) / (F.col(self.per) + 1) ** self.power)
 
     @property
     def standard_error(self) -> Column:
-        return 0.5 / F.sqrt(F.col(self.per) + 1)
+        return 0.5 / F.sqrt((F.col(self.per) + 1) ** self.power)
 
 
 SIGNALS = (
@@ -72,7 +74,7 @@ SIGNALS = (
     Signal("upper_case", "n_upper_words", "n_words"),
     Signal("letterless", "n_letterless_words", "n_words"),
     Signal("duplicate_lines", "n_dup_lines", "n_words"),
-    Signal("repetition", "n_repeat_words", "n_words"),
+    Signal("repetition", "n_repeat_words", "n_words", power=1.5),
 )
 
 

@@ -58,7 +58,7 @@ def test_thresholds_adapt_to_the_source(documents):
     assert dict(rows_of(verdicts.where("NOT kept"), "doc_id", "failed_signals")) == {
         200: ["symbols"],
         201: ["upper_case"],
-        202: ["letterless", "repetition"],
+        202: ["letterless"],
         203: ["word_length"],
         3000: ["symbols"],
         3001: ["symbols"],
@@ -85,7 +85,7 @@ def test_verdicts_are_those_of_sorting_every_group_with_its_parent(documents):
 
     kept = np.ones(len(rows), bool)
     for signal in SIGNALS:
-        count, per = np.array([(row[signal.count] + 1, row[signal.per] + 1) for row in found]).T
+        count, per = np.array([(row[signal.count] + 1, (row[signal.per] + 1) ** signal.power) for row in found]).T
         exact, doubt = np.sqrt(count / per), 0.25 / np.sqrt(per)
         rounded = ratio ** np.ceil(np.log(exact) / np.log(ratio)) * 0.995
         for group in set(groups):

@@ -152,7 +152,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, docume
 
 
 def test_a_text_of_several_megabytes_is_taken_whole(spark, documents, tmp_path):
-    huge = prose("huge", 560_000)
+    huge = prose("huge", 570_000)
     rows, folder = rows_from([prose(0, 60), huge, f"{huge} and more"]), str(tmp_path)
     documents(rows).write.parquet(f"{folder}/documents.parquet")
     assert len(huge.encode()) > 4_000_000
