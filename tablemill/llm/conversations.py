@@ -51,7 +51,7 @@ def repair_conversations(
     A null role or text is empty. Null turns come first, and messages of one turn go by role and then text. Those
     without a ``conv_id`` are one conversation. Other columns are ignored, and an empty table stays empty.
     """
-    edits = _in_order(messages).mapInPandas(partial(_number_steps, _Repair.of(messages, costs, backlog_bytes)), _EDITS)
+    edits = _in_order(messages).mapInPandas(partial(_number_steps, _repairer(messages, costs, backlog_bytes)), _EDITS)
     return edits.withColumns({name: F.col(name).cast(messages.schema[name].dataType) for name in ("conv_id", "turn")})
 
 
@@ -68,7 +68,7 @@ def report_repairs(
     text, and ``repaired_sha256`` of the lines ``role:text``. A ``conv_id`` of ``expected`` that has no messages is
     reported as an empty conversation.
     """
-    report = _in_order(messages).mapInPandas(partial(_summarize, _Repair.of(messages, costs, backlog_bytes)), _REPORT)
+    report = _in_order(messages).mapInPandas(partial(_summarize, _repairer(messages, costs, backlog_bytes)), _REPORT)
     report = report.withColumn("conv_id", F.col("conv_id").cast(messages.schema["conv_id"].dataType))
     if expected is None:
         return report
@@ -111,6 +111,12 @@ def _in_order(messages: DataFrame) -> DataFrame:
     )
 
 
+def _repairer(messages: DataFrame, costs: EditCosts, backlog_bytes: int) -> _Repair:
+    if min(astuple(costs)) < 0 or not costs.insert:
+        raise ConfigError("no cost can be negative, and insertions can't be free")
+    return _Repair(costs, Location.scratch(messages.sparkSession, "backlog").uri, backlog_bytes)
+
+
 @dataclass(frozen=True)
 class _Repair:
     """Turns a task's stream of messages into its stream of edits."""
@@ -119,12 +125,6 @@ class _Repair:
     spill_uri: str
     backlog_bytes: int
 
-    @classmethod
-    def of(cls, messages: DataFrame, costs: EditCosts, backlog_bytes: int) -> _Repair:
-        if min(astuple(costs)) < 0 or not costs.insert:
-            raise ConfigError("no cost can be negative, and insertions can't be free")
-        return cls(costs, Location.scratch(messages.sparkSession, "backlog").uri, backlog_bytes)
-
     def __call__(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         search, backlog = Search(self.costs), _Backlog(self.spill_uri, self.backlog_bytes)
         scripts = [(move.edits(False), move.edits(True)) for move in MOVES]
