@@ -24,7 +24,8 @@ from tablemill.execution import Materialized, checkpoint, materialize
 from tablemill.llm.arrays import in_slices
 from tablemill.llm.components import connected_components, with_component
 from tablemill.llm.frames import ROW_KEY, Carrier, document_id, row_key, save_table, stage, whole_text
-from tablemill.llm.set_search import is_similar, missing_links
+from tablemill.llm.set_groups import is_similar
+from tablemill.llm.set_search import missing_links
 from tablemill.llm.superminhash import band_keys, shingle_sets, signatures
 from tablemill.primitives.lookup import lookup
 

@@ -1,105 +1,120 @@
 """An exact search for the links that would still join components of similar sets.
 
-With shingles ordered rarest first, two similar sets share one among their first few. Sets that have only a common
-passage in common share none there and drop out. The others fall into neighbourhoods that no link leaves. These are
-cut into blocks of bounded size, which are compared in tiles of two blocks; a tile reports only the links that merge
-components. A large component is never compared with itself, so a huge family of copies costs work in proportion to its
-size times its outsiders. Only sets that all resemble each other and yet stay below the threshold cost quadratic work.
+The groups of :mod:`set_groups` are cut into blocks of bounded load, and a task joins two blocks: a tile. It looks up
+each set's rare traits in an index, and verifies only the pairs that pass the prefix, size and position filters of
+Xiao, Wang, Lin and Yu (2008). It reports only the links that merge components. A large component never meets itself, so
+a huge family of copies costs work in proportion to its size times its outsiders. The tiles of a group grow with its
+square only where no trait tells its sets apart well enough for splitting to pay.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.execution import materialize, shuffle_partitions
-from tablemill.llm.components import LINKS, connected_components, with_component
-from tablemill.llm.frames import save_table, stage
+from tablemill.llm.arrays import offsets_of, owners_of, ranges, row_sums, sort_order
+from tablemill.llm.components import LINKS
+from tablemill.llm.set_groups import group_sets, is_similar
 from tablemill.primitives.lookup import lookup
 
-BLOCK_SHINGLES = 1 << 18
+BLOCK_LOAD = 1 << 18
 
 _POOL = -1
+_TILE = ["group", "probe_block", "target_block"]
+# Cutting one component finer copies only its outsiders more often, so its blocks are this many times smaller.
+_COMPONENT_FINENESS = 4
 
-Count = TypeVar("Count", Column, np.ndarray)
 
-
-def is_similar(overlap: Count, size: Count, other_size: Count, threshold: Fraction) -> Count:
-    """Whether the overlap is at least the threshold's share of the union, in whole numbers."""
-    return overlap * (threshold.denominator + threshold.numerator) >= (size + other_size) * threshold.numerator
-
-
-def missing_links(sets: DataFrame, threshold: Fraction, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def missing_links(sets: DataFrame, threshold: Fraction, block_load: int = BLOCK_LOAD) -> DataFrame:
     """Links between components that join all similar sets, given ``node``, ``component`` and ``shingles``."""
-    sets = save_table(sets)
-    rare_links = materialize(_rare_shingle_links(sets, threshold)).rows
-    linkable = sets.join(rare_links, "node", "left_semi")
-    placed = with_component(linkable, connected_components(rare_links), "neighbourhood")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _merge_components(tile, threshold)
 
+    tiles = deal_to_tiles(group_sets(sets, threshold, block_load), block_load)
     # Tiles are small to read but costly to compare, so adaptive execution must not gather them in a few tasks.
-    tiles = _tiles(placed, block_shingles).repartition(shuffle_partitions(sets.sparkSession), "tile")
-    return tiles.groupBy("tile").applyInArrow(compare, LINKS)
-
-
-def _rare_shingle_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Link each set to the first holder of each of its rarest shingles that any other set has too."""
-    size = F.size("shingles").cast("bigint").alias("size")
-    postings = sets.select("node", size, "shingles").select("node", "size", F.explode("shingles").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("node").alias("root"))
-    shared = lookup(postings, stage(holders.where(F.col("holders") > 1)), ["shingle"]).where(F.col("holders") > 1)
-    # Similar sets share at least this many shingles, so the rarest of these has as many less one after it.
-    from_commonest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    is_rare = from_commonest.cast("bigint") * threshold.denominator >= F.col("size") * threshold.numerator
-    return shared.withColumn("is_rare", is_rare).where("is_rare").select("node", "root").distinct()
-
-
-def _tiles(sets: DataFrame, block_shingles: int) -> DataFrame:
-    """Copy each set to the tiles of its block. A large component is a part of its own; the others are pooled."""
-    weights = sets.groupBy("neighbourhood", "component").agg(F.sum(F.size("shingles")).alias("weight"))
-    part = F.when(F.col("weight") > block_shingles, F.col("component")).otherwise(_POOL)
-    parted = materialize(weights.withColumn("part", part))
-    n_blocks = F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
-    parts = parted.rows.groupBy("neighbourhood", "part").agg(n_blocks, F.count("*").alias("n_components"))
-    others = parts.select("neighbourhood", F.struct("part", "n_blocks").alias("other"))
-    is_rival = (F.col("other.part") != F.col("part")) | (F.col("n_components") > 1)
-    rivals = parts.join(others, "neighbourhood").where(is_rival).groupBy("neighbourhood", "part", "n_blocks")
-    rivals = materialize(rivals.agg(F.collect_list("other").alias("rivals")))
-
-    sets = lookup(lookup(sets, parted, ["neighbourhood", "component"]), rivals, ["neighbourhood", "part"])
-    sets = sets.withColumn("rival", F.explode("rivals"))
-    sets = sets.withColumn("rival_block", F.explode(F.sequence(F.lit(0), F.col("rival.n_blocks") - 1)))
-    own = F.concat_ws("/", "part", F.pmod(F.xxhash64("node"), "n_blocks"))
-    rival = F.concat_ws("/", "rival.part", "rival_block")
-    tile = F.concat_ws(" ", "neighbourhood", F.least(own, rival), F.greatest(own, rival))
+    return tiles.repartition(shuffle_partitions(sets.sparkSession), *_TILE).groupBy(_TILE).applyInArrow(compare, LINKS)
+
+
+def deal_to_tiles(members: DataFrame, block_load: int) -> DataFrame:
+    """Copy each member to the tiles of its block. A large component is a part of its own; the others are pooled."""
+    load, part, n_blocks, first = map(F.col, ("load", "part", "n_blocks", "first_block"))
+    component_load = block_load / _COMPONENT_FINENESS
+    loads = members.groupBy("group", "component").agg(F.sum(load).alias("load"))
+    parted = materialize(loads.withColumn("part", F.when(load > component_load, F.col("component")).otherwise(_POOL)))
+    needed = F.ceil(F.sum(load) / F.when(part == _POOL, block_load).otherwise(component_load))
+    parts = parted.rows.groupBy("group", "part").agg(needed.alias("n_blocks"), F.count("*").alias("n_components"))
+
+    # A group numbers its blocks part by part. A block meets all others, but skips those of its own component.
+    in_group, skipped = Window.partitionBy("group"), F.when(F.col("n_components") == 1, n_blocks).otherwise(0)
+    numbering = {
+        "first_block": F.sum(n_blocks).over(in_group.orderBy(part)) - n_blocks,
+        "n_rivals": F.sum(n_blocks).over(in_group) - skipped,
+        "skipped": skipped,
+    }
+    numbered = materialize(parts.withColumns(numbering).where("n_rivals > 0"))
+    placed = lookup(lookup(members.drop("load"), parted, ["group", "component"]), numbered, ["group", "part"])
+    copies = placed.where("n_rivals > 0").withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("n_rivals") - 1)))
+    own = first + F.pmod(F.xxhash64("node"), n_blocks)
+    rival = F.col("turn") + F.when(F.col("turn") >= first, F.col("skipped")).otherwise(0)
+    blocks = F.least(own, rival).alias("probe_block"), F.greatest(own, rival).alias("target_block")
     sides = (own <= rival).alias("is_probe"), (own >= rival).alias("is_target")
-    return sets.select(tile.alias("tile"), *sides, "component", "shingles")
+    return copies.select("group", *blocks, *sides, "component", "size", "traits", "weights")
+
+
+class _TileIndex:
+    """The traits of a tile's sets as one flat array, with the places of the targets' rare traits listed by trait."""
+
+    def __init__(self, tile: pa.Table, threshold: Fraction):
+        traits = tile["traits"].combine_chunks()
+        encoded = traits.flatten().dictionary_encode()
+        self._threshold, self._sizes = threshold, tile["size"].to_numpy()
+        self._codes = encoded.indices.to_numpy().astype(np.int64)
+        self._weights = tile["weights"].combine_chunks().flatten().to_numpy()
+        self._lengths = traits.value_lengths().to_numpy()
+        self._offsets = offsets_of(self._lengths)
+        self._owners, before = owners_of(self._offsets), offsets_of(self._weights)
+        self._onward = before[self._offsets[self._owners + 1]] - before[:-1]
+        self._is_rare = is_similar(self._onward, self._sizes[self._owners], self._onward, threshold)
+
+        listed = np.flatnonzero(self._is_rare & tile["is_target"].to_numpy()[self._owners])
+        self._listed = listed[sort_order(self._codes[listed])]
+        self._n_listed = np.bincount(self._codes[listed], minlength=len(encoded.dictionary))
+        self._first_listed = offsets_of(self._n_listed)
+        self._probe_weights = np.zeros(len(encoded.dictionary), np.int64)
+
+    def candidates(self, probe: int) -> np.ndarray:
+        """The targets that share a rare trait with the probe, from which on both have weight enough to be similar."""
+        own = np.arange(self._offsets[probe], self._offsets[probe + 1])
+        rare = own[self._is_rare[own]]
+        counts = self._n_listed[self._codes[rare]]
+        met = self._listed[ranges(self._first_listed[self._codes[rare]], counts)]
+        most, targets = np.minimum(self._onward[met], np.repeat(self._onward[rare], counts)), self._owners[met]
+        passes = is_similar(most, self._sizes[probe], self._sizes[targets], self._threshold)
+        return np.flatnonzero(np.bincount(targets[passes]))
+
+    def verified(self, probe: int, targets: np.ndarray) -> np.ndarray:
+        """Those of the targets that are similar to the probe, by all their traits."""
+        own, lengths = slice(self._offsets[probe], self._offsets[probe + 1]), self._lengths[targets]
+        self._probe_weights[self._codes[own]] = self._weights[own]
+        shared = self._probe_weights[self._codes[ranges(self._offsets[targets], lengths)]]
+        self._probe_weights[self._codes[own]] = 0
+        overlaps = row_sums(shared, offsets_of(lengths))
+        return targets[is_similar(overlaps, self._sizes[probe], self._sizes[targets], self._threshold)]
 
 
 def _merge_components(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Compare each probe with the targets, merging components as links turn up."""
+    """Verify each probe's candidates in other components, merging components as links turn up."""
     components, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
-    sets = tile["shingles"].combine_chunks()
-    encoded, sizes = sets.flatten().dictionary_encode(), sets.value_lengths().to_numpy().astype(np.int64)
-    codes, ends = encoded.indices.to_numpy().astype(np.int64), np.cumsum(sizes)
-    is_target = tile["is_target"].to_numpy()
-    target_codes, target_sizes, target_labels = codes[np.repeat(is_target, sizes)], sizes[is_target], labels[is_target]
-    target_starts = np.cumsum(target_sizes) - target_sizes
-
-    roots = np.arange(len(components))
+    index, roots = _TileIndex(tile, threshold), np.arange(len(components))
     for probe in np.flatnonzero(tile["is_probe"].to_numpy()):
-        root, target_roots = roots[labels[probe]], roots[target_labels]
-        if (target_roots == root).all():
-            continue
-        in_probe = np.zeros(len(encoded.dictionary), np.int32)
-        in_probe[codes[ends[probe] - sizes[probe] : ends[probe]]] = 1
-        overlaps = np.add.reduceat(in_probe[target_codes], target_starts, dtype=np.int32).astype(np.int64)
-        roots[np.isin(roots, target_roots[is_similar(overlaps, sizes[probe], target_sizes, threshold)])] = root
+        root, candidates = roots[labels[probe]], index.candidates(probe)
+        outsiders = candidates[roots[labels[candidates]] != root]
+        if outsiders.size and (linked := index.verified(probe, outsiders)).size:
+            roots[np.isin(roots, roots[labels[linked]])] = root
     return pa.table({"node": components, "root": components[roots]}).filter(components != components[roots])
