@@ -3,7 +3,8 @@
 Each feature is divided once into ranges of about equally many rows. A level first counts classes by node, feature and
 range, which shrinks map-side. Running sums of those counts give the exact gain at the end of each range, and a bound on
 the gain inside it: no cut there does better than making the range's own rows vanish. Only the ranges whose bound
-reaches their node's best gain are then sorted by value, each in its own task and starting from its running sum.
+reaches their node's best gain are then sorted by value, each in its own task and starting from its running sum. Where
+every value has a range of its own, as codes usually do, there is nothing inside and the first scan settles the level.
 
 The ranges therefore decide how work is shared, never which cut wins, and only the winners reach the driver.
 """
@@ -15,10 +16,11 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tablemill.execution import checkpoint, materialize
+from tablemill.functions.categorical import literal_array
 from tablemill.functions.numeric import finite
 
 GAIN_TOLERANCE = 1e-12
@@ -50,7 +52,12 @@ class CutSearch:
         splits = [[-math.inf, *sorted(set(own)), math.inf] for own in edges]
         ranged = Bucketizer(splitsArray=splits, inputCols=values, outputCols=ranges).transform(plain)
         packed = F.array(values).alias("point"), F.array(ranges).cast("array<int>").alias("ranges")
-        self._rows = checkpoint(ranged.select("class", "weight", *packed))
+        starts = [literal_array([None, *own[1:-1]], "double") for own in splits]
+        on_edges = [own[F.col(name).cast("int")].eqNullSafe(F.col(at)) for own, name, at in zip(starts, ranges, values)]
+        seen = Observation()
+        watched = ranged.observe(seen, F.bool_and(F.array_min(F.array(on_edges))).alias("on_edges"))
+        self._rows = checkpoint(watched.select("class", "weight", *packed))
+        self._has_mixed_ranges = not seen.get["on_edges"]
 
     def best_cuts(self, open_node: Callable[[Column], Column]) -> list[Cut]:
         """The cut of each node that has one worth taking. ``open_node`` gives a point's node, or null to skip it.
@@ -63,9 +70,11 @@ class CutSearch:
         own = self._each("IF(class = #, weight, 0) AS own_#")
         cells = cells.selectExpr("node", "feature", "ranges[feature] AS range", "value", *own)
 
-        contenders = materialize(self._contending_ranges(cells))
-        inside = self._cuts_inside(cells, contenders.for_join().where("is_mixed"))
-        cuts = inside.unionByName(contenders.rows.where("NOT is_mixed").select(inside.columns))
+        cuts = self._contending_ranges(cells)
+        if self._has_mixed_ranges:
+            contenders = materialize(cuts)
+            inside = self._cuts_inside(cells, contenders.for_join().where("is_mixed"))
+            cuts = inside.unionByName(contenders.rows.where("NOT is_mixed").select(inside.columns))
         node = Window.partitionBy("node")
         tied = cuts.withColumn("best", F.max("gain").over(node)).where(
             (F.col("best") > GAIN_TOLERANCE) & (F.col("gain") >= F.col("best") - GAIN_TOLERANCE)

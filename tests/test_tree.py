@@ -86,6 +86,20 @@ def test_one_deep_tree_serves_a_grid_of_depths_and_pruning(noisy, monkeypatch):
     assert 1 < len(pruned.nodes) < len(deep.nodes) and deep.pruned(held_out.limit(0), "label") == stump
 
 
+@pytest.mark.parametrize("has_rare_value", [False, True])
+def test_codes_need_no_second_scan_unless_a_rare_one_shares_its_range(frame, monkeypatch, has_rare_value):
+    chance = np.random.default_rng(32)
+    points = chance.integers(0, 4, (3000, 3)) * 1.0
+    labels = (points[:, 0] > 1) * 1 + (points[:, 1] > 2)
+    if has_rare_value:
+        points[0], labels[0] = (1.5, 0, 0), 1
+    else:
+        monkeypatch.delattr(cuts.CutSearch, "_cuts_inside")
+    rows, plain = frame(ROWS, zip(range(3000), *points.T.tolist(), labels.tolist())), grow(points, labels, 3)
+    model = DecisionTree(max_depth=3, ranges=7).fit(rows, ROLES)
+    assert_rows(predictions(model, rows), [(key, *verdict(plain, point)) for key, point in enumerate(points)])
+
+
 def test_no_cut_is_made_where_none_gains_anything(frame):
     rows = [(0, float(a), float(b), 1e300, (a + b) % 2) for a in range(6) for b in range(6)]
     assert len(DecisionTree(ranges=2).fit(frame(ROWS, rows), ROLES).nodes) == 1
