@@ -1,29 +1,34 @@
 """Shrinking a nearest-neighbour store to few points that still class every known point correctly.
 
 The condensing rule of Hart (1968) adds one misclassified point at a time, which is sequential. Here every round joins
-all points to their nearest stored point, and each stored point adds a few of those that it misclassifies. They lie in
-different cells of the store, so they seldom make each other needless. The store grows geometrically at first, and
-rounds repeat until nothing is misclassified. The rule is the same however many points there are.
+all points to their nearest stored point, which puts them in that point's cell. The cells are dealt to tasks of bounded
+size, and each task follows the rule until its own points are right. An addition may spoil a cell of another task, so
+rounds repeat until the join finds nothing misclassified. The rule is the same however many points there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, checkpoint, materialize
+from tablemill.execution import TASK, Materialized, by_task, materialize
 from tablemill.functions.numeric import all_finite, feature_vector
 from tablemill.operators.neighbours.index import BLOCK_ROWS, NeighbourIndex
-from tablemill.operators.neighbours.kernels import Rule
+from tablemill.operators.neighbours.kdtree import reduced_distance
+from tablemill.operators.neighbours.kernels import Rule, as_matrix
 from tablemill.primitives.lookup import lookup
 
-# A cell adds one point for every few that it misclassifies. Points added together may do the same job, so it may add
-# several only once the store is large enough for that waste not to matter.
-_MISTAKES_PER_ADDITION = 3
-_STORED_PER_ADDITION = 8
-_MOST_ADDITIONS = 16
+TASK_POINTS = 1 << 14
+# In one round a cell sends this many of its right points and as many of its wrong ones. The others wait until additions
+# have divided it, so a cell that holds most of the table doesn't make any task large.
+CELL_POINTS = 1 << 9
+
+_STORED = ["point", "id", "label", "weight"]
 
 
 def condense(
@@ -40,31 +45,49 @@ def condense(
         F.min_by(label, F.struct(-F.col("_n"), label)).alias("label"),
         F.sum("_n").alias("n_rows"),
     )
-    points = checkpoint(per_point)
+    points = materialize(per_point)
     store = _consistent_store(points, [f"axis_{axis}" for axis in range(len(columns))], block_rows)
     chosen = materialize(store.select("id", F.lit(True).alias("stored")))
-    marked = lookup(points, chosen, ["id"]).fillna(False, "stored")
+    marked = lookup(points.rows, chosen, ["id"]).fillna(False, "stored")
     coordinates = [F.col("point")[axis].alias(name) for axis, name in enumerate(columns)]
     return marked.select(F.col("id").alias(key), *coordinates, F.col("label").alias(label), "n_rows", "stored")
 
 
-def _consistent_store(points: DataFrame, axes: Sequence[str], block_rows: int) -> DataFrame:
-    storable = points.select("point", "id", "label", F.lit(1).cast("bigint").alias("weight"))
+def _consistent_store(points: Materialized, axes: Sequence[str], block_rows: int) -> DataFrame:
+    storable = points.rows.withColumn("weight", F.lit(1).cast("bigint")).select(_STORED)
+    turn = F.row_number().over(Window.partitionBy("nearest_id", "is_wrong").orderBy("id"))
     store, before = materialize(storable.orderBy("id").limit(1)), 0
     while store.count > before:
-        additions = min(1 + store.count // _STORED_PER_ADDITION, _MOST_ADDITIONS)
-        turn = F.row_number().over(Window.partitionBy("nearest_id").orderBy("id"))
-        in_line = _misclassified(storable, axes, store, block_rows).withColumn("turn", turn)
-        is_added = (F.col("turn") <= additions * _MISTAKES_PER_ADDITION) & (F.col("turn") % _MISTAKES_PER_ADDITION == 1)
-        grown = store.rows.unionByName(in_line.where(is_added).select(storable.columns))
+        n_tasks = math.ceil(min(points.count, 2 * CELL_POINTS * store.count) / TASK_POINTS)
+        in_line = _in_cells(storable, axes, store, block_rows).withColumn("turn", turn)
+        task = F.pmod(F.xxhash64("nearest_id"), F.lit(n_tasks)).cast("int")
+        sent = in_line.where(F.col("turn") <= CELL_POINTS).withColumn(TASK, task)
+        grown = store.rows.unionByName(by_task(sent, n_tasks).applyInArrow(_additions, storable.schema))
         store, before = materialize(grown.hint("rebalance")), store.count
     return store.rows
 
 
-def _misclassified(points: DataFrame, axes: Sequence[str], store: Materialized, block_rows: int) -> DataFrame:
-    """The points that the store gives another label, with the ``nearest_id`` that does so."""
+def _in_cells(points: DataFrame, axes: Sequence[str], store: Materialized, block_rows: int) -> DataFrame:
+    """The points with their ``nearest_id`` in the store, its squared distance as ``reach``, and ``is_wrong``."""
     located = points.withColumns({name: F.col("point")[axis] for axis, name in enumerate(axes)})
     index = NeighbourIndex(store, Rule(k=1), block_rows)
     found, nearest = index.search(located, axes, lambda neighbours: {"nearest": F.get(neighbours, 0)}), F.col("nearest")
-    is_wrong = (nearest["label"] != F.col("label")) & (nearest["rank"] > 0)
-    return found.where(is_wrong).select(*points.columns, nearest["id"].alias("nearest_id"))
+    is_wrong = ((nearest["label"] != F.col("label")) & (nearest["rank"] > 0)).alias("is_wrong")
+    return found.select(*points.columns, nearest["id"].alias("nearest_id"), nearest["rank"].alias("reach"), is_wrong)
+
+
+def _additions(cells: pa.Table) -> pa.Table:
+    """Pass over a task's points in the order of their ids, adding each that is wrong, until none is."""
+    cells = cells.sort_by("id")
+    points, labels = as_matrix(cells["point"]), np.asarray(cells["label"].combine_chunks().dictionary_encode().indices)
+    reach, is_wrong = cells["reach"].to_numpy().copy(), cells["is_wrong"].to_numpy().copy()
+    ids, nearest = np.unique(np.concatenate([cells["id"], cells["nearest_id"]]), return_inverse=True)[1].reshape(2, -1)
+    is_added, place = np.zeros(len(cells), bool), 0
+    while (wrong := np.flatnonzero(is_wrong)).size:
+        place = wrong[np.searchsorted(wrong, place) % wrong.size]
+        distances = reduced_distance("euclidean", points[:, [place]], points)
+        won = np.flatnonzero((distances < reach) | (distances == reach) & (ids[place] < nearest))
+        reach[won], nearest[won] = distances[won], ids[place]
+        is_wrong[won] = (labels[won] != labels[place]) & (distances[won] > 0)
+        is_added[place] = True
+    return cells.select(_STORED).filter(is_added)

@@ -315,6 +315,19 @@ def test_condensing_stays_near_the_sequential_rule(frame, noise):
     assert_small_and_consistent(points, labels, np.array([stored for _, stored in marks]))
 
 
+@pytest.mark.parametrize("noise", [0.0, 0.5])
+def test_condensing_in_many_small_tasks_stays_near_the_sequential_rule(frame, monkeypatch, noise):
+    monkeypatch.setattr(f"{condense.__module__}.TASK_POINTS", 128)
+    monkeypatch.setattr(f"{condense.__module__}.CELL_POINTS", 8)
+    chance = np.random.default_rng(19)
+    points = chance.normal(size=(2000, 3))
+    labels = np.where(points[:, 0] + chance.normal(size=len(points)) * noise > 0, "high", "low")
+    rows = frame(f"{POINTS}, label string", keyed(points, labels.tolist()))
+    named = rows.selectExpr("format_string('%04d', key) AS key", *AXES, "label")
+    marks = rows_of(condense(named, AXES, "label", "key"), "key", "stored")
+    assert_small_and_consistent(points, labels, np.array([stored for _, stored in marks]))
+
+
 def test_the_condensed_store_is_the_same_however_it_is_searched(frame):
     points = np.random.default_rng(11).normal(size=(120, 3))
     rows = frame(f"{POINTS}, label boolean", keyed(points, (points[:, 0] > 0).tolist()))
