@@ -5,6 +5,8 @@ of similarities over all ``a`` and ``b`` is, to the precision of a double, the p
 So the sources with one head are summed once for each distinct tail, and each target then adds up one term per distinct
 head. The work is the number of entries times the number of distinct halves, which the scale of the scores bounds
 however many rows there are: nine scores from 1 to 10 have 10^9 combinations, but only 110,000 halves.
+
+A term costs much more than a pair. So a tile whose halves hardly repeat adds up its pairs instead, for the same sums.
 """
 
 from __future__ import annotations
@@ -13,17 +15,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError
 from tablemill.execution import TASK, by_task, task_slots
 from tablemill.functions.numeric import feature_vector
-from tablemill.operators.neighbours.kernels import sums_by_halves
+from tablemill.operators.neighbours.kernels import as_matrix, similarity_sums, sums_by_halves
 
 _MAX_SQUARED_DISTANCE = 1 << 18
-_MAX_BLOCKS = 1 << 10
+_BLOCK_WIDENING = 8
 _TILES_PER_SLOT = 2
+_PAIRS_PER_TERM = 25
 
 
 @dataclass(frozen=True)
@@ -51,11 +56,11 @@ class ScoreGrid:
     def similarity_sums(self, entries: DataFrame, n_entries: int, block_rows: int) -> DataFrame:
         """Parts of each entry's summed similarity to the other entries' rows, of the ``same`` and any ``other`` label.
 
-        A task takes the sources of one block of heads and the targets of one block of tails. The number of blocks is
-        bounded, and with it the copies that are shuffled of an entry; beyond the bound the blocks grow.
+        A task takes the sources of one block of heads and the targets of one block of tails. Its work doesn't grow with
+        the square of their size, so blocks hold a fixed multiple of ``block_rows``, and an entry needs fewer copies.
         """
         enough_for_all_slots = math.ceil(math.sqrt(_TILES_PER_SLOT * task_slots(entries.sparkSession)))
-        blocks = min(max(enough_for_all_slots, math.ceil(n_entries / block_rows)), _MAX_BLOCKS)
+        blocks = max(enough_for_all_slots, math.ceil(n_entries / (_BLOCK_WIDENING * block_rows)))
         head_block, tail_block = (F.pmod(F.xxhash64(*half), F.lit(blocks)) for half in (self.head, self.tail))
         partner, is_source = F.col("partner"), F.col("is_source")
         tile = F.when(is_source, head_block * blocks + partner).otherwise(partner * blocks + tail_block)
@@ -69,4 +74,27 @@ class ScoreGrid:
             "is_source",
             tile.cast("int").alias(TASK),
         )
-        return by_task(tiles, blocks**2).applyInArrow(sums_by_halves, "entry bigint, same double, other double")
+        return by_task(tiles, blocks**2).applyInArrow(tile_sums, "entry bigint, same double, other double")
+
+
+def tile_sums(tile: pa.Table) -> pa.Table:
+    """The sums of a tile's targets, by halves or by pairs, whichever is less work."""
+    is_source = np.asarray(tile["is_source"])
+    heads, tails = tile["head"].filter(is_source), tile["tail"].filter(~is_source)
+    n_terms = len(heads) * _count_distinct(tails) + len(tails) * _count_distinct(heads)
+    return sums_by_pairs(tile) if len(heads) * len(tails) < _PAIRS_PER_TERM * n_terms else sums_by_halves(tile)
+
+
+def sums_by_pairs(tile: pa.Table) -> pa.Table:
+    """What :func:`sums_by_halves` gives, from the similarity of every source to every target."""
+    is_source, entries = np.asarray(tile["is_source"]), np.asarray(tile["entry"])
+    points = np.vstack([as_matrix(tile["head"]), as_matrix(tile["tail"])])
+    whole = pa.FixedSizeListArray.from_arrays(points.T.ravel(), len(points))
+    sums = similarity_sums(tile.append_column("point", whole).append_column("side", [np.where(is_source, -1, 1)]))
+    itself = np.asarray(tile["weight"]) * np.isin(entries, entries[is_source])
+    columns = {"entry": entries, "same": np.asarray(sums["same"]) - itself, "other": sums["other"]}
+    return pa.table(columns).filter(~is_source)
+
+
+def _count_distinct(halves: pa.ChunkedArray) -> int:
+    return np.unique(as_matrix(halves), axis=1).shape[1] if len(halves) else 0

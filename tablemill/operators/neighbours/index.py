@@ -4,8 +4,8 @@ Stored rows that fit one block are broadcast, and queries are answered where the
 spatial blocks, to which each distinct query point is sent in a few passes. Repeated points are collapsed on both
 sides first, so masses of duplicates don't make any task large.
 
-An exact search gives the same rows either way. An approximate one depends on how space is cut, so it always cuts the
-store into blocks of one fixed size and never asks whether the store could be broadcast.
+A search gives the same rows either way. An approximate one depends on how space is cut, so its blocks have one fixed
+size. Whether a single block goes to the queries or they come to it changes nothing.
 
 Categories have no order along which space could be cut, so an exact Hamming search joins on packed codes instead.
 """
@@ -105,7 +105,7 @@ class NeighbourIndex:
             return rows.withColumns(conclude(F.lit(None).cast(self.result_type)))
         conclusions = conclude(F.col(NEIGHBOURS))
         by_joins = not self.rule.slack and self.rule.metric == "hamming"
-        is_small = not self.rule.slack and self.stored.count <= self.block_rows and self.stored.fits_broadcast
+        is_small = self.stored.count <= self.block_rows and self.stored.fits_broadcast
         if is_small and not by_joins and not self._has_few_places:
             return self._search_in_place(rows, feature_vector(columns)).withColumns(conclusions).drop(NEIGHBOURS)
 

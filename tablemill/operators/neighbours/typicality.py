@@ -2,7 +2,7 @@
 
 The definition involves every pair of rows, but no pair ever becomes a row here. Equal rows are first merged into
 weighted entries. Where only the most typical rows are wanted, :func:`find_most_typical` needs the sums of very few
-entries. To score every row, the caller chooses how the sums are found; the data never does.
+entries. To score every row, the caller chooses one of two plans.
 
 * By **tiles**, the default: each task takes two blocks of entries and returns two sums per entry. This is exact and the
   arithmetic is fast, but it grows with the square of the number of entries.

@@ -13,7 +13,7 @@ from tablemill.errors import ConfigError
 from tablemill.execution import checkpoint
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import CondensedClassifier, HammingClassifier, KnnClassifier
-from tablemill.operators.neighbours import hamming, index, passes, typicality
+from tablemill.operators.neighbours import halves, hamming, index, passes, typicality
 from tablemill.operators.neighbours.condense import condense
 from tablemill.operators.neighbours.index import knn_join
 from tablemill.operators.neighbours.kernels import Block, Rule, sums_by_halves
@@ -216,6 +216,17 @@ def test_an_approximate_join_keeps_its_bound_and_ignores_all_size_limits(frame,
     assert rows_of(again) == rows_of(found)
 
 
+@pytest.mark.parametrize("n_stored", [2990, 3000])
+def test_one_block_gives_the_same_approximate_neighbours_wherever_it_is_searched(frame, monkeypatch, n_stored):
+    monkeypatch.setattr(index, "APPROXIMATE_BLOCK_ROWS", 3000)
+    chance, rule = np.random.default_rng(n_stored), Rule(5, slack=3.0)
+    stored, queries = (frame(POINTS, keyed(chance.normal(size=(size, 3)))) for size in (n_stored, 400))
+    in_place = rows_of(knn_join(queries, stored, AXES, "key", rule))
+    assert in_place != rows_of(knn_join(queries, stored, AXES, "key", Rule(5)))
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", 0)
+    assert rows_of(knn_join(queries, stored, AXES, "key", rule)) == in_place
+
+
 def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir):
     complete = each("isfinite(@)", WEATHER, " AND ")
     fires = select(tables_dir, f"SELECT *, {TRAINING} AS trains FROM fires WHERE {complete} ORDER BY row_id")
@@ -251,6 +262,7 @@ def test_approximate_fire_neighbours_are_nearly_all_true_ones(spark, tables_dir)
 def test_typicality_by_tiles_and_by_halves_equals_its_definition(frame, monkeypatch, step, options, not_used):
     if not_used:
         monkeypatch.delattr(f"{typicality.__name__}.{not_used}")
+    monkeypatch.setattr(halves, "_PAIRS_PER_TERM", 0)
     chance = np.random.default_rng(8)
     points = chance.integers(-3, 9, (1500, 3)) * step
     labels = np.array(["alone", *chance.choice(["x", "y", "z"], len(points) - 1)])
@@ -269,18 +281,29 @@ def test_typicality_by_tiles_and_by_halves_equals_its_definition(frame, monkeypa
 @pytest.mark.parametrize(
     ("span", "n_sources", "n_targets"), [(0, 3, 3), (5, 200, 90), (99, 90, 200), (5, 0, 9), (5, 9, 0)]
 )
-def test_sums_by_halves_equal_direct_sums_to_twelve_digits(span, n_sources, n_targets):
+@pytest.mark.parametrize("summing", [sums_by_halves, halves.sums_by_pairs, halves.tile_sums])
+def test_the_sums_of_a_tile_equal_direct_sums_to_twelve_digits(summing, span, n_sources, n_targets):
     chance, size = np.random.default_rng(15), n_sources + n_targets
     points, labels = chance.integers(-span, span + 1, (size, 9)) * 1.0, chance.integers(0, 2, size)
     weights, is_source = chance.integers(1, 50, size), np.arange(size) < n_sources
-    halves = {"head": points[:, :5].tolist(), "tail": points[:, 5:].tolist()}
-    tile = pa.table({"entry": np.arange(size), **halves, "label": labels, "weight": weights, "is_source": is_source})
+    parts = {"head": points[:, :5].tolist(), "tail": points[:, 5:].tolist()}
+    tile = pa.table({"entry": np.arange(size), **parts, "label": labels, "weight": weights, "is_source": is_source})
     terms = weights[is_source] / (1 + np.sqrt(all_distances(points[~is_source], points[is_source])))
-    alike, sums = labels[~is_source, None] == labels[is_source], sums_by_halves(tile)
+    alike, sums = labels[~is_source, None] == labels[is_source], summing(tile)
     np.testing.assert_allclose(sums["same"], terms.sum(axis=1, where=alike), rtol=1e-12)
     np.testing.assert_allclose(sums["other"], terms.sum(axis=1, where=~alike), rtol=1e-12)
 
 
+def test_a_tile_whose_halves_repeat_is_not_summed_by_pairs(monkeypatch):
+    points = np.tile(np.indices((4,) * 6).reshape(6, -1).T * 1.0, (2, 1))
+    is_source, entries = np.divmod(np.arange(len(points)), len(points) // 2)
+    parts = {"head": points[:, :3].tolist(), "tail": points[:, 3:].tolist(), "is_source": is_source == 1}
+    tile = pa.table({"entry": entries, **parts, "label": entries % 3, "weight": 1 + entries % 5})
+    expected = halves.sums_by_pairs(tile)
+    monkeypatch.delattr(halves, "sums_by_pairs")
+    np.testing.assert_allclose(halves.tile_sums(tile), expected, rtol=1e-12)
+
+
 def test_only_whole_numbers_in_range_lie_on_a_grid(frame):
     entries = frame(POINTS, [(key, value, 1, 1) for key, value in enumerate([1, 10, 2.5, 0, 99])])
     assert rows_of(entries.where(typicality.ScoreGrid.spanning(AXES, 1, 10).holds()), "key") == [(0,), (1,)]
