@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError, TablemillError
 from tablemill.execution import Materialized, materialize, shuffle_partitions
-from tablemill.llm.frames import Carrier, document_id, whole_text
+from tablemill.llm.frames import Carrier, document_id, whole_text, window_where
+
+FAN_IN = 4
+RUN_SIZE = 8192
 
 _ENTRY_KEY = ["digest", "witness"]
 _LEAF_KEY = [*_ENTRY_KEY, "leaf"]
@@ -25,6 +28,8 @@ _RANGE_BYTES = 4
 # For each choice of the row that stays: the aggregate over rows, the choice between two ids, and the sort order.
 _KEEP = {"smallest": (F.min, F.least, F.asc_nulls_last), "largest": (F.max, F.greatest, F.desc_nulls_last)}
 
+Fingerprint = Callable[[Column], tuple[Column, Column]]
+
 
 class DigestCollisionError(TablemillError):
     """Different texts were given the same fingerprint."""
@@ -38,9 +43,9 @@ def fingerprint(text: Column) -> tuple[Column, Column]:
 def find_exact_duplicates(
     documents: DataFrame,
     keep: str = "smallest",
-    fan_in: int = 4,
-    run_size: int = 8192,
-    fingerprint: Callable[[Column], tuple[Column, Column]] = fingerprint,
+    fan_in: int = FAN_IN,
+    run_size: int = RUN_SIZE,
+    fingerprint: Fingerprint = fingerprint,
 ) -> DataFrame:
     """Add ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``, replacing columns of those names.
 
@@ -51,15 +56,42 @@ def find_exact_duplicates(
     A null text equals the empty one. Exactly one row of a group is kept, also among repeated rows, and a null id
     stays only if the group has no other. An empty table stays empty.
     """
+    rows, verdicts = _merge_tree(documents, keep, fan_in, run_size, fingerprint)
+    *_, in_order = _KEEP[keep]
+    first_in_leaf = F.row_number().over(Window.partitionBy(_LEAF_KEY).orderBy(in_order("doc_id"))) == 1
+    judged = (
+        rows.join(verdicts.for_join(), _LEAF_KEY, "left")
+        .withColumns({"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))})
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & first_in_leaf)
+    )
+    return Carrier(documents).unload(judged, "keep_id", "group_size", "kept", "digest")
+
+
+def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
+    """The rows that :func:`find_exact_duplicates` keeps, with all their columns unchanged.
+
+    Only the row that stays of a group of copies can have been repeated, so no other goes through a window.
+    """
+    rows, verdicts = _merge_tree(documents, keep, FAN_IN, RUN_SIZE, fingerprint)
+    has_copies = F.col("group_size").isNotNull()
+    judged = rows.join(verdicts.for_join(), _LEAF_KEY, "left")
+    staying = judged.where(~has_copies | F.col("doc_id").eqNullSafe(F.col("keep_id")))
+    turn = F.row_number().over(Window.partitionBy(_LEAF_KEY).orderBy(_LEAF_KEY))
+    return Carrier(documents).unload(window_where(staying, verdicts, has_copies, "turn", turn).where("turn <= 1"))
+
+
+def _merge_tree(
+    documents: DataFrame, keep: str, fan_in: int, run_size: int, fingerprint: Fingerprint
+) -> tuple[DataFrame, Materialized]:
+    """The carried rows with their leaves, and for each leaf the verified verdicts on its texts that have copies."""
     if keep not in _KEEP or fan_in < 2:
         raise ConfigError(f"keep must be one of {sorted(_KEEP)}, and fan_in at least 2")
-    best_of_rows, better, in_order = _KEEP[keep]
+    best_of_rows, better, _ = _KEEP[keep]
     n_leaves = shuffle_partitions(documents.sparkSession)
     n_ranges = max(_RANGES_PER_PARTITION * n_leaves, math.ceil(documents.count() / run_size))
     digest, witness = fingerprint(whole_text())
     leaf = F.pmod(F.xxhash64("doc_id"), F.lit(n_leaves)).cast("int").alias("leaf")
-    carrier = Carrier(documents)
-    rows = carrier.load(document_id(), whole_text(), digest.alias("digest"), witness.alias("witness"), leaf)
+    rows = Carrier(documents).load(document_id(), whole_text(), digest.alias("digest"), witness.alias("witness"), leaf)
 
     runs, n_nodes = _leaf_runs(rows, best_of_rows, n_ranges), n_leaves
     while n_nodes > 1:
@@ -69,20 +101,7 @@ def find_exact_duplicates(
     # A verdict goes back to each leaf that sent the text, so even the largest group is joined leaf by leaf.
     verdicts = materialize(groups.withColumn("leaf", F.explode("leaves")).drop("leaves"))
     _compare_texts(rows, verdicts)
-
-    first_in_leaf = F.row_number().over(Window.partitionBy(_LEAF_KEY).orderBy(in_order("doc_id"))) == 1
-    judged = (
-        rows.join(verdicts.for_join(), _LEAF_KEY, "left")
-        .withColumns({"keep_id": F.coalesce("keep_id", "doc_id"), "group_size": F.coalesce("group_size", F.lit(1))})
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & first_in_leaf)
-    )
-    return carrier.unload(judged, "keep_id", "group_size", "kept", "digest")
-
-
-def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows that :func:`find_exact_duplicates` keeps, with all their columns unchanged."""
-    carrier = Carrier(documents)
-    return carrier.unload(find_exact_duplicates(carrier.load("doc_id", "text"), keep).where("kept"))
+    return rows, verdicts
 
 
 def _leaf_runs(rows: DataFrame, best_of_rows: Callable[[str], Column], n_ranges: int) -> DataFrame:

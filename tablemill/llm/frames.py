@@ -70,6 +70,17 @@ class Carrier:
         return rows.select(*own, *results)
 
 
+def window_where(joined: DataFrame, table: Materialized, needed: Column, name: str, window: Column) -> DataFrame:
+    """Add a window column to rows that were joined to the table on its key. It is 0 wherever it isn't ``needed``.
+
+    After a broadcast join, only the needed rows are shuffled, and the others' texts stay where they are. A merge join
+    has brought every row to its key already, so there the window moves nothing.
+    """
+    if not table.fits_broadcast:
+        return joined.withColumn(name, F.when(needed, window).otherwise(0))
+    return joined.where(~needed).withColumn(name, F.lit(0)).unionByName(joined.where(needed).withColumn(name, window))
+
+
 def save_table(rows: DataFrame) -> DataFrame:
     """Write rows as compressed Parquet in the shared folder and read them back.
 

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemill.llm.exact_dedup import DigestCollisionError, drop_exact_duplicates, find_exact_duplicates
+from tablemill.llm.frames import save_table
 from tests.llm.corpus import ODD_ROWS, rows_from
+from tests.llm.shuffles import shuffled_rows
 from tests.support import assert_rows, rows_of
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
@@ -46,5 +48,14 @@ def test_kept_rows_are_unchanged_also_without_broadcasts(documents, without_broa
     assert rows_of(drop_exact_duplicates(documents(rows))) == rows_of(documents([rows[i] for i in (0, 1, 3, 5)]))
 
 
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_dropping_copies_shuffles_only_the_rows_that_stay_of_their_groups(documents, keep):
+    stored = save_table(documents(ROWS + rows_from([f"single {i}" for i in range(1000)], 2000)))
+    found = find_exact_duplicates(stored.select("doc_id", "text"), keep).where("kept")
+    left = drop_exact_duplicates(stored, keep)
+    assert rows_of(left, "doc_id", "text") == rows_of(found, "doc_id", "text") and left.columns == stored.columns
+    assert 0 < shuffled_rows(left) <= found.where("group_size > 1").count() + 1
+
+
 def test_an_empty_table_stays_empty(documents):
-    assert find_exact_duplicates(documents([])).collect() == []
+    assert find_exact_duplicates(documents([])).collect() == drop_exact_duplicates(documents([])).collect() == []
