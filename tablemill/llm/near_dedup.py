@@ -23,7 +23,7 @@ from tablemill.errors import ConfigError
 from tablemill.execution import Materialized, checkpoint, materialize
 from tablemill.llm.arrays import in_slices
 from tablemill.llm.components import connected_components, with_component
-from tablemill.llm.frames import ROW_KEY, Carrier, document_id, row_key, save_table, stage, whole_text
+from tablemill.llm.frames import ROW_KEY, Carrier, document_id, row_key, save_table, stage, whole_text, window_where
 from tablemill.llm.set_groups import is_similar
 from tablemill.llm.set_search import missing_links
 from tablemill.llm.superminhash import band_keys, shingle_sets, signatures
@@ -72,12 +72,16 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that :func:`find_near_duplicates` keeps, with all their columns; of repeated rows, only one."""
-    keepers = _group(documents, similarity).where("kept").select(ROW_KEY).distinct()
+    """The rows that :func:`find_near_duplicates` keeps, with all their columns; of repeated rows, only one.
+
+    The texts are joined only to the exceptions: the keys of the rows that go, and of those that stay but are repeated.
+    """
+    by_key = _group(documents, similarity).groupBy(*ROW_KEY, "kept").count()
+    exceptions = materialize(by_key.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
     carrier = Carrier(documents)
-    kept = carrier.load(*row_key()).join(checkpoint(keepers).hint("merge"), ROW_KEY, "left_semi")
-    copy = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    return carrier.unload(kept.withColumn("copy", copy).where(F.col("copy") == 1))
+    staying = carrier.load(*row_key()).join(exceptions.for_join(), ROW_KEY, "left").where("kept IS NOT FALSE")
+    turn = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    return carrier.unload(window_where(staying, exceptions, F.col("kept").isNotNull(), "turn", turn).where("turn <= 1"))
 
 
 def _group(documents: DataFrame, similarity: Similarity) -> DataFrame:

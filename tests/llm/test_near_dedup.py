@@ -11,10 +11,12 @@ import pytest
 from tablemill.errors import ConfigError
 from tablemill.llm.arrays import combine, offsets_of
 from tablemill.llm.components import LINKS, connected_components
+from tablemill.llm.frames import save_table
 from tablemill.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
 from tablemill.llm.set_search import missing_links
 from tablemill.llm.superminhash import shingle_sets, signatures
 from tests.llm.corpus import ODD_ROWS, edited, prose, rows_from, words_of
+from tests.llm.shuffles import shuffled_rows
 from tests.support import assert_rows, rows_of
 
 THREE_WORDS = Similarity(shingle_words=3, threshold=0.85)
@@ -111,6 +113,14 @@ def test_one_unchanged_row_of_each_group_stays_also_without_broadcasts(documents
     assert rows_of(drop_near_duplicates(documents(rows))) == rows_of(documents(list(keepers)))
 
 
+def test_dropping_near_copies_shuffles_only_repeated_rows(documents):
+    rows = rows_from([edited(prose("original", 200), copy, 1) for copy in range(20)]) * 2 + ODD_ROWS
+    keepers = {row for row, verdict in zip(rows, expected_groups(rows, Similarity())) if verdict[-1]}
+    left = drop_near_duplicates(save_table(documents(rows)))
+    assert rows_of(left) == rows_of(documents(list(keepers)))
+    assert 0 < shuffled_rows(left) <= sum(row in keepers and rows.count(row) > 1 for row in rows) == 4
+
+
 def test_the_exact_search_finds_every_link_across_small_blocks(frame):
     texts = [edited(prose("family", 100), copy, 1 + copy % 4) for copy in range(60)] + [prose(1, 50), prose(2, 50)]
     hashes, offsets = shingle_sets(pa.array(texts), 3)
