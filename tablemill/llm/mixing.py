@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tablemill.errors import ConfigError
 from tablemill.execution import checkpoint, collect_at_most, literal_rows, materialize, shuffle_partitions
 from tablemill.functions.hashing import DEFAULT_SEED, uniform
-from tablemill.llm.frames import Carrier, document_id, whole_text
+from tablemill.llm.frames import Carrier, document_id, whole_text, window_where
 from tablemill.llm.words import WORD
 
 MAX_SOURCES = 100_000
@@ -78,11 +78,12 @@ class Mix:
         sources, self._quotas = _plan(spark, buckets, recipe)
 
         # Buckets are summed independently and then offset, so no source is ordered in one task.
-        offsets = buckets.select(*_BUCKET_KEY, _words_before(["origin"], ["bucket"]).alias("bucket_start"))
-        by_bucket = materialize(offsets.join(materialize(sources).for_join(), "origin"))
-        start = F.col("bucket_start") + _words_before(_BUCKET_KEY, ["draw", "doc_id"]) - F.col("first_word")
-        on_ring = F.pmod(start, F.greatest("source_size", F.lit(1)))
-        self._rows = rows.join(by_bucket.for_join(), _BUCKET_KEY).withColumn("start", on_ring)
+        bucket_start = _words_before(["origin"], ["bucket"]).alias("bucket_start")
+        offsets = buckets.select(*_BUCKET_KEY, bucket_start, F.col("size").alias("bucket_size"))
+        self._buckets = materialize(offsets.join(materialize(sources).for_join(), "origin"))
+        self._in_buckets = rows.join(self._buckets.for_join(), _BUCKET_KEY)
+        self._within_bucket = _words_before(_BUCKET_KEY, ["draw", "doc_id"])
+        self._rows = self._in_buckets.withColumn("start", _on_ring(self._within_bucket))
 
     def quotas(self) -> DataFrame:
         """The ``blocks`` that each ``source`` gives to each ``shard``, where it gives any."""
@@ -97,9 +98,18 @@ class Mix:
         return self._carrier.unload(rows, "size", "source_size", "target", "taken")
 
     def documents(self) -> DataFrame:
-        """The mix in whole, unchanged rows, once for each time they are taken. Half a document counts as taken."""
+        """The mix in whole, unchanged rows, once for each time they are taken. Half a document counts as taken.
+
+        A source's selection has only two ends. In any bucket that neither cuts, all documents are taken equally often
+        wherever they lie, so they needn't be put in order.
+        """
+        begins_within, ends_within = (
+            _on_ring(-end) + F.col("bucket_size") > F.col("source_size") for end in (F.lit(0), F.col("selected"))
+        )
+        rows = window_where(self._in_buckets, self._buckets, begins_within | ends_within, "start", self._within_bucket)
+        placed = rows.withColumn("start", _on_ring(F.col("start")))
         copies = F.round(F.try_divide(self._taken(), "size")).cast("int")
-        return self._carrier.unload(self._rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
+        return self._carrier.unload(placed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies))))
 
     def excerpts(self) -> DataFrame:
         """The mix to the word: each ``shard`` takes ``n_words`` of a document from its word ``first_word`` on."""
@@ -172,6 +182,11 @@ def sainte_lague(votes: np.ndarray, caps: np.ndarray, house: int) -> np.ndarray:
     return seats
 
 
+def _on_ring(within_bucket: Column) -> Column:
+    """The place of a bucket's word on its source's ring, counted from where the selection begins."""
+    return F.pmod(F.col("bucket_start") + within_bucket - F.col("first_word"), F.greatest("source_size", F.lit(1)))
+
+
 def _words_before(within: list[str], order: list[str]) -> Column:
     so_far = Window.partitionBy(within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.sum("size").over(so_far) - F.col("size")

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from tablemill.errors import ConfigError
 from tablemill.functions.hashing import uniform
-from tablemill.llm.frames import whole_text
+from tablemill.llm.frames import save_table, whole_text
 from tablemill.llm.mixing import Mix, Recipe, capped_shares, sainte_lague
 from tests.llm.corpus import ODD_ROWS, prose, words_of
+from tests.llm.shuffles import shuffled_rows
 from tests.support import rows_of
 
 SOURCES = ["web", "web", "web", "books", "code", None]
@@ -89,6 +90,21 @@ def test_the_mixed_documents_are_unchanged_rows_as_often_as_they_are_taken(mix,
     assert Counter(row.text for row in mixed) == expected and set(mixed) <= set(documents(ROWS).collect())
 
 
+@pytest.mark.parametrize(("volume", "seed"), [(0.01, 1), (0.6, 2), (1.7, 3), (5.0, 4)])
+def test_only_the_buckets_at_the_ends_of_a_selection_are_shuffled(documents, volume, seed):
+    mix = Mix(save_table(documents(ROWS)), replace(RECIPE, volume=volume, seed=seed))
+    shares = mix.shares().where("size > 0").collect()
+    expected = Counter(row.text for row in shares for _ in range(int(row.taken / row.size + 0.5)))
+    assert Counter(row.text for row in mix.documents().collect()) == expected
+    assert 0 < shuffled_rows(mix.documents()) < len(ROWS) / 10
+
+
+def test_the_same_documents_are_mixed_without_broadcasts(mix, documents, monkeypatch):
+    expected = rows_of(mix.documents())
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", -1)
+    assert rows_of(Mix(documents(ROWS), RECIPE).documents()) == expected
+
+
 def test_only_the_seed_changes_the_selection(mix, documents, without_broadcasts):
     taken = rows_of(mix.shares(), "doc_id", "taken")
     assert rows_of(Mix(documents(ROWS[::-1], 5), RECIPE).shares(), "doc_id", "taken") == taken
