@@ -8,12 +8,13 @@ block ``A = X'X + penalty`` is inverted on the driver. That leaves, with ``B = Z
 which conjugate gradients solve without ever forming its matrix. Their vectors are columns of a table with one row per
 slot, and a product with ``Z'Z`` is a join to the distinct combinations of slots and a sum. The recurrences are those of
 Chronopoulos and Gear (1989), whose dot products all come from the pass that saves the table. Only they are collected.
+A broadcast would pass through the driver in every iteration, so it is kept for categories with few values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,16 +27,23 @@ from tablemill.functions.numeric import finite, weighted_sum
 from tablemill.models.base import Fits, IteratedModel, IterativeLearner, Roles
 from tablemill.models.linear import LinearModel, solve_scaled
 from tablemill.operators.metrics import PREDICTION
-from tablemill.primitives.lookup import lookup
+from tablemill.primitives.lookup import hot_keys, lookup, salted_lookup
 from tablemill.primitives.moments import scatter
 
 _BYTES_PER_WEIGHT = 16
+_MAX_BROADCAST_SLOTS = 1 << 16
 
+WeightJoin = Callable[[DataFrame, Materialized], DataFrame]
 
-def _with_weights(rows: DataFrame, categories: Sequence[str], weights: Materialized) -> DataFrame:
+
+def _join_once(rows: DataFrame, weights: Materialized) -> DataFrame:
+    return lookup(rows, weights, ["_slot"])
+
+
+def _with_weights(rows: DataFrame, categories: Mapping[str, WeightJoin], weights: Materialized) -> DataFrame:
     """Add ``<category>_weight`` from a table of ``_slot`` and ``_weight``; 0 where a row has no slot."""
-    for name in categories:
-        found = lookup(rows.withColumn("_slot", F.col(name)), weights, ["_slot"])
+    for name, join in categories.items():
+        found = join(rows.withColumn("_slot", F.col(name)), weights)
         rows = found.withColumn(f"{name}_weight", F.coalesce("_weight", F.lit(0.0))).drop("_slot", "_weight")
     return rows
 
@@ -53,7 +61,7 @@ class RidgeModel(IteratedModel):
     weights: Materialized
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        weighted = _with_weights(rows, self.categories, self.weights)
+        weighted = _with_weights(rows, dict.fromkeys(self.categories, _join_once), self.weights)
         return weighted.withColumn(PREDICTION, self.linear.score() + _total_weight(self.categories))
 
     def describe(self, spark: SparkSession) -> DataFrame:
@@ -101,6 +109,7 @@ class _Design:
         sums = [F.sum(name).alias(name) for name in (*self.terms, "target")]
         self._combinations = checkpoint(rows.groupBy(self._sides).agg(*sums))
         self.slots = materialize(self._by_slot(self._combinations).agg(*sums))
+        self._joins = {side: self._repeated_join(side) for side in self._sides}
 
     def as_weights(self, vectors: DataFrame, column: str) -> Materialized:
         rows = vectors.select("_slot", F.col(column).alias("_weight"))
@@ -108,10 +117,23 @@ class _Design:
 
     def overlap(self, vectors: DataFrame, column: str) -> DataFrame:
         """Add ``Z'Z`` times one of the vectors as ``overlap``. Frequent slots shrink map-side."""
-        weighted = _with_weights(self._combinations, self._sides, self.as_weights(vectors, column))
+        weighted = _with_weights(self._combinations, self._joins, self.as_weights(vectors, column))
         products = self._by_slot(weighted).agg(F.sum(F.col("n_rows") * _total_weight(self._sides)).alias("overlap"))
         return vectors.join(products.hint("merge"), "_slot")
 
+    def _repeated_join(self, side: str) -> WeightJoin:
+        """How one category meets the weights in its range of slots in every iteration."""
+        used = self._combinations.select(F.col(side).alias("_slot"))
+        first, last = used.select(F.col("_slot").cast("bigint")).agg(F.min("_slot"), F.max("_slot")).fillna(0).first()
+        is_own, most = F.col("_slot").between(first, last), min(last - first + 1, self.slots.count)
+        hot = hot_keys(used, ["_slot"]) if most > _MAX_BROADCAST_SLOTS else None
+
+        def join(rows: DataFrame, weights: Materialized) -> DataFrame:
+            own = Materialized(weights.rows.where(is_own), most, most * _BYTES_PER_WEIGHT)
+            return _join_once(rows, own) if hot is None else salted_lookup(rows, own.rows, ["_slot"], hot)
+
+        return join
+
     def _by_slot(self, combinations: DataFrame) -> GroupedData:
         slots = F.explode(F.array(self._sides).cast("array<bigint>"))
         return combinations.withColumn("_slot", slots).dropna(subset="_slot").groupBy("_slot")

@@ -8,6 +8,7 @@ import pytest
 
 from tablemill import DatasetSpec, Field, ModelConfig, Roles, load_state, save_state, select_model
 from tablemill.errors import ConfigError
+from tablemill.execution import Materialized
 from tablemill.models.ridge import RidgeRegressor
 from tablemill.operators.sparse import SlotEncoder
 from tablemill.queries import runs
@@ -82,6 +83,27 @@ def test_a_fit_goes_on_where_it_stopped_also_without_broadcasts(sales, monkeypat
     assert_rows(fits.model(0).predict(slotted).select("key", "prediction"), enumerate(expected), 1e-7)
 
 
+def test_iterations_do_not_broadcast_the_weights_of_a_large_category(spark, monkeypatch):
+    item, shop = "IF(id % 8 = 0, 5, NULLIF(5 + id, 6)) AS item", "NULLIF(id % 6, 5) AS shop"
+    rows = spark.range(0, 80_000, 1, 4).selectExpr(item, shop, "sin(id) + id % 6 AS price")
+    broadcast_rows, for_join = [], Materialized.for_join
+
+    def noting(table: Materialized):
+        broadcast_rows.append(table.count * table.fits_broadcast)
+        return for_join(table)
+
+    def weights():
+        fits = RidgeRegressor().begin([RidgeRegressor()], rows, Roles([], "price", None, ["shop", "item"]))
+        fits.advance([0], 2)
+        return fits.model(0).weights.rows
+
+    monkeypatch.setattr(Materialized, "for_join", noting)
+    shuffled = weights()
+    assert sum(broadcast_rows) < 1000
+    monkeypatch.setattr("tablemill.models.ridge._MAX_BROADCAST_SLOTS", 100_000)
+    assert_rows(shuffled, rows_of(weights()))
+
+
 def test_a_category_without_values_and_a_single_row_are_fine(sales):
     lone = sales[1].where("key = 1").selectExpr("size", "string(NULL) AS shop", "item", "clerk", "7D AS price")
     trained = select_model("ridge", SALES).fit(lone)
