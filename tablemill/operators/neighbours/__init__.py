@@ -6,10 +6,11 @@ only ever sees one block (``kdtree`` and ``kernels``).
 
 from pyspark import cloudpickle
 
-from tablemill.operators.neighbours import condense, far_field, halves, kdtree, kernels
+from tablemill.operators.neighbours import condense, expansions, far_field, halves, kdtree, kernels
 
 # These modules travel with the tasks that use them, so executors need NumPy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(condense)
+cloudpickle.register_pickle_by_value(expansions)
 cloudpickle.register_pickle_by_value(far_field)
 cloudpickle.register_pickle_by_value(halves)
 cloudpickle.register_pickle_by_value(kdtree)

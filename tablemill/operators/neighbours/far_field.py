@@ -6,13 +6,17 @@ The third derivative of the similarity ``1 / (1 + sqrt(s))`` is negative through
 in these, the one with only two values, one at an end of the range, gives the highest or lowest mean (Gauss-Radau).
 
 Adding up the cells brackets a point's typicality. A point whose upper bound is below enough lower bounds of its class
-is out. The rest meet ever finer cells, and the bounds tighten with the third power of the cells' size, until few enough
-points are left to be summed exactly. The bounds always hold, so neither the tree nor its sample affects the outcome.
+is out. The rest meet ever finer cells, and the bounds tighten with the third power of the cells' size.
+
+The cells are limited in number, so by themselves they leave a fixed share of the points. Those that are left are
+therefore also bracketed in groups (see ``expansions``), which get narrower the fewer points remain. Each round takes
+the cheaper way, until exact sums cost little more. The bounds always hold, so no tree or sample affects the outcome.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -20,20 +24,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemill.execution import Materialized, checkpoint, materialize, spread
 from tablemill.functions.categorical import level_at
 from tablemill.functions.hashing import uniform
+from tablemill.operators.neighbours.expansions import Groups, expansion_size
 from tablemill.operators.neighbours.kdtree import KdTree
 from tablemill.operators.neighbours.kernels import as_matrix
+from tablemill.primitives.sums import MAX_SUMS, sum_over_batches
 
 MAX_CELL_NUMBERS = 1 << 22
 FIRST_LEAVES = 32
 _LEAF_GROWTH = 6
 # Bounding a point by one cell costs about as much as its similarity to this many points.
 PAIRS_PER_BOUND = 8
+# Likewise for adding a point to the moments of its cell, and to the expansion of one group.
+_PAIRS_PER_MEASURING = 128
+_PAIRS_PER_EXPANSION = 3
+_FIRST_ANCHORS = 128
+_SAMPLE_PER_ANCHOR = 128
 _MAX_SAMPLE_NUMBERS = 1 << 21
 _BOUNDS_PER_CHUNK = 1 << 13
 # Covers the rounding of the bounds, and that of the typicality when it is ranked.
@@ -42,7 +53,7 @@ _MAX_CANCELLATION = 1e4
 
 
 class Contenders(NamedTuple):
-    """The points that are left, and how many times a point was bounded by a cell to get there."""
+    """The points that are left, and the work to get there, counted in bounds of a point by a cell."""
 
     points: Materialized
     n_bounds: int
@@ -67,27 +78,105 @@ class _Cells(NamedTuple):
 
 def narrow_down(points: Materialized, width: int, n_classes: int, per_class: int) -> Contenders:
     """Keep at least those rows of ``point``, ``class`` from 0 and ``weight`` that rank within ``per_class`` or tie."""
-    affordable = min(points.count // PAIRS_PER_BOUND, MAX_CELL_NUMBERS // (width + 4) ** 2) // max(n_classes, 1)
+    most_leaves = min(points.count // PAIRS_PER_BOUND, MAX_CELL_NUMBERS // (width + 4) ** 2) // max(n_classes, 1)
+    most_anchors = MAX_SUMS // (2 * expansion_size(width) * n_classes) if n_classes > 1 else 0
     left, n_leaves, n_bounds, sample = points, FIRST_LEAVES, 0, None
-    while n_leaves <= affordable and left.count > 2 * per_class * n_classes:
-        if sample is None:
-            drawn = points.rows.where(uniform(["point"], "cells") < _MAX_SAMPLE_NUMBERS / width / points.count)
-            sample = as_matrix(drawn.select("point").toArrow()["point"])
-        cells = _measure_cells(points.rows, *_grow(sample, n_leaves), n_classes)
-        n_bounds += left.count * len(cells.classes)
-        left = materialize(_still_in(left.rows, cells, n_classes, per_class))
-        n_leaves = max(2 * n_leaves, min(n_leaves * _LEAF_GROWTH, affordable))
+    n_anchors, groups_per_anchor = _FIRST_ANCHORS, 1.0
+    while left.count > 2 * per_class * n_classes:
+        # Costs are in pairs per point, so that of the exact sums is the number of points that are left.
+        cell_pairs = _PAIRS_PER_MEASURING + PAIRS_PER_BOUND * n_leaves * n_classes * left.count / points.count
+        by_cells = cell_pairs if n_leaves <= most_leaves else math.inf
+        by_groups = _PAIRS_PER_EXPANSION * n_anchors * groups_per_anchor if n_anchors <= most_anchors else math.inf
+        if 2 * min(by_cells, by_groups) > (before := left.count):
+            break
+        if by_cells < by_groups:
+            sample = _sample(points, _MAX_SAMPLE_NUMBERS / width) if sample is None else sample
+            cells = _measure_cells(points.rows, *_grow(sample, n_leaves), n_classes)
+            bounds = _cell_bounds(left.rows, cells)
+            n_bounds += left.count * len(cells.classes)
+            n_leaves = max(2 * n_leaves, min(n_leaves * _LEAF_GROWTH, most_leaves))
+        else:
+            drawn = _sample(left, min(_SAMPLE_PER_ANCHOR * n_anchors, _MAX_SAMPLE_NUMBERS / width))
+            bounds, n_expanded = _group_bounds(left.rows, points.rows, *_grow(drawn, n_anchors))
+            groups_per_anchor = max(1.0, n_expanded / n_anchors)
+            n_bounds += _PAIRS_PER_EXPANSION * n_expanded * points.count // PAIRS_PER_BOUND
+        left = materialize(_still_in(left.rows, bounds, n_classes, per_class))
+        if by_groups <= by_cells and 2 * left.count > before:
+            n_anchors *= 2
     return Contenders(left, n_bounds)
 
 
-def _still_in(points: DataFrame, cells: _Cells, n_classes: int, per_class: int) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(tuple(cells))
+def _sample(points: Materialized, size: float) -> np.ndarray:
+    drawn = points.rows.where(uniform(["point", "class"], "cells") < size / points.count)
+    return as_matrix(drawn.select("point").toArrow()["point"])
+
+
+def _cell_bounds(left: DataFrame, cells: _Cells) -> Column:
+    shared = left.sparkSession.sparkContext.broadcast(tuple(cells))
 
     @F.arrow_udf("low double, high double")
     def bracket(batch: pa.Array, classes: pa.Array) -> pa.Array:
         return _bracket(_Cells(*shared.value), as_matrix(batch).T, np.asarray(classes))
 
-    bounded = checkpoint(spread(points).withColumn("bounds", bracket("point", "class")))
+    return bracket("point", "class")
+
+
+def _group_bounds(left: DataFrame, points: DataFrame, tree: KdTree, anchors: np.ndarray) -> tuple[Column, int]:
+    """Bounds for the points that are left, grouped by class and leaf, and the number of those groups."""
+    context = left.sparkSession.sparkContext
+    layout = context.broadcast((tuple(tree), anchors))
+
+    @F.arrow_udf("group bigint, squared double")
+    def locate(batch: pa.Array, classes: pa.Array) -> pa.Array:
+        located = _locate(*layout.value, as_matrix(batch), np.asarray(classes))
+        return pa.StructArray.from_arrays(located, ["group", "squared"])
+
+    members = left.select(locate("point", "class").alias("member")).select("member.*")
+    measured = sorted(members.groupBy("group").agg(F.max("squared"), F.avg("squared")).collect())
+    names, farthest, usual = map(np.array, zip(*measured))
+    owners, leaves = np.divmod(names, len(anchors))
+    extents = anchors[leaves], farthest, usual
+    by_class = {own: tuple(Groups.around(*(part[owners == own] for part in extents))) for own in np.unique(owners)}
+    groups = context.broadcast(by_class)
+
+    def expand(batch: pa.RecordBatch) -> np.ndarray:
+        rows, classes, weights = as_matrix(batch["point"]).T, np.asarray(batch["class"]), np.asarray(batch["weight"])
+        parts = [
+            [Groups(*fields).expand(rows[side], weights[side]) for side in (classes == own, classes != own)]
+            for own, fields in groups.value.items()
+        ]
+        return np.concatenate(parts, axis=1)
+
+    shape = 2, len(names), expansion_size(anchors.shape[1])
+    expansions = sum_over_batches(spread(points.select("point", "class", "weight")), expand, shape)
+    shared, sizes = context.broadcast((names, expansions)), dict(points.groupBy("class").sum("weight").collect())
+    total, n_leaves = sum(sizes.values()), len(anchors)
+
+    @F.arrow_udf("low double, high double")
+    def bracket(batch: pa.Array, classes: pa.Array) -> pa.Array:
+        asked, (known, sums), bounds = as_matrix(batch), shared.value, np.empty((2, len(batch)))
+        group_of, _ = _locate(*layout.value, asked, np.asarray(classes))
+        for name in np.unique(group_of):
+            own, is_member = name // n_leaves, group_of == name
+            first, place = np.searchsorted(known, [own * n_leaves, name])
+            bounds[:, is_member] = Groups(*groups.value[own]).bracket(
+                place - first, sums[:, place], np.array([sizes[own], total - sizes[own]]), asked.T[is_member]
+            )
+        return pa.StructArray.from_arrays(list(bounds), ["low", "high"])
+
+    return bracket("point", "class"), len(names)
+
+
+def _locate(tree: tuple, anchors: np.ndarray, points: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
+    """Each point's group, numbered by class and then by leaf, and its squared offset from the anchor."""
+    cuts = KdTree(*tree)
+    leaves = (np.cumsum(cuts.left < 0) - 1)[cuts.leaf_of(points)]
+    with np.errstate(all="ignore"):
+        return [classes.astype(np.int64) * len(anchors) + leaves, np.square(points.T - anchors[leaves]).sum(axis=1)]
+
+
+def _still_in(points: DataFrame, bounds: Column, n_classes: int, per_class: int) -> DataFrame:
+    bounded = checkpoint(spread(points).withColumn("bounds", bounds))
     place = F.row_number().over(Window.partitionBy("class").orderBy(F.desc("low")))
     lows = bounded.select("class", "bounds.low").withColumn("place", place)
     sure = dict(lows.where(F.col("place") == per_class).select("class", "low").collect())

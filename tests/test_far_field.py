@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemill.execution import materialize
 from tablemill.operators.neighbours import far_field
+from tablemill.operators.neighbours.expansions import Groups
 from tablemill.operators.neighbours.typicality import find_most_typical
 from tests.support import assert_rows
 from tests.test_neighbours import AXES, POINTS, all_distances, keyed, lumpy_points
@@ -44,6 +45,33 @@ def test_the_bounds_always_hold(seed, width, n_leaves, scale, offset, decimals):
     assert (low <= exact * (1 + 3e-7)).all() and (exact <= high * (1 + 3e-7)).all()
 
 
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 1000),
+    width=st.integers(1, 8),
+    n_leaves=st.sampled_from([1, 6, 60, 200]),
+    scale=st.sampled_from([1e-40, 1e-6, 0.02, 0.3, 5.0, 1e4, 1e13, 1e70]),
+    offset=st.sampled_from([0.0, 1e8]),
+    stray=st.sampled_from([0.0, 1e6, 1e200]),
+    decimals=st.sampled_from([0, 9]),
+)
+def test_the_bounds_of_groups_always_hold(seed, width, n_leaves, scale, offset, stray, decimals):
+    chance = np.random.default_rng(seed)
+    points, is_own = np.round(chance.standard_t(1.5, (200, width)), decimals) * scale + offset, np.arange(200) % 2 == 0
+    points[:10] += stray
+    members, weights = points[is_own], chance.integers(1, 3, 200)
+    tree, anchors = far_field._grow(members.T, n_leaves)
+    leaves, squared = far_field._locate(tree, anchors, members.T, np.zeros(100, int))
+    in_leaf = leaves == np.arange(len(anchors))[:, None]
+    groups = Groups.around(anchors, *np.array([(squared[own].max(), squared[own].mean()) for own in in_leaf]).T)
+    sums = np.array([groups.expand(points[side], weights[side]) for side in (is_own, ~is_own)])
+    with np.errstate(all="ignore"):
+        exact = plain_typicality(points.repeat(weights, axis=0), is_own.repeat(weights))[weights.cumsum() - 1][is_own]
+    for leaf, own in enumerate(in_leaf):
+        low, high = groups.bracket(leaf, sums[:, leaf], np.array([weights @ is_own, weights @ ~is_own]), members[own])
+        assert (low <= exact[own]).all() and (exact[own] <= high).all()
+
+
 @pytest.mark.parametrize("lumpy, block_rows", [(False, 1 << 16), (True, 500)])
 def test_the_kept_rows_are_those_of_direct_sums(frame, lumpy, block_rows):
     chance = np.random.default_rng(71)
@@ -71,3 +99,10 @@ def test_the_work_grows_far_slower_than_the_number_of_pairs(spark):
 
     small, large = work(5000), work(50_000)
     assert large < 10**1.5 * small and large < 50_000**2 / 5
+
+
+def test_few_points_are_left_even_where_the_cells_cannot_get_finer(spark, monkeypatch):
+    monkeypatch.setattr(far_field, "MAX_CELL_NUMBERS", 1 << 12)
+    point = F.array([F.randn(100 * axis) / 10 + F.col("id") % 2 / 20 for axis in range(4)]).alias("point")
+    points = spark.range(0, 40_000, 1, 4).select(point, F.expr("int(id % 2) AS class"), F.lit(1).alias("weight"))
+    assert 10 <= far_field.narrow_down(materialize(points), 4, 2, 5).points.count < 2000
