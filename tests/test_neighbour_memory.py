@@ -6,7 +6,8 @@ import pytest
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import KnnRegressor
 from tablemill.operators.neighbours import kernels, passes
-from tests.support import assert_rows
+from tablemill.queries import neighbours, neighbours_sql
+from tests.support import assert_matches_sql, assert_rows
 from tests.test_neighbours import AXES, POINTS, all_distances, keyed
 
 
@@ -31,3 +32,15 @@ def test_many_neighbours_are_averaged_for_few_queries_at_a_time(frame, monkeypat
     nearest = np.argsort(all_distances(queries, stored, "manhattan"), axis=1)[:, :150]
     predicted = model.predict(frame(POINTS, keyed(queries)))
     assert_rows(predicted.select("key", "prediction"), enumerate(labels[nearest].mean(axis=1)))
+
+
+def search_in_small_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat small tables like large ones: nothing is broadcast, and a task's queries fill several slices."""
+    allow_at_once(monkeypatch, 200)
+    monkeypatch.setattr("tablemill.execution.BROADCAST_BYTES", 0)
+    monkeypatch.setitem(vars(kernels), "_NEIGHBOURS_PER_SLICE", 200)
+
+
+def test_the_join_is_exact_slice_by_slice(spark, sf_dir, monkeypatch):
+    search_in_small_slices(monkeypatch)
+    assert_matches_sql(neighbours.knn_join(spark, sf_dir), neighbours_sql.NEAREST_SHELLFISH, sf_dir)
