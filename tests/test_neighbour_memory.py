@@ -6,8 +6,8 @@ import pytest
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import KnnRegressor
 from tablemill.operators.neighbours import kernels, passes
-from tablemill.queries import neighbours, neighbours_sql
-from tests.support import assert_matches_sql, assert_rows
+from tablemill.queries import neighbours, neighbours_sql, validation
+from tests.support import assert_matches_sql, assert_rows, rows_of
 from tests.test_neighbours import AXES, POINTS, all_distances, keyed
 
 
@@ -44,3 +44,13 @@ def search_in_small_slices(monkeypatch: pytest.MonkeyPatch) -> None:
 def test_the_join_is_exact_slice_by_slice(spark, sf_dir, monkeypatch):
     search_in_small_slices(monkeypatch)
     assert_matches_sql(neighbours.knn_join(spark, sf_dir), neighbours_sql.NEAREST_SHELLFISH, sf_dir)
+
+
+def test_the_model_comparison_scores_neighbours_alike_slice_by_slice(spark, data_root, monkeypatch):
+    def score() -> list[tuple]:
+        compared = validation.ring_class_benchmark(spark, str(data_root / "sf0.001"))
+        return rows_of(compared.where("model = 'knn'"), "n_train", "n_test", "accuracy")
+
+    (whole,) = score()
+    search_in_small_slices(monkeypatch)
+    assert score() == [whole]
