@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tablemill.errors import ConfigError
 from tablemill.execution import TASK, by_task, task_slots
-from tablemill.functions.numeric import feature_vector
 from tablemill.operators.neighbours.kernels import as_matrix, similarity_sums, sums_by_halves
 
 _MAX_SQUARED_DISTANCE = 1 << 18
@@ -67,8 +66,8 @@ class ScoreGrid:
         both_roles = entries.withColumn("is_source", F.explode(F.lit([True, False])))
         tiles = both_roles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
             "entry",
-            feature_vector(self.head).alias("head"),
-            feature_vector(self.tail).alias("tail"),
+            self._steps(self.head).alias("head"),
+            self._steps(self.tail).alias("tail"),
             F.col("_label").alias("label"),
             "weight",
             "is_source",
@@ -76,6 +75,10 @@ class ScoreGrid:
         )
         return by_task(tiles, blocks**2).applyInArrow(tile_sums, "entry bigint, same double, other double")
 
+    def _steps(self, half: Sequence[str]) -> Column:
+        """The scores counted from ``low``. As integers they take half the room in a tile."""
+        return F.array([(F.col(name) - self.low).cast("int") for name in half])
+
 
 def tile_sums(tile: pa.Table) -> pa.Table:
     """The sums of a tile's targets, by halves or by pairs, whichever is less work."""

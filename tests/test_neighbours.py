@@ -1,5 +1,6 @@
 """The neighbour search, typicality and condensing against comparisons of all pairs."""
 
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -294,6 +295,22 @@ def test_the_sums_of_a_tile_equal_direct_sums_to_twelve_digits(summing, span, n_
     np.testing.assert_allclose(sums["other"], terms.sum(axis=1, where=~alike), rtol=1e-12)
 
 
+def test_a_large_tile_is_summed_in_little_more_memory_than_it_takes_itself():
+    chance, size = np.random.default_rng(20), 150_000
+    points, labels, is_source = chance.integers(1, 11, (size, 9)) * 1.0, np.arange(size) % 2, np.arange(size) >= 3
+    parts = {"head": points[:, :5].tolist(), "tail": points[:, 5:].tolist(), "is_source": is_source}
+    tile = pa.table({"entry": np.arange(size), **parts, "label": labels, "weight": np.ones(size, int)})
+    tracemalloc.start()
+    try:
+        sums, (_, peak) = sums_by_halves(tile), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * tile.nbytes
+    terms, alike = 1 / (1 + np.sqrt(all_distances(points[:3], points[3:]))), labels[:3, None] == labels[3:]
+    np.testing.assert_allclose(sums["same"], (terms * alike).sum(axis=1), rtol=1e-12)
+    np.testing.assert_allclose(sums["other"], (terms * ~alike).sum(axis=1), rtol=1e-12)
+
+
 def test_a_tile_whose_halves_repeat_is_not_summed_by_pairs(monkeypatch):
     points = np.tile(np.indices((4,) * 6).reshape(6, -1).T * 1.0, (2, 1))
     is_source, entries = np.divmod(np.arange(len(points)), len(points) // 2)
