@@ -54,3 +54,8 @@ def test_the_model_comparison_scores_neighbours_alike_slice_by_slice(spark, data
     (whole,) = score()
     search_in_small_slices(monkeypatch)
     assert score() == [whole]
+
+
+def test_the_vote_is_exact_slice_by_slice(spark, sf_dir, monkeypatch):
+    search_in_small_slices(monkeypatch)
+    assert_matches_sql(neighbours.knn_classifier(spark, sf_dir), neighbours_sql.RING_CLASS_BY_VOTE, sf_dir)
