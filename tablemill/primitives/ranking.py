@@ -7,30 +7,36 @@ table of one row per bucket, then gives each bucket its offset.
 from __future__ import annotations
 
 import dataclasses
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemill.execution import Materialized, checkpoint, materialize, shuffle_partitions
+from tablemill.execution import Materialized, checkpoint, materialize, task_slots
 
 POSITION = "row_position"
 GROUP_SIZE = "group_size"
 
 _BUCKET_KEY = ["_group", "_bucket"]
 _BUCKETS_PER_PARTITION = 16
+_ROWS_PER_PARTITION = 1 << 18
 
 
 def number_at_random(rows: DataFrame, within: Sequence[str], draw: Column, key: str) -> DataFrame:
     """Add ``row_position`` from 1 and ``group_size``, ordering each group by a uniform draw in [0, 1).
 
-    The draw spreads a group evenly over the buckets by itself, so the rows are shuffled only once.
+    The draw spreads a group evenly over the buckets by itself, so the rows are shuffled only once. Buckets and
+    partitions grow in number with the rows, so what one task sorts does not.
     """
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    partitions = max(task_slots(rows.sparkSession), math.ceil(rows.count() / _ROWS_PER_PARTITION))
+    buckets = _BUCKETS_PER_PARTITION * partitions
     keyed = rows.withColumns({"_group": group_key(within), "_bucket": F.floor(draw * buckets)})
-    offsets = _with_offsets(keyed.groupBy(_BUCKET_KEY).agg(F.count("*").alias("_size")))
-    in_bucket = F.row_number().over(Window.partitionBy(_BUCKET_KEY).orderBy(draw, key))
-    numbered = keyed.join(offsets, _BUCKET_KEY).withColumn(POSITION, F.col("_offset") + in_bucket)
+    offsets = materialize(_with_offsets(keyed.groupBy(_BUCKET_KEY).agg(F.count("*").alias("_size"))))
+    # Spark sorts by a leading long much faster than by a leading struct.
+    in_bucket = F.row_number().over(Window.partitionBy("_bucket", "_group").orderBy(draw, key))
+    placed = keyed.repartition(partitions, "_bucket").withColumn("_place", in_bucket)
+    numbered = placed.join(offsets.for_join(), _BUCKET_KEY).withColumn(POSITION, F.col("_offset") + F.col("_place"))
     return numbered.select(*rows.columns, POSITION, GROUP_SIZE)
 
 

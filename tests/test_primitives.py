@@ -96,6 +96,15 @@ def test_random_positions_follow_the_draw_and_spread_a_large_group(spark, uncoal
     assert table.task.value_counts().max() < 2000
 
 
+def test_random_positions_take_as_many_tasks_as_the_rows_call_for(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    numbered = number_at_random(session.range(900_000), [], uniform(["id"], "test"), "id")
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("row_position")).collect()
+    _, sizes, positions = zip(*tasks)
+    assert max(sizes) < 450_000 and sum(positions) == 900_000 * 900_001 // 2
+
+
 def test_a_large_lookup_spreads_its_hot_key_and_loses_no_row(spark, uncoalesced):
     key = F.when(F.col("id") % 4 < 2, 0).when(F.col("id") % 4 == 2, F.col("id"))
     rows = spark.range(0, 80_000, numPartitions=16).select("id", key.alias("key"))
