@@ -6,6 +6,7 @@ import pytest
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import KnnRegressor
 from tablemill.operators.neighbours import kernels, passes
+from tablemill.operators.neighbours.index import knn_join
 from tablemill.queries import neighbours, neighbours_sql, validation
 from tests.support import assert_matches_sql, assert_rows, rows_of
 from tests.test_neighbours import AXES, POINTS, all_distances, keyed
@@ -59,3 +60,30 @@ def test_the_model_comparison_scores_neighbours_alike_slice_by_slice(spark, data
 def test_the_vote_is_exact_slice_by_slice(spark, sf_dir, monkeypatch):
     search_in_small_slices(monkeypatch)
     assert_matches_sql(neighbours.knn_classifier(spark, sf_dir), neighbours_sql.RING_CLASS_BY_VOTE, sf_dir)
+
+
+@pytest.fixture
+def batch_rows(spark):
+    """Makes Arrow batches so small that blocks and their queries span several."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 37)
+    yield 37
+    spark.conf.set(setting, before)
+
+
+def test_queries_stream_past_their_own_block_when_many_blocks_share_a_partition(frame, monkeypatch, batch_rows):
+    class StreamedBlock(kernels.Block):
+        def slices(self, queries):
+            if len(queries) > batch_rows:
+                raise MemoryError(f"{len(queries)} queries held")
+            return super().slices(queries)
+
+    monkeypatch.setattr(passes, "Block", StreamedBlock)
+    monkeypatch.setattr("tablemill.execution._MAX_PARTITIONS_PER_SLOT", 0)
+    chance = np.random.default_rng(22)
+    stored, queries = chance.normal(size=(800, 3)), chance.normal(size=(1000, 3))
+    found = knn_join(frame(POINTS, keyed(queries)), frame(POINTS, keyed(stored)), AXES, "key", kernels.Rule(5), 100)
+    distances = np.sqrt(all_distances(queries, stored))
+    nearest = np.argsort(distances, axis=1)[:, :5]
+    assert_rows(found, [(q, rank + 1, row, distances[q, row]) for (q, rank), row in np.ndenumerate(nearest)])
