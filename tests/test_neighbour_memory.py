@@ -1,6 +1,9 @@
 """A search task holds the neighbours of only a slice of its queries, and finds the same ones."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablemill.models.base import Roles
@@ -87,3 +90,20 @@ def test_queries_stream_past_their_own_block_when_many_blocks_share_a_partition(
     distances = np.sqrt(all_distances(queries, stored))
     nearest = np.argsort(distances, axis=1)[:, :5]
     assert_rows(found, [(q, rank + 1, row, distances[q, row]) for (q, rank), row in np.ndenumerate(nearest)])
+
+
+def test_a_block_keeps_one_copy_of_its_points():
+    chance = np.random.default_rng(23)
+    points, queries = chance.normal(size=(20_000, 16)), chance.normal(size=(30, 16))
+    table = pa.table({"point": points.tolist(), "id": np.arange(len(points)), "weight": np.ones(len(points), int)})
+    stored = pa.Table.from_batches(table.take(chance.permutation(len(points))).to_batches(3000))
+    tracemalloc.start()
+    try:
+        block = kernels.Block(stored, kernels.Rule(5))
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert held < 1.5 * points.nbytes
+    found, _ = block.nearest(queries.T.copy())
+    nearest = np.argsort(all_distances(queries, points), axis=1)[:, :5]
+    assert [[entry["id"] for entry in entries] for entries in found.to_pylist()] == nearest.tolist()
