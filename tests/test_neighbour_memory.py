@@ -8,7 +8,7 @@ import pytest
 
 from tablemill.models.base import Roles
 from tablemill.models.neighbours import KnnRegressor
-from tablemill.operators.neighbours import kernels, passes
+from tablemill.operators.neighbours import kdtree, kernels, passes
 from tablemill.operators.neighbours.index import knn_join
 from tablemill.queries import neighbours, neighbours_sql, validation
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -107,3 +107,27 @@ def test_a_block_keeps_one_copy_of_its_points():
     found, _ = block.nearest(queries.T.copy())
     nearest = np.argsort(all_distances(queries, points), axis=1)[:, :5]
     assert [[entry["id"] for entry in entries] for entries in found.to_pylist()] == nearest.tolist()
+
+
+@pytest.mark.parametrize("n_cells", [64, 256])
+def test_far_out_queries_list_their_nearest_blocks_in_bounded_memory(n_cells):
+    chance = np.random.default_rng(24)
+    centres, queries = chance.normal(size=(n_cells, 3)), chance.normal(size=(8000, 3)) * 50
+    tree = kdtree.grow(centres.T, 1, 1)
+    cells = tree.leaf_of(centres.T)
+    first_block, n_blocks = np.zeros((2, tree.axis.size), dtype=np.int32)
+    first_block[cells], n_blocks[cells] = np.arange(n_cells), 1
+    blocks = kernels.BlockMap(tuple(tree.with_boxes(cells, centres, centres)), first_block, n_blocks)
+    reaches_all = chance.random(len(queries)) < 0.9
+    tracemalloc.start()
+    try:
+        further, has_more = blocks.in_reach(queries.T.copy(), np.where(reaches_all, np.inf, 0), kernels.Rule(5), 8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 20e6
+    distances = all_distances(queries, centres)
+    distances[np.arange(len(queries)), blocks.home_of(queries.T)] = np.inf
+    nearest = np.argsort(distances, axis=1)[:, :8].tolist()
+    assert further.to_pylist() == [listed if far else [] for listed, far in zip(nearest, reaches_all)]
+    assert has_more.tolist() == reaches_all.tolist()
